@@ -61,8 +61,7 @@ def preview(frame: DataFrame, rows: int) -> DataFrame:
 
 def diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """The triples in exactly one of two graphs, with ``change`` either added or removed."""
-    roles = _roles({_HELD: before, _INSERTED: after})
-    return _changes(roles, added=_INSERTED, removed=_HELD)
+    return _changes({_HELD | _DELETED: before, _INSERTED: after})
 
 
 @dataclass(frozen=True)
@@ -101,7 +100,7 @@ def net_changes(graph: DataFrame, update: Update) -> DataFrame:
     parts = {_HELD: _within(graph, update.scope), _INSERTED: update.insert}
     if update.delete is not None:
         parts[_DELETED] = update.delete
-    return _changes(_roles(parts), added=_INSERTED, removed=_HELD | _DELETED)
+    return _changes(parts)
 
 
 def new_triples(graph: DataFrame, update: Update) -> DataFrame:
@@ -132,12 +131,11 @@ def _within(graph: DataFrame, scope: Column | None) -> DataFrame:
     return graph if scope is None else graph.where(scope)
 
 
-def _roles(parts: dict[int, DataFrame]) -> DataFrame:
-    """Each distinct triple, with the bits of all the parts that hold it."""
-    marked = (part.select(*TRIPLE, F.lit(bit).alias("role")) for bit, part in parts.items())
-    return union_all(*marked).groupBy(*TRIPLE).agg(F.bit_or("role").alias("roles"))
-
-
-def _changes(roles: DataFrame, added: int, removed: int) -> DataFrame:
-    change = F.when(F.col("roles") == added, ADDED).otherwise(REMOVED)
-    return roles.where(F.col("roles").isin(added, removed)).select(change.alias("change"), *TRIPLE)
+def _changes(parts: dict[int, DataFrame]) -> DataFrame:
+    """Gather the roles that each triple plays in the parts, and keep the triples that change."""
+    marked = (part.select(*TRIPLE, F.lit(role).alias("role")) for role, part in parts.items())
+    roles = F.bit_or("role")
+    is_added = roles.isin(_INSERTED, _INSERTED | _DELETED)
+    change = F.when(is_added, ADDED).when(roles == _HELD | _DELETED, REMOVED)
+    judged = union_all(*marked).groupBy(*TRIPLE).agg(change.alias("change"))
+    return judged.dropna(subset="change").select("change", *TRIPLE)

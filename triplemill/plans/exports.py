@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,14 @@ from triplemill.plans.runs import Outcome, new_run, preview_rows, quarantine
 from triplemill.register.exports import (
     CODE_COLUMNS,
     CODE_FILES,
+    EXPECTED_WIDTHS,
     PRODUCT_COLUMNS,
     PRODUCT_FILES,
     product_mapping,
     typed_properties,
 )
 from triplemill.sizing import fetch_configuration
-from triplemill.sources.csv import read_csv, read_exports, write_csv
+from triplemill.sources.csv import audit_widths, read_csv, read_exports, write_csv
 from triplemill.sources.files import FileSet
 from triplemill.sources.turtle_writer import write_turtle
 from triplemill.vocabulary import REGISTER, Vocabulary
@@ -38,6 +39,18 @@ def audit_landing(spark: SparkSession, folder: str, output: str) -> Outcome:
     return Outcome(files.selectExpr("*", *verdict), run)
 
 
+def audit_line_widths(
+    spark: SparkSession, folder: str, output: str, expected: Mapping[str, int] = EXPECTED_WIDTHS
+) -> Outcome:
+    """List the ``lines`` that lack the number of fields expected of their file-name pattern."""
+    wrong = audit_widths(FileSet(spark, folder, f"{{{','.join(expected)}}}"), expected)
+    with new_run(spark, output, "audit_line_widths") as run:
+        lines = run.write_table("lines", wrong)
+        n_lines = lines.count()
+        run.notes.update(n_lines=n_lines, ok=n_lines == 0)
+    return Outcome(lines, run)
+
+
 def clean_files(
     files: FileSet,
     rules: CleaningRules,

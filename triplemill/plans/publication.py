@@ -1,4 +1,4 @@
-"""From a landing folder of raw exports to a published named graph."""
+"""Publishing a named graph, from finished triples or from a landing folder of raw exports."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from triplemill.functions.terms import TRIPLE
 from triplemill.operators.cleaning import CleaningRules
-from triplemill.operators.graph import statements
+from triplemill.operators.graph import merge, statements
 from triplemill.operators.patterns import optional
 from triplemill.operators.rules import FULL_GRAPH_RULES
 from triplemill.plans.exports import audit_landing, clean_product_exports, map_products
@@ -37,6 +37,14 @@ class Publication:
     vocabulary: Vocabulary = REGISTER
 
 
+def publish_graph(triples: DataFrame, store: GraphStore, name: str, output: str) -> Outcome:
+    """Replace a named graph by the distinct triples, and return it as read back."""
+    with new_run(triples.sparkSession, output, "publish_graph") as run:
+        store.replace(name, merge(triples), built_in=run.folder)
+        run.notes.update(graph=name, n_triples=store.read(name).count())
+    return Outcome(store.read(name), run)
+
+
 def publish_exports(
     spark: SparkSession, landing: str, publication: Publication, output: str
 ) -> Outcome:
