@@ -21,7 +21,7 @@ from triplemill.functions.terms import (
 from triplemill.functions.text import look_up, non_empty
 from triplemill.operators.graph import union_all
 from triplemill.operators.lists import unroll_lists
-from triplemill.operators.patterns import exists, fits, optional, subjects
+from triplemill.operators.patterns import exists, fits, match, optional, subjects
 from triplemill.operators.pivot import first_objects, language_cells, language_columns, pivot_cells
 from triplemill.scratch import materialize
 from triplemill.vocabulary import LANGUAGES, OWL, RDF, RDFS, SKOS
@@ -170,7 +170,7 @@ def _relation_cells(
     if not anonymous:
         return cells
     descriptions = describe_anonymous(graph, list(stems)).toDF("o", "description")
-    described = optional(related.where(kind_is(BNODE)), descriptions)
+    described = optional(match(related, kind_is(BNODE)), descriptions)
     return cells.union(_cells(described, F.concat(stem, F.lit("_anonymous")), F.col("description")))
 
 

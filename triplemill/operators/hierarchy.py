@@ -25,10 +25,11 @@ from triplemill.functions.terms import (
     spread,
 )
 from triplemill.operators.graph import union_all
+from triplemill.operators.joins import join_lookup
 from triplemill.operators.paths import closure
-from triplemill.operators.patterns import exists, fits, links, subjects
+from triplemill.operators.patterns import fits, links, subjects
 from triplemill.scratch import materialize
-from triplemill.sizing import broadcast_if_small
+from triplemill.sizing import small_frame
 from triplemill.vocabulary import OWL, RDF, RDFS
 
 
@@ -39,7 +40,7 @@ class ClassHierarchy:
         # A literal parent is carried as JSON, which is no node's text and so leads no further.
         parent = F.when(is_link(), F.col("o")).otherwise(F.to_json(object_term()))
         pairs = closure(graph.where(fits(p=RDFS.subClassOf)).select("s", parent))
-        self._pairs = broadcast_if_small(pairs.drop("hops").toDF("subclass", "class"))
+        self._pairs = pairs.drop("hops").toDF("subclass", "class")
         self._is_literal = F.col("class").startswith("{")
 
     @property
@@ -52,24 +53,30 @@ class ClassHierarchy:
         ancestor = F.when(self._is_literal, F.from_json("class", TERM_TYPE)).otherwise(
             node(F.col("class"))
         )
-        terms = self._pairs.select("subclass", *spread(ancestor))
         typed = _type_statements(triples).withColumn("subclass", F.col("o")).drop(*OBJECT)
-        return typed.join(terms, "subclass").select(*triples.columns)
+        terms = self._pairs.select("subclass", *spread(ancestor))
+        return join_lookup(typed, terms, "subclass").select(*triples.columns)
 
     def classify(
         self, triples: DataFrame, classes: Collection[str] | DataFrame | None = None
     ) -> DataFrame:
         """``node, class, stated`` for each way in which a node belongs to a class, with repeats.
 
-        ``classes`` limits the result to those listed, or to those in a one-column frame. The limit
-        is applied to the hierarchy, before any instance is expanded.
+        ``classes`` limits the result to those listed, or to those in a stored one-column table.
+        The limit is applied to the hierarchy, before any instance is expanded.
         """
-        own = _type_statements(triples).select("s", "o")
-        direct = _among(own.toDF("node", "class"), classes)
-        inherited = own.toDF("node", "subclass").join(_among(self.ancestors, classes), "subclass")
-        return direct.selectExpr("node", "class", "true AS stated").union(
-            inherited.selectExpr("node", "class", "false")
+        own = _type_statements(triples).selectExpr("s AS node", "o AS subclass")
+        upward = self.ancestors.selectExpr("subclass", "class", "false AS stated")
+        if classes is None:
+            direct = own.selectExpr("node", "subclass AS class", "true AS stated")
+            return direct.unionByName(join_lookup(own, upward, "subclass").drop("subclass"))
+        if not isinstance(classes, DataFrame):
+            classes = small_frame(triples.sparkSession, zip(sorted(classes)), "class string")
+        wanted = classes.toDF("class")
+        ways = upward.join(wanted, "class", "left_semi").unionByName(
+            wanted.selectExpr("class AS subclass", "class", "true AS stated")
         )
+        return join_lookup(own, ways, "subclass").select("node", "class", "stated")
 
     def memberships(
         self, triples: DataFrame, classes: Collection[str] | DataFrame | None = None
@@ -86,7 +93,8 @@ class ClassHierarchy:
 def instances_per_class(graph: DataFrame, root: str) -> DataFrame:
     """``class_iri, n_instances, n_direct`` for every named class that instances of a root have."""
     hierarchy = ClassHierarchy(graph)
-    types = exists(_type_statements(graph), hierarchy.instances(graph, root, "s"))
+    instances = materialize(hierarchy.instances(graph, root, "s"))
+    types = join_lookup(_type_statements(graph), instances, "s", "left_semi")
     members = hierarchy.memberships(types).where(~is_blank("class"))
     return members.groupBy(F.col("class").alias("class_iri")).agg(
         F.count("*").alias("n_instances"), F.count_if("stated").alias("n_direct")
@@ -108,7 +116,7 @@ def audit_hierarchy(graph: DataFrame) -> DataFrame:
     )
     roots = classes.where("n_parents = 0").selectExpr("class_iri AS target", "true AS is_root")
     paths = closure(edges)
-    upward = paths.join(broadcast_if_small(roots), "target", "left").selectExpr(
+    upward = join_lookup(paths, roots, "target", "left").selectExpr(
         "source AS class_iri",
         "source != target AS is_ancestor",
         "IF(is_root, hops, NULL) AS depth",
@@ -130,11 +138,3 @@ def audit_hierarchy(graph: DataFrame) -> DataFrame:
 
 def _type_statements(triples: DataFrame) -> DataFrame:
     return triples.where(fits(p=RDF.type) & is_link())
-
-
-def _among(frame: DataFrame, classes: Collection[str] | DataFrame | None) -> DataFrame:
-    if classes is None:
-        return frame
-    if isinstance(classes, DataFrame):
-        return frame.join(classes.toDF("class"), "class", "left_semi")
-    return frame.where(F.col("class").isin(*sorted(classes)))

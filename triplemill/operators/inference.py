@@ -21,8 +21,9 @@ from triplemill.functions.terms import (
 from triplemill.functions.text import look_up
 from triplemill.operators.graph import Update, new_triples, statements
 from triplemill.operators.hierarchy import ClassHierarchy
+from triplemill.operators.joins import join_lookup
 from triplemill.operators.paths import closure
-from triplemill.operators.patterns import exists, fits, links, subjects
+from triplemill.operators.patterns import exists, fits, links, match, subjects
 from triplemill.scratch import materialize
 from triplemill.sizing import fetch_if_small
 from triplemill.vocabulary import OWL, RDF, RDFS, REGISTER, Vocabulary
@@ -36,23 +37,26 @@ class PropertyPairs:
     """Pairs of a property and one that it implies, ready to be joined to triples.
 
     A few pairs are broadcast, and their properties become filters that reach the Parquet scan.
-    More are stored and joined through a shuffle, in which adaptive execution splits hot predicates.
+    ``scope`` is a condition that all implied triples meet.
     """
 
     def __init__(self, pairs: DataFrame) -> None:
         pairs = pairs.toDF("p", "implied")
         few = fetch_if_small(pairs, MAX_LISTED_PROPERTY_PAIRS)
         if few is None:
-            self._pairs = materialize(pairs)
-            self._is_source = self.scope = F.lit(True)
+            self._pairs, self._listed = materialize(pairs), None
+            self.scope = F.lit(True)
         else:
             self._pairs = F.broadcast(pairs.sparkSession.createDataFrame(few))
-            self._is_source = F.col("p").isin(*few["p"].unique().to_pylist())
+            self._listed = few["p"].unique().to_pylist()
             self.scope = F.col("p").isin(*few["implied"].unique().to_pylist())
 
     def restate(self, triples: DataFrame) -> DataFrame:
         """Each triple under every property that its own implies. Other columns are carried along."""
-        matched = triples.where(self._is_source).join(self._pairs, "p")
+        if self._listed is None:
+            matched = join_lookup(triples, self._pairs, "p")
+        else:
+            matched = triples.where(F.col("p").isin(*self._listed)).join(self._pairs, "p")
         return matched.withColumn("p", F.col("implied")).select(*triples.columns)
 
     def reverse(self, triples: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def annotation_rule(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> Upda
     """
     name, description = vocabulary.schema.name, vocabulary.schema.description
     names = graph.where(fits(p=name))
-    descriptions = graph.where(fits(p=description))
+    descriptions = match(graph, fits(p=description))
     if not names.isEmpty():
         descriptions = exists(descriptions, subjects(graph, name, "s"))
     old = statements(names, descriptions)

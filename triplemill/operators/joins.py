@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key, or one repeated row, is a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplemill.sizing import is_small
+
 _KEY_HASH = "_key_hash"
 
 
@@ -24,3 +26,16 @@ def join_on(
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn(_KEY_HASH, key_hash) for side in (left, right))
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows whose repeats do not matter to a stored table, which is measured first.
+
+    A small table is broadcast, and the rows stay where they are. Otherwise the rows are shuffled,
+    but only after their copies have been merged.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys if isinstance(keys, str) else list(keys), how)
+    return join_on(rows.distinct(), lookup, keys, how)

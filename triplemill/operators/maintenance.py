@@ -9,7 +9,7 @@ from triplemill.functions.terms import TRIPLE, Term, object_is
 from triplemill.operators.graph import merge
 from triplemill.operators.hierarchy import ClassHierarchy
 from triplemill.operators.inference import inverse_pairs
-from triplemill.operators.joins import join_on
+from triplemill.operators.joins import join_lookup, join_on
 from triplemill.operators.patterns import subjects
 from triplemill.scratch import materialize
 from triplemill.sizing import broadcast_if_small
@@ -29,11 +29,12 @@ def keep_newest(dated: DataFrame, single_valued: DataFrame) -> DataFrame:
     accumulate. Reducing parts first, in any order and any number of times, changes nothing.
     """
     newest = F.max("last_loaded_at").alias("last_loaded_at")
-    replaceable = dated.join(single_valued, "p", "left_semi")
+    accumulating, replaceable = (
+        dated.join(single_valued, "p", how).groupBy(*TRIPLE).agg(newest)
+        for how in ("left_anti", "left_semi")
+    )
     winners = replaceable.groupBy("s", "p").agg(newest)
-    current = join_on(replaceable, winners, winners.columns, "left_semi")
-    surviving = dated.join(single_valued, "p", "left_anti").unionByName(current)
-    return surviving.groupBy(*TRIPLE).agg(newest)
+    return accumulating.unionByName(join_on(replaceable, winners, winners.columns))
 
 
 def trace_support(sourced: DataFrame) -> DataFrame:
@@ -69,5 +70,5 @@ def withdraw_support(support: DataFrame, withdrawn: Column) -> tuple[DataFrame,
 def unsupported(doubtful: DataFrame, remaining: DataFrame) -> DataFrame:
     """The doubtful triples that nothing supports any more, and whether each ``was_stated``."""
     candidates = materialize(doubtful.groupBy(*TRIPLE).agg(F.bool_or("stated").alias("was_stated")))
-    still_held = join_on(remaining, broadcast_if_small(candidates), TRIPLE, "left_semi")
+    still_held = join_lookup(remaining.select(*TRIPLE), candidates, TRIPLE, "left_semi")
     return candidates.join(merge(still_held), list(TRIPLE), "left_anti")

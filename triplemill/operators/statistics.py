@@ -33,23 +33,30 @@ _SKETCHED = {"subjects": ("s",), "objects": OBJECT, "triples": TRIPLE}
 
 
 def predicate_statistics(triples: DataFrame) -> DataFrame:
-    """Exact counts of triples, subjects and objects per predicate, and for the whole graph."""
-    graph = merge(triples).withColumn("predicate", _own_and_whole("p"))
+    """Exact counts of triples, subjects and objects per predicate, and for the whole graph.
+
+    The figures for the whole graph are rolled up from those per predicate and node.
+    """
     kinds = {f"n_{kind}": kind for kind in (IRI, BNODE, LITERAL)}
-    per_subject = graph.groupBy("predicate", "s").agg(
-        F.count("*").alias("n"),
-        *(F.count_if(kind_is(kind)).alias(name) for name, kind in kinds.items()),
+    totals = [F.sum(name).alias(name) for name in ("n_triples", *kinds)]
+    whole = F.lit(WHOLE_GRAPH).alias("p")
+    subjects = (
+        merge(triples)
+        .groupBy("p", "s")
+        .agg(
+            F.count("*").alias("n_triples"),
+            *(F.count_if(kind_is(kind)).alias(name) for name, kind in kinds.items()),
+        )
     )
-    of_subjects = per_subject.groupBy("predicate").agg(
-        F.sum("n").alias("n_triples"),
-        F.count("*").alias("n_subjects"),
-        *(F.sum(name).alias(name) for name in kinds),
-        F.max("n").alias("max_per_subject"),
+    subjects = subjects.union(subjects.groupBy(whole, "s").agg(*totals))
+    objects = triples.select("p", *OBJECT).distinct()
+    objects = objects.union(objects.select(whole, *OBJECT).distinct())
+    of_subjects = subjects.groupBy("p").agg(
+        *totals, F.count("*").alias("n_subjects"), F.max("n_triples").alias("max_per_subject")
     )
-    objects = graph.select("predicate", *OBJECT).distinct()
-    of_objects = objects.groupBy("predicate").agg(F.count("*").alias("n_objects"))
-    return of_subjects.join(of_objects, "predicate").select(
-        "predicate", "n_triples", "n_subjects", "n_objects", *kinds, "max_per_subject"
+    of_objects = objects.groupBy("p").agg(F.count("*").alias("n_objects"))
+    return of_subjects.join(of_objects, "p").selectExpr(
+        "p AS predicate", "n_triples", "n_subjects", "n_objects", *kinds, "max_per_subject"
     )
 
 

@@ -12,7 +12,7 @@ from triplemill.operators.graph import merge
 from triplemill.plans.runs import Outcome, new_run, quarantine
 from triplemill.register.hazards import CodeFamily, extract_codes, split_combined_codes
 from triplemill.scratch import materialize
-from triplemill.sources.files import FileSet, number_lines
+from triplemill.sources.files import FileSet
 from triplemill.sources.ntriples import invalid_lines, parse_lines, valid_statements, write_ntriples
 from triplemill.sources.turtle_writer import write_turtle
 from triplemill.vocabulary import REGISTER, Vocabulary
@@ -65,6 +65,4 @@ def extract_vocabulary(
 
 
 def _parse(dump: Dump) -> DataFrame:
-    if isinstance(dump, FileSet):
-        return number_lines(parse_lines(dump.lines()))
-    return materialize(parse_lines(dump))
+    return materialize(parse_lines(dump.lines() if isinstance(dump, FileSet) else dump))

@@ -28,6 +28,7 @@ from triplemill.operators.patterns import (
     join,
     links,
     links_either_way,
+    match,
     optional,
     subjects,
     values,
@@ -100,7 +101,7 @@ def expire_products(graph: DataFrame, today: date, vocabulary: Vocabulary = REGI
     base = vocabulary.base
     is_past = (F.col("o_dt") == XSD.date) & (calendar_date("o") < today)
     is_status = fits(p=base.status)
-    old = exists(graph.where(is_status), subjects(graph, base.exhaustionDeadline, "s", is_past))
+    old = exists(match(graph, is_status), subjects(graph, base.exhaustionDeadline, "s", is_past))
     new = fill_templates(old.select("s"), ("s", base.status, literal("expired")))
     return Update(insert=new, delete=old, scope=is_status)
 

@@ -17,15 +17,18 @@ MAX_CONFIGURATION_ROWS = 100_000
 _BYTES_PER_CELL = 16
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its measured, uncompressed size allows it.
+def is_small(table: DataFrame) -> bool:
+    """Whether a table's uncompressed size allows it to be broadcast.
 
-    A larger table is returned as it is, and joins through a shuffle in which adaptive execution
-    splits hot keys. Measuring reads the table, so pass one that is stored or cheap to compute.
+    Measuring reads the table, so pass one that is stored or cheap to compute.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_CELL * len(table.columns)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    row_bytes = f"octet_length(string(struct(*))) + {_BYTES_PER_CELL * len(table.columns)}"
+    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a small table for broadcast. A larger one is left to be joined through a shuffle."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def fetch_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:

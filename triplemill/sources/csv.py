@@ -81,10 +81,9 @@ def audit_widths(files: FileSet, expected: Mapping[str, int], separator: str = "
         )
     )
     n_fields = F.length("line_text") - F.length(F.replace("line_text", F.lit(separator))) + 1
-    lines = number_lines(files.lines().withColumn("n_fields", n_fields).drop("line_text"))
-    return lines.select("file_name", "line_no", "n_fields", width.alias("expected_fields")).where(
-        "n_fields != expected_fields"
-    )
+    widths = materialize(files.lines().withColumn("n_fields", n_fields).drop("line_text"))
+    wrong = number_lines(widths, F.col("n_fields") != width)
+    return wrong.select("file_name", "line_no", "n_fields", width.alias("expected_fields"))
 
 
 def write_csv(table: DataFrame, path: str) -> None:

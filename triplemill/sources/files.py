@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplemill.filesystem import FileSystem
-from triplemill.scratch import materialize
 from triplemill.sizing import small_frame
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -48,8 +47,10 @@ class FileSet:
         sized = self._named(uris, "uri").join(sizes, "file_name", "left")
         return sized.selectExpr("file_name", "coalesce(length, 0) AS size_bytes")
 
-    def largest_size(self) -> int:
-        return self._files.agg(F.max("length")).first()[0] or 0
+    def sizes(self) -> tuple[int, int]:
+        """The bytes of the largest file and of all files."""
+        largest, total = self._files.agg(F.max("length"), F.sum("length")).first()
+        return largest or 0, total or 0
 
     def contents(self, max_bytes: int) -> DataFrame:
         """``file_name, text`` of the non-empty files up to a size, without a byte-order mark."""
@@ -85,19 +86,18 @@ class FileSet:
         return scan.select(name.alias("file_name"), *columns)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``block`` and ``sequence`` by ``line_no``, counted from 1 in each file.
+def number_lines(lines: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted rows, with ``line_no`` from 1 in each file in place of ``block`` and ``sequence``.
 
-    The rows are stored first, so that their numbers stay put, and are then matched with one offset
-    per block. Nothing is sorted but those offsets. Drop wide columns before, but no rows.
+    ``lines`` must be a stored table, so that its numbers stay put, with a row for every line. Only
+    the wanted rows and one count per block are shuffled.
     """
-    lines = materialize(lines)
     blocks = lines.groupBy("file_name", "block").agg(
         F.min("sequence").alias("first"), F.count("*").alias("n")
     )
     through_block = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
     shift = through_block - F.col("n") - F.col("first") + 1
-    numbered = lines.join(
+    numbered = lines.where(wanted).join(
         blocks.select("file_name", "block", shift.alias("shift")), ["file_name", "block"]
     )
     return numbered.withColumn("line_no", F.expr("sequence + shift")).drop(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from triplemill.functions.iris import bracketed
 from triplemill.functions.terms import BLANK_PREFIX, BNODE, IRI, LITERAL, TRIPLE
 from triplemill.functions.text import full_match, look_up, non_empty
+from triplemill.sources.files import number_lines
 from triplemill.sources.rdf_syntax import (
     BLANK_LABEL,
     ECHAR_MEANINGS,
@@ -82,8 +83,14 @@ def valid_statements(parsed: DataFrame) -> DataFrame:
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that are neither statements nor empty."""
-    return parsed.where(F.col("status") == INVALID).drop("status", *TRIPLE)
+    """``file_name, line_no, line_text`` of the lines that are neither statements nor empty.
+
+    Lines that come straight from files are numbered here, and must have been stored for that.
+    """
+    is_invalid = F.col("status") == INVALID
+    is_numbered = "line_no" in parsed.columns
+    invalid = parsed.where(is_invalid) if is_numbered else number_lines(parsed, is_invalid)
+    return invalid.select("file_name", "line_no", "line_text")
 
 
 def format_lines(graph: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ from triplemill.sources.files import FileSet
 
 ship_with_tasks(__name__)
 
-MAX_WHOLE_FILE_BYTES = 8 << 20
+# A file is cut if it would keep its task busy for long after the others, within these limits.
+MIN_CUT_FILE_BYTES = 16 << 20
+MAX_WHOLE_FILE_BYTES = 64 << 20
 LINES_PER_CHUNK = 5_000
 
 _CHUNK = ["file_name", "offset"]
@@ -50,12 +52,15 @@ def read_pieces(files: FileSet, syntax: RecordSyntax) -> DataFrame:
 
     A small file is one piece. ``offset`` is where the piece starts, in characters from 0.
     """
-    whole = files.contents(MAX_WHOLE_FILE_BYTES).selectExpr(
+    largest, total = files.sizes()
+    fair_share = total // files.spark.sparkContext.defaultParallelism
+    limit = min(max(2 * fair_share, MIN_CUT_FILE_BYTES), MAX_WHOLE_FILE_BYTES)
+    whole = files.contents(limit).selectExpr(
         "file_name", "0L AS offset", "1L AS first_line", "'' AS preamble", "text"
     )
-    if files.largest_size() <= MAX_WHOLE_FILE_BYTES:
+    if largest <= limit:
         return whole
-    chunks = materialize(_chunks(files, syntax))
+    chunks = materialize(_chunks(files.lines("\n", above_bytes=limit), syntax))
     pieces = materialize(_cut_at_records(chunks, syntax))
     release(chunks)
     declarations = pieces.select(*_CHUNK, syntax.declared(F.col("text")))
@@ -63,16 +68,13 @@ def read_pieces(files: FileSet, syntax: RecordSyntax) -> DataFrame:
     return whole.unionByName(pieces.join(preambles, _CHUNK))
 
 
-def _chunks(files: FileSet, syntax: RecordSyntax) -> DataFrame:
+def _chunks(lines: DataFrame, syntax: RecordSyntax) -> DataFrame:
     """Runs of lines, each with the quote that it leaves open for every quote open before it."""
     in_order = F.sort_array(F.collect_list(F.struct("sequence", "line_text")))["line_text"]
-    chunks = (
-        files.lines("\n", above_bytes=MAX_WHOLE_FILE_BYTES)
-        .groupBy("file_name", "block", F.expr(f"sequence div {LINES_PER_CHUNK}").alias("run"))
-        .agg(
-            F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"),
-            F.count("*").alias("n_lines"),
-        )
+    run = F.expr(f"sequence div {LINES_PER_CHUNK}").alias("run")
+    chunks = lines.groupBy("file_name", "block", run).agg(
+        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"),
+        F.count("*").alias("n_lines"),
     )
     left_open = rf"\A(?:{syntax.token}|{syntax.end})*+({'|'.join(syntax.quotes)})?"
     outcomes = [

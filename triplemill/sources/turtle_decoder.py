@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NoReturn
 
 from triplemill.functions.terms import BLANK_PREFIX, BNODE, IRI, LITERAL
@@ -70,7 +70,14 @@ class Decoder:
         self.triples: list[tuple[str, ...]] = []
         self._name_node = name_node
 
-    def read(self, text: str, first_line: int = 1) -> Decoder:
+    def read(self, text: str) -> Decoder:
+        """Decode a whole text."""
+        for _ in self.step_through(text):
+            pass
+        return self
+
+    def step_through(self, text: str, first_line: int = 1) -> Iterator[None]:
+        """Decode a text and pause after each statement, so that ``triples`` can be drained."""
         self._first_line = first_line
         self._tokens = _TOKEN.finditer(text)
         self._text = ""
@@ -80,7 +87,7 @@ class Decoder:
                 self._directive()
             else:
                 self._statement()
-        return self
+                yield
 
     def _advance(self) -> str:
         """Move to the next token and return the text of the one just left."""

@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,7 @@ from triplemill.sources.turtle_decoder import Decoder, directives_of, merge_dire
 
 ship_with_tasks(__name__)
 
+_ROWS_PER_BATCH = 10_000
 _DECODED_SCHEMA = f"source_file string, offset bigint, error string, ordinal int, {TRIPLE_SCHEMA}"
 _ENCODED_LABEL = re.compile(rf"{ENCODED_LABEL_MARK}((?:[0-9A-F]{{2}})*)")
 
@@ -56,12 +58,12 @@ class TurtleLoad:
         through_piece = F.sum("count").over(Window.partitionBy("source_file").orderBy("offset"))
         before_piece = F.col("before") + through_piece - F.col("count")
         shifts = sizes.join(before_file, "source_file").withColumn("before", before_piece)
-        placed = valid.join(shifts, ["source_file", "offset"])
+        placed = valid.join(broadcast_if_small(shifts), ["source_file", "offset"])
         return placed.selectExpr(*TRIPLE, "before + ordinal + 1 AS position")
 
     @cached_property
     def _valid(self) -> DataFrame:
-        """Leaves out the sound pieces of a large file in which another piece has an error."""
+        """Leaves out what an invalid file stated before its error, or in its other pieces."""
         invalid = self.decoded.where(F.isnotnull("error")).select("source_file")
         return self.decoded.join(broadcast_if_small(invalid), "source_file", "left_anti")
 
@@ -96,24 +98,35 @@ def _decode_pieces(
     batches: Iterator[pa.RecordBatch], shared_labels: bool, keep_triples: bool
 ) -> Iterator[pa.RecordBatch]:
     for piece in (row for batch in batches for row in batch.to_pylist()):
-        name, offset = piece["file_name"], piece["offset"]
-        decoder = Decoder(_node_namer(name, offset, shared_labels))
+        n_before = 0
         try:
-            decoder.read(piece["preamble"]).read(piece["text"].decode(), piece["first_line"])
+            for triples in _triples_in_batches(piece, shared_labels):
+                if keep_triples and triples:
+                    yield _rows(piece, n_before, triples)
+                n_before += len(triples)
         except (ValueError, RecursionError) as error:
-            yield _rows(name, offset, str(error), [(None,) * len(TRIPLE)])
-        else:
-            if keep_triples and decoder.triples:
-                yield _rows(name, offset, None, decoder.triples)
+            yield _rows(piece, n_before, [(None,) * len(TRIPLE)], str(error))
 
 
-def _rows(name: str, offset: int, error: str | None, triples: list[tuple]) -> pa.RecordBatch:
+def _triples_in_batches(piece: dict[str, Any], shared_labels: bool) -> Iterator[list[tuple]]:
+    decoder = Decoder(_node_namer(piece["file_name"], piece["offset"], shared_labels))
+    decoder.read(piece["preamble"])
+    for _ in decoder.step_through(piece["text"].decode(), piece["first_line"]):
+        if len(decoder.triples) >= _ROWS_PER_BATCH:
+            yield decoder.triples
+            decoder.triples = []
+    yield decoder.triples
+
+
+def _rows(
+    piece: dict[str, Any], n_before: int, triples: list[tuple], error: str | None = None
+) -> pa.RecordBatch:
     count = len(triples)
     columns = {
-        "source_file": pa.repeat(name, count),
-        "offset": pa.repeat(offset, count),
+        "source_file": pa.repeat(piece["file_name"], count),
+        "offset": pa.repeat(piece["offset"], count),
         "error": pa.repeat(pa.scalar(error, pa.string()), count),
-        "ordinal": pa.array(range(count), pa.int32()),
+        "ordinal": pa.array(range(n_before, n_before + count), pa.int32()),
     }
     for column, cells in zip(TRIPLE, zip(*triples, strict=True), strict=True):
         columns[column] = pa.array(cells, pa.string())

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from triplemill.functions.iris import in_namespace
 from triplemill.functions.terms import BNODE, IRI, is_blank, is_link, kind_is
 from triplemill.functions.text import look_up
-from triplemill.operators.graph import merge
+from triplemill.operators.graph import merge, statements
 from triplemill.operators.hierarchy import ClassHierarchy
-from triplemill.operators.joins import join_on
+from triplemill.operators.joins import join_lookup, join_on
 from triplemill.operators.patterns import fits
 from triplemill.scratch import materialize
-from triplemill.sizing import broadcast_if_small
 from triplemill.vocabulary import OWL, RDFS, XSD, Namespace
 
 
@@ -27,27 +26,25 @@ def audit_domains_and_ranges(graph: DataFrame) -> DataFrame:
     declared = graph.where(F.col("p").isin(*sides) & kind_is(IRI))
     declared = declared.select("s", look_up("p", sides), "o").toDF("property", "side", "expected")
     axioms = materialize(declared.distinct())
-    lookup = broadcast_if_small(axioms)
+    governed = join_lookup(statements(graph), axioms.selectExpr("property AS p"), "p", "left_semi")
 
-    governed = merge(graph.join(lookup.selectExpr("property AS p"), "p", "left_semi"))
-    target = F.when(is_link(), F.col("o"))
-    ends = F.stack(F.lit(2), F.lit("domain"), "s", F.lit(""), F.lit("range"), target, "o_dt")
-    uses = (
-        governed.select(F.col("p").alias("property"), "s", ends.alias("side", "node", "datatype"))
-        .groupBy("property", "side", "node", "datatype")
-        .agg(F.count("*").alias("n"), F.min("s").alias("first_subject"))
-    )
-    members = ClassHierarchy(graph).memberships(graph, lookup.select("expected"))
-    members = members.withColumnRenamed("class", "expected")
-    judged = join_on(uses.join(lookup, ["property", "side"]), members, ["node", "expected"], "left")
+    # Each node is judged once, and only the triples of those that fail are looked at again.
+    object_end = F.when(is_link(), F.col("o")).otherwise("")
+    ends = F.stack(F.lit(2), F.lit("domain"), "s", F.lit(""), F.lit("range"), object_end, "o_dt")
+    end = ["property", "side", "node", "datatype"]
+    uses = governed.select("*", F.col("p").alias("property"), ends.alias(*end[1:]))
+    demands = join_lookup(uses.select(*end), axioms, ["property", "side"]).distinct()
+    members = ClassHierarchy(graph).memberships(graph, axioms.select("expected").distinct())
+    judged = join_on(demands, members.toDF("node", "expected", "stated"), ["node", "expected"], "left")
     wants_literal = (F.col("side") == "range") & in_namespace("expected", XSD)
     fails = F.when(wants_literal, F.expr("datatype != expected")).otherwise(F.isnull("stated"))
-    totals = judged.groupBy(*axioms.columns).agg(
-        F.sum("n").alias("n_triples"),
-        F.sum(F.when(fails, F.col("n"))).alias("n_failing"),
-        F.min(F.when(fails, F.col("first_subject"))).alias("example"),
+    failing = join_lookup(uses, materialize(judged.where(fails).drop("stated")), end).distinct()
+
+    sizes = merge(governed).groupBy(F.col("p").alias("property")).agg(F.count("*").alias("n_triples"))
+    faults = failing.groupBy(*axioms.columns).agg(
+        F.count("*").alias("n_failing"), F.min("s").alias("example")
     )
-    return axioms.join(totals, axioms.columns, "left").fillna(0)
+    return axioms.join(sizes, "property", "left").join(faults, axioms.columns, "left").fillna(0)
 
 
 def disjointness_conflicts(graph: DataFrame) -> DataFrame:
@@ -56,16 +53,14 @@ def disjointness_conflicts(graph: DataFrame) -> DataFrame:
     declared = graph.where(fits(p=OWL.disjointWith) & is_named_pair)
     pairs = declared.selectExpr("least(s, o) AS class_a", "greatest(s, o) AS class_b").distinct()
     ends = materialize(pairs.withColumn("class", F.explode(F.array("class_a", "class_b"))))
-    members = materialize(
-        ClassHierarchy(graph).memberships(graph, broadcast_if_small(ends.select("class")))
-    )
+    members = materialize(ClassHierarchy(graph).memberships(graph, ends.select("class").distinct()))
 
     # Only the members of each pair's smaller class are tried, so a huge class costs nothing extra.
     sized = join_on(ends, members.groupBy("class").count(), "class", "left").fillna(0)
     smaller = sized.groupBy("class_a", "class_b").agg(
         F.min(F.struct("count", "class"))["class"].alias("class")
     )
-    suspects = join_on(members, broadcast_if_small(materialize(smaller)), "class").withColumn(
+    suspects = join_lookup(members, materialize(smaller), "class").withColumn(
         "class", F.expr("IF(class = class_a, class_b, class_a)")
     )
     confirmed = join_on(suspects, members.toDF("node", "class", "also_stated"), ["node", "class"])
@@ -78,8 +73,10 @@ def dangling_references(graph: DataFrame, own: Namespace) -> DataFrame:
     """Per predicate, the blank nodes and own IRIs that are linked to but are never a subject."""
     is_own = kind_is(BNODE) | (kind_is(IRI) & in_namespace("o", own))
     references = graph.where(is_own).selectExpr("o AS target", "p AS predicate", "s")
-    described = graph.selectExpr("s AS target").distinct()
-    dangling = join_on(references, described, "target", "left_anti").distinct()
+    mentions = references.selectExpr("target", "false AS is_described")
+    nodes = mentions.union(graph.selectExpr("s", "true")).groupBy("target")
+    missing = nodes.agg(F.bool_or("is_described").alias("is_described")).where("NOT is_described")
+    dangling = join_lookup(references, materialize(missing), "target").distinct()
     return dangling.groupBy("target", "predicate").agg(
         F.count("*").alias("n_referrers"), F.min("s").alias("first_referrer")
     )

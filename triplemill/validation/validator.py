@@ -38,6 +38,7 @@ _DETAILS_TYPE = (
     f"array<struct<{','.join(f'{name}:string' for name in _DETAILS)},"
     "checks:array<string>,reports:array<string>>>"
 )
+_BOUNDS_TYPE = "map<string,array<struct<number:int,place:int,least:bigint,most:bigint>>>"
 
 # The path under which a focus node is its own value.
 _ITSELF = ""
@@ -135,6 +136,8 @@ class Validator:
         if _ITSELF in paths:
             values = values.union(self.nodes.select("focus", F.lit(_ITSELF), node(F.col("focus"))))
         values = values.toDF("focus", "path", "value")
+        if needs:
+            values = values.distinct()
         for name in sorted(needs):
             table = self.nodes if name == CLASSES else _broken_shapes(union_all(*inner))
             keyed = values.withColumn("target", F.col("value.text"))
@@ -156,21 +159,31 @@ class Validator:
 
     def _bad_counts(self, constraints: Sequence[Constraint], values: DataFrame) -> DataFrame:
         counted = {(constraint.path, constraint.inner): constraint for constraint in constraints}
-        names = {key: f"n{index}" for index, key in enumerate(counted)}
         tallies = [
-            F.count_if((F.col("path") == c.path) & accepts(c, self.shapes)).alias(names[key])
-            for key, c in counted.items()
+            F.count_if((F.col("path") == constraint.path) & accepts(constraint, self.shapes))
+            for constraint in counted.values()
         ]
-        counts = values.distinct().groupBy("focus").agg(*tallies)
-        cells = []
+        counts = values.distinct().groupBy("focus").agg(F.array(*tallies).alias("counts"))
+        bounds = defaultdict(list)
         for constraint in constraints:
-            count = f"coalesce({names[constraint.path, constraint.inner]}, 0)"
-            beyond = ">" if constraint.component == "maxCount" else "<"
-            bound = int(constraint.argument.text)
-            cells.append(f"{self._numbers[constraint]}, {count}, {count} {beyond} {bound}")
-        checks = f"stack({len(cells)}, {', '.join(cells)}) AS (number, n_values, is_broken)"
-        checked = self.nodes.join(counts, "focus", "left").selectExpr("focus", "tags", checks)
-        return checked.where("is_broken").drop("is_broken")
+            limit = "most" if constraint.component == "maxCount" else "least"
+            for tag in self._checked_tags[constraint]:
+                bounds[tag].append(
+                    {
+                        "number": self._numbers[constraint],
+                        "place": list(counted).index((constraint.path, constraint.inner)),
+                        limit: int(constraint.argument.text),
+                    }
+                )
+        return (
+            self.nodes.join(counts, "focus", "left")
+            .withColumn("tag", F.explode("tags"))
+            .select("*", F.inline(F.try_element_at(constant(bounds, _BOUNDS_TYPE), "tag")))
+            .withColumn("n_values", F.expr("coalesce(counts[place], 0)"))
+            .where("n_values < least OR n_values > most")
+            .select("focus", "tags", "number", "n_values")
+            .distinct()
+        )
 
     def _numbers_on_path(self, constraints: Sequence[Constraint]) -> Column:
         numbers = defaultdict(list)
