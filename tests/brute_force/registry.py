@@ -42,16 +42,12 @@ def products(records: dict[int, Element]) -> Iterator[tuple]:
 
 
 def ingredients(records: dict[int, Element], entries: list[dict]) -> Iterator[tuple]:
-    labels = defaultdict(list)
-    for entry in entries:
-        for about in filter(None, entry["descriptions"] or []):
-            if (entry["list_name"], about["lang"]) == ("Substance", "de"):
-                labels[entry["entry_key"]] += [about["label"]] * (about["label"] is not None)
+    labels = _german_labels(entries)
     for number, position, product, child in _children(records, "Ingredient"):
         amounts = [_number(child.get(name)) for name in ("inPercent", "inGrammPerLitre")]
         role = child.findtext("SubstanceType") or None
         for key in _keys(child, "Substance") or [None]:
-            yield number, position, product, role, key, min(labels[key], default=None), *amounts
+            yield number, position, product, role, key, labels.get(("Substance", key)), *amounts
 
 
 def indications(records: dict[int, Element]) -> Iterator[tuple]:
@@ -63,6 +59,14 @@ def indications(records: dict[int, Element]) -> Iterator[tuple]:
                 yield number, position, product, crop, pest, *rest
 
 
+def product_codes(records: dict[int, Element], entries: list[dict]) -> Iterator[tuple]:
+    labels = _german_labels(entries)
+    for number, root in records.items():
+        for name in _REFERENCES[""].split():
+            for key in _keys(root, f"ProductInformation/{name}"):
+                yield number, root.get("id") or None, name, key, labels.get((name, key))
+
+
 def ingredient_graph(records: dict[int, Element]) -> set[tuple]:
     graph = set()
     amounts = (("inPercent", "p", "unit:PERCENT"), ("inGrammPerLitre", "g", "unit:GM-PER-L"))
@@ -92,7 +96,18 @@ def unknown_keys(records: dict[int, Element], entries: list[dict]) -> Iterator[t
                 for element in root.findall(f"ProductInformation/{parent}{name}"):
                     users[name, element.get("primaryKey")].append(number)
     known = {(entry["list_name"], entry["entry_key"]) for entry in entries}
-    return ((*key, len(by), len(set(by))) for key, by in users.items() if key[1] and key not in known)
+    for key, numbers in users.items():
+        if key[1] and key not in known:
+            yield *key, len(numbers), len(set(numbers))
+
+
+def _german_labels(entries: list[dict]) -> dict[tuple[str, str], str]:
+    labels = defaultdict(list)
+    for entry in entries:
+        for about in filter(None, entry["descriptions"] or []):
+            if about["lang"] == "de" and about["label"] is not None:
+                labels[entry["list_name"], entry["entry_key"]].append(about["label"])
+    return {key: min(texts) for key, texts in labels.items()}
 
 
 def _children(records: dict[int, Element], name: str) -> Iterator[tuple]:

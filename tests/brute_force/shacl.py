@@ -69,7 +69,8 @@ class Checker:
         components = "datatype pattern minLength class in minExclusive languageIn node"
         for component in components.split():
             for argument in self.texts(shape, component):
-                yield from ((component, v) for v in values if not self.meets(component, argument, v))
+                failing = [value for value in values if not self.meets(component, argument, value)]
+                yield from ((component, value) for value in failing)
 
     def meets(self, component: str, argument: str, value: tuple) -> bool:
         text, kind, datatype, lang = value
@@ -104,7 +105,8 @@ class Checker:
     def members(self, cell: str) -> list[tuple]:
         if cell == full("rdf:nil"):
             return []
-        (first,), (rest,) = self.shapes[cell, full("rdf:first")], self.shapes[cell, full("rdf:rest")]
+        (first,) = self.shapes[cell, full("rdf:first")]
+        (rest,) = self.shapes[cell, full("rdf:rest")]
         return [first, *self.members(rest[0])]
 
     def severity(self, shape: str) -> str:

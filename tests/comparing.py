@@ -59,6 +59,6 @@ def _without_floats(row: tuple) -> str:
 
 def _are_close(left: tuple, right: tuple) -> bool:
     return len(left) == len(right) and all(
-        a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, abs_tol=1e-12))
+        math.isclose(a, b, abs_tol=1e-12) if type(a) is type(b) is float else a == b
         for a, b in zip(left, right, strict=True)
     )

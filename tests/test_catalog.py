@@ -12,7 +12,8 @@ from triplemill.vocabulary import RDFS
 
 def test_anonymous_expressions_take_the_first_form_that_fits(graph):
     data = graph("""
-        :C rdfs:subClassOf _:r, _:bare, _:u; owl:equivalentClass _:e, _:u; owl:disjointWith _:x, _:t .
+        :C rdfs:subClassOf _:r, _:bare, _:u; owl:equivalentClass _:e, _:u;
+            owl:disjointWith _:x, _:t .
         _:r a owl:Restriction; owl:someValuesFrom _:n; owl:cardinality 0, 1; owl:onProperty <n:p>;
             owl:unionOf (1) .
         _:bare a owl:Class, owl:Restriction .
@@ -38,7 +39,11 @@ def test_settings_choose_classes_columns_and_predicates(graph):
         kb:Foreign a owl:Class . use:Undeclared rdfs:comment "c" .
     """)
     settings = CatalogSettings(
-        full("use:"), ["rm"], labels=False, anonymous=False, predicates={"scopeNote": RDFS.scopeNote}
+        namespace=full("use:"),
+        languages=["rm"],
+        labels=False,
+        anonymous=False,
+        predicates={"scopeNote": RDFS.scopeNote},
     )
     (row,) = (row.asDict() for row in class_catalog(data, settings).collect())
     assert len(row) == 14 and not any("label_" in name or "anonymous" in name for name in row)

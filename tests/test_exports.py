@@ -26,7 +26,8 @@ def test_an_empty_file_fails_the_landing_audit_and_no_files_pass(spark, tmp_path
     files = {"a.csv": BYTE_ORDER_MARK + "ü\r\n", "b c.csv": "", "d.CSV": "", "e.csv.tmp": ""}
     outcome = exports.audit_landing(spark, write_tree(tmp_path / "in", files), output)
     assert not outcome.ok
-    assert_rows(outcome.result, [("a.csv", 7, True, 1, 2, False), ("b c.csv", 0, False, 1, 2, False)])
+    verdict = (1, 2, False)
+    assert_rows(outcome.result, [("a.csv", 7, True, *verdict), ("b c.csv", 0, False, *verdict)])
     assert exports.audit_landing(spark, write_tree(tmp_path / "none", {}), output).check().isEmpty()
 
 
@@ -40,7 +41,9 @@ def test_the_width_audit_counts_physical_lines_and_ignores_quotes(spark, tmp_pat
 
 def test_each_file_is_cleaned_by_its_own_header(spark, tmp_path, output):
     files = {
-        "1.csv": f'{BYTE_ORDER_MARK}"ID";KIND;a.b\r\n007;P;" x;""y""\r\nz"\r\n\r\n8;"NULL"\r\n9;X;;',
+        "1.csv": (
+            f'{BYTE_ORDER_MARK}"ID";KIND;a.b\r\n007;P;" x;""y""\r\nz"\r\n\r\n8;"NULL"\r\n9;X;;'
+        ),
         "2.csv": 'KIND;ID\nPI;5" disk\n;null\nX;""',
         "header.csv": "ID;KIND\n",
         "empty.csv": "",
@@ -125,7 +128,8 @@ def test_every_row_is_either_mapped_or_rejected_with_its_first_reason(spark):
 
 
 def test_the_default_class_stands_in_only_for_an_absent_column(spark, tmp_path, output):
-    folder = write_tree(tmp_path / "in", {"clean.csv": 'product_id,product_name\n007,"a,\nb"\n8,\n'})
+    cleaned = 'product_id,product_name\n007,"a,\nb"\n8,\n'
+    folder = write_tree(tmp_path / "in", {"clean.csv": cleaned})
     outcome = exports.map_products(spark, folder, output)
     expected = triples_of(r'product:007 a :PlantProtectionProduct; schema:name "a,\nb"@de .')
     assert_rows(outcome.result, expected)
@@ -141,7 +145,8 @@ def test_unusable_field_rules_are_skipped_and_reported(spark, output):
         ("w_number", None, ":p"),
         ("w_number", ":A", "unknown:p"),
     ]
-    table = small_frame(spark, rules, "field_name string, target_class string, target_property string")
+    schema = "field_name string, target_class string, target_property string"
+    table = small_frame(spark, rules, schema)
     rows = product_rows(
         spark,
         [
@@ -159,10 +164,18 @@ def test_unusable_field_rules_are_skipped_and_reported(spark, output):
 
 def test_a_failing_cell_loses_only_its_own_triple(spark, output):
     good = {"exhaustion_deadline": " 2028-02-29", "producing_country_id": "1 "}
-    bad = {"sold_out_deadline": "2027-02-29", "sale_permission": "TRUE", "producing_country_id": "2"}
+    bad = {
+        "sold_out_deadline": "2027-02-29",
+        "sale_permission": "TRUE",
+        "producing_country_id": "2",
+    }
     rows = product_rows(
         spark,
-        [{"product_id": "a"} | good, {"product_id": "b", "w_number": "W"} | bad, {"product_id": "c d"}],
+        [
+            {"product_id": "a"} | good,
+            {"product_id": "b", "w_number": "W"} | bad,
+            {"product_id": "c d"},
+        ],
     )
     codes = [("Country", "1", None, None)] * 2 + [("Pest", "2", None, None)]
     entries = small_frame(spark, codes, SCHEMAS["code_entries"])
@@ -179,7 +192,7 @@ def test_a_failing_cell_loses_only_its_own_triple(spark, output):
 
 def test_an_export_without_usable_rows_still_counts_as_an_export(spark, output):
     named = {"product_id": "1", "product_name": "x"}
-    rows = product_rows(spark, [named | {"day": 2}, {"day": 4}, named | {"day": 7}, named | {"day": 7}])
+    rows = product_rows(spark, [{"day": 4}, *(named | {"day": day} for day in (2, 7, 7))])
     outcome = exports.compare_exports(rows, output)
     changes = [(date(2026, 3, 4), "removed", "x"), (date(2026, 3, 7), "added", "x")]
     assert_rows(outcome.result.select("export_date", "change", "o"), changes)

@@ -123,7 +123,8 @@ def test_calendar_dates_agree_with_the_calendar(evaluate):
         for month in range(14):
             for day in range(33):
                 is_real = 1 <= month <= 12 and 1 <= day <= calendar.monthrange(year, month)[1]
-                cases[f"{year:04}-{month:02}-{day:02}"] = date(year, month, day) if is_real else None
+                written = f"{year:04}-{month:02}-{day:02}"
+                cases[written] = date(year, month, day) if is_real else None
     assert evaluate(xsd.calendar_date("x"), cases) == cases
 
 

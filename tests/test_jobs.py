@@ -13,7 +13,8 @@ from triplemill.configuration import read_mapping
 from triplemill.sources.graph_store import GraphStore
 
 RELEASE = {
-    "ontology/core.ttl": ':A a owl:Class; schema:name "a"@en; rdfs:subClassOf :B . :p owl:inverseOf :q .',
+    "ontology/classes.ttl": ':A a owl:Class; schema:name "a"@en; rdfs:subClassOf :B .',
+    "ontology/properties.ttl": ":p owl:inverseOf :q .",
     "data/one.ttl": ":x a :A; :p _:n .",
     "data/two.ttl": ":x :p _:n .",
     "data/archive/old.ttl": ":old a :A .",
@@ -51,7 +52,8 @@ def test_a_release_builds_three_different_graphs_and_validates(run, tmp_path):
     status, figures = run("release", turtle_tree(tmp_path / "rdf", RELEASE))
     sizes = {"syntax": 0, "ontology": 4, "graph": 14, "shapes": 4, "validate": 0}
     assert (status, figures["stages"]) == (0, {stage: ["ok", n] for stage, n in sizes.items()})
-    view, published = (turtle_under(f"{figures['folder']}/{name}") for name in ("ontology", "graph"))
+    view = turtle_under(f"{figures['folder']}/ontology")
+    published = turtle_under(f"{figures['folder']}/graph")
     assert "rdfs:label" in view and "schema:name" not in view
     assert "schema:name" in published and "rdfs:label" not in published
 
@@ -64,7 +66,8 @@ def test_a_syntax_error_anywhere_in_the_tree_stops_the_release(run, tmp_path):
 
 
 def test_reasoning_takes_files_globs_and_rules_of_ones_own(run, tmp_path):
-    root = turtle_tree(tmp_path / "rdf", {"a.ttl": ":x :p 1 .", "d/b.ttl": ":y :p 2 .", "c.ttl": BROKEN})
+    files = {"a.ttl": ":x :p 1 .", "d/b.ttl": ":y :p 2 .", "c.ttl": BROKEN}
+    root = turtle_tree(tmp_path / "rdf", files)
     rule = f"{__name__}:mark_everything"
     status, figures = run("reason", f"{root}/a.ttl", f"{root}/d/*.ttl", "--rules", rule)
     assert (status, figures["steps"][0]["added"]) == (0, 2)

@@ -26,7 +26,7 @@ def test_statements_are_decoded(spark):
         "<n:s><n:p><n:o>.": ("n:s", "n:p", "n:o", "iri", "", ""),
         ' _:a.b\t<n:p>\t_:1. # "x" .': ("_:f_a.b", "n:p", "_:f_1", "bnode", "", ""),
         '<n:s> <n:p> "" .': ("n:s", "n:p", "", "literal", XSD.string, ""),
-        '<n:s> <n:p> " # $1 "@DE-ch .': ("n:s", "n:p", " # $1 ", "literal", RDF.langString, "de-ch"),
+        '<n:s> <n:p> " #$1 "@DE-ch .': ("n:s", "n:p", " #$1 ", "literal", RDF.langString, "de-ch"),
         r'<n:s> <n:p> "\n\\n\"\'\b" .': ("n:s", "n:p", "\n\\n\"'\b", "literal", XSD.string, ""),
         rf'<n:{ESCAPE}00fc> <n:p> "{ESCAPE}FEFF\U0001F33F1"^^<n:{ESCAPE}0041> .': (
             *("n:ü", "n:p", "\N{ZERO WIDTH NO-BREAK SPACE}\N{HERB}1"),
@@ -60,7 +60,8 @@ def test_other_lines_are_empty_or_invalid(spark):
     ]
     parsed = parse(spark, ["", " \t", "# <n:s> <n:p> <n:o> .", *invalid])
     assert ntriples.valid_statements(parsed).isEmpty()
-    assert_rows(ntriples.invalid_lines(parsed), [("f", n, x) for n, x in enumerate(invalid, start=3)])
+    numbered = [("f", number, line) for number, line in enumerate(invalid, start=3)]
+    assert_rows(ntriples.invalid_lines(parsed), numbered)
 
 
 @hypothesis.settings(max_examples=5, deadline=None, database=None, derandomize=True)

@@ -101,7 +101,11 @@ def test_descriptions_follow_blank_nodes_only(graph):
         (":r2", 1): "_:b :q _:a .",
         (":r2", 2): "_:a :q _:b .",
     }
-    expected = [(full(r), *t, depth) for (r, depth), text in depths.items() for t in triples_of(text)]
+    expected = [
+        (full(root), *triple, depth)
+        for (root, depth), text in depths.items()
+        for triple in triples_of(text)
+    ]
     assert_rows(describe(data, F.col("s").startswith(full(":r"))), expected)
 
 

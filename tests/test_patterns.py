@@ -61,7 +61,7 @@ def test_applying_a_difference_gives_the_later_graph(graph):
 
 
 def test_a_triple_both_deleted_and_inserted_stays(graph):
-    update = Update(insert=graph(":a :p 1, 4 ."), delete=graph(":a :p 1, 2, 4, 5 ."), scope=fits(p=P))
+    update = Update(graph(":a :p 1, 4 ."), delete=graph(":a :p 1, 2, 4, 5 ."), scope=fits(p=P))
     updated = apply_update(graph(":a :p 1, 2, 3; :q 2 ."), update)
     assert (updated.n_added, updated.n_removed) == (1, 1)
     assert_rows(updated.graph, triples_of(":a :p 1, 3, 4; :q 2 ."))

@@ -6,8 +6,10 @@ import pytest
 
 from tests.brute_force import dumps, rdf, registry
 from tests.brute_force.shacl import Checker
-from tests.building import read_graph, read_table
+from tests.building import full, read_graph, read_table
 from tests.comparing import assert_rows, rows_of, run_sql
+from triplemill.operators.graph import merge
+from triplemill.plans.turtle import read_export
 from triplemill.queries import formats, graphs, inference, reports, validation
 from triplemill.queries import registry as xml
 from triplemill.queries.common_sql import TRIPLE, graph_of, link, number, sql
@@ -72,6 +74,28 @@ def test_xml_indications(spark, medium_tables, records):
     assert_rows(xml.xml_flatten_indications(spark, medium_tables), registry.indications(records))
 
 
+def test_xml_codes(spark, medium_tables, records):
+    expected = list(registry.product_codes(records, read_table(medium_tables, "code_entries")))
+    assert_rows(xml.xml_flatten_codes(spark, medium_tables), expected)
+    sizes = dict(rows_of(xml.xml_flatten(spark, medium_tables)))
+    assert (sizes["products"], sizes["product_codes"]) == (len(records), len(expected))
+
+
+def test_the_converted_register_holds_every_record_and_reads_back(
+    spark, medium_tables, records, output
+):
+    triples = {row[1:] for row in rows_of(xml.registry_to_graph(spark, medium_tables, output))}
+    classes = {"Product": rdf.iri(":Product"), "Parallelimport": rdf.iri(":ParallelImport")}
+    typed = {
+        (full(f"product:{root.get('id')}"), rdf.TYPE, *classes[root.tag])
+        for root in records.values()
+        if rdf.is_safe(root.get("id"))
+    }
+    assert typed == {triple for triple in triples if triple[2:] in classes.values()}
+    assert registry.ingredient_graph(records) <= triples
+    assert_rows(merge(read_export(Versions(spark, output).latest()).statements), triples)
+
+
 def test_nested_to_triples(spark, medium_tables, records):
     assert_rows(xml.nested_to_triples(spark, medium_tables), registry.ingredient_graph(records))
 
@@ -104,6 +128,24 @@ def test_shape_report(spark, medium_tables, checker):
     assert_rows(validation.shape_report(spark, medium_tables), checker.report())
 
 
+def test_the_report_graph_holds_every_result(spark, medium_tables, checker):
+    objects = rdf.index(rows_of(validation.shape_report_graph(spark, medium_tables)))
+
+    def cell(result, name):
+        return min(objects[result, full(f"sh:{name}")], default=[None])[0]
+
+    names = ("focusNode", "resultPath", "value", "sourceShape", "sourceConstraintComponent")
+    results = [term[0] for term in objects["_:report", full("sh:result")]]
+    assert cell("_:report", "conforms") == "false"
+    assert_rows(
+        [tuple(cell(result, name) for name in names) for result in results],
+        [
+            (*row[:4], full(f"sh:{row[4][0].upper()}{row[4][1:]}ConstraintComponent"))
+            for row in checker.report()
+        ],
+    )
+
+
 def test_shape_node(spark, medium_tables, checker):
     expected = [
         (focus, shape, checker.first(shape, "path"), *value[:2], checker.first(shape, "node"))

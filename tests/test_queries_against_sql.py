@@ -1,6 +1,7 @@
 """Every ready-made query that has a statement in SQL returns what DuckDB returns for it."""
 
 import importlib
+import inspect
 import pkgutil
 
 import pytest
@@ -14,8 +15,8 @@ def _queries_with_sql():
         if module.name.endswith("_sql") and module.name != "common_sql":
             statements = importlib.import_module(f"{queries.__name__}.{module.name}")
             functions = importlib.import_module(statements.__name__.removesuffix("_sql"))
-            for name, query in vars(functions).items():
-                if name.islower() and callable(query) and hasattr(statements, name.upper()):
+            for name, query in inspect.getmembers(functions, inspect.isfunction):
+                if not name.startswith("_") and hasattr(statements, name.upper()):
                     yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 

@@ -73,7 +73,8 @@ def test_only_well_formed_hazard_codes_with_a_name_are_extracted(graph):
     data = graph(f"""
         kb:1 kbp:instanceOf kb:HazardStatement; kbp:shortName {codes}, "H999"@en;
             kbp:officialName "giftig"@de .
-        kb:2 kbp:instanceOf kb:HazardStatement; kbp:shortName "H400"@mul; kbp:officialName "x"@de-CH .
+        kb:2 kbp:instanceOf kb:HazardStatement; kbp:shortName "H400"@mul;
+            kbp:officialName "x"@de-CH .
     """)
     extracted = hazards.extract_codes(data, hazards.HAZARD_STATEMENTS)
     assert_rows(extracted.groupBy("s").count(), [(full(f"ghs:{code}"), 3) for code in good])
@@ -93,7 +94,7 @@ def test_naive_bayes_gives_the_posterior_computed_by_hand(spark):
 
 def test_held_out_labels_never_influence_a_prediction(graph, output):
     ontology = graph(":A rdfs:subClassOf :ChemicalProduct . :B rdfs:subClassOf :LivingProduct .")
-    data = "".join(contains(f":p{n}", (":x", 1)) for n in (0, 1, 2, 5, 7)) + contains(":p6", (":y", 1))
+    data = "".join(contains(f":p{n}", (":y" if n == 6 else ":x", 1)) for n in (0, 1, 2, 5, 6, 7))
     labels = ":p5 a :A . :p6 a :B . :p7 a :A, :B . :p0 a :B . :p1 a :B . :p2 a :B ."
     outcome = suggest_categories(graph(data + labels), ontology, output)
     expected = {full(f":p{n}"): (full(":B") if n < 3 else None, full(":A")) for n in (0, 1, 2, 7)}

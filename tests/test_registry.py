@@ -8,7 +8,7 @@ from tests.brute_force import registry as by_hand
 from tests.building import full
 from tests.comparing import assert_rows, rows_of
 from triplemill.functions.terms import TRIPLE
-from triplemill.plans.registry import convert_register
+from triplemill.plans.registry import convert_register, flatten_register
 from triplemill.plans.turtle import read_export
 from triplemill.queries.tables import SCHEMAS
 from triplemill.register import xml_tables
@@ -26,7 +26,8 @@ WELL_FORMED = [
         <!-- <Ingredient inPercent="1"/> --><Remark><![CDATA[</Product><Indication/>]]></Remark>
         <Ingredient/>
         <Indication dosageFrom="1,5" dosageTo="2.50" waitingPeriod="7" expenditureForm="1e3">
-          <Culture primaryKey="c"/><Pest primaryKey="1"/><Pest primaryKey="2"/><Pest primaryKey="1"/>
+          <Culture primaryKey="c"/>
+          <Pest primaryKey="1"/><Pest primaryKey="2"/><Pest primaryKey="1"/>
           <Obligation primaryKey="9"/><Obligation primaryKey="10"/><Obligation primaryKey=""/>
         </Indication>
         <Ingredient inPercent="07.50" inGrammPerLitre="NaN">
@@ -53,6 +54,7 @@ MALFORMED = [
 ]
 
 DELIVERED = [*enumerate(WELL_FORMED + MALFORMED), (0, WELL_FORMED[0])]
+TREES = by_hand.parse({"record_no": number, "xml_text": text} for number, text in DELIVERED)
 
 ENTRIES = [
     {
@@ -82,15 +84,24 @@ def entries(spark):
     return small_frame(spark, [list(entry.values()) for entry in ENTRIES], SCHEMAS["code_entries"])
 
 
-def test_the_tables_agree_with_element_tree(delivered, entries):
-    records, malformed = xml_tables.parse_records(delivered)
-    trees = by_hand.parse({"record_no": number, "xml_text": text} for number, text in DELIVERED)
-    assert_rows(malformed, enumerate(MALFORMED, start=len(WELL_FORMED)))
-    assert_rows(xml_tables.product_table(records), by_hand.products(trees))
-    assert_rows(xml_tables.ingredient_table(records, entries), by_hand.ingredients(trees, ENTRIES))
-    assert_rows(xml_tables.indication_table(records), by_hand.indications(trees))
-    assert_rows(xml_tables.unknown_keys(records, entries), by_hand.unknown_keys(trees, ENTRIES))
-    assert_rows(ingredient_graph(records), by_hand.ingredient_graph(trees))
+def test_the_flat_tables_agree_with_element_tree(delivered, entries, output):
+    expected = {
+        "products": list(by_hand.products(TREES)),
+        "ingredients": list(by_hand.ingredients(TREES, ENTRIES)),
+        "indications": list(by_hand.indications(TREES)),
+        "product_codes": list(by_hand.product_codes(TREES, ENTRIES)),
+    }
+    outcome = flatten_register(delivered, entries, output)
+    for name, rows in expected.items():
+        assert_rows(outcome.run.read_table(name), rows)
+    assert_rows(outcome.result, [(name, len(rows)) for name, rows in expected.items()])
+    assert_rows(outcome.run.read_table("malformed_records"), enumerate(MALFORMED, len(WELL_FORMED)))
+
+
+def test_unknown_keys_and_ingredient_triples_agree_with_element_tree(delivered, entries):
+    records, _ = xml_tables.parse_records(delivered)
+    assert_rows(xml_tables.unknown_keys(records, entries), by_hand.unknown_keys(TREES, ENTRIES))
+    assert_rows(ingredient_graph(records), by_hand.ingredient_graph(TREES))
 
 
 def test_code_lists_skip_null_blank_and_unsafe_parts(entries):

@@ -83,7 +83,8 @@ def test_hourly_counts_are_in_utc_and_are_not_doubled_by_a_crash(spark, output,
     before, midnight = datetime(2026, 3, 2, 23, 59, 59), datetime(2026, 3, 3)
     rows = [named | {"landed_at": time.replace(tzinfo=UTC)} for time in (before, midnight)]
     deliver(job, product_rows(spark, rows), crash=True)
-    counts = deliver(job, product_rows(spark, [{"landed_at": datetime(2026, 3, 2, 23, tzinfo=UTC)}]))
+    incomplete = {"landed_at": datetime(2026, 3, 2, 23, tzinfo=UTC)}
+    counts = deliver(job, product_rows(spark, [incomplete]))
     assert_rows(
         counts,
         [
@@ -115,9 +116,11 @@ def test_count_violations_open_and_close_as_statements_arrive(spark, graph, outp
     job = OpenCountViolations(spark, output, graph(":A rdfs:subClassOf :B ."), shapes)
     columns = ("focus", "component", "n_values")
 
-    early = deliver(job, graph(":cured a :A . :open a :B . :typed_late :p 1, 2 . :again a :A; :p 1 ."))
+    first = graph(":cured a :A . :open a :B . :typed_late :p 1, 2 . :again a :A; :p 1 .")
+    early = deliver(job, first)
     assert_rows(early.select(*columns), [(full(s), "minCount", 0) for s in (":cured", ":open")])
     late = deliver(job, graph(":cured :p 1 . :typed_late a :A . :again :p 1 ."), crash=True)
     assert_rows(
-        late.select(*columns), [(full(":open"), "minCount", 0), (full(":typed_late"), "maxCount", 2)]
+        late.select(*columns),
+        [(full(":open"), "minCount", 0), (full(":typed_late"), "maxCount", 2)],
     )

@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import HEADER, full, triples_of, write_tree
 from tests.comparing import assert_rows, rows_of
-from triplemill.functions.terms import TRIPLE, TRIPLE_SCHEMA
+from triplemill.functions.terms import TRIPLE_SCHEMA
 from triplemill.operators.canonical import canonical_diff
 from triplemill.plans import turtle
 from triplemill.plans.runs import JobFailed
@@ -80,7 +80,8 @@ def hard_to_cut(seed, n_statements):
     lines = ["@prefix x: <n:0/> ."]
     for number in range(n_statements):
         lines.append(f"x:s{number} x:p {chance.choice(objects)} ,\r\n  {chance.choice(objects)} .")
-        lines += chance.choice([[], [], [f"PREFIX x: <n:{number}/>"], [f"@base <http://b/{number}/> ."]])
+        directives = [f"PREFIX x: <n:{number}/>"], [f"@base <http://b/{number}/> ."]
+        lines += chance.choice([[], [], *directives])
     return "\n".join(lines)
 
 
@@ -105,13 +106,15 @@ def test_a_large_file_is_cut_into_pieces_without_changing_a_triple(
 
 
 def awkward_graph():
-    texts = ["", ' "q" \\n ', "a\r\nb\tc\x00", "\N{HERB}\N{LINE SEPARATOR}", '"""', "a ;", "x" * 9000]
+    texts = ["", ' "q" \\n ', "a\r\nb\tc\x00", '"""', "a ;"]
+    texts += ["\N{HERB}\N{LINE SEPARATOR}", "x" * 9000]
     objects = [
         *((text, "literal", XSD.string, "") for text in texts),
         ("+07.5", "literal", XSD.decimal, ""),
         ("no number", "literal", XSD.integer, ""),
         ("x", "literal", "http://own.example/type", ""),
         ("x", "literal", RDF.langString, "de-ch"),
+        ("http://own.example/a b>\\\n\N{HERB}", "iri", "", ""),
         *((full(name), "iri", "", "") for name in (":", ":a.", "ghs:H1+H2", ":-", "rdf:type")),
         *((label, "bnode", "", "") for label in ("_:a.b-1", "_:in/a folder.", "_:hex--41")),
     ]
@@ -123,7 +126,8 @@ def awkward_graph():
 def test_sorted_turtle_loses_nothing_and_splits_a_large_subject(spark, tmp_path, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     graph, folder = awkward_graph(), tmp_path / "turtle"
-    write_turtle(small_frame(spark, graph, TRIPLE_SCHEMA), str(folder), REGISTER.prefixes, n_files=5)
+    triples = small_frame(spark, graph, TRIPLE_SCHEMA)
+    write_turtle(triples, str(folder), REGISTER.prefixes, n_files=5)
 
     texts = [path.read_bytes().decode() for path in sorted(folder.glob("*.ttl"))]
     assert len(texts) == 5 and sum(":hub :p" in text for text in texts) >= 3

@@ -19,7 +19,8 @@ EVERY_KIND_OF_SHAPE = """
 :Outer sh:targetClass :A, :B; sh:pattern "[0-8]$"; sh:node :Named; sh:property :Shared,
     [ sh:path :part; sh:node :Middle; sh:minCount 1; sh:maxCount 2; sh:message "z", "a" ],
     [ sh:path :part; sh:class :A, :C; sh:severity sh:Warning ],
-    [ sh:path :part; sh:qualifiedValueShape [ sh:node :Inner; sh:class :A ]; sh:qualifiedMinCount 1 ],
+    [ sh:path :part; sh:qualifiedMinCount 1;
+      sh:qualifiedValueShape [ sh:node :Inner; sh:class :A ] ],
     [ sh:path :part; sh:node :Lenient, :Undefined, :Shared ],
     [ sh:path :name; sh:uniqueLang true; sh:languageIn ("DE" "en"); sh:minLength 2 ],
     [ sh:path :size; sh:minExclusive 1 ],
@@ -115,7 +116,8 @@ def test_the_summary_lists_constraints_without_results_or_focus_nodes(graph):
             :T sh:targetClass :Empty; sh:path :p; sh:minCount 1 .
         """)
     )
-    summary = reports.quality_summary(Validator(graph(':x a :A, :B; :p "a", "b" . :y a :B .'), shapes))
+    data = graph(':x a :A, :B; :p "a", "b" . :y a :B .')
+    summary = reports.quality_summary(Validator(data, shapes))
     assert_rows(
         summary.drop("path"),
         [

@@ -1,4 +1,4 @@
-"""The command line. A job prints its figures as JSON, and exits with 1 if its verdict is negative."""
+"""The command line. A job prints its figures as JSON and exits with 1 on a negative verdict."""
 
 from __future__ import annotations
 
@@ -148,7 +148,8 @@ def _reason(spark: SparkSession, args: Arguments) -> Outcome:
 @_command("validate", "inputs", "--shapes", "--shared-labels")
 def _validate(spark: SparkSession, args: Arguments) -> Outcome:
     """Validate a graph against SHACL shapes."""
-    graph, shapes = (_graph(spark, paths, args.shared_labels) for paths in (args.inputs, args.shapes))
+    graph = _graph(spark, args.inputs, args.shared_labels)
+    shapes = _graph(spark, args.shapes, args.shared_labels)
     return quality.validate_graph(graph, shapes, args.output)
 
 
@@ -250,4 +251,5 @@ def _cleaning(spark: SparkSession, args: Arguments) -> CleaningRules:
 
 
 def _graph(spark: SparkSession, paths: Sequence[str], shared_labels: bool = False) -> DataFrame:
-    return turtle.load_strictly(FileSet(spark, paths, turtle.TURTLE_FILES), shared_labels).statements
+    files = FileSet(spark, paths, turtle.TURTLE_FILES)
+    return turtle.load_strictly(files, shared_labels).statements

@@ -56,7 +56,7 @@ def canonical_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def mask_blank_nodes(graph: DataFrame, label: Column) -> DataFrame:
-    """Show every blank node under the given label; ``n`` counts the triples that then look equal."""
+    """Show every blank node under one label; ``n`` counts the triples that then look equal."""
     masked = graph.withColumns(
         {
             "s": F.when(is_blank("s"), label).otherwise(F.col("s")),

@@ -26,7 +26,7 @@ from triplemill.operators.pivot import first_objects, language_cells, language_c
 from triplemill.scratch import materialize
 from triplemill.vocabulary import LANGUAGES, OWL, RDF, RDFS, SKOS
 
-# The OWL properties that describe an anonymous class, in the order in which they are shown or tried.
+# The OWL properties that describe an anonymous class, in the order of display or precedence.
 RESTRICTION_PARTS = (
     "onProperty",
     "cardinality",
@@ -109,7 +109,7 @@ def class_catalog(graph: DataFrame, settings: CatalogSettings) -> DataFrame:
 def split_named_and_anonymous(
     graph: DataFrame, predicate: str, stem: str, anonymous: bool = True
 ) -> DataFrame:
-    """Per subject, a property's named values and, unless switched off, its described blank nodes."""
+    """Per subject, a property's named values and, if wanted, its described blank nodes."""
     cells = _relation_cells(graph, graph, {predicate: stem}, anonymous)
     cells = union_all(cells, subjects(graph, predicate, "s"))
     return pivot_cells(cells, _relation_columns(stem, anonymous))

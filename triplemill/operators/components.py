@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         later = leaders.toDF("leader", "final")
         composed = join_on(earlier, later, "leader", "left")
-        leaders = materialize(composed.select("node", F.coalesce("final", "leader").alias("leader")))
+        leaders = materialize(composed.selectExpr("node", "coalesce(final, leader) AS leader"))
 
     summary = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")

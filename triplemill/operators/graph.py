@@ -79,7 +79,7 @@ class Update:
 
 @dataclass(frozen=True)
 class Updated:
-    """A graph after an update: the triples it kept and its stored net changes, with their counts."""
+    """A graph after an update: the triples it kept, and its stored and counted net changes."""
 
     kept: DataFrame
     changes: DataFrame

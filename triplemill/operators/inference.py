@@ -52,7 +52,7 @@ class PropertyPairs:
             self.scope = F.col("p").isin(*few["implied"].unique().to_pylist())
 
     def restate(self, triples: DataFrame) -> DataFrame:
-        """Each triple under every property that its own implies. Other columns are carried along."""
+        """Each triple under every property that its own implies, with any further columns."""
         if self._listed is None:
             matched = join_lookup(triples, self._pairs, "p")
         else:
@@ -60,7 +60,7 @@ class PropertyPairs:
         return matched.withColumn("p", F.col("implied")).select(*triples.columns)
 
     def reverse(self, triples: DataFrame) -> DataFrame:
-        """Like ``restate``, from object to subject. A literal cannot be a subject and is skipped."""
+        """Like ``restate``, from object to subject. Literals cannot be subjects and are skipped."""
         swapped = {"s": F.col("o"), **dict(zip(OBJECT, spread(node(F.col("s"))), strict=True))}
         return self.restate(triples.where(is_link())).withColumns(swapped)
 

@@ -106,7 +106,8 @@ def hub_nodes(triples: DataFrame, share: float = 0.001) -> DataFrame:
     )
     tally = mentions.join(F.broadcast(candidates), "node", "left").groupBy("candidate").count()
     summary = tally.agg(
-        F.collect_list(F.struct("candidate", "count")).alias("counts"), F.sum("count").alias("total")
+        F.collect_list(F.struct("candidate", "count")).alias("counts"),
+        F.sum("count").alias("total"),
     )
     counted = summary.select(F.inline("counts"), "total").toDF("node", "n_mentions", "n_total")
     return counted.dropna(subset="node").where(F.col("n_mentions") / F.col("n_total") >= share)

@@ -9,12 +9,15 @@ from triplemill.operators.naive_bayes import NaiveBayes
 from triplemill.plans.runs import Outcome, new_run
 from triplemill.register.categories import product_features, product_labels
 from triplemill.scratch import materialize
+from triplemill.sizing import small_frame
 from triplemill.sources.versions import Versions
 from triplemill.vocabulary import REGISTER, Vocabulary
 
 # Product IRIs end in a random hexadecimal digit, so these endings hold out about a fifth of them.
 HELD_OUT_ENDINGS = ("0", "1", "2")
 
+_SUGGESTIONS = "product string, actual string, predicted string, confidence double"
+
 
 def suggest_categories(
     graph: DataFrame, ontology: DataFrame, output: str, vocabulary: Vocabulary = REGISTER
@@ -22,21 +25,26 @@ def suggest_categories(
     """Learn categories from substances and pests, and score unlabelled and held-out products.
 
     The model is saved under ``model`` and reloaded for scoring. The figures compare its held-out
-    accuracy with that of always guessing the commonest held-out label.
+    accuracy with that of always guessing the commonest held-out label. With nothing to learn from
+    there are no suggestions, and the verdict is negative.
     """
     spark = graph.sparkSession
     labels = materialize(product_labels(graph, ontology, vocabulary))
     features = materialize(product_features(graph, vocabulary))
     is_scored = F.isnull("label") | F.right("item", F.lit(1)).isin(*HELD_OUT_ENDINGS)
+    training, scored = labels.where(~is_scored), labels.where(is_scored)
     with new_run(spark, output, "suggest_categories") as run:
+        if training.isEmpty():
+            run.notes["ok"] = False
+            return Outcome(small_frame(spark, [], _SUGGESTIONS), run)
         models = Versions(spark, run.path("model"))
         with models.create() as version:
-            NaiveBayes.train(labels.where(~is_scored), features).save(version)
-        scored = labels.where(is_scored)
-        predictions = scored.join(NaiveBayes.load(models.latest()).predict(scored, features), "item")
-        suggestions = run.write_table(
-            "suggestions", predictions.toDF("product", "actual", "predicted", "confidence")
+            NaiveBayes.train(training, features).save(version)
+        predictions = NaiveBayes.load(models.latest()).predict(scored, features)
+        named = scored.join(predictions, "item").selectExpr(
+            "item AS product", "label AS actual", "predicted", "confidence"
         )
+        suggestions = run.write_table("suggestions", named)
         run.notes.update(_held_out_accuracy(suggestions))
     return Outcome(suggestions, run)
 

@@ -134,7 +134,7 @@ def map_typed_properties(
 
 
 def compare_exports(rows: DataFrame, output: str, vocabulary: Vocabulary = REGISTER) -> Outcome:
-    """List the ``changes`` that each export makes to the product graph, and count them by export."""
+    """List the ``changes`` that each export makes to the product graph, and count them."""
     triples = product_mapping(vocabulary).statements(rows, keep=["export_date"])
     compared = successive_changes(triples, export_calendar(rows, "export_date"), "export_date")
     with new_run(rows.sparkSession, output, "compare_exports") as run:

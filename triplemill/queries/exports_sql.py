@@ -93,7 +93,8 @@ WITH {_CALENDAR}, winners AS (
     SELECT * FROM product_rows WHERE record_id IS NOT NULL
     QUALIFY row_id = max(row_id) OVER (PARTITION BY record_id, export_date)
 ), islands AS (
-    SELECT *, number - row_number() OVER (PARTITION BY record_id, {_STATE} ORDER BY number) AS island
+    SELECT *,
+           number - row_number() OVER (PARTITION BY record_id, {_STATE} ORDER BY number) AS island
     FROM winners JOIN calendar USING (export_date)
 )
 SELECT record_id, min(export_date) AS valid_from,

@@ -54,7 +54,7 @@ WITH g AS ({graph_of("data", "model")}), iris AS (
 ), best AS (
     SELECT iri, prefix_name, substr(iri, length(namespace_iri) + 1) AS local_name
     FROM iris LEFT JOIN iri_prefixes ON starts_with(iri, namespace_iri)
-    QUALIFY row_number() OVER (PARTITION BY iri ORDER BY length(namespace_iri) DESC, prefix_name) = 1
+    QUALIFY rank() OVER (PARTITION BY iri ORDER BY length(namespace_iri) DESC, prefix_name) = 1
 )
 SELECT iri, CASE WHEN regexp_full_match(local_name, '([A-Za-z0-9_][A-Za-z0-9_.-]*)?')
                   AND NOT ends_with(local_name, '.')
@@ -75,7 +75,8 @@ FROM sized GROUP BY predicate
 
 APPROX_HUB_NODES = """
 WITH mentions AS (
-    SELECT s AS node FROM data_triples UNION ALL SELECT o FROM data_triples WHERE o_kind <> 'literal'
+    SELECT s AS node FROM data_triples
+    UNION ALL SELECT o FROM data_triples WHERE o_kind <> 'literal'
 )
 SELECT node, count(*) AS approx_mentions, (SELECT count(*) FROM mentions) AS n_total
 FROM mentions GROUP BY node HAVING count(*) * 1000 >= (SELECT count(*) FROM mentions)

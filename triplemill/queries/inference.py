@@ -76,7 +76,7 @@ def rule_chain(
 
 
 def build_ontology_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The ontologies as viewers want them, reasoned and with RDFS labels; also written as Turtle."""
+    """The ontologies for viewers, reasoned and with RDFS labels; also written as Turtle."""
     tables = Tables(spark, data_dir)
     sources, output = tables.triples(ONTOLOGY, MODEL), or_scratch(spark, output)
     return reasoning.build_graph(sources, ONTOLOGY_VIEW_RULES, output, tables.vocabulary).check()

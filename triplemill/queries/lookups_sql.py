@@ -45,7 +45,8 @@ JOIN_OPTIONAL = sql(f"""
     WHERE p = <:soldOutDeadline> AND s NOT IN (SELECT s FROM g WHERE p = <:exhaustionDeadline>)
 )
 SELECT t.s AS product, t.o AS status, d.o AS deadline, x.o AS description
-FROM g t LEFT JOIN deadlines d ON d.s = t.s LEFT JOIN g x ON x.s = t.s AND x.p = <schema:description>
+FROM g t LEFT JOIN deadlines d ON d.s = t.s
+LEFT JOIN g x ON x.s = t.s AND x.p = <schema:description>
 WHERE t.p = <:status> AND coalesce(d.o, x.o) IS NOT NULL
 """)
 

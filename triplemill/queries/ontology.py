@@ -61,7 +61,8 @@ def concat_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_object(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label and one parent of each subject that has either: the smallest."""
-    picked = first_objects(_model(spark, data_dir), {"label": RDFS.label, "parent": RDFS.subClassOf})
+    columns = {"label": RDFS.label, "parent": RDFS.subClassOf}
+    picked = first_objects(_model(spark, data_dir), columns)
     return picked.selectExpr("s", "label.text AS label", "parent.text AS parent")
 
 

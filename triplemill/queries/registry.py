@@ -7,13 +7,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplemill.plans.registry import convert_register, derive_table
+from triplemill.plans.registry import convert_register, derive_table, flatten_register
 from triplemill.queries.tables import Tables, or_scratch
 from triplemill.register import xml_tables
 from triplemill.register.code_lists import code_list_graph
 from triplemill.register.xml_graph import ingredient_graph
 
 
+def xml_flatten(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The sizes of the register's four flat tables, all stored from a single parse."""
+    tables = Tables(spark, data_dir)
+    records, codes = tables["registry_records"], tables["code_entries"]
+    return flatten_register(records, codes, or_scratch(spark, output)).result
+
+
 def xml_flatten_products(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -37,6 +44,13 @@ def xml_flatten_indications(
     return _derive(spark, data_dir, output, xml_tables.indication_table, "indications")
 
 
+def xml_flatten_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One row per record and category, formulation, hazard code or holder, with its label."""
+    code_entries = Tables(spark, data_dir)["code_entries"]
+    flatten = partial(xml_tables.product_code_table, code_entries=code_entries)
+    return _derive(spark, data_dir, output, flatten, "product_codes")
+
+
 def nested_to_triples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each product's ingredients and their quantities as nested blank nodes."""
     return _derive(spark, data_dir, output, ingredient_graph, "triples")

@@ -69,6 +69,11 @@ def same_product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.equivalent_products(_data(spark, data_dir))
 
 
+def parallel_import_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parallel imports that do not have the same substances as their reference product."""
+    return compositions.reference_mismatches(_data(spark, data_dir))
+
+
 def holder_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each permission holder's products and substances."""
     return products.holder_portfolios(_data(spark, data_dir))
@@ -79,6 +84,11 @@ def approved_uses(spark: SparkSession, data_dir: str) -> DataFrame:
     return uses.approved_uses(_data(spark, data_dir))
 
 
+def expiring_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crop and pest pairs that will be left without a product, and from when."""
+    return uses.expiring_uses(_data(spark, data_dir))
+
+
 def crop_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved uses rolled up the crop hierarchy."""
     return uses.crop_coverage(_data(spark, data_dir))

@@ -5,6 +5,7 @@ from triplemill.queries.common_sql import (
     COMPOSITION,
     LANGUAGES,
     MEMBER,
+    calendar_date,
     graph_of,
     joined,
     link,
@@ -28,7 +29,8 @@ PRODUCTS_PER_CLASS = sql(f"""
 SELECT m.class AS class_iri, count(*) AS n_products, count(own.node) AS n_direct
 FROM member m
 LEFT JOIN {link("rdf:type", "node", "class")} own ON own.node = m.node AND own.class = m.class
-WHERE m.node IN (SELECT node FROM member WHERE class = <:Product>) AND NOT starts_with(m.class, '_:')
+WHERE m.node IN (SELECT node FROM member WHERE class = <:Product>)
+  AND NOT starts_with(m.class, '_:')
 GROUP BY m.class
 """)
 
@@ -36,7 +38,8 @@ PRODUCT_PROPERTY_TABLE = sql(f"""
 {_WITH_MEMBERS}, candidates AS (
     SELECT DISTINCT s, p, o FROM g
     WHERE (p = <schema:name> AND o_lang = 'de') OR (p = <:permissionHolder> AND o_kind = 'iri')
-       OR (p IN (<:federalAdmissionNumber>, <:status>, <:exhaustionDeadline>) AND o_kind = 'literal')
+       OR (p IN (<:federalAdmissionNumber>, <:status>, <:exhaustionDeadline>)
+           AND o_kind = 'literal')
 )
 SELECT node AS product, min(o) FILTER (p = <schema:name>) AS name,
        min(o) FILTER (p = <:federalAdmissionNumber>) AS admission_number,
@@ -51,7 +54,8 @@ PRODUCT_HAZARD_LABELS = sql(f"""
 WITH codes AS (
     SELECT DISTINCT d.s AS product, coalesce(part.o, d.o) AS code
     FROM data_triples d
-    LEFT JOIN ontology_triples part ON part.s = d.o AND part.p = <ghs:hasPart> AND part.o_kind = 'iri'
+    LEFT JOIN ontology_triples part
+      ON part.s = d.o AND part.p = <ghs:hasPart> AND part.o_kind = 'iri'
     WHERE d.p = <:ghs> AND d.o_kind = 'iri'
 ), texts AS (
     SELECT s, o_lang, min(o) AS o FROM ontology_triples WHERE p = <schema:name> GROUP BY s, o_lang
@@ -148,7 +152,7 @@ SELECT holder,
            AS legal_name,
        n_products, n_active,
        (SELECT count(*) FROM usage u WHERE u.holder = sizes.holder) AS n_substances,
-       (SELECT first(substance ORDER BY n DESC, substance) FROM usage u WHERE u.holder = sizes.holder)
+       (SELECT first(substance ORDER BY n DESC, substance) FROM usage WHERE holder = sizes.holder)
            AS top_substance
 FROM sizes
 """)
@@ -177,3 +181,26 @@ SELECT ancestor AS crop, count(DISTINCT product) AS n_products, count(DISTINCT i
        count(DISTINCT product) FILTER (uses.crop = ancestor) AS n_direct_products
 FROM uses JOIN above USING (crop) LEFT JOIN {link(":pest", "i", "pest")} USING (i) GROUP BY ancestor
 """)
+
+PARALLEL_IMPORT_MISMATCHES = sql(f"""
+{_WITH_DATA}, {_INGREDIENTS},
+contents AS (SELECT product, list(DISTINCT substance) AS held FROM ingredients GROUP BY product),
+compared AS (
+    SELECT pair.*, coalesce(a.held, []) AS own, coalesce(b.held, []) AS other
+    FROM {link(":referenceProduct", "product", "reference")} pair
+    LEFT JOIN contents a ON a.product = pair.product LEFT JOIN contents b ON b.product = reference
+)
+SELECT product, reference, len(list_intersect(own, other)) AS n_shared,
+       len(own) - n_shared AS n_extra, len(other) - n_shared AS n_missing
+FROM compared WHERE list_sort(own) <> list_sort(other)
+""")
+
+EXPIRING_USES = sql(f"""
+{_WITH_DATA}, {_USES}, deadlines AS (
+    SELECT s AS product, min({calendar_date("o")}) AS deadline
+    FROM g WHERE p = <:exhaustionDeadline> AND o_dt = <xsd:date> GROUP BY s
+)
+SELECT crop, pest, count(DISTINCT product) AS n_products, max(deadline) AS covered_until
+FROM uses JOIN {link(":pest", "i", "pest")} USING (i) LEFT JOIN deadlines USING (product)
+WHERE product IN {ACTIVE_PRODUCTS} GROUP BY crop, pest HAVING bool_and(deadline IS NOT NULL)
+""")

@@ -20,6 +20,11 @@ def shape_report(spark: SparkSession, data_dir: str, output: str | None = None)
     return validate_graph(graph, tables[SHAPES], or_scratch(spark, output)).result
 
 
+def shape_report_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict and every violation as triples in the W3C report vocabulary."""
+    return reports.report_graph(Validator(*_graph_and_shapes(spark, data_dir)))
+
+
 def quality_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per constraint: nodes checked, violations, nodes affected and pass rate."""
     summary = reports.quality_summary(Validator(*_graph_and_shapes(spark, data_dir)))
@@ -139,6 +144,12 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return axioms.dangling_references(graph, REGISTER.base)
 
 
+def undeclared_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register's classes and properties that the data uses and no ontology declares."""
+    tables = Tables(spark, data_dir)
+    return axioms.undeclared_terms(tables[DATA], tables.triples(ONTOLOGY, MODEL), REGISTER.base)
+
+
 def _graph_and_shapes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Shapes]:
     tables = Tables(spark, data_dir)
     return tables.triples(DATA, ONTOLOGY), Shapes(tables[SHAPES])

@@ -195,3 +195,14 @@ FROM g WHERE (o_kind = 'bnode' OR (o_kind = 'iri' AND starts_with(o, <:>)))
   AND o NOT IN (SELECT s FROM g)
 GROUP BY o, p
 """)
+
+UNDECLARED_TERMS = sql(f"""
+WITH g AS ({graph_of("data")}), used AS (
+    SELECT p AS term, 'property' AS role FROM g
+    UNION ALL SELECT o, 'class' FROM g WHERE p = <rdf:type> AND o_kind = 'iri'
+)
+SELECT term, role, count(*) AS n_triples FROM used
+WHERE starts_with(term, <:>)
+  AND term NOT IN (SELECT s FROM ({graph_of("ontology", "model")}) WHERE p = <rdf:type>)
+GROUP BY term, role
+""")

@@ -38,10 +38,8 @@ def code_list_graph(entries: DataFrame, vocabulary: Vocabulary = REGISTER) -> Da
     return merge(placed, described)
 
 
-def code_labels(entries: DataFrame, list_name: str, language: str) -> DataFrame:
-    """``entry_key, label``: the smallest label of each entry of one list in one language."""
-    labels = entries.where(F.col("list_name") == list_name).select(
-        "entry_key", F.inline("descriptions")
-    )
+def code_labels(entries: DataFrame, language: str) -> DataFrame:
+    """``list_name, entry_key, label``: the smallest label of each entry in one language."""
+    labels = entries.select("list_name", "entry_key", F.inline("descriptions"))
     in_language = labels.where(F.col("lang") == language)
-    return in_language.groupBy("entry_key").agg(F.min("label").alias("label"))
+    return in_language.groupBy("list_name", "entry_key").agg(F.min("label").alias("label"))

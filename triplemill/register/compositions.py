@@ -9,7 +9,7 @@ from triplemill.functions.terms import IRI, LITERAL, Term, kind_is, object_is
 from triplemill.functions.xsd import finite_number
 from triplemill.operators.fingerprints import set_fingerprint
 from triplemill.operators.graph import union_all
-from triplemill.operators.patterns import exists, join, links, subjects, values
+from triplemill.operators.patterns import exists, join, links, optional, subjects, values
 from triplemill.operators.statistics import quantiles
 from triplemill.scratch import materialize
 from triplemill.vocabulary import REGISTER, Vocabulary
@@ -56,6 +56,30 @@ def same_composition_groups(graph: DataFrame, vocabulary: Vocabulary = REGISTER)
     return join(fingerprints, groups.where("group_size > 1")).drop("fingerprint")
 
 
+def reference_mismatches(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> DataFrame:
+    """The parallel imports whose substances differ from those of their reference product.
+
+    ``n_extra`` counts the substances that only the import has, and ``n_missing`` those it lacks.
+    The latter are found by subtraction, so a much-copied product is never expanded per import.
+    """
+    contents = materialize(product_substances(graph, vocabulary))
+    pairs = links(graph, vocabulary.base.referenceProduct, "product", "reference")
+    of_reference = contents.selectExpr("product AS reference", "substance", "true AS is_shared")
+    compared = (
+        optional(optional(pairs, contents), of_reference)
+        .groupBy("product", "reference")
+        .agg(F.count("substance").alias("n_own"), F.count("is_shared").alias("n_shared"))
+    )
+    sized = optional(compared, of_reference.groupBy("reference").count()).fillna(0)
+    return sized.selectExpr(
+        "product",
+        "reference",
+        "n_shared",
+        "n_own - n_shared AS n_extra",
+        "count - n_shared AS n_missing",
+    ).where("n_extra + n_missing > 0")
+
+
 def substance_usage(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> DataFrame:
     """How many products and holders use each substance, and its concentrations in percent."""
     base, schema = vocabulary.base, vocabulary.schema

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.functions.text import full_match
+from triplemill.functions.xsd import calendar_date
 from triplemill.operators.graph import union_all
 from triplemill.operators.paths import reachable
 from triplemill.operators.patterns import (
@@ -44,6 +45,29 @@ def approved_uses(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> DataFr
     )
 
 
+def expiring_uses(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> DataFrame:
+    """The crop and pest pairs all of whose active products have an exhaustion deadline.
+
+    ``covered_until`` is the day on which the last of them runs out. Of a product's deadlines the
+    earliest well-formed one counts.
+    """
+    is_deadline = fits(p=vocabulary.base.exhaustionDeadline) & (F.col("o_dt") == XSD.date)
+    deadlines = (
+        graph.where(is_deadline)
+        .groupBy(F.col("s").alias("product"))
+        .agg(F.min(calendar_date("o")).alias("deadline"))
+    )
+    active = active_products(graph, vocabulary).join(deadlines, "product", "left")
+    uses = join(_indications(graph, vocabulary), active)
+    covered = join(uses, _crops(graph, vocabulary), _pests(graph, vocabulary))
+    per_product = covered.select("crop", "pest", "product", "deadline").distinct()
+    last_deadline = F.when(F.count("deadline") == F.count("*"), F.max("deadline"))
+    pairs = per_product.groupBy("crop", "pest").agg(
+        F.count("*").alias("n_products"), last_deadline.alias("covered_until")
+    )
+    return pairs.dropna(subset="covered_until")
+
+
 def crop_coverage(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> DataFrame:
     """Products, indications and pests per crop or crop group, counting everything below it once."""
     base = vocabulary.base

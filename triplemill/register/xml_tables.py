@@ -139,7 +139,7 @@ def ingredient_table(
     """One row per ingredient and substance, with the substance's name from the code lists."""
     substance = F.explode_outer(F.array_distinct(keys_of("Substance")))
     rows = children(records, "Ingredient").withColumn("entry_key", substance)
-    names = broadcast_if_small(code_labels(code_entries, "Substance", language))
+    names = broadcast_if_small(code_labels(code_entries, language).where("list_name = 'Substance'"))
     return rows.join(names, "entry_key", "left").select(
         "record_no",
         "position",
@@ -176,6 +176,18 @@ def indication_table(records: DataFrame) -> DataFrame:
     )
 
 
+def product_code_table(
+    records: DataFrame, code_entries: DataFrame, language: str = "de"
+) -> DataFrame:
+    """Each record's distinct categories, formulations, hazard codes and holders, with labels."""
+    products = records.withColumn("product_id", non_empty("_id"))
+    places = {name: f"array_distinct({name})" for name in PRODUCT_CODES}
+    references = code_references(products, places, "record_no", "product_id")
+    labels = broadcast_if_small(code_labels(code_entries, language))
+    labelled = references.join(labels, ["list_name", "entry_key"], "left")
+    return labelled.select(*references.columns, "label")
+
+
 def unknown_keys(records: DataFrame, code_entries: DataFrame) -> DataFrame:
     """The code keys that records refer to and the code lists lack, with how often they are used."""
     places = {name: name for name in PRODUCT_CODES}

@@ -45,5 +45,5 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions to executors by value, so the package need not be installed there."""
+    """Send a module's functions to executors by value, so that it need not be installed there."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

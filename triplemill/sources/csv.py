@@ -126,7 +126,8 @@ def _cells(record: Column, separator: str) -> Column:
     mark = re.escape(separator)
     cell = rf"((?:{_QUOTED})?+[^{mark}]*+){mark}"
     raw = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(cell), 1)
-    return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, mark))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(raw, _unquoted)).otherwise(F.split(record, mark))
 
 
 def _unquoted(cell: Column) -> Column:

@@ -41,7 +41,7 @@ class FileSet:
         self._files = self._reader().format("binaryFile").load(self._paths)
 
     def listing(self) -> DataFrame:
-        """``file_name, size_bytes`` of every file, including the empty ones that no scan returns."""
+        """``file_name, size_bytes`` of every file, even the empty ones that no scan returns."""
         uris = small_frame(self.spark, [(uri,) for uri in self._files.inputFiles()], "uri string")
         sizes = self._named(self._files, "_metadata.file_path", "length")
         sized = self._named(uris, "uri").join(sizes, "file_name", "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from triplemill.operators.graph import union_all
 from triplemill.sources.versions import Version, Versions
@@ -14,8 +14,8 @@ class MergeTable:
     """Each batch is stored as a small Parquet part, and the parts are combined on reading.
 
     ``combine`` reduces rows to one per key. It must give the same result however its input was
-    split and already reduced, as sums, maxima and set unions do. After ``max_parts`` batches the
-    parts are compacted into one.
+    split and already reduced, as sums, maxima and set unions do. A combined row that meets the
+    condition ``deleted`` is gone. After ``max_parts`` batches the parts are compacted into one.
     """
 
     def __init__(
@@ -23,11 +23,13 @@ class MergeTable:
         spark: SparkSession,
         root: str,
         combine: Callable[[DataFrame], DataFrame],
+        deleted: Column | None = None,
         max_parts: int = 16,
     ) -> None:
         self._root = root
         self._versions = Versions(spark, root)
         self._combine = combine
+        self._deleted = deleted
         self._max_parts = max_parts
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
@@ -48,13 +50,23 @@ class MergeTable:
         if len(parts) > 1:
             self._write(self.read(), parts[0].notes["batch_id"], is_whole=True)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current table. ``narrow`` may select keys before the parts are combined."""
-        parts = [part.read_table("rows") for part in self._parts()]
-        if not parts:
+    def exists(self) -> bool:
+        return self._versions.latest() is not None
+
+    def read(self) -> DataFrame:
+        """The current table."""
+        parts = self._tables()
+        rows = parts[0] if len(parts) == 1 else self._combine(union_all(*parts))
+        return rows if self._deleted is None else rows.where(~self._deleted)
+
+    def read_uncombined(self) -> DataFrame:
+        """The rows of all parts without a shuffle, for a reader to whom repeats do not matter."""
+        return union_all(*self._tables())
+
+    def _tables(self) -> list[DataFrame]:
+        if not (parts := self._parts()):
             raise FileNotFoundError(f"Nothing has been merged into {self._root}")
-        rows = narrow(union_all(*parts))
-        return rows if len(parts) == 1 else self._combine(rows)
+        return [part.read_table("rows") for part in parts]
 
     def _parts(self) -> list[Version]:
         parts = []

@@ -97,7 +97,8 @@ def _cut_at_records(chunks: DataFrame, syntax: RecordSyntax) -> DataFrame:
     open_quotes = _carry(
         places.select(*_CHUNK, "outcomes"), lambda quote, after: after[states.index(quote)], "quote"
     )
-    places = materialize(places.join(open_quotes, _CHUNK).drop("outcomes", "n_lines", "n_characters"))
+    places = places.drop("outcomes", "n_lines", "n_characters")
+    places = materialize(places.join(open_quotes, _CHUNK))
 
     first_record = rf"\A(?:{syntax.token})*+(?:{syntax.end})"
     through_end = F.length(F.regexp_substr(F.concat("quote", "text"), F.lit(first_record)))
@@ -109,7 +110,8 @@ def _cut_at_records(chunks: DataFrame, syntax: RecordSyntax) -> DataFrame:
     )
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     owner = F.max(F.when(F.isnotnull("cut"), F.col("offset"))).over(earlier)
-    heads = halves.select("file_name", owner.alias("owner"), F.struct("offset", "head").alias("part"))
+    part = F.struct("offset", "head")
+    heads = halves.select("file_name", owner.alias("owner"), part.alias("part"))
     tails = heads.groupBy("file_name", F.col("owner").alias("offset")).agg(
         F.array_join(F.sort_array(F.collect_list("part"))["head"], "").alias("tail")
     )

@@ -30,7 +30,8 @@ _RDF, _XSD = RDF.iri, XSD.iri
 _PLX = r"%[0-9A-Fa-f]{2}|\\[_~.\-!$&'()*+,;=/?#@%]"
 _PN_LOCAL = rf"(?:[0-9_:{PN_CHARS_BASE}]|{_PLX})(?:\.*+(?:[:{PN_CHARS}]++|{_PLX}))*+"
 _STRING = "|".join(
-    rf"{q * 3}(?:{q}{{0,2}}(?:[^{q}\\]++|{ECHAR}|{UCHAR}))*+{q * 3}|(?!{q * 3}){q}{string_body(q)}{q}"
+    rf"{q * 3}(?:{q}{{0,2}}(?:[^{q}\\]++|{ECHAR}|{UCHAR}))*+{q * 3}"
+    rf"|(?!{q * 3}){q}{string_body(q)}{q}"
     for q in "\"'"
 )
 _TOKENS = {

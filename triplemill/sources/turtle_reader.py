@@ -46,7 +46,7 @@ class TurtleLoad:
         return self._valid.select("source_file", *TRIPLE)
 
     def in_order(self) -> DataFrame:
-        """The statements with their ``position``, counted from 1 through the files in name order."""
+        """The statements with their ``position``, from 1 through the files in name order."""
         valid = self._valid
         sizes = materialize(valid.groupBy("source_file", "offset").count())
         file_sizes = sizes.groupBy("source_file").sum("count").collect()

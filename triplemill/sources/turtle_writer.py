@@ -20,16 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.functions.iris import compact
+from triplemill.functions.iris import IRI_CHARACTER, prefixed
 from triplemill.functions.terms import OBJECT, TRIPLE
 from triplemill.session import ship_with_tasks
-from triplemill.sources.rdf_syntax import PN_PREFIX, write_object, write_subject
+from triplemill.sources.rdf_syntax import PN_PREFIX, write_full_iri, write_object, write_subject
 from triplemill.sources.text_sink import write_named_files, write_parts, write_parts_by
 from triplemill.vocabulary import RDF
 
 ship_with_tasks(__name__)
 
 _ORDER = ("s", "is_not_type", "p", *OBJECT)
+_BINDING = re.compile(f"(?:{PN_PREFIX})? {IRI_CHARACTER}+")
 
 
 def write_turtle(
@@ -51,7 +52,7 @@ def write_turtle_unordered(graph: DataFrame, path: str, prefixes: Mapping[str, s
 
 
 def write_turtle_by(graphs: DataFrame, by: str, path: str, prefixes: Mapping[str, str]) -> None:
-    """Write several graphs with one sort, each as by ``write_turtle`` to a subfolder of its name."""
+    """Write several graphs with one sort, each like ``write_turtle`` to a folder of its name."""
     in_order = _sortable(graphs, F.col(by)).repartitionByRange("document", *_ORDER)
     write_parts_by(_by_document(_to_text(in_order, prefixes)), "document", path, ".ttl")
 
@@ -76,10 +77,13 @@ def _by_document(text: DataFrame) -> DataFrame:
 
 
 def _to_text(triples: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
-    """``document, sequence, text``: each triple's text, in the order in which it is to be written."""
-    legal = {name: iri for name, iri in prefixes.items() if re.fullmatch(f"({PN_PREFIX})?", name)}
+    """``document, sequence, text``: each triple's text, in the order of writing."""
+    legal = {name: iri for name, iri in prefixes.items() if _BINDING.fullmatch(f"{name} {iri}")}
     header = "".join(f"@prefix {name}: <{iri}> .\n" for name, iri in sorted(legal.items()))
-    shorten = partial(compact, prefixes=legal)
+
+    def shorten(column: str) -> Column:
+        return F.coalesce(prefixed(column, legal), write_full_iri(column))
+
     terms = triples.sortWithinPartitions("document", *_ORDER).select(
         "document",
         write_subject(shorten).alias("subject"),

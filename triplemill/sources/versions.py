@@ -1,7 +1,7 @@
 """Numbered folders that become visible only when they are complete.
 
 Overwriting a folder destroys the old content before the new is safe. Here every write goes to a new
-folder and ends by adding a small manifest. Readers take the newest folder that has one, so a stopped
+folder and ends by adding a manifest. Readers take the newest folder that has one, so a stopped
 write is never seen and its rerun simply supersedes it. Nothing is ever deleted.
 """
 

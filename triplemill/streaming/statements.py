@@ -10,9 +10,9 @@ from triplemill.functions.terms import TRIPLE, TRIPLE_SCHEMA
 from triplemill.operators.graph import merge, statements, union_all
 from triplemill.operators.hierarchy import ClassHierarchy
 from triplemill.operators.inference import inverse_pairs
+from triplemill.operators.joins import join_lookup
 from triplemill.operators.patterns import exists
 from triplemill.scratch import materialize, release
-from triplemill.sizing import broadcast_if_small
 from triplemill.sources.merge_table import MergeTable
 from triplemill.streaming.jobs import BatchwiseJob, StreamingJob
 from triplemill.validation.shapes import Shapes
@@ -78,19 +78,24 @@ class OpenCountViolations(BatchwiseJob):
         self._hierarchy = ClassHierarchy(ontology)
         self._paths = {c.path for c in shapes.constraints if c.component in self.COMPONENTS}
         self._facts = MergeTable(spark, f"{output}/facts", merge)
-        self._verdicts = MergeTable(spark, f"{output}/violations", self._newest_verdicts)
+        self._verdicts = MergeTable(
+            spark, f"{output}/violations", self._newest_verdicts, deleted=F.size("violations") == 0
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         relevant = statements(batch).where(F.col("p").isin(RDF.type, *self._paths))
         self._facts.merge(relevant, batch_id)
         touched = materialize(relevant.select("s").distinct())
-        lookup = broadcast_if_small(touched)
-        known = self._facts.read(lambda facts: exists(facts, lookup))
+        known = join_lookup(self._facts.read_uncombined(), touched, "s", "left_semi")
         validator = Validator(known, self._shapes, self.COMPONENTS, self._hierarchy)
         violation = F.struct("shape", "component", "path", "n_values").alias("violation")
-        found = union_all(touched.toDF("focus"), validator.violations.select("focus", violation))
+        found = validator.violations.select("focus", violation)
+        if self._verdicts.exists():
+            open_before = exists(self._verdicts.read().select("focus"), touched.toDF("focus"))
+            found = union_all(found, open_before)
         verdicts = found.groupBy("focus").agg(
-            F.lit(batch_id).alias("batch_id"), F.collect_list("violation").alias("violations")
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.collect_list("violation").alias("violations"),
         )
         self._verdicts.merge(verdicts, batch_id)
         release(touched)

@@ -11,9 +11,9 @@ from triplemill.functions.text import look_up
 from triplemill.operators.graph import merge, statements
 from triplemill.operators.hierarchy import ClassHierarchy
 from triplemill.operators.joins import join_lookup, join_on
-from triplemill.operators.patterns import fits
+from triplemill.operators.patterns import fits, subjects
 from triplemill.scratch import materialize
-from triplemill.vocabulary import OWL, RDFS, XSD, Namespace
+from triplemill.vocabulary import OWL, RDF, RDFS, XSD, Namespace
 
 
 def audit_domains_and_ranges(graph: DataFrame) -> DataFrame:
@@ -35,12 +35,13 @@ def audit_domains_and_ranges(graph: DataFrame) -> DataFrame:
     uses = governed.select("*", F.col("p").alias("property"), ends.alias(*end[1:]))
     demands = join_lookup(uses.select(*end), axioms, ["property", "side"]).distinct()
     members = ClassHierarchy(graph).memberships(graph, axioms.select("expected").distinct())
-    judged = join_on(demands, members.toDF("node", "expected", "stated"), ["node", "expected"], "left")
+    members = members.withColumnRenamed("class", "expected")
+    judged = join_on(demands, members, ["node", "expected"], "left")
     wants_literal = (F.col("side") == "range") & in_namespace("expected", XSD)
     fails = F.when(wants_literal, F.expr("datatype != expected")).otherwise(F.isnull("stated"))
     failing = join_lookup(uses, materialize(judged.where(fails).drop("stated")), end).distinct()
 
-    sizes = merge(governed).groupBy(F.col("p").alias("property")).agg(F.count("*").alias("n_triples"))
+    sizes = merge(governed).groupBy("p").count().toDF("property", "n_triples")
     faults = failing.groupBy(*axioms.columns).agg(
         F.count("*").alias("n_failing"), F.min("s").alias("example")
     )
@@ -80,3 +81,17 @@ def dangling_references(graph: DataFrame, own: Namespace) -> DataFrame:
     return dangling.groupBy("target", "predicate").agg(
         F.count("*").alias("n_referrers"), F.min("s").alias("first_referrer")
     )
+
+
+def undeclared_terms(data: DataFrame, ontology: DataFrame, own: Namespace) -> DataFrame:
+    """``term, role, n_triples`` for own classes and properties that the ontology gives no type.
+
+    Neither rules nor shapes reach a misspelt class or property, so nothing else would report it.
+    """
+    is_typing = fits(p=RDF.type) & kind_is(IRI)
+    term = F.when(is_typing, F.col("o")).otherwise(F.col("p"))
+    role = F.when(is_typing, "class").otherwise("property")
+    used = statements(data).where(in_namespace(term, own)).withColumns({"term": term, "role": role})
+    declared = materialize(subjects(ontology, RDF.type, "term"))
+    undeclared = join_lookup(used, declared, "term", "left_anti").distinct()
+    return undeclared.groupBy("term", "role").agg(F.count("*").alias("n_triples"))

@@ -7,24 +7,59 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplemill.functions.terms import LITERAL, spread
+from triplemill.functions.terms import (
+    BLANK_PREFIX,
+    LITERAL,
+    TRIPLE_SCHEMA,
+    Term,
+    iri,
+    literal,
+    node,
+    spread,
+)
 from triplemill.functions.text import look_up
 from triplemill.operators.hierarchy import ClassHierarchy
-from triplemill.operators.patterns import match, optional
+from triplemill.operators.patterns import fill_templates, match, optional
+from triplemill.scratch import materialize
 from triplemill.sizing import small_frame
-from triplemill.validation.shapes import Shapes
+from triplemill.validation.shapes import COMPONENTS, Shapes
 from triplemill.validation.validator import Validator
+from triplemill.vocabulary import RDF, SH, XSD
 
 _VALUE_COLUMNS = ("value", "value_kind", "value_dt", "value_lang")
 
 
 def validation_report(validator: Validator) -> DataFrame:
     """Every result with its severity and message. The graph conforms only if there is none."""
-    return validator.violations.selectExpr(
+    local_name = F.regexp_extract("severity", "[^#/]*$", 0)
+    results = validator.violations.withColumn("severity", local_name)
+    return results.selectExpr(
         "focus", "path", "value.text AS value", "shape", "component", "severity", "message"
     )
 
 
+def report_graph(validator: Validator) -> DataFrame:
+    """The results as a graph in the W3C report vocabulary, which other SHACL tools can read."""
+    results, report = materialize(validator.violations), f"{BLANK_PREFIX}report"
+    label = F.concat(F.lit(f"{BLANK_PREFIX}result-"), F.md5(F.to_json(F.struct("*"))))
+    components = {c: SH[f"{c[0].upper()}{c[1:]}ConstraintComponent"] for c in COMPONENTS}
+    details = fill_templates(
+        results.withColumn("result", label),
+        (F.lit(report), SH.result, node(F.col("result"))),
+        ("result", RDF.type, iri(SH.ValidationResult)),
+        ("result", SH.focusNode, node(F.col("focus"))),
+        ("result", SH.resultPath, iri(F.col("path"))),
+        ("result", SH.value, F.col("value")),
+        ("result", SH.sourceShape, node(F.col("shape"))),
+        ("result", SH.sourceConstraintComponent, iri(look_up("component", components))),
+        ("result", SH.resultSeverity, iri(F.col("severity"))),
+        ("result", SH.resultMessage, literal(F.col("message"))),
+    )
+    conforms = Term(str(results.isEmpty()).lower(), LITERAL, XSD.boolean)
+    verdict = [(report, RDF.type, *Term(SH.ValidationReport)), (report, SH.conforms, *conforms)]
+    return details.union(small_frame(results.sparkSession, verdict, TRIPLE_SCHEMA))
+
+
 def count_violations(graph: DataFrame, shapes: Shapes, components: Collection[str]) -> DataFrame:
     """The nodes that break bounds of the given count components, with ``bound, n_values``."""
     return Validator(graph, shapes, components).violations.selectExpr(

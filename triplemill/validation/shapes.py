@@ -127,7 +127,7 @@ class Shapes:
     def _read_constraints(self, shape: str) -> Iterator[Constraint]:
         path = min(self._texts(shape, "path"), default=None)
         message = min(self._texts(shape, "message"), default=None)
-        severity = re.split("[#/]", min(self._texts(shape, "severity"), default="Violation"))[-1]
+        severity = min(self._texts(shape, "severity"), default=SH.Violation)
         qualifier = min(self._texts(shape, "qualifiedValueShape"), default=None)
         for component in COMPONENTS:
             for argument in self._objects(shape, SH[component]):
