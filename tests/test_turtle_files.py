@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import HEADER, full, triples_of, write_tree
+from tests.building import HEADER, full, write_tree
 from tests.comparing import assert_rows, rows_of
 from triplemill.functions.terms import TRIPLE_SCHEMA
 from triplemill.operators.canonical import canonical_diff
@@ -140,15 +140,15 @@ def test_sorted_turtle_loses_nothing_and_splits_a_large_subject(spark, tmp_path,
 
 
 def test_the_layout_groups_by_subject_and_predicate(graph, tmp_path):
-    data = graph(':b :p "x"@de . :a :p 2, 1; a :C .')
+    data = graph(':b :p "x"@de . :a :p 2, +01; a :C .')
     write_turtle(data, str(tmp_path / "out"), {"": REGISTER.base.iri, "xsd": XSD.iri}, n_files=1)
     assert (tmp_path / "out" / "part-0000000.ttl").read_text() == (
         f"@prefix : <{REGISTER.base.iri}> .\n"
         f"@prefix xsd: <{XSD.iri}> .\n"
         "\n"
         ":a a :C ;\n"
-        '    :p "1"^^xsd:integer ,\n'
-        '        "2"^^xsd:integer .\n'
+        '    :p "+01"^^xsd:integer ,\n'
+        "        2 .\n"
         "\n"
         ':b :p "x"@de .\n'
     )
@@ -158,20 +158,49 @@ def test_an_empty_graph_makes_the_round_trip(graph, output):
     assert turtle.read_export(turtle.export_turtle(graph(""), output).run).in_order().isEmpty()
 
 
-def test_formatting_gives_equal_graphs_equal_text_and_is_stable(spark, tmp_path, output):
-    def formatted(folder):
+@pytest.fixture
+def formatted(spark, output):
+    """Formats a folder, and returns the new folder and the text of each of its files."""
+
+    def run(folder):
         root = Path(turtle.format_folder(spark, folder, output).run.path("formatted"))
-        return root, {str(p.relative_to(root)): p.read_text() for p in root.rglob("*.ttl")}
+        return str(root), {str(p.relative_to(root)): p.read_text() for p in root.rglob("*.ttl")}
+
+    return run
 
-    one = ":a :p [ :q [ :v 1 ] ], [ :q [ :v 2 ] ], [], []; :list (1 1 1) ."
-    same = "_:z :v 2 . :a :list (1 1 1); :p _:k, _:y, [], [ :q [ :v 1 ] ] . _:y :q _:z, _:z ."
+
+def test_formatting_gives_equal_graphs_equal_text_and_is_stable(graph, tmp_path, formatted):
+    one = """
+        :a :p [ :q [ :v 1 ] ], [ :q [ :v 2 ] ], [], []; :list (1 1 1 1 1 1 1) .
+        _:r1 :next _:r2; :tag _:shared . _:r2 :next _:r1 . :b :tag _:shared . [ :v 1 ] . [ :v 1 ] .
+    """
+    same = """
+        _:z :v 2 . :a :list (1 1 1 1 1 1 1); :p _:k, _:y, [], [ :q [ :v 1 ] ] . _:y :q _:z, _:z .
+        _:t1 :v 1 . _:t2 :v 1 . :b :tag _:r1 . _:a :next [ :next _:a; :tag _:r1 ] .
+    """
     tree = {"one.ttl": one, "deep/same.ttl": same, "empty.ttl": "", "broken.ttl": ":a ."}
     root, texts = formatted(write_tree(tmp_path / "in", {n: HEADER + t for n, t in tree.items()}))
 
     assert set(texts) == set(tree) - {"broken.ttl"}
     assert texts["one.ttl"] == texts["deep/same.ttl"]
-    assert len(set(triples_of(texts["one.ttl"]))) == len(triples_of(one))
-    assert formatted(str(root))[1] == texts
+    assert canonical_diff(graph(one), graph(texts["one.ttl"])).isEmpty()
+    assert formatted(root)[1] == texts
+
+
+def test_formatting_writes_blank_nodes_and_short_lists_in_place(tmp_path, formatted):
+    text = ':a :p _:x, [ :in ("b" 1.5) ] . _:x :q [ :v true ]; a :C .'
+    _, texts = formatted(write_tree(tmp_path / "in", {"a.ttl": HEADER + text}))
+    assert texts["a.ttl"].partition("\n\n")[2] == (
+        ":a :p [\n"
+        '        :in ( "b" 1.5 )\n'
+        "    ] ;\n"
+        "    :p [\n"
+        "        a :C ;\n"
+        "        :q [\n"
+        "            :v true\n"
+        "        ]\n"
+        "    ] .\n"
+    )
 
 
 def test_renaming_blank_nodes_is_no_change(graph):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from triplemill.operators.catalog import CatalogSettings
 from triplemill.operators.cleaning import MISSING_TOKENS, CleaningRules
 from triplemill.plans import catalog, dumps, exports, quality, reasoning, release, turtle
 from triplemill.plans.publication import Publication, publish_exports, publish_graph
-from triplemill.plans.runs import JobFailed, Outcome, store_table
+from triplemill.plans.runs import JobFailed, Outcome, new_run
 from triplemill.register import hazards
 from triplemill.register.exports import PRODUCT_FILES
 from triplemill.session import build_session
@@ -212,9 +214,14 @@ def _publish(spark: SparkSession, args: Arguments) -> Outcome:
 
 @_command("query", "query", "data_dir")
 def _query(spark: SparkSession, args: Arguments) -> Outcome:
-    """Run a ready-made query and store its result."""
+    """Run a ready-made query and store its rows, with any files that it writes."""
     query = pkgutil.resolve_name(f"triplemill.queries.{args.query}")
-    return store_table(query(spark, args.data_dir), args.output, "rows")
+    with new_run(spark, args.output, args.query) as run:
+        if "output" in inspect.signature(query).parameters:
+            query = partial(query, output=run.path("files"))
+        rows = run.write_table("rows", query(spark, args.data_dir))
+        run.notes["n_rows"] = rows.count()
+    return Outcome(rows, run)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -61,17 +63,15 @@ class FileSystem:
 
 
 class TemporaryFolder:
-    """A uniquely named folder that this process creates, and removes when it ends."""
+    """A new, uniquely named folder that is removed, at the latest, when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{name}"
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/triplemill-{uuid4().hex}"
         self._folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._hadoop = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        if self._hadoop.exists(self._folder):
-            raise FileExistsError(self.path)
         self._hadoop.mkdirs(self._folder)
         self._hadoop.deleteOnExit(self._folder)
 
-    def discard(self, name: str) -> None:
-        """Remove one entry of the folder ahead of the rest."""
-        self._hadoop.delete(self._folder.suffix(f"/{name}"), True)
+    def remove(self, entry: str = "") -> None:
+        """Remove the folder now, or just one entry of it."""
+        self._hadoop.delete(self._folder.suffix(f"/{entry}"), True)

@@ -118,7 +118,9 @@ def _search(starts: DataFrame, edges: pa.Table, min_hops: int) -> DataFrame:
         starts = starts.repartition(context.defaultParallelism, "source")
     elif min_hops:
         starts = starts.coalesce(1)
-    return materialize(starts.mapInArrow(search, "source string, target string, hops int"))
+    paths = materialize(starts.mapInArrow(search, "source string, target string, hops int"))
+    shared.unpersist()
+    return paths
 
 
 def _breadth_first(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.functions.terms import TRIPLE
-from triplemill.operators.canonical import canonical_diff, canonical_labels
+from triplemill.operators.canonical import canonical_diff
 from triplemill.operators.graph import count_changes, merge
 from triplemill.plans.runs import JobFailed, Outcome, new_run, quarantine
 from triplemill.scratch import materialize
 from triplemill.sources.files import FileSet
 from triplemill.sources.turtle_reader import TurtleLoad, read_turtle, syntax_errors
-from triplemill.sources.turtle_writer import write_turtle, write_turtle_files
+from triplemill.sources.turtle_writer import write_canonical_files, write_turtle
 from triplemill.sources.versions import Version
 from triplemill.vocabulary import REGISTER, Vocabulary
 
@@ -72,9 +72,9 @@ def format_folder(
 ) -> Outcome:
     """Rewrite every valid ``.ttl`` file of a tree under ``formatted``, at the same relative path.
 
-    All files get one layout, one order and one set of prefixes, and blank nodes are named after
-    their content. Files with equal graphs thus become equal text, and a small edit stays a small
-    difference. Comments are not kept. Invalid files are reported and make the verdict negative.
+    All files get one layout, one order and one set of prefixes. Files with equal graphs become
+    equal text, and a small edit stays a small difference. Comments are not kept. Invalid files are
+    reported and make the verdict negative.
     """
     files = FileSet(spark, folder, TURTLE_FILES)
     load = read_turtle(files)
@@ -84,8 +84,8 @@ def format_folder(
     with new_run(spark, output, "format_folder") as run:
         report = run.write_table("files", checked)
         names = [row.file_path for row in report.where("ok").select("file_path").collect()]
-        renamed = canonical_labels(graphs, "file_path")
-        write_turtle_files(renamed, "file_path", names, run.path("formatted"), vocabulary.prefixes)
+        target = run.path("formatted")
+        write_canonical_files(graphs, "file_path", names, target, vocabulary.prefixes)
         n_invalid = report.count() - len(names)
         run.notes.update(n_formatted=len(names), n_invalid_files=n_invalid, ok=n_invalid == 0)
     return Outcome(report, run)

@@ -47,11 +47,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 def release(table: DataFrame) -> None:
     """Free the storage of a table from ``materialize`` that nothing will read again."""
     folder, name = _written.pop(table)
-    folder.discard(name)
+    folder.remove(name)
 
 
 def _own_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
     if parent not in _folders:
-        _folders[parent] = TemporaryFolder(spark, parent, f"triplemill-{uuid4().hex}")
+        _folders[parent] = TemporaryFolder(spark, parent)
     return _folders[parent]

@@ -39,6 +39,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         # Recording the call site of every column expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One job has more generated classes than the default cache holds, and reuses many.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.config(map=defaults | dict(settings or {}))
     return tune(SparkSession.getActiveSession() or builder.getOrCreate())

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from triplemill.functions.iris import IRI_CHARACTER, bracketed, is_iri_safe
+from triplemill.functions.iris import IRI_CHARACTER
 from triplemill.functions.terms import BLANK_PREFIX, BNODE, IRI, is_blank, kind_is
 from triplemill.functions.text import full_match
 from triplemill.vocabulary import XSD
@@ -43,9 +43,7 @@ BLANK_LABEL = rf"[0-9_{PN_CHARS_BASE}]{_NAME_TAIL}"
 LANGUAGE_TAG = r"[a-zA-Z]++(?:-[a-zA-Z0-9]++)*+"
 
 # Escapes must name characters, which surrogates and numbers above U+10FFFF are not.
-UCHAR = (
-    r"\\(?:(?:u|U0000)(?![Dd][89A-Fa-f])|U00(?:0[1-9A-Fa-f]|10))[0-9A-Fa-f]{4}"
-)
+UCHAR = r"\\(?:(?:u|U0000)(?![Dd][89A-Fa-f])|U00(?:0[1-9A-Fa-f]|10))[0-9A-Fa-f]{4}"
 ECHAR = r"""\\[tbnrf"'\\]"""
 ECHAR_MEANINGS = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f"}
 
@@ -60,17 +58,6 @@ def string_body(quote: str) -> str:
     return rf"(?:[^{quote}\\\n\r]++|{ECHAR}|{UCHAR})*+"
 
 
-def write_full_iri(column: str) -> Column:
-    """An IRI in angle brackets, with numeric escapes for the characters that cannot stand there."""
-
-    def escaped(char: Column) -> Column:
-        return F.when(is_iri_safe(char), char).otherwise(F.format_string(r"\U%08X", F.ascii(char)))
-
-    with_escapes = F.array_join(F.transform(F.split(column, ""), escaped), "")
-    is_plain = full_match(column, f"{IRI_CHARACTER}*+")
-    return bracketed(F.when(is_plain, F.col(column)).otherwise(with_escapes))
-
-
 def write_subject(write_iri: Callable[[str], Column]) -> Column:
     """The subject of a triple table in RDF syntax; ``write_iri`` renders a column of IRIs."""
     return F.when(is_blank("s"), _write_label("s")).otherwise(write_iri("s"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
-from triplemill.filesystem import FileSystem
+from triplemill.filesystem import FileSystem, TemporaryFolder
+
+_RENAMING_THREADS = 8
 
 
 def write_parts(text: DataFrame, path: str, suffix: str) -> None:
@@ -25,26 +28,35 @@ def write_parts_by(text: DataFrame, by: str, path: str, suffix: str) -> None:
             files.move(f"{path}/{folder}", f"{path}/{folder.removeprefix(f'{by}=')}")
 
 
-def write_named_files(
-    text: DataFrame, key: str, names: Mapping[str, str], path: str, staging: str
-) -> None:
+def write_named_files(text: DataFrame, key: str, names: Mapping[str, str], path: str) -> None:
     """Write the rows of each key, which must lie in one partition, to the file ``names[key]``.
 
-    A key without rows gives an empty file. ``staging`` is a new folder on the same file system.
+    A key without rows gives an empty file.
     """
-    text.write.partitionBy(key).option("maxRecordsPerFile", 0).text(staging)
-    files = FileSystem(text.sparkSession, path)
-    for value, name in names.items():
-        folder = f"{staging}/{key}={value}"
+    files, staging = FileSystem(text.sparkSession, path), TemporaryFolder(text.sparkSession, path)
+    text.write.partitionBy(key).option("maxRecordsPerFile", 0).text(f"{staging.path}/parts")
+
+    def put_in_place(value: str) -> None:
+        folder = f"{staging.path}/parts/{key}={value}"
         if parts := _parts(files, folder):
-            files.move(f"{folder}/{parts[0]}", f"{path}/{name}")
+            files.move(f"{folder}/{parts[0]}", f"{path}/{names[value]}")
         else:
-            files.create_text(f"{path}/{name}", "")
+            files.create_text(f"{path}/{names[value]}", "")
+
+    _concurrently(put_in_place, names)
+    staging.remove()
 
 
 def _number_parts(files: FileSystem, folder: str, suffix: str) -> None:
-    for number, part in enumerate(_parts(files, folder)):
-        files.move(f"{folder}/{part}", f"{folder}/part-{number:07d}{suffix}")
+    parts = [f"{folder}/{part}" for part in _parts(files, folder)]
+    numbered = [f"{folder}/part-{number:07d}{suffix}" for number in range(len(parts))]
+    _concurrently(files.move, parts, numbered)
+
+
+def _concurrently(action: Callable[..., None], *arguments: Iterable[str]) -> None:
+    """Object stores take long over each rename, but serve many at once."""
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(action, *arguments))
 
 
 def _parts(files: FileSystem, folder: str) -> list[str]:

@@ -10,7 +10,6 @@ or read them with ``shared_labels``, to get the graph back.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import chain
@@ -20,17 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.functions.iris import IRI_CHARACTER, prefixed
 from triplemill.functions.terms import OBJECT, TRIPLE
+from triplemill.operators.canonical import canonical_labels
 from triplemill.session import ship_with_tasks
-from triplemill.sources.rdf_syntax import PN_PREFIX, write_full_iri, write_object, write_subject
 from triplemill.sources.text_sink import write_named_files, write_parts, write_parts_by
+from triplemill.sources.turtle_nesting import nest_blank_nodes
+from triplemill.sources.turtle_terms import TurtleTerms
 from triplemill.vocabulary import RDF
 
 ship_with_tasks(__name__)
 
 _ORDER = ("s", "is_not_type", "p", *OBJECT)
-_BINDING = re.compile(f"(?:{PN_PREFIX})? {IRI_CHARACTER}+")
 
 
 def write_turtle(
@@ -43,28 +42,35 @@ def write_turtle(
     """
     ranges = _ORDER if n_files is None else (n_files, *_ORDER)
     in_order = _sortable(graph, F.lit("")).repartitionByRange(*ranges)
-    write_parts(_to_text(in_order, prefixes).select("text"), path, ".ttl")
+    write_parts(_to_text(in_order, TurtleTerms(prefixes)).select("text"), path, ".ttl")
 
 
 def write_turtle_unordered(graph: DataFrame, path: str, prefixes: Mapping[str, str]) -> None:
     """Write each partition as it is, without a shuffle. Grouping holds within a file only."""
-    write_parts(_to_text(_sortable(graph, F.lit("")), prefixes).select("text"), path, ".ttl")
+    text = _to_text(_sortable(graph, F.lit("")), TurtleTerms(prefixes))
+    write_parts(text.select("text"), path, ".ttl")
 
 
 def write_turtle_by(graphs: DataFrame, by: str, path: str, prefixes: Mapping[str, str]) -> None:
     """Write several graphs with one sort, each like ``write_turtle`` to a folder of its name."""
     in_order = _sortable(graphs, F.col(by)).repartitionByRange("document", *_ORDER)
-    write_parts_by(_by_document(_to_text(in_order, prefixes)), "document", path, ".ttl")
+    text = _to_text(in_order, TurtleTerms(prefixes))
+    write_parts_by(_by_document(text), "document", path, ".ttl")
 
 
-def write_turtle_files(
+def write_canonical_files(
     graphs: DataFrame, by: str, names: Iterable[str], path: str, prefixes: Mapping[str, str]
 ) -> None:
-    """Write exactly one sorted file for each relative name; column ``by`` assigns the triples."""
+    """Write one file for each relative name, with a text that depends on its graph alone.
+
+    Column ``by`` of the stored table assigns the triples. Blank nodes are written in place where
+    possible, and are otherwise named after their content.
+    """
+    terms = TurtleTerms(prefixes)
+    renamed = canonical_labels(nest_blank_nodes(graphs, by, terms), by)
+    text = _to_text(_sortable(renamed, F.sha2(by, 256)).repartition("document"), terms)
     keys = {hashlib.sha256(name.encode()).hexdigest(): name for name in names}
-    per_file = _sortable(graphs, F.sha2(by, 256)).repartition("document")
-    text = _by_document(_to_text(per_file, prefixes))
-    write_named_files(text, "document", keys, path, staging=f"{path}.staging")
+    write_named_files(_by_document(text), "document", keys, path)
 
 
 def _sortable(graph: DataFrame, document: Column) -> DataFrame:
@@ -73,25 +79,20 @@ def _sortable(graph: DataFrame, document: Column) -> DataFrame:
 
 
 def _by_document(text: DataFrame) -> DataFrame:
+    """A partitioned write sorts by its key, and keeps the order of rows only if asked to."""
     return text.sortWithinPartitions("document", "sequence").drop("sequence")
 
 
-def _to_text(triples: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
+def _to_text(triples: DataFrame, terms: TurtleTerms) -> DataFrame:
     """``document, sequence, text``: each triple's text, in the order of writing."""
-    legal = {name: iri for name, iri in prefixes.items() if _BINDING.fullmatch(f"{name} {iri}")}
-    header = "".join(f"@prefix {name}: <{iri}> .\n" for name, iri in sorted(legal.items()))
-
-    def shorten(column: str) -> Column:
-        return F.coalesce(prefixed(column, legal), write_full_iri(column))
-
-    terms = triples.sortWithinPartitions("document", *_ORDER).select(
+    spelt = triples.sortWithinPartitions("document", *_ORDER).select(
         "document",
-        write_subject(shorten).alias("subject"),
-        F.when(F.col("is_not_type"), shorten("p")).otherwise("a").alias("predicate"),
-        write_object(shorten).alias("object"),
+        terms.subject.alias("subject"),
+        terms.predicate.alias("predicate"),
+        terms.object.alias("object"),
     )
-    return terms.mapInArrow(
-        partial(_lay_out, header=header), "document string, sequence bigint, text string"
+    return spelt.mapInArrow(
+        partial(_lay_out, header=terms.header), "document string, sequence bigint, text string"
     )
 
 
@@ -115,18 +116,25 @@ def _lay_out(batches: Iterator[pa.RecordBatch], header: str) -> Iterator[pa.Reco
 def _punctuate(
     before: pa.RecordBatch, rows: pa.RecordBatch, after: pa.RecordBatch, header: str
 ) -> pa.Array:
-    def agreement(neighbours: pa.RecordBatch) -> Iterator[pa.Array]:
-        same = True
-        for name in ("document", "subject", "predicate"):
-            same = pc.and_(same, pc.equal(rows[name], neighbours[name]).fill_null(False))
-            yield same
-
-    def join(*parts: pa.Array | str) -> pa.Array:
-        return pc.binary_join_element_wise(*parts, "")
-
-    in_document, in_statement, in_list = agreement(before)
-    _, statement_goes_on, list_goes_on = agreement(after)
-    opening = join(pc.if_else(in_document, "", header), "\n", rows["subject"], " ")
-    lead = join(pc.if_else(in_statement, "    ", opening), rows["predicate"], " ")
+    in_document, in_statement, in_list = _shared_with(rows, before)
+    _, statement_goes_on, list_goes_on = _shared_with(rows, after)
+    opening = _concat(pc.if_else(in_document, "", header), "\n", rows["subject"], " ")
+    lead = _concat(pc.if_else(in_statement, "    ", opening), rows["predicate"], " ")
+    indented = pc.replace_substring(rows["object"], "\n", "\n    ")
     end = pc.if_else(list_goes_on, " ,", pc.if_else(statement_goes_on, " ;", " ."))
-    return join(pc.if_else(in_list, "        ", lead), rows["object"], end)
+    return _concat(pc.if_else(in_list, "        ", lead), indented, end)
+
+
+def _shared_with(rows: pa.RecordBatch, others: pa.RecordBatch) -> tuple[pa.Array, ...]:
+    """Whether each row is in the same document, statement and object list as its neighbour."""
+    document, subject, predicate = (
+        pc.equal(rows[name], others[name]).fill_null(False)
+        for name in ("document", "subject", "predicate")
+    )
+    statement = pc.and_(document, subject)
+    is_block = pc.or_(*(pc.starts_with(side["object"], "[") for side in (rows, others)))
+    return document, statement, pc.and_not_kleene(pc.and_(statement, predicate), is_block)
+
+
+def _concat(*parts: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, "")

@@ -18,6 +18,9 @@ from triplemill.validation.shapes import Constraint, Shapes
 
 CLASSES, BROKEN = "classes", "broken"
 
+# Without this flag, Java lets "$" match before a final carriage return or paragraph separator.
+_ONLY_LINE_FEEDS = "(?d)"
+
 
 def accepts(constraint: Constraint, shapes: Shapes) -> Column:
     """Whether ``value`` meets a value constraint, or counts towards a count. Never null."""
@@ -26,7 +29,7 @@ def accepts(constraint: Constraint, shapes: Shapes) -> Column:
         case "datatype":
             return (value.datatype == argument) & is_well_formed(value.text, argument)
         case "pattern":
-            return (value.kind != BNODE) & value.text.rlike(argument)
+            return (value.kind != BNODE) & value.text.rlike(_ONLY_LINE_FEEDS + argument)
         case "minLength":
             return (value.kind != BNODE) & (F.length(value.text) >= int(argument))
         case "minExclusive":
