@@ -19,7 +19,6 @@ from triplemill.sizing import small_frame
 def strategy(request, monkeypatch):
     if request.param == "joins":
         monkeypatch.setattr(paths, "MAX_BROADCAST_EDGES", 0)
-        monkeypatch.setattr(components, "MAX_FINISHING_EDGES", 3)
 
 
 def awkward_edges():
@@ -48,7 +47,9 @@ def test_reachable_starts_only_from_the_given_nodes(spark, strategy):
     assert_rows(found, [(a, b, n) for a in set(starts) for b, n in distances(edges, a, 0).items()])
 
 
-def test_components_are_named_by_their_least_node(spark, strategy):
+@pytest.mark.parametrize("edges_per_batch", ["10000", "2"])
+def test_components_are_named_by_their_least_node(spark, settings, edges_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     edges = awkward_edges()
     both_ways = edges + [(b, a) for a, b in edges]
     members = {a: distances(both_ways, a, 0) for a in dict(both_ways)}

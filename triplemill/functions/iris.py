@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from triplemill.functions.text import full_match, look_up
+from triplemill.functions.text import as_column, full_match, look_up
 from triplemill.vocabulary import Namespace
 
 # A character that N-Triples and Turtle allow inside an IRI.
@@ -39,12 +38,24 @@ def bracketed(iri: Column | str) -> Column:
 def prefixed(iri: Column | str, prefixes: Mapping[str, str]) -> Column:
     """The IRI as ``prefix:local`` under its longest namespace, or null if that is not legal.
 
-    Of several prefixes for one namespace the smallest is used.
+    Of several prefixes for one namespace the smallest is used. A legal local name holds no ``/`` or
+    ``#``, so the IRI is cut at the last of them, and only namespaces that end otherwise are tried
+    one by one.
     """
-    names = {space: f"{prefix}:" for prefix, space in sorted(prefixes.items())[::-1] if space}
-    longest_first = "|".join(re.escape(space) for space in sorted(names, key=len, reverse=True))
-    namespace = F.regexp_extract(iri, rf"\A(?>{longest_first})(?={_PLAIN_LOCAL_NAME}\z)", 0)
-    return F.concat(look_up(namespace, names), F.substr(iri, F.length(namespace) + 1))
+    names = {space: f"{prefix}:" for prefix, space in sorted(prefixes.items(), reverse=True)}
+    tail = F.substring_index(F.substring_index(iri, "/", -1), "#", -1)
+    cut = F.octet_length(iri) - F.octet_length(tail)
+    other_cuts = [
+        F.when(F.startswith(iri, F.lit(space)), len(space.encode()))
+        for space in names
+        if not space.endswith(("/", "#"))
+    ]
+    cut = F.greatest(cut, *other_cuts) if other_cuts else cut
+    encoded = as_column(iri).cast("binary")
+    namespace = F.substr(encoded, F.lit(1), cut).cast("string")
+    local_name = F.substr(encoded, cut + 1).cast("string")
+    is_legal = full_match(local_name, _PLAIN_LOCAL_NAME)
+    return F.concat(look_up(namespace, names), F.when(is_legal, local_name))
 
 
 def compact(

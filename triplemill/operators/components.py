@@ -1,14 +1,14 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In every pass each node merges into the neighbour with the smallest hash, or stays if its own is
-smaller. That removes a constant share of the nodes whatever the shape of the graph, so chains take
-logarithmically many passes over an ever smaller table, and a hub is only ever aggregated.
+In every pass the nodes get new pseudo-random ranks, and each merges into the best-ranked node that
+it is connected to within any one batch of edges. That removes at least a constant share of the
+nodes whatever the shape of the graph, so chains take logarithmically many passes over an ever
+smaller table. No task holds more than a batch, and a hub is only ever aggregated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +20,9 @@ from triplemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Once this few edges are left, one task finishes them faster than further passes could start.
-MAX_FINISHING_EDGES = 20_000
+RankedNode = tuple[int, str]
+
+_CHOICES = pa.schema([("node", pa.string()), ("rank", pa.int64()), ("leader", pa.string())])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,18 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two text columns. Direction and repeats do not matter.
     """
     remaining = materialize(_undirected(edges.toDF("a", "b")))
-    merges = []
-    for seed in count():
-        if remaining.count() <= MAX_FINISHING_EDGES:
-            break
-        merges.append(materialize(_choose_leaders(remaining, seed)))
-        remaining, before = materialize(_contract(remaining, merges[-1])), remaining
+    passes: list[DataFrame] = []
+    while not (passes and remaining.isEmpty()):
+        passes.append(materialize(_choose_leaders(remaining, seed=len(passes))))
+        remaining, before = materialize(_contract(remaining, passes[-1])), remaining
         release(before)
 
-    leaders = materialize(remaining.coalesce(1).mapInArrow(_finish, "node string, leader string"))
-    for earlier in reversed(merges):
-        later = leaders.toDF("leader", "final")
-        composed = join_on(earlier, later, "leader", "left")
+    leaders = passes.pop()
+    for earlier in reversed(passes):
+        composed = join_on(earlier, leaders.toDF("leader", "final"), "leader", "left")
         leaders = materialize(composed.selectExpr("node", "coalesce(final, leader) AS leader"))
 
     summary = leaders.groupBy("leader").agg(
@@ -55,12 +53,9 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
-        for end in ("a", "b")
-    ]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["leader"].alias("leader"))
+    ranked = edges.selectExpr(f"xxhash64({seed}, a)", "a", f"xxhash64({seed}, b)", "b")
+    choices = ranked.mapInArrow(_choose_within_batches, "node string, rank bigint, leader string")
+    return choices.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -70,17 +65,25 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _undirected(edges.where("a != b"))
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
+def _choose_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(*batch.to_pydict().values(), strict=True)
+        best = _best_connected((row[:2], row[2:]) for row in rows)
+        choices = [(node, *leader) for (_, node), leader in best.items()]
+        yield pa.record_batch(list(zip(*choices, strict=True)), schema=_CHOICES)
+
 
-    def root(node: str) -> str:
+def _best_connected(edges: Iterable[tuple[RankedNode, RankedNode]]) -> dict[RankedNode, RankedNode]:
+    """Union-find in which the least node of a set is its root."""
+    parent: dict[RankedNode, RankedNode] = {}
+
+    def root(node: RankedNode) -> RankedNode:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]
         return node
 
-    for batch in batches:
-        for a, b in zip(*batch.to_pydict().values(), strict=True):
-            parent[root(a)] = root(b)
-    if parent:
-        yield pa.record_batch({"node": list(parent), "leader": [root(node) for node in parent]})
+    for edge in edges:
+        low, high = sorted(map(root, edge))
+        parent[high] = low
+    return {node: root(node) for node in parent}

@@ -116,8 +116,6 @@ def _search(starts: DataFrame, edges: pa.Table, min_hops: int) -> DataFrame:
     # The work per start node grows with the edges, which the size of the start nodes cannot show.
     if edges.num_rows > _EDGES_PER_SEARCH_TASK:
         starts = starts.repartition(context.defaultParallelism, "source")
-    elif min_hops:
-        starts = starts.coalesce(1)
     paths = materialize(starts.mapInArrow(search, "source string, target string, hops int"))
     shared.unpersist()
     return paths

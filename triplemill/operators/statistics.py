@@ -21,6 +21,7 @@ from triplemill.functions.terms import (
 from triplemill.functions.text import non_empty, strip
 from triplemill.operators.graph import merge
 from triplemill.operators.patterns import fits, links, optional
+from triplemill.scratch import materialize
 from triplemill.sizing import small_frame
 from triplemill.vocabulary import LANGUAGES, RDF
 
@@ -40,7 +41,7 @@ def predicate_statistics(triples: DataFrame) -> DataFrame:
     kinds = {f"n_{kind}": kind for kind in (IRI, BNODE, LITERAL)}
     totals = [F.sum(name).alias(name) for name in ("n_triples", *kinds)]
     whole = F.lit(WHOLE_GRAPH).alias("p")
-    subjects = (
+    subjects = materialize(
         merge(triples)
         .groupBy("p", "s")
         .agg(

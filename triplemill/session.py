@@ -14,11 +14,14 @@ RUNTIME_SETTINGS = {
     # Triples shrink about thirtyfold in Parquet, so a default split would hold gigabytes of rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # HotSpot does not compile longer methods, and a stage with many text tests easily makes one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming de-duplication remembers every triple, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -54,12 +54,10 @@ def _leaf_texts(triples: DataFrame, by: str, terms: TurtleTerms) -> DataFrame:
     )
     leaves = mentions.groupBy(by, "s").agg(is_leaf.alias("is_leaf")).where("is_leaf")
 
-    value = F.when(object_is(Term(RDF.nil)), "( )").otherwise(terms.object)
-    line = F.struct(
-        F.col("p") != RDF.type, "p", terms.predicate.alias("predicate"), value.alias("object")
-    )
+    value = F.when(object_is(Term(RDF.nil)), "( )").otherwise(F.col("object"))
+    line = F.struct(F.col("p") != RDF.type, "p", "predicate", value.alias("object"))
     gathered = (
-        union_all(leaves, join_on(own, leaves, [by, "s"]))
+        union_all(leaves, terms.spell(join_on(own, leaves, [by, "s"])))
         .groupBy(by, "s")
         .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("p"), line))).alias("lines"))
     )

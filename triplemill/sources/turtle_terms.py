@@ -27,23 +27,33 @@ _BINDING = re.compile(f"(?:{PN_PREFIX})? {IRI_CHARACTER}+")
 
 
 class TurtleTerms:
-    """The prefix ``header``, and expressions for the ``subject``, ``predicate`` and ``object``."""
+    """Spells terms under those of the given prefixes that Turtle allows."""
 
     def __init__(self, prefixes: Mapping[str, str]) -> None:
         legal = [pair for pair in sorted(prefixes.items()) if _BINDING.fullmatch(" ".join(pair))]
-        self._prefixes = dict(legal)
         self.header = "".join(f"@prefix {name}: <{iri}> .\n" for name, iri in legal)
-        self.subject = write_subject(self._iri)
-        self.predicate = F.when(F.col("p") == RDF.type, "a").otherwise(self._iri("p"))
+        self._short_names = {
+            f"short_{column}": prefixed(column, dict(legal)) for column in ("s", "p", "o", "o_dt")
+        }
         is_bare = kind_is(NESTED)
         for datatype, form in _BARE_FORMS.items():
             is_bare |= (F.col("o_dt") == datatype) & full_match("o", form)
-        self.object = F.when(is_bare, F.col("o")).otherwise(write_object(self._iri))
-
-    def _iri(self, column: str) -> Column:
-        plain = F.when(full_match(column, f"{IRI_CHARACTER}*+"), F.col(column))
-        escaped = F.array_join(F.transform(F.split(column, ""), _escape_in_iri), "")
-        return F.coalesce(prefixed(column, self._prefixes), bracketed(F.coalesce(plain, escaped)))
+        self._spellings = {
+            "subject": write_subject(_write_iri),
+            "predicate": F.when(F.col("p") == RDF.type, "a").otherwise(_write_iri("p")),
+            "object": F.when(is_bare, F.col("o")).otherwise(write_object(_write_iri)),
+        }
+
+    def spell(self, triples: DataFrame) -> DataFrame:
+        """Add the Turtle of each triple's ``subject``, ``predicate`` and ``object``."""
+        shortened = triples.withColumns(self._short_names)
+        return shortened.withColumns(self._spellings).drop(*self._short_names)
+
+
+def _write_iri(column: str) -> Column:
+    plain = F.when(full_match(column, f"{IRI_CHARACTER}*+"), F.col(column))
+    escaped = F.array_join(F.transform(F.split(column, ""), _escape_in_iri), "")
+    return F.coalesce(f"short_{column}", bracketed(F.coalesce(plain, escaped)))
 
 
 def _escape_in_iri(char: Column) -> Column:

@@ -30,6 +30,7 @@ from triplemill.vocabulary import RDF
 ship_with_tasks(__name__)
 
 _ORDER = ("s", "is_not_type", "p", *OBJECT)
+_SPELT = ("document", "subject", "predicate", "object")
 
 
 def write_turtle(
@@ -84,13 +85,8 @@ def _by_document(text: DataFrame) -> DataFrame:
 
 
 def _to_text(triples: DataFrame, terms: TurtleTerms) -> DataFrame:
-    """``document, sequence, text``: each triple's text, in the order of writing."""
-    spelt = triples.sortWithinPartitions("document", *_ORDER).select(
-        "document",
-        terms.subject.alias("subject"),
-        terms.predicate.alias("predicate"),
-        terms.object.alias("object"),
-    )
+    """``document, sequence, text``: blocks of lines, in the order of writing."""
+    spelt = terms.spell(triples.sortWithinPartitions("document", *_ORDER)).select(*_SPELT)
     return spelt.mapInArrow(
         partial(_lay_out, header=terms.header), "document string, sequence bigint, text string"
     )
@@ -98,19 +94,22 @@ def _to_text(triples: DataFrame, terms: TurtleTerms) -> DataFrame:
 
 def _lay_out(batches: Iterator[pa.RecordBatch], header: str) -> Iterator[pa.RecordBatch]:
     """Slide over the sorted rows with one row of context on either side."""
-    names = ("document", "subject", "predicate", "object")
-    edge = pa.record_batch({name: pa.nulls(1, pa.string()) for name in names})
-    context, written = edge, 0
-    for batch in chain(batches, [edge]):
-        rows = pa.concat_batches([context, batch.cast(edge.schema)])
-        context, count = rows[-2:], rows.num_rows - 2
-        if count > 0:
-            text = _punctuate(rows[:-2], rows[1:-1], rows[2:], header)
-            sequence = pa.array(range(written, written + count), pa.int64())
+    edge = pa.record_batch({name: pa.nulls(1, pa.string()) for name in _SPELT})
+    context = edge
+    for sequence, batch in enumerate(chain(batches, [edge])):
+        window = pa.concat_batches([context, batch.cast(edge.schema)])
+        context, rows = window[-2:], window[1:-1]
+        if rows.num_rows:
+            texts = _punctuate(window[:-2], rows, window[2:], header)
+            runs = pc.run_end_encode(rows["document"])
+            blocks = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
             yield pa.record_batch(
-                {"document": rows["document"][1:-1], "sequence": sequence, "text": text}
+                {
+                    "document": runs.values,
+                    "sequence": pa.repeat(sequence, len(blocks)),
+                    "text": pc.binary_join(blocks, "\n"),
+                }
             )
-            written += count
 
 
 def _punctuate(

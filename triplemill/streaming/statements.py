@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,12 +16,15 @@ from triplemill.operators.inference import inverse_pairs
 from triplemill.operators.joins import join_lookup
 from triplemill.operators.patterns import exists
 from triplemill.scratch import materialize, release
+from triplemill.session import ship_with_tasks
 from triplemill.sources.merge_table import MergeTable
 from triplemill.streaming.jobs import BatchwiseJob, StreamingJob
 from triplemill.validation.shapes import Shapes
 from triplemill.validation.validator import Validator
 from triplemill.vocabulary import RDF
 
+ship_with_tasks(__name__)
+
 
 class DistinctFeed(StreamingJob):
     """Appends each triple to a Parquet feed the first time it is seen, and never again.
@@ -31,7 +37,8 @@ class DistinctFeed(StreamingJob):
         return self.spark.read.schema(TRIPLE_SCHEMA).parquet(f"{self.output}/feed")
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        return merge(stream).writeStream.format("parquet").option("path", f"{self.output}/feed")
+        feed = statements(stream).mapInArrow(_drop_nearby_copies, TRIPLE_SCHEMA).dropDuplicates()
+        return feed.writeStream.format("parquet").option("path", f"{self.output}/feed")
 
 
 class ReasonedGraph(BatchwiseJob):
@@ -110,3 +117,10 @@ class OpenCountViolations(BatchwiseJob):
             F.max("batch_id").alias("batch_id"),
             F.max_by("violations", "batch_id").alias("violations"),
         )
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On a stream Spark shuffles every copy of a row to one task, so thin them out before that."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
