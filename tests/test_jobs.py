@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import HEADER, full, triples_of, write_tree
+from tests.building import HEADER, full, product_rows, triples_of, write_tree
 from tests.comparing import assert_rows, rows_of
 from triplemill.cli import main
 from triplemill.configuration import read_mapping
@@ -77,6 +77,7 @@ def test_reasoning_takes_files_globs_and_rules_of_ones_own(run, tmp_path):
 
 def test_an_invalid_input_stops_reasoning_before_anything_is_written(run, tmp_path, output):
     assert run("reason", turtle_tree(tmp_path / "rdf", {"a.ttl": BROKEN})) == (1, {})
+    assert run("reason", tmp_path / "nowhere") == (1, {})
     assert not Path(output).exists()
 
 
@@ -127,8 +128,17 @@ def test_a_strict_publication_with_findings_publishes_nothing(spark, run, tmp_pa
     assert set(triples_of("product:1 a :A, :B .")) <= set(rows_of(published.read("register")))
 
 
+def test_a_refresh_resumes_with_the_files_that_are_new(spark, run, tmp_path):
+    arrivals = str(tmp_path / "arrivals")
+    for day, keys in ((3, "ab"), (4, "c")):
+        rows = [{"day": day, "product_id": key, "product_name": key} for key in keys]
+        product_rows(spark, rows).write.mode("append").parquet(arrivals)
+        _, figures = run("refresh", arrivals, "--store", tmp_path / "store")
+        assert (figures["export_date"], figures["n_triples"]) == (f"2026-03-0{day}", len(keys))
+
+
 def test_a_ready_made_query_runs_by_name(run, small_tables):
-    status, figures = run("query", "graphs.graph_count", small_tables)
+    status, figures = run("query", "graph_count", small_tables)
     assert (status, figures["n_rows"]) == (0, 1)
 
 

@@ -12,6 +12,7 @@ from triplemill.operators import components, paths
 from triplemill.operators.descriptions import describe
 from triplemill.operators.hierarchy import audit_hierarchy
 from triplemill.operators.lists import unroll_lists
+from triplemill.scratch import materialize
 from triplemill.sizing import small_frame
 
 
@@ -47,6 +48,24 @@ def test_reachable_starts_only_from_the_given_nodes(spark, strategy):
     assert_rows(found, [(a, b, n) for a in set(starts) for b, n in distances(edges, a, 0).items()])
 
 
+def test_a_hub_is_walked_through_without_pairing_its_neighbours(spark, monkeypatch):
+    def store_and_measure(frame):
+        stored = materialize(frame)
+        sizes.append(stored.count())
+        return stored
+
+    sizes = []
+    monkeypatch.setattr(paths, "MAX_BROADCAST_EDGES", 0)
+    monkeypatch.setattr(paths, "materialize", store_and_measure)
+    edges = [edge for n in range(100) for edge in ((f"in{n}", "hub"), ("hub", f"out{n}"))]
+    edges += [("out1", "beyond"), ("beyond", "in2")]
+    found = paths.reachable(
+        small_frame(spark, [("in1",)], "a string"), small_frame(spark, edges, "a string, b string")
+    )
+    assert_rows(found, [("in1", *reached) for reached in distances(edges, "in1", 0).items()])
+    assert max(sizes) == len(edges)
+
+
 @pytest.mark.parametrize("edges_per_batch", ["10000", "2"])
 def test_components_are_named_by_their_least_node(spark, settings, edges_per_batch):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})

@@ -1,23 +1,18 @@
 """Every ready-made query that has a statement in SQL returns what DuckDB returns for it."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
 from tests.comparing import assert_matches_sql
-from triplemill import queries
+from triplemill.queries import all_queries
 
 
 def _queries_with_sql():
-    for module in pkgutil.iter_modules(queries.__path__):
-        if module.name.endswith("_sql") and module.name != "common_sql":
-            statements = importlib.import_module(f"{queries.__name__}.{module.name}")
-            functions = importlib.import_module(statements.__name__.removesuffix("_sql"))
-            for name, query in inspect.getmembers(functions, inspect.isfunction):
-                if not name.startswith("_") and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in all_queries().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if hasattr(statements, name.upper()):
+            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(_queries_with_sql()))

@@ -64,7 +64,10 @@ def test_a_merge_table_ignores_repeated_batches_and_compacts_itself(spark, outpu
         MergeTable(spark, output, add_up, max_parts=2).merge(batch, batch_id)
     table = MergeTable(spark, output, add_up).read()
     assert_rows(table, [("all", 4), *((f"own{n}", 1) for n in range(4))])
-    assert len({Path(file).parent for file in table.inputFiles()}) == 2
+    in_use = {Path(file).parent.parent.name for file in table.inputFiles()}
+    expirable = {Path(folder).name for folder in Versions(spark, output).superseded()}
+    assert len(in_use) == 2
+    assert expirable == {folder.name for folder in Path(output).iterdir()} - in_use
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_released(spark):

@@ -20,12 +20,15 @@ from triplemill.operators.cleaning import MISSING_TOKENS, CleaningRules
 from triplemill.plans import catalog, dumps, exports, quality, reasoning, release, turtle
 from triplemill.plans.publication import Publication, publish_exports, publish_graph
 from triplemill.plans.runs import JobFailed, Outcome, new_run
+from triplemill.queries import all_queries
 from triplemill.register import hazards
 from triplemill.register.exports import PRODUCT_FILES
 from triplemill.session import build_session
 from triplemill.sources.files import FileSet
 from triplemill.sources.graph_store import GraphStore
 from triplemill.sources.turtle_reader import read_turtle
+from triplemill.streaming.exports import PublishedExport
+from triplemill.streaming.jobs import arriving_exports
 from triplemill.validation.shapes import ShapeError
 from triplemill.vocabulary import LANGUAGES, Vocabulary
 
@@ -44,7 +47,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "table": {"help": "cleaned, comma-separated CSV file or folder"},
     "before": {"help": "Turtle file or folder of the earlier edition"},
     "after": {"help": "Turtle file or folder of the later edition"},
-    "query": {"help": "module and name under triplemill.queries, such as reports.crop_coverage"},
+    "query": {"choices": all_queries(), "metavar": "query", "help": "one of those listed below"},
     "data_dir": {"help": "folder of the Parquet tables"},
     "--output": {"required": True, "help": "folder under which a numbered run is written"},
     "--prefixes": {"help": "YAML or JSON file of prefixes and namespaces"},
@@ -212,10 +215,21 @@ def _publish(spark: SparkSession, args: Arguments) -> Outcome:
     return publish_exports(spark, args.folder, publication, args.output)
 
 
+@_command("refresh", "folder", "--store", "--graph", "--prefixes")
+def _refresh(spark: SparkSession, args: Arguments) -> Outcome:
+    """Bring a published graph up to the newest export among the Parquet files that have arrived."""
+    store = GraphStore(spark, args.store)
+    job = PublishedExport(spark, args.output, store, args.graph, _vocabulary(spark, args))
+    with new_run(spark, args.output, "refresh") as run:
+        job.catch_up(arriving_exports(spark, args.folder))
+        run.notes.update(store.notes(args.graph), n_triples=job.result().count())
+    return Outcome(job.result(), run)
+
+
 @_command("query", "query", "data_dir")
 def _query(spark: SparkSession, args: Arguments) -> Outcome:
     """Run a ready-made query and store its rows, with any files that it writes."""
-    query = pkgutil.resolve_name(f"triplemill.queries.{args.query}")
+    query = all_queries()[args.query]
     with new_run(spark, args.output, args.query) as run:
         if "output" in inspect.signature(query).parameters:
             query = partial(query, output=run.path("files"))
@@ -229,7 +243,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         outcome = args.run(build_session(), args)
-    except (JobFailed, ShapeError) as error:
+    except (JobFailed, ShapeError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1
     summary = {"folder": outcome.run.folder} | outcome.figures
@@ -245,6 +259,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+        if "query" in options:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = "\n".join(f"{n:28}{q.__doc__}" for n, q in all_queries().items())
     return parser
 
 

@@ -7,6 +7,7 @@ larger, is never iterated over.
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ from triplemill.functions.terms import (
     object_term,
     spread,
 )
-from triplemill.operators.graph import union_all
+from triplemill.operators.graph import statements, union_all
 from triplemill.operators.joins import join_lookup
-from triplemill.operators.paths import closure
+from triplemill.operators.paths import closure, reachable
 from triplemill.operators.patterns import fits, links, subjects
 from triplemill.scratch import materialize
 from triplemill.sizing import small_frame
@@ -34,49 +35,46 @@ from triplemill.vocabulary import OWL, RDF, RDFS
 
 
 class ClassHierarchy:
-    """The transitive ``rdfs:subClassOf`` relation of a graph, computed when it is constructed."""
+    """The ``rdfs:subClassOf`` links of a graph. Paths are computed when needed, and only once."""
 
     def __init__(self, graph: DataFrame) -> None:
-        # A literal parent is carried as JSON, which is no node's text and so leads no further.
-        parent = F.when(is_link(), F.col("o")).otherwise(F.to_json(object_term()))
-        pairs = closure(graph.where(fits(p=RDFS.subClassOf)).select("s", parent))
-        self._pairs = pairs.drop("hops").toDF("subclass", "class")
-        self._is_literal = F.col("class").startswith("{")
+        self._axioms = graph.where(fits(p=RDFS.subClassOf))
+        self._below: dict[frozenset[str], DataFrame] = {}
+
+    def below(self, classes: Collection[str] | DataFrame) -> DataFrame:
+        """``class, subclass, hops`` for the listed classes, or those in a one-column table.
 
-    @property
-    def ancestors(self) -> DataFrame:
-        """``subclass, class`` for every node that a class reaches through one or more links."""
-        return self._pairs.where(~self._is_literal)
+        A class is its own subclass at 0 hops. The rest of the hierarchy is not closed.
+        """
+        if isinstance(classes, DataFrame):
+            downward = self._axioms.where(is_link()).select("o", "s")
+            return reachable(classes, downward).toDF("class", "subclass", "hops")
+        if (listed := frozenset(classes)) not in self._below:
+            table = small_frame(self._axioms.sparkSession, zip(sorted(listed)), "class string")
+            self._below[listed] = self.below(table)
+        return self._below[listed]
 
     def inherited_types(self, triples: DataFrame) -> DataFrame:
         """For each type statement, one more per ancestor. Other columns are carried along."""
-        ancestor = F.when(self._is_literal, F.from_json("class", TERM_TYPE)).otherwise(
-            node(F.col("class"))
-        )
         typed = _type_statements(triples).withColumn("subclass", F.col("o")).drop(*OBJECT)
-        terms = self._pairs.select("subclass", *spread(ancestor))
-        return join_lookup(typed, terms, "subclass").select(*triples.columns)
+        return join_lookup(typed, self._ancestors, "subclass").select(*triples.columns)
 
     def classify(
         self, triples: DataFrame, classes: Collection[str] | DataFrame | None = None
     ) -> DataFrame:
         """``node, class, stated`` for each way in which a node belongs to a class, with repeats.
 
-        ``classes`` limits the result to those listed, or to those in a stored one-column table.
-        The limit is applied to the hierarchy, before any instance is expanded.
+        Without ``classes``, all classes count.
         """
-        own = _type_statements(triples).selectExpr("s AS node", "o AS subclass")
-        upward = self.ancestors.selectExpr("subclass", "class", "false AS stated")
+        types = _type_statements(triples)
         if classes is None:
-            direct = own.selectExpr("node", "subclass AS class", "true AS stated")
-            return direct.unionByName(join_lookup(own, upward, "subclass").drop("subclass"))
-        if not isinstance(classes, DataFrame):
-            classes = small_frame(triples.sparkSession, zip(sorted(classes)), "class string")
-        wanted = classes.toDF("class")
-        ways = upward.join(wanted, "class", "left_semi").unionByName(
-            wanted.selectExpr("class AS subclass", "class", "true AS stated")
-        )
-        return join_lookup(own, ways, "subclass").select("node", "class", "stated")
+            stated = statements(types).withColumn("stated", F.lit(True))
+            inherited = self.inherited_types(stated).withColumn("stated", F.lit(False))
+            ways = stated.union(inherited.where(is_link()))
+            return ways.selectExpr("s AS node", "o AS class", "stated")
+        own = types.selectExpr("s AS node", "o AS subclass")
+        ways = join_lookup(own, self.below(classes), "subclass")
+        return ways.selectExpr("node", "class", "hops = 0 AS stated")
 
     def memberships(
         self, triples: DataFrame, classes: Collection[str] | DataFrame | None = None
@@ -89,6 +87,15 @@ class ClassHierarchy:
         """The distinct instances of a class and its subclasses, in a column of the given name."""
         return self.classify(triples, [class_iri]).select("node").toDF(name).distinct()
 
+    @cached_property
+    def _ancestors(self) -> DataFrame:
+        """Each ``subclass`` with every term above it, as the four columns of an object."""
+        # A literal parent travels as JSON, which is no node's text and so leads no further.
+        parent = F.when(is_link(), F.col("o")).otherwise(F.to_json(object_term()))
+        paths, end = closure(self._axioms.select("s", parent)), F.col("target")
+        ancestor = F.when(end.startswith("{"), F.from_json(end, TERM_TYPE)).otherwise(node(end))
+        return paths.select(F.col("source").alias("subclass"), *spread(ancestor))
+
 
 def instances_per_class(graph: DataFrame, root: str) -> DataFrame:
     """``class_iri, n_instances, n_direct`` for every named class that instances of a root have."""

@@ -137,7 +137,7 @@ _FORWARD, _BACKWARD, _WITH_LITERAL = ">", "<", "="
 
 
 def _property_chains(graph: DataFrame) -> DataFrame:
-    """``p, implied, way``: every property that a chain of axioms leads to, and which way round."""
+    """``p, implied, way``: every property that a chain of axioms leads to, and how."""
 
     def steps(axiom: str, *ways: tuple[str, str]) -> DataFrame:
         ends = [F.concat(F.lit(way), end) for pair in ways for way, end in zip(pair, "so")]

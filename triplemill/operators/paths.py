@@ -24,6 +24,7 @@ ship_with_tasks(__name__)
 
 MAX_BROADCAST_EDGES = 100_000
 
+_MAX_JUMPS_PER_EDGE = 16
 _EDGES_PER_SEARCH_TASK = 2_000
 _ROWS_PER_BATCH = 20_000
 _PATHS = pa.schema([("source", pa.string()), ("target", pa.string()), ("hops", pa.int32())])
@@ -62,28 +63,32 @@ def _close_by_doubling(edges: DataFrame) -> DataFrame:
     span = 1
     paths = materialize(edges.withColumn("hops", F.lit(1)))
     while not (longest := paths.where(F.col("hops") == span)).isEmpty():
-        paths, shorter = materialize(_extend(paths, longest, span)), paths
-        release(shorter)
+        paths = _add_paths(paths, _follow(paths, longest), span)
         span *= 2
     return paths
 
 
 def _reach_by_doubling(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """``paths`` are those shorter than ``span``; ``jumps`` are the walks of exactly that length."""
-    span = 1
+    """Paths shorter than ``covered`` are known, and ``jumps`` are all walks of length ``span``.
+
+    The span doubles only while that keeps the jumps about as few as the edges. Through a hub it
+    would pair everything that leads in with everything that leads out.
+    """
+    covered = span = 1
+    paths = materialize(starts.selectExpr("source", "source AS target", "0 AS hops"))
     jumps = materialize(edges)
-    paths = materialize(
-        _extend(starts.selectExpr("source", "source AS target", "0 AS hops"), jumps, span)
-    )
-    while not paths.where(F.col("hops") == 2 * span - 1).isEmpty():
-        span *= 2
-        superseded = (paths, jumps)
-        jumps = materialize(_follow(jumps, jumps).distinct())
-        paths = materialize(_extend(paths, jumps, span))
-        for table in superseded:
-            release(table)
-    release(jumps)
-    return paths
+    affordable = _MAX_JUMPS_PER_EDGE * jumps.count()
+    while True:
+        frontier = paths.where(F.col("hops") >= covered - span)
+        paths = _add_paths(paths, _follow(frontier, jumps), span)
+        covered += span
+        if paths.where(F.col("hops") == covered - 1).isEmpty():
+            release(jumps)
+            return paths
+        if _count_two_step_walks(jumps) <= affordable:
+            jumps, shorter = materialize(_follow(jumps, jumps).distinct()), jumps
+            release(shorter)
+            span *= 2
 
 
 def _follow(paths: DataFrame, jumps: DataFrame) -> DataFrame:
@@ -91,9 +96,19 @@ def _follow(paths: DataFrame, jumps: DataFrame) -> DataFrame:
     return join_on(paths.withColumnRenamed("target", "via"), onward, "via").select(*paths.columns)
 
 
-def _extend(paths: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
-    longer = _follow(paths, jumps).withColumn("hops", F.col("hops") + span)
-    return paths.union(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+def _add_paths(known: DataFrame, followed: DataFrame, span: int) -> DataFrame:
+    """Replace the stored paths by the shortest among them and those that went ``span`` further."""
+    longer = followed.withColumn("hops", F.col("hops") + span)
+    shortest = known.union(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+    stored = materialize(shortest)
+    release(known)
+    return stored
+
+
+def _count_two_step_walks(edges: DataFrame) -> float:
+    ends = edges.selectExpr("stack(2, source, 0D, 1D, target, 1D, 0D) AS (node, n_in, n_out)")
+    through = ends.groupBy("node").agg(F.expr("sum(n_in) * sum(n_out) AS walks"))
+    return through.agg(F.sum("walks")).first()[0] or 0
 
 
 def _search(starts: DataFrame, edges: pa.Table, min_hops: int) -> DataFrame:

@@ -4,3 +4,34 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. One
 files takes an ``output`` folder, and without it writes to scratch space. The ``*_sql`` module
 beside each query module states the same results in DuckDB SQL, as an independent check.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+MODULES = (
+    "exports",
+    "registry",
+    "formats",
+    "graphs",
+    "lookups",
+    "inference",
+    "ontology",
+    "validation",
+    "reports",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in MODULES]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.getmodule(query) is module and not name.startswith("_")
+    }

@@ -82,7 +82,7 @@ def join_exists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each statement under every inverse of its predicate, before it is turned round."""
+    """Each statement under every inverse of its predicate, before it is reversed."""
     graph = Tables(spark, data_dir).triples(DATA, ONTOLOGY)
     return merge(inverse_pairs(graph).restate(graph)).withColumnRenamed("p", "inverse")
 

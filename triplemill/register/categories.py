@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.functions.terms import IRI, is_blank, kind_is
+from triplemill.functions.terms import IRI, is_link, kind_is
 from triplemill.operators.hierarchy import ClassHierarchy
-from triplemill.operators.patterns import exists, links, subjects
+from triplemill.operators.joins import join_lookup
+from triplemill.operators.patterns import links, subjects
 from triplemill.register.compositions import product_substances
 from triplemill.register.uses import product_pests
-from triplemill.vocabulary import RDF, REGISTER, Vocabulary
+from triplemill.vocabulary import RDF, RDFS, REGISTER, Vocabulary
 
 
 def product_labels(
@@ -22,9 +23,11 @@ def product_labels(
     null unless a product states exactly one of them.
     """
     base = vocabulary.base
-    is_branch = F.col("class").isin(base.ChemicalProduct, base.LivingProduct)
-    categories = ClassHierarchy(ontology).ancestors.where(is_branch & ~is_blank("subclass"))
-    stated = exists(links(graph, RDF.type, "item", "subclass", kind_is(IRI)), categories)
+    is_branch = is_link() & F.col("o").isin(base.ChemicalProduct, base.LivingProduct)
+    top_categories = subjects(ontology, RDFS.subClassOf, "class", is_branch)
+    categories = ClassHierarchy(ontology).below(top_categories)
+    types = links(graph, RDF.type, "item", "subclass", kind_is(IRI))
+    stated = join_lookup(types, categories, "subclass", "left_semi")
     labels = stated.groupBy("item").agg(F.when(F.count("*") == 1, F.min("subclass")).alias("label"))
     return subjects(graph, base.ingredient, "item").join(labels, "item", "left")
 

@@ -6,6 +6,7 @@ import posixpath
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,10 @@ class FileSet:
         self._recursive = recursive
         root = posixpath.commonpath([_enclosing_folder(spark, path) for path in self._paths])
         self._root_length = len(root.rstrip("/")) + 1
-        self._files = self._reader().format("binaryFile").load(self._paths)
+        try:
+            self._files = self._reader().format("binaryFile").load(self._paths)
+        except AnalysisException as error:
+            raise FileNotFoundError(error.getMessage()) from error
 
     def listing(self) -> DataFrame:
         """``file_name, size_bytes`` of every file, even the empty ones that no scan returns."""

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from triplemill.operators.graph import union_all
-from triplemill.sources.versions import Version, Versions
+from triplemill.sources.versions import Versions
 
 
 class MergeTable:
@@ -34,21 +34,21 @@ class MergeTable:
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Add a batch. If batches have ascending ids, one that is offered again is ignored."""
-        parts = self._parts()
+        parts = self._versions.current()
         last_id = parts[0].notes["batch_id"] if parts else None
         if batch_id is None:
             batch_id = last_id
         elif last_id is not None and batch_id <= last_id:
             return
-        self._write(self._combine(batch), batch_id, is_whole=not parts)
+        self._write(self._combine(batch), batch_id, increment=bool(parts))
         if len(parts) >= self._max_parts:
             self.compact()
 
     def compact(self) -> None:
         """Combine all parts into one."""
-        parts = self._parts()
+        parts = self._versions.current()
         if len(parts) > 1:
-            self._write(self.read(), parts[0].notes["batch_id"], is_whole=True)
+            self._write(self.read(), parts[0].notes["batch_id"], increment=False)
 
     def exists(self) -> bool:
         return self._versions.latest() is not None
@@ -64,18 +64,10 @@ class MergeTable:
         return union_all(*self._tables())
 
     def _tables(self) -> list[DataFrame]:
-        if not (parts := self._parts()):
+        if not (parts := self._versions.current()):
             raise FileNotFoundError(f"Nothing has been merged into {self._root}")
         return [part.read_table("rows") for part in parts]
 
-    def _parts(self) -> list[Version]:
-        parts = []
-        for version in self._versions.history():
-            parts.append(version)
-            if version.notes["is_whole"]:
-                break
-        return parts
-
-    def _write(self, rows: DataFrame, batch_id: int | None, is_whole: bool) -> None:
-        with self._versions.create(batch_id=batch_id, is_whole=is_whole) as version:
+    def _write(self, rows: DataFrame, batch_id: int | None, increment: bool) -> None:
+        with self._versions.create(batch_id=batch_id, increment=increment) as version:
             version.write_table("rows", rows)

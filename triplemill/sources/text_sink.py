@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from triplemill.filesystem import FileSystem, TemporaryFolder
 
@@ -14,13 +14,13 @@ _RENAMING_THREADS = 8
 
 def write_parts(text: DataFrame, path: str, suffix: str) -> None:
     """Write a one-column frame to a new folder, as ``part-0000000<suffix>`` and so on in order."""
-    text.write.text(path)
+    _writer(text).text(path)
     _number_parts(FileSystem(text.sparkSession, path), path, suffix)
 
 
 def write_parts_by(text: DataFrame, by: str, path: str, suffix: str) -> None:
     """Like ``write_parts``, with a subfolder for each value of a column of plain names."""
-    text.write.partitionBy(by).text(path)
+    _writer(text).partitionBy(by).text(path)
     files = FileSystem(text.sparkSession, path)
     for folder in files.children(path):
         if folder.startswith(f"{by}="):
@@ -34,7 +34,7 @@ def write_named_files(text: DataFrame, key: str, names: Mapping[str, str], path:
     A key without rows gives an empty file.
     """
     files, staging = FileSystem(text.sparkSession, path), TemporaryFolder(text.sparkSession, path)
-    text.write.partitionBy(key).option("maxRecordsPerFile", 0).text(f"{staging.path}/parts")
+    _writer(text).partitionBy(key).text(f"{staging.path}/parts")
 
     def put_in_place(value: str) -> None:
         folder = f"{staging.path}/parts/{key}={value}"
@@ -47,6 +47,11 @@ def write_named_files(text: DataFrame, key: str, names: Mapping[str, str], path:
     staging.remove()
 
 
+def _writer(text: DataFrame) -> DataFrameWriter:
+    """A partition's text is one document, which no session setting may cut in two."""
+    return text.write.option("maxRecordsPerFile", 0)
+
+
 def _number_parts(files: FileSystem, folder: str, suffix: str) -> None:
     parts = [f"{folder}/{part}" for part in _parts(files, folder)]
     numbered = [f"{folder}/part-{number:07d}{suffix}" for number in range(len(parts))]

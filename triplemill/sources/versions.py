@@ -67,6 +67,21 @@ class Versions:
     def latest(self) -> Version | None:
         return next(self.history(), None)
 
+    def current(self) -> list[Version]:
+        """The latest version and, if it is noted as an ``increment``, those that it builds on."""
+        versions = []
+        for version in self.history():
+            versions.append(version)
+            if not version.notes.get("increment"):
+                break
+        return versions
+
+    def superseded(self) -> list[str]:
+        """The folders, complete or not, that no new reader will need and that may be expired."""
+        oldest_needed = min((version.folder for version in self.current()), default="")
+        folders = (f"{self._root}/{name}" for name in self._names())
+        return [folder for folder in folders if folder < oldest_needed]
+
     @contextmanager
     def create(self, **notes: Any) -> Iterator[Version]:
         """Open the next version, and complete it when the block ends without an exception."""

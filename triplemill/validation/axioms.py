@@ -34,7 +34,7 @@ def audit_domains_and_ranges(graph: DataFrame) -> DataFrame:
     end = ["property", "side", "node", "datatype"]
     uses = governed.select("*", F.col("p").alias("property"), ends.alias(*end[1:]))
     demands = join_lookup(uses.select(*end), axioms, ["property", "side"]).distinct()
-    members = ClassHierarchy(graph).memberships(graph, axioms.select("expected").distinct())
+    members = ClassHierarchy(graph).memberships(graph, axioms.select("expected"))
     members = members.withColumnRenamed("class", "expected")
     judged = join_on(demands, members, ["node", "expected"], "left")
     wants_literal = (F.col("side") == "range") & in_namespace("expected", XSD)
@@ -54,7 +54,7 @@ def disjointness_conflicts(graph: DataFrame) -> DataFrame:
     declared = graph.where(fits(p=OWL.disjointWith) & is_named_pair)
     pairs = declared.selectExpr("least(s, o) AS class_a", "greatest(s, o) AS class_b").distinct()
     ends = materialize(pairs.withColumn("class", F.explode(F.array("class_a", "class_b"))))
-    members = materialize(ClassHierarchy(graph).memberships(graph, ends.select("class").distinct()))
+    members = materialize(ClassHierarchy(graph).memberships(graph, ends.select("class")))
 
     # Only the members of each pair's smaller class are tried, so a huge class costs nothing extra.
     sized = join_on(ends, members.groupBy("class").count(), "class", "left").fillna(0)
