@@ -128,6 +128,37 @@ def test_a_strict_publication_with_findings_publishes_nothing(spark, run, tmp_pa
     assert set(triples_of("product:1 a :A, :B .")) <= set(rows_of(published.read("register")))
 
 
+def test_the_remaining_commands_reach_their_jobs(run, tmp_path, small_tables):
+    item = f"<{full('kb:1')}> <{full('kbp:')}"
+    dump = [
+        f"{item}instanceOf> <{full('kb:PrecautionaryStatement')}> .",
+        f'{item}shortName> "P301+P310"@mul .',
+        f'{item}officialName> "text"@en .',
+    ]
+    files = {
+        "dump/a.nt": "\n".join(dump),
+        "register.xml": '<Register><Product id="1"/><Parallelimport id="2"/></Register>',
+        "rows.csv": "product_id,w_number\n1,W\n",
+        "fields.csv": "field_name,target_class,target_property\nw_number,:A,:p\n",
+    }
+    folder, root = write_tree(tmp_path / "in", files), turtle_tree(tmp_path / "rdf", RELEASE)
+    sizes = {"products": 2, "ingredients": 0, "indications": 0, "product_codes": 0}
+    codes = ("--codes", f"{small_tables}/code_entries.parquet")
+    expected = {
+        ("flatten-register", folder, *codes): {"n_rows": sizes},
+        ("convert-register", folder, *codes): {"n_malformed_records": 0},
+        ("load-turtle", root): {"n_triples": 12},
+        ("load-ntriples", f"{folder}/dump"): {"n_triples": 3},
+        ("extract", f"{folder}/dump", "--split-combined"): {"n_triples": 5},
+        ("map-fields", f"{folder}/rows.csv", "--fields", f"{folder}/fields.csv"): {"n_rules": 1},
+        ("catalog", f"{root}/ontology", "--no-anonymous"): {"n_classes": 1},
+        ("diff", f"{root}/data/one.ttl", f"{root}/data/two.ttl"): {"added": 0, "removed": 1},
+    }
+    for command, figures in expected.items():
+        status, reported = run(*command)
+        assert (status, {name: reported[name] for name in figures}) == (0, figures), command
+
+
 def test_a_refresh_resumes_with_the_files_that_are_new(spark, run, tmp_path):
     arrivals = str(tmp_path / "arrivals")
     for day, keys in ((3, "ab"), (4, "c")):

@@ -74,6 +74,7 @@ def test_any_text_survives_formatting_and_parsing(spark, texts):
 
 def test_a_folder_is_loaded_with_true_line_numbers_across_blocks(spark, tmp_path, output, settings):
     settings({"spark.sql.files.maxPartitionBytes": "500"})
+    # The cut lines and the stray byte are made up for this test.
     lines = ["cut" if n % 50 == 0 else f'_:x <n:p> "{n % 3}" .' for n in range(1, 201)]
     files = {"a.nt": "\r\n".join(lines), "b.nt": b'_:x <n:p> "0" .\n<n:s> <n:p> "\xfc" .\n'}
     outcome = ingest_ntriples(FileSet(spark, write_tree(tmp_path / "in", files)), output)

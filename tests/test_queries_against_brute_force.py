@@ -196,6 +196,7 @@ def test_estimated_quantiles_are_observations_near_their_rank(spark, medium_tabl
         FROM {link(":substance", "i", "substance")} JOIN {link(":share", "i", "q")} USING (i)
         JOIN {link("schema:unitCode", "q", "unit")} USING (q) JOIN g ON s = q
         WHERE p = <schema:value> AND isfinite(amount)
+          AND NOT starts_with(substance, '_:') AND NOT starts_with(unit, '_:')
     """
     amounts = defaultdict(list)
     for substance, unit, amount, *_ in rows_of(run_sql(sql(observations), medium_tables)):

@@ -5,15 +5,20 @@ from pathlib import Path
 import pytest
 
 from tests.brute_force import registry as by_hand
-from tests.building import full
+from tests.building import full, write_tree
 from tests.comparing import assert_rows, rows_of
 from triplemill.functions.terms import TRIPLE
 from triplemill.plans.registry import convert_register, flatten_register
 from triplemill.plans.turtle import read_export
 from triplemill.queries.tables import SCHEMAS
-from triplemill.register import xml_tables
 from triplemill.register.code_lists import code_list_graph
 from triplemill.register.xml_graph import ingredient_graph
+from triplemill.register.xml_tables import (
+    ParsedRegister,
+    indication_table,
+    product_table,
+    unknown_keys,
+)
 from triplemill.sizing import small_frame
 
 WELL_FORMED = [
@@ -50,6 +55,8 @@ MALFORMED = [
     '<Product id="x" id="y"/>',
     '<Product id="x"><A></B></Product>',
     '<Product id="x"/>trailing',
+    '<Product id="x"/><!-- a--b -->',
+    '<X><X/></X><Product id="x"/>',
     '<Product id="x"></Product><Product id="y"></Product>',
 ]
 
@@ -75,8 +82,8 @@ ENTRIES = [
 
 
 @pytest.fixture(scope="module")
-def delivered(spark):
-    return small_frame(spark, DELIVERED, SCHEMAS["registry_records"])
+def register(spark):
+    return ParsedRegister.from_table(small_frame(spark, DELIVERED, SCHEMAS["registry_records"]))
 
 
 @pytest.fixture(scope="module")
@@ -84,26 +91,36 @@ def entries(spark):
     return small_frame(spark, [list(entry.values()) for entry in ENTRIES], SCHEMAS["code_entries"])
 
 
-def test_the_flat_tables_agree_with_element_tree(delivered, entries, output):
+def test_the_flat_tables_agree_with_element_tree(register, entries, output):
     expected = {
         "products": list(by_hand.products(TREES)),
         "ingredients": list(by_hand.ingredients(TREES, ENTRIES)),
         "indications": list(by_hand.indications(TREES)),
         "product_codes": list(by_hand.product_codes(TREES, ENTRIES)),
     }
-    outcome = flatten_register(delivered, entries, output)
+    outcome = flatten_register(register, entries, output)
     for name, rows in expected.items():
         assert_rows(outcome.run.read_table(name), rows)
     assert_rows(outcome.result, [(name, len(rows)) for name, rows in expected.items()])
     assert_rows(outcome.run.read_table("malformed_records"), enumerate(MALFORMED, len(WELL_FORMED)))
 
 
-def test_unknown_keys_and_ingredient_triples_agree_with_element_tree(delivered, entries):
-    records, _ = xml_tables.parse_records(delivered)
-    assert_rows(xml_tables.unknown_keys(records, entries), by_hand.unknown_keys(TREES, ENTRIES))
+def test_unknown_keys_and_ingredient_triples_agree_with_element_tree(register, entries):
+    records = register.records
+    assert_rows(unknown_keys(records, entries), by_hand.unknown_keys(TREES, ENTRIES))
     assert_rows(ingredient_graph(records), by_hand.ingredient_graph(TREES))
 
 
+def test_records_are_also_read_from_documents_that_hold_many(spark, register, tmp_path):
+    products = "".join(WELL_FORMED).removeprefix('<?xml version="1.0"?>')
+    files = {"a.xml": f"<Register><Products>{products}</Products></Register>", "notes.txt": "<"}
+    from_files = ParsedRegister.from_files(spark, write_tree(tmp_path, files)).records
+    assert from_files.select("record_no").distinct().count() == len(WELL_FORMED)
+    for flatten in (product_table, indication_table):
+        expected = rows_of(flatten(register.records).drop("record_no"))
+        assert_rows(flatten(from_files).drop("record_no"), expected)
+
+
 def test_code_lists_skip_null_blank_and_unsafe_parts(entries):
     zinc = full("code:Substance/7")
     assert_rows(
@@ -119,8 +136,8 @@ def test_code_lists_skip_null_blank_and_unsafe_parts(entries):
     )
 
 
-def test_the_register_becomes_one_folder_of_turtle_per_class(delivered, entries, output):
-    outcome = convert_register(delivered, entries, output)
+def test_the_register_becomes_one_folder_of_turtle_per_class(register, entries, output):
+    outcome = convert_register(register, entries, output)
     facts = {row[:4] for row in rows_of(outcome.result)}
     expected = [
         ("products", "product:p1", "schema:name", "A & B"),

@@ -4,11 +4,12 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import HEADER, full, write_tree
 from tests.comparing import assert_rows, rows_of
 from triplemill.functions.terms import TRIPLE_SCHEMA
-from triplemill.operators.canonical import canonical_diff
+from triplemill.operators.canonical import canonical_diff, mask_blank_nodes
 from triplemill.plans import turtle
 from triplemill.plans.runs import JobFailed
 from triplemill.sizing import small_frame
@@ -203,6 +204,11 @@ def test_formatting_writes_blank_nodes_and_short_lists_in_place(tmp_path, format
     )
 
 
+def test_masking_counts_the_triples_that_differ_only_in_their_blank_nodes(graph):
+    masked = mask_blank_nodes(graph(':a :p [], [], "_:text" .'), F.lit("_:"))
+    assert_rows(masked.select("o", "n"), [("_:", 2), ("_:text", 1)])
+
+
 def test_renaming_blank_nodes_is_no_change(graph):
     before = graph(":a :p [ :v 1 ], [ :v 1 ], (1 1 2) . _:x :next _:y . _:y :next _:x; :v 3 .")
     after = graph("_:y :next _:x . _:x :next _:y; :v 3 . :a :p (1 1 2), _:k, [ :v 1 ] . _:k :v 1 .")

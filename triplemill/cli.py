@@ -19,11 +19,14 @@ from triplemill.operators.catalog import CatalogSettings
 from triplemill.operators.cleaning import MISSING_TOKENS, CleaningRules
 from triplemill.plans import catalog, dumps, exports, quality, reasoning, release, turtle
 from triplemill.plans.publication import Publication, publish_exports, publish_graph
+from triplemill.plans.registry import convert_register, flatten_register
 from triplemill.plans.runs import JobFailed, Outcome, new_run
 from triplemill.queries import all_queries
 from triplemill.register import hazards
 from triplemill.register.exports import PRODUCT_FILES
+from triplemill.register.xml_tables import ParsedRegister
 from triplemill.session import build_session
+from triplemill.sources.csv import read_csv
 from triplemill.sources.files import FileSet
 from triplemill.sources.graph_store import GraphStore
 from triplemill.sources.turtle_reader import read_turtle
@@ -54,6 +57,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--pattern": {"default": PRODUCT_FILES, "help": "glob for the names of the files to read"},
     "--renames": {"help": "YAML or JSON file of raw and cleaned column names"},
     "--recodes": {"help": "YAML or JSON file of old and new values per cleaned column"},
+    "--fields": {"required": True, "help": "CSV of field_name, target_class, target_property"},
+    "--codes": {"required": True, "help": "Parquet table of the register's code lists"},
     "--missing": {"nargs": "*", "default": MISSING_TOKENS, "help": "spellings of a missing value"},
     "--no-recursive": {"action": "store_true", "help": "leave subfolders out"},
     "--strict": {"action": "store_true", "help": "fail if any file is invalid"},
@@ -115,6 +120,27 @@ def _map(spark: SparkSession, args: Arguments) -> Outcome:
     return exports.map_products(spark, args.table, args.output, _vocabulary(spark, args))
 
 
+@_command("map-fields", "table", "--fields", "--prefixes")
+def _map_fields(spark: SparkSession, args: Arguments) -> Outcome:
+    """Turn the cleaned product table into the triples that a mapping table asks for."""
+    rows, fields = read_csv(spark, args.table), read_csv(spark, args.fields)
+    return exports.map_products_by_table(rows, fields, args.output, _vocabulary(spark, args))
+
+
+@_command("flatten-register", "folder", "--codes")
+def _flatten_register(spark: SparkSession, args: Arguments) -> Outcome:
+    """Flatten the XML register into tables of products, ingredients, indications and codes."""
+    register, codes = ParsedRegister.from_files(spark, args.folder), spark.read.parquet(args.codes)
+    return flatten_register(register, codes, args.output)
+
+
+@_command("convert-register", "folder", "--codes", "--prefixes")
+def _convert_register(spark: SparkSession, args: Arguments) -> Outcome:
+    """Convert the XML register into a folder of Turtle per class."""
+    register, codes = ParsedRegister.from_files(spark, args.folder), spark.read.parquet(args.codes)
+    return convert_register(register, codes, args.output, _vocabulary(spark, args))
+
+
 @_command("check-syntax", "folder", "--no-recursive")
 def _check_syntax(spark: SparkSession, args: Arguments) -> Outcome:
     """Check the syntax of every Turtle file."""

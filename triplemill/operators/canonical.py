@@ -27,7 +27,7 @@ _COLOUR_DIGITS = 24
 def canonical_labels(graphs: DataFrame, by: str) -> DataFrame:
     """Rename the blank nodes of several duplicate-free graphs, told apart by a column, by content.
 
-    Nodes that nothing distinguishes stay separate and are numbered.
+    Nodes that nothing distinguishes stay separate, numbered in the order of their old labels.
     """
     graphs = graphs.select(F.col(by).alias("scope"), *TRIPLE)
     blank = materialize(graphs.where(_touches_blank()))

@@ -9,26 +9,25 @@ from pyspark.sql import DataFrame
 from triplemill.plans.runs import Outcome, new_run, quarantine
 from triplemill.register import xml_tables
 from triplemill.register.xml_graph import register_graph
+from triplemill.register.xml_tables import ParsedRegister
 from triplemill.sizing import small_frame
 from triplemill.sources.turtle_writer import write_turtle_by
 from triplemill.vocabulary import REGISTER, Vocabulary
 
 
 def derive_table(
-    delivered: DataFrame, derive: Callable[[DataFrame], DataFrame], name: str, output: str
+    register: ParsedRegister, derive: Callable[[DataFrame], DataFrame], name: str, output: str
 ) -> Outcome:
-    """Parse rows of ``record_no, xml_text`` and store the table that a function makes of them."""
-    records, malformed = xml_tables.parse_records(delivered)
-    with new_run(delivered.sparkSession, output, "derive_table") as run:
-        quarantine(run, "malformed_records", malformed)
-        table = run.write_table(name, derive(records))
+    """Store the table that a function makes of the records."""
+    with new_run(register.records.sparkSession, output, "derive_table") as run:
+        quarantine(run, "malformed_records", register.malformed)
+        table = run.write_table(name, derive(register.records))
     return Outcome(table, run)
 
 
-def flatten_register(delivered: DataFrame, code_entries: DataFrame, output: str) -> Outcome:
-    """Parse the register once and store its four flat tables. The result lists their sizes."""
-    spark = delivered.sparkSession
-    records, malformed = xml_tables.parse_records(delivered)
+def flatten_register(register: ParsedRegister, code_entries: DataFrame, output: str) -> Outcome:
+    """Store the register's four flat tables. The result lists their sizes."""
+    spark, records = code_entries.sparkSession, register.records
     tables = {
         "products": xml_tables.product_table(records),
         "ingredients": xml_tables.ingredient_table(records, code_entries),
@@ -36,20 +35,23 @@ def flatten_register(delivered: DataFrame, code_entries: DataFrame, output: str)
         "product_codes": xml_tables.product_code_table(records, code_entries),
     }
     with new_run(spark, output, "flatten_register") as run:
-        quarantine(run, "malformed_records", malformed)
+        quarantine(run, "malformed_records", register.malformed)
         sizes = {name: run.write_table(name, table).count() for name, table in tables.items()}
         run.notes["n_rows"] = sizes
     return Outcome(small_frame(spark, sizes.items(), "table_name string, n_rows bigint"), run)
 
 
 def convert_register(
-    delivered: DataFrame, code_entries: DataFrame, output: str, vocabulary: Vocabulary = REGISTER
+    register: ParsedRegister,
+    code_entries: DataFrame,
+    output: str,
+    vocabulary: Vocabulary = REGISTER,
 ) -> Outcome:
     """Convert the register to ``triples``, and to a folder of Turtle per class under ``turtle``."""
-    records, malformed = xml_tables.parse_records(delivered)
-    with new_run(delivered.sparkSession, output, "convert_register") as run:
-        quarantine(run, "malformed_records", malformed)
-        graph = run.write_table("triples", register_graph(records, code_entries, vocabulary))
+    triples = register_graph(register.records, code_entries, vocabulary)
+    with new_run(triples.sparkSession, output, "convert_register") as run:
+        quarantine(run, "malformed_records", register.malformed)
+        graph = run.write_table("triples", triples)
         write_turtle_by(graph, "part", run.path("turtle"), vocabulary.prefixes)
         run.notes["n_triples"] = dict(graph.groupBy("part").count().collect())
     return Outcome(graph, run)

@@ -17,8 +17,8 @@ from triplemill.register.xml_graph import ingredient_graph
 def xml_flatten(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sizes of the register's four flat tables, all stored from a single parse."""
     tables = Tables(spark, data_dir)
-    records, codes = tables["registry_records"], tables["code_entries"]
-    return flatten_register(records, codes, or_scratch(spark, output)).result
+    register, codes = _register(tables), tables["code_entries"]
+    return flatten_register(register, codes, or_scratch(spark, output)).result
 
 
 def xml_flatten_products(
@@ -59,15 +59,14 @@ def nested_to_triples(spark: SparkSession, data_dir: str, output: str | None = N
 def registry_to_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole XML register as triples, also written as Turtle class by class."""
     tables = Tables(spark, data_dir)
-    records, codes = tables["registry_records"], tables["code_entries"]
-    return convert_register(records, codes, or_scratch(spark, output), tables.vocabulary).result
+    register, codes = _register(tables), tables["code_entries"]
+    return convert_register(register, codes, or_scratch(spark, output), tables.vocabulary).result
 
 
 def registry_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code keys that the XML uses and the code lists lack."""
     tables = Tables(spark, data_dir)
-    records, _ = xml_tables.parse_records(tables["registry_records"])
-    return xml_tables.unknown_keys(records, tables["code_entries"])
+    return xml_tables.unknown_keys(_register(tables).records, tables["code_entries"])
 
 
 def code_lists_to_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +81,9 @@ def _derive(
     derive: Callable[[DataFrame], DataFrame],
     name: str,
 ) -> DataFrame:
-    records = Tables(spark, data_dir)["registry_records"]
-    return derive_table(records, derive, name, or_scratch(spark, output)).result
+    register = _register(Tables(spark, data_dir))
+    return derive_table(register, derive, name, or_scratch(spark, output)).result
+
+
+def _register(tables: Tables) -> xml_tables.ParsedRegister:
+    return xml_tables.ParsedRegister.from_table(tables["registry_records"])

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.functions.text import full_match, non_empty
 from triplemill.functions.xsd import calendar_date
+from triplemill.operators.graph import union_all
 from triplemill.register.code_lists import code_labels
 from triplemill.scratch import materialize
 from triplemill.sizing import broadcast_if_small
-from triplemill.sources.xml import parse_xml
+from triplemill.sources.xml import parse_xml, read_xml
+
+RECORD_ELEMENTS = ("Product", "Parallelimport")
 
 # The elements that refer to the code list of their own name, by the element that holds them.
 PRODUCT_CODES = (
@@ -69,21 +72,32 @@ _INFORMATION = _fields(
 RECORD_SCHEMA = _fields(_ROOT_ATTRIBUTES, (), f"ProductInformation array<struct<{_INFORMATION}>>")
 
 
-def parse_records(delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows of ``record_no, xml_text`` into parsed records and malformed ones.
+class ParsedRegister:
+    """The register's ``records``, parsed once and stored, and those that are ``malformed``.
 
-    A record delivered twice is used once, and parsed once. In the parsed records the children of
-    ``ProductInformation`` are array columns of their own.
+    In the records, the children of ``ProductInformation`` are array columns of their own.
     """
-    once = delivered.select("record_no", "xml_text").distinct()
-    parsed = materialize(parse_xml(once, "xml_text", RECORD_SCHEMA))
-    children = [
-        f"flatten(array_compact(ProductInformation.{name})) AS {name}"
-        for name in (*PRODUCT_CODES, "Ingredient", "Indication")
-    ]
-    records = parsed.where(F.isnull("malformed")).selectExpr("*", *children)
-    malformed = parsed.dropna(subset="malformed").selectExpr("record_no", "malformed AS xml_text")
-    return records.drop("ProductInformation", "malformed"), malformed
+
+    def __init__(self, parsed: DataFrame) -> None:
+        stored, is_sound = materialize(parsed), F.isnull("malformed")
+        parts = [
+            f"flatten(array_compact(ProductInformation.{name})) AS {name}"
+            for name in (*PRODUCT_CODES, "Ingredient", "Indication")
+        ]
+        self.records = stored.where(is_sound).selectExpr("*", *parts).drop("ProductInformation")
+        self.malformed = stored.where(~is_sound).selectExpr("record_no", "malformed AS xml_text")
+
+    @classmethod
+    def from_table(cls, delivered: DataFrame) -> ParsedRegister:
+        """Parse rows of ``record_no, xml_text``. A record delivered twice is used once."""
+        once = delivered.select("record_no", "xml_text").distinct()
+        return cls(parse_xml(once, "xml_text", RECORD_SCHEMA))
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, path: str) -> ParsedRegister:
+        """Read XML documents that hold many records. Their numbers are unique within this run."""
+        kinds = (read_xml(spark, path, name, RECORD_SCHEMA) for name in RECORD_ELEMENTS)
+        return cls(union_all(*kinds).withColumn("record_no", F.monotonically_increasing_id()))
 
 
 def children(records: DataFrame, element: str) -> DataFrame:

@@ -49,6 +49,7 @@ class TurtleLoad:
         """The statements with their ``position``, from 1 through the files in name order."""
         valid = self._valid
         sizes = materialize(valid.groupBy("source_file", "offset").count())
+        # One count per file, which is no more than the listing that Spark already holds here.
         file_sizes = sizes.groupBy("source_file").sum("count").collect()
         starts, total = [], 0
         for name, size in sorted(file_sizes):

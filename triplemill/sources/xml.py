@@ -1,20 +1,23 @@
-"""XML records in a text column, parsed with a declared schema."""
+"""XML records in a text column or in files, parsed with a declared schema."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMENT = r"<!--.*?-->"
-_INSTRUCTION = r"<\?.*?\?>"
-_MISC = rf"(?:\s++|{_COMMENT}|{_INSTRUCTION})"
-_PROLOG = rf"\A\x{{FEFF}}?(?:{_MISC}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+"
-_ROOT_NAME = rf"(?s){_PROLOG}<([^\s/>]++)"
-_ATTRIBUTES = r"""(?:[^"'/>]++|"[^"]*+"|'[^']*+')*+"""
+_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "malformed"}
+
+_COMMENT = r"<!--(?:[^-]++|-(?!-))*+-->"
+_INSTRUCTION = r"<\?(?!xml\s).*?\?>"
+_MISC = rf"(?:\s++|{_COMMENT}|{_INSTRUCTION})*+"
+_DOCTYPE = r"<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>"
+_ROOT_NAME = rf"(?s)\A\x{{FEFF}}?(?:<\?xml\s.*?\?>)?+{_MISC}(?:{_DOCTYPE}{_MISC})?+<([^\s/>]++)"
+_START_TAG = _ROOT_NAME + r"""(?:[^"'/>]++|"[^"]*+"|'[^']*+')*+"""
 _CONTENT = rf"(?:[^<]++|{_COMMENT}|<!\[CDATA\[.*?\]\]>|{_INSTRUCTION}|<(?!/?\1[\s/>]))*+"
 
 # Spark's parser stops at the end of the root element and never sees what follows it.
-_CONTENT_AFTER_ROOT = rf"{_ROOT_NAME}{_ATTRIBUTES}(?:/>|>{_CONTENT}</\1\s*>){_MISC}*+."
+_ENDS_WITH_ROOT = rf"{_START_TAG}(?:/>|>.*</\1\s*>){_MISC}\z"
+_CONTENT_AFTER_ROOT = rf"{_START_TAG}>{_CONTENT}</\1\s*>{_MISC}."
 
 
 def parse_xml(records: DataFrame, text: str, schema: str) -> DataFrame:
@@ -23,12 +26,19 @@ def parse_xml(records: DataFrame, text: str, schema: str) -> DataFrame:
     In the schema, attributes start with ``_``. Values are not trimmed. ``malformed`` holds the
     text of a record that is not well-formed, and is null for the others.
     """
-    options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "malformed"}
     parsed = records.withColumns(
         {
             "root_name": F.regexp_extract(text, _ROOT_NAME, 1),
-            "root": F.from_xml(text, f"{schema}, malformed string", options),
+            "root": F.from_xml(text, f"{schema}, malformed string", _OPTIONS),
         }
     ).select("*", "root.*")
-    overrun = F.when(F.col(text).rlike(_CONTENT_AFTER_ROOT), F.col(text))
+    raw = F.col(text)
+    overrun = F.when(~raw.rlike(_ENDS_WITH_ROOT) | raw.rlike(_CONTENT_AFTER_ROOT), raw)
     return parsed.withColumn("malformed", F.coalesce("malformed", overrun)).drop(text, "root")
+
+
+def read_xml(spark: SparkSession, path: str, element: str, schema: str) -> DataFrame:
+    """Every element of one name in the ``.xml`` files under a path, as from ``parse_xml``."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.xml", **_OPTIONS)
+    records = reader.xml(path, rowTag=element, schema=f"{schema}, malformed string")
+    return records.withColumn("root_name", F.lit(element))

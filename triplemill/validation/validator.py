@@ -3,6 +3,10 @@
 Constraints are evaluated by family, not one by one. Values are tested where they are scanned and
 only the failures are shuffled; counts are aggregated before they meet their focus nodes. Nested
 shapes are evaluated from the inside out, each constraint once however many shapes refer to it.
+
+In the data a constraint travels as its ``number``. A node carries ``tags``: the classes it belongs
+to, which make it a target, and the paths that lead to it, which put it under a nested shape. A
+failure counts if the node has a tag on which the constraint is checked.
 """
 
 from __future__ import annotations
@@ -104,6 +108,7 @@ class Validator:
         return union_all(*layers).where("is_reported").drop("is_reported")
 
     def _check_on(self, constraint: Constraint, tags: set[str]) -> None:
+        """Check a constraint on the nodes with these tags, and its inner shapes on their values."""
         if tags <= self._checked_tags[constraint]:
             return
         self._checked_tags[constraint] |= tags
@@ -112,6 +117,8 @@ class Validator:
                 self._check_on(inner, {_VALUE_OF + constraint.path} if constraint.path else tags)
 
     def _evaluate(self, constraints: Sequence[Constraint], inner: Sequence[DataFrame]) -> DataFrame:
+        """The violations of one layer of constraints, given those of the layers inside it."""
+
         def family(*components: str) -> Iterator[tuple[list[Constraint], DataFrame]]:
             groups = defaultdict(list)
             for constraint in constraints:
@@ -158,6 +165,7 @@ class Validator:
         return repeated.withColumn("number", self._numbers_on_path(constraints)).drop("path")
 
     def _bad_counts(self, constraints: Sequence[Constraint], values: DataFrame) -> DataFrame:
+        """Count each path once per subject, then hold every node against the bounds of its tags."""
         counted = {(constraint.path, constraint.inner): constraint for constraint in constraints}
         tallies = [
             F.count_if((F.col("path") == constraint.path) & accepts(constraint, self.shapes))
