@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.building import full
 from triplemill.operators.graph import merge
 from triplemill.operators.inference import inverse_rule
-from triplemill.operators.patterns import exists, join, optional, subjects
+from triplemill.operators.patterns import attach, exists, join, optional, subjects
 from triplemill.queries import lookups, reports, validation
 from triplemill.queries.tables import DATA, ONTOLOGY, Tables
 from triplemill.scratch import materialize
@@ -57,12 +57,18 @@ def largest_share(frame):
     return largest / total
 
 
-@pytest.mark.parametrize("combine", [join, optional, exists])
+@pytest.mark.parametrize("combine", [join, optional, attach, exists])
 def test_a_hub_is_split_over_tasks_in_pattern_joins(hub_graph, combine):
     solutions = combine(hub_graph.select("s", "o"), subjects(hub_graph, "n:p", "s"))
     assert largest_share(solutions) < 0.15
 
 
+def test_a_hub_on_the_optional_side_is_split_where_an_outer_join_would_not_be(hub_graph):
+    solutions, pattern = subjects(hub_graph, "n:p", "s"), hub_graph.select("s", "o")
+    assert largest_share(solutions.join(pattern, "s", "left")) > 0.33
+    assert largest_share(optional(solutions, pattern)) < 0.15
+
+
 def test_a_hub_is_spread_evenly_by_merging(hub_graph):
     assert largest_share(merge(hub_graph)) < 0.05
 

@@ -21,7 +21,7 @@ from triplemill.functions.terms import (
 from triplemill.functions.text import look_up, non_empty
 from triplemill.operators.graph import union_all
 from triplemill.operators.lists import unroll_lists
-from triplemill.operators.patterns import exists, fits, match, optional, subjects
+from triplemill.operators.patterns import attach, exists, fits, match, subjects
 from triplemill.operators.pivot import first_objects, language_cells, language_columns, pivot_cells
 from triplemill.scratch import materialize
 from triplemill.vocabulary import LANGUAGES, OWL, RDF, RDFS, SKOS
@@ -128,7 +128,7 @@ def describe_anonymous(graph: DataFrame, relations: Sequence[str] = CLASS_RELATI
     facts = first_objects(graph.where(is_blank("s") & is_telling), parts | {"type": RDF.type})
     constructor = F.coalesce(*(F.when(F.isnotnull(name), name) for name in LIST_CONSTRUCTORS))
     expressions = materialize(
-        optional(nodes, facts).select(
+        attach(nodes, facts).select(
             F.col("s").alias("node"),
             F.when(F.isnotnull("type"), _restriction_text()).alias("restriction"),
             F.when(F.isnull("type"), constructor).alias("constructor"),
@@ -137,7 +137,7 @@ def describe_anonymous(graph: DataFrame, relations: Sequence[str] = CLASS_RELATI
     )
     has_list = F.isnotnull("constructor") & (F.col("operand.kind") != LITERAL)
     listed = expressions.where(has_list).withColumn("head", F.col("operand.text"))
-    listed = optional(listed, _member_texts(graph, listed.select("head")))
+    listed = attach(listed, _member_texts(graph, listed.select("head")))
     call = F.concat("constructor", F.lit("("), F.coalesce("members", F.lit("")), F.lit(")"))
     description = F.coalesce("restriction", call, F.lit("AnonymousClassExpression"))
     described = union_all(listed, expressions.where(~has_list))
@@ -170,7 +170,7 @@ def _relation_cells(
     if not anonymous:
         return cells
     descriptions = describe_anonymous(graph, list(stems)).toDF("o", "description")
-    described = optional(match(related, kind_is(BNODE)), descriptions)
+    described = attach(match(related, kind_is(BNODE)), descriptions)
     return cells.union(_cells(described, F.concat(stem, F.lit("_anonymous")), F.col("description")))
 
 

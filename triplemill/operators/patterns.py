@@ -102,20 +102,25 @@ def optional(solutions: DataFrame, pattern: DataFrame, unbound: Sequence[str] =
     """Extend each solution by every compatible match, or keep it as it is if there is none.
 
     ``unbound`` names the shared variables that a solution may lack. A missing value is compatible
-    with anything and is filled in. The other shared variables are the keys of the join.
+    with anything and is filled in, so each match is offered both under its value and under null.
+
+    Spark cannot split a key that is hot on the optional side of an outer join. The matched and the
+    unmatched solutions are therefore found apart, by an inner and an anti join.
     """
     keys = _shared(solutions.drop(*unbound), pattern)
-    if not unbound:
-        return join_on(solutions, pattern, keys, "left")
-    offers = {name: f"offered_{name}" for name in (*keys, *unbound)}
-    compatible = [
-        F.xxhash64(*keys) == F.xxhash64(*(offers[name] for name in keys)),
-        *(F.col(name) == F.col(offers[name]) for name in keys),
-        *(F.isnull(name) | (F.col(name) == F.col(offers[name])) for name in unbound),
-    ]
-    extended = solutions.join(pattern.withColumnsRenamed(offers), compatible, "left")
-    filled = {name: F.coalesce(name, offers[name]) for name in unbound}
-    return extended.withColumns(filled).drop(*offers.values())
+    demands = [f"demanded_{name}" for name in unbound]
+    for name, demand in zip(unbound, demands, strict=True):
+        solutions = solutions.withColumn(demand, F.array(name))
+        pattern = pattern.withColumn(demand, F.explode(F.array(F.array(name), F.lit([None]))))
+    keys += demands
+    matched = join_on(solutions.drop(*unbound), pattern, keys)
+    unmatched = join_on(solutions, pattern.select(*keys).distinct(), keys, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True).drop(*demands)
+
+
+def attach(solutions: DataFrame, details: DataFrame) -> DataFrame:
+    """``optional`` as a single outer join, for details that have at most one row per key."""
+    return join_on(solutions, details, _shared(solutions, details), "left")
 
 
 def fill_templates(

@@ -20,7 +20,7 @@ from triplemill.functions.terms import (
 )
 from triplemill.functions.text import non_empty, strip
 from triplemill.operators.graph import merge
-from triplemill.operators.patterns import fits, links, optional
+from triplemill.operators.patterns import attach, fits, links
 from triplemill.scratch import materialize
 from triplemill.sizing import small_frame
 from triplemill.vocabulary import LANGUAGES, RDF
@@ -132,7 +132,7 @@ def language_coverage(
     named = texts.groupBy(F.col("s").alias("node")).agg(
         *(F.bool_or(lang_matches("o_lang", [language])).alias(language) for language in languages)
     )
-    typed = optional(links(graph, RDF.type, "node", "class_iri", kind_is(IRI)), named)
+    typed = attach(links(graph, RDF.type, "node", "class_iri", kind_is(IRI)), named)
     counts = typed.groupBy("class_iri").agg(
         F.count("*").alias("n_nodes"),
         *(F.count_if(language).alias(language) for language in languages),

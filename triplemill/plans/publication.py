@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from triplemill.functions.terms import TRIPLE
 from triplemill.operators.cleaning import CleaningRules
 from triplemill.operators.graph import merge, statements
-from triplemill.operators.patterns import optional
+from triplemill.operators.patterns import attach
 from triplemill.operators.rules import FULL_GRAPH_RULES
 from triplemill.plans.exports import audit_landing, clean_product_exports, map_products
 from triplemill.plans.quality import validate_graph
@@ -69,5 +69,5 @@ def publish_exports(
         publication.store.replace(publication.graph_name, graph, built_in=run.folder)
 
     findings = results.groupBy(F.col("focus").alias("s")).agg(F.count("*").alias("findings"))
-    published = optional(publication.store.read(publication.graph_name), findings)
+    published = attach(publication.store.read(publication.graph_name), findings)
     return Outcome(published.fillna(0).select(*TRIPLE, "findings"), run)

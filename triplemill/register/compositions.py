@@ -9,7 +9,7 @@ from triplemill.functions.terms import IRI, LITERAL, Term, kind_is, object_is
 from triplemill.functions.xsd import finite_number
 from triplemill.operators.fingerprints import set_fingerprint
 from triplemill.operators.graph import union_all
-from triplemill.operators.patterns import exists, join, links, optional, subjects, values
+from triplemill.operators.patterns import attach, exists, join, links, optional, subjects, values
 from triplemill.operators.statistics import quantiles
 from triplemill.scratch import materialize
 from triplemill.vocabulary import REGISTER, Vocabulary
@@ -66,11 +66,11 @@ def reference_mismatches(graph: DataFrame, vocabulary: Vocabulary = REGISTER) ->
     pairs = links(graph, vocabulary.base.referenceProduct, "product", "reference")
     of_reference = contents.selectExpr("product AS reference", "substance", "true AS is_shared")
     compared = (
-        optional(optional(pairs, contents), of_reference)
+        attach(optional(pairs, contents), of_reference)
         .groupBy("product", "reference")
         .agg(F.count("substance").alias("n_own"), F.count("is_shared").alias("n_shared"))
     )
-    sized = optional(compared, of_reference.groupBy("reference").count()).fillna(0)
+    sized = attach(compared, of_reference.groupBy("reference").count()).fillna(0)
     return sized.selectExpr(
         "product",
         "reference",

@@ -12,18 +12,18 @@ from triplemill.functions.iris import is_iri_safe, mint
 from triplemill.functions.terms import IRI, Term, iri, kind_is, lang_is, literal, object_is
 from triplemill.functions.text import full_match, look_up
 from triplemill.operators.graph import merge, union_all
+from triplemill.operators.joins import join_lookup
 from triplemill.operators.patterns import (
+    attach,
     construct,
     exists,
     fill_templates,
     fits,
     join,
     links,
-    optional,
     subjects,
     values,
 )
-from triplemill.sizing import broadcast_if_small
 from triplemill.vocabulary import LANGUAGES, RDF, REGISTER, Vocabulary
 
 # The language tag that the knowledge base puts on texts that are the same in every language.
@@ -105,7 +105,7 @@ def split_combined_codes(codes: DataFrame, vocabulary: Vocabulary = REGISTER) ->
         for family in (HAZARD_STATEMENTS, PRECAUTIONARY_STATEMENTS)
     }
     is_retyped = F.isnotnull("combination") & fits(p=RDF.type) & kind_is(IRI)
-    moved = optional(codes, combined.drop("code")).withColumns(
+    moved = attach(codes, combined.drop("code")).withColumns(
         {
             "s": F.coalesce("combination", "s"),
             "o": F.coalesce(F.when(is_retyped, look_up("o", classes)), "o"),
@@ -128,13 +128,14 @@ def hazard_labels(
     A missing translation falls back to another language, which ``label_lang`` then shows.
     """
     stated = links(products, vocabulary.base.ghs, "product", "code", kind_is(IRI))
-    parts = broadcast_if_small(links(codes, vocabulary.ghs.hasPart, "code", "part", kind_is(IRI)))
-    single = optional(stated, parts).selectExpr("product", "coalesce(part, code) AS code")
+    parts = links(codes, vocabulary.ghs.hasPart, "code", "part", kind_is(IRI))
+    expanded = join_lookup(stated, parts, "code", "left")
+    single = expanded.selectExpr("product", "coalesce(part, code) AS code").distinct()
 
     names = codes.where(fits(p=vocabulary.schema.name)).groupBy(F.col("s").alias("code"))
     texts = names.pivot("o_lang", sorted({*languages, fallback})).agg(F.min("o"))
     cells = [cell for language in languages for cell in (F.lit(language), F.col(language))]
-    rows = optional(single.distinct(), broadcast_if_small(texts)).select(
+    rows = join_lookup(single, texts, "code", "left").select(
         "product", "code", fallback, F.stack(F.lit(len(languages)), *cells).alias("lang", "own")
     )
     label_lang = F.when(F.isnotnull("own"), F.col("lang")).when(F.isnotnull(fallback), fallback)

@@ -22,6 +22,7 @@ from triplemill.operators.components import connected_components
 from triplemill.operators.graph import Update
 from triplemill.operators.hierarchy import ClassHierarchy
 from triplemill.operators.patterns import (
+    attach,
     exists,
     fill_templates,
     fits,
@@ -120,7 +121,7 @@ def holder_portfolios(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> Da
     held = links_either_way(graph, base.permissionHolder, base.holdsPermission, "product", "holder")
     active = active_products(graph, vocabulary).withColumn("is_active", F.lit(True))
     sizes = (
-        optional(held, active)
+        attach(held, active)
         .groupBy("holder")
         .agg(F.count("*").alias("n_products"), F.count("is_active").alias("n_active"))
     )

@@ -10,13 +10,13 @@ from triplemill.functions.xsd import calendar_date
 from triplemill.operators.graph import union_all
 from triplemill.operators.paths import reachable
 from triplemill.operators.patterns import (
+    attach,
     exists,
     fits,
     join,
     links,
     links_either_way,
     not_exists,
-    optional,
     subjects,
 )
 from triplemill.register.products import active_products
@@ -35,7 +35,7 @@ def approved_uses(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> DataFr
         .agg(F.min(F.col("o").try_cast("int")).alias("wait"))
     )
     uses = exists(_indications(graph, vocabulary), active_products(graph, vocabulary))
-    covered = join(optional(uses, waits), _crops(graph, vocabulary), _pests(graph, vocabulary))
+    covered = join(attach(uses, waits), _crops(graph, vocabulary), _pests(graph, vocabulary))
     per_product = covered.groupBy("crop", "pest", "product").agg(F.min("wait").alias("wait"))
     quickest = F.min(F.when(F.isnotnull("wait"), F.struct("wait", "product")))
     return per_product.groupBy("crop", "pest").agg(
@@ -107,7 +107,7 @@ def products_without_usable_indication(
     named = links_either_way(graph, base.indication, base.product, "product", "indication")
     served = exists(named, usable).select("product").distinct()
     counts = named.groupBy("product").agg(F.count("*").alias("n_indications"))
-    return optional(not_exists(candidates, served), counts).fillna(0)
+    return attach(not_exists(candidates, served), counts).fillna(0)
 
 
 def product_pests(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> DataFrame:

@@ -14,6 +14,8 @@ RUNTIME_SETTINGS = {
     # Triples shrink about thirtyfold in Parquet, so a default split would hold gigabytes of rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # For the same reason file sizes alone would make Spark broadcast tables that are too large.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # HotSpot does not compile longer methods, and a stage with many text tests easily makes one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming de-duplication remembers every triple, which belongs on disk and not on the heap.

@@ -16,7 +16,7 @@ from triplemill.functions.text import look_up
 from triplemill.functions.xsd import NUMERIC_DATATYPES
 from triplemill.operators.graph import statements
 from triplemill.operators.lists import unroll_lists
-from triplemill.operators.patterns import join, links, match, optional
+from triplemill.operators.patterns import attach, join, links, match
 from triplemill.operators.pivot import first_objects
 from triplemill.sizing import fetch_configuration
 from triplemill.vocabulary import RDF, SH
@@ -186,7 +186,7 @@ def constraint_table(graph: DataFrame) -> DataFrame:
     arguments = parameters.where(~is_list).withColumn("position", F.lit(0)).unionByName(members)
     details = first_objects(graph, {"path": SH.path, "message": SH.message})
     owned = join(links(graph, SH.property, "node_shape", "shape"), arguments)
-    return optional(owned, details.withColumnRenamed("s", "shape")).selectExpr(
+    return attach(owned, details.withColumnRenamed("s", "shape")).selectExpr(
         "node_shape",
         "shape",
         "path.text AS path",
