@@ -44,7 +44,7 @@ def test_a_stopped_write_is_never_seen_and_its_rerun_supersedes_it(spark, graph,
     with versions.create() as version:
         version.write_table("triples", graph(":a :p 3 ."))
     assert_rows(versions.latest().read_table("triples"), triples_of(":a :p 3 ."))
-    assert len(list(versions.history())) == 2
+    assert len(versions.superseded()) == 2
 
 
 def test_a_replacement_that_fails_midway_keeps_the_old_graph(spark, graph, output):
@@ -55,10 +55,23 @@ def test_a_replacement_that_fails_midway_keeps_the_old_graph(spark, graph, outpu
     assert_rows(store.read("main"), triples_of(':a :p "x" .'))
 
 
-def test_a_merge_table_ignores_repeated_batches_and_compacts_itself(spark, output):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def test_small_batches_and_deletions_do_not_rewrite_a_large_table(spark, output):
+    table = MergeTable(spark, output, add_up, deleted=F.col("n") == 0, max_parts=2)
+    rows = spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS key")
+    table.merge(rows.withColumn("n", F.lit(1)))
+    first_files = set(table.read().inputFiles())
+    for key in range(3):
+        table.merge(rows.where(F.col("id") == key).withColumn("n", F.lit(-1)))
+    assert table.read().count() == 20_000 - 3
+    assert first_files < set(table.read().inputFiles())
+    assert len(Versions(spark, output).current()) == 2
 
+
+def test_a_merge_table_ignores_repeated_batches_and_compacts_itself(spark, output):
     for batch_id in (0, 1, 1, 2, 2, 0, 3):
         batch = small_frame(spark, [("all", 1), (f"own{batch_id}", 1)], "key string, n bigint")
         MergeTable(spark, output, add_up, max_parts=2).merge(batch, batch_id)

@@ -24,6 +24,9 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._hadoop.isDirectory(self._path(path))
 
+    def size_in_bytes(self, path: str) -> int:
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def absolute(self, path: str) -> str:
         """The path from the root of the file system, without scheme and host."""
         return self._hadoop.makeQualified(self._path(path)).toUri().getPath()

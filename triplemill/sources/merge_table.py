@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from triplemill.operators.graph import union_all
-from triplemill.sources.versions import Versions
+from triplemill.sources.versions import Version, Versions
 
 
 class MergeTable:
@@ -15,7 +15,8 @@ class MergeTable:
 
     ``combine`` reduces rows to one per key. It must give the same result however its input was
     split and already reduced, as sums, maxima and set unions do. A combined row that meets the
-    condition ``deleted`` is gone. After ``max_parts`` batches the parts are compacted into one.
+    condition ``deleted`` is gone. Beyond ``max_parts`` the newest parts are rewritten as one, and
+    an older part joins them only once they have grown to about its size.
     """
 
     def __init__(
@@ -40,34 +41,47 @@ class MergeTable:
             batch_id = last_id
         elif last_id is not None and batch_id <= last_id:
             return
-        self._write(self._combine(batch), batch_id, increment=bool(parts))
+        self._write(self._combine(batch), batch_id, builds_on=parts)
         if len(parts) >= self._max_parts:
-            self.compact()
+            self._fold_newest()
 
     def compact(self) -> None:
-        """Combine all parts into one."""
-        parts = self._versions.current()
-        if len(parts) > 1:
-            self._write(self.read(), parts[0].notes["batch_id"], increment=False)
+        """Rewrite the whole table as one part, which is then read without a shuffle."""
+        self._write(self.read(), self._parts()[0].notes["batch_id"], builds_on=[])
 
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
     def read(self) -> DataFrame:
         """The current table."""
-        parts = self._tables()
-        rows = parts[0] if len(parts) == 1 else self._combine(union_all(*parts))
+        parts = self._parts()
+        rows = _rows_of(parts) if len(parts) == 1 else self._combine(_rows_of(parts))
         return rows if self._deleted is None else rows.where(~self._deleted)
 
     def read_uncombined(self) -> DataFrame:
         """The rows of all parts without a shuffle, for a reader to whom repeats do not matter."""
-        return union_all(*self._tables())
+        return _rows_of(self._parts())
+
+    def _fold_newest(self) -> None:
+        parts, count = self._parts(), 2
+        sizes = [part.size_in_bytes() for part in parts]
+        while count < len(parts) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        if count == len(parts):
+            self.compact()
+        else:
+            folded = self._combine(_rows_of(parts[:count]))
+            self._write(folded, parts[0].notes["batch_id"], builds_on=parts[count:])
 
-    def _tables(self) -> list[DataFrame]:
-        if not (parts := self._versions.current()):
-            raise FileNotFoundError(f"Nothing has been merged into {self._root}")
-        return [part.read_table("rows") for part in parts]
+    def _parts(self) -> list[Version]:
+        if parts := self._versions.current():
+            return parts
+        raise FileNotFoundError(f"Nothing has been merged into {self._root}")
 
-    def _write(self, rows: DataFrame, batch_id: int | None, increment: bool) -> None:
-        with self._versions.create(batch_id=batch_id, increment=increment) as version:
+    def _write(self, rows: DataFrame, batch_id: int | None, builds_on: Sequence[Version]) -> None:
+        with self._versions.create(builds_on, batch_id=batch_id) as version:
             version.write_table("rows", rows)
+
+
+def _rows_of(parts: Sequence[Version]) -> DataFrame:
+    return union_all(*(part.read_table("rows") for part in parts))

@@ -8,8 +8,9 @@ write is never seen and its rerun simply supersedes it. Nothing is ever deleted.
 from __future__ import annotations
 
 import json
+import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -27,16 +28,20 @@ _VERSION_NAME = re.compile(r"v([0-9]{10})-[0-9a-f]{8}")
 
 @dataclass(frozen=True)
 class Version:
-    """One numbered folder, with the notes and table schemas that its manifest holds."""
+    """One numbered folder. Its manifest holds notes, the versions it adds to, and schemas."""
 
     spark: SparkSession
     folder: str
     notes: dict[str, Any]
+    builds_on: list[str]
     schemas: dict[str, Any]
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def size_in_bytes(self) -> int:
+        return FileSystem(self.spark, self.folder).size_in_bytes(self.folder)
+
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a frame as Parquet and return a scan of what was stored."""
         frame.write.parquet(self.path(name))
@@ -56,41 +61,38 @@ class Versions:
         self._root = root.rstrip("/")
         self._files = FileSystem(spark, root)
 
-    def history(self) -> Iterator[Version]:
-        """The complete versions, newest first."""
-        for name in reversed(self._names()):
-            folder = f"{self._root}/{name}"
-            if self._files.exists(f"{folder}/{MANIFEST}"):
-                manifest = json.loads(self._files.read_text(f"{folder}/{MANIFEST}"))
-                yield Version(self._spark, folder, manifest["notes"], manifest["schemas"])
-
     def latest(self) -> Version | None:
-        return next(self.history(), None)
+        """The newest complete version."""
+        for name in reversed(self._names()):
+            if self._files.exists(f"{self._root}/{name}/{MANIFEST}"):
+                return self._load(name)
+        return None
 
     def current(self) -> list[Version]:
-        """The latest version and, if it is noted as an ``increment``, those that it builds on."""
-        versions = []
-        for version in self.history():
-            versions.append(version)
-            if not version.notes.get("increment"):
-                break
-        return versions
+        """The latest version, followed by the earlier ones that it builds on."""
+        latest = self.latest()
+        return [] if latest is None else [latest, *map(self._load, latest.builds_on)]
 
     def superseded(self) -> list[str]:
         """The folders, complete or not, that no new reader will need and that may be expired."""
-        oldest_needed = min((version.folder for version in self.current()), default="")
+        needed = [version.folder for version in self.current()]
         folders = (f"{self._root}/{name}" for name in self._names())
-        return [folder for folder in folders if folder < oldest_needed]
+        return [f for f in folders if f < max(needed, default="") and f not in needed]
 
     @contextmanager
-    def create(self, **notes: Any) -> Iterator[Version]:
+    def create(self, builds_on: Sequence[Version] = (), **notes: Any) -> Iterator[Version]:
         """Open the next version, and complete it when the block ends without an exception."""
         taken = [int(_VERSION_NAME.fullmatch(name)[1]) for name in self._names()]
         name = f"v{max(taken, default=0) + 1:010d}-{uuid4().hex[:8]}"
-        version = Version(self._spark, f"{self._root}/{name}", notes, {})
+        earlier = [posixpath.basename(version.folder) for version in builds_on]
+        manifest = {"notes": notes, "builds_on": earlier, "schemas": {}}
+        version = Version(self._spark, f"{self._root}/{name}", **manifest)
         yield version
-        manifest = {"notes": version.notes, "schemas": version.schemas}
         self._files.create_text(version.path(MANIFEST), json.dumps(manifest, indent=2, default=str))
 
+    def _load(self, name: str) -> Version:
+        manifest = json.loads(self._files.read_text(f"{self._root}/{name}/{MANIFEST}"))
+        return Version(self._spark, f"{self._root}/{name}", **manifest)
+
     def _names(self) -> list[str]:
         return [name for name in self._files.children(self._root) if _VERSION_NAME.fullmatch(name)]
