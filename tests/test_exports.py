@@ -45,6 +45,7 @@ def test_each_file_is_cleaned_by_its_own_header(spark, tmp_path, output):
             f'{BYTE_ORDER_MARK}"ID";KIND;a.b\r\n007;P;" x;""y""\r\nz"\r\n\r\n8;"NULL"\r\n9;X;;'
         ),
         "2.csv": 'KIND;ID\nPI;5" disk\n;null\nX;""',
+        "3.csv": 'ID;KIND\n1;"open\n2;next',
         "header.csv": "ID;KIND\n",
         "empty.csv": "",
     }
@@ -62,6 +63,8 @@ def test_each_file_is_cleaned_by_its_own_header(spark, tmp_path, output):
             ("2.csv", '5" disk', "IMPORT", None),
             ("2.csv", "null", "", None),
             ("2.csv", "", "X", None),
+            ("3.csv", "1", '"open', None),
+            ("3.csv", "2", "next", None),
         ],
     )
     assert_rows(outcome.run.read_table("overlong_records"), [("1.csv", "9;X;;")])

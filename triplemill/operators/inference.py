@@ -8,16 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.functions.terms import (
-    IRI,
-    OBJECT,
-    TRIPLE,
-    is_blank,
-    is_link,
-    kind_is,
-    node,
-    spread,
-)
+from triplemill.functions.terms import IRI, OBJECT, is_blank, is_link, kind_is, node, spread
 from triplemill.functions.text import look_up
 from triplemill.operators.graph import Update, new_triples, statements
 from triplemill.operators.hierarchy import ClassHierarchy
@@ -32,6 +23,9 @@ AXIOM_PREDICATES = (OWL.inverseOf, RDFS.subPropertyOf, RDFS.subClassOf)
 
 MAX_LISTED_PROPERTY_PAIRS = 1_000
 
+# How a statement travels along property axioms: as a link, as a reversed link, or with a literal.
+_FORWARD, _BACKWARD, _WITH_LITERAL = ">", "<", "="
+
 
 class PropertyPairs:
     """Pairs of a property and one that it implies, ready to be joined to triples.
@@ -129,18 +123,20 @@ def entailed_triples(graph: DataFrame) -> DataFrame:
         if not chains.where(fits(p=RDF.type)).isEmpty():
             feeds_back.append(RDF.type)
         if found.where(F.col("p").isin(*feeds_back)).isEmpty():
-            return inferred.select(*TRIPLE)
-
-
-# How a statement travels along property axioms: as a link, as a reversed link, or with a literal.
-_FORWARD, _BACKWARD, _WITH_LITERAL = ">", "<", "="
+            return inferred
 
 
 def _property_chains(graph: DataFrame) -> DataFrame:
-    """``p, implied, way``: every property that a chain of axioms leads to, and how."""
+    """``p, implied, way``: every property that a chain of axioms leads to, and how.
+
+    These are the paths in a graph with a node per property and way. A sub-property axiom keeps the
+    way; an inverse axiom turns a link and stops a literal.
+    """
 
     def steps(axiom: str, *ways: tuple[str, str]) -> DataFrame:
-        ends = [F.concat(F.lit(way), end) for pair in ways for way, end in zip(pair, "so")]
+        ends = []
+        for before, after in ways:
+            ends += [F.concat(F.lit(before), "s"), F.concat(F.lit(after), "o")]
         axioms = graph.where(fits(p=axiom) & kind_is(IRI))
         return axioms.select(F.stack(F.lit(len(ways)), *ends))
 

@@ -34,12 +34,13 @@ def read_exports(
     Spark's CSV source applies one header to all files and silently cuts long records. Here cells
     are found by each file's own header, after ``renames``; a column that a file lacks is null, and
     so are the missing cells of a short record. A record with more cells than its header goes to
-    the second table, as ``file_name, overlong_record``. Empty lines are skipped.
+    the second table, as ``file_name, overlong_record``. Empty lines are skipped, and a quote that
+    is never closed is an ordinary character.
 
     Without ``columns``, all columns that any header names are read.
     """
     syntax = _syntax(separator)
-    record = rf"(?!\r?\n)(?:{syntax.token})++"
+    record = f'(?:{syntax.token}|")++'
     records = F.regexp_extract_all(F.concat("preamble", "text"), F.lit(record), 0)
     pieces = read_pieces(files, syntax).select("file_name", records.alias("records"))
     header = F.transform(
@@ -55,7 +56,8 @@ def read_exports(
     layouts = pieces.select(
         "file_name", "records", F.size("header").alias("width"), places.alias("places")
     )
-    rows = layouts.select("file_name", "width", "places", F.posexplode("records").alias("i", "raw"))
+    # For a plain explode, Spark would split the text twice more just to test for emptiness.
+    rows = layouts.select("*", F.posexplode_outer("records").alias("i", "raw")).drop("records")
     rows = rows.where("i > 0").withColumn("cells", _cells(F.col("raw"), separator))
     picked = rows.selectExpr(
         "file_name",
