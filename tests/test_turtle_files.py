@@ -170,7 +170,7 @@ def formatted(spark, output):
     return run
 
 
-def test_formatting_gives_equal_graphs_equal_text_and_is_stable(graph, tmp_path, formatted):
+def test_formatting_gives_equal_graphs_one_stable_text(graph, tmp_path, formatted, settings):
     one = """
         :a :p [ :q [ :v 1 ] ], [ :q [ :v 2 ] ], [], []; :list (1 1 1 1 1 1 1) .
         _:r1 :next _:r2; :tag _:shared . _:r2 :next _:r1 . :b :tag _:shared . [ :v 1 ] . [ :v 1 ] .
@@ -185,6 +185,7 @@ def test_formatting_gives_equal_graphs_equal_text_and_is_stable(graph, tmp_path,
     assert set(texts) == set(tree) - {"broken.ttl"}
     assert texts["one.ttl"] == texts["deep/same.ttl"]
     assert canonical_diff(graph(one), graph(texts["one.ttl"])).isEmpty()
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert formatted(root)[1] == texts
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 RUNTIME_SETTINGS = {
     # Hub nodes skew joins that an aggregate follows, which Spark leaves unsplit by default.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, and the rows of one hub compress better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Triples shrink about thirtyfold in Parquet, so a default split would hold gigabytes of rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",

@@ -65,11 +65,16 @@ def write_canonical_files(
     """Write one file for each relative name, with a text that depends on its graph alone.
 
     Column ``by`` of the stored table assigns the triples. Blank nodes are written in place where
-    possible, and are otherwise named after their content.
+    possible, and are otherwise named after their content. A large file is sorted and spelt by many
+    tasks, cut only between subjects; one task then just copies the finished text.
     """
     terms = TurtleTerms(prefixes)
     renamed = canonical_labels(nest_blank_nodes(graphs, by, terms), by)
-    text = _to_text(_sortable(renamed, F.sha2(by, 256)).repartition("document"), terms)
+    document = F.sha2(by, 256)
+    in_order = _sortable(renamed, document).repartitionByRange("document", "s")
+    bodies = _to_text(in_order, terms, with_header=False)
+    headers = graphs.select(document, F.lit(-1), F.lit(terms.header.rstrip())).distinct()
+    text = bodies.union(headers).repartition("document")
     keys = {hashlib.sha256(name.encode()).hexdigest(): name for name in names}
     write_named_files(_by_document(text), "document", keys, path)
 
@@ -84,32 +89,26 @@ def _by_document(text: DataFrame) -> DataFrame:
     return text.sortWithinPartitions("document", "sequence").drop("sequence")
 
 
-def _to_text(triples: DataFrame, terms: TurtleTerms) -> DataFrame:
+def _to_text(triples: DataFrame, terms: TurtleTerms, with_header: bool = True) -> DataFrame:
     """``document, sequence, text``: blocks of lines, in the order of writing."""
     spelt = terms.spell(triples.sortWithinPartitions("document", *_ORDER)).select(*_SPELT)
-    return spelt.mapInArrow(
-        partial(_lay_out, header=terms.header), "document string, sequence bigint, text string"
-    )
+    lay_out = partial(_lay_out, header=terms.header if with_header else "")
+    blocks = spelt.mapInArrow(lay_out, "document string, text string")
+    return blocks.select("document", F.monotonically_increasing_id().alias("sequence"), "text")
 
 
 def _lay_out(batches: Iterator[pa.RecordBatch], header: str) -> Iterator[pa.RecordBatch]:
     """Slide over the sorted rows with one row of context on either side."""
     edge = pa.record_batch({name: pa.nulls(1, pa.string()) for name in _SPELT})
     context = edge
-    for sequence, batch in enumerate(chain(batches, [edge])):
+    for batch in chain(batches, [edge]):
         window = pa.concat_batches([context, batch.cast(edge.schema)])
         context, rows = window[-2:], window[1:-1]
         if rows.num_rows:
             texts = _punctuate(window[:-2], rows, window[2:], header)
             runs = pc.run_end_encode(rows["document"])
             blocks = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
-            yield pa.record_batch(
-                {
-                    "document": runs.values,
-                    "sequence": pa.repeat(sequence, len(blocks)),
-                    "text": pc.binary_join(blocks, "\n"),
-                }
-            )
+            yield pa.record_batch({"document": runs.values, "text": pc.binary_join(blocks, "\n")})
 
 
 def _punctuate(
