@@ -31,6 +31,10 @@ class FileSystem:
         """The path from the root of the file system, without scheme and host."""
         return self._hadoop.makeQualified(self._path(path)).toUri().getPath()
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def children(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if the folder is missing."""
         if not self.exists(folder):
