@@ -1,22 +1,56 @@
-"""Ready-made queries over a folder with the Parquet tables ``documents``, ``labels`` and ``pages``.
+"""Ready-made queries over a folder with the Parquet tables ``documents`` and ``labels``.
 
 Each applies one operator to a whole table. Token ids are reported as digests, not in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.llm.byte_bpe import decode_ids, encode_documents, load_ranks
 from triplemill.llm.corpus import read_table
+from triplemill.llm.line_dedup import deduplicate_lines
 from triplemill.llm.packing import cut_into_pieces, place_pieces
+from triplemill.llm.quality import judge_quality
+from triplemill.llm.secret_examples import starter_findings
+from triplemill.llm.secret_scan import scan_secrets, train_secret_forest
 from triplemill.llm.simhash import near_duplicate_groups
 from triplemill.llm.token_files import read_token_files, write_token_files
 from triplemill.llm.tokenizing import ID_TYPE, vocabulary_file
+from triplemill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from triplemill.scratch import scratch_path
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labels, a third of which are held out to measure it."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return train_toxicity(docs, labels.where(~_is_held_out()))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and perplexity, and whether it is kept."""
+    return judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat earlier ones, and the numbers of those."""
+    return deduplicate_lines(read_table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its secrets redacted, and the verdict on each candidate."""
+    forest = train_secret_forest(starter_findings(spark))
+    return scan_secrets(read_table(spark, data_dir, "documents"), forest)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id among its near duplicates."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -52,3 +86,7 @@ def token_file_index(spark: SparkSession, data_dir: str, output: str | None = No
     write_token_files(docs, folder, vocabulary_file("word_bpe_49k.json"), end_id=2)
     written = read_token_files(spark, folder)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
