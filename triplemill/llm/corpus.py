@@ -46,7 +46,7 @@ def unpack_rows(rows: DataFrame, text: Column) -> DataFrame:
         length = F.length(text).cast(fields["n_chars"].dataType)
         is_same = text.eqNullSafe(F.col("row.text"))
         row = row.withField("n_chars", F.when(is_same, F.col("row.n_chars")).otherwise(length))
-    return rows.select(F.inline(F.array(row)))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def join_stored(

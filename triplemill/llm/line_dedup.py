@@ -101,7 +101,12 @@ def _rewritten(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFram
     marked = join_stored(keyed_rows(docs), removed, "document", "left").select("*", "row.text")
     marked = marked.withColumn("lines", F.split(whole_text(), "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
-    shorter = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+
+    def join_staying(lines: Column) -> Column:
+        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+
+    # As the argument of a lambda, the lines cannot be inlined and split again for each number.
+    shorter = F.transform(F.array("lines"), join_staying)[0]
     return marked.withColumns(
         {
             "text": F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(shorter),

@@ -114,28 +114,38 @@ def redact_secrets(
     return unpack_rows(_scanned(docs, forest, path_column, threshold), F.col("text"))
 
 
-def _scanned(docs: DataFrame, forest: SecretForest, path_column: str, threshold: float) -> DataFrame:
-    """``row, text, findings``. A text is cut into matches and the gaps around them."""
+def _scanned(
+    docs: DataFrame, forest: SecretForest, path_column: str, threshold: float
+) -> DataFrame:
+    """``row, text, findings``. A text is cut into matches and the gaps around them.
+
+    Arrays are zipped and never indexed inside a lambda, where Catalyst could inline their
+    computation and so repeat it for every element.
+    """
     path = F.col(path_column).cast("string") if path_column in docs.columns else F.lit(None)
-    rows = docs.select(F.struct("*").alias("row"), whole_text(), F.lower(path).alias("path"))
-    rows = _computed_once(rows, "matches", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
+    rows = docs.select(F.struct("*").alias("row"), whole_text(), path.alias("path"))
+    rows = rows.withColumn("matches", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
     gaps = F.when(F.size("matches") > 0, F.split("text", _CANDIDATE)).otherwise(F.array(F.lit("")))
-    rows = _computed_once(rows, "gaps", gaps)
+    left, right = (F.slice("gaps", first, F.size("matches")) for first in (1, 2))
+    surrounded = F.arrays_zip(left.alias("left"), "matches", right.alias("right"))
 
-    def split_off_name(match: Column, number: Column) -> Column:
-        name = F.regexp_extract(match, f"^(?:{_ASSIGNMENT}|{_URL_USER})", 0)
+    def split_off_name(found: Column) -> Column:
+        name = F.regexp_extract(found.matches, f"^(?:{_ASSIGNMENT}|{_URL_USER})", 0)
         return F.struct(
-            F.concat(F.get("gaps", number), name).alias("before"),
-            F.substr(match, F.length(name) + 1).alias("value"),
-            F.get("gaps", number + 1).alias("after"),
+            F.concat(found.left, name).alias("before"),
+            F.substr(found.matches, F.length(name) + 1).alias("value"),
+            found.right.alias("after"),
         )
 
     def features(part: Column) -> Column:
         return _features(part.value, part.before, part.after, F.coalesce("path", F.lit("")))
 
-    rows = _computed_once(rows, "parts", F.transform("matches", split_off_name))
-    rows = _computed_once(rows, "features", F.transform("parts", features))
-    rows = _computed_once(rows, "scores", F.expr(f"transform(features, x -> {forest.votes_sql})"))
+    rows = (
+        rows.withColumn("gaps", gaps)
+        .withColumn("parts", F.transform(surrounded, split_off_name))
+        .withColumn("features", F.transform("parts", features))
+        .withColumn("scores", F.expr(f"transform(features, x -> {forest.votes_sql})"))
+    )
 
     def redacted(part: Column, score: Column) -> Column:
         return F.concat(part.before, F.when(score >= threshold, REDACTION).otherwise(part.value))
@@ -156,11 +166,6 @@ def _scanned(docs: DataFrame, forest: SecretForest, path_column: str, threshold:
     return rows.select("row", text.alias("text"), findings.alias("findings"))
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that Catalyst cannot inline into a lambda, where it would run per element."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _running_sums(numbers: Column) -> Column:
     """Prefix sums by doubling strides, since appending to an array would take quadratic time."""
 
@@ -199,8 +204,8 @@ def _features(candidate: Column, before: Column, after: Column, path: Column) ->
         share(F.lower(candidate), longest_first),
         candidate.rlike(_PROVIDER),
         candidate.rlike("^[<{$%*]"),
-        path.rlike("test|example|fixture|sample|mock|demo"),
-        path.rlike(r"\.env|config|secret|deploy|\.ya?ml|\.ini|\.pem"),
+        path.rlike("(?i)test|example|fixture|sample|mock|demo"),
+        path.rlike(r"(?i)\.env|config|secret|deploy|\.ya?ml|\.ini|\.pem"),
         before.rlike(rf"(?:{_ASSIGNMENT}|{_URL_USER}|(?i:bearer ))\z"),
         mentions(before, _SECRET_WORDS),
         mentions(before, _HARMLESS_WORDS),
