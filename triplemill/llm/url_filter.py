@@ -62,7 +62,7 @@ def learn_templates(
 
     Rows without a label or a host are ignored. What a path has beyond ``max_depth`` stays in its
     last segment. Purity is the share of bad labels after adding ``prior_weight`` imagined ones: to
-    a template at its host's purity, and to a host at that of all labels, which is 0 if none exist.
+    a template at the purity of the rest of its host, and to a host at that of all labels.
     """
     parsed = labelled.select(*_host_and_path(), F.col("is_bad").cast("boolean"))
     paths = materialize(
@@ -80,18 +80,17 @@ def learn_templates(
         if not named.isEmpty():
             branches[level] = named
 
-    def purity(prior: Column) -> Column:
-        return (F.col("n_bad") + prior_weight * prior) / (F.col("n") + prior_weight)
+    def smoothed(n_bad: str, n: str, prior: str | float) -> str:
+        return f"({n_bad} + {prior_weight}D * {prior}) / ({n} + {prior_weight}D)"
 
     overall = n_bad / (n + prior_weight) if n else 0.0
-    by_host = paths.groupBy("host").agg(*_totals())
-    hosts = materialize(by_host.select("host", purity(F.lit(overall)).alias("host_purity")))
+    by_host = paths.groupBy("host").agg(*_totals()).toDF("host", "host_n", "host_bad")
+    host_purity = F.expr(smoothed("host_bad", "host_n", overall))
+    hosts = materialize(by_host.withColumn("host_purity", host_purity))
+    elsewhere = smoothed("host_bad - n_bad", "host_n - n", overall)
+    purity = F.expr(smoothed("n_bad", "n", elsewhere)).alias("purity")
     leaves = _walk(paths, branches).groupBy("host", _template()).agg(*_totals())
-    templates = materialize(
-        join_stored(leaves, hosts, "host").select(
-            "host", "template", "n", "n_bad", purity(F.col("host_purity")).alias("purity")
-        )
-    )
+    templates = materialize(join_stored(leaves, hosts, "host").select(*leaves.columns, purity))
     release(paths)
     return TemplateTree(branches, templates, hosts, max_depth)
 
