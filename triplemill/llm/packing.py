@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from triplemill.llm.arrays import binary_array, bounds_of, row_numbers, slices
 from triplemill.llm.corpus import id_and_text, join_stored, shuffle_partitions
 from triplemill.llm.cutting_stock import Pattern, plan_bins
-from triplemill.llm.tokenizing import ID_TYPE, TextEncoder, share_tokenizer
+from triplemill.llm.tokenizing import ID_TYPE, share_encoder
 from triplemill.scratch import materialize
 from triplemill.session import ship_with_tasks
 from triplemill.sizing import small_frame
@@ -37,13 +37,11 @@ def cut_into_pieces(
     Every document ends with ``end_id``, so a null or empty text gives one piece of length 1.
     ``ids`` holds little-endian unsigned 32-bit integers.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    get_encoder = share_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in slices(batches):
-            encoder = encoder or TextEncoder(definition.value, end_id)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = get_encoder().encode(batch["text"])
             doc_tokens = np.diff(bounds)
             first_piece = bounds_of(-(-doc_tokens // capacity))
             owner = row_numbers(first_piece)

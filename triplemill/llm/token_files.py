@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from triplemill.filesystem import FileSystem
 from triplemill.llm.arrays import binary_array, slices, spans
 from triplemill.llm.corpus import id_and_text, shuffle_partitions
-from triplemill.llm.tokenizing import ID_TYPE, TextEncoder, share_tokenizer
+from triplemill.llm.tokenizing import ID_TYPE, share_encoder
 from triplemill.scratch import materialize, release
 from triplemill.session import ship_with_tasks
 from triplemill.sizing import small_frame
@@ -61,10 +61,10 @@ def write_token_files(
     hadoop = FileSystem(spark, folder)
     if hadoop.exists(f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    location, definition = hadoop.qualified(folder), share_tokenizer(spark, tokenizer_path)
+    location, get_encoder = hadoop.qualified(folder), share_encoder(spark, tokenizer_path, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition, encoder = TaskContext.get().partitionId(), TextEncoder(definition.value, end_id)
+        partition, encoder = TaskContext.get().partitionId(), get_encoder()
         id_bytes = 2 if encoder.largest_id < 1 << 16 else 4
         encoded = ((batch["doc_id"], *encoder.encode(batch["text"])) for batch in slices(batches))
         for shard, first in enumerate(encoded):

@@ -1,32 +1,33 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library, for use inside tasks.
 
 The library spends microseconds on every word, even on one that it has just seen. Texts are
-therefore cut where its pre-tokenizer would cut them anyway, and a task asks it once per fragment.
+therefore cut where its pre-tokenizer would cut them anyway, and a worker asks it once per fragment.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
+from collections.abc import Callable
+from functools import cached_property
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from triplemill.llm.arrays import binary_array, flat_bytes
+from triplemill.llm.arrays import binary_array, bounds_of, flat_bytes
 from triplemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")  # DataFrames hold the ids of a text as one binary value of this type.
 
-_MAX_REMEMBERED = 600_000
+_MAX_REMEMBERED = 1_000_000
 _MAX_REMEMBERED_BYTES = 32
-_FRAGMENTS_PER_CALL = 2048
+_FRAGMENTS_PER_CALL = 256
+_SEPARATOR = "\ufdd0"  # A code point that Unicode reserves for internal use.
 
 # A tokenizer that encodes this text differently in fragments is given whole texts instead.
 _PROBE = "It's in the end, of the x_y2 a1  b-c.\n\nThey'll say: (été) 12 345; f(x).\tOK?\r\n "
@@ -43,29 +44,33 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's definition to the executors, which need not see its file."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def share_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], TextEncoder]:
+    """Broadcast a tokenizer's file, and return the function by which a task gets an encoder of it.
+
+    The encoder is kept with the worker's copy of the broadcast, so it serves all its tasks.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def get_encoder() -> TextEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"], end_id)
+        return shared.value["encoder"]
+
+    return get_encoder
 
 
 class TextEncoder:
     """Encodes texts without special tokens; their spellings in a text are ordinary text."""
 
     def __init__(self, definition: str, end_id: int) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core.
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = end_id
+        self._definition, self._end_id = definition, end_id
+        self._tokenizer = _load(definition)
+        self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
+        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._known: dict[bytes, bytes] = {}
         probe = pa.array([_PROBE])
         self._by_fragments = np.array_equal(self._fragmented(probe)[0], self._whole(probe)[0])
 
-    @property
-    def largest_id(self) -> int:
-        return max(self._end_id, *self._tokenizer.get_vocab().values())
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids and the bounds of the texts, each of which ends with the end id."""
         data, bounds = self._fragmented(texts) if self._by_fragments else self._whole(texts)
@@ -73,7 +78,8 @@ class TextEncoder:
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return flat_bytes(self._ids_of(texts.cast(pa.binary()).to_pylist()))
+        ids = self._ask_singly(texts.cast(pa.binary()).to_pylist())
+        return flat_bytes(pa.array(ids, pa.large_binary()))
 
     def _fragmented(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
@@ -95,10 +101,41 @@ class TextEncoder:
         found = list(map(self._known.get, fragments))
         unknown = [place for place, ids in enumerate(found) if ids is None]
         for places in batched(unknown, _FRAGMENTS_PER_CALL):
-            new = [fragments[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(fragments[place]) <= _MAX_REMEMBERED_BYTES:
-                    self._known[fragments[place]] = found[place]
+            new = [fragments[place] for place in places]
+            for place, fragment, ids in zip(places, new, self._ask(new), strict=True):
+                found[place] = ids
+                if len(fragment) <= _MAX_REMEMBERED_BYTES:
+                    self._known[fragment] = ids
         return pa.array(found, pa.large_binary())
+
+    def _ask(self, fragments: list[bytes]) -> list[bytes]:
+        """Encode fragments as one text, kept apart by a token of our own, which is twice as fast."""
+        joined = _SEPARATOR.encode().join(fragments).decode()
+        ids = _encode(self._tokenizer, joined)
+        marks = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        if len(marks) != len(fragments) - 1:
+            return self._ask_singly(fragments)
+        bounds = bounds_of(np.diff(marks, prepend=-1, append=len(ids)) - 1)
+        return binary_array(np.delete(ids, marks), bounds).to_numpy(zero_copy_only=False).tolist()
+
+    def _ask_singly(self, texts: list[bytes]) -> list[bytes]:
+        has_separator = any(_SEPARATOR.encode() in text for text in texts)
+        tokenizer = self._unaltered if has_separator else self._tokenizer
+        return [_encode(tokenizer, text.decode()).tobytes() for text in texts]
+
+    @cached_property
+    def _unaltered(self) -> Tokenizer:
+        return _load(self._definition)
+
+
+def _load(definition: str) -> Tokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core.
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
