@@ -6,7 +6,11 @@ also keeps column pruning and filter pushdown, and tells the optimizer its real
 
 from __future__ import annotations
 
+import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -16,6 +20,7 @@ from triplemill.filesystem import TemporaryFolder
 
 _written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 _folders: dict[str, TemporaryFolder] = {}
+_scoped: ContextVar[list[tuple[TemporaryFolder, str]]] = ContextVar("scoped_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     return f"file:{tempfile.gettempdir()}"
 
@@ -38,6 +43,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a scratch table, and return a scan of that table."""
     spark = frame.sparkSession
     folder, name = _own_folder(spark), f"table-{uuid4().hex}"
+    _scoped.get([]).append((folder, name))
     frame.write.parquet(f"{folder.path}/{name}")
     table = spark.read.schema(frame.schema).parquet(f"{folder.path}/{name}")
     _written[table] = (folder, name)
@@ -50,6 +56,18 @@ def release(table: DataFrame) -> None:
     folder.remove(name)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release all tables that a block or a decorated job stores. Its result must read none."""
+    token = _scoped.set([])
+    try:
+        yield
+    finally:
+        for folder, name in _scoped.get():
+            folder.remove(name)
+        _scoped.reset(token)
+
+
 def _own_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
     if parent not in _folders:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -53,6 +54,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return tune(SparkSession.getActiveSession() or builder.getOrCreate())
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions to executors by value, so that it need not be installed there."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
