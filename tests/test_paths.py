@@ -66,6 +66,24 @@ def test_a_hub_is_walked_through_without_pairing_its_neighbours(spark, monkeypat
     assert max(sizes) == len(edges)
 
 
+def test_a_long_chain_beside_a_hub_takes_few_passes_and_stores_each_path_once(spark, monkeypatch):
+    def follow_and_measure(frontier, jumps):
+        sizes.append(frontier.count())
+        return follow(frontier, jumps)
+
+    sizes, follow, doubled = [], paths._follow, paths._doubled
+    monkeypatch.setattr(paths, "MAX_BROADCAST_EDGES", 0)
+    monkeypatch.setattr(paths, "_follow", follow_and_measure)
+    monkeypatch.setattr(paths, "_doubled", lambda jumps: (doubled(jumps), sizes.pop())[0])
+    edges = [edge for n in range(200) for edge in ((f"in{n}", "hub"), ("hub", f"out{n}"))]
+    edges += [(str(n), str(n + 1)) for n in range(1000)]
+    found = paths.reachable(
+        small_frame(spark, [("0",)], "a string"), small_frame(spark, edges, "a string, b string")
+    )
+    assert_rows(found, [("0", str(n), n) for n in range(1001)])
+    assert len(sizes) <= 20 and sum(sizes) == 1001
+
+
 @pytest.mark.parametrize("edges_per_batch", ["10000", "2"])
 def test_components_are_named_by_their_least_node(spark, settings, edges_per_batch):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})

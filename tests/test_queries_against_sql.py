@@ -5,8 +5,11 @@ import importlib
 import pytest
 
 from tests.comparing import assert_matches_sql
+from triplemill.operators import paths
 from triplemill.queries import all_queries
 
+WALKING_QUERIES = "path_plus", "list_unroll", "infer_subclass", "describe_products", "crop_coverage"
+
 
 def _queries_with_sql():
     for name, query in all_queries().items():
@@ -18,3 +21,13 @@ def _queries_with_sql():
 @pytest.mark.parametrize(("query", "statement"), list(_queries_with_sql()))
 def test_query_matches_its_sql(spark, small_tables, query, statement):
     assert_matches_sql(query(spark, small_tables), statement, small_tables)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"), [case for case in _queries_with_sql() if case.id in WALKING_QUERIES]
+)
+def test_query_matches_its_sql_when_edges_are_too_many_to_broadcast(
+    spark, small_tables, monkeypatch, query, statement
+):
+    monkeypatch.setattr(paths, "MAX_BROADCAST_EDGES", 0)
+    assert_matches_sql(query(spark, small_tables), statement, small_tables)

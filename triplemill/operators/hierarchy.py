@@ -1,13 +1,12 @@
 """Class hierarchies: who is an instance of what, and how sound the hierarchy is.
 
-The class graph is closed once and then joined to the type statements. Instance data, which is far
-larger, is never iterated over.
+The class graph is walked from the classes that matter, and the result is joined to the type
+statements. Instance data, which is far larger, is never iterated over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +34,15 @@ from triplemill.vocabulary import OWL, RDF, RDFS
 
 
 class ClassHierarchy:
-    """The ``rdfs:subClassOf`` links of a graph. Paths are computed when needed, and only once."""
+    """The ``rdfs:subClassOf`` links of a graph, of which only the needed part is walked.
 
-    def __init__(self, graph: DataFrame) -> None:
+    A ``closed`` hierarchy finds the ancestors of all classes once, which suits a stream of batches.
+    """
+
+    def __init__(self, graph: DataFrame, closed: bool = False) -> None:
         self._axioms = graph.where(fits(p=RDFS.subClassOf))
         self._below: dict[frozenset[str], DataFrame] = {}
+        self._closed = self._ancestors() if closed else None
 
     def below(self, classes: Collection[str] | DataFrame) -> DataFrame:
         """``class, subclass, hops`` for the listed classes, or those in a one-column table.
@@ -57,7 +60,8 @@ class ClassHierarchy:
     def inherited_types(self, triples: DataFrame) -> DataFrame:
         """For each type statement, one more per ancestor. Other columns are carried along."""
         typed = _type_statements(triples).withColumn("subclass", F.col("o")).drop(*OBJECT)
-        return join_lookup(typed, self._ancestors, "subclass").select(*triples.columns)
+        ancestors = self._closed or self._ancestors(typed.select("subclass"))
+        return join_lookup(typed, ancestors, "subclass").select(*triples.columns)
 
     def classify(
         self, triples: DataFrame, classes: Collection[str] | DataFrame | None = None
@@ -87,12 +91,12 @@ class ClassHierarchy:
         """The distinct instances of a class and its subclasses, in a column of the given name."""
         return self.classify(triples, [class_iri]).select("node").toDF(name).distinct()
 
-    @cached_property
-    def _ancestors(self) -> DataFrame:
+    def _ancestors(self, classes: DataFrame | None = None) -> DataFrame:
         """Each ``subclass`` with every term above it, as the four columns of an object."""
         # A literal parent travels as JSON, which is no node's text and so leads no further.
         parent = F.when(is_link(), F.col("o")).otherwise(F.to_json(object_term()))
-        paths, end = closure(self._axioms.select("s", parent)), F.col("target")
+        edges, end = self._axioms.select("s", parent), F.col("target")
+        paths = closure(edges) if classes is None else reachable(classes, edges, with_self=False)
         ancestor = F.when(end.startswith("{"), F.from_json(end, TERM_TYPE)).otherwise(node(end))
         return paths.select(F.col("source").alias("subclass"), *spread(ancestor))
 

@@ -1,8 +1,9 @@
 """Paths of any length through a table of directed edges, with cycles allowed.
 
 Edges that are measured to be few are broadcast, and the start nodes are spread over tasks that
-search them breadth-first. Any other edge table is walked with joins that double the length covered
-in every pass, so a chain of a million edges takes twenty passes.
+search them breadth-first. Any other edge table is walked with joins. Each pass extends only the
+paths that the last one found, and stores only what is new. If a few passes do not end the walk,
+ever longer jumps are added to the edges, so a long chain takes logarithmically many.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplemill.operators.graph import union_all
 from triplemill.operators.joins import join_on
 from triplemill.scratch import materialize, release
 from triplemill.session import ship_with_tasks
@@ -24,7 +26,7 @@ ship_with_tasks(__name__)
 
 MAX_BROADCAST_EDGES = 100_000
 
-_MAX_JUMPS_PER_EDGE = 16
+_PLAIN_PASSES = 4
 _EDGES_PER_SEARCH_TASK = 2_000
 _ROWS_PER_BATCH = 20_000
 _PATHS = pa.schema([("source", pa.string()), ("target", pa.string()), ("hops", pa.int32())])
@@ -39,13 +41,13 @@ def closure(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("source", "target").distinct()
     few = fetch_if_small(edges, MAX_BROADCAST_EDGES)
     if few is None:
-        return _close_by_doubling(edges)
+        return _walk(edges.withColumn("hops", F.lit(1)), edges)
     starts = edges.sparkSession.createDataFrame(pa.table({"source": few["source"].unique()}))
     return _search(starts, few, min_hops=1)
 
 
-def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """What each start node reaches by zero or more edges, in the form of ``closure``.
+def reachable(starts: DataFrame, edges: DataFrame, with_self: bool = True) -> DataFrame:
+    """What each start node reaches, in the form of ``closure``; ``with_self`` adds the empty path.
 
     Only paths from the start nodes are kept, so a long chain with one start gives as many rows as
     it has nodes and not the square of that.
@@ -53,62 +55,44 @@ def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
     starts = starts.toDF("source").distinct()
     edges = edges.toDF("source", "target").distinct()
     few = fetch_if_small(edges, MAX_BROADCAST_EDGES)
-    if few is None:
-        return _reach_by_doubling(starts, edges)
-    return _search(starts, few, min_hops=0)
-
-
-def _close_by_doubling(edges: DataFrame) -> DataFrame:
-    """A shortest path longer than ``span`` ends in one of exactly that length, which is known."""
-    span = 1
-    paths = materialize(edges.withColumn("hops", F.lit(1)))
-    while not (longest := paths.where(F.col("hops") == span)).isEmpty():
-        paths = _add_paths(paths, _follow(paths, longest), span)
-        span *= 2
+    if few is not None:
+        return _search(starts, few, min_hops=0 if with_self else 1)
+    if with_self:
+        return _walk(starts.selectExpr("source", "source AS target", "0 AS hops"), edges)
+    return _walk(join_on(edges, starts, "source", "left_semi").withColumn("hops", F.lit(1)), edges)
+
+
+def _walk(first: DataFrame, edges: DataFrame) -> DataFrame:
+    """Extend paths until a pass finds none that is new, or shorter than one found by a jump."""
+    jumps, found = [materialize(edges.withColumn("hops", F.lit(1)))], [materialize(first)]
+    while not found[-1].isEmpty():
+        if len(found) > _PLAIN_PASSES and not jumps[-1].isEmpty():
+            jumps.append(materialize(_doubled(jumps[-1])))
+        followed = _follow(found[-1], union_all(*jumps)).groupBy("source", "target")
+        shortest = followed.agg(F.min("hops").alias("hops"))
+        known = union_all(*found).toDF("start", "end", "length")
+        is_no_better = F.expr("source = start AND target = end AND length <= hops")
+        found.append(materialize(shortest.join(known, is_no_better, "left_anti")))
+
+    per_pair = union_all(*found).groupBy("source", "target")
+    paths = materialize(per_pair.agg(F.min("hops").alias("hops")))
+    for table in (*jumps, *found):
+        release(table)
     return paths
 
 
-def _reach_by_doubling(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Paths shorter than ``covered`` are known, and ``jumps`` are all walks of length ``span``.
-
-    The span doubles only while that keeps the jumps about as few as the edges. Through a hub it
-    would pair everything that leads in with everything that leads out.
-    """
-    covered = span = 1
-    paths = materialize(starts.selectExpr("source", "source AS target", "0 AS hops"))
-    jumps = materialize(edges)
-    affordable = _MAX_JUMPS_PER_EDGE * jumps.count()
-    while True:
-        frontier = paths.where(F.col("hops") >= covered - span)
-        paths = _add_paths(paths, _follow(frontier, jumps), span)
-        covered += span
-        if paths.where(F.col("hops") == covered - 1).isEmpty():
-            release(jumps)
-            return paths
-        if _count_two_step_walks(jumps) <= affordable:
-            jumps, shorter = materialize(_follow(jumps, jumps).distinct()), jumps
-            release(shorter)
-            span *= 2
-
-
 def _follow(paths: DataFrame, jumps: DataFrame) -> DataFrame:
-    onward = jumps.select("source", "target").toDF("via", "target")
-    return join_on(paths.withColumnRenamed("target", "via"), onward, "via").select(*paths.columns)
-
-
-def _add_paths(known: DataFrame, followed: DataFrame, span: int) -> DataFrame:
-    """Replace the stored paths by the shortest among them and those that went ``span`` further."""
-    longer = followed.withColumn("hops", F.col("hops") + span)
-    shortest = known.union(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-    stored = materialize(shortest)
-    release(known)
-    return stored
+    onward = jumps.toDF("via", "target", "more")
+    joined = join_on(paths.withColumnRenamed("target", "via"), onward, "via")
+    return joined.selectExpr("source", "target", "hops + more AS hops")
 
 
-def _count_two_step_walks(edges: DataFrame) -> float:
-    ends = edges.selectExpr("stack(2, source, 0D, 1D, target, 1D, 0D) AS (node, n_in, n_out)")
-    through = ends.groupBy("node").agg(F.expr("sum(n_in) * sum(n_out) AS walks"))
-    return through.agg(F.sum("walks")).first()[0] or 0
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Two jumps in a row, except across a node where that would pair many ways in with many out."""
+    ends = jumps.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (source, n_in, n_out)")
+    degrees = ends.groupBy("source").agg(F.expr("least(sum(n_in), sum(n_out)) AS narrowest"))
+    onward = join_on(jumps, degrees.where("narrowest = 1"), "source", "left_semi")
+    return _follow(jumps, onward).where("source != target").distinct()
 
 
 def _search(starts: DataFrame, edges: pa.Table, min_hops: int) -> DataFrame:
