@@ -21,8 +21,8 @@ from triplemill.functions.terms import (
 from triplemill.functions.text import look_up, non_empty
 from triplemill.operators.graph import union_all
 from triplemill.operators.lists import unroll_lists
-from triplemill.operators.patterns import attach, exists, fits, match, subjects
-from triplemill.operators.pivot import first_objects, language_cells, language_columns, pivot_cells
+from triplemill.operators.patterns import attach, fits, match
+from triplemill.operators.pivot import first_objects, language_column, language_columns, pivot_cells
 from triplemill.scratch import materialize
 from triplemill.vocabulary import LANGUAGES, OWL, RDF, RDFS, SKOS
 
@@ -91,27 +91,34 @@ class CatalogSettings:
 
 
 def class_catalog(graph: DataFrame, settings: CatalogSettings) -> DataFrame:
-    """One row per named OWL class, with all cells filled by a single grouped aggregation."""
-    is_wanted = F.col("s").startswith(settings.namespace) & ~is_blank("s")
-    local = graph.where(is_wanted)
-    texts, plain = settings.properties(_TEXT), settings.properties(_LINK)
-    classes = subjects(local, RDF.type, "s", object_is(Term(OWL.Class)))
-    cells = union_all(
-        classes,
-        language_cells(_with(local, texts), look_up("p", texts), settings.languages),
-        _cells(_with(local, plain), look_up("p", plain), display_text(object_term())),
-        _relation_cells(graph, local, settings.properties(_RELATION), settings.anonymous),
+    """One row per named OWL class. One scan finds the classes and all cells with a plain text."""
+    local = graph.where(F.col("s").startswith(settings.namespace) & ~is_blank("s"))
+    texts, plain, relations = (settings.properties(layout) for layout in (_TEXT, _LINK, _RELATION))
+    is_class = fits(p=RDF.type, o=Term(OWL.Class))
+    column = F.coalesce(
+        F.when(is_class, "is_class"),
+        language_column(look_up("p", texts), settings.languages),
+        look_up("p", plain),
+        _named_column(relations),
     )
-    table = exists(pivot_cells(cells, settings.columns()), classes)
-    return table.withColumnRenamed("s", "class_iri")
+    shown = display_text(object_term())
+    text = F.when(F.col("p").isin(*texts), non_empty(shown)).otherwise(shown)
+    is_shown = F.col("p").isin(*texts, *plain, *relations)
+    cells = _cells(local.where(is_class | is_shown), column, text)
+    if settings.anonymous:
+        cells = cells.union(_anonymous_cells(graph, local, relations))
+    table = pivot_cells(cells, ["is_class", *settings.columns()]).where("is_class != ''")
+    return table.drop("is_class").withColumnRenamed("s", "class_iri")
 
 
 def split_named_and_anonymous(
     graph: DataFrame, predicate: str, stem: str, anonymous: bool = True
 ) -> DataFrame:
     """Per subject, a property's named values and, if wanted, its described blank nodes."""
-    cells = _relation_cells(graph, graph, {predicate: stem}, anonymous)
-    cells = union_all(cells, subjects(graph, predicate, "s"))
+    stems = {predicate: stem}
+    cells = _cells(_with(graph, stems), _named_column(stems), display_text(object_term()))
+    if anonymous:
+        cells = cells.union(_anonymous_cells(graph, graph, stems))
     return pivot_cells(cells, _relation_columns(stem, anonymous))
 
 
@@ -161,17 +168,15 @@ def _relation_columns(stem: str, anonymous: bool) -> list[str]:
     return [f"{stem}_named", f"{stem}_anonymous"] if anonymous else [f"{stem}_named"]
 
 
-def _relation_cells(
-    graph: DataFrame, triples: DataFrame, stems: Mapping[str, str], anonymous: bool
-) -> DataFrame:
-    related, stem = _with(triples, stems), look_up("p", stems)
-    named = related.where(~kind_is(BNODE))
-    cells = _cells(named, F.concat(stem, F.lit("_named")), display_text(object_term()))
-    if not anonymous:
-        return cells
+def _named_column(stems: Mapping[str, str]) -> Column:
+    return F.when(~kind_is(BNODE), F.concat(look_up("p", stems), F.lit("_named")))
+
+
+def _anonymous_cells(graph: DataFrame, triples: DataFrame, stems: Mapping[str, str]) -> DataFrame:
     descriptions = describe_anonymous(graph, list(stems)).toDF("o", "description")
-    described = attach(match(related, kind_is(BNODE)), descriptions)
-    return cells.union(_cells(described, F.concat(stem, F.lit("_anonymous")), F.col("description")))
+    described = attach(match(_with(triples, stems), kind_is(BNODE)), descriptions)
+    column = F.concat(look_up("p", stems), F.lit("_anonymous"))
+    return _cells(described, column, F.col("description"))
 
 
 def _with(triples: DataFrame, stems: Mapping[str, str]) -> DataFrame:

@@ -95,29 +95,26 @@ class Updated:
         return statements(self.kept, self.added) if self.n_added else self.kept
 
 
-def net_changes(graph: DataFrame, update: Update) -> DataFrame:
-    """What an update really adds and removes, in the form of ``diff``, with a single shuffle."""
-    parts = {_HELD: _within(graph, update.scope), _INSERTED: update.insert}
-    if update.delete is not None:
-        parts[_DELETED] = update.delete
-    return _changes(parts)
-
-
 def new_triples(graph: DataFrame, update: Update) -> DataFrame:
     """The distinct triples that an update inserts and the graph lacks."""
-    return net_changes(graph, Update(update.insert, scope=update.scope)).select(*TRIPLE)
+    return _changes({_HELD: _within(graph, update.scope), _INSERTED: update.insert}).select(*TRIPLE)
 
 
-def apply_update(graph: DataFrame, update: Update) -> Updated:
-    """Run an update on a duplicate-free graph. Only the net changes are computed and stored."""
-    changes = materialize(net_changes(graph, update))
-    counts = count_changes(changes)
-    kept = graph
-    if counts[REMOVED]:
-        removed = changes.where(F.col("change") == REMOVED)
-        kept = _within(graph, update.scope).join(removed, list(TRIPLE), "left_anti")
+def apply_update(graph: DataFrame, update: Update, has_repeats: bool = False) -> Updated:
+    """Run an update on a graph. One shuffle of the triples in its scope settles all their fates.
+
+    An update that only inserts stores just what it adds. One that deletes stores its whole scope.
+    """
+    parts = {_HELD: _within(graph, update.scope), _INSERTED: update.insert}
+    if update.delete is None and not has_repeats:
+        kept, changes = graph, materialize(_changes(parts))
+    else:
+        fates = materialize(_fates(parts | {_DELETED: update.delete or graph.limit(0)}))
+        kept, changes = statements(fates.where(F.isnull("change"))), fates.dropna(subset="change")
         if update.scope is not None:
-            kept = statements(graph.where(~update.scope), kept)
+            outside = graph.where(~update.scope)
+            kept = statements(merge(outside) if has_repeats else outside, kept)
+    counts = count_changes(changes)
     return Updated(kept, changes, counts[ADDED], counts[REMOVED])
 
 
@@ -132,10 +129,14 @@ def _within(graph: DataFrame, scope: Column | None) -> DataFrame:
 
 
 def _changes(parts: dict[int, DataFrame]) -> DataFrame:
-    """Gather the roles that each triple plays in the parts, and keep the triples that change."""
+    return _fates(parts).dropna(subset="change")
+
+
+def _fates(parts: dict[int, DataFrame]) -> DataFrame:
+    """Gather the roles that each triple plays in the parts. Its ``change`` is null if it stays."""
     marked = (part.select(*TRIPLE, F.lit(role).alias("role")) for role, part in parts.items())
     roles = F.bit_or("role")
     is_added = roles.isin(_INSERTED, _INSERTED | _DELETED)
     change = F.when(is_added, ADDED).when(roles == _HELD | _DELETED, REMOVED)
-    judged = union_all(*marked).groupBy(*TRIPLE).agg(change.alias("change"))
-    return judged.dropna(subset="change").select("change", *TRIPLE)
+    judged = union_all(*marked).groupBy(*TRIPLE).agg(change.alias("change"), roles.alias("roles"))
+    return judged.where(F.col("roles") != _DELETED).select("change", *TRIPLE)

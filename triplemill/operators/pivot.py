@@ -50,18 +50,21 @@ def pivot_cells(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A row with a null ``column`` fills no cell but gives its subject a row.
     """
-    return cells.groupBy("s").pivot("column", list(columns)).agg(concat_distinct("text"))
+    named = cells.select("s", "column", F.when(F.isnotnull("column"), F.col("text")).alias("text"))
+    joined = named.groupBy("s", "column").agg(concat_distinct("text").alias("text"))
+    entry = F.when(F.isnotnull("column"), F.struct("column", "text"))
+    rows = joined.groupBy("s").agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+    return rows.selectExpr("s", *(f"coalesce(cells['{name}'], '') AS `{name}`" for name in columns))
 
 
 def language_columns(stem: str, languages: Sequence[str]) -> list[str]:
     return [f"{stem}_{language}" for language in (*languages, NO_LANGUAGE)]
 
 
-def language_cells(triples: DataFrame, stem: Column, languages: Sequence[str]) -> DataFrame:
-    """Cells for ``pivot_cells``: each trimmed, non-empty literal under the column of its tag."""
+def language_column(stem: Column, languages: Sequence[str]) -> Column:
+    """The column for a literal's tag, or null for another tag or for a node."""
     suffix = F.coalesce(non_empty("o_lang"), F.lit(NO_LANGUAGE))
-    column = F.when(lang_is(*languages, ""), F.concat(stem, F.lit("_"), suffix))
-    return triples.select("s", column.alias("column"), non_empty(strip("o")).alias("text"))
+    return F.when(lang_is(*languages, ""), F.concat(stem, F.lit("_"), suffix))
 
 
 def pivot_languages(
@@ -71,5 +74,6 @@ def pivot_languages(
 
     Tags must match exactly, so ``de-ch`` is not ``de``. A cell without texts is ``''``.
     """
-    cells = language_cells(graph.where(F.col("p") == predicate), F.lit(stem), languages)
+    column, text = language_column(F.lit(stem), languages), non_empty(strip("o"))
+    cells = graph.where(F.col("p") == predicate).withColumns({"column": column, "text": text})
     return pivot_cells(cells, language_columns(stem, languages))

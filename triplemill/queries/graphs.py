@@ -52,7 +52,7 @@ def graph_update(
 ) -> DataFrame:
     """The whole graph after products past their deadline are marked as expired."""
     data = Tables(spark, data_dir).triples(DATA)
-    updated = apply_update(merge(data), expire_products(data, today))
+    updated = apply_update(data, expire_products(data, today), has_repeats=True)
     kept = updated.kept.withColumn("is_new", F.lit(False))
     graph = kept.unionByName(updated.added.withColumn("is_new", F.lit(True)))
     counts = {"added": updated.n_added, "removed": updated.n_removed}

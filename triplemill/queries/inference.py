@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplemill.operators.graph import apply_update, merge, new_triples, union_all
+from triplemill.operators.graph import apply_update, new_triples, union_all
 from triplemill.operators.inference import (
     annotation_rule,
     inverse_rule,
@@ -57,7 +57,7 @@ def infer_retract(
 def rewrite_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The net changes of moving names and descriptions to RDFS; the new graph is stored."""
     triples = Tables(spark, data_dir).triples(DATA, MODEL)
-    updated = apply_update(merge(triples), annotation_rule(triples))
+    updated = apply_update(triples, annotation_rule(triples), has_repeats=True)
     counts = {"added": updated.n_added, "removed": updated.n_removed}
     store_table(updated.graph, or_scratch(spark, output), "triples", **counts)
     return updated.changes
