@@ -3,9 +3,12 @@
 A node's colour starts as a fingerprint of its own triples. Nodes that share a colour are told apart
 by the colours of their neighbours, pass by pass, until no colour splits (colour refinement). A node
 that is already unique keeps its colour, so an edit renames few nodes beyond those it touches.
+Along chains, each pass also looks twice as far as the last, so a long list takes few passes.
 
-Refinement cannot separate perfectly regular structures, such as one ring of six identical blank
-nodes and two rings of three. Trees, which nested brackets and lists produce, are always told apart.
+Refinement alone sees no difference between one ring of six identical nodes and two rings of three,
+so nodes that stay tied are also coloured by the whole structure that they form. That is exact for
+trees and plain rings. Look-alike nodes with further cross links may still differ in their wiring,
+and a comparison says so.
 """
 
 from __future__ import annotations
@@ -16,12 +19,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplemill.functions.terms import BLANK_PREFIX, BNODE, TRIPLE, is_blank, kind_is
+from triplemill.operators.components import connected_components
 from triplemill.operators.fingerprints import set_fingerprint
-from triplemill.operators.graph import ADDED, REMOVED, merge
+from triplemill.operators.graph import ADDED, REMOVED, merge, union_all
 from triplemill.operators.joins import join_on
+from triplemill.operators.patterns import attach, exists, join
 from triplemill.scratch import materialize, release
 
+UNCERTAIN = "uncertain"
+
 _COLOUR_DIGITS = 24
+_NODE = ["scope", "node"]
 
 
 def canonical_labels(graphs: DataFrame, by: str) -> DataFrame:
@@ -31,28 +39,33 @@ def canonical_labels(graphs: DataFrame, by: str) -> DataFrame:
     """
     graphs = graphs.select(F.col(by).alias("scope"), *TRIPLE)
     blank = materialize(graphs.where(_touches_blank()))
-    colours = _refine(blank, compared_within=["scope"])
-    twins = Window.partitionBy("scope", "colour").orderBy(F.length("node"), "node")
-    label = F.concat_ws("-", "colour", F.nullif(F.row_number().over(twins), F.lit(1)))
-    labels = materialize(colours.withColumn("colour", label))
-    renamed = _recolour(blank, labels).select(*graphs.columns)
+    colours, _ = _colour(blank, compared_within=["scope"])
+    renamed = _recolour(blank, materialize(_number_twins(colours))).select(*graphs.columns)
     return graphs.where(~_touches_blank()).union(renamed).withColumnRenamed("scope", by)
 
 
 def canonical_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """The real changes between two editions of a graph, however their blank nodes are labelled.
 
-    Blank nodes appear under their colours. ``n`` counts the triples that a row stands for, which
-    exceeds 1 only where indistinguishable blank nodes came or went.
+    Blank nodes appear under their colours. An edited node keeps one name in both editions if it is
+    the only one that changed in its place. ``n`` counts the triples that a row stands for, which
+    exceeds 1 only where indistinguishable blank nodes came or went. ``change`` is ``uncertain`` for
+    the cross links among look-alike nodes that seem equal but might be wired differently.
     """
     editions = merge(before).withColumn("scope", F.lit(-1))
     editions = materialize(editions.union(merge(after).withColumn("scope", F.lit(1))))
     blank = editions.where(_touches_blank())
-    recoloured = _recolour(blank, _refine(blank, compared_within=[])).select(*editions.columns)
-    comparable = editions.where(~_touches_blank()).union(recoloured)
-    balance = comparable.groupBy(*TRIPLE).agg(F.sum("scope").alias("gain")).where("gain != 0")
-    change = F.when(F.col("gain") > 0, ADDED).otherwise(REMOVED)
-    return balance.select(change.alias("change"), *TRIPLE, F.abs("gain").alias("n"))
+    colours, tangles = _colour(blank, compared_within=[])
+    recoloured = _recolour(blank, _pair_edited(blank, colours)).select(*editions.columns)
+    doubts = tangles.select(*TRIPLE, F.lit(1).alias("doubt"))
+    comparable = union_all(editions.where(~_touches_blank()), recoloured, doubts)
+
+    gain = F.sum("scope")
+    is_doubtful = (gain == 0) & (F.count("doubt") > 0)
+    change = F.when(gain > 0, ADDED).when(gain < 0, REMOVED).when(is_doubtful, UNCERTAIN)
+    n = F.when(gain != 0, F.abs(gain)).otherwise(F.count_if(F.col("scope") > 0))
+    judged = comparable.groupBy(*TRIPLE).agg(change.alias("change"), n.alias("n"))
+    return judged.dropna(subset="change").select("change", *TRIPLE, "n")
 
 
 def mask_blank_nodes(graph: DataFrame, label: Column) -> DataFrame:
@@ -70,8 +83,11 @@ def _touches_blank() -> Column:
     return is_blank("s") | kind_is(BNODE)
 
 
-def _refine(triples: DataFrame, compared_within: Sequence[str]) -> DataFrame:
-    """``scope, node, colour``. Scopes that are not kept apart split their colours in step."""
+def _colour(triples: DataFrame, compared_within: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``scope, node, colour``, and the recoloured links of tied nodes that form several cycles.
+
+    Scopes that are not kept apart split their colours in step.
+    """
     same_colour = [*compared_within, "colour"]
     uncoloured = triples.withColumns(
         {
@@ -81,20 +97,98 @@ def _refine(triples: DataFrame, compared_within: Sequence[str]) -> DataFrame:
             "o": F.when(kind_is(BNODE), BLANK_PREFIX).otherwise(F.col("o")),
         }
     )
-    colours = materialize(_fingerprints(uncoloured).toDF("scope", "node", "colour"))
-    while True:
-        refined = materialize(
-            colours.join(_fingerprints(_recolour(triples, colours)), ["scope", "node"])
-        )
-        splitting = materialize(_splitting(refined, same_colour))
-        if splitting.isEmpty():
-            return colours
-        colour = F.when(F.col("splits"), F.col("fingerprint")).otherwise(F.col("colour"))
-        superseded = (colours, refined, splitting)
-        marked = join_on(refined, splitting, same_colour, "left")
-        colours = materialize(marked.select("scope", "node", colour.alias("colour")))
-        for table in superseded:
-            release(table)
+    colours = materialize(_fingerprints(uncoloured).toDF(*_NODE, "colour"))
+    links = triples.where(is_blank("s") & kind_is(BNODE))
+    colours = _refine(triples, links, colours, same_colour)
+
+    ties = colours.groupBy("scope", "colour").count().where("count > 1").drop("count")
+    among_ties = exists(_recolour(links, colours), ties.toDF("scope", "s"))
+    among_ties = materialize(exists(among_ties, ties.toDF("scope", "o")))
+    if among_ties.isEmpty():
+        return colours, among_ties
+    ends = [F.concat_ws(" ", end, "scope") for end in ("subject", "object")]
+    components = connected_components(among_ties.select(*ends))
+    placed = materialize(join_on(among_ties.withColumn("node", ends[0]), components, "node"))
+    members = placed.select("scope", F.explode(F.array("subject", "object")), "component")
+    members = members.toDF(*_NODE, "component").distinct()
+    shapes = join(members, set_fingerprint(placed, ["component"], TRIPLE)).drop("component")
+    if split := _split(colours, shapes, same_colour):
+        colours = _refine(triples, links, split, same_colour)
+
+    dense = placed.groupBy("component", "size").count().where("count > size").select("component")
+    tangles = exists(placed, dense).selectExpr("scope", "subject s", "p", "object o", *TRIPLE[3:])
+    return colours, _recolour(tangles, colours)
+
+
+def _refine(
+    triples: DataFrame, links: DataFrame, colours: DataFrame, same_colour: Sequence[str]
+) -> DataFrame:
+    """Split colours until none splits. A jump links a node to one far up its chain of referrers."""
+    referrers = links.groupBy("scope", "o").agg(F.min("s").alias("s"), F.max("s").alias("last"))
+    jumps, seen = referrers.where("s = last").select("scope", "s", "o"), triples
+    while split := _split(colours, _fingerprints(_recolour(seen, colours)), same_colour):
+        halves = jumps.withColumnRenamed("o", "via"), jumps.withColumnRenamed("s", "via")
+        colours, jumps = split, materialize(join(*halves).select(*jumps.columns))
+        seen = union_all(triples, jumps.withColumn("o_kind", F.lit(BNODE)))
+    return colours
+
+
+def _split(
+    colours: DataFrame, fingerprints: DataFrame, same_colour: Sequence[str]
+) -> DataFrame | None:
+    """The stored colours replaced by finer ones, or ``None`` if the fingerprints split none."""
+    mixed = F.sha2(F.concat_ws(" ", "colour", "fingerprint"), 256)
+    joined = colours.join(fingerprints, _NODE, "left")
+    refined = materialize(joined.withColumn("fingerprint", mixed))
+    splitting, finer = materialize(_splitting(refined, same_colour)), None
+    if not splitting.isEmpty():
+        colour = F.when(F.col("splits"), _label()).otherwise(F.col("colour")).alias("colour")
+        finer = materialize(join_on(refined, splitting, same_colour, "left").select(*_NODE, colour))
+        release(colours)
+    release(refined)
+    release(splitting)
+    return finer
+
+
+def _number_twins(colours: DataFrame) -> DataFrame:
+    """Tell equal colours apart by a number. Twins may be many, so runs of labels count alone."""
+    run = F.expr("struct(length(node) AS size, left(node, length(node) - 3) AS start)")
+    nodes, in_run = colours.withColumn("run", run), ["scope", "colour", "run"]
+    through_run = F.sum("count").over(Window.partitionBy("scope", "colour").orderBy("run"))
+    runs = nodes.groupBy(in_run).count().withColumn("before", through_run - F.col("count"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy(in_run).orderBy("node"))
+    label = F.concat_ws("-", "colour", F.nullif(number, F.lit(1)))
+    return nodes.join(runs, in_run).select(*_NODE, label.alias("colour"))
+
+
+def _pair_edited(triples: DataFrame, colours: DataFrame) -> DataFrame:
+    """Give one colour to two nodes that lack a counterpart and are alone at the same address.
+
+    An address is the way down to a node from the nearest referrer that both editions have. Such
+    ways are joined end to end, so their length doubles in every pass.
+    """
+    lonely = colours.groupBy("colour").agg(F.expr("min(scope) = max(scope) AS is_lonely"))
+    edited = materialize(exists(colours, lonely.where("is_lonely")).select(*_NODE))
+    if edited.isEmpty():
+        return colours
+    links = exists(triples.where(kind_is(BNODE)), edited.toDF("scope", "o"))
+    links = attach(_recolour(links, colours), edited.selectExpr("scope", "node subject", "node up"))
+    way = F.struct(F.isnotnull("up"), F.expr("if(up IS NULL, s, '') || ' ' || p AS way"), "up")
+    firsts = links.groupBy("scope", F.col("object").alias("node")).agg(F.min(way).alias("first"))
+    ways = attach(edited, firsts).selectExpr(*_NODE, "coalesce(first.way, '') AS way", "first.up")
+
+    ways, n_open = materialize(ways), None
+    # Ways that run in a circle never end, so the passes stop when none has just ended.
+    while 0 < (still_open := ways.dropna(subset="up").count()) != n_open:
+        longer = join(ways.dropna(subset="up"), ways.toDF("scope", "up", "start", "further"))
+        longer = longer.selectExpr(*_NODE, "sha2(start || ' ' || way, 256)", "further")
+        ways, n_open = materialize(ways.where("up IS NULL").union(longer)), still_open
+
+    ended = ways.where("up IS NULL")
+    pairs = ended.groupBy("way").agg(F.expr("count(*) = 2 AND sum(scope) = 0 AS is_pair"))
+    paired = exists(ended, pairs.where("is_pair")).withColumn("fingerprint", F.sha2("way", 256))
+    renamed = attach(colours, paired).withColumn("colour", F.coalesce(_label(), "colour"))
+    return materialize(renamed.select(*_NODE, "colour"))
 
 
 def _splitting(refined: DataFrame, same_colour: Sequence[str]) -> DataFrame:
@@ -134,5 +228,8 @@ def _fingerprints(recoloured: DataFrame) -> DataFrame:
     )
     incident = recoloured.select("scope", ends.alias("node", "side"), *TRIPLE).dropna(subset="node")
     fingerprinted = set_fingerprint(incident, ["scope", "node"], ["side", *TRIPLE])
-    label = F.concat(F.lit(f"{BLANK_PREFIX}b"), F.left("fingerprint", F.lit(_COLOUR_DIGITS)))
-    return fingerprinted.withColumn("fingerprint", label)
+    return fingerprinted.withColumn("fingerprint", _label())
+
+
+def _label() -> Column:
+    return F.concat(F.lit(f"{BLANK_PREFIX}b"), F.left("fingerprint", F.lit(_COLOUR_DIGITS)))
