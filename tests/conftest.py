@@ -12,6 +12,7 @@ from tests.building import triples_of
 from triplemill.functions.terms import TRIPLE_SCHEMA
 from triplemill.session import build_session
 from triplemill.sizing import small_frame
+from triplemill.sources import files, pieces
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +54,17 @@ def graph(spark: SparkSession) -> Callable[[str], DataFrame]:
     return lambda turtle: small_frame(spark, triples_of(turtle), TRIPLE_SCHEMA)
 
 
+@pytest.fixture
+def cut_files(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
+    """From the call on, treats small files as large ones and reads them in blocks of a size."""
+
+    def shrink(block_bytes: int) -> None:
+        monkeypatch.setattr(pieces, "MAX_WHOLE_FILE_BYTES", 100)
+        monkeypatch.setattr(files, "BLOCK_BYTES", block_bytes)
+
+    return shrink
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for the length of one test."""

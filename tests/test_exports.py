@@ -17,7 +17,6 @@ from triplemill.plans import exports
 from triplemill.queries.tables import SCHEMAS
 from triplemill.register.exports import product_mapping
 from triplemill.sizing import small_frame
-from triplemill.sources import pieces
 from triplemill.sources.csv import read_csv, read_exports, write_csv
 from triplemill.sources.files import BYTE_ORDER_MARK, FileSet
 
@@ -70,9 +69,7 @@ def test_each_file_is_cleaned_by_its_own_header(spark, tmp_path, output):
     assert_rows(outcome.run.read_table("overlong_records"), [("1.csv", "9;X;;")])
 
 
-def test_a_large_export_is_split_even_inside_quoted_line_breaks(
-    spark, tmp_path, monkeypatch, settings
-):
+def test_a_large_export_is_split_even_inside_quoted_line_breaks(spark, tmp_path, cut_files):
     chance, text = random.Random(3), io.StringIO(newline="")
     cells = ["", "plain", "\N{HERB}", '"', 'a;"b"', "x\ny", '\n";\n\n\n\n\n"\r\n', ';""\n']
     writer = csv.writer(text, delimiter=";")
@@ -82,9 +79,7 @@ def test_a_large_export_is_split_even_inside_quoted_line_breaks(
         text.write(chance.choice(["", "", "\n", 'stray";1;2\n']))
     files = {"large.csv": BYTE_ORDER_MARK + text.getvalue() + "last;line", "small.csv": "c;a\n1;2"}
 
-    monkeypatch.setattr(pieces, "MAX_WHOLE_FILE_BYTES", 100)
-    monkeypatch.setattr(pieces, "LINES_PER_CHUNK", 2)
-    settings({"spark.sql.files.maxPartitionBytes": "1500"})
+    cut_files(9)
     columns = ["a", "b\nb", "c"]
     records, _ = read_exports(FileSet(spark, write_tree(tmp_path / "in", files)), columns)
     assert_rows(records, by_hand.clean(files, "*", columns))
@@ -92,8 +87,9 @@ def test_a_large_export_is_split_even_inside_quoted_line_breaks(
 
 def test_written_csv_reads_back_cell_for_cell(spark, tmp_path):
     cells = [None, "", " padded ", "a\r\nb", "a\rb", 'q"q', "back\\", "#first", "a,b", "NULL"]
-    rows = [(left, right) for left in cells for right in cells]
-    write_csv(small_frame(spark, rows, "a string, b string"), str(tmp_path / "csv"))
+    rows = [(left, right) for left in cells for right in (*cells, chr(0xFFFF))]
+    table = small_frame(spark, rows, "file_name string, b string")
+    assert_rows(write_csv(table, str(tmp_path / "csv")), rows)
     assert_rows(read_csv(spark, str(tmp_path / "csv")), rows)
 
 
@@ -108,6 +104,13 @@ def test_a_long_dictionary_recodes_like_a_short_one(spark):
     assert_rows(recoded, [("2", "1"), ("x", "2"), (None, "3")])
 
 
+def test_a_recode_table_may_be_as_large_as_data(spark):
+    columns = "'recode' rule_kind", "'code' field_name", "string(id) old_value", "hex(id) new_value"
+    rules = CleaningRules.from_table(spark.range(200_000).selectExpr(*columns))
+    table = small_frame(spark, [("199999",), ("200000",), (None,)], "code string")
+    assert_rows(cleaning.recode_values(table, rules.recodes), [("30D3F",), ("200000",), (None,)])
+
+
 def test_every_row_is_either_mapped_or_rejected_with_its_first_reason(spark):
     cases = [
         ((None, "A", None), "missing_id"),

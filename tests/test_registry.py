@@ -45,6 +45,9 @@ WELL_FORMED = [
     '<Parallelimport id="i1" admissionnumber="D-1/>" producingCountryPrimaryKey="1"/>',
     '<Product id=" padded"><ProductInformation><Ingredient/></ProductInformation></Product>',
     '<Product isSalePermission="TRUE"><ProductInformation/></Product>',
+    """<Product id="p2" NAME="wrong case"><ProductInformation><ingredient inPercent="1"/>
+    <INDICATION/><coder primaryKey="1"/><Ingredient inPercent="2"/></ProductInformation>
+    </Product>""",
 ]
 
 # Deliberately broken records, made up for these tests.

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tests.building import HEADER, full, write_tree
 from tests.comparing import assert_rows, rows_of
 from triplemill.functions.terms import TRIPLE_SCHEMA
+from triplemill.operators import canonical
 from triplemill.operators.canonical import canonical_diff, mask_blank_nodes
 from triplemill.plans import turtle
 from triplemill.plans.runs import JobFailed
 from triplemill.sizing import small_frame
-from triplemill.sources import pieces
 from triplemill.sources.files import FileSet
 from triplemill.sources.turtle_decoder import Decoder
 from triplemill.sources.turtle_reader import read_turtle
@@ -86,17 +86,13 @@ def hard_to_cut(seed, n_statements):
     return "\n".join(lines)
 
 
-def test_a_large_file_is_cut_into_pieces_without_changing_a_triple(
-    spark, tmp_path, monkeypatch, settings
-):
+def test_a_large_file_is_cut_into_pieces_without_changing_a_triple(spark, tmp_path, cut_files):
     broken = hard_to_cut(2, 40) + "\nx:a x:b 'open .\n" + hard_to_cut(3, 40) + " x:late"
     tree = {"large.ttl": hard_to_cut(1, 120), "broken.ttl": broken, "small.ttl": "<n:a> a <n:b> ."}
     folder = write_tree(tmp_path / "in", tree)
     whole = read_turtle(FileSet(spark, folder))
 
-    monkeypatch.setattr(pieces, "MAX_WHOLE_FILE_BYTES", 100)
-    monkeypatch.setattr(pieces, "LINES_PER_CHUNK", 3)
-    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    cut_files(30)
     cut = read_turtle(FileSet(spark, folder))
 
     assert cut.decoded.select("offset").distinct().count() > 100
@@ -205,6 +201,24 @@ def test_formatting_writes_blank_nodes_and_short_lists_in_place(tmp_path, format
     )
 
 
+def test_formatting_nests_at_any_length_and_depth(graph, tmp_path, formatted):
+    tree = {
+        "long.ttl": f":a :p ({' 1' * 200} ) .",
+        "deep.ttl": f":a {':p [ ' * 12}:v {'9' * 30_000}{' ]' * 12} .",
+        "odd.ttl": """
+            :a :p (() (1 [ :v 2 ]) []), _:broken, _:tail, [ rdf:first 0; rdf:rest _:tail ] .
+            _:broken rdf:first 1; rdf:rest (2); :v 3 . _:tail rdf:first 4; rdf:rest () .
+            _:own rdf:first [ :in _:own ]; rdf:rest ([ :v 5 ]) .
+        """,
+    }
+    _, texts = formatted(write_tree(tmp_path / "in", {n: HEADER + t for n, t in tree.items()}))
+    bodies = {name: text.partition("\n\n")[2] for name, text in texts.items()}
+    for name in ("long.ttl", "deep.ttl"):
+        assert bodies[name].split() == tree[name].split()
+    assert max(map(len, bodies["long.ttl"].splitlines())) <= 100
+    assert canonical_diff(graph(tree["odd.ttl"]), graph(bodies["odd.ttl"])).isEmpty()
+
+
 def test_masking_counts_the_triples_that_differ_only_in_their_blank_nodes(graph):
     masked = mask_blank_nodes(graph(':a :p [], [], "_:text" .'), F.lit("_:"))
     assert_rows(masked.select("o", "n"), [("_:", 2), ("_:text", 1)])
@@ -228,3 +242,38 @@ def test_real_changes_are_found_and_stay_local(graph):
 def test_swapping_the_leaves_of_two_deep_structures_is_a_change(graph):
     text = ":a :p [ :q [ :q [ :q [ :v {} ] ] ] ] . :b :p [ :q [ :q [ :q [ :v {} ] ] ] ] ."
     assert not canonical_diff(graph(text.format(1, 2)), graph(text.format(2, 1))).isEmpty()
+
+
+def test_editing_one_value_of_a_blank_node_gives_two_rows(graph):
+    text = ":a :p [ :k 1; :share [ :v {}; :unit :g; :w 3; :x 4 ] ], [ :k 2; :share [ :v 7 ] ] ."
+    changes = canonical_diff(graph(text.format(5)), graph(text.format(6)))
+    assert_rows(changes.select("change", "o"), [("removed", "5"), ("added", "6")])
+    assert changes.select("s").distinct().count() == 1
+
+
+def test_one_edit_in_a_long_list_of_equal_items_takes_few_passes(graph, monkeypatch):
+    passes, split = [], canonical._split
+    monkeypatch.setattr(canonical, "_split", lambda *tables: passes.append(1) or split(*tables))
+    before, after = (graph(f":a :p ({' 1' * 120} {item} {' 1' * 79}) .") for item in (1, 2))
+    changes = canonical_diff(before, after)
+    assert_rows(changes.select("change", "o"), [("removed", "1"), ("added", "2")])
+    assert len(passes) <= 10
+
+
+def rings(*sizes):
+    links = ((ring, n, (n + 1) % size) for ring, size in enumerate(sizes) for n in range(size))
+    return "".join(f"_:r{ring}n{a} :next _:r{ring}n{b} . " for ring, a, b in links)
+
+
+def test_one_ring_is_not_two_rings_of_half_the_size(graph):
+    changes = canonical_diff(graph(rings(6, 4)), graph(rings(4, 3, 3)))
+    assert_rows(changes.select("change", "n"), [("removed", 6), ("added", 6)])
+
+
+def test_cross_links_that_refinement_cannot_compare_are_flagged(graph):
+    def chords(step):
+        links = (f"_:r0n{n} :see _:r0n{(n + step) % 7} . " for n in range(7))
+        return graph(rings(7) + "".join(links))
+
+    changes = canonical_diff(chords(2), chords(3)).select("change", "p", "n")
+    assert_rows(changes, [("uncertain", full(":next"), 7), ("uncertain", full(":see"), 7)])

@@ -14,23 +14,12 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
-    def scheme(self) -> str:
-        return self._hadoop.getUri().getScheme()
-
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._hadoop.isDirectory(self._path(path))
-
     def size_in_bytes(self, path: str) -> int:
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
-    def absolute(self, path: str) -> str:
-        """The path from the root of the file system, without scheme and host."""
-        return self._hadoop.makeQualified(self._path(path)).toUri().getPath()
-
     def qualified(self, path: str) -> str:
         """The path with its scheme and host, which means the same on every machine."""
         return self._hadoop.makeQualified(self._path(path)).toString()
@@ -79,6 +68,6 @@ class TemporaryFolder:
         self._hadoop.mkdirs(self._folder)
         self._hadoop.deleteOnExit(self._folder)
 
-    def remove(self, entry: str = "") -> None:
-        """Remove the folder now, or just one entry of it."""
+    def remove(self, entry: str) -> None:
+        """Remove one entry of the folder now."""
         self._hadoop.delete(self._folder.suffix(f"/{entry}"), True)

@@ -1,4 +1,4 @@
-"""Cleaning flat, all-text tables by configuration. No step shuffles the table."""
+"""Cleaning flat, all-text tables by configuration. Only a huge recode table needs a shuffle."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.functions.text import look_up, strip
-from triplemill.sizing import broadcast_if_small, fetch_configuration, small_frame
+from triplemill.scratch import materialize
+from triplemill.sizing import broadcast_if_small, fetch_configuration, fetch_if_small, small_frame
 
 # The spellings of a missing value that spreadsheet and database exports commonly use.
 MISSING_TOKENS = (
@@ -21,6 +22,11 @@ MISSING_TOKENS = (
 # A map literal is searched from end to end for every cell, so longer dictionaries are joined.
 MAX_INLINE_RECODES = 64
 
+_RECODES_SCHEMA = "field_name string, old_value string, new_value string"
+
+Recodes = Mapping[str, Mapping[str, str | None]] | DataFrame
+"""Old and new values by column, or a table of any size of ``field_name, old_value, new_value``."""
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -28,23 +34,22 @@ class CleaningRules:
 
     missing_tokens: Collection[str] = MISSING_TOKENS
     renames: Mapping[str, str] = field(default_factory=dict)
-    recodes: Mapping[str, Mapping[str, str | None]] = field(default_factory=dict)
+    recodes: Recodes = field(default_factory=dict)
 
     @classmethod
     def from_table(cls, rules: DataFrame) -> CleaningRules:
         """Read rules of ``rule_kind, field_name, old_value, new_value``; skip incomplete ones."""
-        columns = ("rule_kind", "field_name", "old_value", "new_value")
-        complete = rules.select(*columns).dropna(subset="old_value")
-        rows = [tuple(row.values()) for row in fetch_configuration(complete, "The rule table")]
-        tokens, renames, recodes = [], {}, defaultdict(dict)
-        for kind, column, old, new in sorted(rows, key=str):
+        complete = rules.dropna(subset="old_value")
+        layout = complete.where("rule_kind IN ('missing', 'rename')")
+        layout = layout.select("rule_kind", "old_value", "new_value")
+        rows = [tuple(row.values()) for row in fetch_configuration(layout, "The rule table")]
+        tokens, renames = [], {}
+        for kind, old, new in sorted(rows, key=str):
             if kind == "missing":
                 tokens.append(old)
-            elif kind == "rename" and new is not None:
+            elif new is not None:
                 renames.setdefault(old, new)
-            elif kind == "recode" and column is not None:
-                recodes[column].setdefault(old, new)
-        return cls(tuple(tokens), renames, dict(recodes))
+        return cls(tuple(tokens), renames, complete.where("rule_kind = 'recode'"))
 
 
 def mark_missing(table: DataFrame, tokens: Collection[str], columns: Sequence[str]) -> DataFrame:
@@ -61,12 +66,26 @@ def rename_columns(table: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     return table.toDF(*(renames.get(name, name) for name in table.columns))
 
 
-def recode_values(table: DataFrame, recodes: Mapping[str, Mapping[str, str | None]]) -> DataFrame:
+def recode_values(table: DataFrame, recodes: Recodes) -> DataFrame:
     """Replace values once per cell. Unmapped values, null targets and absent columns are left."""
-    for name, dictionary in recodes.items():
-        pairs = {old: new for old, new in dictionary.items() if new is not None}
-        if name in table.columns and pairs:
-            table = _recode(table, name, pairs)
+    if not isinstance(recodes, DataFrame):
+        rows = ((name, *pair) for name, pairs in recodes.items() for pair in pairs.items())
+        recodes = small_frame(table.sparkSession, rows, _RECODES_SCHEMA)
+    usable = recodes.where(F.col("field_name").isin(table.columns) & F.isnotnull("new_value"))
+    usable = usable.groupBy("field_name", "old_value").agg(F.min("new_value"))
+
+    if (few := fetch_if_small(usable, MAX_INLINE_RECODES)) is not None:
+        by_column = defaultdict(dict)
+        for name, old, new in zip(*few.to_pydict().values(), strict=True):
+            by_column[name][old] = new
+        cells = {name: look_up(_cell(name), pairs) for name, pairs in by_column.items()}
+        return table.withColumns({name: F.coalesce(cells[name], _cell(name)) for name in cells})
+
+    stored = materialize(usable.toDF("name", "_old", "_new"))
+    for (name,) in sorted(stored.select("name").distinct().collect()):
+        pairs = broadcast_if_small(stored.where(F.col("name") == name).drop("name"))
+        matched = table.join(pairs, _cell(name) == F.col("_old"), "left")
+        table = matched.withColumn(name, F.coalesce("_new", _cell(name))).drop("_old", "_new")
     return table
 
 
@@ -94,15 +113,6 @@ def profile_columns(table: DataFrame, by: str, columns: Sequence[str]) -> DataFr
     )
 
 
-def _recode(table: DataFrame, name: str, pairs: Mapping[str, str]) -> DataFrame:
-    cell = _cell(name)
-    if len(pairs) <= MAX_INLINE_RECODES:
-        return table.withColumn(name, F.coalesce(look_up(cell, pairs), cell))
-    dictionary = small_frame(table.sparkSession, pairs.items(), "_old string, _new string")
-    matched = table.join(broadcast_if_small(dictionary), cell == F.col("_old"), "left")
-    return matched.withColumn(name, F.coalesce("_new", cell)).drop("_old", "_new")
-
-
 def _cell(name: str) -> Column:
     """A column by its exact name, which in an export may hold dots or backticks."""
     return F.col(f"`{name.replace('`', '``')}`")

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 
 from triplemill.operators.catalog import CatalogSettings, class_catalog
 from triplemill.plans.runs import Outcome, new_run
-from triplemill.scratch import materialize
-from triplemill.sources.csv import read_csv, write_csv
+from triplemill.scratch import materialize, scratch_scope
+from triplemill.sources.csv import write_csv
 
 
+@scratch_scope()
 def export_catalog(ontology: DataFrame, settings: CatalogSettings, output: str) -> Outcome:
     """Write the catalogue under ``catalog``, sorted by class, and return it as read back."""
     spark = ontology.sparkSession
     catalog = materialize(class_catalog(ontology, settings))
     with new_run(spark, output, "export_catalog") as run:
-        write_csv(catalog.orderBy("class_iri"), run.path("catalog"))
+        written = write_csv(catalog.orderBy("class_iri"), run.path("catalog"))
         run.notes["n_classes"] = catalog.count()
-    return Outcome(read_csv(spark, run.path("catalog"), catalog.columns), run)
+    return Outcome(written, run)

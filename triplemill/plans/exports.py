@@ -21,6 +21,7 @@ from triplemill.register.exports import (
     product_mapping,
     typed_properties,
 )
+from triplemill.scratch import scratch_scope
 from triplemill.sizing import fetch_configuration
 from triplemill.sources.csv import audit_widths, read_csv, read_exports, write_csv
 from triplemill.sources.files import FileSet
@@ -28,6 +29,7 @@ from triplemill.sources.turtle_writer import write_turtle
 from triplemill.vocabulary import REGISTER, Vocabulary
 
 
+@scratch_scope()
 def audit_landing(spark: SparkSession, folder: str, output: str) -> Outcome:
     """Check that every ``.csv`` file arrived with content. A folder without any passes."""
     listing = FileSet(spark, folder, "*.csv").listing()
@@ -39,6 +41,7 @@ def audit_landing(spark: SparkSession, folder: str, output: str) -> Outcome:
     return Outcome(files.selectExpr("*", *verdict), run)
 
 
+@scratch_scope()
 def audit_line_widths(
     spark: SparkSession, folder: str, output: str, expected: Mapping[str, int] = EXPECTED_WIDTHS
 ) -> Outcome:
@@ -51,6 +54,7 @@ def audit_line_widths(
     return Outcome(lines, run)
 
 
+@scratch_scope()
 def clean_files(
     files: FileSet,
     rules: CleaningRules,
@@ -68,11 +72,11 @@ def clean_files(
     cleaned = recode_values(marked, rules.recodes)
     with new_run(files.spark, output, "clean_files") as run:
         quarantine(run, "overlong_records", overlong)
-        write_csv(cleaned, run.path("cleaned"))
+        written = write_csv(cleaned, run.path("cleaned"))
         run.notes["n_records"] = accepted.count()
         if preview:
             run.notes["preview"] = preview_rows(cleaned, preview)
-    return Outcome(read_csv(files.spark, run.path("cleaned"), cleaned.columns), run)
+    return Outcome(written, run)
 
 
 def clean_product_exports(
@@ -91,6 +95,7 @@ def convert_code_exports(
     return clean_files(files, rules, output, list(CODE_COLUMNS.values()), preview=10)
 
 
+@scratch_scope()
 def map_products(
     spark: SparkSession, cleaned: DataFrame | str, output: str, vocabulary: Vocabulary = REGISTER
 ) -> Outcome:

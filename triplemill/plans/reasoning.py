@@ -21,6 +21,7 @@ from triplemill.operators.maintenance import (
 from triplemill.operators.rules import Rule, apply_rules
 from triplemill.plans.runs import JobFailed, Outcome, new_run
 from triplemill.plans.turtle import TURTLE_FILES, load_strictly
+from triplemill.scratch import scratch_scope
 from triplemill.sources.files import FileSet
 from triplemill.sources.merge_table import MergeTable
 from triplemill.sources.turtle_writer import write_turtle
@@ -66,6 +67,7 @@ def close_graph(triples: DataFrame, output: str) -> Outcome:
     return Outcome(entailed, run)
 
 
+@scratch_scope()
 def store_reasoned_graph(sourced: DataFrame, store: str) -> Outcome:
     """Store a graph with its inverse links and inherited types so that files can be withdrawn.
 
@@ -76,6 +78,7 @@ def store_reasoned_graph(sourced: DataFrame, store: str) -> Outcome:
     return Outcome(merge(support), run)
 
 
+@scratch_scope()
 def withdraw_files(spark: SparkSession, store: str, withdrawn: Column) -> Outcome:
     """Take the files that meet a condition on ``source_file`` out of a stored reasoned graph.
 

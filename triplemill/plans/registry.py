@@ -10,11 +10,13 @@ from triplemill.plans.runs import Outcome, new_run, quarantine
 from triplemill.register import xml_tables
 from triplemill.register.xml_graph import register_graph
 from triplemill.register.xml_tables import ParsedRegister
+from triplemill.scratch import scratch_scope
 from triplemill.sizing import small_frame
 from triplemill.sources.turtle_writer import write_turtle_by
 from triplemill.vocabulary import REGISTER, Vocabulary
 
 
+@scratch_scope()
 def derive_table(
     register: ParsedRegister, derive: Callable[[DataFrame], DataFrame], name: str, output: str
 ) -> Outcome:
@@ -25,6 +27,7 @@ def derive_table(
     return Outcome(table, run)
 
 
+@scratch_scope()
 def flatten_register(register: ParsedRegister, code_entries: DataFrame, output: str) -> Outcome:
     """Store the register's four flat tables. The result lists their sizes."""
     spark, records = code_entries.sparkSession, register.records
@@ -41,6 +44,7 @@ def flatten_register(register: ParsedRegister, code_entries: DataFrame, output:
     return Outcome(small_frame(spark, sizes.items(), "table_name string, n_rows bigint"), run)
 
 
+@scratch_scope()
 def convert_register(
     register: ParsedRegister,
     code_entries: DataFrame,

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.functions.terms import TRIPLE
-from triplemill.operators.canonical import canonical_diff
+from triplemill.operators.canonical import UNCERTAIN, canonical_diff
 from triplemill.operators.graph import count_changes, merge
 from triplemill.plans.runs import JobFailed, Outcome, new_run, quarantine
-from triplemill.scratch import materialize
+from triplemill.scratch import materialize, scratch_scope
 from triplemill.sources.files import FileSet
 from triplemill.sources.turtle_reader import TurtleLoad, read_turtle, syntax_errors
 from triplemill.sources.turtle_writer import write_canonical_files, write_turtle
@@ -19,6 +19,7 @@ from triplemill.vocabulary import REGISTER, Vocabulary
 TURTLE_FILES = "*.ttl"
 
 
+@scratch_scope()
 def audit_syntax(spark: SparkSession, folder: str, output: str, recursive: bool = True) -> Outcome:
     """Check every ``.ttl`` file of a folder, carrying on after errors. No files is a pass."""
     files = FileSet(spark, folder, TURTLE_FILES, recursive)
@@ -30,6 +31,7 @@ def audit_syntax(spark: SparkSession, folder: str, output: str, recursive: bool
     return Outcome(report.withColumn("all_ok", F.lit(n_invalid == 0)), run)
 
 
+@scratch_scope()
 def ingest_turtle(spark: SparkSession, folder: str, output: str, strict: bool = False) -> Outcome:
     """Load a tree of ``.ttl`` files into ``triples``, each with the first file that states it.
 
@@ -67,6 +69,7 @@ def read_export(run: Version) -> TurtleLoad:
     return load_strictly(FileSet(run.spark, run.path("turtle"), TURTLE_FILES), shared_labels=True)
 
 
+@scratch_scope()
 def format_folder(
     spark: SparkSession, folder: str, output: str, vocabulary: Vocabulary = REGISTER
 ) -> Outcome:
@@ -83,25 +86,28 @@ def format_folder(
     checked = _each_file(files, load.errors).join(sizes, "file_path", "left").fillna(0)
     with new_run(spark, output, "format_folder") as run:
         report = run.write_table("files", checked)
-        names = [row.file_path for row in report.where("ok").select("file_path").collect()]
-        target = run.path("formatted")
+        names, target = report.where("ok").select("file_path"), run.path("formatted")
         write_canonical_files(graphs, "file_path", names, target, vocabulary.prefixes)
-        n_invalid = report.count() - len(names)
-        run.notes.update(n_formatted=len(names), n_invalid_files=n_invalid, ok=n_invalid == 0)
+        n_valid, n_invalid = report.agg(F.count_if("ok"), F.count("error")).first()
+        run.notes.update(n_formatted=n_valid, n_invalid_files=n_invalid, ok=n_invalid == 0)
     return Outcome(report, run)
 
 
+@scratch_scope()
 def compare_editions(before: TurtleLoad, after: TurtleLoad, output: str) -> Outcome:
     """List the real ``changes`` between two Turtle editions, whatever their blank nodes are called.
 
     The triples of an invalid file would all look added or removed. Such files are listed in
-    ``invalid_files`` and make the verdict negative.
+    ``invalid_files`` and make the verdict negative. Links among look-alike blank nodes that could
+    not be proved unchanged are listed in ``uncertain_links``.
     """
     errors = before.errors.withColumn("edition", F.lit("before"))
     errors = errors.union(after.errors.withColumn("edition", F.lit("after")))
     with new_run(errors.sparkSession, output, "compare_editions") as run:
         n_invalid = quarantine(run, "invalid_files", errors)
-        changes = run.write_table("changes", canonical_diff(before.statements, after.statements))
+        compared = materialize(canonical_diff(before.statements, after.statements))
+        quarantine(run, "uncertain_links", compared.where(F.col("change") == UNCERTAIN))
+        changes = run.write_table("changes", compared.where(F.col("change") != UNCERTAIN))
         run.notes.update(count_changes(changes), ok=n_invalid == 0)
     return Outcome(changes, run)
 

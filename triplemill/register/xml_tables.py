@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from triplemill.functions.text import full_match, non_empty
 from triplemill.functions.xsd import calendar_date
-from triplemill.operators.graph import union_all
 from triplemill.register.code_lists import code_labels
-from triplemill.scratch import materialize
 from triplemill.sizing import broadcast_if_small
-from triplemill.sources.xml import parse_xml, read_xml
+from triplemill.sources.files import FileSet
+from triplemill.sources.xml import parse_xml, read_records
 
 RECORD_ELEMENTS = ("Product", "Parallelimport")
 
@@ -78,8 +77,8 @@ class ParsedRegister:
     In the records, the children of ``ProductInformation`` are array columns of their own.
     """
 
-    def __init__(self, parsed: DataFrame) -> None:
-        stored, is_sound = materialize(parsed), F.isnull("malformed")
+    def __init__(self, stored: DataFrame) -> None:
+        is_sound = F.isnull("malformed")
         parts = [
             f"flatten(array_compact(ProductInformation.{name})) AS {name}"
             for name in (*PRODUCT_CODES, "Ingredient", "Indication")
@@ -95,9 +94,14 @@ class ParsedRegister:
 
     @classmethod
     def from_files(cls, spark: SparkSession, path: str) -> ParsedRegister:
-        """Read XML documents that hold many records. Their numbers are unique within this run."""
-        kinds = (read_xml(spark, path, name, RECORD_SCHEMA) for name in RECORD_ELEMENTS)
-        return cls(union_all(*kinds).withColumn("record_no", F.monotonically_increasing_id()))
+        """Read ``.xml`` documents that hold many records.
+
+        A record's number is a hash of its file name and its position there, so the names that are
+        made from it repeat between runs, whatever other files come or go.
+        """
+        records = read_records(FileSet(spark, path, "*.xml"), RECORD_ELEMENTS)
+        number = F.shiftrightunsigned(F.xxhash64("file_name", "position"), 1).alias("record_no")
+        return cls(parse_xml(records.select(number, "xml_text"), "xml_text", RECORD_SCHEMA))
 
 
 def children(records: DataFrame, element: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,13 @@ from triplemill.functions.text import constant, full_match, look_up
 from triplemill.scratch import materialize
 from triplemill.session import ship_with_tasks
 from triplemill.sizing import fetch_configuration
-from triplemill.sources.files import FileSet, number_lines
+from triplemill.sources.files import FileSet, glob_pattern, number_lines
 from triplemill.sources.pieces import RecordSyntax, read_pieces
 
 ship_with_tasks(__name__)
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
-# Spark reads a quoted empty cell as null unless null has a spelling that no cell holds.
-_NONCHARACTER = chr(0xFFFF)
-
 
 def read_exports(
     files: FileSet,
@@ -39,31 +37,7 @@ def read_exports(
 
     Without ``columns``, all columns that any header names are read.
     """
-    syntax = _syntax(separator)
-    record = f'(?:{syntax.token}|")++'
-    records = F.regexp_extract_all(F.concat("preamble", "text"), F.lit(record), 0)
-    pieces = read_pieces(files, syntax).select("file_name", records.alias("records"))
-    header = F.transform(
-        _cells(F.get("records", 0), separator),
-        lambda name: F.coalesce(look_up(name, renames or {}), name),
-    )
-    pieces = pieces.withColumn("header", header)
-    if columns is None:
-        columns = _all_columns(pieces)
-
-    wanted = constant(list(columns), "array<string>")
-    places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
-    layouts = pieces.select(
-        "file_name", "records", F.size("header").alias("width"), places.alias("places")
-    )
-    # For a plain explode, Spark would split the text twice more just to test for emptiness.
-    rows = layouts.select("*", F.posexplode_outer("records").alias("i", "raw")).drop("records")
-    rows = rows.where("i > 0").withColumn("cells", _cells(F.col("raw"), separator))
-    picked = rows.selectExpr(
-        "file_name",
-        *(f"get(cells, places[{index}])" for index in range(len(columns))),
-        "IF(size(cells) > width, raw, NULL)",
-    )
+    picked, columns = _read_records(files, columns, renames or {}, separator, _unquoted)
     stored = materialize(picked.toDF("file_name", *columns, "overlong_record"))
     accepted = stored.where(F.isnull("overlong_record")).drop("overlong_record")
     return accepted, stored.select("file_name", "overlong_record").dropna()
@@ -77,10 +51,7 @@ def audit_widths(files: FileSet, expected: Mapping[str, int], separator: str = "
     """
     base_name = F.substring_index("file_name", "/", -1)
     width = F.coalesce(
-        *(
-            F.when(full_match(base_name, ".*".join(map(re.escape, pattern.split("*")))), fields)
-            for pattern, fields in expected.items()
-        )
+        *(F.when(full_match(base_name, glob_pattern(glob)), n) for glob, n in expected.items())
     )
     n_fields = F.length("line_text") - F.length(F.replace("line_text", F.lit(separator))) + 1
     widths = materialize(files.lines().withColumn("n_fields", n_fields).drop("line_text"))
@@ -88,20 +59,68 @@ def audit_widths(files: FileSet, expected: Mapping[str, int], separator: str = "
     return wrong.select("file_name", "line_no", "n_fields", width.alias("expected_fields"))
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Write comma-separated UTF-8 with a header. Padding, line breaks and empty texts survive."""
-    table.write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+def write_csv(table: DataFrame, path: str) -> DataFrame:
+    """Write comma-separated UTF-8 with a header, and return a scan of it, all as text.
+
+    Padding, line breaks and empty texts survive. Each task writes a file, and one reads it back.
+    """
+    dialect = {"header": True, "escape": '"'}
+    table.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect)
+    schema = ", ".join(f"c{index} string" for index in range(len(table.columns)))
+    # Spark reads a quoted empty cell as null unless null has a spelling that no cell holds.
+    reader = table.sparkSession.read.options(multiLine=True, nullValue=uuid4().hex, **dialect)
+    return reader.csv(path, schema=schema).toDF(*table.columns)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read what ``write_csv`` writes, all as text. Without ``columns``, the header names them."""
-    reader = spark.read.options(header=True, escape='"', multiLine=True, nullValue=_NONCHARACTER)
+    """Read a comma-separated file of any size, or a folder of them, all as text.
+
+    An empty cell is null unless it is quoted. Without ``columns``, the headers name them.
+    """
+
+    def value(cell: Column) -> Column:
+        return F.when(cell != "", _unquoted(cell))
+
+    files = FileSet(spark, path, "*.csv", required=True)
+    picked, columns = _read_records(files, columns, {}, ",", value)
+    return picked.drop("file_name", "overlong_record").toDF(*columns)
+
+
+def _read_records(
+    files: FileSet,
+    columns: Sequence[str] | None,
+    renames: Mapping[str, str],
+    separator: str,
+    value: Callable[[Column], Column],
+) -> tuple[DataFrame, Sequence[str]]:
+    """Rows of ``file_name``, a cell per column and ``overlong_record``, and the column names."""
+    syntax = _syntax(separator)
+    record = f'(?:{syntax.token}|")++'
+    records = F.regexp_extract_all(F.concat("preamble", "text"), F.lit(record), 0)
+    pieces = read_pieces(files, syntax).select("file_name", records.alias("records"))
+    header = F.transform(
+        F.transform(_cells(F.get("records", 0), separator), _unquoted),
+        lambda name: F.coalesce(look_up(name, renames), name),
+    )
+    pieces = pieces.withColumn("header", header)
     if columns is None:
-        return reader.csv(path, enforceSchema=False)
-    schema = ", ".join(f"c{index} string" for index in range(len(columns)))
-    return reader.csv(path, schema=schema).toDF(*columns)
+        columns = _all_columns(pieces)
+
+    wanted = constant(list(columns), "array<string>")
+    places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
+    layouts = pieces.select(
+        "file_name", "records", F.size("header").alias("width"), places.alias("places")
+    )
+    # For a plain explode, Spark would split the text twice more just to test for emptiness.
+    rows = layouts.select("*", F.posexplode_outer("records").alias("i", "raw")).drop("records")
+    cells = F.transform(_cells(F.col("raw"), separator), value)
+    rows = rows.where("i > 0").withColumn("cells", cells)
+    picked = rows.selectExpr(
+        "file_name",
+        *(f"get(cells, places[{index}]) AS c{index}" for index in range(len(columns))),
+        "IF(size(cells) > width, raw, NULL) AS overlong_record",
+    )
+    return picked, columns
 
 
 def _syntax(separator: str) -> RecordSyntax:
@@ -111,9 +130,10 @@ def _syntax(separator: str) -> RecordSyntax:
     header = rf"\A[\r\n]*+(?:{token})*+\r?\n"
     return RecordSyntax(
         quotes=('"',),
+        closing=r'(?<!")(?:"")*+"',
         token=token,
         end=r"\r?\n",
-        declared=lambda text: F.regexp_extract(text, header, 0),
+        declared=lambda: F.regexp_extract("text", header, 0),
         accumulate=lambda earlier, first_record: earlier or first_record,
     )
 
@@ -128,8 +148,7 @@ def _cells(record: Column, separator: str) -> Column:
     mark = re.escape(separator)
     cell = rf"((?:{_QUOTED})?+[^{mark}]*+){mark}"
     raw = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(cell), 1)
-    has_quotes = record.contains('"')
-    return F.when(has_quotes, F.transform(raw, _unquoted)).otherwise(F.split(record, mark))
+    return F.when(record.contains('"'), raw).otherwise(F.split(record, mark))
 
 
 def _unquoted(cell: Column) -> Column:

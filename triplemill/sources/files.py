@@ -1,29 +1,51 @@
-"""Folders of text files as DataFrames: their listing, their lines and their whole contents."""
+"""Folders of text files as DataFrames: their listing, their lines and their whole contents.
+
+Spark's own readers skip every name that starts with ``_`` or ``.``, and fail on one with a colon.
+An audit must see each file, so here tasks list the folders and read the files themselves. The
+listing is a stored table, and never passes through one machine.
+"""
 
 from __future__ import annotations
 
+import codecs
 import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplemill.filesystem import FileSystem
+from triplemill.functions.text import full_match
+from triplemill.scratch import materialize
+from triplemill.session import ship_with_tasks
 from triplemill.sizing import small_frame
+from triplemill.sources.task_files import COMPRESSED, list_folder, open_file_system, read_blocks
+
+ship_with_tasks(__name__)
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BLOCK_BYTES = 2 << 20
 
+_TASK_BYTES = 32 << 20
+_ENTRIES_PER_BATCH = 10_000
+_ENTRIES = "location string, size_bytes bigint"
 _GLOB_PART = re.compile(r"/[^/]*[*?\[{].*", re.DOTALL)
+_GLOB_SIGNS = {"*": "[^/]*", "?": "[^/]", "{": "(?:", "}": ")"}
+# Hadoop keeps the checksums of a local file beside it, under this name.
+_CHECKSUM_FILE = r".*/\.[^/]+\.crc"
 
 
 class FileSet:
-    """The files under some folders, files or globs whose names match a glob ``pattern``.
+    """Some files, named or matched by a glob, and those in some folders that match ``pattern``.
 
     Files are known by a ``file_name`` relative to the deepest folder that holds all the given
-    paths, so names and anything derived from them do not depend on where the tree is mounted. As
-    everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
+    paths, so names and anything derived from them do not depend on where the tree is mounted.
+    A path or glob that finds nothing is an error. If ``required``, so is a folder with no match.
     """
 
     def __init__(
@@ -32,69 +54,87 @@ class FileSet:
         paths: str | Sequence[str],
         pattern: str = "*",
         recursive: bool = True,
+        required: bool = False,
     ) -> None:
         self.spark = spark
-        self._paths = [paths] if isinstance(paths, str) else list(paths)
-        self._pattern = pattern
-        self._recursive = recursive
-        root = posixpath.commonpath([_enclosing_folder(spark, path) for path in self._paths])
-        self._root_length = len(root.rstrip("/")) + 1
-        try:
-            self._files = self._reader().format("binaryFile").load(self._paths)
-        except AnalysisException as error:
-            raise FileNotFoundError(error.getMessage()) from error
+        paths = [paths] if isinstance(paths, str) else list(paths)
+        named = [FileSystem(spark, path).qualified(path) for path in paths]
+        starts = [_start_of(location) for location in named]
+        folders = [start if size is None else posixpath.dirname(start) for start, size in starts]
+        root = "/".join(posixpath.commonprefix([folder.split("/") for folder in folders]))
+        name = F.substr("location", F.lit(len(root.rstrip("/")) + 2))
+
+        inside = f"(?:{'(?:/.*)?' if recursive else ''}/{glob_pattern(pattern)})?"
+        is_selected = [
+            full_match("location", (re.escape if at == start else glob_pattern)(at) + inside)
+            for at, (start, _) in zip(named, starts, strict=True)
+        ]
+        found = _list_files(spark, starts).withColumn("selected_by", F.array(*is_selected))
+        self._files = materialize(
+            found.where(F.array_contains("selected_by", True)).withColumn("file_name", name)
+        )
+        hits = (F.count_if(F.col("selected_by")[number]) for number in range(len(paths)))
+        largest, total, *counts = self._files.agg(
+            F.max(_unpacked_bytes()), F.sum("size_bytes"), *hits
+        ).first()
+        self.largest_bytes, self.total_bytes = largest or 0, total or 0
+        for at, (start, _), count in zip(named, starts, counts, strict=True):
+            if not count and (required or at != start):
+                raise FileNotFoundError(f"No file of {at} matches {pattern}")
 
     def listing(self) -> DataFrame:
-        """``file_name, size_bytes`` of every file, even the empty ones that no scan returns."""
-        uris = small_frame(self.spark, [(uri,) for uri in self._files.inputFiles()], "uri string")
-        sizes = self._named(self._files, "_metadata.file_path", "length")
-        sized = self._named(uris, "uri").join(sizes, "file_name", "left")
-        return sized.selectExpr("file_name", "coalesce(length, 0) AS size_bytes")
-
-    def sizes(self) -> tuple[int, int]:
-        """The bytes of the largest file and of all files."""
-        largest, total = self._files.agg(F.max("length"), F.sum("length")).first()
-        return largest or 0, total or 0
+        """``file_name, size_bytes`` of every file, even the empty ones that have no text."""
+        return self._files.select("file_name", "size_bytes")
 
     def contents(self, max_bytes: int) -> DataFrame:
         """``file_name, text`` of the non-empty files up to a size, without a byte-order mark."""
-        text = F.col("content").cast("string")
-        bare = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-        small = self._files.where(F.col("length") <= max_bytes)
-        return self._named(small, "_metadata.file_path", bare.alias("text"))
+        small = self._files.where(_unpacked_bytes().between(1, max_bytes))
+        return self._read(small.withColumn("start", F.lit(0)), max_bytes, b"\n").drop("block")
 
-    def lines(self, separator: str | None = None, above_bytes: int = 0) -> DataFrame:
-        """``file_name, block, sequence, line_text`` of the files above a size, read in blocks.
+    def blocks(self, end: bytes, above_bytes: int) -> DataFrame:
+        """``file_name, block, text`` of the files above a size, cut after bytes like ``end``."""
+        return self._read(self._ranges(above_bytes), BLOCK_BYTES, end)
 
-        Lines end at LF, CRLF or CR unless a separator is given. ``sequence`` counts up by one
-        within a block from an arbitrary start; ``number_lines`` makes line numbers of it.
+    def lines(self) -> DataFrame:
+        """``file_name, block, sequence, line_text`` for the lines, which end at LF, CRLF or CR.
+
+        ``sequence`` counts within a block; ``number_lines`` makes line numbers of it.
         """
-        scan = self._reader().text(self._paths, lineSep=separator)
-        return self._named(
-            scan.where(F.col("_metadata.file_size") > above_bytes),
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("sequence"),
-            F.col("value").alias("line_text"),
-        )
+        lines = self._read(self._ranges(0), BLOCK_BYTES, rb"\n|\r(?!\n)", by_line=True)
+        return lines.withColumnRenamed("text", "line_text")
+
+    def _ranges(self, above_bytes: int) -> DataFrame:
+        last = F.when(_is_compressed(), 0).otherwise(F.greatest("size_bytes", F.lit(1)) - 1)
+        starts = F.explode(F.sequence(F.lit(0), last, F.lit(BLOCK_BYTES)))
+        return self._files.where(_unpacked_bytes() > above_bytes).withColumn("start", starts)
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self._pattern)
+    def _read(self, ranges: DataFrame, size: int, end: bytes, by_line: bool = False) -> DataFrame:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_as_lines if by_line else _as_rows)(_blocks_in(batches, size, end))
 
-    def _named(self, scan: DataFrame, uri: str, *columns: Column | str) -> DataFrame:
-        encoded = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        name = F.substr(path, F.lit(self._root_length + 1))
-        if not self._recursive:
-            scan = scan.where(~name.contains("/"))
-        return scan.select(name.alias("file_name"), *columns)
+        cores = self.spark.sparkContext.defaultParallelism
+        n_tasks = max(min(cores, (self.total_bytes >> 18) + 1), self.total_bytes // _TASK_BYTES)
+        spread = ranges.select("file_name", "location", "start").repartition(n_tasks)
+        schema = f"file_name string, block bigint, {'sequence bigint, ' * by_line}text binary"
+        return spread.mapInArrow(read, schema).withColumn("text", F.col("text").cast("string"))
+
+
+def glob_pattern(glob: str) -> str:
+    """The regular expression for a glob with ``*``, ``?``, ``[a-z]`` and ``{one,other}``."""
+
+    def translate(part: re.Match) -> str:
+        if part[1]:
+            return part[1].replace("[!", "[^")
+        return "|" if part[2] else _GLOB_SIGNS.get(part[0], re.escape(part[0][-1]))
+
+    return re.sub(r"(?s)(\[[^\]]+\])|(,(?=[^{]*\}))|\\?.", translate, glob)
 
 
 def number_lines(lines: DataFrame, wanted: Column) -> DataFrame:
     """The wanted rows, with ``line_no`` from 1 in each file in place of ``block`` and ``sequence``.
 
-    ``lines`` must be a stored table, so that its numbers stay put, with a row for every line. Only
-    the wanted rows and one count per block are shuffled.
+    ``lines`` is read twice, and needs a row for every line. Only the wanted rows and one count per
+    block are shuffled.
     """
     blocks = lines.groupBy("file_name", "block").agg(
         F.min("sequence").alias("first"), F.count("*").alias("n")
@@ -109,9 +149,57 @@ def number_lines(lines: DataFrame, wanted: Column) -> DataFrame:
     )
 
 
-def _enclosing_folder(spark: SparkSession, path: str) -> str:
-    files = FileSystem(spark, path)
-    absolute = files.absolute(path)
-    if _GLOB_PART.search(absolute):
-        return _GLOB_PART.sub("", absolute) or "/"
-    return absolute if files.is_folder(path) else posixpath.dirname(absolute)
+def _is_compressed() -> Column:
+    return F.col("location").rlike(COMPRESSED) & (F.col("size_bytes") > 0)
+
+
+def _unpacked_bytes() -> Column:
+    """A file's size. A compressed file may unpack to any size, and so counts as huge."""
+    return F.when(_is_compressed(), 1 << 62).otherwise(F.col("size_bytes"))
+
+
+def _start_of(location: str) -> tuple[str, int | None]:
+    """The file or folder at a location, or else the folder above its first wildcard."""
+    for start in (location, _GLOB_PART.sub("", location)):
+        system, path = open_file_system(start)
+        if (entry := system.get_file_info(path)).type != fs.FileType.NotFound:
+            return start, entry.size
+    raise FileNotFoundError(f"{location} does not exist")
+
+
+def _list_files(spark: SparkSession, starts: Sequence[tuple[str, int | None]]) -> DataFrame:
+    """``location, size_bytes`` at and below the starts. Their subfolders are listed in parallel."""
+    entries = small_frame(spark, starts, _ENTRIES)
+    entries = entries.mapInArrow(partial(_open_folders, recursive=False), _ENTRIES)
+    entries = entries.hint("rebalance").mapInArrow(partial(_open_folders, recursive=True), _ENTRIES)
+    files = entries.where(F.isnotnull("size_bytes") & ~full_match("location", _CHECKSUM_FILE))
+    return files.distinct() if len(starts) > 1 else files
+
+
+def _open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.drop_null()
+        for folder in batch["location"].filter(batch["size_bytes"].is_null()).to_pylist():
+            for entries in batched(list_folder(folder, recursive), _ENTRIES_PER_BATCH):
+                yield pa.record_batch(list(zip(*entries, strict=True)), schema=batch.schema)
+
+
+def _blocks_in(
+    batches: Iterator[pa.RecordBatch], size: int, end: bytes
+) -> Iterator[tuple[str, int, bytes]]:
+    for batch in batches:
+        for name, location, start in zip(*batch.to_pydict().values(), strict=True):
+            for block, data in read_blocks(location, start, size, end):
+                yield name, block, data if block else data.removeprefix(codecs.BOM_UTF8)
+
+
+def _as_rows(blocks: Iterator[tuple[str, int, bytes]]) -> Iterator[pa.RecordBatch]:
+    for name, block, data in blocks:
+        yield pa.record_batch({"file_name": [name], "block": [block], "text": [data]})
+
+
+def _as_lines(blocks: Iterator[tuple[str, int, bytes]]) -> Iterator[pa.RecordBatch]:
+    for name, block, data in blocks:
+        if lines := data.splitlines():
+            key = {"file_name": pa.repeat(name, len(lines)), "block": pa.repeat(block, len(lines))}
+            yield pa.record_batch(key | {"sequence": range(len(lines)), "text": lines})

@@ -1,13 +1,14 @@
 """Reading files whose records may span lines, without giving any task a whole large file.
 
-Spark cannot split CSV or Turtle, because a line break may lie inside quotes and only the start of
-the file can tell. Here every chunk of lines is examined for each quote that could be open at its
+Spark cannot split CSV, Turtle or XML, because a record's end may lie inside quotes and only the
+start of the file can tell. Here every chunk is examined for each quote that could be open at its
 start. A pass over those few bytes per chunk then settles which one really is, and the chunks are
 re-cut at record boundaries (after Ge, Li, Eilebrecht, Chandramouli and Kossmann, SIGMOD 2019).
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -25,95 +26,126 @@ ship_with_tasks(__name__)
 # A file is cut if it would keep its task busy for long after the others, within these limits.
 MIN_CUT_FILE_BYTES = 16 << 20
 MAX_WHOLE_FILE_BYTES = 64 << 20
-LINES_PER_CHUNK = 5_000
 
-_CHUNK = ["file_name", "offset"]
+_BLOCK, _CHUNK = ["file_name", "block"], ["file_name", "offset"]
 
 
 @dataclass(frozen=True)
 class RecordSyntax:
     """What it takes to cut a format into self-contained pieces.
 
-    ``quotes`` are the marks that may enclose line breaks. The regular expression ``token`` matches
-    any stretch of a record in which those quotes are closed, and ``end`` matches a record's end.
-    ``declared`` extracts from a piece what later pieces depend on, such as a header, and
-    ``accumulate`` folds that into the preamble they get.
+    ``quotes`` are the marks that may enclose a ``chunk_end``. Of the patterns, ``closing`` finds
+    any mark that could close a quote. ``token`` matches any stretch of a record in which those
+    quotes are closed, and ``end`` matches a record's end. ``declared`` extracts from a piece what
+    later pieces depend on, such as a header, and ``accumulate`` folds that into their preamble.
+
+    ``outline`` is for formats whose records may be huge. It gives the ``nesting`` that a chunk adds
+    and whether it ``may_pause`` at its end. A record is also cut there, if nothing is nested.
     """
 
     quotes: tuple[str, ...]
+    closing: str
     token: str
     end: str
-    declared: Callable[[Column], Column]
-    accumulate: Callable[[str, Any], str]
+    declared: Callable[[], Column] | None = None
+    accumulate: Callable[[str, Any], str] | None = None
+    outline: Callable[[Column], Column] | None = None
+    chunk_end: bytes = b"\n"
 
 
 def read_pieces(files: FileSet, syntax: RecordSyntax) -> DataFrame:
-    """``file_name, offset, first_line, preamble, text`` for runs of whole records.
+    """``file_name, offset, first_line, preamble, text, pauses`` for runs of records.
 
-    A small file is one piece. ``offset`` is where the piece starts, in characters from 0.
+    A small file is one piece. ``offset`` is where the piece starts, in characters from 0. Records
+    are whole, except that the last of a piece that ``pauses`` goes on in the next.
     """
-    largest, total = files.sizes()
-    fair_share = total // files.spark.sparkContext.defaultParallelism
+    fair_share = files.total_bytes // files.spark.sparkContext.defaultParallelism
     limit = min(max(2 * fair_share, MIN_CUT_FILE_BYTES), MAX_WHOLE_FILE_BYTES)
     whole = files.contents(limit).selectExpr(
-        "file_name", "0L AS offset", "1L AS first_line", "'' AS preamble", "text"
+        "file_name", "0L AS offset", "1L AS first_line", "'' AS preamble", "text", "false AS pauses"
     )
-    if largest <= limit:
+    if files.largest_bytes <= limit:
         return whole
-    chunks = materialize(_chunks(files.lines("\n", above_bytes=limit), syntax))
-    pieces = materialize(_cut_at_records(chunks, syntax))
-    release(chunks)
-    declarations = pieces.select(*_CHUNK, syntax.declared(F.col("text")))
-    preambles = _carry(declarations, syntax.accumulate, "preamble")
+    chunks = materialize(_examine(files.blocks(syntax.chunk_end, above_bytes=limit), syntax))
+    places = _place(chunks, syntax)
+    cuts = _choose_cuts(chunks, places, syntax)
+    pieces = materialize(_cut(chunks, cuts))
+    for table in (chunks, places, cuts):
+        release(table)
+    if syntax.declared is None:
+        return whole.unionByName(pieces.withColumn("preamble", F.lit("")))
+    preambles = _carry(pieces.select(*_CHUNK, syntax.declared()), syntax.accumulate, "preamble")
     return whole.unionByName(pieces.join(preambles, _CHUNK))
 
 
-def _chunks(lines: DataFrame, syntax: RecordSyntax) -> DataFrame:
-    """Runs of lines, each with the quote that it leaves open for every quote open before it."""
-    in_order = F.sort_array(F.collect_list(F.struct("sequence", "line_text")))["line_text"]
-    run = F.expr(f"sequence div {LINES_PER_CHUNK}").alias("run")
-    chunks = lines.groupBy("file_name", "block", run).agg(
-        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"),
-        F.count("*").alias("n_lines"),
-    )
-    left_open = rf"\A(?:{syntax.token}|{syntax.end})*+({'|'.join(syntax.quotes)})?"
+def _examine(chunks: DataFrame, syntax: RecordSyntax) -> DataFrame:
+    """Add each chunk's size, and the quote that it leaves open for every quote open before it."""
+    left_open = rf"\A(?:{syntax.token}|{syntax.end})*+({'|'.join(map(re.escape, syntax.quotes))})?"
     outcomes = [
         F.regexp_extract(F.concat(F.lit(quote), "text"), left_open, 1)
         for quote in ("", *syntax.quotes)
     ]
-    return chunks.withColumns({"n_characters": F.length("text"), "outcomes": F.array(*outcomes)})
-
-
-def _cut_at_records(chunks: DataFrame, syntax: RecordSyntax) -> DataFrame:
-    """Hand the text up to each chunk's first record end to the piece before it."""
-    in_file = Window.partitionBy("file_name").orderBy("block", "run")
-    places = chunks.drop("text").withColumns(
+    return chunks.withColumns(
         {
-            "offset": F.sum("n_characters").over(in_file) - F.col("n_characters"),
-            "first_line": F.sum("n_lines").over(in_file) - F.col("n_lines") + 1,
+            "n_characters": F.length("text"),
+            "n_lines": F.regexp_count("text", F.lit("\n")),
+            "outcomes": F.array(*outcomes),
+            "closes": F.col("text").rlike(syntax.closing),
         }
     )
+
+
+def _place(chunks: DataFrame, syntax: RecordSyntax) -> DataFrame:
+    """A stored table of each chunk's ``offset``, ``first_line`` and already open ``quote``."""
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    places = chunks.select(
+        *_BLOCK,
+        "outcomes",
+        (F.sum("n_characters").over(in_file) - F.col("n_characters")).alias("offset"),
+        (F.sum("n_lines").over(in_file) - F.col("n_lines") + 1).alias("first_line"),
+        F.bool_or("closes").over(in_file.orderBy(F.desc("block"))).alias("will_close"),
+    )
     states = ("", *syntax.quotes)
     open_quotes = _carry(
         places.select(*_CHUNK, "outcomes"), lambda quote, after: after[states.index(quote)], "quote"
     )
-    places = places.drop("outcomes", "n_lines", "n_characters")
-    places = materialize(places.join(open_quotes, _CHUNK))
-
-    first_record = rf"\A(?:{syntax.token})*+(?:{syntax.end})"
-    through_end = F.length(F.regexp_substr(F.concat("quote", "text"), F.lit(first_record)))
-    cut = F.when(F.col("offset") == 0, 0).otherwise(through_end - F.length("quote"))
-    halves = (
-        chunks.join(places, ["file_name", "block", "run"])
-        .withColumn("cut", cut)
-        .withColumn("head", F.coalesce(F.left("text", "cut"), "text"))
+    # A quote that nothing closes must not swallow the rest of the file.
+    quote = F.expr("if(will_close, quote, '')")
+    settled = places.join(open_quotes, _CHUNK).withColumn("quote", quote)
+    stored = materialize(settled.drop("outcomes", "will_close"))
+    release(open_quotes)
+    return stored
+
+
+def _choose_cuts(chunks: DataFrame, places: DataFrame, syntax: RecordSyntax) -> DataFrame:
+    """A stored table of where a piece starts in each chunk, if anywhere, and which ran into it."""
+    resumed, first_record = F.concat("quote", "text"), rf"\A(?:{syntax.token})*+(?:{syntax.end})"
+    record_end = F.length(F.regexp_substr(resumed, F.lit(first_record))) - F.length("quote")
+    flat = F.expr("struct(0 AS nesting, false AS may_pause)")
+    outline = syntax.outline(resumed) if syntax.outline else flat
+    examined = chunks.join(places, _BLOCK).select(
+        *places.columns, record_end.alias("record_end"), outline.alias("outline")
     )
+
+    in_file = Window.partitionBy("file_name").orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    owner = F.max(F.when(F.isnotnull("cut"), F.col("offset"))).over(earlier)
-    part = F.struct("offset", "head")
-    heads = halves.select("file_name", owner.alias("owner"), part.alias("part"))
-    tails = heads.groupBy("file_name", F.col("owner").alias("offset")).agg(
-        F.array_join(F.sort_array(F.collect_list("part"))["head"], "").alias("tail")
+    is_flat = F.sum("outline.nesting").over(earlier) == 0
+    may_resume = is_flat & F.lag("outline.may_pause").over(in_file)
+    cut = F.when((F.col("offset") == 0) | F.col("resumes"), 0).otherwise(F.col("record_end"))
+    return materialize(
+        examined.withColumn("resumes", F.isnull("record_end") & may_resume)
+        .withColumn("cut", cut)
+        .withColumn("owner", F.max(F.when(F.isnotnull("cut"), F.col("offset"))).over(earlier))
+        .drop("outline")
+    )
+
+
+def _cut(chunks: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Hand the text before each chunk's cut to the piece that ran into it."""
+    halves = chunks.join(cuts, _BLOCK).withColumn("head", F.coalesce(F.left("text", "cut"), "text"))
+    parts = F.sort_array(F.collect_list(F.struct("block", "head")))
+    tails = halves.groupBy("file_name", F.col("owner").alias("offset")).agg(
+        F.array_join(parts["head"], "").alias("tail"), F.bool_or("resumes").alias("pauses")
     )
     return (
         halves.dropna(subset="cut")
@@ -123,6 +155,7 @@ def _cut_at_records(chunks: DataFrame, syntax: RecordSyntax) -> DataFrame:
             F.expr("offset + cut").alias("offset"),
             (F.col("first_line") + F.regexp_count("head", F.lit("\n"))).alias("first_line"),
             F.concat_ws("", F.expr("substr(text, cut + 1)"), "tail").alias("text"),
+            F.coalesce("pauses", F.lit(False)).alias("pauses"),
         )
     )
 

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import io
+import posixpath
+import re
+from collections.abc import Iterable, Iterator
+from itertools import count
+from uuid import uuid4
+
+import pyarrow as pa
 from pyarrow import fs
 
 from triplemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+COMPRESSED = r"\.(?:gz|bz2|lz4|zst)$"
+
+_SEARCH_BYTES = 1 << 16
+
 
 def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system that holds a path written as Hadoop writes it, and the path in it."""
@@ -19,3 +31,50 @@ def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
     authority, _, path = rest.removeprefix("//").partition("/")
     system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
     return system, f"{root.rstrip('/')}/{path}"
+
+
+def list_folder(location: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+    """The location and size of everything in a folder, whatever its name. A folder has no size."""
+    system, path = open_file_system(location)
+    for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
+        if entry.type != fs.FileType.NotFound:
+            yield posixpath.join(location, posixpath.relpath(entry.path, path)), entry.size
+
+
+def read_blocks(location: str, start: int, size: int, end: bytes) -> Iterator[tuple[int, bytes]]:
+    """The lines that begin in a range of a file, as a block with a number that orders it.
+
+    ``end`` is a pattern for the last byte of a line. A compressed file cannot be entered in the
+    middle, so all its blocks are read in turn.
+    """
+    system, path = open_file_system(location)
+    if re.search(COMPRESSED, path):
+        with io.BufferedReader(system.open_input_stream(path)) as stream:
+            yield from zip(count(), iter(lambda: stream.read(size) + stream.readline(), b""))
+        return
+    with system.open_input_file(path) as file:
+        stop = min(start + size, file.size())
+        first = _line_start(file, start, stop, re.compile(end)) if start else 0
+        if first < stop:
+            last = _line_start(file, stop, file.size(), re.compile(end))
+            yield start, file.read_at(last - first, first)
+
+
+def write_file(location: str, texts: Iterable[str]) -> None:
+    """Write a file that appears whole or not at all, however often its task is attempted."""
+    system, path = open_file_system(location)
+    system.create_dir(posixpath.dirname(path))
+    pending = f"{path}.{uuid4().hex}.pending"
+    with system.open_output_stream(pending, buffer_size=1 << 20) as stream:
+        for text in texts:
+            stream.write(text.encode())
+    system.move(pending, path)
+
+
+def _line_start(file: pa.NativeFile, place: int, limit: int, end: re.Pattern[bytes]) -> int:
+    """The first start of a line at or after a place, or ``limit`` if none lies before that."""
+    for offset in range(place - 1, limit, _SEARCH_BYTES):
+        found = end.search(file.read_at(_SEARCH_BYTES + 1, offset))
+        if found and found.end() <= _SEARCH_BYTES:
+            return min(offset + found.end(), limit)
+    return limit

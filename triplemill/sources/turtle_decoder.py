@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from typing import NoReturn
 
 from triplemill.functions.terms import BLANK_PREFIX, BNODE, IRI, LITERAL
@@ -26,7 +26,11 @@ ship_with_tasks(__name__)
 
 Object = tuple[str, str, str, str]
 
+# The reading of one level of nesting. It yields the level inside it, and is sent that one's node.
+Level = Generator["Level | None", Object, Object | None]
+
 _RDF, _XSD = RDF.iri, XSD.iri
+_NIL = (_RDF + "nil", IRI, "", "")
 _PLX = r"%[0-9A-Fa-f]{2}|\\[_~.\-!$&'()*+,;=/?#@%]"
 _PN_LOCAL = rf"(?:[0-9_:{PN_CHARS_BASE}]|{_PLX})(?:\.*+(?:[:{PN_CHARS}]++|{_PLX}))*+"
 _STRING = "|".join(
@@ -78,7 +82,7 @@ class Decoder:
         return self
 
     def step_through(self, text: str, first_line: int = 1) -> Iterator[None]:
-        """Decode a text and pause after each statement, so that ``triples`` can be drained."""
+        """Decode a text and pause often, even inside statements, so that ``triples`` can drain."""
         self._first_line = first_line
         self._tokens = _TOKEN.finditer(text)
         self._text = ""
@@ -87,8 +91,7 @@ class Decoder:
             if _starts_directive(self._kind, self._text):
                 self._directive()
             else:
-                self._statement()
-                yield
+                yield from _run_levels(self._statement())
 
     def _advance(self) -> str:
         """Move to the next token and return the text of the one just left."""
@@ -123,21 +126,24 @@ class Decoder:
         if keyword.startswith("@"):
             self._expect(".")
 
-    def _statement(self) -> None:
+    def _statement(self) -> Level:
         if self._kind not in ("name", "iri", "label") and self._text not in ("[", "("):
             self._fail("a subject")
-        is_bracketed, n_before = self._text == "[", len(self.triples)
-        subject = self._object()[0]
-        if not (is_bracketed and len(self.triples) > n_before and self._text == "."):
-            self._properties(subject)
+        stands_alone = self._text == "[" and not _is_closed_at_once(self._match)
+        subject = (self._plain_object() or (yield self._nested_object()))[0]
+        if not (stands_alone and self._text == "."):
+            yield from self._properties(subject)
         self._expect(".")
 
-    def _properties(self, subject: str) -> None:
+    def _properties(self, subject: str) -> Level:
         while True:
             predicate = _RDF + "type" if self._accept("a") else self._iri("a predicate")
-            self.triples.append((subject, predicate, *self._object()))
-            while self._accept(","):
-                self.triples.append((subject, predicate, *self._object()))
+            while True:
+                value = self._plain_object() or (yield self._nested_object())
+                self.triples.append((subject, predicate, *value))
+                if not self._accept(","):
+                    break
+                yield None
             if self._text != ";":
                 return
             while self._accept(";"):
@@ -145,7 +151,7 @@ class Decoder:
             if self._text in (".", "]"):
                 return
 
-    def _object(self) -> Object:
+    def _plain_object(self) -> Object | None:
         kind = self._kind
         if kind == "string":
             return self._literal()
@@ -153,25 +159,26 @@ class Decoder:
             return self._name_node(self._advance().removeprefix(BLANK_PREFIX)), BNODE, "", ""
         if kind in ("integer", "decimal", "double", "boolean"):
             return self._advance(), LITERAL, _XSD + kind, ""
-        if self._text == "[":
-            node = self._name_node(self._match.start(kind))
-            self._advance()
+        return None if self._text in ("[", "(") else (self._iri("an object"), IRI, "", "")
+
+    def _nested_object(self) -> Level:
+        """A node in square brackets or a list, named after the place of its opening bracket."""
+        node = cell = self._name_node(self._match.start(self._kind)), BNODE, "", ""
+        if self._advance() == "[":
             if self._text != "]":
-                self._properties(node)
+                yield from self._properties(node[0])
             self._expect("]")
-            return node, BNODE, "", ""
-        if self._accept("("):
-            return self._collection()
-        return self._iri("an object"), IRI, "", ""
-
-    def _collection(self) -> Object:
-        cells = []
-        while not self._accept(")"):
-            cells.append((self._name_node(self._match.start(self._kind)) + "c", BNODE, "", ""))
-            self.triples.append((cells[-1][0], _RDF + "first", *self._object()))
-        cells.append((_RDF + "nil", IRI, "", ""))
-        self.triples += [(cell[0], _RDF + "rest", *rest) for cell, rest in zip(cells, cells[1:])]
-        return cells[0]
+            return node
+        if self._accept(")"):
+            return _NIL
+        while cell != _NIL:
+            item = self._plain_object() or (yield self._nested_object())
+            following = self._name_node(self._match.start(self._kind)) + "c", BNODE, "", ""
+            rest = _NIL if self._accept(")") else following
+            self.triples += (cell[0], _RDF + "first", *item), (cell[0], _RDF + "rest", *rest)
+            cell = rest
+            yield None
+        return node
 
     def _literal(self) -> Object:
         token = self._advance()
@@ -197,16 +204,30 @@ class Decoder:
 
 def directives_of(text: str) -> str:
     """Just the prefix and base declarations of a run of statements."""
-    kept, to_keep, previous = [], 0, None
-    for token in _TOKEN.finditer(text):
-        kind = token.lastgroup
-        if previous != "string" and _starts_directive(kind, token[kind]):
-            to_keep = 2 + token[kind].lower().endswith("prefix") + token[kind].startswith("@")
-        if to_keep:
-            kept.append(token[kind])
-            to_keep -= 1
-        previous = kind
-    return " ".join(kept)
+    return " ".join(token[token.lastgroup] for token, declares in _sorted_tokens(text) if declares)
+
+
+def open_statement(text: str, label_at: Callable[[int], str]) -> list[str]:
+    """The outer tokens of a text's unfinished last statement that its continuation depends on.
+
+    Those are its first two, the two from its last ``;`` on, and its very last. A node in brackets
+    counts as one token, the label for its place.
+    """
+    first, latest, depth, word = [], [], 0, ""
+    for token, declares in _sorted_tokens(text):
+        word, is_outer = token[token.lastgroup], depth == 0
+        depth += (word in ("[", "(")) - (word in ("]", ")"))
+        if word == "(" and _is_closed_at_once(token):
+            word = f"<{_NIL[0]}>"
+        elif word in ("[", "("):
+            word = label_at(token.start("mark"))
+        if declares or word == ".":
+            first, latest = [], []
+        elif is_outer and word == ";":
+            latest = [word]
+        elif is_outer and len(kept := latest or first) < 2:
+            kept.append(word)
+    return [*first, *latest, word]
 
 
 def merge_directives(earlier: str, later: str) -> str:
@@ -242,6 +263,36 @@ def resolve(reference: str, base: str) -> str:
     return scheme + (host or base_host) + "/".join(segments) + query + fragment
 
 
+def _run_levels(outermost: Level) -> Iterator[None]:
+    """Run nested levels on a stack of their own, since Python's ends after a few hundred."""
+    stack, node = [outermost], None
+    while stack:
+        try:
+            inner, node = stack[-1].send(node), None
+            if inner:
+                stack.append(inner)
+        except StopIteration as finished:
+            node = finished.value
+            stack.pop()
+        yield
+
+
+def _sorted_tokens(text: str) -> Iterator[tuple[re.Match, bool]]:
+    """Each token, and whether it is part of a directive."""
+    left, previous = 0, None
+    for token in _TOKEN.finditer(text):
+        if (kind := token.lastgroup) == "end":
+            return
+        if previous != "string" and _starts_directive(kind, token[kind]):
+            left = 2 + token[kind].lower().endswith("prefix") + token[kind].startswith("@")
+        yield token, left > 0
+        left, previous = left - 1, kind
+
+
+def _is_closed_at_once(bracket: re.Match) -> bool:
+    return _TOKEN.match(bracket.string, bracket.end())["mark"] in ("]", ")")
+
+
 def _starts_directive(kind: str, text: str) -> bool:
     return kind == "keyword" or text in ("@prefix", "@base")
 

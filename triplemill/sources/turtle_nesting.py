@@ -1,73 +1,168 @@
 """Writing blank nodes in place, as ``[ ... ]`` and ``( ... )``, the way people write Turtle.
 
-Nodes are folded into their only referrer from the inside out, one level per pass. One that is
-shared, on a cycle, too deep or too large keeps its label, which states the very same graph.
+A blank node with one referrer goes inside it, at any depth and size. One that is shared or on a
+cycle keeps its label. No node's text is ever gathered: each triple stays a row, and gets a ``path``
+of the triples that lead to it. Sorted by that, the rows are the lines of the document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.functions.terms import BNODE, Term, is_blank, kind_is, object_is
 from triplemill.operators.graph import union_all
 from triplemill.operators.joins import join_on
+from triplemill.operators.paths import closure, reachable
+from triplemill.operators.patterns import attach, exists, fits, not_exists
 from triplemill.scratch import materialize
-from triplemill.sources.turtle_terms import NESTED, TurtleTerms
+from triplemill.session import ship_with_tasks
+from triplemill.sources.turtle_terms import TurtleTerms
 from triplemill.vocabulary import RDF
 
-MAX_DEPTH = 4
-MAX_NESTED_CHARACTERS = 20_000
+ship_with_tasks(__name__)
+
+LINE_ORDER = ("top", "path")
+LINE = ("depth", "subject", "predicate", "object")
+
+_LINE_WIDTH = 100
+_INDENT = "    "
 
 
-def nest_blank_nodes(graphs: DataFrame, by: str, terms: TurtleTerms) -> DataFrame:
-    """Replace blank nodes and their triples by objects of kind ``nested``, within each graph."""
+def nested_lines(graphs: DataFrame, by: str, terms: TurtleTerms) -> DataFrame:
+    """Column ``by``, ``LINE_ORDER`` and ``LINE`` for the lines of several stored graphs.
+
+    The ``object`` of a line is an opening bracket if the lines after it, one deeper, describe it.
+    """
+    spelt = terms.spell(graphs).withColumn("rank", F.lit(0))
     touches_blank = is_blank("s") | kind_is(BNODE)
-    settled, pending = [graphs.where(~touches_blank)], graphs.where(touches_blank)
-    for _ in range(MAX_DEPTH):
-        leaves = materialize(_leaf_texts(pending, by, terms))
-        if leaves.isEmpty():
-            break
-        outer = join_on(pending, leaves.toDF(by, "s", "text"), [by, "s"], "left_anti")
-        in_place = leaves.toDF(by, "o", "text").withColumn("o_kind", F.lit(BNODE))
-        kind = F.when(F.isnotnull("text"), NESTED).otherwise(F.col("o_kind"))
-        folded = materialize(
-            join_on(outer, in_place, [by, "o", "o_kind"], "left")
-            .withColumns({"o": F.coalesce("text", "o"), "o_kind": kind})
-            .drop("text")
-        )
-        settled.append(folded.where(~touches_blank))
-        pending = folded.where(touches_blank)
-    return union_all(*settled, pending)
+    ends = {
+        "node": F.when(is_blank("s"), F.concat_ws(" ", "s", by)),
+        "target": F.when(kind_is(BNODE), F.concat_ws(" ", "o", by)),
+    }
+    triples = _with_owners(materialize(spelt.where(touches_blank).withColumns(ends)))
+    paths = _paths(triples)
+
+    inner = paths.selectExpr("owner AS child", "true AS opens")
+    placed = _attach_if_set(_attach_if_set(triples, paths, "owner"), inner, "child")
+    nested = placed.where(F.isnull("above") | ~F.col("is_list_link")).withColumns(
+        {
+            "s": F.coalesce("top", "s"),
+            "above": F.coalesce("above", F.array()),
+            "object": F.when(F.col("opens"), F.col("bracket")).otherwise(F.col("object")),
+        }
+    )
+    plain = spelt.where(~touches_blank).withColumns({"step": _step(F.col("o")), "above": F.array()})
+    return union_all(nested, plain).selectExpr(
+        by, "s AS top", "concat(above, array(step)) AS path", "size(above) AS depth", *LINE[1:]
+    )
+
+
+def print_lines(lines: Iterable[tuple[int, str, str, str]]) -> Iterator[str]:
+    """The text of one document's sorted lines. Only the open brackets are remembered."""
+    levels: list[_Level] = []
+    for depth, subject, predicate, value in lines:
+        while len(levels) > depth + 1 or (levels and not depth and subject != levels[0].opener):
+            yield levels.pop().close()
+        if not levels:
+            levels.append(_Level(subject, _INDENT))
+        yield levels[-1].add(predicate, value)
+        if value in ("[", "("):
+            levels.append(_Level(value, levels[-1].indent + _INDENT * (value == "[")))
+    yield from (level.close() for level in reversed(levels))
+
+
+@dataclass
+class _Level:
+    """An open statement, node or list, whose ``opener`` is its subject or its bracket."""
 
+    opener: str
+    indent: str
+    predicate: str = ""
+    value: str = ""
+    width: int = _LINE_WIDTH // 2
 
-def _leaf_texts(triples: DataFrame, by: str, terms: TurtleTerms) -> DataFrame:
-    """The Turtle of each small blank node that has one referrer and links to no blank node."""
-    own = triples.where(is_blank("s"))
+    def add(self, predicate: str, value: str) -> str:
+        if self.opener == "(":
+            self.width += 1 + len(value)
+            lead = " " if self.width <= _LINE_WIDTH else f"\n{self.indent}{_INDENT}"
+            self.width = self.width if lead == " " else len(lead) + len(value)
+        elif not self.predicate:
+            lead = f"\n{self.indent if self.opener == '[' else self.opener + ' '}{predicate} "
+        elif predicate == self.predicate and "[" not in (value, self.value):
+            lead = f" ,\n{self.indent}{_INDENT}"
+        else:
+            lead = f" ;\n{self.indent}{predicate} "
+        self.predicate, self.value = predicate, value
+        return lead + value
+
+    def close(self) -> str:
+        if self.opener == "[":
+            return f"\n{self.indent.removeprefix(_INDENT)}]" if self.predicate else "]"
+        return " )" if self.opener == "(" else " .\n"
+
+
+def _with_owners(triples: DataFrame) -> DataFrame:
+    """Add each triple's ``step``, its subject's ``owner`` and, if its object may nest, ``child``.
+
+    A node with one referrer owns itself, except that all cells of a list are owned by the last.
+    """
+    own = triples.dropna(subset="node")
+    line = F.struct(~fits(p=RDF.type), "p", F.concat_ws(" ", "predicate", "object").alias("text"))
     mentions = union_all(
-        own.select(by, "s", F.expr("length(p) + length(o) AS size"), kind_is(BNODE).alias("links")),
-        triples.where(kind_is(BNODE)).selectExpr(by, "o AS s", "true AS refers"),
+        own.select("node", "p", line.alias("line")),
+        triples.dropna(subset="target").selectExpr("target AS node"),
     )
-    is_leaf = F.expr(
-        "count(refers) = 1 AND count_if(links) = 0"
-        f" AND coalesce(sum(size), 0) <= {MAX_NESTED_CHARACTERS}"
+    is_cell = (F.count("p") == 2) & (F.min("p") == RDF.first) & (F.max("p") == RDF.rest)
+    single = materialize(
+        mentions.groupBy("node")
+        .agg(F.count_if(F.isnull("p")), is_cell, F.left(F.min("line")["text"], F.lit(_LINE_WIDTH)))
+        .toDF("node", "n_referrers", "is_cell", "heading")
+        .where("n_referrers = 1")
     )
-    leaves = mentions.groupBy(by, "s").agg(is_leaf.alias("is_leaf")).where("is_leaf")
-
-    value = F.when(object_is(Term(RDF.nil)), "( )").otherwise(F.col("object"))
-    line = F.struct(F.col("p") != RDF.type, "p", "predicate", value.alias("object"))
-    gathered = (
-        union_all(leaves, terms.spell(join_on(own, leaves, [by, "s"])))
-        .groupBy(by, "s")
-        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("p"), line))).alias("lines"))
+    rests = exists(own.where(fits(p=RDF.rest)), single.where("is_cell").select("node"))
+    lasts = rests.where(object_is(Term(RDF.nil))).select("node")
+    cells = reachable(lasts, rests.select("target", "node").dropna()).toDF("list", "node", "hops")
+    nodes = attach(single, cells).withColumn("owner", F.coalesce("list", "node"))
+
+    subjects = nodes.select("node", "owner", "hops")
+    objects = nodes.selectExpr(
+        "node AS target", "owner AS child", "heading", "if(list IS NULL, '[', '(') AS bracket"
     )
-    first, rest = (F.get(F.col("lines.object"), index) for index in (0, 1))
-    is_list = (F.col("lines.p") == F.lit([RDF.first, RDF.rest])) & rest.startswith("(")
-    body = F.array_join(F.expr("transform(lines, l -> l.predicate || ' ' || l.object)"), " ;\n")
-    indented = F.replace(F.concat(F.lit("[\n"), body), F.lit("\n"), F.lit("\n    "))
-    text = (
-        F.when(F.size("lines") == 0, "[]")
-        .when(is_list, F.concat(F.lit("( "), first, F.substr(rest, F.lit(2))))
-        .otherwise(F.concat(indented, F.lit("\n]")))
+    both = _attach_if_set(_attach_if_set(triples, subjects, "node"), objects, "target")
+    ranked = both.withColumn("rank", F.coalesce(-F.col("hops"), "rank"))
+    return materialize(
+        ranked.withColumns(
+            {
+                "step": _step(F.coalesce("heading", "o")),
+                "is_list_link": F.isnotnull("hops") & fits(p=RDF.rest),
+            }
+        )
     )
-    return gathered.select(by, "s", text.alias("text"))
+
+
+def _paths(triples: DataFrame) -> DataFrame:
+    """``owner, top, above``: the statement in which each owner stands, and the steps down to it."""
+    links = triples.where("child IS NOT NULL AND NOT is_list_link")
+    upward = closure(links.select("child", "owner").dropna())
+    on_cycles = upward.where("source = target").selectExpr("source AS child")
+    steps = not_exists(links.select("child", "s", "step"), on_cycles)
+    chains = upward.union(links.selectExpr("child", "child", "0")).toDF("owner", "child", "hops")
+    downward = F.sort_array(F.collect_list(F.struct("hops", "step")), asc=False)["step"]
+    per_owner = join_on(chains, steps, "child").groupBy("owner")
+    return materialize(per_owner.agg(F.max_by("s", "hops").alias("top"), downward.alias("above")))
+
+
+def _step(heading: Column) -> Column:
+    """A triple's place among those of its subject, or an item's in its list."""
+    is_not_type = (~fits(p=RDF.type)).alias("is_not_type")
+    return F.struct("rank", is_not_type, "p", heading.alias("heading"), "object")
+
+
+def _attach_if_set(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """An outer join in which the many rows without a key do not all meet in one task."""
+    joined = join_on(rows.dropna(subset=key), details, key, "left")
+    return union_all(joined, rows.where(F.isnull(key)))

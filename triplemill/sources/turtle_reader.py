@@ -1,32 +1,48 @@
-"""Loading a tree of Turtle files. Large files are cut at statement ends and decoded in parallel."""
+"""Loading a tree of Turtle files. Large files are cut into pieces and decoded in parallel.
+
+A piece ends with a statement. One that is too long for that, such as a hub's, is also cut after a
+line that ends in ``,`` or ``;`` outside all brackets, and the next piece is told how it began.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.functions.terms import BLANK_PREFIX, TRIPLE, TRIPLE_SCHEMA
+from triplemill.operators.ranking import with_total_before
 from triplemill.scratch import materialize
 from triplemill.session import ship_with_tasks
-from triplemill.sizing import broadcast_if_small, small_frame
+from triplemill.sizing import broadcast_if_small
 from triplemill.sources.files import FileSet
 from triplemill.sources.pieces import RecordSyntax, read_pieces
 from triplemill.sources.rdf_syntax import ENCODED_LABEL_MARK
-from triplemill.sources.turtle_decoder import Decoder, directives_of, merge_directives
+from triplemill.sources.turtle_decoder import (
+    Decoder,
+    directives_of,
+    merge_directives,
+    open_statement,
+)
 
 ship_with_tasks(__name__)
 
 _ROWS_PER_BATCH = 10_000
 _DECODED_SCHEMA = f"source_file string, offset bigint, error string, ordinal int, {TRIPLE_SCHEMA}"
 _ENCODED_LABEL = re.compile(rf"{ENCODED_LABEL_MARK}((?:[0-9A-F]{{2}})*)")
+# Labels the bracketed subject of a cut statement, by its place in the file.
+_PLACE_MARK = "node-in-brackets--"
+# Stands for the terms on the other side of a cut. Its triples are dropped.
+_FILLER = "<cut:>"
 
 
 @dataclass(frozen=True)
@@ -48,17 +64,8 @@ class TurtleLoad:
     def in_order(self) -> DataFrame:
         """The statements with their ``position``, from 1 through the files in name order."""
         valid = self._valid
-        sizes = materialize(valid.groupBy("source_file", "offset").count())
-        # One count per file, which is no more than the listing that Spark already holds here.
-        file_sizes = sizes.groupBy("source_file").sum("count").collect()
-        starts, total = [], 0
-        for name, size in sorted(file_sizes):
-            starts.append((name, total))
-            total += size
-        before_file = small_frame(valid.sparkSession, starts, "source_file string, before bigint")
-        through_piece = F.sum("count").over(Window.partitionBy("source_file").orderBy("offset"))
-        before_piece = F.col("before") + through_piece - F.col("count")
-        shifts = sizes.join(before_file, "source_file").withColumn("before", before_piece)
+        sizes = valid.groupBy("source_file", "offset").count()
+        shifts = with_total_before(sizes, ["source_file", "offset"], "count", "before")
         placed = valid.join(broadcast_if_small(shifts), ["source_file", "offset"])
         return placed.selectExpr(*TRIPLE, "before + ordinal + 1 AS position")
 
@@ -105,18 +112,23 @@ def _decode_pieces(
                 if keep_triples and triples:
                     yield _rows(piece, n_before, triples)
                 n_before += len(triples)
-        except (ValueError, RecursionError) as error:
+        except ValueError as error:
             yield _rows(piece, n_before, [(None,) * len(TRIPLE)], str(error))
 
 
 def _triples_in_batches(piece: dict[str, Any], shared_labels: bool) -> Iterator[list[tuple]]:
-    decoder = Decoder(_node_namer(piece["file_name"], piece["offset"], shared_labels))
-    decoder.read(piece["preamble"])
-    for _ in decoder.step_through(piece["text"].decode(), piece["first_line"]):
-        if len(decoder.triples) >= _ROWS_PER_BATCH:
-            yield decoder.triples
-            decoder.triples = []
-    yield decoder.triples
+    directives, _, opening = piece["preamble"].partition("\n")
+    text, ending = piece["text"].decode(), ""
+    if piece["pauses"]:
+        ending = f"{_FILLER * (1 + (open_statement(text, str)[-1] == ';'))} ."
+    name_node = _node_namer(piece["file_name"], piece["offset"] - len(opening), shared_labels)
+    decoder = Decoder(name_node).read(directives)
+    first = int(bool(opening))
+    for _ in decoder.step_through(opening + text + ending, piece["first_line"]):
+        if len(decoder.triples) > _ROWS_PER_BATCH:
+            yield decoder.triples[first:-1]
+            first, decoder.triples = 0, decoder.triples[-1:]
+    yield decoder.triples[first : -1 if ending else None]
 
 
 def _rows(
@@ -140,6 +152,8 @@ def _node_namer(file_name: str, offset: int, shared_labels: bool) -> Callable[[s
     def name_node(label: str | int) -> str:
         if isinstance(label, int):
             return f"{scope}-{offset + label}"
+        if label.startswith(_PLACE_MARK):
+            return f"{scope}-{label.removeprefix(_PLACE_MARK)}"
         if not shared_labels:
             return f"{scope}_{label}"
         if encoded := _ENCODED_LABEL.fullmatch(label):
@@ -149,14 +163,41 @@ def _node_namer(file_name: str, offset: int, shared_labels: bool) -> Callable[[s
     return name_node
 
 
-def _declarations(text: Column) -> Column:
-    """The directives of a piece. Only pieces that could hold one are sent to Python."""
+def _declarations() -> Column:
+    """A piece's directives and unfinished statement. Pieces that have neither skip Python."""
+
+    def summarise(text: str, offset: int, pauses: bool) -> str:
+        def label_at(place: int) -> str:
+            return f"{BLANK_PREFIX}{_PLACE_MARK}{offset + place}"
+
+        return json.dumps([directives_of(text), open_statement(text, label_at) if pauses else []])
+
+    def extract(texts: pa.Array, offsets: pa.Array, pauses: pa.Array) -> pa.Array:
+        columns = (column.to_pylist() for column in (texts, offsets, pauses))
+        return pa.array(list(map(summarise, *columns)), pa.string())
+
+    matters = F.col("pauses") | F.col("text").rlike(r"@(?:prefix|base)|(?i:prefix|base)[\s<#]")
+    text = F.when(matters, F.make_valid_utf8("text")).otherwise("")
+    return F.arrow_udf(extract, "string")(text, "offset", "pauses")
+
+
+def _next_preamble(preamble: str, summary: str) -> str:
+    """A line of the directives in force, and a line that opens the unfinished statement again."""
+    earlier, _, opening = preamble.partition("\n")
+    later, tokens = json.loads(summary)
+    directives = merge_directives(earlier, later)
+    if len(tokens) < 2:
+        return directives
+    tokens = [*opening.split(" ")[:-1], *tokens]
+    predicates = [after for before, after in pairwise(tokens) if before == ";" != after]
+    return f"{directives}\n{tokens[0]} {[tokens[1], *predicates][-1]} {_FILLER} {tokens[-1]} "
 
-    def extract(texts: pa.Array) -> pa.Array:
-        return pa.array([directives_of(piece or "") for piece in texts.to_pylist()], pa.string())
 
-    could_declare = text.rlike(r"@(?:prefix|base)|(?i:prefix|base)[\s<#]")
-    return F.arrow_udf(extract, "string")(F.when(could_declare, F.make_valid_utf8(text)))
+def _outline(text: Column) -> Column:
+    bare = F.regexp_replace(text, _OPAQUE_TOKEN, "$1")
+    opened, closed = (F.regexp_count(bare, F.lit(marks)) for marks in (r"[\[(]", r"[\])]"))
+    may_pause = F.right(F.btrim(bare, F.lit(" \t\r\n")), F.lit(1)).isin(",", ";")
+    return F.struct((opened - closed).alias("nesting"), may_pause.alias("may_pause"))
 
 
 # For cutting, tokens only need to be stepped over; the decoder judges whether they are valid.
@@ -169,10 +210,14 @@ _SKIPPED_TOKENS = (
     r"\\(?s:.)",
     r"\.(?![ \t\r\n])",
 )
+# A comment, or the first character and the rest of a token in which punctuation means nothing.
+_OPAQUE_TOKEN = rf"""#[^\r\n]*+|(?=(["'<\\]))(?:{"|".join(_SKIPPED_TOKENS)}|(?s:.*))"""
 _SYNTAX = RecordSyntax(
     quotes=('"""', "'''"),
+    closing="\"\"\"|'''",
     token="|".join(_SKIPPED_TOKENS),
     end=r"\.",
     declared=_declarations,
-    accumulate=merge_directives,
+    accumulate=_next_preamble,
+    outline=_outline,
 )

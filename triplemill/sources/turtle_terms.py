@@ -9,14 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.functions.iris import IRI_CHARACTER, bracketed, is_iri_safe, prefixed
-from triplemill.functions.terms import kind_is
 from triplemill.functions.text import full_match
 from triplemill.sources.rdf_syntax import PN_PREFIX, write_object, write_subject
 from triplemill.vocabulary import RDF, XSD
 
-# The kind of an object whose text is already Turtle, such as a blank node in square brackets.
-NESTED = "nested"
-
 # Values that need no quotes. Unusual spellings keep theirs, so that no reader normalises them.
 _BARE_FORMS = {
     XSD.integer: "0|-?[1-9][0-9]*",
@@ -35,7 +31,7 @@ class TurtleTerms:
         self._short_names = {
             f"short_{column}": prefixed(column, dict(legal)) for column in ("s", "p", "o", "o_dt")
         }
-        is_bare = kind_is(NESTED)
+        is_bare = F.lit(False)
         for datatype, form in _BARE_FORMS.items():
             is_bare |= (F.col("o_dt") == datatype) & full_match("o", form)
         self._spellings = {

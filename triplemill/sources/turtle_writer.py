@@ -9,21 +9,25 @@ or read them with ``shared_labels``, to get the graph back.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplemill.filesystem import FileSystem
 from triplemill.functions.terms import OBJECT, TRIPLE
 from triplemill.operators.canonical import canonical_labels
+from triplemill.operators.graph import union_all
+from triplemill.scratch import materialize
 from triplemill.session import ship_with_tasks
-from triplemill.sources.text_sink import write_named_files, write_parts, write_parts_by
-from triplemill.sources.turtle_nesting import nest_blank_nodes
+from triplemill.sources.task_files import write_file
+from triplemill.sources.text_sink import write_parts, write_parts_by
+from triplemill.sources.turtle_nesting import LINE, LINE_ORDER, nested_lines, print_lines
 from triplemill.sources.turtle_terms import TurtleTerms
 from triplemill.vocabulary import RDF
 
@@ -60,23 +64,28 @@ def write_turtle_by(graphs: DataFrame, by: str, path: str, prefixes: Mapping[str
 
 
 def write_canonical_files(
-    graphs: DataFrame, by: str, names: Iterable[str], path: str, prefixes: Mapping[str, str]
+    graphs: DataFrame, by: str, names: DataFrame, path: str, prefixes: Mapping[str, str]
 ) -> None:
     """Write one file for each relative name, with a text that depends on its graph alone.
 
-    Column ``by`` of the stored table assigns the triples. Blank nodes are written in place where
-    possible, and are otherwise named after their content. A large file is sorted and spelt by many
-    tasks, cut only between subjects; one task then just copies the finished text.
+    Column ``by`` holds the names, and assigns the triples of the stored table to them. Blank nodes
+    are written in place where possible, and are otherwise named after their content. Many tasks
+    nest and spell a large file's triples; the one that writes the file sorts and streams them.
     """
     terms = TurtleTerms(prefixes)
-    renamed = canonical_labels(nest_blank_nodes(graphs, by, terms), by)
-    document = F.sha2(by, 256)
-    in_order = _sortable(renamed, document).repartitionByRange("document", "s")
-    bodies = _to_text(in_order, terms, with_header=False)
-    headers = graphs.select(document, F.lit(-1), F.lit(terms.header.rstrip())).distinct()
-    text = bodies.union(headers).repartition("document")
-    keys = {hashlib.sha256(name.encode()).hexdigest(): name for name in names}
-    write_named_files(_by_document(text), "document", keys, path)
+    folder, header = FileSystem(graphs.sparkSession, path).qualified(path), terms.header
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for name, own in groupby(rows, itemgetter(0)):
+            body = print_lines(row[1:] for row in own if row[-1] is not None)
+            start = next(body, "")
+            write_file(f"{folder}/{name}", chain([start and header, start], body))
+            yield pa.record_batch({"name": [name]})
+
+    lines = union_all(nested_lines(materialize(canonical_labels(graphs, by)), by, terms), names)
+    in_order = lines.repartition(by).sortWithinPartitions(by, *LINE_ORDER).select(by, *LINE)
+    in_order.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def _sortable(graph: DataFrame, document: Column) -> DataFrame:
@@ -89,10 +98,10 @@ def _by_document(text: DataFrame) -> DataFrame:
     return text.sortWithinPartitions("document", "sequence").drop("sequence")
 
 
-def _to_text(triples: DataFrame, terms: TurtleTerms, with_header: bool = True) -> DataFrame:
+def _to_text(triples: DataFrame, terms: TurtleTerms) -> DataFrame:
     """``document, sequence, text``: blocks of lines, in the order of writing."""
     spelt = terms.spell(triples.sortWithinPartitions("document", *_ORDER)).select(*_SPELT)
-    lay_out = partial(_lay_out, header=terms.header if with_header else "")
+    lay_out = partial(_lay_out, header=terms.header)
     blocks = spelt.mapInArrow(lay_out, "document string, text string")
     return blocks.select("document", F.monotonically_increasing_id().alias("sequence"), "text")
 
@@ -118,9 +127,8 @@ def _punctuate(
     _, statement_goes_on, list_goes_on = _shared_with(rows, after)
     opening = _concat(pc.if_else(in_document, "", header), "\n", rows["subject"], " ")
     lead = _concat(pc.if_else(in_statement, "    ", opening), rows["predicate"], " ")
-    indented = pc.replace_substring(rows["object"], "\n", "\n    ")
     end = pc.if_else(list_goes_on, " ,", pc.if_else(statement_goes_on, " ;", " ."))
-    return _concat(pc.if_else(in_list, "        ", lead), indented, end)
+    return _concat(pc.if_else(in_list, "        ", lead), rows["object"], end)
 
 
 def _shared_with(rows: pa.RecordBatch, others: pa.RecordBatch) -> tuple[pa.Array, ...]:
@@ -130,8 +138,7 @@ def _shared_with(rows: pa.RecordBatch, others: pa.RecordBatch) -> tuple[pa.Array
         for name in ("document", "subject", "predicate")
     )
     statement = pc.and_(document, subject)
-    is_block = pc.or_(*(pc.starts_with(side["object"], "[") for side in (rows, others)))
-    return document, statement, pc.and_not_kleene(pc.and_(statement, predicate), is_block)
+    return document, statement, pc.and_(statement, predicate)
 
 
 def _concat(*parts: pa.Array | str) -> pa.Array:

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplemill.scratch import materialize
+from triplemill.session import setting
+from triplemill.sources.files import FileSet
+from triplemill.sources.pieces import RecordSyntax, read_pieces
+
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "malformed"}
 
 _COMMENT = r"<!--(?:[^-]++|-(?!-))*+-->"
@@ -23,8 +30,9 @@ _CONTENT_AFTER_ROOT = rf"{_START_TAG}>{_CONTENT}</\1\s*>{_MISC}."
 def parse_xml(records: DataFrame, text: str, schema: str) -> DataFrame:
     """Replace a column of XML documents by ``root_name``, the schema's fields and ``malformed``.
 
-    In the schema, attributes start with ``_``. Values are not trimmed. ``malformed`` holds the
-    text of a record that is not well-formed, and is null for the others.
+    In the schema, attributes start with ``_``. Names match in their exact case, and values are not
+    trimmed. ``malformed`` holds the text of a record that is not well-formed, and is null for the
+    others. The result is stored, because Spark's parser heeds case only while a setting is on.
     """
     parsed = records.withColumns(
         {
@@ -34,11 +42,33 @@ def parse_xml(records: DataFrame, text: str, schema: str) -> DataFrame:
     ).select("*", "root.*")
     raw = F.col(text)
     overrun = F.when(~raw.rlike(_ENDS_WITH_ROOT) | raw.rlike(_CONTENT_AFTER_ROOT), raw)
-    return parsed.withColumn("malformed", F.coalesce("malformed", overrun)).drop(text, "root")
+    checked = parsed.withColumn("malformed", F.coalesce("malformed", overrun)).drop(text, "root")
+    with setting(records.sparkSession, "spark.sql.caseSensitive", "true"):
+        return materialize(checked)
+
 
+def read_records(files: FileSet, elements: Sequence[str]) -> DataFrame:
+    """``file_name, position, xml_text`` of the elements of these names, counted from 1 per file.
+
+    A large file is cut between records. One that is never closed ends where the next one starts.
+    """
+    name = rf"(?:{'|'.join(elements)})(?=[\s/>])"
+    inert = r"(?s:<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>)"
+    tag = r"""(?:[^"'<>/]++|"[^"<]*+"|'[^'<]*+')*+"""
+    end = rf"</{name}\s*>|<{name}{tag}/>"
+    syntax = RecordSyntax(
+        quotes=("<!--", "<![CDATA[", "<?"),
+        closing=r"-->|\]\]>|\?>",
+        token=rf"[^<]++|{inert}|(?!{end})<(?!!--|!\[CDATA\[|\?)",
+        end=end,
+        chunk_end=b">",
+    )
+    record = rf"<{name}{tag}(?:/>|(?:[^<]++|{inert}|<(?!/?{name}))*+(?:</{name}\s*>)?)"
+    found = F.array_remove(F.regexp_extract_all("text", F.lit(f"{inert}|({record})"), 1), "")
+    pieces = materialize(read_pieces(files, syntax).select("file_name", "offset", found.alias("r")))
 
-def read_xml(spark: SparkSession, path: str, element: str, schema: str) -> DataFrame:
-    """Every element of one name in the ``.xml`` files under a path, as from ``parse_xml``."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.xml", **_OPTIONS)
-    records = reader.xml(path, rowTag=element, schema=f"{schema}, malformed string")
-    return records.withColumn("root_name", F.lit(element))
+    through_piece = F.sum("n").over(Window.partitionBy("file_name").orderBy("offset"))
+    sizes = pieces.select("file_name", "offset", F.size("r").alias("n"))
+    placed = pieces.join(sizes.withColumn("through", through_piece), ["file_name", "offset"])
+    records = placed.select("file_name", "n", "through", F.posexplode("r").alias("i", "xml_text"))
+    return records.selectExpr("file_name", "through - n + i + 1 AS position", "xml_text")
