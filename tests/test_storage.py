@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.building import triples_of
+from tests.building import triples_of, write_tree
 from tests.comparing import assert_rows
 from triplemill import scratch, sizing
+from triplemill.plans.turtle import ingest_turtle
 from triplemill.session import tune
 from triplemill.sizing import small_frame
+from triplemill.sources import graph_store
 from triplemill.sources.graph_store import GraphStore
 from triplemill.sources.merge_table import MergeTable
 from triplemill.sources.versions import Versions
@@ -32,6 +34,17 @@ def test_replacing_one_graph_leaves_the_others_untouched(spark, graph, output):
     assert store.read(other).inputFiles() == files_of_other
 
 
+def test_extending_a_graph_writes_only_the_new_part(spark, graph, output, monkeypatch):
+    monkeypatch.setattr(graph_store, "_MAX_PARTS", 2)
+    store, first = GraphStore(spark, output), ":a :p 1, 2, 3, 4 ."
+    store.replace("g", graph(first))
+    for addition in (":a :p 4, 5 .", ":a :p 6 ."):
+        store.extend("g", graph(addition))
+    assert_rows(store.read("g"), triples_of(":a :p 1, 2, 3, 4, 5, 6 ."))
+    parts = Versions(spark, f"{output}/graph-g").current()
+    assert [part.read_table("triples").count() for part in parts] == [3, 4]
+
+
 def test_a_stopped_write_is_never_seen_and_its_rerun_supersedes_it(spark, graph, output):
     versions = Versions(spark, output)
     with versions.create() as version:
@@ -93,14 +106,24 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_released(spark):
         scratch.release(spark.range(3))
 
 
+def test_a_finished_job_leaves_no_scratch_tables(spark, tmp_path, output):
+    def tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*"))
+
+    before = tables()
+    outcome = ingest_turtle(spark, write_tree(tmp_path / "in", {"a.ttl": "<a> a <b> ."}), output)
+    assert tables() == before and outcome.result.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf={}, sparkContext=context)
 
     assert scratch.shared_folder(session("local[8]")).startswith("file:")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(session("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch.shared_folder(session(master))
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, monkeypatch, settings, capsys):

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from triplemill.filesystem import FileSystem
 from triplemill.functions.terms import TRIPLE, TRIPLE_SCHEMA
-from triplemill.operators.graph import cluster_by_predicate, union_all
+from triplemill.operators.graph import cluster_by_predicate, merge, union_all
 from triplemill.sizing import small_frame
-from triplemill.sources.versions import Versions
+from triplemill.sources.versions import Version, Versions
 
 _FOLDER_PREFIX = "graph-"
+_MAX_PARTS = 16
 
 
 class GraphStore:
@@ -26,18 +27,27 @@ class GraphStore:
 
     def replace(self, name: str, graph: DataFrame, **notes: Any) -> None:
         """Make a duplicate-free graph the whole content of a name. No other graph is touched."""
-        with self._versions(name).create(**notes) as version:
-            version.write_table("triples", cluster_by_predicate(graph.select(*TRIPLE)))
+        self._write(name, graph, [], notes)
+
+    def extend(self, name: str, graph: DataFrame, **notes: Any) -> None:
+        """Add a duplicate-free graph as a part of its own, without rewriting what is published.
+
+        Beyond a few parts, all but the first are folded into one.
+        """
+        parts = self._versions(name).current()
+        if len(parts) >= _MAX_PARTS:
+            graph, parts = merge(graph, *(p.read_table("triples") for p in parts[:-1])), parts[-1:]
+        self._write(name, graph, parts, notes)
 
     def clear(self, name: str) -> None:
         self.replace(name, small_frame(self._spark, [], TRIPLE_SCHEMA))
 
     def read(self, name: str) -> DataFrame:
         """The current triples of a graph; none if it was never published."""
-        version = self._versions(name).latest()
-        if version is None:
+        parts = [part.read_table("triples") for part in self._versions(name).current()]
+        if not parts:
             return small_frame(self._spark, [], TRIPLE_SCHEMA)
-        return version.read_table("triples")
+        return parts[0] if len(parts) == 1 else merge(*parts)
 
     def notes(self, name: str) -> dict[str, Any]:
         """The notes that came with the last replacement of a graph."""
@@ -54,5 +64,9 @@ class GraphStore:
         graphs = [self.read(name).select(F.lit(name).alias("g"), *TRIPLE) for name in self.names()]
         return union_all(small_frame(self._spark, [], f"g string, {TRIPLE_SCHEMA}"), *graphs)
 
+    def _write(self, name: str, graph: DataFrame, base: list[Version], notes: dict) -> None:
+        with self._versions(name).create(base, **notes) as version:
+            version.write_table("triples", cluster_by_predicate(graph.select(*TRIPLE)))
+
     def _versions(self, name: str) -> Versions:
         return Versions(self._spark, f"{self._root}/{_FOLDER_PREFIX}{quote(name, safe='')}")

@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplemill.operators.graph import union_all
+from triplemill.operators.joins import join_lookup
 from triplemill.sources.versions import Version, Versions
 
+_BUCKET, _BUCKETS = "key_bucket", 4096
+
 
 class MergeTable:
     """Each batch is stored as a small Parquet part, and the parts are combined on reading.
@@ -17,6 +21,9 @@ class MergeTable:
     split and already reduced, as sums, maxima and set unions do. A combined row that meets the
     condition ``deleted`` is gone. Beyond ``max_parts`` the newest parts are rewritten as one, and
     an older part joins them only once they have grown to about its size.
+
+    With a ``lookup_key``, parts are sorted by a bucket of that column's hash, so that looking a few
+    keys up reads only the Parquet pages of their buckets.
     """
 
     def __init__(
@@ -26,12 +33,14 @@ class MergeTable:
         combine: Callable[[DataFrame], DataFrame],
         deleted: Column | None = None,
         max_parts: int = 16,
+        lookup_key: str | None = None,
     ) -> None:
         self._root = root
         self._versions = Versions(spark, root)
         self._combine = combine
         self._deleted = deleted
         self._max_parts = max_parts
+        self._lookup_key = lookup_key
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Add a batch. If batches have ascending ids, one that is offered again is ignored."""
@@ -58,9 +67,12 @@ class MergeTable:
         rows = _rows_of(parts) if len(parts) == 1 else self._combine(_rows_of(parts))
         return rows if self._deleted is None else rows.where(~self._deleted)
 
-    def read_uncombined(self) -> DataFrame:
-        """The rows of all parts without a shuffle, for a reader to whom repeats do not matter."""
-        return _rows_of(self._parts())
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose ``lookup_key`` is in a stored table. No others are combined."""
+        buckets = [str(row[0]) for row in keys.select(self._bucket()).distinct().collect()]
+        nearby = _rows_of(self._parts(), f"{_BUCKET} IN ({', '.join(buckets) or 'NULL'})")
+        rows = self._combine(join_lookup(nearby, keys, self._lookup_key, "left_semi"))
+        return rows if self._deleted is None else rows.where(~self._deleted)
 
     def _fold_newest(self) -> None:
         parts, count = self._parts(), 2
@@ -80,8 +92,13 @@ class MergeTable:
 
     def _write(self, rows: DataFrame, batch_id: int | None, builds_on: Sequence[Version]) -> None:
         with self._versions.create(builds_on, batch_id=batch_id) as version:
+            if self._lookup_key:
+                rows = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
             version.write_table("rows", rows)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._lookup_key), F.lit(_BUCKETS))
+
 
-def _rows_of(parts: Sequence[Version]) -> DataFrame:
-    return union_all(*(part.read_table("rows") for part in parts))
+def _rows_of(parts: Sequence[Version], where: Column | str = "true") -> DataFrame:
+    return union_all(*(part.read_table("rows") for part in parts)).where(where).drop(_BUCKET)

@@ -44,10 +44,9 @@ class PublishedExport(BatchwiseJob):
         newest, published = batch.agg(F.max("export_date")).first()[0], self._published_date()
         if newest is None or (published is not None and newest < published):
             return
-        sources = [self._mapping.statements(batch.where(F.col("export_date") == newest))]
-        if newest == published:
-            sources.append(self._store.read(self._name))
-        self._store.replace(self._name, merge(*sources), export_date=newest.isoformat())
+        graph = merge(self._mapping.statements(batch.where(F.col("export_date") == newest)))
+        publish = self._store.extend if newest == published else self._store.replace
+        publish(self._name, graph, export_date=newest.isoformat())
 
     def result(self) -> DataFrame:
         export_date = F.lit(self._published_date()).cast("date").alias("export_date")

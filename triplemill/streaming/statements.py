@@ -13,8 +13,6 @@ from triplemill.functions.terms import TRIPLE, TRIPLE_SCHEMA
 from triplemill.operators.graph import merge, statements, union_all
 from triplemill.operators.hierarchy import ClassHierarchy
 from triplemill.operators.inference import inverse_pairs
-from triplemill.operators.joins import join_lookup
-from triplemill.operators.patterns import exists
 from triplemill.scratch import materialize, release
 from triplemill.session import ship_with_tasks
 from triplemill.sources.merge_table import MergeTable
@@ -50,7 +48,7 @@ class ReasonedGraph(BatchwiseJob):
     def __init__(self, spark: SparkSession, output: str, ontology: DataFrame) -> None:
         super().__init__(spark, output)
         self._inverses = inverse_pairs(ontology)
-        self._hierarchy = ClassHierarchy(ontology)
+        self._hierarchy = ClassHierarchy(ontology, closed=True)
         self._graph = MergeTable(spark, f"{output}/graph", self._once_each)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -84,29 +82,32 @@ class OpenCountViolations(BatchwiseJob):
         self._shapes = shapes
         self._hierarchy = ClassHierarchy(ontology)
         self._paths = {c.path for c in shapes.constraints if c.component in self.COMPONENTS}
-        self._facts = MergeTable(spark, f"{output}/facts", merge)
+        self._facts = MergeTable(spark, f"{output}/facts", merge, lookup_key="s")
         self._verdicts = MergeTable(
-            spark, f"{output}/violations", self._newest_verdicts, deleted=F.size("violations") == 0
+            spark,
+            f"{output}/violations",
+            self._newest_verdicts,
+            deleted=F.size("violations") == 0,
+            lookup_key="focus",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         relevant = statements(batch).where(F.col("p").isin(RDF.type, *self._paths))
         self._facts.merge(relevant, batch_id)
         touched = materialize(relevant.select("s").distinct())
-        known = join_lookup(self._facts.read_uncombined(), touched, "s", "left_semi")
+        known = materialize(self._facts.look_up(touched))
         validator = Validator(known, self._shapes, self.COMPONENTS, self._hierarchy)
         violation = F.struct("shape", "component", "path", "n_values").alias("violation")
         found = validator.violations.select("focus", violation)
         if self._verdicts.exists():
-            open_before = exists(self._verdicts.read().select("focus"), touched.toDF("focus"))
-            found = union_all(found, open_before)
+            found = union_all(found, self._verdicts.look_up(touched.toDF("focus")).select("focus"))
         verdicts = found.groupBy("focus").agg(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.collect_list("violation").alias("violations"),
         )
         self._verdicts.merge(verdicts, batch_id)
-        release(touched)
-        release(validator.nodes)
+        for table in (touched, known, validator.nodes):
+            release(table)
 
     def result(self) -> DataFrame:
         return self._verdicts.read().select("focus", F.inline("violations"))
