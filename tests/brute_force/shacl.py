@@ -77,8 +77,10 @@ class Checker:
         match component:
             case "datatype":
                 return datatype == argument and _is_well_formed(text, datatype)
+            case "nodeKind":
+                return {"bnode": "Blank", "iri": "IRI", "literal": "Literal"}[kind] in argument
             case "pattern":
-                return kind != "bnode" and bool(re.search(argument, text))
+                return kind != "bnode" and bool(re.search(re.sub(r"\$$", r"\\Z", argument), text))
             case "minLength":
                 return kind != "bnode" and len(text) >= int(argument)
             case "class":

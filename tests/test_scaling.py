@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import full
@@ -28,7 +29,7 @@ def hub_graph(spark, settings):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    return spark.range(N_ROWS).selectExpr(
+    return spark.range(N_ROWS, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 'n:hub', 'n:s' || id % 1000) AS s",
         "'n:p' AS p",
         "'n:' || sha2(string(id), 256) AS o",
@@ -81,16 +82,25 @@ def test_the_properties_of_axioms_become_filters_of_the_scan(spark, small_tables
 
 
 @pytest.mark.parametrize(
-    "query",
+    ("query", "n_path_searches"),
     [
-        lookups.join_chain,
-        lookups.join_optional,
-        reports.product_hazard_labels,
-        reports.translation_coverage,
-        validation.shape_languages,
+        (lookups.join_chain, 0),
+        (lookups.join_optional, 0),
+        (reports.product_hazard_labels, 0),
+        (reports.translation_coverage, 0),
+        (validation.shape_languages, 1),
     ],
 )
-def test_the_data_stays_in_the_jvm_and_meets_only_equi_joins(spark, small_tables, plan_of, query):
-    plan = plan_of(query(spark, small_tables))
-    for operator in ("Cartesian", "NestedLoop", "SinglePartition", "Python", "MapIn"):
+def test_every_stage_uses_equi_joins_and_only_the_search_of_a_hierarchy_uses_python(
+    spark, small_tables, plan_of, monkeypatch, query, n_path_searches
+):
+    def record_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    plan = plan_of(query(spark, small_tables)) + "".join(plans)
+    for operator in ("Cartesian", "NestedLoop", "SinglePartition", "Python"):
         assert operator not in plan
+    assert re.findall(r"MapIn\w+ (\w+)", plan) == ["search"] * n_path_searches

@@ -23,7 +23,7 @@ EVERY_KIND_OF_SHAPE = """
       sh:qualifiedValueShape [ sh:node :Inner; sh:class :A ] ],
     [ sh:path :part; sh:node :Lenient, :Undefined, :Shared ],
     [ sh:path :name; sh:uniqueLang true; sh:languageIn ("DE" "en"); sh:minLength 2 ],
-    [ sh:path :size; sh:minExclusive 1 ],
+    [ sh:path :size; sh:minExclusive 1; sh:nodeKind sh:IRIOrLiteral ],
     [ sh:path :name; sh:uniqueLang false; sh:datatype rdf:langString ],
     [ sh:path :name; sh:qualifiedValueShape [ sh:languageIn ("en") ]; sh:qualifiedMinCount 2 ] .
 :Middle sh:targetClass :C; sh:property :Shared, [ sh:path :part; sh:node :Inner; sh:maxCount 2 ] .
@@ -159,3 +159,20 @@ def test_only_own_nodes_can_dangle(graph):
         axioms.dangling_references(data, REGISTER.base),
         [(full(":gone"), full(":p"), 2, full(":a")), ("_:gone", full(":p"), 1, full(":b"))],
     )
+
+
+def test_an_end_anchor_does_not_forgive_a_final_line_feed(graph):
+    shapes = graph(r':S sh:targetClass :A; sh:property [ sh:path :n; sh:pattern "^[$]\\$W$" ] .')
+    data = graph(r':a a :A; :n "$$W", "$$W\n", "W" .')
+    found = reports.value_violations(data, Shapes(shapes), ["pattern"])
+    assert_rows(found.select("value"), [("$$W\n",), ("W",)])
+
+
+def test_datatype_reasons_call_only_the_five_main_datatypes_ill_formed(graph):
+    shapes = graph("""
+        :S sh:targetClass :A; sh:property [ sh:path :i; sh:datatype xsd:int ],
+            [ sh:path :f; sh:datatype xsd:float ], [ sh:path :n; sh:datatype xsd:integer ] .
+    """)
+    data = graph(':a a :A; :i "a"^^xsd:int; :f "b"^^xsd:float; :n 1, "c"^^xsd:integer, "2", _:d .')
+    found = reports.datatype_violations(data, Shapes(shapes)).select("value", "reason")
+    assert_rows(found, [("c", "ill_formed"), ("2", "wrong_datatype"), ("_:d", "not_literal")])

@@ -16,6 +16,7 @@ from triplemill.plans.exports import audit_landing, clean_product_exports, map_p
 from triplemill.plans.quality import validate_graph
 from triplemill.plans.reasoning import build_graph
 from triplemill.plans.runs import Outcome, new_run
+from triplemill.scratch import scratch_scope
 from triplemill.sources.graph_store import GraphStore
 from triplemill.vocabulary import REGISTER, Vocabulary
 
@@ -24,8 +25,8 @@ from triplemill.vocabulary import REGISTER, Vocabulary
 class Publication:
     """What a publication is made of and where it goes.
 
-    If it is ``strict``, an empty file, a failed rule or any validation result raises ``JobFailed``
-    and leaves the published graph as it was. Otherwise they are only reported.
+    A failed rule raises ``JobFailed`` and leaves the published graph as it was. If the publication
+    is ``strict``, so does an empty file or any validation result; otherwise those are reported.
     """
 
     cleaning: CleaningRules
@@ -45,6 +46,7 @@ def publish_graph(triples: DataFrame, store: GraphStore, name: str, output: str)
     return Outcome(store.read(name), run)
 
 
+@scratch_scope()
 def publish_exports(
     spark: SparkSession, landing: str, publication: Publication, output: str
 ) -> Outcome:
@@ -56,15 +58,16 @@ def publish_exports(
     vocabulary = publication.vocabulary
     with new_run(spark, output, "publish_exports") as run:
 
-        def gate(stage: Outcome) -> DataFrame:
+        def gate(stage: Outcome, strict: bool = publication.strict) -> DataFrame:
             run.notes[stage.figures["job"]] = stage.figures
-            return stage.check() if publication.strict else stage.result
+            return stage.check() if strict else stage.result
 
         gate(audit_landing(spark, landing, run.path("audit")))
         rows = gate(clean_product_exports(spark, landing, publication.cleaning, run.path("clean")))
         products = gate(map_products(spark, rows, run.path("products"), vocabulary))
         sources = statements(products, publication.ontology, publication.shapes)
-        graph = gate(build_graph(sources, FULL_GRAPH_RULES, run.path("graph"), vocabulary))
+        built = build_graph(sources, FULL_GRAPH_RULES, run.path("graph"), vocabulary)
+        graph = gate(built, strict=True)
         results = gate(validate_graph(graph, publication.shapes, run.path("validate")))
         publication.store.replace(publication.graph_name, graph, built_in=run.folder)
 

@@ -6,6 +6,7 @@ classes of which the value is an instance, or ``broken``, the property shapes th
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from triplemill.functions.terms import BNODE, LITERAL, TERM_TYPE, lang_matches
 from triplemill.functions.text import constant
 from triplemill.functions.xsd import exceeds, is_well_formed
-from triplemill.validation.shapes import Constraint, Shapes
+from triplemill.validation.shapes import NODE_KINDS, Constraint, Shapes
+from triplemill.vocabulary import SH
 
 CLASSES, BROKEN = "classes", "broken"
 
-# Without this flag, Java lets "$" match before a final carriage return or paragraph separator.
+# Without this flag, Java's "." refuses several more characters, such as the paragraph separator.
 _ONLY_LINE_FEEDS = "(?d)"
+_ESCAPE_OR_CLASS_OR_END = re.compile(r"(?s)(\\.|\[(?:\\.|[^\]\\])*\])|\$")
 
 
 def accepts(constraint: Constraint, shapes: Shapes) -> Column:
@@ -28,8 +31,11 @@ def accepts(constraint: Constraint, shapes: Shapes) -> Column:
     match constraint.component:
         case "datatype":
             return (value.datatype == argument) & is_well_formed(value.text, argument)
+        case "nodeKind":
+            allowed = argument.removeprefix(SH.iri).split("Or")
+            return value.kind.isin([kind for kind, name in NODE_KINDS.items() if name in allowed])
         case "pattern":
-            return (value.kind != BNODE) & value.text.rlike(_ONLY_LINE_FEEDS + argument)
+            return (value.kind != BNODE) & value.text.rlike(_java_pattern(argument))
         case "minLength":
             return (value.kind != BNODE) & (F.length(value.text) >= int(argument))
         case "minExclusive":
@@ -56,6 +62,11 @@ def lookups(constraint: Constraint, shapes: Shapes) -> frozenset[str]:
     return frozenset(name for name, is_needed in needs.items() if is_needed)
 
 
+def _java_pattern(pattern: str) -> str:
+    """In SHACL, ``$`` matches only at the very end. Java's forgives a final line feed."""
+    return _ONLY_LINE_FEEDS + _ESCAPE_OR_CLASS_OR_END.sub(lambda part: part[1] or r"\z", pattern)
+
+
 def _holds_any(array: str, wanted: Collection[str]) -> Column:
     overlap = F.arrays_overlap(array, constant(sorted(wanted), "array<string>"))
     return F.coalesce(overlap, F.lit(False))

@@ -27,6 +27,7 @@ from triplemill.validation.validator import Validator
 from triplemill.vocabulary import RDF, SH, XSD
 
 _VALUE_COLUMNS = ("value", "value_kind", "value_dt", "value_lang")
+_CHECKED_DATATYPES = (XSD.integer, XSD.decimal, XSD.double, XSD.boolean, XSD.date)
 
 
 def validation_report(validator: Validator) -> DataFrame:
@@ -75,13 +76,17 @@ def value_violations(graph: DataFrame, shapes: Shapes, components: Collection[st
 
 
 def datatype_violations(graph: DataFrame, shapes: Shapes) -> DataFrame:
-    """The values that break ``sh:datatype``, and the first ``reason`` that applies."""
+    """The values that break ``sh:datatype``, and the first ``reason`` that applies.
+
+    Only the register's five main datatypes can be ill-formed here. The full report knows more.
+    """
     reason = (
         F.when(F.col("value.kind") != LITERAL, "not_literal")
         .when(F.col("value.datatype") != F.col("argument"), "wrong_datatype")
-        .otherwise("ill_formed")
+        .when(F.col("argument").isin(*_CHECKED_DATATYPES), "ill_formed")
     )
-    return Validator(graph, shapes, ["datatype"]).violations.select(
+    violations = Validator(graph, shapes, ["datatype"]).violations.where(reason.isNotNull())
+    return violations.select(
         "focus", "shape", *spread("value", _VALUE_COLUMNS), "path", reason.alias("reason")
     )
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.functions.terms import IRI, LITERAL, OBJECT, Term, object_term
+from triplemill.functions.terms import BNODE, IRI, LITERAL, OBJECT, Term, object_term
 from triplemill.functions.text import look_up
 from triplemill.functions.xsd import NUMERIC_DATATYPES
 from triplemill.operators.graph import statements
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 COUNT_COMPONENTS = ("minCount", "maxCount", "qualifiedMinCount")
 VALUE_COMPONENTS = (
     "datatype",
+    "nodeKind",
     "pattern",
     "minLength",
     "class",
@@ -37,6 +38,9 @@ VALUE_COMPONENTS = (
 )
 COMPONENTS = (*COUNT_COMPONENTS, "uniqueLang", *VALUE_COMPONENTS)
 
+# The SHACL name of each kind of term. A name such as ``BlankNodeOrIRI`` allows two.
+NODE_KINDS = {BNODE: "BlankNode", IRI: "IRI", LITERAL: "Literal"}
+
 _LIST_PARAMETERS = ("in", "languageIn")
 _PARAMETERS = (*COMPONENTS, "qualifiedValueShape")
 _STRUCTURE = ("targetClass", "property", "path", "severity", "message", "deactivated")
@@ -168,11 +172,11 @@ class Shapes:
 
 
 def constraint_table(graph: DataFrame) -> DataFrame:
-    """The parameters of all property shapes as rows for review, with lists spread over rows.
+    """The parameters of all property shapes but ``sh:nodeKind``, with lists spread over rows.
 
     Unlike ``Shapes`` this judges nothing, so it also serves to inspect shapes that are rejected.
     """
-    names = {SH[name]: name for name in _PARAMETERS}
+    names = {SH[name]: name for name in _PARAMETERS if name != "nodeKind"}
     parameters = (
         match(graph, F.col("p").isin(*names))
         .select("s", look_up("p", names), object_term())
