@@ -10,6 +10,7 @@ from tests.building import HEADER, full, product_rows, triples_of, write_tree
 from tests.comparing import assert_rows, rows_of
 from triplemill.cli import main
 from triplemill.configuration import read_mapping
+from triplemill.operators import rules
 from triplemill.sources.graph_store import GraphStore
 
 RELEASE = {
@@ -65,6 +66,28 @@ def test_a_syntax_error_anywhere_in_the_tree_stops_the_release(run, tmp_path):
     assert turtle_under(figures["folder"]) == ""
 
 
+def test_a_proposed_release_fails_on_new_findings_or_its_own_invalid_files(run, tmp_path):
+    def compare(name, old, new):
+        trees = (turtle_tree(tmp_path / name / e, RELEASE | f) for e, f in (("a", old), ("b", new)))
+        status, figures = run("compare-releases", *trees)
+        return status, figures["n_worse"], figures["n_better"]
+
+    faulty = {"data/y.ttl": ":y a :A . _:one a :A .", "data/broken.ttl": BROKEN}
+    assert compare("cured", faulty, {"data/_y.ttl": "[] a :B ."}) == (0, 0, 1)
+    assert compare("worse", {}, {"data/.y.ttl": ":y a :A ."}) == (1, 1, 0)
+    assert compare("broken", {}, {"shapes/new.ttl": BROKEN}) == (1, 0, 0)
+
+
+def test_drafted_shapes_accept_their_data_and_reject_departures_from_it(run, tmp_path):
+    data = ':a a :A; :n 1, "x"^^xsd:integer; :name "a"@de, "a"@en; :to :b . :b a :A; :name "b"@de .'
+    departing = ':c a :A; :to "text" . :d a :A; :name "a"@de, "b"@de, "c" .'
+    root = turtle_tree(tmp_path / "in", {"data.ttl": data, "departing.ttl": departing})
+    draft = f"{run('draft-shapes', f'{root}/data.ttl')[1]['folder']}/turtle"
+    for name, n_results in (("data", 0), ("departing", 5)):
+        _, figures = run("validate", f"{root}/{name}.ttl", "--shapes", draft, "--shared-labels")
+        assert figures["n_results"] == n_results
+
+
 def test_reasoning_takes_files_globs_and_rules_of_ones_own(run, tmp_path):
     files = {"a.ttl": ":x :p 1 .", "d/b.ttl": ":y :p 2 .", "c.ttl": BROKEN}
     root = turtle_tree(tmp_path / "rdf", files)
@@ -128,6 +151,25 @@ def test_a_strict_publication_with_findings_publishes_nothing(spark, run, tmp_pa
     assert set(triples_of("product:1 a :A, :B .")) <= set(rows_of(published.read("register")))
 
 
+def test_a_failed_rule_publishes_nothing_even_if_findings_are_only_reported(
+    spark, run, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(rules, "subclass_rule", lambda graph: 1 / 0)
+    root, store = turtle_tree(tmp_path / "rdf", RELEASE), str(tmp_path / "store")
+    sources = "--ontology", f"{root}/ontology", "--shapes", f"{root}/shapes"
+    landing = write_tree(tmp_path / "landing", {})
+    assert run("publish", landing, *sources, "--store", store, "--report-only")[0] == 1
+    assert GraphStore(spark, store).names() == []
+
+
+def test_a_named_file_loads_whatever_its_suffix_and_no_file_replaces_nothing(spark, run, tmp_path):
+    root, store = turtle_tree(tmp_path / "in", {"b.turtle": ":y :p 2 ."}), str(tmp_path / "store")
+    assert run("replace", f"{root}/b.turtle", "--store", store)[0] == 0
+    for nothing in (root, f"{root}/*.ttl", f"{root}/absent.ttl"):
+        assert run("replace", nothing, "--store", store)[0] == 1
+    assert_rows(GraphStore(spark, store).read("register"), triples_of(":y :p 2 ."))
+
+
 def test_the_remaining_commands_reach_their_jobs(run, tmp_path, small_tables):
     item = f"<{full('kb:1')}> <{full('kbp:')}"
     dump = [

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.brute_force import dumps, rdf, registry
+from tests.brute_force import reports as plain
 from tests.brute_force.shacl import Checker
 from tests.building import full, read_graph, read_table
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -13,6 +14,7 @@ from triplemill.plans.turtle import read_export
 from triplemill.queries import formats, graphs, inference, reports, validation
 from triplemill.queries import registry as xml
 from triplemill.queries.common_sql import TRIPLE, graph_of, link, number, sql
+from triplemill.register import substitutes
 from triplemill.sources.versions import Versions
 
 HAZARD = ("HazardStatement", "HazardStatement", r"(EUH|H)[0-9]{3}[A-Za-z]{0,3}([+].+)?", False)
@@ -61,6 +63,37 @@ def test_split_combined_codes(spark, medium_tables, dump):
     assert_rows(formats.split_combined_codes(spark, medium_tables), expected)
 
 
+def test_refresh_hazard_vocabulary(spark, medium_tables, dump, output):
+    phrases = dumps.extract(dump, *HAZARD) | dumps.extract(dump, *PRECAUTIONARY)
+    new = dumps.extract(dump, *PICTOGRAMS) | dumps.split_combined(phrases)
+    published = (read_graph(medium_tables, name) for name in ("ontology", "data"))
+    changes = formats.refresh_hazard_vocabulary(spark, medium_tables, output)
+    assert_rows(changes, plain.code_changes(new, *published))
+    assert_rows(merge(read_export(Versions(spark, output).latest()).statements), new)
+
+
+@pytest.mark.parametrize("n_common", [0, 2, substitutes.COMMON_USES])
+def test_substitute_products(spark, medium_tables, monkeypatch, n_common):
+    monkeypatch.setattr(substitutes, "COMMON_USES", n_common)
+    expected = plain.substitutes(read_graph(medium_tables, "data"))
+    assert_rows(reports.substitute_products(spark, medium_tables), expected)
+
+
+def test_admission_families(spark, medium_tables):
+    expected = plain.admission_families(read_graph(medium_tables, "data"))
+    assert_rows(reports.admission_families(spark, medium_tables), expected)
+
+
+def test_restriction_audit(spark, medium_tables):
+    expected = plain.restrictions(read_graph(medium_tables, "data", "ontology", "model"))
+    assert_rows(validation.restriction_audit(spark, medium_tables), expected)
+
+
+def test_draft_shapes(spark, medium_tables):
+    expected = plain.property_profiles(read_graph(medium_tables, "data", "ontology"))
+    assert_rows(validation.draft_shapes(spark, medium_tables), expected)
+
+
 def test_xml_products(spark, medium_tables, records):
     assert_rows(xml.xml_flatten_products(spark, medium_tables), registry.products(records))
 

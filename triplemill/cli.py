@@ -72,6 +72,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "help": "inverse, subproperty, annotations, subclass, or your own as module:function",
     },
     "--ontology": {"nargs": "+", "required": True, "help": "Turtle of the ontology"},
+    "--products": {"nargs": "+", "required": True, "help": "Turtle of the products"},
     "--shapes": {"nargs": "+", "required": True, "help": "Turtle of the SHACL shapes"},
     "--families": {"nargs": "+", "choices": _FAMILIES, "default": list(_FAMILIES)},
     "--split-combined": {"action": "store_true", "help": "link combined codes to their parts"},
@@ -168,6 +169,14 @@ def _extract(spark: SparkSession, args: Arguments) -> Outcome:
     )
 
 
+@_command("refresh-codes", "folder", "--ontology", "--products", "--prefixes")
+def _refresh_codes(spark: SparkSession, args: Arguments) -> Outcome:
+    """Rebuild the hazard codes from a dump, and compare them with the published ones."""
+    published = _graph(spark, args.ontology), _graph(spark, args.products)
+    dump = FileSet(spark, args.folder, required=True)
+    return dumps.refresh_vocabulary(dump, *published, args.output, _vocabulary(spark, args))
+
+
 @_command("reason", "inputs", "--rules", "--prefixes")
 def _reason(spark: SparkSession, args: Arguments) -> Outcome:
     """Merge Turtle files, apply rules and write one sorted graph."""
@@ -184,6 +193,13 @@ def _validate(spark: SparkSession, args: Arguments) -> Outcome:
     return quality.validate_graph(graph, shapes, args.output)
 
 
+@_command("draft-shapes", "inputs", "--prefixes")
+def _draft_shapes(spark: SparkSession, args: Arguments) -> Outcome:
+    """Write SHACL shapes that a graph already meets, as a start for stricter ones."""
+    graph = _graph(spark, args.inputs)
+    return quality.write_draft_shapes(graph, args.output, _vocabulary(spark, args))
+
+
 @_command("catalog", "inputs", "--namespace", "--languages", "--no-labels", "--no-anonymous")
 def _catalog(spark: SparkSession, args: Arguments) -> Outcome:
     """Flatten an ontology into a CSV catalogue of its classes."""
@@ -215,6 +231,13 @@ def _release(spark: SparkSession, args: Arguments) -> Outcome:
     return release.build_release(spark, args.folder, args.output, _vocabulary(spark, args))
 
 
+@_command("compare-releases", "before", "after", "--prefixes")
+def _compare_releases(spark: SparkSession, args: Arguments) -> Outcome:
+    """Show which validation findings a proposed release brings in or cures."""
+    vocabulary = _vocabulary(spark, args)
+    return release.compare_releases(spark, args.before, args.after, args.output, vocabulary)
+
+
 @_command("replace", "inputs", "--store", "--graph", "--shared-labels")
 def _replace(spark: SparkSession, args: Arguments) -> Outcome:
     """Replace a published named graph as a whole."""
@@ -301,5 +324,5 @@ def _cleaning(spark: SparkSession, args: Arguments) -> CleaningRules:
 
 
 def _graph(spark: SparkSession, paths: Sequence[str], shared_labels: bool = False) -> DataFrame:
-    files = FileSet(spark, paths, turtle.TURTLE_FILES)
+    files = FileSet(spark, paths, turtle.TURTLE_FILES, required=True)
     return turtle.load_strictly(files, shared_labels).statements

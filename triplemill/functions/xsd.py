@@ -67,6 +67,13 @@ def is_well_formed(text: Column, datatype: str) -> Column:
     return F.lit(True)
 
 
+def fits_own_datatype(text: Column, datatype: Column) -> Column:
+    """``is_well_formed`` for a datatype that differs from row to row."""
+    forms = (F.when(datatype == name, is_well_formed(text, name)) for name in _LEXICAL_FORMS)
+    ranged = F.when(datatype.isin(*_INTEGER_RANGES), _is_integer_in_range(text, datatype))
+    return F.coalesce(*forms, ranged, F.lit(True))
+
+
 def calendar_date(text: Column | str) -> Column:
     """The date of a text that is a real calendar day written exactly ``yyyy-MM-dd``, else null."""
     is_real = full_match(text, rf"(?!0000)[0-9]{{4}}-{_MONTH_AND_DAY}")

@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.functions.terms import TRIPLE
-from triplemill.operators.graph import merge
+from triplemill.operators.graph import count_changes, merge
 from triplemill.plans.runs import Outcome, new_run, quarantine
-from triplemill.register.hazards import CodeFamily, extract_codes, split_combined_codes
-from triplemill.scratch import materialize
+from triplemill.register.hazards import (
+    HAZARD_STATEMENTS,
+    PICTOGRAMS,
+    PRECAUTIONARY_STATEMENTS,
+    CodeFamily,
+    extract_codes,
+    reconcile_codes,
+    split_combined_codes,
+)
+from triplemill.scratch import materialize, scratch_scope
 from triplemill.sources.files import FileSet
 from triplemill.sources.ntriples import invalid_lines, parse_lines, valid_statements, write_ntriples
 from triplemill.sources.turtle_writer import write_turtle
@@ -21,6 +29,7 @@ Dump = FileSet | DataFrame
 """Text files, or a table of their ``file_name, line_no, line_text``."""
 
 
+@scratch_scope()
 def ingest_ntriples(dump: Dump, output: str) -> Outcome:
     """Load a dump into ``triples``, each with the number of lines that state it.
 
@@ -43,6 +52,7 @@ def export_ntriples(triples: DataFrame, output: str) -> Outcome:
     return Outcome(spark.read.text(run.path("ntriples")).toDF("line"), run)
 
 
+@scratch_scope()
 def extract_vocabulary(
     dump: Dump,
     families: Sequence[CodeFamily],
@@ -64,5 +74,34 @@ def extract_vocabulary(
     return Outcome(graph, run)
 
 
+@scratch_scope()
+def refresh_vocabulary(
+    dump: Dump,
+    ontology: DataFrame,
+    products: DataFrame,
+    output: str,
+    vocabulary: Vocabulary = REGISTER,
+) -> Outcome:
+    """Rebuild all hazard codes as ``turtle``, and list the ``changes`` to the published ones.
+
+    Codes that products still use but that the dump no longer has go to ``orphaned_codes``.
+    """
+    parsed = _parse(dump)
+    pictograms, *phrases = (
+        extract_codes(valid_statements(parsed), family, vocabulary)
+        for family in (PICTOGRAMS, HAZARD_STATEMENTS, PRECAUTIONARY_STATEMENTS)
+    )
+    codes = merge(pictograms, split_combined_codes(materialize(merge(*phrases)), vocabulary))
+    with new_run(parsed.sparkSession, output, "refresh_vocabulary") as run:
+        quarantine(run, "invalid_lines", invalid_lines(parsed))
+        graph = run.write_table("triples", codes)
+        write_turtle(graph, run.path("turtle"), vocabulary.prefixes)
+        changes = run.write_table("changes", reconcile_codes(graph, ontology, products, vocabulary))
+        orphans = changes.where("orphaned").selectExpr("s AS code", "n_products").distinct()
+        quarantine(run, "orphaned_codes", orphans)
+        run.notes.update(count_changes(changes))
+    return Outcome(changes, run)
+
+
 def _parse(dump: Dump) -> DataFrame:
     return materialize(parse_lines(dump.lines() if isinstance(dump, FileSet) else dump))

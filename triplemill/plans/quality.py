@@ -1,15 +1,20 @@
-"""Validating a graph and writing what was found."""
+"""Validating a graph against shapes, and drafting shapes for a graph that has none."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from triplemill.plans.runs import Outcome, new_run
+from triplemill.scratch import scratch_scope
+from triplemill.sources.turtle_writer import write_turtle
+from triplemill.validation.drafts import profile_properties, shapes_of
 from triplemill.validation.reports import validation_report
 from triplemill.validation.shapes import Shapes
 from triplemill.validation.validator import Validator
+from triplemill.vocabulary import REGISTER, Vocabulary
 
 
+@scratch_scope()
 def validate_graph(graph: DataFrame, shapes_graph: DataFrame, output: str) -> Outcome:
     """Write all SHACL ``results``. The verdict is positive only if there are none at all."""
     shapes = Shapes(shapes_graph)
@@ -18,3 +23,13 @@ def validate_graph(graph: DataFrame, shapes_graph: DataFrame, output: str) -> Ou
         n_results = results.count()
         run.notes.update(n_results=n_results, undefined_shapes=shapes.undefined, ok=n_results == 0)
     return Outcome(results, run)
+
+
+@scratch_scope()
+def write_draft_shapes(graph: DataFrame, output: str, vocabulary: Vocabulary = REGISTER) -> Outcome:
+    """Store the ``profile`` of each class's properties, and as ``turtle`` the shapes they meet."""
+    with new_run(graph.sparkSession, output, "write_draft_shapes") as run:
+        profile = run.write_table("profile", profile_properties(graph))
+        write_turtle(shapes_of(profile), run.path("turtle"), vocabulary.prefixes)
+        run.notes["n_property_shapes"] = profile.count()
+    return Outcome(profile, run)

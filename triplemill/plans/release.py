@@ -1,21 +1,26 @@
-"""The release build over a tree of Turtle files."""
+"""Building a release from a tree of Turtle files, and holding it against the one before."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from triplemill.functions.terms import BLANK_PREFIX, BNODE, is_blank
 from triplemill.functions.text import full_match
-from triplemill.operators.rules import FULL_GRAPH_RULES, ONTOLOGY_VIEW_RULES
+from triplemill.operators.rules import FULL_GRAPH_RULES, ONTOLOGY_VIEW_RULES, apply_rules
 from triplemill.plans.quality import validate_graph
 from triplemill.plans.reasoning import build_graph
-from triplemill.plans.runs import Outcome, new_run, quarantine
+from triplemill.plans.runs import JobFailed, Outcome, new_run, quarantine
 from triplemill.plans.turtle import TURTLE_FILES
+from triplemill.scratch import scratch_scope
 from triplemill.sizing import small_frame
 from triplemill.sources.files import FileSet
 from triplemill.sources.turtle_reader import read_turtle
 from triplemill.sources.versions import Version
+from triplemill.validation.shapes import Shapes
+from triplemill.validation.validator import Validator
 from triplemill.vocabulary import REGISTER, Vocabulary
 
 # Each build's source folders, of which only the top level counts, and its rules.
@@ -27,6 +32,7 @@ BUILDS = {
 STAGES = ("syntax", *BUILDS, "validate")
 
 
+@scratch_scope()
 def build_release(
     spark: SparkSession, folder: str, output: str, vocabulary: Vocabulary = REGISTER
 ) -> Outcome:
@@ -47,6 +53,54 @@ def build_release(
     return Outcome(small_frame(spark, rows, "step int, stage string, status string, n bigint"), run)
 
 
+@scratch_scope()
+def compare_releases(
+    spark: SparkSession, current: str, proposed: str, output: str, vocabulary: Vocabulary = REGISTER
+) -> Outcome:
+    """Build and validate two releases, and count each finding in both as ``comparison``.
+
+    Blank nodes all count as one, so renaming them changes nothing. An invalid file contributes
+    nothing and is listed. The verdict is negative if any finding has become more frequent, or if a
+    file of the proposed release is invalid.
+    """
+    with new_run(spark, output, "compare_releases") as run:
+        old, new = (
+            _findings(FileSet(spark, folder, TURTLE_FILES), edition, run, vocabulary)
+            for edition, folder in (("old", current), ("new", proposed))
+        )
+        alike = old.union(new).groupBy("focus", "path", "component", "value")
+        counted = alike.agg(*(F.expr(f"count_if(edition = '{e}') n_{e}") for e in ("old", "new")))
+        status = F.expr("if(n_new > n_old, 'worse', if(n_new < n_old, 'better', 'same'))")
+        comparison = run.write_table("comparison", counted.withColumn("status", status))
+        n_worse, n_better = comparison.selectExpr(
+            "count_if(status = 'worse')", "count_if(status = 'better')"
+        ).first()
+        passed = n_worse == 0 and run.notes["n_invalid_new_files"] == 0
+        run.notes.update(n_worse=n_worse, n_better=n_better, ok=passed)
+    return Outcome(comparison, run)
+
+
+def _findings(files: FileSet, edition: str, run: Version, vocabulary: Vocabulary) -> DataFrame:
+    load, (folders, rules) = read_turtle(files), BUILDS["graph"]
+    quarantine(run, f"invalid_{edition}_files", load.errors.where(_lies_in(folders)))
+    reasoned = apply_rules(load.statements.where(_lies_in(folders)), rules, vocabulary)
+    if errors := [step.error for step in reasoned.steps if not step.ok]:
+        raise JobFailed(f"A rule failed on the {edition} release: {errors[0]}")
+    shapes = Shapes(load.statements.where(_lies_in(BUILDS["shapes"][0])))
+    value = F.when(F.col("value.kind") == BNODE, BLANK_PREFIX).otherwise(F.col("value.text"))
+    return Validator(reasoned.graph, shapes).violations.select(
+        F.when(is_blank("focus"), BLANK_PREFIX).otherwise(F.col("focus")).alias("focus"),
+        "path",
+        "component",
+        value.alias("value"),
+        F.lit(edition).alias("edition"),
+    )
+
+
+def _lies_in(folders: Sequence[str]) -> Column:
+    return full_match("source_file", f"({'|'.join(folders)})/[^/]+")
+
+
 def _run_stages(
     files: FileSet, run: Version, vocabulary: Vocabulary
 ) -> Iterator[tuple[str, bool, int]]:
@@ -56,7 +110,7 @@ def _run_stages(
 
     graphs = {}
     for stage, (folders, rules) in BUILDS.items():
-        sources = load.statements.where(full_match("source_file", f"({'|'.join(folders)})/[^/]+"))
+        sources = load.statements.where(_lies_in(folders))
         built = build_graph(sources, rules, run.path(stage), vocabulary)
         graphs[stage] = built.result
         yield stage, built.ok, built.figures["n_triples"]

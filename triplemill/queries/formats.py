@@ -8,7 +8,7 @@ from triplemill.functions.terms import TRIPLE
 from triplemill.operators.graph import merge
 from triplemill.plans import dumps, turtle
 from triplemill.plans.runs import new_run
-from triplemill.queries.tables import DATA, MODEL, Tables, or_scratch
+from triplemill.queries.tables import DATA, MODEL, ONTOLOGY, Tables, or_scratch
 from triplemill.register.hazards import (
     HAZARD_STATEMENTS,
     PICTOGRAMS,
@@ -80,6 +80,15 @@ def split_combined_codes(
     return _extract(spark, data_dir, output, *families, split_combined=True)
 
 
+def refresh_hazard_vocabulary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The hazard codes of the dump against the published ones, with the products they touch."""
+    tables = Tables(spark, data_dir)
+    sources = tables["dump_lines"], tables[ONTOLOGY], tables[DATA]
+    return dumps.refresh_vocabulary(*sources, or_scratch(spark, output), tables.vocabulary).result
+
+
 def _extract(
     spark: SparkSession,
     data_dir: str,

@@ -11,7 +11,7 @@ from triplemill.operators.pivot import pivot_languages
 from triplemill.operators.statistics import language_coverage
 from triplemill.plans.categories import suggest_categories
 from triplemill.queries.tables import DATA, ONTOLOGY, Tables, or_scratch
-from triplemill.register import compositions, hazards, products, uses
+from triplemill.register import admissions, compositions, hazards, products, substitutes, uses
 from triplemill.vocabulary import REGISTER
 
 
@@ -74,6 +74,16 @@ def parallel_import_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return compositions.reference_mismatches(_data(spark, data_dir))
 
 
+def admission_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's original registration, and whether its composition and links agree."""
+    return admissions.admission_families(_data(spark, data_dir))
+
+
+def substitute_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each lapsed product, the active one that covers most of its uses."""
+    return substitutes.substitute_products(_data(spark, data_dir))
+
+
 def holder_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each permission holder's products and substances."""
     return products.holder_portfolios(_data(spark, data_dir))

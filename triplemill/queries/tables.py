@@ -22,6 +22,7 @@ SCHEMAS = {
     ONTOLOGY: f"source_file string, {TRIPLE_SCHEMA}",
     SHAPES: f"source_file string, {TRIPLE_SCHEMA}",
     "turtle_files": "file_path string, file_text string",
+    "turtle_editions": "file_path string, file_text string",
     "dump_lines": "file_name string, line_no bigint, line_text string",
     "landing_files": "file_name string, landed_at timestamp, file_text string",
     "product_rows": LOADED_ROW_SCHEMA,

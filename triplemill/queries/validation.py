@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplemill.plans.quality import validate_graph
+from triplemill.plans.quality import validate_graph, write_draft_shapes
 from triplemill.plans.runs import store_table
 from triplemill.queries.tables import DATA, MODEL, ONTOLOGY, SHAPES, Tables, or_scratch
-from triplemill.validation import axioms, reports
+from triplemill.validation import axioms, reports, restrictions
 from triplemill.validation.shapes import Shapes, constraint_table
 from triplemill.validation.validator import Validator
 from triplemill.vocabulary import REGISTER
@@ -133,6 +133,18 @@ def domain_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return axioms.audit_domains_and_ranges(Tables(spark, data_dir).triples(DATA, ONTOLOGY))
 
 
+def restriction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many instances break each OWL restriction of their classes."""
+    return restrictions.audit_restrictions(Tables(spark, data_dir).triples(DATA, ONTOLOGY, MODEL))
+
+
+def draft_shapes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How each class uses its properties; also written as SHACL shapes that the data meets."""
+    tables = Tables(spark, data_dir)
+    graph, output = tables.triples(DATA, ONTOLOGY), or_scratch(spark, output)
+    return write_draft_shapes(graph, output, tables.vocabulary).result.drop("well_formed")
+
+
 def disjoint_class_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instances of two classes that are declared disjoint."""
     return axioms.disjointness_conflicts(Tables(spark, data_dir).triples(DATA, ONTOLOGY, MODEL))

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.functions.iris import is_iri_safe, mint
-from triplemill.functions.terms import IRI, Term, iri, kind_is, lang_is, literal, object_is
+from triplemill.functions.iris import in_namespace, is_iri_safe, mint
+from triplemill.functions.terms import IRI, TRIPLE, Term, iri, kind_is, lang_is, literal, object_is
 from triplemill.functions.text import full_match, look_up
-from triplemill.operators.graph import merge, union_all
+from triplemill.operators.graph import ADDED, REMOVED, merge, statements, union_all
 from triplemill.operators.joins import join_lookup
 from triplemill.operators.patterns import (
     attach,
@@ -24,8 +24,11 @@ from triplemill.operators.patterns import (
     subjects,
     values,
 )
+from triplemill.scratch import materialize
 from triplemill.vocabulary import LANGUAGES, RDF, REGISTER, Vocabulary
 
+KEPT = "kept"
+
 # The language tag that the knowledge base puts on texts that are the same in every language.
 _ANY_LANGUAGE = "mul"
 _COMBINER = "+"
@@ -116,6 +119,33 @@ def split_combined_codes(codes: DataFrame, vocabulary: Vocabulary = REGISTER) ->
     return merge(moved, parts)
 
 
+def reconcile_codes(
+    extracted: DataFrame,
+    ontology: DataFrame,
+    products: DataFrame,
+    vocabulary: Vocabulary = REGISTER,
+) -> DataFrame:
+    """Each triple of the extracted or the published codes, its ``change``, and whom it concerns.
+
+    ``n_products`` counts the products that name its subject, or a combination of which that is a
+    part in either vocabulary. A subject is ``orphaned`` if it is in use but was not extracted.
+    """
+    own = statements(ontology).where(in_namespace("s", vocabulary.ghs))
+    published = exists(own, subjects(own, vocabulary.schema.identifier, "s"))
+    editions = union_all(extracted.selectExpr("*", "true AS is_new"), published).fillna(False)
+    change = F.when(F.min("is_new"), ADDED).when(F.max("is_new"), KEPT).otherwise(REMOVED)
+    compared = materialize(editions.groupBy(*TRIPLE).agg(change.alias("change")))
+
+    stated = links(products, vocabulary.base.ghs, "product", "code", kind_is(IRI))
+    parts = links(compared, vocabulary.ghs.hasPart, "code", "part", kind_is(IRI))
+    used = stated.union(join_lookup(stated, parts, "code").select("product", "part")).distinct()
+    usage = used.groupBy("code").count().toDF("s", "n_products")
+    fates = compared.groupBy("s").agg(F.bool_and(F.col("change") == REMOVED).alias("is_gone"))
+    return join(compared, attach(fates, usage).fillna(0)).selectExpr(
+        *compared.columns, "n_products", "is_gone AND n_products > 0 AS orphaned"
+    )
+
+
 def hazard_labels(
     products: DataFrame,
     codes: DataFrame,

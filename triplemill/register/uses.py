@@ -110,6 +110,12 @@ def products_without_usable_indication(
     return attach(not_exists(candidates, served), counts).fillna(0)
 
 
+def product_uses(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> DataFrame:
+    """The distinct ``product, crop, pest`` whose crop and pest stand on one indication."""
+    patterns = (pattern(graph, vocabulary) for pattern in (_indications, _crops, _pests))
+    return join(*patterns).select("product", "crop", "pest").distinct()
+
+
 def product_pests(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> DataFrame:
     """The distinct pairs of ``product`` and ``pest``."""
     targeted = join(_indications(graph, vocabulary), _pests(graph, vocabulary))
