@@ -15,7 +15,7 @@ def plain_dedup(rows, max_edits, min_chars):
         lines, staying = text.split("\n"), []
         for line in lines:
             near = (other for other in earlier if min(len(other), len(line)) >= min_chars)
-            if not (line in earlier or any(levenshtein(line, other) <= max_edits for other in near)):
+            if line not in earlier and all(levenshtein(line, other) > max_edits for other in near):
                 staying.append(line)
             if line.strip():
                 earlier.add(line)

@@ -44,7 +44,8 @@ def test_the_decisions_of_every_stage_reach_the_packed_ids(run_on):
     tokenizer, expected = library_tokenizer("byte_bpe_50k.json"), []
     for doc_id, text in staying:
         ids = np.array([*tokenizer.encode(text or "").ids, 0], "<u4")
-        expected += [(doc_id, at, zlib.crc32(ids[at : at + 1024])) for at in range(0, len(ids), 1024)]
+        starts = range(0, len(ids), 1024)
+        expected += [(doc_id, start, zlib.crc32(ids[start : start + 1024])) for start in starts]
     assert_rows(packed.select("doc_id", "start", "ids_crc32"), expected)
 
 

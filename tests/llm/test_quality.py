@@ -29,7 +29,7 @@ def plain_counts(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("a#é\u00a0  \n\x0b", max_size=40) | st.text("a \n"), min_size=1, max_size=4))
+@given(st.lists(st.text("a#é\u00a0 \n\x0b") | st.text("a \n"), min_size=1, max_size=4))
 def test_counts_equal_plain_ones(texts):
     counts = count_text(pa.array(texts))
     assert list(zip(*(counts[name] for name in COUNTS))) == list(map(plain_counts, texts))
@@ -42,7 +42,8 @@ def ngrams(text, order):
 
 def plain_model(texts, order):
     """The textbook recursion, with singletons of the third order and above pruned."""
-    counts, own, totals, kept = Counter(g for t in texts for g in ngrams(t, order)), {}, Counter(), Counter()
+    counts = Counter(gram for text in texts for gram in ngrams(text, order))
+    own, totals, kept = {}, Counter(), Counter()
     for n in range(order, 0, -1):
         seen, discounts = Counter(counts.values()), {}
         for k in (1, 2, 3):
@@ -78,7 +79,8 @@ def test_log_probabilities_equal_those_of_a_plain_model(spark, order, shard_entr
     model = train_language_model(small_frame(spark, seen, schema), order, shard_entries)
     assert all(shard.hashes == sorted(shard.hashes) for shard in model.shards.collect())
     expected = [(a, sum(math.log(plain[a](g)) for g in ngrams(t, order))) for a, t in asked]
-    assert_rows(text_log_probabilities(small_frame(spark, asked, schema), model, broadcast), expected)
+    scored = text_log_probabilities(small_frame(spark, asked, schema), model, broadcast)
+    assert_rows(scored, expected)
 
 
 def test_each_language_rejects_what_lies_outside_its_own_band(corpus):
@@ -93,7 +95,8 @@ def test_each_language_rejects_what_lies_outside_its_own_band(corpus):
     rows += [(300, noise(), "a", False), (301, filler, "a", False), (302, noise(), "rare", True)]
     rows += [(303, "ba ke mi " * 40, "a", False), (304, prose(49, seed=1), "a", False)]
     rows += [(i, text, None, i == -(2**62)) for i, text in ODD_ROWS]
-    judged = judge_quality(corpus([row[:3] for row in rows], "doc_id long, text string, lang string"))
+    docs = corpus([row[:3] for row in rows], "doc_id long, text string, lang string")
+    judged = judge_quality(docs)
     assert_rows(judged.select("doc_id", "kept"), [(row[0], row[3]) for row in rows])
     by_band = judged.where("NOT kept AND NOT base_failed")
     assert_rows(by_band.selectExpr("doc_id", "log_perplexity > upper"), [(300, True), (301, False)])

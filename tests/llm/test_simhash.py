@@ -60,7 +60,8 @@ def test_the_search_finds_every_close_pair(spark, monkeypatch, distance, probe_c
     monkeypatch.setattr(hamming, "_PROBE_COST", probe_cost)
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(2)]
-    near = {c ^ sum(1 << b for b in draw.sample(range(64), n % 4)) for c in centres for n in range(300)}
+    flips = (sum(1 << bit for bit in draw.sample(range(64), n % 4)) for n in range(600))
+    near = {draw.choice(centres) ^ flip for flip in flips}
     codes = [code - (code >> 63 << 64) for code in near]
     found = hamming.close_pairs(small_frame(spark, zip(codes), "code long"), distance)
     pairs = product(codes, codes)

@@ -1,4 +1,4 @@
-"""Tokenizing, byte-level BPE and token files, against the libraries that define the vocabularies."""
+"""Tokenizing, byte-level BPE and token files, against the libraries that define the ids."""
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,8 @@ from triplemill.llm import byte_bpe
 from triplemill.llm.token_files import map_shard, read_token_files, write_token_files
 from triplemill.llm.tokenizing import TextEncoder, vocabulary_file
 
-TRICKY = st.lists(
-    st.sampled_from([*" \n\t'sSteé1.,<Σ漢🙂\u00a0\u0301\u2003\x1c\ufdd0", "'ll", " the", "<|endoftext|>"])
-).map("".join)
+PARTS = *" \n\t'sSteé1.,<Σ漢🙂\u00a0\u0301\u2003\x1c\ufdd0", "'ll", " the", "<|endoftext|>"
+TRICKY = st.lists(st.sampled_from(PARTS)).map("".join)
 
 
 def library_tokenizer(name):

@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training a language model.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless stated otherwise:
 
 - a null text counts as empty, and a text of any length is processed whole;
 - ``doc_id`` may be null or repeated, and every input row is answered, repeated rows alike;

@@ -42,7 +42,7 @@ DICTIONARY = """
 _SECRET_WORDS = "pass(?:word|wd|phrase)|pwd|secret|token|key|credentials?|bearer|authorization"
 _HARMLESS_WORDS = r"commit|sha\d*|md5|checksum|digest|hash|etag|integrity|uuid|id|version"
 # How the keys of well-known services start.
-_PROVIDER = r"^(?:A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abp]-|[sr]k[_-]|AIza|hf_|npm_|eyJ|-----)"
+_PROVIDERS = "A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abp]-|[sr]k[_-]|AIza|hf_|npm_|eyJ|-----"
 _ASSIGNMENT = (
     r"""(?i:(?:pass(?:word|wd|phrase)|pwd|secret|token|key|credentials?)["']?[ \t]{0,8}"""
     r"""(?:=>|:=|[:=])[ \t]{0,8}["']?|bearer (?=[\w.+/-]{16}))"""
@@ -76,7 +76,7 @@ def train_secret_forest(
     """
     parts = (F.coalesce(name, F.lit("")) for name in ("candidate", "before", "after", "path"))
     usable = findings.where("is_secret IS NOT NULL AND candidate != ''")
-    rows = usable.select(_features(*parts).alias("x"), F.col("is_secret").cast("int").alias("label"))
+    rows = usable.select(_features(*parts).alias("x"), F.expr("int(is_secret) AS label"))
     sample = rows.orderBy(F.xxhash64("x", "label")).limit(sample_rows).persist()
     try:
         if sample.isEmpty():
@@ -94,7 +94,7 @@ def scan_secrets(
 ) -> DataFrame:
     """``doc_id, text, n_candidates, n_secrets, findings`` for every row, with the text redacted.
 
-    A finding has the ``start`` (from 0) and ``length`` of a candidate in code points of the original
+    A finding has a candidate's ``start`` (from 0) and ``length`` in code points of the original
     text, its ``score``, and ``is_secret`` if that reaches ``threshold``. It never holds the value.
     A null text stays null and has no findings. A null or absent path counts as empty.
     """
@@ -202,7 +202,7 @@ def _features(candidate: Column, before: Column, after: Column, path: Column) ->
         share(candidate, r"(.)(?=\1)"),
         *(share(kinds, kind) for kind in "A0_"),
         share(F.lower(candidate), longest_first),
-        candidate.rlike(_PROVIDER),
+        candidate.rlike(f"^(?:{_PROVIDERS})"),
         candidate.rlike("^[<{$%*]"),
         path.rlike("(?i)test|example|fixture|sample|mock|demo"),
         path.rlike(r"(?i)\.env|config|secret|deploy|\.ya?ml|\.ini|\.pem"),

@@ -109,7 +109,7 @@ class TextEncoder:
         return pa.array(found, pa.large_binary())
 
     def _ask(self, fragments: list[bytes]) -> list[bytes]:
-        """Encode fragments as one text, kept apart by a token of our own, which is twice as fast."""
+        """Encode fragments as one text, kept apart by a token of our own, to save calls."""
         joined = _SEPARATOR.encode().join(fragments).decode()
         ids = _encode(self._tokenizer, joined)
         marks = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))

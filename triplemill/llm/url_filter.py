@@ -43,7 +43,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Stored tables of the named branches at each depth, and of the templates' and hosts' purity."""
+    """Stored tables of the named branches by depth, and of the templates' and hosts' purity."""
 
     branches: dict[int, DataFrame]
     templates: DataFrame
@@ -130,7 +130,8 @@ def _host_and_path() -> tuple[Column, Column]:
 
 def _segments(max_depth: int) -> Column:
     shape = F.regexp_replace(F.regexp_replace("path", _HEX_ID, "{id}"), "[0-9]+", "{n}")
-    return F.array_remove(F.split(F.btrim(shape, F.lit("/")), "/+", max_depth), "").alias("segments")
+    segments = F.split(F.btrim(shape, F.lit("/")), "/+", max_depth)
+    return F.array_remove(segments, "").alias("segments")
 
 
 def _branch(level: int) -> tuple[Column, Column]:
