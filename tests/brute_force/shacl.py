@@ -66,7 +66,7 @@ class Checker:
         if self.first(shape, "uniqueLang") == "true":
             tags = Counter(value[3] for value in values if value[3])
             yield from (("uniqueLang", None) for n in tags.values() if n > 1)
-        components = "datatype pattern minLength class in minExclusive languageIn node"
+        components = "datatype nodeKind pattern minLength class in minExclusive languageIn node"
         for component in components.split():
             for argument in self.texts(shape, component):
                 failing = [value for value in values if not self.meets(component, argument, value)]
