@@ -6,8 +6,8 @@ some part (Qin et al., "GPH: Similarity Search in Hamming Space", ICDE 2018). Ev
 finds every pair, so each code takes the one that it expects to be cheapest: it skips a part in
 which it is one of a crowd, and searches a wider radius in another.
 
-A code that is in a crowd in all parts looks its few possible neighbours up directly. No code
-therefore meets more than a fixed number of candidates, however large its group of near copies is.
+Up to a distance of 3, a code that is in a crowd in all parts looks its few possible neighbours up
+directly. Its work then no longer grows with the size of its group of near copies.
 """
 
 from __future__ import annotations
