@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplemill import sizing
 from triplemill.sizing import small_frame
 
 # Names that the operators use themselves, and one that needs quoting.
@@ -26,3 +27,11 @@ def corpus(spark: SparkSession) -> Callable[..., DataFrame]:
         return small_frame(spark, rows, schema).coalesce(3).select("*", *extra)
 
     return build
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch, settings) -> None:
+    """Runs a test as on a small corpus, and as on one where no stored table can be broadcast."""
+    if request.param == "shuffle":
+        monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

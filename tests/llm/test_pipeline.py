@@ -25,7 +25,7 @@ def run_on(spark, corpus, tmp_path):
     return run
 
 
-def test_the_decisions_of_every_stage_reach_the_packed_ids(run_on):
+def test_the_decisions_of_every_stage_reach_the_packed_ids(run_on, either_join):
     labelled = [(100 + seed, *labelled_text(1000 + seed)) for seed in range(100)]
     clean, own = labelled[1][1], prose(80, seed=5)
     planted = [

@@ -83,7 +83,7 @@ def test_log_probabilities_equal_those_of_a_plain_model(spark, order, shard_entr
     assert_rows(scored, expected)
 
 
-def test_each_language_rejects_what_lies_outside_its_own_band(corpus):
+def test_each_language_rejects_what_lies_outside_its_own_band(corpus, either_join):
     draw = random.Random(0)
 
     def noise():

@@ -31,7 +31,7 @@ def plain_groups(rows):
         yield doc_id, f"{code:016x}", min(ids, default=None)
 
 
-def test_groups_equal_those_of_comparing_all_pairs(corpus):
+def test_groups_equal_those_of_comparing_all_pairs(corpus, either_join):
     words, drifting = prose(600, seed=2).split(), []
     for step in range(40):
         words[step * 13] = f"edit{step}"

@@ -25,7 +25,7 @@ def tree(spark):
     return learn_templates(small_frame(spark, [*rows, ("http://once.example/x", True)], LABELLED))
 
 
-def test_templates_generalise_merge_and_are_judged_by_smoothed_purity(corpus, tree):
+def test_templates_generalise_merge_and_are_judged_by_smoothed_purity(corpus, tree, either_join):
     cases = {
         "http://a.example/tag/unseen": ("/tag/*", "block"),
         "http://A.example/news/777?tag=1": ("/news/*", "allow"),

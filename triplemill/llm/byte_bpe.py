@@ -84,8 +84,11 @@ def encode_documents(
 ) -> DataFrame:
     """``doc_id, ids`` for every row, the ids as little-endian unsigned 32-bit integers.
 
-    There are no special tokens, and a null or empty text has no ids. A task holds one block of
-    about ``block_bytes`` of text, or the distinct words of one shuffle partition.
+    There are no special tokens, and a null or empty text has no ids. Repeated rows and null ids are
+    encoded like any other, further columns are ignored, and an empty table gives no rows.
+
+    A task holds one block, which is about ``block_bytes`` of text or a single longer document, or
+    else the distinct words of one shuffle partition.
     """
     n_buckets = shuffle_partitions(docs)
     shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(ranks))

@@ -55,7 +55,8 @@ def deduplicate_lines(
     ``min_near_chars`` characters. Blank lines stay, and so do null and empty texts.
 
     Documents are ordered by id, nulls first, and then by a hash of the text. Rows that are equal in
-    both are one document listed twice: they get the same result and do not remove each other.
+    both are one document listed twice: they get the same result and do not remove each other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     return _rewritten(docs, max_edits, min_near_chars).select(
         "document.doc_id", "text", F.size("lines").cast("long").alias("n_lines"), "removed_lines"

@@ -35,7 +35,8 @@ def cut_into_pieces(
     """``doc_id, start, length, doc_tokens, ids``: each row's ids in pieces of at most ``capacity``.
 
     Every document ends with ``end_id``, so a null or empty text gives one piece of length 1.
-    ``ids`` holds little-endian unsigned 32-bit integers.
+    ``ids`` holds little-endian unsigned 32-bit integers. A repeated row or one with a null id is a
+    document like any other, further columns are ignored, and an empty table gives no pieces.
     """
     get_encoder = share_encoder(docs.sparkSession, tokenizer_path, end_id)
 

@@ -96,7 +96,8 @@ def scan_secrets(
 
     A finding has a candidate's ``start`` (from 0) and ``length`` in code points of the original
     text, its ``score``, and ``is_secret`` if that reaches ``threshold``. It never holds the value.
-    A null text stays null and has no findings. A null or absent path counts as empty.
+    A null text stays null and has no findings. A null or absent path counts as empty. Rows are
+    scanned whole and one by one, so null ids, repeats and further columns make no difference.
     """
     return _scanned(docs, forest, path_column, threshold).select(
         F.col("row.doc_id").cast("long").alias("doc_id"),

@@ -55,7 +55,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits, and a group is
     named by the smallest id that its links reach. Null and wordless texts form one group. A null
-    id names no group, so ``component_id`` is null only if all ids of the group are.
+    id names no group, so ``component_id`` is null only if all ids of the group are. Repeated rows
+    are each answered, other columns are ignored, and an empty table gives no rows.
     """
     members = _grouped_fingerprints(docs, shingle_words, max_bits)
     names = members.groupBy("group").agg(F.min("document.doc_id").alias("component_id"))

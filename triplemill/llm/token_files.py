@@ -56,6 +56,7 @@ def write_token_files(
     Each document ends with ``end_id``, which is all that a null or empty text has. Null ids come
     first, equal ids are ordered by a hash of their texts, and a repeated row is written again. A
     shard is closed once it has ``shard_tokens`` ids. A folder that has a manifest is refused.
+    Other columns are ignored, and an empty table gives a manifest without shards.
     """
     spark = docs.sparkSession
     hadoop = FileSystem(spark, folder)

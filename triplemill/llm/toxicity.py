@@ -101,7 +101,11 @@ def train_toxicity(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """``doc_id, score, predicted`` for every row. A null or empty text is scored by the bias."""
+    """``doc_id, score, predicted`` for every row, repeated or not; an empty table gives none.
+
+    Only the whole text counts, and a null or empty one is scored by the bias. A score that equals
+    the threshold is toxic.
+    """
     scored = id_and_text(docs).select("doc_id", _score(docs.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

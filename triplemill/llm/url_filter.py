@@ -106,7 +106,8 @@ def judge_urls(
     The host follows the first ``://`` and has A to Z lower-cased; the path ends before ``?`` or
     ``#``. Both are empty for a URL that is null or lacks ``://``. The longest rule that fits
     decides, and between equally long ones a block. Otherwise a purity of at least ``block_purity``
-    blocks. An unseen template has its host's purity, and an unseen host is allowed.
+    blocks. An unseen template has its host's purity, and an unseen host is allowed. Repeated rows
+    and null ids are judged like any other, further columns are ignored, and no pages give no rows.
     """
     parsed = pages.select("page_id", *_host_and_path())
     walked = _walk(parsed.select("*", _segments(tree.max_depth)), tree.branches)
