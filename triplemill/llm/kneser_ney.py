@@ -10,7 +10,7 @@ An n-gram is a long with its last byte lowest, so shifts and masks give its cont
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +31,7 @@ SHARD_ENTRIES = 1 << 17
 BROADCAST_NGRAMS = 1 << 20
 
 _START, _END = 0xFE, 0xFF  # Bytes that UTF-8 never uses mark both ends of a text.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20  # Each byte of a slice needs several arrays of eight.
 _ORDER_SHIFT = 56  # Entries are keyed by an n-gram with its order above it.
 _CONTEXT_FLAG = 1 << 60
 _PRUNED_FROM_ORDER = 3
@@ -103,11 +103,15 @@ def ngram_log_probabilities(grams: DataFrame, model: LanguageModel) -> DataFrame
 
 
 def text_log_probabilities(
-    texts: DataFrame, model: LanguageModel, broadcast_ngrams: int = BROADCAST_NGRAMS
+    texts: DataFrame,
+    model: LanguageModel,
+    broadcast_ngrams: int = BROADCAST_NGRAMS,
+    count: Callable[[pa.Array], dict[str, np.ndarray]] = lambda texts: {},
 ) -> DataFrame:
     """The rows with ``text`` replaced by ``log_p``, the natural logarithm of its probability.
 
-    ``broadcast_ngrams`` bounds the broadcast and does not change the result.
+    ``broadcast_ngrams`` bounds the broadcast and does not change the result. ``count`` makes more
+    integer columns of the texts in the same pass, which saves each task a second Python process.
     """
     order, others = model.order, texts.drop("text")
     common = texts.sparkSession.sparkContext.broadcast(_commonest(model, broadcast_ngrams))
@@ -122,9 +126,13 @@ def text_log_probabilities(
             log_p[missing] = 0
             rare = pa.ListArray.from_arrays(np.searchsorted(missing, bounds), grams[missing])
             scored = batch.drop_columns("text").append_column("rare", rare)
-            yield scored.append_column("log_p", pa.array(row_sums(log_p, bounds)))
+            for name, values in {"log_p": row_sums(log_p, bounds), **count(batch["text"])}.items():
+                scored = scored.append_column(name, pa.array(values))
+            yield scored
 
+    counted = list(count(pa.array([""])))
     schema = f"{others.schema.toDDL()}, rare array<long>, log_p double"
+    schema += "".join(f", {name} long" for name in counted)
     scored = texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
     scored = materialize(scored)
     rare = scored.select("row", "lang", F.explode("rare").alias("gram"))
@@ -132,8 +140,8 @@ def text_log_probabilities(
     answered = join_stored(rare, answers, ["lang", "gram"])
     rests = materialize(answered.groupBy("row").agg(F.sum("log_p").alias("rest")))
     release(answers)
-    log_p = F.expr("log_p + coalesce(rest, 0) AS log_p")
-    return join_stored(scored.drop("rare"), rests, "row", "left").select(*others.columns, log_p)
+    completed = join_stored(scored.drop("rare"), rests, "row", "left")
+    return completed.select(*others.columns, *counted, F.expr("log_p + coalesce(rest, 0) AS log_p"))
 
 
 def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
@@ -193,7 +201,8 @@ def _commonest(model: LanguageModel, limit: int) -> dict[str, HashTable]:
             lowest = row["level"]
     found = ngram_log_probabilities(model.counts.where(level >= lowest), model)
     rows = found.select("lang", F.xxhash64("gram").alias("hash"), "log_p").toArrow().sort_by("hash")
-    lists = rows.group_by("lang", use_threads=False).aggregate([("hash", "list"), ("log_p", "list")])
+    in_order = rows.group_by("lang", use_threads=False)
+    lists = in_order.aggregate([("hash", "list"), ("log_p", "list")])
     columns = lists["lang"], lists["hash_list"], lists["log_p_list"]
     return {
         lang.as_py(): (hashes.values.to_numpy(), log_p.values.to_numpy())
@@ -210,7 +219,7 @@ def _mask(n_bytes: int) -> int:
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for batch in batches:
+    for batch in slices(batches, 8 * _SLICE_BYTES):
         for lang in batch["lang"].unique():
             rows = batch.filter(pc.equal(batch["lang"], lang))
             yield from ((lang.as_py(), some) for some in slices([rows], _SLICE_BYTES))

@@ -7,8 +7,6 @@ language's own documents, and is a fence around them and not a quota: a clean co
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -16,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.llm.arrays import flat_bytes, row_numbers, row_sums, slices
+from triplemill.llm.arrays import flat_bytes, row_numbers, row_sums
 from triplemill.llm.corpus import id_and_text, join_stored
 from triplemill.llm.kneser_ney import LanguageModel, text_log_probabilities, train_language_model
 from triplemill.scratch import materialize
@@ -59,11 +57,10 @@ def judge_quality(
     A language's band reaches ``fence`` interquartile ranges beyond the quartiles of its documents
     that pass the base rules, and at least ``min_margin`` times their median, since many copies can
     make the quartiles meet. A language with fewer than ``min_documents`` has no band and keeps all.
+    Repeated rows and null ids are judged like any other, and an empty table gives no rows.
     """
     texts = language_texts(docs)
-    schema = ", ".join([texts.schema.toDDL(), *(f"{name} long" for name in (*COUNTS, "n_terms"))])
-    counted = texts.mapInArrow(_append_counts, schema)
-    scored = text_log_probabilities(counted, model or train_language_model(texts))
+    scored = text_log_probabilities(texts, model or train_language_model(texts), count=count_text)
     is_repetitive = f"100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     rated = materialize(
         scored.selectExpr(
@@ -127,14 +124,6 @@ def _count_duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _append_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        counts = count_text(batch["text"])
-        for name in (*COUNTS, "n_terms"):
-            batch = batch.append_column(name, pa.array(counts[name]))
-        yield batch
-
-
 def _bands(rated: DataFrame, fence: float, min_margin: float, min_documents: int) -> DataFrame:
     """``lang, lower, upper``, from exact quartiles of a histogram with a bounded number of bins."""
     value = F.round(F.least("log_perplexity", F.lit(_MAX_LOG_PERPLEXITY)), 2).alias("value")
