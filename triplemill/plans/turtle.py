@@ -76,8 +76,8 @@ def format_folder(
     """Rewrite every valid ``.ttl`` file of a tree under ``formatted``, at the same relative path.
 
     All files get one layout, one order and one set of prefixes. Files with equal graphs become
-    equal text, and a small edit stays a small difference. Comments are not kept. Invalid files are
-    reported and make the verdict negative.
+    equal text, up to the numbers of identical blank nodes on rings, and a small edit stays a small
+    difference. Comments are not kept. Invalid files are reported and make the verdict negative.
     """
     files = FileSet(spark, folder, TURTLE_FILES)
     load = read_turtle(files)

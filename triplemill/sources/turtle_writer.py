@@ -66,7 +66,7 @@ def write_turtle_by(graphs: DataFrame, by: str, path: str, prefixes: Mapping[str
 def write_canonical_files(
     graphs: DataFrame, by: str, names: DataFrame, path: str, prefixes: Mapping[str, str]
 ) -> None:
-    """Write one file for each relative name, with a text that depends on its graph alone.
+    """Write one file for each relative name, in one layout whatever that of its source was.
 
     Column ``by`` holds the names, and assigns the triples of the stored table to them. Blank nodes
     are written in place where possible, and are otherwise named after their content. Many tasks
