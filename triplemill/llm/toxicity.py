@@ -14,6 +14,8 @@ import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplemill.llm.arrays import bounds_of, row_numbers, row_sums, text_spans
+from triplemill.llm.arrays import bounds_of, row_sums, text_spans
 from triplemill.llm.corpus import id_and_text, whole_text
 from triplemill.operators.joins import join_on
 from triplemill.scratch import materialize, release
@@ -39,6 +41,7 @@ NGRAM_SIZES = (3, 4, 5)
 DIMENSIONS = 8
 
 _MIXER = 0x9E3779B97F4A7C15  # 2**64 divided by the golden ratio.
+_PAGE_WORDS = 1 << 14
 _EPOCHS = 60
 _EMBEDDING_RATE, _SOFTMAX_RATE = 8.0, 0.1
 _PRIOR_OCCURRENCES = 15
@@ -129,15 +132,15 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     class has no example, every text gets the smoothed share of toxic ones, which is 0.5 for none.
     """
     bags, n_by_class = _Bags.of(texts), np.bincount(labels, minlength=2)
-    is_seen = np.bincount(bags.features, minlength=1 << BUCKET_BITS) > 0
-    bags.features = (np.cumsum(is_seen) - 1)[bags.features]
-    embeddings = np.zeros((is_seen.sum(), DIMENSIONS), np.float32)
+    pa.default_memory_pool().release_unused()
+    buckets = bags.renumber()
+    embeddings = np.zeros((len(buckets), DIMENSIONS), np.float32)
     weights = np.random.default_rng(0).normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2) if n_by_class.all() else np.log(n_by_class + 1)
 
     if n_by_class.all():
         optimizers = (
-            _Adam(embeddings, _EMBEDDING_RATE * _relevance(bags, labels)[:, None]),
+            _Adam(embeddings, _EMBEDDING_RATE * _relevance(bags, labels, len(buckets))[:, None]),
             _Adam(weights, _SOFTMAX_RATE),
             _Adam(bias, _SOFTMAX_RATE),
         )
@@ -145,22 +148,23 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         for _ in range(_EPOCHS):
             toxic = _sigmoid(bags.average(embeddings @ (weights @ sign)) + bias @ sign)
             error = (toxic - labels) / n_by_class[labels]
-            by_feature = np.outer(bags.spread(error).astype(np.float32), sign)
+            by_feature = np.outer(bags.spread(error, len(buckets)).astype(np.float32), sign)
             gradients = by_feature @ weights.T, embeddings.T @ by_feature, error.sum() * sign
             for optimizer, gradient in zip(optimizers, gradients, strict=True):
                 optimizer.step(gradient)
-    return ToxicityModel(np.flatnonzero(is_seen), embeddings, weights, bias)
+    return ToxicityModel(buckets, embeddings, weights, bias)
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Bags:
-    """Texts as numbered words, and each distinct word as features, so that it is hashed once."""
+    """Texts as numbered words, and each distinct word as features, so that it is hashed once.
+
+    ``pages`` has the ``_subwords`` of a few thousand words each, to keep temporary arrays small.
+    """
 
     words: np.ndarray
     bounds: np.ndarray
-    owners: np.ndarray
-    features: np.ndarray
-    sizes: np.ndarray
+    pages: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Bags:
@@ -168,21 +172,41 @@ class _Bags:
         spellings = split.flatten().dictionary_encode()
         plain = pc.utf8_trim(pc.utf8_lower(spellings.dictionary), string.punctuation)
         plain = plain.dictionary_encode()
+        starts = range(0, len(plain.dictionary) + 1, _PAGE_WORDS)
+        pages = [_subwords(plain.dictionary.slice(at, _PAGE_WORDS).to_pylist()) for at in starts]
         words = plain.indices.take(spellings.indices).to_numpy()
-        bounds = bounds_of(split.value_lengths())
-        owners, features = _subwords(plain.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = row_sums(np.bincount(owners, minlength=len(plain.dictionary))[words], bounds)
-        return cls(words.astype(np.int64), bounds, owners, features, np.maximum(sizes, _MIN_BAG))
+        return cls(words, bounds_of(split.value_lengths()), pages)
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        by_word = [np.bincount(owners, minlength=_PAGE_WORDS) for owners, _ in self.pages]
+        return np.maximum(row_sums(np.hstack(by_word)[self.words], self.bounds), _MIN_BAG)
+
+    def renumber(self) -> np.ndarray:
+        """Number the features that occur from 0, in place, and return their buckets."""
+        is_seen = np.zeros(1 << BUCKET_BITS, bool)
+        for _, features in self.pages:
+            is_seen[features] = True
+        through = np.cumsum(is_seen, dtype=np.int32)
+        for _, features in self.pages:
+            features[:] = through[features] - 1
+        return np.flatnonzero(is_seen)
 
     def average(self, by_feature: np.ndarray) -> np.ndarray:
         """The mean value of the features of each text."""
-        by_word = np.bincount(self.owners, by_feature[self.features], self.words.max(initial=0) + 1)
-        return row_sums(by_word[self.words], self.bounds) / self.sizes
+        by_word = [np.bincount(owners, by_feature[own], _PAGE_WORDS) for owners, own in self.pages]
+        return row_sums(np.hstack(by_word)[self.words], self.bounds) / self.sizes
 
-    def spread(self, by_text: np.ndarray) -> np.ndarray:
+    def spread(self, by_text: np.ndarray, n_features: int) -> np.ndarray:
         """The transpose of ``average``, which carries gradients back to the features."""
-        by_word = np.bincount(self.words, np.repeat(by_text / self.sizes, np.diff(self.bounds)))
-        return np.bincount(self.features, by_word[self.owners])
+        shares = np.repeat(by_text / self.sizes, np.diff(self.bounds))
+        return self.add_up(self.words, shares, n_features)
+
+    def add_up(self, words: np.ndarray, amounts: np.ndarray | None, n_features: int) -> np.ndarray:
+        """Add an amount, by default 1, to all features of each of the words."""
+        by_word = np.bincount(words, amounts, len(self.pages) * _PAGE_WORDS)
+        pages = zip(self.pages, by_word.reshape(-1, _PAGE_WORDS), strict=True)
+        return sum(np.bincount(own, page[owners], n_features) for (owners, own), page in pages)
 
 
 class _Adam:
@@ -215,15 +239,15 @@ def _subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             is_inside = owner[: len(state)] == owner[size - 1 :]
             owners.append(owner[: len(state)][is_inside])
             hashes.append(state[is_inside])
-    return np.concatenate(owners), (np.concatenate(hashes) >> 64 - BUCKET_BITS).view(np.int64)
+    buckets = np.concatenate(hashes) >> 64 - BUCKET_BITS
+    return np.concatenate(owners).astype(np.int16), buckets.astype(np.int32)
 
 
-def _relevance(bags: _Bags, labels: np.ndarray) -> np.ndarray:
+def _relevance(bags: _Bags, labels: np.ndarray, n_features: int) -> np.ndarray:
     """From 0 to 1 for each feature, by the smoothed log ratio of its use in the two classes."""
-    n_words = bags.words.max(initial=0) + 1
-    texts, words = np.divmod(np.unique(row_numbers(bags.bounds) * n_words + bags.words), n_words)
-    by_word = (np.bincount(words[labels[texts] == label], minlength=n_words) for label in (0, 1))
-    counts = np.array([np.bincount(bags.features, uses[bags.owners]) for uses in by_word])
+    distinct = list(map(np.unique, np.split(bags.words, bags.bounds[1:-1])))
+    by_class = (np.hstack(list(compress(distinct, labels == label))) for label in (0, 1))
+    counts = np.array([bags.add_up(words, None, n_features) for words in by_class])
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     clean, toxic = np.log(counts / shares + _PRIOR_OCCURRENCES)
     strength = np.abs(toxic - clean)
