@@ -21,6 +21,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "4",
     # HotSpot does not compile longer methods, and a stage with many text tests easily makes one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A batch for Python is held several times over, outside the heap, and texts fill any limit.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
     # Streaming de-duplication remembers every triple, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
