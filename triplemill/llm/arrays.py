@@ -70,7 +70,10 @@ def spans(lengths: np.ndarray, size: int) -> Iterator[slice]:
 
 
 def text_spans(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    return spans(pc.binary_length(texts).to_numpy(), size)
+    """Runs of about ``size`` bytes of text. What Arrow freed after one goes back to the system."""
+    for span in spans(pc.binary_length(texts).to_numpy(), size):
+        yield span
+        pa.default_memory_pool().release_unused()
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

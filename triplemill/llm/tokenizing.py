@@ -1,31 +1,31 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library, for use inside tasks.
 
 The library spends microseconds on every word, even on one that it has just seen. Texts are
-therefore cut where its pre-tokenizer would cut them anyway, and a worker asks it once per fragment.
+therefore cut where its pre-tokenizer would cut them anyway, and a worker remembers the fragments.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from triplemill.llm.arrays import binary_array, bounds_of, flat_bytes
+from triplemill.llm.arrays import binary_array, bounds_of, flat_bytes, hash_longs
 from triplemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")  # DataFrames hold the ids of a text as one binary value of this type.
 
-_MAX_REMEMBERED = 1_000_000
-_MAX_REMEMBERED_BYTES = 32
+_MEMO_SLOTS, _MEMO_BYTES, _MEMO_IDS = 1 << 20, 24, 11
 _FRAGMENTS_PER_CALL = 256
 _SEPARATOR = "\ufdd0"  # A code point that Unicode reserves for internal use.
 
@@ -67,7 +67,7 @@ class TextEncoder:
         self._tokenizer = _load(definition)
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._known: dict[bytes, bytes] = {}
+        self._memo = _Memo(self.largest_id)
         probe = pa.array([_PROBE])
         self._by_fragments = np.array_equal(self._fragmented(probe)[0], self._whole(probe)[0])
 
@@ -78,8 +78,7 @@ class TextEncoder:
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._ask_singly(texts.cast(pa.binary()).to_pylist())
-        return flat_bytes(pa.array(ids, pa.large_binary()))
+        return flat_bytes(self._ask_singly(texts.cast(pa.binary()).to_pylist()))
 
     def _fragmented(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
@@ -91,43 +90,69 @@ class TextEncoder:
         cuts = np.flatnonzero(is_cut)
 
         fragments = binary_array(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, fragment_bounds = flat_bytes(self._ids_of(distinct).take(fragments.indices))
+        distinct = self._memo.ids_of(fragments.dictionary, self._ask)
+        ids, fragment_bounds = flat_bytes(distinct.take(fragments.indices))
         return ids, fragment_bounds[np.searchsorted(cuts, bounds)]
 
-    def _ids_of(self, fragments: list[bytes]) -> pa.Array:
-        if len(self._known) > _MAX_REMEMBERED:
-            self._known.clear()
-        found = list(map(self._known.get, fragments))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for places in batched(unknown, _FRAGMENTS_PER_CALL):
-            new = [fragments[place] for place in places]
-            for place, fragment, ids in zip(places, new, self._ask(new), strict=True):
-                found[place] = ids
-                if len(fragment) <= _MAX_REMEMBERED_BYTES:
-                    self._known[fragment] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _ask(self, fragments: list[bytes]) -> list[bytes]:
-        """Encode fragments as one text, kept apart by a token of our own, to save calls."""
-        joined = _SEPARATOR.encode().join(fragments).decode()
-        ids = _encode(self._tokenizer, joined)
+    def _ask(self, fragments: pa.Array) -> pa.Array:
+        """Encode runs of fragments as one text each, kept apart by a token of our own."""
+        texts, mark = fragments.to_numpy(zero_copy_only=False).tolist(), _SEPARATOR.encode()
+        runs = (mark.join([*run, b""]).decode() for run in batched(texts, _FRAGMENTS_PER_CALL))
+        ids = np.hstack([np.zeros(0, ID_TYPE), *(_encode(self._tokenizer, run) for run in runs)])
         marks = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
-        if len(marks) != len(fragments) - 1:
-            return self._ask_singly(fragments)
-        bounds = bounds_of(np.diff(marks, prepend=-1, append=len(ids)) - 1)
-        return binary_array(np.delete(ids, marks), bounds).to_numpy(zero_copy_only=False).tolist()
+        if len(marks) != len(texts):
+            return self._ask_singly(texts)
+        return binary_array(np.delete(ids, marks), bounds_of(np.diff(marks, prepend=-1) - 1))
 
-    def _ask_singly(self, texts: list[bytes]) -> list[bytes]:
+    def _ask_singly(self, texts: list[bytes]) -> pa.Array:
         has_separator = any(_SEPARATOR.encode() in text for text in texts)
         tokenizer = self._unaltered if has_separator else self._tokenizer
-        return [_encode(tokenizer, text.decode()).tobytes() for text in texts]
+        return pa.array([_encode(tokenizer, text.decode()).tobytes() for text in texts], "binary")
 
     @cached_property
     def _unaltered(self) -> Tokenizer:
         return _load(self._definition)
 
 
+class _Memo:
+    """The ids of short fragments, in a table of fixed size where a new one displaces an old one."""
+
+    def __init__(self, largest_id: int) -> None:
+        kind = np.min_scalar_type(largest_id)
+        entry = [("key", np.uint64, _MEMO_BYTES // 8), ("ids", kind, _MEMO_IDS), ("n_ids", kind)]
+        self._table = np.zeros(_MEMO_SLOTS, entry)
+
+    def ids_of(self, fragments: pa.Array, ask: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of non-empty fragments. ``ask`` supplies those that are not remembered."""
+        data, bounds = flat_bytes(fragments)
+        # Bytes count from 1 here, so that padding and empty slots equal no text.
+        keys = _padded(data + 1, bounds, _MEMO_BYTES).view(np.uint64)
+        slots = reduce(lambda mixed, part: hash_longs(mixed ^ part), keys.view(np.int64).T, 0)
+        slots, is_short = slots % _MEMO_SLOTS, np.diff(bounds) <= _MEMO_BYTES
+        entries = self._table.take(slots)
+        is_new = ~is_short | (entries["key"] != keys).any(axis=1)
+
+        answers, new = ask(fragments.filter(is_new)), entries.compress(is_new)
+        ids, id_bounds = flat_bytes(answers)
+        ids, id_bounds = ids.view(ID_TYPE), id_bounds // ID_TYPE.itemsize
+        new["key"], new["n_ids"] = keys[is_new], np.diff(id_bounds)
+        new["ids"] = _padded(ids, id_bounds, _MEMO_IDS)
+        fits = is_short[is_new] & (np.diff(id_bounds) <= _MEMO_IDS)
+        self._table.put(slots[is_new][fits], new.compress(fits))
+
+        old = entries.compress(~is_new)
+        is_id = np.arange(_MEMO_IDS) < old["n_ids"][:, None]
+        remembered = binary_array(old["ids"][is_id].astype(ID_TYPE), bounds_of(old["n_ids"]))
+        places = np.where(is_new, len(old) + np.cumsum(is_new), np.cumsum(~is_new)) - 1
+        return pa.concat_arrays([remembered, answers]).take(places)
+
+
+def _padded(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` values of each row, and zeros where it has fewer."""
+    windows = sliding_window_view(np.pad(values, (0, width)), width)
+    return windows[bounds[:-1]] * (np.arange(width) < np.diff(bounds)[:, None])
+
+
 def _load(definition: str) -> Tokenizer:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core.
     tokenizer = Tokenizer.from_str(definition)
