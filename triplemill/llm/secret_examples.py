@@ -58,6 +58,7 @@ def starter_findings(spark: SparkSession, per_setting: int = 120) -> DataFrame:
         (True, anywhere, F.lit("Authorization: Bearer "), _random(mixed + "-_", 24, 80)),
         (True, anywhere, prose, key_block),
         (True, _one_of(_PATHS + _SAMPLE_PATHS), prose, cloud_key),
+        (True, anywhere, prose, F.translate(cloud_key, "234567", "QWXJKZ")),
         (True, anywhere, prose, F.concat(_one_of(_PROVIDERS), _random(mixed, 20, 40))),
         (False, anywhere, assigned, _one_of(_PLACEHOLDERS)),
         (False, anywhere, assigned, identifier),
