@@ -1,9 +1,9 @@
 """Paths of any length through a table of directed edges, with cycles allowed.
 
 Edges that are measured to be few are broadcast, and the start nodes are spread over tasks that
-search them breadth-first. Any other edge table is walked with joins. Each pass extends only the
-paths that the last one found, and stores only what is new. If a few passes do not end the walk,
-ever longer jumps are added to the edges, so a long chain takes logarithmically many.
+search them breadth-first. Any other edge table is walked with joins, and each pass stores only the
+paths that are new. A closure doubles their length in every pass. A walk from given nodes takes a
+few plain steps and then adds ever longer jumps, so it too needs logarithmically many passes.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ ship_with_tasks(__name__)
 
 MAX_BROADCAST_EDGES = 100_000
 
-_PLAIN_PASSES = 4
+_PLAIN_PASSES = 2
+_HUB_DEGREE = 5
 _EDGES_PER_SEARCH_TASK = 2_000
 _ROWS_PER_BATCH = 20_000
 _PATHS = pa.schema([("source", pa.string()), ("target", pa.string()), ("hops", pa.int32())])
@@ -41,7 +42,7 @@ def closure(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("source", "target").distinct()
     few = fetch_if_small(edges, MAX_BROADCAST_EDGES)
     if few is None:
-        return _walk(edges.withColumn("hops", F.lit(1)), edges)
+        return _close_by_doubling(edges)
     starts = edges.sparkSession.createDataFrame(pa.table({"source": few["source"].unique()}))
     return _search(starts, few, min_hops=1)
 
@@ -62,17 +63,23 @@ def reachable(starts: DataFrame, edges: DataFrame, with_self: bool = True) -> Da
     return _walk(join_on(edges, starts, "source", "left_semi").withColumn("hops", F.lit(1)), edges)
 
 
+def _close_by_doubling(edges: DataFrame) -> DataFrame:
+    """A shortest path longer than ``span`` ends in one of exactly that length, which is known."""
+    span, found = 1, [materialize(edges.withColumn("hops", F.lit(1)))]
+    while not (longest := found[-1].where(F.col("hops") == span)).isEmpty():
+        known = union_all(*found)
+        found.append(_store_better(_follow(known, longest), known))
+        span *= 2
+    return union_all(*found)
+
+
 def _walk(first: DataFrame, edges: DataFrame) -> DataFrame:
     """Extend paths until a pass finds none that is new, or shorter than one found by a jump."""
     jumps, found = [materialize(edges.withColumn("hops", F.lit(1)))], [materialize(first)]
     while not found[-1].isEmpty():
         if len(found) > _PLAIN_PASSES and not jumps[-1].isEmpty():
             jumps.append(materialize(_doubled(jumps[-1])))
-        followed = _follow(found[-1], union_all(*jumps)).groupBy("source", "target")
-        shortest = followed.agg(F.min("hops").alias("hops"))
-        known = union_all(*found).toDF("start", "end", "length")
-        is_no_better = F.expr("source = start AND target = end AND length <= hops")
-        found.append(materialize(shortest.join(known, is_no_better, "left_anti")))
+        found.append(_store_better(_follow(found[-1], union_all(*jumps)), union_all(*found)))
 
     per_pair = union_all(*found).groupBy("source", "target")
     paths = materialize(per_pair.agg(F.min("hops").alias("hops")))
@@ -81,6 +88,14 @@ def _walk(first: DataFrame, edges: DataFrame) -> DataFrame:
     return paths
 
 
+def _store_better(paths: DataFrame, known: DataFrame) -> DataFrame:
+    """The shortest path of each pair, unless one at least as short is known."""
+    both = paths.withColumn("is_new", F.lit(1)).union(known.withColumn("is_new", F.lit(0)))
+    best = both.groupBy("source", "target").agg(F.expr("min(2L * hops + is_new) AS best"))
+    new = best.where("best % 2 = 1")
+    return materialize(new.selectExpr("source", "target", "int(best div 2) AS hops"))
+
+
 def _follow(paths: DataFrame, jumps: DataFrame) -> DataFrame:
     onward = jumps.toDF("via", "target", "more")
     joined = join_on(paths.withColumnRenamed("target", "via"), onward, "via")
@@ -91,7 +106,7 @@ def _doubled(jumps: DataFrame) -> DataFrame:
     """Two jumps in a row, except across a node where that would pair many ways in with many out."""
     ends = jumps.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (source, n_in, n_out)")
     degrees = ends.groupBy("source").agg(F.expr("least(sum(n_in), sum(n_out)) AS narrowest"))
-    onward = join_on(jumps, degrees.where("narrowest = 1"), "source", "left_semi")
+    onward = join_on(jumps, degrees.where(F.col("narrowest") < _HUB_DEGREE), "source", "left_semi")
     return _follow(jumps, onward).where("source != target").distinct()
 
 
