@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,6 +75,15 @@ def test_documents_get_the_library_ids_and_decode_to_themselves(spark, corpus, r
     assert_rows(both, [(i, np.array(encode(t), "<u4").tobytes(), t.encode()) for i, t in texts])
 
 
+def test_every_letter_and_digit_of_unicode_is_split_as_the_library_does(corpus, ranks):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    # The contraction is a word of its own only after what counts as a letter or a digit.
+    texts = ["'s ".join(characters[i : i + 500]) + "'s" for i in range(0, len(characters), 500)]
+    encoded = dict(rows_of(byte_bpe.encode_documents(corpus(list(enumerate(texts))), ranks)))
+    encode = library_encoding(ranks).encode_ordinary
+    assert [i for i, text in enumerate(texts) if ids_of(encoded[i]) != encode(text)] == []
+
+
 def test_texts_are_exploded_only_once(corpus, ranks):
     encoded = byte_bpe.encode_documents(corpus([(1, "some text")]), ranks)
     encoded.collect()

@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import sys
 import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import count
 from pathlib import Path
@@ -27,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +46,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 12 << 20
 
 _WORD_END = b"\xff"  # No UTF-8 text holds this byte.
+_UNASSIGNED = "\uffff"  # No version of Unicode will give this code point a meaning.
 _WORDS_PER_BATCH = 1 << 19
 _BLOCKS = "block binary, doc_ids array<long>, n_words array<long>, words binary, positions binary"
 
@@ -87,14 +91,16 @@ def encode_documents(
     There are no special tokens, and a null or empty text has no ids. Repeated rows and null ids are
     encoded like any other, further columns are ignored, and an empty table gives no rows.
 
+    Letters and digits are those that tiktoken knows, so the ids are equal to its own.
+
     A task holds one block, which is about ``block_bytes`` of text or a single longer document, or
     else the distinct words of one shuffle partition.
     """
-    n_buckets = shuffle_partitions(docs)
+    n_buckets, recent = shuffle_partitions(docs), _recent_characters()
     shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(ranks))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_block_of(batch, regex.compile(pattern)) for batch in slices(batches, block_bytes))
+        return (_block_of(batch, pattern, recent) for batch in slices(batches, block_bytes))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,11 +144,36 @@ def decode_ids(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
     return decode(F.coalesce(ids, F.lit(b"")))
 
 
-def _block_of(docs: pa.RecordBatch, splitter: regex.Pattern) -> pa.RecordBatch:
+@cache
+def _recent_characters() -> str:
+    """A character class of all that ``regex`` knows and tiktoken's older Unicode tables do not."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    assigned = regex.sub(r"[\p{Cn}\p{Co}]+", "", everything)
+    plain = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=r"\p{Cn}", mergeable_ranks=plain, special_tokens={})
+    unknown = bytes(probe.encode_ordinary(assigned + _UNASSIGNED)).decode()
+    points = np.array(sorted(map(ord, unknown)))
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+
+
+def _words_of(texts: pa.Array, pattern: str, recent: str) -> Iterator[list[str]]:
+    """The matches in each text, for which the ``recent`` characters count as unassigned."""
+    splitter = regex.compile(pattern)
+    for scalar, has_recent in zip(texts, pc.match_substring_regex(texts, recent), strict=True):
+        text = scalar.as_py()
+        if has_recent.as_py():
+            matches = splitter.finditer(regex.sub(recent, _UNASSIGNED, text))
+            yield [text[match.start() : match.end()] for match in matches]
+        else:
+            yield splitter.findall(text)
+
+
+def _block_of(docs: pa.RecordBatch, pattern: str, recent: str) -> pa.RecordBatch:
     numbers: dict[str, int] = defaultdict(count().__next__)
     positions, ends = array("I"), [0]
-    for text in docs["text"]:
-        positions.extend(map(numbers.__getitem__, splitter.findall(text.as_py())))
+    for matches in _words_of(docs["text"], pattern, recent):
+        positions.extend(map(numbers.__getitem__, matches))
         ends.append(len(positions))
 
     # Frequent words get the small numbers and the rest are sorted, so that both compress well.
