@@ -29,6 +29,7 @@ from triplemill.llm.corpus import (
     whole_text,
 )
 from triplemill.llm.edit_distance import edit_distance
+from triplemill.llm.sparse_join import join_sparse
 from triplemill.scratch import materialize, release
 from triplemill.session import ship_with_tasks
 
@@ -99,7 +100,7 @@ def variant_hashes(line: str, max_edits: int) -> Iterator[tuple[np.ndarray, int,
 def _rewritten(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
     """``document, row, lines, removed_lines, text`` for every row."""
     removed = _removed_lines(docs.select(document_key(), whole_text()), max_edits, min_near_chars)
-    marked = join_stored(keyed_rows(docs), removed, "document", "left").select("*", "row.text")
+    marked = join_sparse(keyed_rows(docs), removed, "document", "left").select("*", "row.text")
     marked = marked.withColumn("lines", F.split(whole_text(), "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
 
@@ -119,10 +120,11 @@ def _rewritten(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFram
 def _removed_lines(texts: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
     """A stored table of ``document, removed_lines`` for the documents that lose any."""
     exploded = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    measured = exploded.where(F.col("text").rlike(_NOT_BLANK)).withColumn("n", F.length("text"))
+    placed = exploded.select(F.struct("document", "number").alias("place"), "text")
+    measured = placed.where(F.col("text").rlike(_NOT_BLANK)).withColumn("n", F.length("text"))
     lines = materialize(
         measured.select(
-            F.struct("document", "number").alias("place"),
+            "place",
             F.xxhash64("text").alias("low"),
             F.xxhash64("n", "text").alias("high"),
             F.when(F.col("n") >= min_near_chars, _segment_keys(max_edits)).alias("segments"),
@@ -136,8 +138,8 @@ def _removed_lines(texts: DataFrame, max_edits: int, min_near_chars: int) -> Dat
         )
     )
     copied = distinct.where("n_copies > 1").select("low", "high", "first")
-    copies = join_stored(lines.drop("segments"), copied, ["low", "high"]).where("place != first")
-    suspects = _lines_sharing_a_segment(texts, distinct)
+    copies = join_sparse(lines.drop("segments"), copied, ["low", "high"]).where("place != first")
+    suspects = _lines_sharing_a_segment(placed, distinct)
     places = copies.select("place").unionByName(_near_repeats(suspects, max_edits))
     numbers = F.array_sort(F.collect_set("place.number")).alias("removed_lines")
     removed = materialize(places.groupBy("place.document").agg(numbers))
@@ -162,22 +164,14 @@ def _segment_keys(max_edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def _lines_sharing_a_segment(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+def _lines_sharing_a_segment(placed: DataFrame, distinct: DataFrame) -> DataFrame:
     """A stored table of ``line, place, text``, in which earlier lines have smaller numbers."""
     segments = distinct.select(F.col("first").alias("place"), F.explode("segments").alias("key"))
     shared = materialize(segments.groupBy("key").count().where("count > 1").select("key"))
-    places = join_stored(segments, shared, "key", "left_semi").select("place").distinct()
+    places = join_sparse(segments, shared, "key", "left_semi").select("place").distinct()
     numbered = places.orderBy("place").withColumn("line", F.monotonically_increasing_id())
-    wanted = materialize(
-        numbered.groupBy("place.document").agg(
-            F.collect_list(F.struct("line", "place")).alias("wanted")
-        )
-    )
-    found = join_stored(texts, wanted, "document").selectExpr(
-        "wanted", "explode(array(split(text, '\\n'))) AS lines"
-    )
-    with_text = "transform(wanted, w -> struct(w.line, w.place, lines[w.place.number] AS text))"
-    suspects = materialize(found.selectExpr(f"inline({with_text})").dropDuplicates(["line"]))
+    wanted = materialize(numbered)
+    suspects = materialize(join_sparse(placed, wanted, "place").dropDuplicates(["line"]))
     release(shared)
     release(wanted)
     return suspects
@@ -198,7 +192,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     groups = groups.agg(F.array(*firsts).alias("firsts"), F.max("line").alias("last"))
     shared = materialize(groups.where(f"firsts[{max_edits}] < last").drop("last"))
     pairs = materialize(
-        join_stored(variants, shared, "variant")
+        join_sparse(variants, shared, "variant")
         .selectExpr("line", f"firsts[{max_edits} - n_edits] AS earlier")
         .where("earlier < line")
         .distinct()
