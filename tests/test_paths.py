@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.brute_force.rdf import distances
 from tests.building import full, triples_of
 from tests.comparing import assert_rows
-from triplemill.operators import components, paths
+from triplemill.operators import components, hierarchy, paths
 from triplemill.operators.descriptions import describe
 from triplemill.operators.hierarchy import audit_hierarchy
 from triplemill.operators.lists import unroll_lists
@@ -160,3 +160,49 @@ def test_hierarchy_audit_tells_cycles_and_rootless_classes(graph):
         (":Alone", 0, 0, 0, 0, False),
     ]
     assert_rows(audit_hierarchy(data), [(full(name), *rest) for name, *rest in expected])
+
+
+def as_hierarchy(edges):
+    return " ".join(f":{child} rdfs:subClassOf :{parent} ." for child, parent in edges)
+
+
+def test_hierarchy_audit_equals_a_search_from_every_class(graph):
+    chance = random.Random(3)
+    edges = [*awkward_edges(), ("fork", "chain4"), ("fork", "chain9"), ("chain2", "chain2")]
+    names = sorted({name for edge in edges for name in edge})
+    for i in range(120):
+        edges.append((f"twig{i}", chance.choice(names)))
+        names.append(f"twig{i}")
+
+    parents = {name: {b for a, b in edges if a == name != b} for name in names}
+    above = {name: distances(edges, name, 0) for name in names}
+    expected = [
+        (
+            full(f":{name}"),
+            len(parents[name]),
+            len(above[name]) - 1,
+            sum(name in reached for reached in above.values()) - 1,
+            min((n for end, n in above[name].items() if not parents[end]), default=None),
+            name in distances(edges, name, 1),
+        )
+        for name in names
+    ]
+    assert_rows(audit_hierarchy(graph(as_hierarchy(edges))), expected)
+
+
+def test_hierarchy_audit_lists_no_pairs_for_a_chain(graph, monkeypatch):
+    closed = []
+
+    def recording_closure(edges):
+        closed.append(paths.closure(edges))
+        return closed[-1]
+
+    monkeypatch.setattr(hierarchy, "closure", recording_closure)
+    chain = graph(as_hierarchy((f"c{i + 1}", f"c{i}") for i in range(500)))
+    expected = [(full(f":c{i}"), min(i, 1), i, 500 - i, i, False) for i in range(501)]
+    assert_rows(audit_hierarchy(chain), expected)
+    assert [pairs.count() for pairs in closed] == [0]
+
+
+def test_hierarchy_audit_of_a_graph_without_classes_is_empty(graph):
+    assert_rows(audit_hierarchy(graph(":a :p :b .")), [])

@@ -25,9 +25,10 @@ from triplemill.functions.terms import (
     spread,
 )
 from triplemill.operators.graph import statements, union_all
-from triplemill.operators.joins import join_lookup
+from triplemill.operators.joins import join_lookup, join_on
 from triplemill.operators.paths import closure, reachable
 from triplemill.operators.patterns import fits, links, subjects
+from triplemill.operators.trees import tree_edges
 from triplemill.scratch import materialize
 from triplemill.sizing import small_frame
 from triplemill.vocabulary import OWL, RDF, RDFS
@@ -113,7 +114,11 @@ def instances_per_class(graph: DataFrame, root: str) -> DataFrame:
 
 
 def audit_hierarchy(graph: DataFrame) -> DataFrame:
-    """Parents, ancestors, descendants, distance to a root and cycles of every named class."""
+    """Parents, ancestors, descendants, distance to a root and cycles of every named class.
+
+    Trees and chains are folded into the class that they hang from, their anchor. Pairs are listed
+    only among anchors: roots, and classes at or above a cycle or a class with several parents.
+    """
     is_named = ~is_blank("s")
     edges = materialize(links(graph, RDFS.subClassOf, "child", "parent", is_named & kind_is(IRI)))
     declared = subjects(graph, RDF.type, "class_iri", is_named & object_is(Term(OWL.Class)))
@@ -122,25 +127,48 @@ def audit_hierarchy(graph: DataFrame) -> DataFrame:
         edges.selectExpr("parent AS class_iri"),
         declared,
     )
+    proper = edges.where("child != parent")
+    trees = tree_edges(proper)
     classes = materialize(
-        mentions.groupBy("class_iri").agg(F.count_if("has_parent").alias("n_parents"))
+        union_all(mentions, trees.selectExpr("child AS class_iri", "n_below"))
+        .groupBy("class_iri")
+        .agg(
+            F.count_if("has_parent").alias("n_parents"),
+            (F.count_if(~F.col("has_parent")) > 0).alias("links_itself"),
+            F.max("n_below").alias("n_below"),
+        )
     )
-    roots = classes.where("n_parents = 0").selectExpr("class_iri AS target", "true AS is_root")
-    paths = closure(edges)
-    upward = join_lookup(paths, roots, "target", "left").selectExpr(
-        "source AS class_iri",
-        "source != target AS is_ancestor",
-        "IF(is_root, hops, NULL) AS depth",
+    anchors = classes.where("n_below IS NULL").select("class_iri")
+    placed = reachable(anchors, trees.select("parent", "child")).toDF("anchor", "class_iri", "hops")
+    reach = _reach_of_anchors(
+        closure(join_on(proper, trees, "child", "left_anti")),
+        weights=materialize(placed.groupBy("anchor").agg(F.count("*").alias("weight"))),
+        roots=classes.where("n_parents = 0").select("class_iri"),
     )
-    downward = paths.selectExpr("target AS class_iri", "source != target AS is_descendant")
-    own = classes.selectExpr("*", "IF(n_parents = 0, 0, NULL) AS depth")
+    return join_on(classes, join_on(placed, reach, "anchor"), "class_iri").selectExpr(
+        "class_iri",
+        "n_parents",
+        "n_ancestors + hops AS n_ancestors",
+        "coalesce(n_below, n_descendants) AS n_descendants",
+        "depth + hops AS depth",
+        "links_itself OR (on_cycle AND hops = 0) AS on_cycle",
+    )
+
+
+def _reach_of_anchors(paths: DataFrame, weights: DataFrame, roots: DataFrame) -> DataFrame:
+    """The audit's figures per anchor. Its weight counts itself and the classes folded into it."""
+    ends = roots.selectExpr("class_iri AS target", "true AS is_root")
+    upward = join_lookup(paths, ends, "target", "left").selectExpr(
+        "source AS anchor", "source != target AS is_ancestor", "IF(is_root, hops, NULL) AS depth"
+    )
+    below = join_lookup(paths.where("source != target"), weights.toDF("source", "weight"), "source")
+    downward = below.selectExpr("target AS anchor", "weight")
     return (
-        union_all(own, upward, downward)
-        .groupBy("class_iri")
+        union_all(weights, roots.selectExpr("class_iri AS anchor", "0 AS depth"), upward, downward)
+        .groupBy("anchor")
         .agg(
-            F.max("n_parents").alias("n_parents"),
             F.count_if("is_ancestor").alias("n_ancestors"),
-            F.count_if("is_descendant").alias("n_descendants"),
+            (F.sum("weight") - 1).alias("n_descendants"),
             F.min("depth").alias("depth"),
             (F.count_if(~F.col("is_ancestor")) > 0).alias("on_cycle"),
         )
