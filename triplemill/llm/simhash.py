@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from triplemill.llm.arrays import SPARK_HASH_SEED, slices
 from triplemill.llm.corpus import document_key, join_stored, keyed_rows, whole_text
 from triplemill.llm.hamming import BITS, close_pairs
+from triplemill.llm.sparse_join import join_sparse
 from triplemill.operators.components import connected_components
 from triplemill.scratch import materialize, release
 from triplemill.session import ship_with_tasks
@@ -76,16 +77,21 @@ def drop_near_duplicates(
     between equal ids, and of rows equal in both id and text any one stays.
     """
     members = _grouped_fingerprints(docs, shingle_words, max_bits)
-    rank = F.struct(F.col("document.doc_id").isNull(), "document", F.col("count").alias("n_rows"))
-    best = members.groupBy("group", "document").count().groupBy("group").agg(F.min(rank).alias("m"))
-    staying = materialize(best.select("m.document", "m.n_rows"))
+    rank = F.struct(F.col("document.doc_id").isNull(), "document")
+    groups = members.groupBy("group").agg(F.min(rank).alias("best"), F.count("*").alias("n_rows"))
+    crowded = materialize(groups.where("n_rows > 1").selectExpr("group", "best.document AS best"))
+    rivals = join_stored(members, crowded, "group").groupBy("document", "best").count()
+    # Only what has to change is listed: the documents that go, and those that stay but come twice.
+    verdicts = rivals.selectExpr("document", "document = best AS stays", "count AS n_rows")
+    affected = materialize(verdicts.where("NOT stays OR n_rows > 1").drop("n_rows"))
     release(members)
+    release(crowded)
 
     rows = keyed_rows(docs)
-    single = join_stored(rows, staying.where("n_rows = 1"), "document", "left_semi")
-    if (repeats := staying.where("n_rows > 1")).isEmpty():
+    single = join_sparse(rows, affected, "document", "left_anti")
+    if (repeats := affected.where("stays")).isEmpty():
         return single.select("row.*")
-    merged = join_stored(rows, repeats, "document", "left_semi").dropDuplicates(["document"])
+    merged = join_sparse(rows, repeats, "document", "left_semi").dropDuplicates(["document"])
     return single.unionByName(merged).select("row.*")
 
 
