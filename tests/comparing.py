@@ -35,8 +35,8 @@ def assert_rows(actual: DataFrame | Sequence[tuple], expected: Iterable[tuple])
     """Both hold the same rows equally often, in any order. Floats may differ by rounding."""
     found = rows_of(actual) if isinstance(actual, DataFrame) else actual
     found, wanted = Counter(found), Counter(map(tuple, expected))
-    extra = sorted((found - wanted).elements(), key=_without_floats)
-    missing = sorted((wanted - found).elements(), key=_without_floats)
+    extra = sorted((found - wanted).elements(), key=_floats_last)
+    missing = sorted((wanted - found).elements(), key=_floats_last)
     agree = len(extra) == len(missing) and all(map(_are_close, extra, missing))
     assert agree, f"{len(extra)} unexpected: {extra[:3]}\n{len(missing)} missing: {missing[:3]}"
 
@@ -53,8 +53,10 @@ def _plain(cell: Any) -> Any:
     return tuple(cell.values()) if isinstance(cell, dict) else cell
 
 
-def _without_floats(row: tuple) -> str:
-    return repr([cell for cell in row if not isinstance(cell, float)])
+def _floats_last(row: tuple) -> tuple[str, list[float]]:
+    """An order that pairs rows whose floats differ only by rounding."""
+    exact = [cell for cell in row if not isinstance(cell, float)]
+    return repr(exact), [cell for cell in row if isinstance(cell, float)]
 
 
 def _are_close(left: tuple, right: tuple) -> bool:
