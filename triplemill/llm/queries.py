@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from triplemill.llm.byte_bpe import decode_ids, encode_documents, load_ranks
 from triplemill.llm.corpus import read_table
 from triplemill.llm.line_dedup import deduplicate_lines
+from triplemill.llm.minhash import similar_groups
 from triplemill.llm.packing import cut_into_pieces, place_pieces
 from triplemill.llm.quality import judge_quality
 from triplemill.llm.secret_examples import starter_findings
@@ -56,6 +57,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of four-word shingles, and the smallest id among those like it."""
+    return similar_groups(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_layout(read_table(spark, data_dir, "documents"))
