@@ -25,6 +25,7 @@ ship_with_tasks(__name__)
 REGISTER = np.dtype("<u2")
 
 _VALUE_BITS = 48  # The bits of a hash after its bucket that are looked at; a double holds them.
+_LONG_WORD_BYTES = 64  # Words are hashed side by side, eight bytes a step, unless they are longer.
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -33,14 +34,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     Words lie between ASCII white space, and only A to Z are lower-cased. A text with too few words
     is one shingle, and one without words has none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten()
-    is_word = pc.binary_length(words).to_numpy() > 0
-    n_words = row_sums(is_word, bounds_of(split.value_lengths()))
-    encoded = words.filter(is_word).dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.binary()).to_pylist()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64)[encoded.indices]
-
+    hashes, n_words = _hash_words(texts)
     bounds = bounds_of(np.maximum(n_words - shingle_words + 1, n_words > 0))
     owner = row_numbers(bounds)
     starts = np.arange(len(owner)) + (bounds_of(n_words) - bounds)[owner]
@@ -143,6 +137,26 @@ class Sketcher:
         return draws.argsort(axis=0)
 
 
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and the number of words in each text."""
+    data, bounds = flat_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts), " " * 8, ""))
+    is_inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    edges = np.flatnonzero(np.diff(is_inside, prepend=False))
+    starts, stops = edges[::2], edges[1::2]
+    eight_bytes_at = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+
+    hashes, unfinished = _mix(stops - starts), np.arange(len(starts))
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        places = starts[unfinished] + done
+        left = stops[unfinished] - places
+        surplus_bits = (8 * np.maximum(8 - left, 0)).view(np.uint64)
+        hashes[unfinished] = _mix(hashes[unfinished] ^ eight_bytes_at[places] << surplus_bits)
+        unfinished = unfinished[left > 8]
+    for word in unfinished:
+        hashes[word] = xxhash.xxh64_intdigest(data[starts[word] : stops[word]])
+    return hashes, np.diff(np.searchsorted(starts, bounds))
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     return hash_longs(values).view(np.uint64)
 
