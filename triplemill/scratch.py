@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triplemill.filesystem import TemporaryFolder
 
+_FILE_BYTES = 64 << 20
+
 _written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 _folders: dict[str, TemporaryFolder] = {}
 _scoped: ContextVar[list[tuple[TemporaryFolder, str]]] = ContextVar("scoped_tables")
+_file_limit: ContextVar[int] = ContextVar("file_limit", default=0)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +47,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder, name = _own_folder(spark), f"table-{uuid4().hex}"
     _scoped.get([]).append((folder, name))
-    frame.write.parquet(f"{folder.path}/{name}")
+    limit = _file_limit.get()
+    (frame.coalesce(limit) if limit else frame).write.parquet(f"{folder.path}/{name}")
     table = spark.read.schema(frame.schema).parquet(f"{folder.path}/{name}")
     _written[table] = (folder, name)
     return table
@@ -68,6 +72,20 @@ def scratch_scope() -> Iterator[None]:
         _scoped.reset(token)
 
 
+@contextmanager
+def tables_of_size(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Store a block's tables with no more tasks and files than about so many bytes deserve.
+
+    A session sized for a huge input would write each small table of a loop as thousands of files.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    token = _file_limit.set(max(n_bytes // _FILE_BYTES + 1, min(cores, n_bytes >> 20)))
+    try:
+        yield
+    finally:
+        _file_limit.reset(token)
+
+
 def _own_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
     if parent not in _folders:
