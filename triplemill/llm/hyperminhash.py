@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from triplemill.llm.arrays import bounds_of, hash_longs, row_numbers, row_sums
+from triplemill.llm.arrays import bounds_of, flat_bytes, hash_longs, row_numbers, row_sums
 from triplemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
