@@ -22,6 +22,10 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*columns, strict=True))
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the tables that it names as views."""
     with duckdb.connect() as database:

@@ -6,9 +6,10 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.building import triples_of
+from tests.comparing import plan_of
 from triplemill.functions.terms import TRIPLE_SCHEMA
 from triplemill.session import build_session
 from triplemill.sizing import small_frame
@@ -81,3 +82,21 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch, settings) -> list[str]:
+    """The plan of each table that is stored from now on."""
+
+    def recording(write: Callable[..., None]) -> Callable[..., None]:
+        def record_and_write(writer: DataFrameWriter, *given, **named) -> None:
+            plans.append(plan_of(writer._df))
+            write(writer, *given, **named)
+
+        return record_and_write
+
+    plans: list[str] = []
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans

@@ -71,10 +71,9 @@ def test_a_long_chain_beside_a_hub_takes_few_passes_and_stores_each_path_once(sp
         sizes.append(frontier.count())
         return follow(frontier, jumps)
 
-    sizes, follow, doubled = [], paths._follow, paths._doubled
+    sizes, follow = [], paths._follow
     monkeypatch.setattr(paths, "MAX_BROADCAST_EDGES", 0)
     monkeypatch.setattr(paths, "_follow", follow_and_measure)
-    monkeypatch.setattr(paths, "_doubled", lambda jumps: (doubled(jumps), sizes.pop())[0])
     edges = [edge for n in range(200) for edge in ((f"in{n}", "hub"), ("hub", f"out{n}"))]
     edges += [(str(n), str(n + 1)) for n in range(1000)]
     found = paths.reachable(

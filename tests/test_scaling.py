@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import full
@@ -92,15 +91,9 @@ def test_the_properties_of_axioms_become_filters_of_the_scan(spark, small_tables
     ],
 )
 def test_every_stage_uses_equi_joins_and_only_the_search_of_a_hierarchy_uses_python(
-    spark, small_tables, plan_of, monkeypatch, query, n_path_searches
+    spark, small_tables, plan_of, written_plans, query, n_path_searches
 ):
-    def record_and_write(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    plans, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    plan = plan_of(query(spark, small_tables)) + "".join(plans)
+    plan = plan_of(query(spark, small_tables)) + "".join(written_plans)
     for operator in ("Cartesian", "NestedLoop", "SinglePartition", "Python"):
         assert operator not in plan
     assert re.findall(r"MapIn\w+ (\w+)", plan) == ["search"] * n_path_searches

@@ -4,6 +4,9 @@ Edges that are measured to be few are broadcast, and the start nodes are spread
 search them breadth-first. Any other edge table is walked with joins, and each pass stores only the
 paths that are new. A closure doubles their length in every pass. A walk from given nodes takes a
 few plain steps and then adds ever longer jumps, so it too needs logarithmically many passes.
+
+Known paths stay where they were written, in buckets by pair and by start node. A pass shuffles
+only its frontier and the candidates that it makes, which go to meet the known paths.
 """
 
 from __future__ import annotations
@@ -16,20 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplemill.bucket_files import Buckets
 from triplemill.operators.graph import union_all
 from triplemill.operators.joins import join_on
-from triplemill.scratch import materialize, release
+from triplemill.operators.keyed_table import KeyedTable, buckets_for
+from triplemill.scratch import BucketedTable, materialize, release
 from triplemill.session import ship_with_tasks
-from triplemill.sizing import fetch_if_small
+from triplemill.sizing import fetch_if_small, small_frame
 
 ship_with_tasks(__name__)
 
 MAX_BROADCAST_EDGES = 100_000
 
+_OUTSIDE = " "  # No node has this name.
 _PLAIN_PASSES = 2
 _HUB_DEGREE = 5
+_EDGES_PER_BUCKET = 100  # Paths can far outnumber the edges.
 _EDGES_PER_SEARCH_TASK = 2_000
 _ROWS_PER_BATCH = 20_000
+_PAIR, _ONWARD = ["source", "target"], ("via", "target", "more")
+_JOINED = (*_PAIR, "hops + more AS hops")
 _PATHS = pa.schema([("source", pa.string()), ("target", pa.string()), ("hops", pa.int32())])
 
 
@@ -42,7 +51,7 @@ def closure(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("source", "target").distinct()
     few = fetch_if_small(edges, MAX_BROADCAST_EDGES)
     if few is None:
-        return _close_by_doubling(edges)
+        return closure_by_joins(edges)
     starts = edges.sparkSession.createDataFrame(pa.table({"source": few["source"].unique()}))
     return _search(starts, few, min_hops=1)
 
@@ -63,43 +72,69 @@ def reachable(starts: DataFrame, edges: DataFrame, with_self: bool = True) -> Da
     return _walk(join_on(edges, starts, "source", "left_semi").withColumn("hops", F.lit(1)), edges)
 
 
-def _close_by_doubling(edges: DataFrame) -> DataFrame:
-    """A shortest path longer than ``span`` ends in one of exactly that length, which is known."""
-    span, found = 1, [materialize(edges.withColumn("hops", F.lit(1)))]
-    while not (longest := found[-1].where(F.col("hops") == span)).isEmpty():
-        known = union_all(*found)
-        found.append(_store_better(_follow(known, longest), known))
+def reached_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The start nodes and every ``node`` that any of them reaches, each once."""
+    entries = starts.toDF("target").select(F.lit(_OUTSIDE), "target")
+    outside = small_frame(starts.sparkSession, [(_OUTSIDE,)], "source string")
+    return reachable(outside, entries.union(edges), with_self=False).selectExpr("target AS node")
+
+
+def closure_by_joins(edges: DataFrame) -> DataFrame:
+    """``closure`` for edges that are known to be many, such as the links among instances.
+
+    A shortest path longer than ``span`` starts with one of just that length, which is known.
+    """
+    edges = edges.toDF(*_PAIR).distinct()
+    span, stored = 1, materialize(edges.withColumn("hops", F.lit(1)))
+    known, onward = _tables_for(stored)
+    newest = known.add(stored)
+    release(stored)
+    while not (longest := newest.where(F.col("hops") == span)).isEmpty():
+        onward.add(newest.toDF(*_ONWARD))
+        newest = _add_better(_follow(longest, onward), known)
         span *= 2
-    return union_all(*found)
+    onward.release()
+    return union_all(*known.parts)
 
 
 def _walk(first: DataFrame, edges: DataFrame) -> DataFrame:
     """Extend paths until a pass finds none that is new, or shorter than one found by a jump."""
-    jumps, found = [materialize(edges.withColumn("hops", F.lit(1)))], [materialize(first)]
-    while not found[-1].isEmpty():
-        if len(found) > _PLAIN_PASSES and not jumps[-1].isEmpty():
-            jumps.append(materialize(_doubled(jumps[-1])))
-        found.append(_store_better(_follow(found[-1], union_all(*jumps)), union_all(*found)))
-
-    per_pair = union_all(*found).groupBy("source", "target")
-    paths = materialize(per_pair.agg(F.min("hops").alias("hops")))
-    for table in (*jumps, *found):
-        release(table)
+    jumps = materialize(edges.withColumn("hops", F.lit(1)))
+    known, onward = _tables_for(jumps)
+    onward.add(jumps.toDF(*_ONWARD))
+    frontier, can_double = known.add(first), True
+    while not frontier.isEmpty():
+        if len(known.parts) > _PLAIN_PASSES and can_double:
+            jumps, shorter = materialize(_doubled(jumps)), jumps
+            release(shorter)
+            if can_double := not jumps.isEmpty():
+                onward.add(jumps.toDF(*_ONWARD))
+        frontier = _add_better(_follow(frontier, onward), known)
+
+    paths = materialize(known.read().groupBy(_PAIR).agg(F.min("hops").alias("hops")))
+    release(jumps)
+    known.release()
+    onward.release()
     return paths
 
 
-def _store_better(paths: DataFrame, known: DataFrame) -> DataFrame:
-    """The shortest path of each pair, unless one at least as short is known."""
-    both = paths.withColumn("is_new", F.lit(1)).union(known.withColumn("is_new", F.lit(0)))
-    best = both.groupBy("source", "target").agg(F.expr("min(2L * hops + is_new) AS best"))
-    new = best.where("best % 2 = 1")
-    return materialize(new.selectExpr("source", "target", "int(best div 2) AS hops"))
+def _tables_for(edges: DataFrame) -> tuple[BucketedTable, KeyedTable]:
+    """Empty tables for the paths over stored edges: by pair, and by the node where they start."""
+    spark = edges.sparkSession
+    n_buckets = buckets_for(spark, edges.count(), _EDGES_PER_BUCKET)
+    return BucketedTable(spark, Buckets(_PAIR, n_buckets)), KeyedTable(spark, "via", n_buckets)
+
+
+def _add_better(paths: DataFrame, known: BucketedTable) -> DataFrame:
+    """Store and return the shortest path of each pair, unless one at least as short is known."""
+    shortest = paths.groupBy(_PAIR).agg(F.min("hops").alias("hops"))
+    is_no_better = F.expr("source = start AND target = end AND hops >= fewest")
+    earlier = known.read().toDF("start", "end", "fewest")
+    return known.add(known.buckets.without(shortest, earlier, is_no_better))
 
 
-def _follow(paths: DataFrame, jumps: DataFrame) -> DataFrame:
-    onward = jumps.toDF("via", "target", "more")
-    joined = join_on(paths.withColumnRenamed("target", "via"), onward, "via")
-    return joined.selectExpr("source", "target", "hops + more AS hops")
+def _follow(paths: DataFrame, onward: KeyedTable) -> DataFrame:
+    return onward.join(paths.withColumnRenamed("target", "via")).selectExpr(*_JOINED)
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
@@ -107,7 +142,8 @@ def _doubled(jumps: DataFrame) -> DataFrame:
     ends = jumps.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (source, n_in, n_out)")
     degrees = ends.groupBy("source").agg(F.expr("least(sum(n_in), sum(n_out)) AS narrowest"))
     onward = join_on(jumps, degrees.where(F.col("narrowest") < _HUB_DEGREE), "source", "left_semi")
-    return _follow(jumps, onward).where("source != target").distinct()
+    joined = join_on(jumps.withColumnRenamed("target", "via"), onward.toDF(*_ONWARD), "via")
+    return joined.selectExpr(*_JOINED).where("source != target").distinct()
 
 
 def _search(starts: DataFrame, edges: pa.Table, min_hops: int) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -16,6 +16,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplemill.bucket_files import Buckets
 from triplemill.filesystem import TemporaryFolder
 
 _FILE_BYTES = 64 << 20
@@ -45,8 +46,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a scratch table, and return a scan of that table."""
     spark = frame.sparkSession
-    folder, name = _own_folder(spark), f"table-{uuid4().hex}"
-    _scoped.get([]).append((folder, name))
+    folder, name = _new_table(spark)
     limit = _file_limit.get()
     (frame.coalesce(limit) if limit else frame).write.parquet(f"{folder.path}/{name}")
     table = spark.read.schema(frame.schema).parquet(f"{folder.path}/{name}")
@@ -60,6 +60,35 @@ def release(table: DataFrame) -> None:
     folder.remove(name)
 
 
+class BucketedTable:
+    """A scratch table in buckets. It grows by parts, and what it holds is never moved again."""
+
+    def __init__(self, spark: SparkSession, buckets: Buckets) -> None:
+        self.buckets = buckets
+        self._folder, self._name = _new_table(spark)
+        self._path = f"{self._folder.path}/{self._name}"
+        self._whole: DataFrame | None = None
+        self.parts: list[DataFrame] = []
+
+    def add(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Store rows as one more of the ``parts``, which are scanned without their buckets."""
+        path = f"{self._path}/part-{len(self.parts)}"
+        self.buckets.write(rows, path, order)
+        self.parts.append(rows.sparkSession.read.schema(rows.schema).parquet(path))
+        self._whole = None
+        return self.parts[-1]
+
+    def read(self) -> DataFrame:
+        """One scan of all parts so far, which knows their buckets."""
+        if self._whole is None:
+            first = self.parts[0]
+            self._whole = self.buckets.read(first.sparkSession, self._path, first.schema)
+        return self._whole
+
+    def release(self) -> None:
+        self._folder.remove(self._name)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release all tables that a block or a decorated job stores. Its result must read none."""
@@ -86,6 +115,12 @@ def tables_of_size(spark: SparkSession, n_bytes: int) -> Iterator[None]:
         _file_limit.reset(token)
 
 
+def _new_table(spark: SparkSession) -> tuple[TemporaryFolder, str]:
+    table = _own_folder(spark), f"table-{uuid4().hex}"
+    _scoped.get([]).append(table)
+    return table
+
+
 def _own_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
     if parent not in _folders:
