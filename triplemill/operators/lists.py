@@ -1,14 +1,16 @@
-"""RDF lists as ordered rows."""
+"""RDF lists as ordered rows, and back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.functions.terms import LITERAL
+from triplemill.functions.terms import BLANK_PREFIX, BNODE, LITERAL, Term, node
 from triplemill.operators.joins import join_on
 from triplemill.operators.paths import reachable
+from triplemill.operators.patterns import fill_templates
 from triplemill.operators.pivot import first_objects
+from triplemill.operators.ranking import with_total_before
 from triplemill.scratch import materialize
 from triplemill.vocabulary import RDF
 
@@ -28,3 +30,17 @@ def unroll_lists(graph: DataFrame, heads: DataFrame) -> DataFrame:
     steps = cells.where(F.col("rest.kind") != LITERAL).select("cell", "rest.text")
     visits = reachable(heads, steps).toDF("head", "cell", "hops")
     return join_on(visits, cells, "cell").selectExpr("head", "hops + 1 AS position", "item")
+
+
+def build_list(items: DataFrame, label: str) -> tuple[Term, DataFrame]:
+    """The head and the triples of a list of the distinct terms in a one-column table, in order.
+
+    This turns a code list of any length into the argument of ``sh:in``.
+    """
+    counted = items.toDF("item").distinct().withColumn("one", F.lit(1))
+    numbered, stem = with_total_before(counted, ["item"], "one", "n"), f"{BLANK_PREFIX}{label}-"
+    length = numbered.count()
+    cell, following = (F.concat(F.lit(stem), F.col("n") + step) for step in (0, 1))
+    rest = F.when(F.col("n") + 1 < length, following).otherwise(RDF.nil)
+    cells = fill_templates(numbered, (cell, RDF.first, F.col("item")), (cell, RDF.rest, node(rest)))
+    return Term(f"{stem}0", BNODE) if length else Term(RDF.nil), materialize(cells)

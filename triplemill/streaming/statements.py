@@ -106,8 +106,9 @@ class OpenCountViolations(BatchwiseJob):
             F.collect_list("violation").alias("violations"),
         )
         self._verdicts.merge(verdicts, batch_id)
-        for table in (touched, known, validator.nodes):
-            release(table)
+        validator.release()
+        release(touched)
+        release(known)
 
     def result(self) -> DataFrame:
         return self._verdicts.read().select("focus", F.inline("violations"))

@@ -1,7 +1,8 @@
 """What each value constraint demands, as a column expression.
 
 The expressions read the term ``value``. Those that look beyond the term also read ``classes``, the
-classes of which the value is an instance, or ``broken``, the property shapes that it violates.
+classes of which the value is an instance, ``broken``, the property shapes that it violates, or
+``lists``, the long ``sh:in`` lists that hold it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from triplemill.functions.xsd import exceeds, is_well_formed
 from triplemill.validation.shapes import NODE_KINDS, Constraint, Shapes
 from triplemill.vocabulary import SH
 
-CLASSES, BROKEN = "classes", "broken"
+CLASSES, BROKEN, LISTS = "classes", "broken", "lists"
 
 # Without this flag, Java's "." refuses several more characters, such as the paragraph separator.
 _ONLY_LINE_FEEDS = "(?d)"
@@ -40,6 +41,8 @@ def accepts(constraint: Constraint, shapes: Shapes) -> Column:
             return (value.kind != BNODE) & (F.length(value.text) >= int(argument))
         case "minExclusive":
             return exceeds(value, constraint.argument)
+        case "in" if constraint.members is None:
+            return _holds_any(LISTS, [argument])
         case "in":
             allowed = [member._asdict() for member in constraint.members]
             return F.array_contains(constant(allowed, f"array<{TERM_TYPE}>"), value)
@@ -52,12 +55,13 @@ def accepts(constraint: Constraint, shapes: Shapes) -> Column:
 
 
 def lookups(constraint: Constraint, shapes: Shapes) -> frozenset[str]:
-    """Which of ``classes`` and ``broken`` the expression of a constraint reads."""
+    """Which of ``classes``, ``broken`` and ``lists`` the expression of a constraint reads."""
     nested = shapes.nested_in(constraint)
     on_value = [constraint, *(inner for inner in nested if inner.path is None)]
     needs = {
         CLASSES: any(test.component == "class" for test in on_value),
         BROKEN: any(inner.path is not None for inner in nested),
+        LISTS: any(test.members is None for test in on_value),
     }
     return frozenset(name for name, is_needed in needs.items() if is_needed)
 

@@ -11,14 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.functions.terms import BNODE, IRI, LITERAL, OBJECT, Term, object_term
+from triplemill.functions.terms import BNODE, IRI, LITERAL, OBJECT, TERM_TYPE, Term, object_term
 from triplemill.functions.text import look_up
 from triplemill.functions.xsd import NUMERIC_DATATYPES
 from triplemill.operators.graph import statements
 from triplemill.operators.lists import unroll_lists
 from triplemill.operators.patterns import attach, join, links, match
 from triplemill.operators.pivot import first_objects
-from triplemill.sizing import fetch_configuration
+from triplemill.scratch import materialize
+from triplemill.sizing import fetch_configuration, fetch_if_small, small_frame
 from triplemill.vocabulary import RDF, SH
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,10 @@ COMPONENTS = (*COUNT_COMPONENTS, "uniqueLang", *VALUE_COMPONENTS)
 # The SHACL name of each kind of term. A name such as ``BlankNodeOrIRI`` allows two.
 NODE_KINDS = {BNODE: "BlankNode", IRI: "IRI", LITERAL: "Literal"}
 
+# These two choose where lists are walked and searched. No result depends on them.
+MAX_FETCHED_TRIPLES = 100_000
+MAX_INLINE_MEMBERS = 32
+
 _LIST_PARAMETERS = ("in", "languageIn")
 _PARAMETERS = (*COMPONENTS, "qualifiedValueShape")
 _STRUCTURE = ("targetClass", "property", "path", "severity", "message", "deactivated")
@@ -61,19 +66,36 @@ class Constraint:
     path: str | None
     component: str
     argument: Term
-    members: tuple[Term, ...]
+    members: tuple[Term, ...] | None  # None for a list in ``Shapes.long_lists``.
     inner: str | None
     severity: str
     message: str | None
 
 
 class Shapes:
-    """The constraints and targets of a shapes graph."""
+    """The constraints and targets of a shapes graph.
+
+    An ``sh:in`` list may be as long as a code list is. Unless it is short, its members are not
+    configuration but rows of the stored table ``long_lists``: each ``value`` with its ``lists``.
+    """
 
     def __init__(self, graph: DataFrame) -> None:
+        graph = statements(graph)
+        whole = fetch_if_small(graph.distinct(), MAX_FETCHED_TRIPLES)
+        if whole is None:
+            outside_lists = graph.where(~F.col("p").isin(RDF.first, RDF.rest))
+            rows = fetch_configuration(outside_lists, "The shapes graph")
+        else:
+            rows = whole.to_pylist()
         self._facts: dict[str, dict[str, list[Term]]] = defaultdict(lambda: defaultdict(list))
-        for row in fetch_configuration(statements(graph), "The shapes graph"):
+        for row in rows:
             self._facts[row["s"]][row["p"]].append(Term(*(row[name] for name in OBJECT)))
+
+        self._short_lists: dict[str, tuple[Term, ...]] = {}
+        members = self._unroll_lists(graph) if whole is None else self._read_lists(graph)
+        self.long_lists = members and materialize(
+            members.groupBy(F.col("item").alias("value")).agg(F.collect_set("head").alias("lists"))
+        )
         labels = sorted(self._facts)
         for label in labels:
             self._reject_unsupported(label)
@@ -134,9 +156,10 @@ class Shapes:
         severity = min(self._texts(shape, "severity"), default=SH.Violation)
         qualifier = min(self._texts(shape, "qualifiedValueShape"), default=None)
         for component in COMPONENTS:
+            is_list = component in _LIST_PARAMETERS
             for argument in self._objects(shape, SH[component]):
                 _check_argument(shape, component, argument)
-                members = self._list(argument) if component in _LIST_PARAMETERS else ()
+                members = self._short_lists.get(argument.text) if is_list else ()
                 inner = {"node": argument.text, "qualifiedMinCount": qualifier}.get(component)
                 if inner or component != "qualifiedMinCount":
                     yield Constraint(
@@ -154,8 +177,32 @@ class Shapes:
         if "path" not in used and used & {*COUNT_COMPONENTS, "uniqueLang"}:
             raise ShapeError(f"Shape {label} counts values but has no sh:path")
 
-    def _list(self, head: Term) -> tuple[Term, ...]:
-        members, cell = {}, head.text
+    def _read_lists(self, graph: DataFrame) -> DataFrame | None:
+        """From the fetched cells: note the short lists, and give ``head, item`` of any others."""
+        lists = {head: self._list(head) for head in self._heads(*_LIST_PARAMETERS)}
+        is_long = {head for head, members in lists.items() if len(members) > MAX_INLINE_MEMBERS}
+        is_long -= self._heads("languageIn")
+        self._short_lists = {head: lists[head] for head in lists.keys() - is_long}
+        rows = [(head, member._asdict()) for head in is_long for member in lists[head]]
+        schema = f"head string, item {TERM_TYPE}"
+        return small_frame(graph.sparkSession, rows, schema) if rows else None
+
+    def _unroll_lists(self, graph: DataFrame) -> DataFrame:
+        """The same for cells too many to fetch. Only the lists of languages leave the cluster."""
+        heads = small_frame(graph.sparkSession, zip(self._heads(*_LIST_PARAMETERS)), "head string")
+        members, of_languages = unroll_lists(graph, heads), self._heads("languageIn")
+        self._short_lists = dict.fromkeys(of_languages, ())
+        ranges = members.where(F.col("head").isin(*of_languages)).select("head", "item")
+        for row in fetch_configuration(ranges, "The set of language ranges"):
+            self._short_lists[row["head"]] += (Term(**row["item"]),)
+        return members
+
+    def _heads(self, *parameters: str) -> set[str]:
+        named = ((shape, parameter) for shape in self._facts for parameter in parameters)
+        return {head for shape, parameter in named for head in self._texts(shape, parameter)}
+
+    def _list(self, head: str) -> tuple[Term, ...]:
+        members, cell = {}, head
         while cell not in members and (firsts := self._objects(cell, RDF.first)):
             members[cell] = firsts[0]
             cell = min(self._objects(cell, RDF.rest), default=Term(RDF.nil)).text

@@ -1,8 +1,10 @@
-"""Finding the violations of SHACL constraints with a fixed number of scans and joins.
+"""Finding the violations of SHACL constraints with one scan of the graph's values.
 
-Constraints are evaluated by family, not one by one. Values are tested where they are scanned and
-only the failures are shuffled; counts are aggregated before they meet their focus nodes. Nested
-shapes are evaluated from the inside out, each constraint once however many shapes refer to it.
+The triples that any constraint looks at are stored once, in buckets by subject, and so are the
+nodes to check. Constraints are then evaluated by family, not one by one. Testing values, counting
+them and matching them with their focus nodes all happen within a bucket; only a look at the node
+that a value points to needs another shuffle. Nested shapes are evaluated from the inside out, each
+constraint once however many shapes refer to it.
 
 In the data a constraint travels as its ``number``. A node carries ``tags``: the classes it belongs
 to, which make it a target, and the paths that lead to it, which put it under a nested shape. A
@@ -13,19 +15,23 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
+from contextlib import ExitStack
 from functools import cached_property
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.functions.terms import LITERAL, TERM_TYPE, is_link, node, object_term
 from triplemill.functions.text import constant
-from triplemill.operators.graph import union_all
+from triplemill.operators.graph import statements, union_all
 from triplemill.operators.hierarchy import ClassHierarchy
-from triplemill.operators.joins import join_on
-from triplemill.scratch import materialize
+from triplemill.operators.joins import join_lookup, join_on
+from triplemill.operators.keyed_table import SLOT, KeyedTable, buckets_for, count_cells
+from triplemill.scratch import BucketedTable, materialize, release
 from triplemill.sizing import small_frame
-from triplemill.validation.constraints import BROKEN, CLASSES, accepts, lookups
+from triplemill.validation.constraints import BROKEN, CLASSES, LISTS, accepts, lookups
 from triplemill.validation.shapes import (
     COMPONENTS,
     COUNT_COMPONENTS,
@@ -33,7 +39,11 @@ from triplemill.validation.shapes import (
     Constraint,
     Shapes,
 )
+from triplemill.vocabulary import RDF, RDFS
 
+ROWS_PER_BUCKET = 20_000
+
+_FOCUS = [SLOT, "focus"]
 _FAILURES_SCHEMA = (
     f"focus string, tags array<string>, number int, value {TERM_TYPE}, lang string, n_values bigint"
 )
@@ -51,6 +61,13 @@ _ITSELF = ""
 _VALUE_OF = "^"
 
 
+class _Part(NamedTuple):
+    """Some subjects' distinct triples, and those of them that are to be checked."""
+
+    triples: DataFrame
+    nodes: DataFrame
+
+
 class Validator:
     """Validates a graph, which may hold repeated rows, against some or all components of shapes.
 
@@ -71,25 +88,17 @@ class Validator:
             for constraint in shapes.constraints
             if constraint.component in components and shapes.targets(constraint.shape)
         ]
-        self._hierarchy = hierarchy or ClassHierarchy(graph)
+        self._hierarchy = hierarchy
+        self._stored = ExitStack()
         self._checked_tags: dict[Constraint, set[str]] = defaultdict(set)
         for constraint in self.reported:
             self._check_on(constraint, shapes.targets(constraint.shape))
         self._numbers = {constraint: number for number, constraint in enumerate(self._checked_tags)}
 
-    @cached_property
+    @property
     def nodes(self) -> DataFrame:
         """``focus, tags``: why a node matters, as its classes and the paths that lead to it."""
-        tags = set().union(*self._checked_tags.values())
-        for constraint in self._numbers:
-            tests = (constraint, *self.shapes.nested_in(constraint))
-            tags.update(test.argument.text for test in tests if test.component == "class")
-        paths = [tag.removeprefix(_VALUE_OF) for tag in tags if tag.startswith(_VALUE_OF)]
-        typed = self._hierarchy.classify(self.graph, tags).select("node", "class")
-        linked = self.graph.where(F.col("p").isin(*paths) & is_link())
-        reasons = typed.union(linked.select("o", F.concat(F.lit(_VALUE_OF), "p")))
-        per_node = reasons.toDF("focus", "tag").groupBy("focus")
-        return materialize(per_node.agg(F.collect_set("tag").alias("tags")))
+        return self._nodes.select("focus", "tags")
 
     @cached_property
     def violations(self) -> DataFrame:
@@ -104,9 +113,59 @@ class Validator:
         for depth in range(deepest + 1):
             constraints = [c for c in self._numbers if self.shapes.depth(c) == depth]
             layer = self._evaluate(constraints, layers)
-            layers.append(layer if depth == deepest else materialize(layer))
+            layers.append(layer if depth == deepest else self._store(layer))
         return union_all(*layers).where("is_reported").drop("is_reported")
 
+    def release(self) -> None:
+        """Free the validator's stored tables, once nothing will read its results again."""
+        self._stored.close()
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        table = materialize(rows)
+        self._stored.callback(release, table)
+        return table
+
+    @cached_property
+    def _triples(self) -> KeyedTable:
+        """All that the checks read. A look at the subjects alone comes first, to find any hubs."""
+        paths = {RDF.type, *(constraint.path for constraint in self._numbers if constraint.path)}
+        paths |= set() if self._hierarchy else {RDFS.subClassOf}
+        spark, rows = self.graph.sparkSession, statements(self.graph).where(F.col("p").isin(*paths))
+        cells = count_cells(rows, "s")
+        table = KeyedTable(spark, "s", buckets_for(spark, sum(cells.values()), ROWS_PER_BUCKET))
+        # With each path's rows together, a family's scan skips the pages of other paths.
+        table.add(rows.withColumn("run", F.hash("p")), cells, distinct=True, order=["run"])
+        self._stored.callback(table.release)
+        return table
+
+    @cached_property
+    def _nodes(self) -> DataFrame:
+        tags, triples = set().union(*self._checked_tags.values()), self._triples.read()
+        for constraint in self._numbers:
+            tests = (constraint, *self.shapes.nested_in(constraint))
+            tags.update(test.argument.text for test in tests if test.component == "class")
+        paths = [tag.removeprefix(_VALUE_OF) for tag in tags if tag.startswith(_VALUE_OF)]
+        hierarchy = self._hierarchy or ClassHierarchy(triples)
+        typed = hierarchy.classify(triples, tags).select("node", "class")
+        linked = triples.where(F.col("p").isin(*paths) & is_link())
+        reasons = typed.union(linked.select("o", F.concat(F.lit(_VALUE_OF), "p"))).toDF("s", "tag")
+        per_node = self._triples.with_slot(reasons).groupBy(self._triples.buckets.keys)
+        nodes = BucketedTable(triples.sparkSession, self._triples.buckets)
+        nodes.add(per_node.agg(F.collect_set("tag").alias("tags")))
+        self._stored.callback(nodes.release)
+        return nodes.read().withColumnRenamed("s", "focus")
+
+    @cached_property
+    def _parts(self) -> list[_Part]:
+        """The subjects that lie in one bucket each, and any hubs, whose repeats are merged now."""
+        ordinary, *hubs = self._triples.parts(self._triples.read())
+        triples = [ordinary, *(self._store(rows.distinct()) for rows in hubs)]
+        nodes = self._triples.parts(self._nodes.withColumnRenamed("focus", "s"))
+        return [
+            _Part(own, checked.withColumnRenamed("s", "focus"))
+            for own, checked in zip(triples, nodes, strict=True)
+        ]
+
     def _check_on(self, constraint: Constraint, tags: set[str]) -> None:
         """Check a constraint on the nodes with these tags, and its inner shapes on their values."""
         if tags <= self._checked_tags[constraint]:
@@ -118,34 +177,43 @@ class Validator:
 
     def _evaluate(self, constraints: Sequence[Constraint], inner: Sequence[DataFrame]) -> DataFrame:
         """The violations of one layer of constraints, given those of the layers inside it."""
+        failures = chain(*(self._failures(part, constraints, inner) for part in self._parts))
+        none = small_frame(self.graph.sparkSession, [], _FAILURES_SCHEMA)
+        return self._with_details(union_all(none, *failures))
 
+    def _failures(
+        self, part: _Part, constraints: Sequence[Constraint], inner: Sequence[DataFrame]
+    ) -> Iterator[DataFrame]:
         def family(*components: str) -> Iterator[tuple[list[Constraint], DataFrame]]:
             groups = defaultdict(list)
             for constraint in constraints:
                 if constraint.component in components and not _is_switched_off(constraint):
                     groups[lookups(constraint, self.shapes)].append(constraint)
-            return ((group, self._values(group, needs, inner)) for needs, group in groups.items())
+            for needs, group in groups.items():
+                yield group, self._look_up(self._values(part, group), needs, inner)
 
         of_any_subject = [self._bad_values(*group) for group in family(*VALUE_COMPONENTS)]
         of_any_subject += [self._repeated_tags(*group) for group in family("uniqueLang")]
-        failures = [self._bad_counts(*group) for group in family(*COUNT_COMPONENTS)]
-        if of_any_subject:
-            failures.append(join_on(union_all(*of_any_subject), self.nodes, "focus"))
-        none = small_frame(self.graph.sparkSession, [], _FAILURES_SCHEMA)
-        return self._with_details(union_all(none, *failures))
+        yield from (rows.join(part.nodes.hint("merge"), _FOCUS) for rows in of_any_subject)
+        yield from (self._bad_counts(*group, part.nodes) for group in family(*COUNT_COMPONENTS))
 
-    def _values(
-        self, constraints: Sequence[Constraint], needs: Collection[str], inner: Sequence[DataFrame]
-    ) -> DataFrame:
-        """``focus, path, value`` for the constraints' paths, with the look-up columns they need."""
+    @staticmethod
+    def _values(part: _Part, constraints: Sequence[Constraint]) -> DataFrame:
+        """The distinct ``path, value`` of each focus, for the constraints' paths."""
         paths = sorted({constraint.path or _ITSELF for constraint in constraints})
-        values = self.graph.where(F.col("p").isin(*paths)).select("s", "p", object_term())
+        values = part.triples.where(F.col("p").isin(*paths)).select(SLOT, "s", "p", object_term())
         if _ITSELF in paths:
-            values = values.union(self.nodes.select("focus", F.lit(_ITSELF), node(F.col("focus"))))
-        values = values.toDF("focus", "path", "value")
-        if needs:
-            values = values.distinct()
+            values = values.union(part.nodes.select(*_FOCUS, F.lit(_ITSELF), node(F.col("focus"))))
+        return values.toDF(*_FOCUS, "path", "value")
+
+    def _look_up(
+        self, values: DataFrame, needs: Collection[str], inner: Sequence[DataFrame]
+    ) -> DataFrame:
+        """Add the columns that say more about each value than its term does."""
         for name in sorted(needs):
+            if name == LISTS:
+                values = join_lookup(values, self.shapes.long_lists, "value", "left")
+                continue
             table = self.nodes if name == CLASSES else _broken_shapes(union_all(*inner))
             keyed = values.withColumn("target", F.col("value.text"))
             values = join_on(keyed, table.toDF("target", name), "target", "left").drop("target")
@@ -156,22 +224,23 @@ class Validator:
         number, shapes = F.col("number"), self.shapes
         verdicts = [F.when(number == self._numbers[c], accepts(c, shapes)) for c in constraints]
         checks = values.withColumn("number", self._numbers_on_path(constraints))
-        return checks.where(~F.coalesce(*verdicts)).select("focus", "number", "value").distinct()
+        return checks.where(~F.coalesce(*verdicts)).select(*_FOCUS, "number", "value")
 
     def _repeated_tags(self, constraints: Sequence[Constraint], values: DataFrame) -> DataFrame:
-        tagged = values.where("value.lang != ''").distinct()
-        counts = tagged.groupBy("focus", "path", "value.lang").agg(F.count("*").alias("n_values"))
-        repeated = counts.where("n_values > 1")
+        per_tag = values.where("value.lang != ''").groupBy(*_FOCUS, "path", "value.lang")
+        repeated = per_tag.agg(F.count("*").alias("n_values")).where("n_values > 1")
         return repeated.withColumn("number", self._numbers_on_path(constraints)).drop("path")
 
-    def _bad_counts(self, constraints: Sequence[Constraint], values: DataFrame) -> DataFrame:
+    def _bad_counts(
+        self, constraints: Sequence[Constraint], values: DataFrame, nodes: DataFrame
+    ) -> DataFrame:
         """Count each path once per subject, then hold every node against the bounds of its tags."""
         counted = {(constraint.path, constraint.inner): constraint for constraint in constraints}
         tallies = [
             F.count_if((F.col("path") == constraint.path) & accepts(constraint, self.shapes))
             for constraint in counted.values()
         ]
-        counts = values.distinct().groupBy("focus").agg(F.array(*tallies).alias("counts"))
+        counts = values.groupBy(_FOCUS).agg(F.array(*tallies).alias("counts"))
         bounds = defaultdict(list)
         for constraint in constraints:
             limit = "most" if constraint.component == "maxCount" else "least"
@@ -184,12 +253,12 @@ class Validator:
                     }
                 )
         return (
-            self.nodes.join(counts, "focus", "left")
+            nodes.join(counts.hint("merge"), _FOCUS, "left")
             .withColumn("tag", F.explode("tags"))
             .select("*", F.inline(F.try_element_at(constant(bounds, _BOUNDS_TYPE), "tag")))
             .withColumn("n_values", F.expr("coalesce(counts[place], 0)"))
             .where("n_values < least OR n_values > most")
-            .select("focus", "tags", "number", "n_values")
+            .select(*_FOCUS, "tags", "number", "n_values")
             .distinct()
         )
 
