@@ -37,12 +37,12 @@ def test_replacing_one_graph_leaves_the_others_untouched(spark, graph, output):
 def test_extending_a_graph_writes_only_the_new_part(spark, graph, output, monkeypatch):
     monkeypatch.setattr(graph_store, "_MAX_PARTS", 2)
     store, first = GraphStore(spark, output), ":a :p 1, 2, 3, 4 ."
-    store.replace("g", graph(first))
+    store.replace("g", graph(first), growing=True)
     for addition in (":a :p 4, 5 .", ":a :p 6 ."):
         store.extend("g", graph(addition))
     assert_rows(store.read("g"), triples_of(":a :p 1, 2, 3, 4, 5, 6 ."))
     parts = Versions(spark, f"{output}/graph-g").current()
-    assert [part.read_table("triples").count() for part in parts] == [3, 4]
+    assert [part.read_table("triples").count() for part in parts] == [2, 4]
 
 
 def test_a_stopped_write_is_never_seen_and_its_rerun_supersedes_it(spark, graph, output):

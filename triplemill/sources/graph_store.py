@@ -1,4 +1,8 @@
-"""Published named graphs, each a versioned Parquet table."""
+"""Published named graphs, each a versioned Parquet table.
+
+A graph may consist of several parts. They are made disjoint when they are written, so reading is a
+plain scan, into which filters are pushed and which nothing has to de-duplicate.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +12,19 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplemill.bucket_files import Buckets
 from triplemill.filesystem import FileSystem
 from triplemill.functions.terms import TRIPLE, TRIPLE_SCHEMA
-from triplemill.operators.graph import cluster_by_predicate, merge, union_all
+from triplemill.operators.graph import cluster_by_predicate, merge, statements, union_all
 from triplemill.sizing import small_frame
 from triplemill.sources.versions import Version, Versions
 
 _FOLDER_PREFIX = "graph-"
 _MAX_PARTS = 16
 
+# The note on a version's buckets, 0 for none. Parts that were stored without it may overlap.
+_N_BUCKETS = "n_buckets"
+
 
 class GraphStore:
     """A folder of named graphs. Readers see a graph wholly before or wholly after a replacement."""
@@ -25,34 +33,48 @@ class GraphStore:
         self._spark = spark
         self._root = root
 
-    def replace(self, name: str, graph: DataFrame, **notes: Any) -> None:
-        """Make a duplicate-free graph the whole content of a name. No other graph is touched."""
-        self._write(name, graph, [], notes)
+    def replace(self, name: str, graph: DataFrame, growing: bool = False, **notes: Any) -> None:
+        """Make a duplicate-free graph the whole content of a name. No other graph is touched.
+
+        A ``growing`` graph is stored in buckets, so that ``extend`` shuffles only what it adds.
+        """
+        n_buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions")) if growing else 0
+        self._write(name, graph, [], n_buckets, notes)
 
     def extend(self, name: str, graph: DataFrame, **notes: Any) -> None:
-        """Add a duplicate-free graph as a part of its own, without rewriting what is published.
+        """Add those triples of a duplicate-free graph that are new, as a part of their own.
 
-        Beyond a few parts, all but the first are folded into one.
+        Adding a graph again changes nothing. Beyond a few parts, the newest are folded into one,
+        and an older part joins them only once they have grown to about its size. A graph that was
+        not stored as ``growing`` is rewritten so, once.
         """
         parts = self._versions(name).current()
-        if len(parts) >= _MAX_PARTS:
-            graph, parts = merge(graph, *(p.read_table("triples") for p in parts[:-1])), parts[-1:]
-        self._write(name, graph, parts, notes)
+        if not (n_buckets := parts and parts[0].notes.get(_N_BUCKETS)):
+            self.replace(name, merge(graph, self.read(name)), growing=True, **notes)
+            return
+        buckets, new = Buckets(TRIPLE, n_buckets), statements(graph)
+        for part in parts:
+            new = buckets.without(new, part.read_table("triples", buckets), list(TRIPLE))
+        count = _n_to_fold(parts)
+        folded = statements(new, *(part.read_table("triples") for part in parts[:count]))
+        self._write(name, folded, parts[count:], n_buckets, notes)
 
     def clear(self, name: str) -> None:
         self.replace(name, small_frame(self._spark, [], TRIPLE_SCHEMA))
 
     def read(self, name: str) -> DataFrame:
         """The current triples of a graph; none if it was never published."""
-        parts = [part.read_table("triples") for part in self._versions(name).current()]
+        parts = self._versions(name).current()
         if not parts:
             return small_frame(self._spark, [], TRIPLE_SCHEMA)
-        return parts[0] if len(parts) == 1 else merge(*parts)
+        triples = statements(*(part.read_table("triples") for part in parts))
+        return triples if len(parts) == 1 or _N_BUCKETS in parts[0].notes else triples.distinct()
 
     def notes(self, name: str) -> dict[str, Any]:
-        """The notes that came with the last replacement of a graph."""
+        """The notes that came with the last change of a graph."""
         version = self._versions(name).latest()
-        return {} if version is None else version.notes
+        notes = {} if version is None else version.notes
+        return {key: value for key, value in notes.items() if key != _N_BUCKETS}
 
     def names(self) -> list[str]:
         folders = FileSystem(self._spark, self._root).children(self._root)
@@ -64,9 +86,24 @@ class GraphStore:
         graphs = [self.read(name).select(F.lit(name).alias("g"), *TRIPLE) for name in self.names()]
         return union_all(small_frame(self._spark, [], f"g string, {TRIPLE_SCHEMA}"), *graphs)
 
-    def _write(self, name: str, graph: DataFrame, base: list[Version], notes: dict) -> None:
-        with self._versions(name).create(base, **notes) as version:
-            version.write_table("triples", cluster_by_predicate(graph.select(*TRIPLE)))
+    def _write(
+        self, name: str, graph: DataFrame, base: list[Version], n_buckets: int, notes: dict
+    ) -> None:
+        with self._versions(name).create(base, **notes, **{_N_BUCKETS: n_buckets}) as version:
+            if n_buckets:
+                version.write_table("triples", statements(graph), Buckets(TRIPLE, n_buckets), ["p"])
+            else:
+                version.write_table("triples", cluster_by_predicate(statements(graph)))
 
     def _versions(self, name: str) -> Versions:
         return Versions(self._spark, f"{self._root}/{_FOLDER_PREFIX}{quote(name, safe='')}")
+
+
+def _n_to_fold(parts: list[Version]) -> int:
+    """How many of the newest parts the next one takes in."""
+    if len(parts) < _MAX_PARTS:
+        return 0
+    sizes, count = [part.size_in_bytes() for part in parts], 1
+    while count < len(parts) - 1 and sizes[count] <= 2 * sum(sizes[:count]):
+        count += 1
+    return count

@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from triplemill.bucket_files import Buckets
 from triplemill.filesystem import FileSystem
 
 MANIFEST = "_manifest.json"
@@ -42,14 +43,22 @@ class Version:
     def size_in_bytes(self) -> int:
         return FileSystem(self.spark, self.folder).size_in_bytes(self.folder)
 
-    def write_table(self, name: str, frame: DataFrame) -> DataFrame:
-        """Store a frame as Parquet and return a scan of what was stored."""
-        frame.write.parquet(self.path(name))
+    def write_table(
+        self, name: str, frame: DataFrame, buckets: Buckets | None = None, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Store a frame as Parquet, perhaps in sorted buckets, and return a plain scan of it."""
+        if buckets:
+            buckets.write(frame, self.path(name), order)
+        else:
+            frame.write.parquet(self.path(name))
         self.schemas[name] = frame.schema.jsonValue()
         return self.read_table(name)
 
-    def read_table(self, name: str) -> DataFrame:
+    def read_table(self, name: str, buckets: Buckets | None = None) -> DataFrame:
+        """A scan of a stored table, which can make use of the buckets that it was written in."""
         schema = StructType.fromJson(self.schemas[name])
+        if buckets:
+            return buckets.read(self.spark, self.path(name), schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
 

@@ -45,8 +45,10 @@ class PublishedExport(BatchwiseJob):
         if newest is None or (published is not None and newest < published):
             return
         graph = merge(self._mapping.statements(batch.where(F.col("export_date") == newest)))
-        publish = self._store.extend if newest == published else self._store.replace
-        publish(self._name, graph, export_date=newest.isoformat())
+        if newest == published:
+            self._store.extend(self._name, graph, export_date=newest.isoformat())
+        else:
+            self._store.replace(self._name, graph, growing=True, export_date=newest.isoformat())
 
     def result(self) -> DataFrame:
         export_date = F.lit(self._published_date()).cast("date").alias("export_date")
