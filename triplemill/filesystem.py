@@ -24,6 +24,10 @@ class FileSystem:
         """The path with its scheme and host, which means the same on every machine."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """A qualified path as Spark's scans report it, with special characters escaped."""
+        return self._path(path).toUri().toString()
+
     def children(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if the folder is missing."""
         if not self.exists(folder):
@@ -57,6 +61,10 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def remove_file(self, path: str) -> None:
+        """Remove one file that the caller has written itself."""
+        self._hadoop.delete(self._path(path), False)
+
 
 class TemporaryFolder:
     """A new, uniquely named folder that is removed, at the latest, when the application ends."""

@@ -1,8 +1,11 @@
 """Folders of text files as DataFrames: their listing, their lines and their whole contents.
 
 Spark's own readers skip every name that starts with ``_`` or ``.``, and fail on one with a colon.
-An audit must see each file, so here tasks list the folders and read the files themselves. The
-listing is a stored table, and never passes through one machine.
+An audit must see each file, so here tasks list the folders, and read the files unless those are
+large and plainly named. The listing is a stored table, and never passes through one machine.
+
+A tree is listed level by level. A task opens a bounded number of folders, and only those that the
+paths' globs can lead through; the folders that it did not get to are dealt out again.
 """
 
 from __future__ import annotations
@@ -10,8 +13,9 @@ from __future__ import annotations
 import codecs
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -21,15 +25,21 @@ from pyspark.sql import functions as F
 
 from triplemill.filesystem import FileSystem
 from triplemill.functions.text import full_match
-from triplemill.scratch import materialize
+from triplemill.scratch import materialize, release
 from triplemill.session import ship_with_tasks
 from triplemill.sizing import small_frame
+from triplemill.sources.line_scan import is_scannable, scan_lines
 from triplemill.sources.task_files import COMPRESSED, list_folder, open_file_system, read_blocks
 
 ship_with_tasks(__name__)
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 BLOCK_BYTES = 2 << 20
+FOLDERS_PER_TASK = 200
+MIN_SCANNED_BYTES = 256 << 10
+MAX_SCANNED_FILES = 10_000  # Tasks read any further ones, with the same result.
+
+Entry = tuple[str, int | None]  # A location and its size, which a folder lacks.
 
 _TASK_BYTES = 32 << 20
 _ENTRIES_PER_BATCH = 10_000
@@ -46,6 +56,7 @@ class FileSet:
     Files are known by a ``file_name`` relative to the deepest folder that holds all the given
     paths, so names and anything derived from them do not depend on where the tree is mounted.
     A path or glob that finds nothing is an error. If ``required``, so is a folder with no match.
+    With ``block_bytes``, every larger file is cut, into blocks of about that size.
     """
 
     def __init__(
@@ -55,8 +66,9 @@ class FileSet:
         pattern: str = "*",
         recursive: bool = True,
         required: bool = False,
+        block_bytes: int | None = None,
     ) -> None:
-        self.spark = spark
+        self.spark, self.block_bytes = spark, block_bytes
         paths = [paths] if isinstance(paths, str) else list(paths)
         named = [FileSystem(spark, path).qualified(path) for path in paths]
         starts = [_start_of(location) for location in named]
@@ -69,14 +81,13 @@ class FileSet:
             full_match("location", (re.escape if at == start else glob_pattern)(at) + inside)
             for at, (start, _) in zip(named, starts, strict=True)
         ]
-        found = _list_files(spark, starts).withColumn("selected_by", F.array(*is_selected))
-        self._files = materialize(
-            found.where(F.array_contains("selected_by", True)).withColumn("file_name", name)
+        on_the_way = "|".join(
+            _folder_pattern(at, start, recursive)
+            for at, (start, _) in zip(named, starts, strict=True)
         )
-        hits = (F.count_if(F.col("selected_by")[number]) for number in range(len(paths)))
-        largest, total, *counts = self._files.agg(
-            F.max(_unpacked_bytes()), F.sum("size_bytes"), *hits
-        ).first()
+        files, figures = _list_files(spark, starts, on_the_way, is_selected)
+        self._files = files.withColumn("file_name", name)
+        largest, total, self._n_with_text, *counts = figures
         self.largest_bytes, self.total_bytes = largest or 0, total or 0
         for at, (start, _), count in zip(named, starts, counts, strict=True):
             if not count and (required or at != start):
@@ -93,19 +104,35 @@ class FileSet:
 
     def blocks(self, end: bytes, above_bytes: int) -> DataFrame:
         """``file_name, block, text`` of the files above a size, cut after bytes like ``end``."""
-        return self._read(self._ranges(above_bytes), BLOCK_BYTES, end)
+        return self._read(self._ranges(above_bytes), self._block_size(), end)
 
     def lines(self) -> DataFrame:
         """``file_name, block, sequence, line_text`` for the lines, which end at LF, CRLF or CR.
 
         ``sequence`` counts within a block; ``number_lines`` makes line numbers of it.
         """
-        lines = self._read(self._ranges(0), BLOCK_BYTES, rb"\n|\r(?!\n)", by_line=True)
-        return lines.withColumnRenamed("text", "line_text")
+        scanned, ranges = self._scanned_files(), self._ranges(0)
+        parts = [scan_lines(self.spark, scanned)] if scanned else []
+        if not scanned or len(scanned) < self._n_with_text:
+            rest = ranges.where(~F.col("location").isin(*scanned))
+            lines = self._read(rest, self._block_size(), rb"\n|\r(?!\n)", by_line=True)
+            parts.append(lines.withColumnRenamed("text", "line_text"))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _scanned_files(self) -> dict[str, str]:
+        """The names, by location, of the largest files that Spark's own scan can take."""
+        if self.largest_bytes < MIN_SCANNED_BYTES:
+            return {}
+        large = self._files.where(_unpacked_bytes() >= MIN_SCANNED_BYTES)
+        in_order = large.where(is_scannable("location")).orderBy(F.desc("size_bytes"))
+        return dict(in_order.select("location", "file_name").take(MAX_SCANNED_FILES))
+
+    def _block_size(self) -> int:
+        return self.block_bytes or BLOCK_BYTES
 
     def _ranges(self, above_bytes: int) -> DataFrame:
         last = F.when(_is_compressed(), 0).otherwise(F.greatest("size_bytes", F.lit(1)) - 1)
-        starts = F.explode(F.sequence(F.lit(0), last, F.lit(BLOCK_BYTES)))
+        starts = F.explode(F.sequence(F.lit(0), last, F.lit(self._block_size())))
         return self._files.where(_unpacked_bytes() > above_bytes).withColumn("start", starts)
 
     def _read(self, ranges: DataFrame, size: int, end: bytes, by_line: bool = False) -> DataFrame:
@@ -167,21 +194,69 @@ def _start_of(location: str) -> tuple[str, int | None]:
     raise FileNotFoundError(f"{location} does not exist")
 
 
-def _list_files(spark: SparkSession, starts: Sequence[tuple[str, int | None]]) -> DataFrame:
-    """``location, size_bytes`` at and below the starts. Their subfolders are listed in parallel."""
-    entries = small_frame(spark, starts, _ENTRIES)
-    entries = entries.mapInArrow(partial(_open_folders, recursive=False), _ENTRIES)
-    entries = entries.hint("rebalance").mapInArrow(partial(_open_folders, recursive=True), _ENTRIES)
-    files = entries.where(F.isnotnull("size_bytes") & ~full_match("location", _CHECKSUM_FILE))
-    return files.distinct() if len(starts) > 1 else files
+def _folder_pattern(location: str, start: str, recursive: bool) -> str:
+    """Matches the folders from ``start`` down that can hold files of a path or glob."""
+    steps = location.removeprefix(start).split("/")[1:]
+    below = "(?:/.*)?" if recursive else ""
+    for step in reversed(steps):
+        # Alternatives that span several levels are not told apart.
+        is_whole = step.count("{") == step.count("}")
+        below = f"(?:/{glob_pattern(step)}{below})?" if is_whole else "(?:/.*)?"
+    return re.escape(start) + below
 
 
-def _open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.drop_null()
-        for folder in batch["location"].filter(batch["size_bytes"].is_null()).to_pylist():
-            for entries in batched(list_folder(folder, recursive), _ENTRIES_PER_BATCH):
-                yield pa.record_batch(list(zip(*entries, strict=True)), schema=batch.schema)
+def _list_files(
+    spark: SparkSession, starts: Sequence[Entry], on_the_way: str, is_selected: Sequence[Column]
+) -> tuple[DataFrame, Sequence[int | None]]:
+    """A stored table of the selected files' ``location, size_bytes``, and figures about them.
+
+    Those are the largest size, the total, the files with text, and the files of each condition.
+    """
+    is_folder, size = F.isnull("size_bytes"), F.col("size_bytes")
+    is_wanted = F.array_contains("selected_by", True) & ~full_match("location", _CHECKSUM_FILE)
+    hits = [F.count_if(F.col("selected_by")[number]) for number in range(len(is_selected))]
+    measures = F.max(_unpacked_bytes()), F.sum(size), F.count_if(size > 0), *hits
+    walk = partial(_open_folders, on_the_way=on_the_way, budget=FOLDERS_PER_TASK)
+
+    levels, pending = [], small_frame(spark, starts, _ENTRIES)
+    while True:
+        found = pending.mapInArrow(walk, _ENTRIES).withColumn("selected_by", F.array(*is_selected))
+        levels.append(materialize(found.where(is_folder | is_wanted)))
+        n_pending, *figures = levels[-1].agg(F.count_if(is_folder), *measures).first()
+        if not n_pending:
+            break
+        cores = spark.sparkContext.defaultParallelism
+        n_tasks = max(min(n_pending, cores), 2 * n_pending // FOLDERS_PER_TASK)
+        pending = levels[-1].where(is_folder).drop("selected_by").repartition(n_tasks, "location")
+    if len(levels) == len(starts) == 1:
+        return levels[0], figures
+    files = materialize(reduce(DataFrame.union, levels).where(~is_folder).distinct())
+    for level in levels:
+        release(level)
+    return files, files.agg(*measures).first()
+
+
+def _open_folders(
+    batches: Iterator[pa.RecordBatch], on_the_way: str, budget: int
+) -> Iterator[pa.RecordBatch]:
+    def walk(entries: Iterable[Entry]) -> Iterator[Entry]:
+        queue, n_opened = deque(entries), 0
+        while queue:
+            location, size = entry = queue.popleft()
+            if size is not None or n_opened == budget:
+                yield entry
+                continue
+            n_opened += 1
+            for inner in list_folder(location):
+                if inner[1] is not None:
+                    yield inner
+                elif re.fullmatch(on_the_way, inner[0], re.DOTALL):
+                    queue.append(inner)
+
+    given = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for entries in batched(walk(given), _ENTRIES_PER_BATCH):
+        locations, sizes = zip(*entries, strict=True)
+        yield pa.record_batch({"location": locations, "size_bytes": pa.array(sizes, pa.int64())})
 
 
 def _blocks_in(

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import io
+import json
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
-from itertools import count
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,6 +17,8 @@ from triplemill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 COMPRESSED = r"\.(?:gz|bz2|lz4|zst)$"
+PARTS_MANIFEST = "_parts.json"
+PART_NAME = re.compile(r"part-[0-9]{7}(?:-[0-9]+)?\..+")
 
 _SEARCH_BYTES = 1 << 16
 
@@ -33,12 +35,22 @@ def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
     return system, f"{root.rstrip('/')}/{path}"
 
 
-def list_folder(location: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
-    """The location and size of everything in a folder, whatever its name. A folder has no size."""
+def list_folder(location: str) -> list[tuple[str, int | None]]:
+    """The location and size of everything directly in a folder. A subfolder has no size.
+
+    Of an export's parts, those in its manifest count, and they have to be as they were written.
+    """
     system, path = open_file_system(location)
-    for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
-        if entry.type != fs.FileType.NotFound:
-            yield posixpath.join(location, posixpath.relpath(entry.path, path)), entry.size
+    entries = system.get_file_info(fs.FileSelector(path))
+    sizes = {entry.base_name: entry.size for entry in entries if entry.type != fs.FileType.NotFound}
+    if sizes.pop(PARTS_MANIFEST, None):
+        with system.open_input_stream(posixpath.join(path, PARTS_MANIFEST)) as stream:
+            parts = json.loads(stream.read())
+        for name, written in parts.items():
+            if sizes.get(name) != written["size_bytes"]:
+                raise OSError(f"{name} is not as {PARTS_MANIFEST} in {location} lists it")
+        sizes = {n: size for n, size in sizes.items() if n in parts or not PART_NAME.fullmatch(n)}
+    return [(posixpath.join(location, name), size) for name, size in sizes.items()]
 
 
 def read_blocks(location: str, start: int, size: int, end: bytes) -> Iterator[tuple[int, bytes]]:
@@ -50,7 +62,7 @@ def read_blocks(location: str, start: int, size: int, end: bytes) -> Iterator[tu
     system, path = open_file_system(location)
     if re.search(COMPRESSED, path):
         with io.BufferedReader(system.open_input_stream(path)) as stream:
-            yield from zip(count(), iter(lambda: stream.read(size) + stream.readline(), b""))
+            yield from enumerate(_cut_stream(stream, size, re.compile(end)))
         return
     with system.open_input_file(path) as file:
         stop = min(start + size, file.size())
@@ -71,6 +83,19 @@ def write_file(location: str, texts: Iterable[str]) -> None:
     system.move(pending, path)
 
 
+def _cut_stream(stream: io.BufferedReader, size: int, end: re.Pattern[bytes]) -> Iterator[bytes]:
+    held = bytearray()
+    while more := stream.read(size):
+        unsearched = max(len(held), size) - 1
+        held += more
+        # The pattern may look one byte ahead, so a match at the very end has to wait.
+        if (found := end.search(held, unsearched)) and found.end() < len(held):
+            yield bytes(held[: found.end()])
+            del held[: found.end()]
+    if held:
+        yield bytes(held)
+
+
 def _line_start(file: pa.NativeFile, place: int, limit: int, end: re.Pattern[bytes]) -> int:
     """The first start of a line at or after a place, or ``limit`` if none lies before that."""
     for offset in range(place - 1, limit, _SEARCH_BYTES):
