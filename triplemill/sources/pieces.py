@@ -39,8 +39,10 @@ class RecordSyntax:
     quotes are closed, and ``end`` matches a record's end. ``declared`` extracts from a piece what
     later pieces depend on, such as a header, and ``accumulate`` folds that into their preamble.
 
-    ``outline`` is for formats whose records may be huge. It gives the ``nesting`` that a chunk adds
-    and whether it ``may_pause`` at its end. A record is also cut there, if nothing is nested.
+    ``line_quotes`` are further quotes, which end with their line or the file if not before.
+
+    ``pause`` is for formats whose records may be huge. It matches up to the first place inside a
+    record where that can be cut, which is used in a chunk without any record's end.
     """
 
     quotes: tuple[str, ...]
@@ -49,9 +51,15 @@ class RecordSyntax:
     end: str
     declared: Callable[[], Column] | None = None
     accumulate: Callable[[str, Any], str] | None = None
-    outline: Callable[[Column], Column] | None = None
+    line_quotes: tuple[str, ...] = ()
+    pause: str | None = None
     chunk_end: bytes = b"\n"
 
+    @property
+    def states(self) -> tuple[str, ...]:
+        """What can be open at the start of a chunk, beginning with nothing."""
+        return "", *self.quotes, *self.line_quotes
+
 
 def read_pieces(files: FileSet, syntax: RecordSyntax) -> DataFrame:
     """``file_name, offset, first_line, preamble, text, pauses`` for runs of records.
@@ -60,7 +68,7 @@ def read_pieces(files: FileSet, syntax: RecordSyntax) -> DataFrame:
     are whole, except that the last of a piece that ``pauses`` goes on in the next.
     """
     fair_share = files.total_bytes // files.spark.sparkContext.defaultParallelism
-    limit = min(max(2 * fair_share, MIN_CUT_FILE_BYTES), MAX_WHOLE_FILE_BYTES)
+    limit = files.block_bytes or min(max(2 * fair_share, MIN_CUT_FILE_BYTES), MAX_WHOLE_FILE_BYTES)
     whole = files.contents(limit).selectExpr(
         "file_name", "0L AS offset", "1L AS first_line", "'' AS preamble", "text", "false AS pauses"
     )
@@ -80,10 +88,11 @@ def read_pieces(files: FileSet, syntax: RecordSyntax) -> DataFrame:
 
 def _examine(chunks: DataFrame, syntax: RecordSyntax) -> DataFrame:
     """Add each chunk's size, and the quote that it leaves open for every quote open before it."""
-    left_open = rf"\A(?:{syntax.token}|{syntax.end})*+({'|'.join(map(re.escape, syntax.quotes))})?"
+    quotes = "|".join(map(re.escape, syntax.states[1:]))
+    left_open = rf"\A(?:{syntax.token}|{syntax.end})*+({quotes})?"
     outcomes = [
-        F.regexp_extract(F.concat(F.lit(quote), "text"), left_open, 1)
-        for quote in ("", *syntax.quotes)
+        F.regexp_extract(F.concat(_reopening(F.lit(quote)), "text"), left_open, 1)
+        for quote in syntax.states
     ]
     return chunks.withColumns(
         {
@@ -105,12 +114,13 @@ def _place(chunks: DataFrame, syntax: RecordSyntax) -> DataFrame:
         (F.sum("n_lines").over(in_file) - F.col("n_lines") + 1).alias("first_line"),
         F.bool_or("closes").over(in_file.orderBy(F.desc("block"))).alias("will_close"),
     )
-    states = ("", *syntax.quotes)
+    states = syntax.states
     open_quotes = _carry(
         places.select(*_CHUNK, "outcomes"), lambda quote, after: after[states.index(quote)], "quote"
     )
     # A quote that nothing closes must not swallow the rest of the file.
-    quote = F.expr("if(will_close, quote, '')")
+    will_end = F.col("will_close") | F.col("quote").isin(*syntax.line_quotes)
+    quote = F.when(will_end, F.col("quote")).otherwise("")
     settled = places.join(open_quotes, _CHUNK).withColumn("quote", quote)
     stored = materialize(settled.drop("outcomes", "will_close"))
     release(open_quotes)
@@ -119,33 +129,35 @@ def _place(chunks: DataFrame, syntax: RecordSyntax) -> DataFrame:
 
 def _choose_cuts(chunks: DataFrame, places: DataFrame, syntax: RecordSyntax) -> DataFrame:
     """A stored table of where a piece starts in each chunk, if anywhere, and which ran into it."""
-    resumed, first_record = F.concat("quote", "text"), rf"\A(?:{syntax.token})*+(?:{syntax.end})"
-    record_end = F.length(F.regexp_substr(resumed, F.lit(first_record))) - F.length("quote")
-    flat = F.expr("struct(0 AS nesting, false AS may_pause)")
-    outline = syntax.outline(resumed) if syntax.outline else flat
-    examined = chunks.join(places, _BLOCK).select(
-        *places.columns, record_end.alias("record_end"), outline.alias("outline")
-    )
+    reopening = _reopening(F.col("quote"))
+
+    def end_of(pattern: str) -> Column:
+        matched = F.regexp_extract(F.concat(reopening, "text"), rf"\A(?:{pattern})", 0)
+        return F.nullif(F.length(matched), F.lit(0)) - F.length(reopening)
 
+    record_end = end_of(f"(?:{syntax.token})*+(?:{syntax.end})")
+    pause = end_of(syntax.pause) if syntax.pause else F.lit(None)
+    cut = F.when(F.col("offset") == 0, 0).otherwise(F.coalesce("record_end", pause))
+    examined = chunks.join(places, _BLOCK).withColumn("record_end", record_end)
+    cuts = examined.select(*places.columns, cut.alias("cut"), F.expr("record_end IS NULL resumes"))
     in_file = Window.partitionBy("file_name").orderBy("block")
+    owner = F.max(F.when(F.isnotnull("cut"), F.col("offset")))
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    is_flat = F.sum("outline.nesting").over(earlier) == 0
-    may_resume = is_flat & F.lag("outline.may_pause").over(in_file)
-    cut = F.when((F.col("offset") == 0) | F.col("resumes"), 0).otherwise(F.col("record_end"))
-    return materialize(
-        examined.withColumn("resumes", F.isnull("record_end") & may_resume)
-        .withColumn("cut", cut)
-        .withColumn("owner", F.max(F.when(F.isnotnull("cut"), F.col("offset"))).over(earlier))
-        .drop("outline")
-    )
+    return materialize(cuts.withColumn("owner", owner.over(earlier)))
+
+
+def _reopening(quote: Column) -> Column:
+    """Text that leaves a quote open. Its letter keeps the quote apart from any that follows."""
+    return F.when(quote == "", "").otherwise(F.concat(quote, F.lit("x")))
 
 
 def _cut(chunks: DataFrame, cuts: DataFrame) -> DataFrame:
     """Hand the text before each chunk's cut to the piece that ran into it."""
     halves = chunks.join(cuts, _BLOCK).withColumn("head", F.coalesce(F.left("text", "cut"), "text"))
     parts = F.sort_array(F.collect_list(F.struct("block", "head")))
+    pauses = F.bool_or(F.col("resumes") & F.isnotnull("cut"))
     tails = halves.groupBy("file_name", F.col("owner").alias("offset")).agg(
-        F.array_join(parts["head"], "").alias("tail"), F.bool_or("resumes").alias("pauses")
+        F.array_join(parts["head"], "").alias("tail"), pauses.alias("pauses")
     )
     return (
         halves.dropna(subset="cut")

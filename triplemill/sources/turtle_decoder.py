@@ -77,14 +77,14 @@ class Decoder:
 
     def read(self, text: str) -> Decoder:
         """Decode a whole text."""
-        for _ in self.step_through(text):
+        for _ in self.step_through(tokenize(text)):
             pass
         return self
 
-    def step_through(self, text: str, first_line: int = 1) -> Iterator[None]:
-        """Decode a text and pause often, even inside statements, so that ``triples`` can drain."""
+    def step_through(self, tokens: Iterator[re.Match], first_line: int = 1) -> Iterator[None]:
+        """Decode tokens and pause often, even inside statements, so that ``triples`` can drain."""
         self._first_line = first_line
-        self._tokens = _TOKEN.finditer(text)
+        self._tokens = tokens
         self._text = ""
         self._advance()
         while self._kind != "end":
@@ -174,10 +174,11 @@ class Decoder:
         while cell != _NIL:
             item = self._plain_object() or (yield self._nested_object())
             following = self._name_node(self._match.start(self._kind)) + "c", BNODE, "", ""
-            rest = _NIL if self._accept(")") else following
+            rest = _NIL if self._text == ")" else following
             self.triples += (cell[0], _RDF + "first", *item), (cell[0], _RDF + "rest", *rest)
             cell = rest
             yield None
+        self._advance()
         return node
 
     def _literal(self) -> Object:
@@ -202,32 +203,26 @@ class Decoder:
         return resolve(_unescape(self._advance()[1:-1]), self.base)
 
 
-def directives_of(text: str) -> str:
-    """Just the prefix and base declarations of a run of statements."""
-    return " ".join(token[token.lastgroup] for token, declares in _sorted_tokens(text) if declares)
+def tokenize(text: str) -> Iterator[re.Match]:
+    """The tokens of a text, each named by its ``lastgroup``, and then one named ``end``."""
+    return _TOKEN.finditer(text)
 
 
-def open_statement(text: str, label_at: Callable[[int], str]) -> list[str]:
-    """The outer tokens of a text's unfinished last statement that its continuation depends on.
+def sorted_tokens(text: str) -> Iterator[tuple[re.Match, bool]]:
+    """Each token, and whether it is part of a directive."""
+    left, previous = 0, None
+    for token in tokenize(text):
+        if (kind := token.lastgroup) == "end":
+            return
+        if previous != "string" and _starts_directive(kind, token[kind]):
+            left = 2 + token[kind].lower().endswith("prefix") + token[kind].startswith("@")
+        yield token, left > 0
+        left, previous = left - 1, kind
 
-    Those are its first two, the two from its last ``;`` on, and its very last. A node in brackets
-    counts as one token, the label for its place.
-    """
-    first, latest, depth, word = [], [], 0, ""
-    for token, declares in _sorted_tokens(text):
-        word, is_outer = token[token.lastgroup], depth == 0
-        depth += (word in ("[", "(")) - (word in ("]", ")"))
-        if word == "(" and _is_closed_at_once(token):
-            word = f"<{_NIL[0]}>"
-        elif word in ("[", "("):
-            word = label_at(token.start("mark"))
-        if declares or word == ".":
-            first, latest = [], []
-        elif is_outer and word == ";":
-            latest = [word]
-        elif is_outer and len(kept := latest or first) < 2:
-            kept.append(word)
-    return [*first, *latest, word]
+
+def directives_of(text: str) -> str:
+    """Just the prefix and base declarations of a run of statements."""
+    return " ".join(token[token.lastgroup] for token, declares in sorted_tokens(text) if declares)
 
 
 def merge_directives(earlier: str, later: str) -> str:
@@ -277,18 +272,6 @@ def _run_levels(outermost: Level) -> Iterator[None]:
         yield
 
 
-def _sorted_tokens(text: str) -> Iterator[tuple[re.Match, bool]]:
-    """Each token, and whether it is part of a directive."""
-    left, previous = 0, None
-    for token in _TOKEN.finditer(text):
-        if (kind := token.lastgroup) == "end":
-            return
-        if previous != "string" and _starts_directive(kind, token[kind]):
-            left = 2 + token[kind].lower().endswith("prefix") + token[kind].startswith("@")
-        yield token, left > 0
-        left, previous = left - 1, kind
-
-
 def _is_closed_at_once(bracket: re.Match) -> bool:
     return _TOKEN.match(bracket.string, bracket.end())["mark"] in ("]", ")")
 

@@ -1,22 +1,18 @@
-"""Loading a tree of Turtle files. Large files are cut into pieces and decoded in parallel.
-
-A piece ends with a statement. One that is too long for that, such as a hub's, is also cut after a
-line that ends in ``,`` or ``;`` outside all brackets, and the next piece is told how it began.
-"""
+"""Loading a tree of Turtle files. Large files are cut into pieces and decoded in parallel."""
 
 from __future__ import annotations
 
 import hashlib
-import json
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.functions.terms import BLANK_PREFIX, TRIPLE, TRIPLE_SCHEMA
@@ -25,24 +21,20 @@ from triplemill.scratch import materialize
 from triplemill.session import ship_with_tasks
 from triplemill.sizing import broadcast_if_small
 from triplemill.sources.files import FileSet
-from triplemill.sources.pieces import RecordSyntax, read_pieces
+from triplemill.sources.pieces import read_pieces
 from triplemill.sources.rdf_syntax import ENCODED_LABEL_MARK
-from triplemill.sources.turtle_decoder import (
-    Decoder,
-    directives_of,
-    merge_directives,
-    open_statement,
-)
+from triplemill.sources.turtle_cuts import TURTLE_SYNTAX, resume
+from triplemill.sources.turtle_decoder import Decoder, tokenize
 
 ship_with_tasks(__name__)
 
 _ROWS_PER_BATCH = 10_000
 _DECODED_SCHEMA = f"source_file string, offset bigint, error string, ordinal int, {TRIPLE_SCHEMA}"
 _ENCODED_LABEL = re.compile(rf"{ENCODED_LABEL_MARK}((?:[0-9A-F]{{2}})*)")
-# Labels the bracketed subject of a cut statement, by its place in the file.
-_PLACE_MARK = "node-in-brackets--"
-# Stands for the terms on the other side of a cut. Its triples are dropped.
-_FILLER = "<cut:>"
+
+
+class _EndOfPiece(Exception):
+    """The decoder asked for a token that belongs to the next piece."""
 
 
 @dataclass(frozen=True)
@@ -97,7 +89,7 @@ def _first_errors(decoded: DataFrame) -> DataFrame:
 
 
 def _decode(files: FileSet, shared_labels: bool, keep_triples: bool) -> DataFrame:
-    pieces = read_pieces(files, _SYNTAX).withColumn("text", F.col("text").cast("binary"))
+    pieces = read_pieces(files, TURTLE_SYNTAX).withColumn("text", F.col("text").cast("binary"))
     decode = partial(_decode_pieces, shared_labels=shared_labels, keep_triples=keep_triples)
     return pieces.mapInArrow(decode, _DECODED_SCHEMA)
 
@@ -117,18 +109,37 @@ def _decode_pieces(
 
 
 def _triples_in_batches(piece: dict[str, Any], shared_labels: bool) -> Iterator[list[tuple]]:
-    directives, _, opening = piece["preamble"].partition("\n")
-    text, ending = piece["text"].decode(), ""
-    if piece["pauses"]:
-        ending = f"{_FILLER * (1 + (open_statement(text, str)[-1] == ';'))} ."
-    name_node = _node_namer(piece["file_name"], piece["offset"] - len(opening), shared_labels)
-    decoder = Decoder(name_node).read(directives)
-    first = int(bool(opening))
-    for _ in decoder.step_through(opening + text + ending, piece["first_line"]):
-        if len(decoder.triples) > _ROWS_PER_BATCH:
-            yield decoder.triples[first:-1]
-            first, decoder.triples = 0, decoder.triples[-1:]
-    yield decoder.triples[first : -1 if ending else None]
+    directives, reopening = resume(piece["preamble"])
+    opening, places = "", {}
+    for word, place in reopening:
+        places[len(opening)] = place
+        opening += f"{word} "
+
+    def place_in_file(place: int) -> int:
+        return places.get(place, piece["offset"] + place - len(opening))
+
+    decoder = Decoder(_node_namer(piece["file_name"], place_in_file, shared_labels))
+    tokens, is_own = tokenize(opening + piece["text"].decode()), False
+
+    def own_tokens() -> Iterator[re.Match]:
+        nonlocal is_own
+        yield from islice(tokens, len(reopening))
+        decoder.triples, is_own = [], True
+        if not piece["pauses"]:
+            yield from tokens
+        for token in tokens:
+            if token.lastgroup == "end":
+                break
+            yield token
+        raise _EndOfPiece
+
+    first_line = piece["first_line"] - opening.count("\n")
+    with suppress(_EndOfPiece):
+        for _ in decoder.read(directives).step_through(own_tokens(), first_line):
+            if len(decoder.triples) > _ROWS_PER_BATCH and is_own:
+                yield decoder.triples
+                decoder.triples = []
+    yield decoder.triples
 
 
 def _rows(
@@ -146,14 +157,14 @@ def _rows(
     return pa.record_batch(columns)
 
 
-def _node_namer(file_name: str, offset: int, shared_labels: bool) -> Callable[[str | int], str]:
+def _node_namer(
+    file_name: str, place_in_file: Callable[[int], int], shared_labels: bool
+) -> Callable[[str | int], str]:
     scope = f"{BLANK_PREFIX}f{hashlib.sha256(file_name.encode()).hexdigest()[:20]}"
 
     def name_node(label: str | int) -> str:
         if isinstance(label, int):
-            return f"{scope}-{offset + label}"
-        if label.startswith(_PLACE_MARK):
-            return f"{scope}-{label.removeprefix(_PLACE_MARK)}"
+            return f"{scope}-{place_in_file(label)}"
         if not shared_labels:
             return f"{scope}_{label}"
         if encoded := _ENCODED_LABEL.fullmatch(label):
@@ -161,63 +172,3 @@ def _node_namer(file_name: str, offset: int, shared_labels: bool) -> Callable[[s
         return BLANK_PREFIX + label
 
     return name_node
-
-
-def _declarations() -> Column:
-    """A piece's directives and unfinished statement. Pieces that have neither skip Python."""
-
-    def summarise(text: str, offset: int, pauses: bool) -> str:
-        def label_at(place: int) -> str:
-            return f"{BLANK_PREFIX}{_PLACE_MARK}{offset + place}"
-
-        return json.dumps([directives_of(text), open_statement(text, label_at) if pauses else []])
-
-    def extract(texts: pa.Array, offsets: pa.Array, pauses: pa.Array) -> pa.Array:
-        columns = (column.to_pylist() for column in (texts, offsets, pauses))
-        return pa.array(list(map(summarise, *columns)), pa.string())
-
-    matters = F.col("pauses") | F.col("text").rlike(r"@(?:prefix|base)|(?i:prefix|base)[\s<#]")
-    text = F.when(matters, F.make_valid_utf8("text")).otherwise("")
-    return F.arrow_udf(extract, "string")(text, "offset", "pauses")
-
-
-def _next_preamble(preamble: str, summary: str) -> str:
-    """A line of the directives in force, and a line that opens the unfinished statement again."""
-    earlier, _, opening = preamble.partition("\n")
-    later, tokens = json.loads(summary)
-    directives = merge_directives(earlier, later)
-    if len(tokens) < 2:
-        return directives
-    tokens = [*opening.split(" ")[:-1], *tokens]
-    predicates = [after for before, after in pairwise(tokens) if before == ";" != after]
-    return f"{directives}\n{tokens[0]} {[tokens[1], *predicates][-1]} {_FILLER} {tokens[-1]} "
-
-
-def _outline(text: Column) -> Column:
-    bare = F.regexp_replace(text, _OPAQUE_TOKEN, "$1")
-    opened, closed = (F.regexp_count(bare, F.lit(marks)) for marks in (r"[\[(]", r"[\])]"))
-    may_pause = F.right(F.btrim(bare, F.lit(" \t\r\n")), F.lit(1)).isin(",", ";")
-    return F.struct((opened - closed).alias("nesting"), may_pause.alias("may_pause"))
-
-
-# For cutting, tokens only need to be stepped over; the decoder judges whether they are valid.
-_SKIPPED_TOKENS = (
-    r"""[^"'<#.\\]++""",
-    *(rf"{q * 3}(?:[^{q}\\]++|\\(?s:.)|{q}(?!{q * 2}))*+{q * 3}" for q in "\"'"),
-    *(rf"(?!{q * 3}){q}(?:[^{q}\\\r\n]++|\\.)*+{q}?" for q in "\"'"),
-    r"<[^>\s]*+",
-    r"#[^\r\n]*+",
-    r"\\(?s:.)",
-    r"\.(?![ \t\r\n])",
-)
-# A comment, or the first character and the rest of a token in which punctuation means nothing.
-_OPAQUE_TOKEN = rf"""#[^\r\n]*+|(?=(["'<\\]))(?:{"|".join(_SKIPPED_TOKENS)}|(?s:.*))"""
-_SYNTAX = RecordSyntax(
-    quotes=('"""', "'''"),
-    closing="\"\"\"|'''",
-    token="|".join(_SKIPPED_TOKENS),
-    end=r"\.",
-    declared=_declarations,
-    accumulate=_next_preamble,
-    outline=_outline,
-)
