@@ -44,11 +44,11 @@ def ingest_ntriples(dump: Dump, output: str) -> Outcome:
     return Outcome(graph, run)
 
 
-def export_ntriples(triples: DataFrame, output: str) -> Outcome:
+def export_ntriples(triples: DataFrame, output: str, compress: bool = False) -> Outcome:
     """Write the distinct triples as canonical N-Triples under ``ntriples``; return the lines."""
     spark = triples.sparkSession
     with new_run(spark, output, "export_ntriples") as run:
-        write_ntriples(merge(triples), run.path("ntriples"))
+        write_ntriples(merge(triples), run.path("ntriples"), compress)
     return Outcome(spark.read.text(run.path("ntriples")).toDF("line"), run)
 
 

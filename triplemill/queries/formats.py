@@ -38,6 +38,13 @@ def ntriples_io(spark: SparkSession, data_dir: str, output: str | None = None) -
     return valid_statements(parse_lines(lines, shared_labels=True))
 
 
+def ntriples_bzip2_io(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The register's graph written as a bzip2 dump, and parsed back from its split blocks."""
+    graph, folder = Tables(spark, data_dir)[DATA], or_scratch(spark, output)
+    dump = dumps.export_ntriples(graph, folder, compress=True).run.path("ntriples")
+    return valid_statements(parse_lines(FileSet(spark, dump).lines(), shared_labels=True))
+
+
 def turtle_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The class model written as Turtle without a global sort, and read back."""
     tables = Tables(spark, data_dir)

@@ -18,6 +18,8 @@ FROM ({graph_of("data")})
 
 NTRIPLES_IO = graph_of("model")
 
+NTRIPLES_BZIP2_IO = graph_of("data")
+
 TURTLE_EXPORT = graph_of("model")
 
 TURTLE_EXPORT_SORTED = sql(f"""

@@ -1,7 +1,10 @@
-"""N-Triples 1.1, read and written line by line with built-in expressions only."""
+"""N-Triples 1.1, parsed and formatted line by line with built-in expressions only."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,9 +102,16 @@ def format_lines(graph: DataFrame) -> DataFrame:
     return graph.select(F.concat_ws(" ", *terms).alias("line"))
 
 
-def write_ntriples(graph: DataFrame, path: str) -> None:
-    """Write a new folder of ``.nt`` files that share their blank-node labels."""
-    write_parts(format_lines(graph), path, ".nt")
+def write_ntriples(graph: DataFrame, path: str, compress: bool = False) -> None:
+    """Write a new folder of ``.nt`` files that share their blank-node labels.
+
+    Compressed files are ``.nt.bz2``, the one common format that readers can still split.
+    """
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+        return (("", batch["line"]) for batch in batches)
+
+    write_parts(format_lines(graph), path, ".nt.bz2" if compress else ".nt", lines)
 
 
 def _unescape(text: Column) -> Column:

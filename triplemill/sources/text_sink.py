@@ -1,50 +1,98 @@
-"""Text output under predictable file names, so that two runs can be compared file by file."""
+"""Folders of text parts that tasks write in place, and that a manifest commits.
 
-from __future__ import annotations
+Spark's own writer renames every part, and on an object store a rename is a copy. Here a task writes
+straight to ``part-0000007.ttl``, so that two runs can be compared file by file. Any further attempt
+at that partition writes beside it, under a name of its own that sorts to the same place. Spark
+reports one finished attempt per partition, and the manifest lists those files with their sizes.
+Folders are read through it, so what a failed attempt left, or still writes, is never seen.
+"""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import bz2
+import json
+import posixpath
+import zlib
+from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, BinaryIO
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from triplemill.filesystem import FileSystem
-
-_RENAMING_THREADS = 8
-
-
-def write_parts(text: DataFrame, path: str, suffix: str) -> None:
-    """Write a one-column frame to a new folder, as ``part-0000000<suffix>`` and so on in order."""
-    _writer(text).text(path)
-    _number_parts(FileSystem(text.sparkSession, path), path, suffix)
-
-
-def write_parts_by(text: DataFrame, by: str, path: str, suffix: str) -> None:
-    """Like ``write_parts``, with a subfolder for each value of a column of plain names."""
-    _writer(text).partitionBy(by).text(path)
-    files = FileSystem(text.sparkSession, path)
-    for folder in files.children(path):
-        if folder.startswith(f"{by}="):
-            _number_parts(files, f"{path}/{folder}", suffix)
-            files.move(f"{path}/{folder}", f"{path}/{folder.removeprefix(f'{by}=')}")
-
-
-def _writer(text: DataFrame) -> DataFrameWriter:
-    """A partition's text is one document, which no session setting may cut in two."""
-    return text.write.option("maxRecordsPerFile", 0)
-
-
-def _number_parts(files: FileSystem, folder: str, suffix: str) -> None:
-    parts = [f"{folder}/{part}" for part in _parts(files, folder)]
-    numbered = [f"{folder}/part-{number:07d}{suffix}" for number in range(len(parts))]
-    _concurrently(files.move, parts, numbered)
-
-
-def _concurrently(action: Callable[..., None], *arguments: Iterable[str]) -> None:
-    """Object stores take long over each rename, but serve many at once."""
-    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
-        list(pool.map(action, *arguments))
-
-
-def _parts(files: FileSystem, folder: str) -> list[str]:
-    parts = [name for name in files.children(folder) if name.startswith("part-")]
-    return sorted(parts, key=lambda name: (int(name.split("-")[1]), len(name), name))
+from triplemill.session import ship_with_tasks
+from triplemill.sources.task_files import PART_NAME, PARTS_MANIFEST, open_file_system
+
+ship_with_tasks(__name__)
+
+Renderer = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, pa.Array]]]
+"""Turns a partition into runs of lines, each with its subfolder. Those of one folder adjoin."""
+
+_WRITTEN = "folder string, name string, size_bytes bigint, text_crc32 bigint"
+
+
+def write_parts(
+    rows: DataFrame, path: str, suffix: str, render: Renderer, folders: Collection[str] = ("",)
+) -> None:
+    """Write each partition's lines as one part per folder; a suffix ``.bz2`` compresses it.
+
+    ``folders`` are the subfolders that get a part even if no row is theirs, where ``''`` is the
+    path itself. They must not exist yet, and if none are named, neither must the path.
+    """
+    files = FileSystem(rows.sparkSession, path)
+    root = files.qualified(path)
+    for folder in folders or [""]:
+        if files.exists(posixpath.join(root, folder)):
+            raise FileExistsError(posixpath.join(root, folder))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder, runs in groupby(render(batches), itemgetter(0)):
+            part = _write_part(posixpath.join(root, folder), suffix, map(itemgetter(1), runs))
+            yield pa.RecordBatch.from_pylist([{"folder": folder} | part])
+
+    manifests: dict[str, dict[str, Any]] = {folder: {} for folder in folders}
+    for folder, name, size, checksum in rows.mapInArrow(write, _WRITTEN).collect():
+        manifests.setdefault(folder, {})[name] = {"size_bytes": size, "text_crc32": checksum}
+    for folder, parts in manifests.items():
+        _commit(files, posixpath.join(root, folder), parts, suffix)
+
+
+def _write_part(folder: str, suffix: str, runs: Iterable[pa.Array]) -> dict[str, Any]:
+    task, (system, path) = TaskContext.get(), open_file_system(folder)
+    name, checksum = f"part-{task.partitionId():07d}{suffix}", 0
+    system.create_dir(path)
+    # A stage that is run again counts its attempts from 0, so the name itself has to be claimed.
+    is_taken = system.get_file_info(posixpath.join(path, name)).type != fs.FileType.NotFound
+    if task.attemptNumber() or is_taken:
+        name = f"part-{task.partitionId():07d}-{task.taskAttemptId()}{suffix}"
+    path = posixpath.join(path, name)
+    system.open_output_stream(path, compression=None).close()
+
+    with system.open_output_stream(path, compression=None) as file:
+        with _compressing(file, name) as stream:
+            for lines in runs:
+                ended = pc.binary_join_element_wise(lines, "", "\n")
+                (text,) = pc.binary_join(pa.ListArray.from_arrays([0, len(ended)], ended), "")
+                stream.write(text.as_buffer())
+                checksum = zlib.crc32(text.as_buffer(), checksum)
+    return {"name": name, "size_bytes": system.get_file_info(path).size, "text_crc32": checksum}
+
+
+def _compressing(file: pa.NativeFile, name: str) -> BinaryIO:
+    return bz2.open(file, "wb") if name.endswith(".bz2") else file
+
+
+def _commit(files: FileSystem, folder: str, parts: dict[str, Any], suffix: str) -> None:
+    if not parts:
+        parts = {f"part-{0:07d}{suffix.removesuffix('.bz2')}": {"size_bytes": 0, "text_crc32": 0}}
+        files.create_text(posixpath.join(folder, *parts), "")
+    files.create_text(posixpath.join(folder, PARTS_MANIFEST), json.dumps(parts, indent=1))
+    # The folder is new, so any other part is from one of this write's own lost attempts.
+    for name in files.children(folder):
+        if PART_NAME.fullmatch(name) and name not in parts:
+            files.remove_file(posixpath.join(folder, name))

@@ -9,9 +9,9 @@ or read them with ``shared_labels``, to get the graph back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -26,7 +26,7 @@ from triplemill.operators.graph import union_all
 from triplemill.scratch import materialize
 from triplemill.session import ship_with_tasks
 from triplemill.sources.task_files import write_file
-from triplemill.sources.text_sink import write_parts, write_parts_by
+from triplemill.sources.text_sink import write_parts
 from triplemill.sources.turtle_nesting import LINE, LINE_ORDER, nested_lines, print_lines
 from triplemill.sources.turtle_terms import TurtleTerms
 from triplemill.vocabulary import RDF
@@ -47,20 +47,23 @@ def write_turtle(
     """
     ranges = _ORDER if n_files is None else (n_files, *_ORDER)
     in_order = _sortable(graph, F.lit("")).repartitionByRange(*ranges)
-    write_parts(_to_text(in_order, TurtleTerms(prefixes)).select("text"), path, ".ttl")
+    _write(in_order, path, prefixes)
 
 
 def write_turtle_unordered(graph: DataFrame, path: str, prefixes: Mapping[str, str]) -> None:
     """Write each partition as it is, without a shuffle. Grouping holds within a file only."""
-    text = _to_text(_sortable(graph, F.lit("")), TurtleTerms(prefixes))
-    write_parts(text.select("text"), path, ".ttl")
+    _write(_sortable(graph, F.lit("")), path, prefixes)
 
 
-def write_turtle_by(graphs: DataFrame, by: str, path: str, prefixes: Mapping[str, str]) -> None:
-    """Write several graphs with one sort, each like ``write_turtle`` to a folder of its name."""
+def write_turtle_by(
+    graphs: DataFrame, by: str, path: str, prefixes: Mapping[str, str], names: Collection[str] = ()
+) -> None:
+    """Write several graphs with one sort, each like ``write_turtle`` to a folder of its name.
+
+    If all ``names`` are given, empty graphs are written too, and ``path`` may hold other things.
+    """
     in_order = _sortable(graphs, F.col(by)).repartitionByRange("document", *_ORDER)
-    text = _to_text(in_order, TurtleTerms(prefixes))
-    write_parts_by(_by_document(text), "document", path, ".ttl")
+    _write(in_order, path, prefixes, names)
 
 
 def write_canonical_files(
@@ -93,20 +96,15 @@ def _sortable(graph: DataFrame, document: Column) -> DataFrame:
     return graph.select(document.alias("document"), is_not_type, *TRIPLE)
 
 
-def _by_document(text: DataFrame) -> DataFrame:
-    """A partitioned write sorts by its key, and keeps the order of rows only if asked to."""
-    return text.sortWithinPartitions("document", "sequence").drop("sequence")
-
-
-def _to_text(triples: DataFrame, terms: TurtleTerms) -> DataFrame:
-    """``document, sequence, text``: blocks of lines, in the order of writing."""
+def _write(
+    triples: DataFrame, path: str, prefixes: Mapping[str, str], documents: Collection[str] = ("",)
+) -> None:
+    terms = TurtleTerms(prefixes)
     spelt = terms.spell(triples.sortWithinPartitions("document", *_ORDER)).select(*_SPELT)
-    lay_out = partial(_lay_out, header=terms.header)
-    blocks = spelt.mapInArrow(lay_out, "document string, text string")
-    return blocks.select("document", F.monotonically_increasing_id().alias("sequence"), "text")
+    write_parts(spelt, path, ".ttl", partial(_lay_out, header=terms.header), documents)
 
 
-def _lay_out(batches: Iterator[pa.RecordBatch], header: str) -> Iterator[pa.RecordBatch]:
+def _lay_out(batches: Iterator[pa.RecordBatch], header: str) -> Iterator[tuple[str, pa.Array]]:
     """Slide over the sorted rows with one row of context on either side."""
     edge = pa.record_batch({name: pa.nulls(1, pa.string()) for name in _SPELT})
     context = edge
@@ -116,8 +114,9 @@ def _lay_out(batches: Iterator[pa.RecordBatch], header: str) -> Iterator[pa.Reco
         if rows.num_rows:
             texts = _punctuate(window[:-2], rows, window[2:], header)
             runs = pc.run_end_encode(rows["document"])
-            blocks = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
-            yield pa.record_batch({"document": runs.values, "text": pc.binary_join(blocks, "\n")})
+            bounds = pairwise([0, *runs.run_ends.to_pylist()])
+            for document, (start, stop) in zip(runs.values.to_pylist(), bounds, strict=True):
+                yield document, texts[start:stop]
 
 
 def _punctuate(
