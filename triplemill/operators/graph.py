@@ -6,6 +6,7 @@ always grouped by all six columns, so no subject or predicate, however common, m
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -46,6 +47,24 @@ def merge_with_provenance(*tables: DataFrame) -> DataFrame:
     )
 
 
+def merge_each(rows: DataFrame, selections: Sequence[Column]) -> list[tuple[DataFrame, int]]:
+    """The graph and size of each of a few selections of rows, which may overlap.
+
+    All are de-duplicated by one shuffle, into one stored table in which a triple has a bit for each
+    selection that it belongs to.
+    """
+    bits = [1 << number for number in range(len(selections))]
+    mask = sum(F.when(test, bit).otherwise(0) for test, bit in zip(selections, bits, strict=True))
+    marked = rows.select(*TRIPLE, mask.cast("long").alias("mask")).where("mask > 0")
+    merged = marked.groupBy(*TRIPLE).agg(F.bit_or("mask").alias("mask"))
+    table = materialize(merged.sortWithinPartitions("mask", F.hash("p")))
+    sizes = dict(table.groupBy("mask").count().collect())
+    # Naming the masks, unlike testing a bit, lets a small graph's scan skip the others' pages.
+    masks = [[mask for mask in sizes if mask & bit] for bit in bits]
+    graphs = (statements(table.where(F.col("mask").isin(own))) for own in masks)
+    return [(graph, sum(map(sizes.get, own))) for graph, own in zip(graphs, masks, strict=True)]
+
+
 def cluster_by_predicate(graph: DataFrame) -> DataFrame:
     """Put each predicate's rows together within a partition, so that stored pages can be skipped.
 

@@ -52,6 +52,10 @@ class Reasoned:
     n_triples: int
     steps: list[Step]
 
+    @property
+    def ok(self) -> bool:
+        return all(step.ok for step in self.steps)
+
     def report(self) -> DataFrame:
         schema = (
             "step int, rule string, added bigint, removed bigint, n_triples bigint,"
@@ -78,10 +82,15 @@ def apply_rules(
     A rule that is unknown or fails is recorded and leaves the graph as it was. The graph is stored
     once; each step stores only its changes, which also makes its failure surface in that step.
     """
-    known = standard_rules(vocabulary)
     graph = materialize(cluster_by_predicate(merge(triples)))
-    size = graph.count()
-    steps = []
+    return reason_over_stored(graph, graph.count(), rules, vocabulary)
+
+
+def reason_over_stored(
+    graph: DataFrame, size: int, rules: Iterable[str | Rule], vocabulary: Vocabulary = REGISTER
+) -> Reasoned:
+    """``apply_rules`` for a graph that is already duplicate-free, stored and counted."""
+    known, steps = standard_rules(vocabulary), []
     for number, rule in enumerate(rules, start=1):
         name = rule if isinstance(rule, str) else getattr(rule, "__name__", repr(rule))
         try:

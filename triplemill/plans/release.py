@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from triplemill.functions.terms import BLANK_PREFIX, BNODE, is_blank
 from triplemill.functions.text import full_match
-from triplemill.operators.rules import FULL_GRAPH_RULES, ONTOLOGY_VIEW_RULES, apply_rules
+from triplemill.operators.graph import merge_each, union_all
+from triplemill.operators.rules import (
+    FULL_GRAPH_RULES,
+    ONTOLOGY_VIEW_RULES,
+    Reasoned,
+    apply_rules,
+    reason_over_stored,
+)
 from triplemill.plans.quality import validate_graph
-from triplemill.plans.reasoning import build_graph
 from triplemill.plans.runs import JobFailed, Outcome, new_run, quarantine
 from triplemill.plans.turtle import TURTLE_FILES
 from triplemill.scratch import scratch_scope
 from triplemill.sizing import small_frame
 from triplemill.sources.files import FileSet
 from triplemill.sources.turtle_reader import read_turtle
+from triplemill.sources.turtle_writer import write_turtle_by
 from triplemill.sources.versions import Version
 from triplemill.validation.shapes import Shapes
 from triplemill.validation.validator import Validator
@@ -40,7 +47,8 @@ def build_release(
 
     The result has a row per stage with its ``status`` and ``n``: invalid files, triples or
     validation results. The first failed stage ends the build and makes the verdict negative. Every
-    file is decoded once, and each stage writes to the subfolder of its name.
+    file is decoded once, the three builds share one de-duplication and one sort, and each stage
+    writes to the subfolder of its name.
     """
     with new_run(spark, output, "build_release") as run:
         ends = dict.fromkeys(STAGES, ("skipped", None))
@@ -108,12 +116,16 @@ def _run_stages(
     n_invalid = quarantine(run, "invalid_files", load.errors)
     yield "syntax", n_invalid == 0, n_invalid
 
-    graphs = {}
-    for stage, (folders, rules) in BUILDS.items():
-        sources = load.statements.where(_lies_in(folders))
-        built = build_graph(sources, rules, run.path(stage), vocabulary)
-        graphs[stage] = built.result
-        yield stage, built.ok, built.figures["n_triples"]
-
-    validation = validate_graph(graphs["graph"], graphs["shapes"], run.path("validate"))
+    sources = merge_each(load.statements, [_lies_in(folders) for folders, _ in BUILDS.values()])
+    built: dict[str, Reasoned] = {}
+    for (stage, (_, rules)), (graph, size) in zip(BUILDS.items(), sources, strict=True):
+        built[stage] = reason_over_stored(graph, size, rules, vocabulary)
+        if not built[stage].ok:
+            break
+    named = (reasoned.graph.withColumn("stage", F.lit(stage)) for stage, reasoned in built.items())
+    write_turtle_by(union_all(*named), "stage", run.folder, vocabulary.prefixes, list(built))
+    run.notes["steps"] = {stage: [s._asdict() for s in built[stage].steps] for stage in built}
+    yield from ((stage, reasoned.ok, reasoned.n_triples) for stage, reasoned in built.items())
+
+    validation = validate_graph(built["graph"].graph, built["shapes"].graph, run.path("validate"))
     yield "validate", validation.ok, validation.figures["n_results"]
