@@ -8,7 +8,7 @@ Along chains, each pass also looks twice as far as the last, so a long list take
 Refinement alone sees no difference between one ring of six identical nodes and two rings of three,
 so nodes that stay tied are also coloured by the whole structure that they form. That is exact for
 trees and plain rings. Look-alike nodes with further cross links may still differ in their wiring,
-and a comparison says so.
+and a comparison says so; ``isomorphism`` settles those.
 """
 
 from __future__ import annotations
@@ -38,10 +38,10 @@ def canonical_labels(graphs: DataFrame, by: str) -> DataFrame:
     Nodes that nothing distinguishes stay separate, numbered in the order of their old labels.
     """
     graphs = graphs.select(F.col(by).alias("scope"), *TRIPLE)
-    blank = materialize(graphs.where(_touches_blank()))
+    blank = materialize(graphs.where(touches_blank()))
     colours, _ = _colour(blank, compared_within=["scope"])
     renamed = _recolour(blank, materialize(_number_twins(colours))).select(*graphs.columns)
-    return graphs.where(~_touches_blank()).union(renamed).withColumnRenamed("scope", by)
+    return graphs.where(~touches_blank()).union(renamed).withColumnRenamed("scope", by)
 
 
 def canonical_diff(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -54,11 +54,11 @@ def canonical_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """
     editions = merge(before).withColumn("scope", F.lit(-1))
     editions = materialize(editions.union(merge(after).withColumn("scope", F.lit(1))))
-    blank = editions.where(_touches_blank())
+    blank = editions.where(touches_blank())
     colours, tangles = _colour(blank, compared_within=[])
     recoloured = _recolour(blank, _pair_edited(blank, colours)).select(*editions.columns)
     doubts = tangles.select(*TRIPLE, F.lit(1).alias("doubt"))
-    comparable = union_all(editions.where(~_touches_blank()), recoloured, doubts)
+    comparable = union_all(editions.where(~touches_blank()), recoloured, doubts)
 
     gain = F.sum("scope")
     is_doubtful = (gain == 0) & (F.count("doubt") > 0)
@@ -70,16 +70,34 @@ def canonical_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def mask_blank_nodes(graph: DataFrame, label: Column) -> DataFrame:
     """Show every blank node under one label; ``n`` counts the triples that then look equal."""
-    masked = graph.withColumns(
+    return show_blank_nodes(graph, label).groupBy(*TRIPLE).agg(F.count("*").alias("n"))
+
+
+def show_blank_nodes(triples: DataFrame, label: Column) -> DataFrame:
+    """The same rows, with one label for every blank node."""
+    return triples.withColumns(
         {
             "s": F.when(is_blank("s"), label).otherwise(F.col("s")),
             "o": F.when(kind_is(BNODE), label).otherwise(F.col("o")),
         }
     )
-    return masked.groupBy(*TRIPLE).agg(F.count("*").alias("n"))
 
 
-def _touches_blank() -> Column:
+def coloured_triples(graphs: DataFrame) -> DataFrame:
+    """Stored triples with colours in place of blank nodes, comparable between values of ``scope``.
+
+    A node that shares its colour within its scope keeps its label in ``tied_subject`` or
+    ``tied_object``.
+    """
+    colours, _ = _colour(graphs, compared_within=[])
+    ties = colours.groupBy("scope", "colour").count().where("count > 1").drop("count")
+    tied, triples = materialize(exists(colours, ties)), _recolour(graphs, colours)
+    for end in ("subject", "object"):
+        triples = attach(triples, tied.selectExpr("scope", f"node {end}", f"node tied_{end}"))
+    return triples.withColumn("tied_object", F.when(kind_is(BNODE), F.col("tied_object")))
+
+
+def touches_blank() -> Column:
     return is_blank("s") | kind_is(BNODE)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.functions.terms import TRIPLE
-from triplemill.operators.canonical import UNCERTAIN, canonical_diff
-from triplemill.operators.graph import count_changes, merge
+from triplemill.operators.canonical import canonical_diff
+from triplemill.operators.graph import ADDED, REMOVED, merge
+from triplemill.operators.isomorphism import piece_diff
 from triplemill.plans.runs import JobFailed, Outcome, new_run, quarantine
 from triplemill.scratch import materialize, scratch_scope
 from triplemill.sources.files import FileSet
@@ -94,21 +95,27 @@ def format_folder(
 
 
 @scratch_scope()
-def compare_editions(before: TurtleLoad, after: TurtleLoad, output: str) -> Outcome:
+def compare_editions(
+    before: TurtleLoad, after: TurtleLoad, output: str, with_edits: bool = False
+) -> Outcome:
     """List the real ``changes`` between two Turtle editions, whatever their blank nodes are called.
 
+    A structure of blank nodes changes as a whole, and there is no change exactly if the editions
+    are isomorphic. ``with_edits`` also narrows the changes down to single triples, as ``edits``.
+
     The triples of an invalid file would all look added or removed. Such files are listed in
-    ``invalid_files`` and make the verdict negative. Links among look-alike blank nodes that could
-    not be proved unchanged are listed in ``uncertain_links``.
+    ``invalid_files`` and make the verdict negative.
     """
     errors = before.errors.withColumn("edition", F.lit("before"))
     errors = errors.union(after.errors.withColumn("edition", F.lit("after")))
     with new_run(errors.sparkSession, output, "compare_editions") as run:
         n_invalid = quarantine(run, "invalid_files", errors)
-        compared = materialize(canonical_diff(before.statements, after.statements))
-        quarantine(run, "uncertain_links", compared.where(F.col("change") == UNCERTAIN))
-        changes = run.write_table("changes", compared.where(F.col("change") != UNCERTAIN))
-        run.notes.update(count_changes(changes), ok=n_invalid == 0)
+        changes = run.write_table("changes", piece_diff(before.statements, after.statements))
+        if with_edits:
+            edits = run.write_table("edits", canonical_diff(before.statements, after.statements))
+            run.notes["n_edits"] = edits.count()
+        totals = dict(changes.groupBy("change").sum("n").collect())
+        run.notes.update({ADDED: 0, REMOVED: 0} | totals, ok=n_invalid == 0)
     return Outcome(changes, run)
 
 
