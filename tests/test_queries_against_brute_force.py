@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.brute_force import dumps, rdf, registry
+from tests.brute_force import conforming, dumps, rdf, registry
 from tests.brute_force import reports as plain
 from tests.brute_force.shacl import Checker
 from tests.building import full, read_graph, read_table
@@ -252,3 +252,8 @@ def test_held_out_products_are_predicted_far_better_than_by_guessing(spark, medi
     assert all(predicted and 0 < confidence <= 1 for *_, predicted, confidence in suggestions)
     figures = Versions(spark, output).latest().notes
     assert (figures["accuracy"], figures["baseline"]) == pytest.approx((accuracy, baseline))
+
+
+def test_publish_conforming(spark, small_tables):
+    graphs = (read_graph(small_tables, name) for name in ("data", "ontology", "shape"))
+    assert_rows(validation.publish_conforming(spark, small_tables), conforming.sift(*graphs))

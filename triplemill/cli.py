@@ -18,7 +18,12 @@ from triplemill.configuration import read_mapping
 from triplemill.operators.catalog import CatalogSettings
 from triplemill.operators.cleaning import MISSING_TOKENS, CleaningRules
 from triplemill.plans import catalog, dumps, exports, quality, reasoning, release, turtle
-from triplemill.plans.publication import Publication, publish_exports, publish_graph
+from triplemill.plans.publication import (
+    Publication,
+    publish_conforming,
+    publish_exports,
+    publish_graph,
+)
 from triplemill.plans.registry import convert_register, flatten_register
 from triplemill.plans.runs import JobFailed, Outcome, new_run
 from triplemill.queries import all_queries
@@ -62,6 +67,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--missing": {"nargs": "*", "default": MISSING_TOKENS, "help": "spellings of a missing value"},
     "--no-recursive": {"action": "store_true", "help": "leave subfolders out"},
     "--strict": {"action": "store_true", "help": "fail if any file is invalid"},
+    "--edits": {"action": "store_true", "help": "also narrow the changes down to single triples"},
+    "--model": {"nargs": "+", "required": True, "help": "Turtle of the class model"},
+    "--bzip2": {"action": "store_true", "help": "compress the dump; it stays splittable"},
     "--shared-labels": {
         "action": "store_true",
         "help": "the inputs are the parts of one export and share their blank-node labels",
@@ -160,6 +168,13 @@ def _load_ntriples(spark: SparkSession, args: Arguments) -> Outcome:
     return dumps.ingest_ntriples(FileSet(spark, args.folder), args.output)
 
 
+@_command("dump", "inputs", "--shared-labels", "--bzip2")
+def _dump(spark: SparkSession, args: Arguments) -> Outcome:
+    """Write Turtle files as one N-Triples dump."""
+    graph = _graph(spark, args.inputs, args.shared_labels)
+    return dumps.export_ntriples(graph, args.output, args.bzip2)
+
+
 @_command("extract", "folder", "--families", "--split-combined", "--prefixes")
 def _extract(spark: SparkSession, args: Arguments) -> Outcome:
     """Extract hazard codes from the N-Triples dump of a knowledge base."""
@@ -185,6 +200,13 @@ def _reason(spark: SparkSession, args: Arguments) -> Outcome:
     return reasoning.reason_over_files(spark, args.inputs, args.output, rules, vocabulary)
 
 
+@_command("extract-module", "inputs", "--model", "--ontology", "--prefixes")
+def _extract_module(spark: SparkSession, args: Arguments) -> Outcome:
+    """Cut a class model down to the part that some data needs."""
+    graphs = (_graph(spark, paths) for paths in (args.model, args.inputs, args.ontology))
+    return reasoning.extract_module(*graphs, args.output, _vocabulary(spark, args))
+
+
 @_command("validate", "inputs", "--shapes", "--shared-labels")
 def _validate(spark: SparkSession, args: Arguments) -> Outcome:
     """Validate a graph against SHACL shapes."""
@@ -215,14 +237,14 @@ def _format(spark: SparkSession, args: Arguments) -> Outcome:
     return turtle.format_folder(spark, args.folder, args.output, _vocabulary(spark, args))
 
 
-@_command("diff", "before", "after", "--shared-labels")
+@_command("diff", "before", "after", "--shared-labels", "--edits")
 def _diff(spark: SparkSession, args: Arguments) -> Outcome:
     """List the real changes between two Turtle editions."""
     before, after = (
         read_turtle(FileSet(spark, path, turtle.TURTLE_FILES), args.shared_labels)
         for path in (args.before, args.after)
     )
-    return turtle.compare_editions(before, after, args.output)
+    return turtle.compare_editions(before, after, args.output, args.edits)
 
 
 @_command("release", "folder", "--prefixes")
@@ -245,6 +267,16 @@ def _replace(spark: SparkSession, args: Arguments) -> Outcome:
     return publish_graph(graph, GraphStore(spark, args.store), args.graph, args.output)
 
 
+@_command(
+    "publish-conforming", "inputs", "--ontology", "--shapes", "--store", "--graph", "--prefixes"
+)
+def _publish_conforming(spark: SparkSession, args: Arguments) -> Outcome:
+    """Publish what passes validation, and set the rest aside."""
+    graphs = (_graph(spark, paths) for paths in (args.inputs, args.ontology, args.shapes))
+    target = GraphStore(spark, args.store), args.graph
+    return publish_conforming(*graphs, *target, args.output, _vocabulary(spark, args))
+
+
 @_command(
     "publish",
     *("folder", "--renames", "--recodes", "--missing", "--prefixes"),

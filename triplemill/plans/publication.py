@@ -15,9 +15,11 @@ from triplemill.operators.rules import FULL_GRAPH_RULES
 from triplemill.plans.exports import audit_landing, clean_product_exports, map_products
 from triplemill.plans.quality import validate_graph
 from triplemill.plans.reasoning import build_graph
-from triplemill.plans.runs import Outcome, new_run
+from triplemill.plans.runs import Outcome, new_run, quarantine
 from triplemill.scratch import scratch_scope
 from triplemill.sources.graph_store import GraphStore
+from triplemill.validation.conforming import PUBLISHED, sift
+from triplemill.validation.shapes import Shapes
 from triplemill.vocabulary import REGISTER, Vocabulary
 
 
@@ -46,6 +48,37 @@ def publish_graph(triples: DataFrame, store: GraphStore, name: str, output: str)
     return Outcome(store.read(name), run)
 
 
+@scratch_scope()
+def publish_conforming(
+    data: DataFrame,
+    ontology: DataFrame,
+    shapes: DataFrame,
+    store: GraphStore,
+    name: str,
+    output: str,
+    vocabulary: Vocabulary = REGISTER,
+) -> Outcome:
+    """Replace a named graph by what is left of the data once its violating nodes are withheld.
+
+    The result has every triple with its ``outcome``. The ``withheld_triples`` and the rejected
+    nodes' ``violations`` are set aside, so that the data can be repaired at its source.
+    """
+    sifted = sift(data, ontology, Shapes(shapes), vocabulary)
+    with new_run(data.sparkSession, output, "publish_conforming") as run:
+        triples = run.write_table("triples", sifted.triples)
+        is_published = F.col("outcome") == PUBLISHED
+        quarantine(run, "withheld_triples", triples.where(~is_published))
+        quarantine(run, "violations", sifted.violations)
+        store.replace(name, triples.where(is_published), built_in=run.folder)
+        by_round = triples.dropna(subset="round_no").groupBy("round_no").count()
+        run.notes.update(
+            graph=name,
+            n_triples=dict(triples.groupBy("outcome").count().collect()),
+            n_rejected_by_round=dict(sorted(by_round.collect())),
+        )
+    return Outcome(triples, run)
+
+
 @scratch_scope()
 def publish_exports(
     spark: SparkSession, landing: str, publication: Publication, output: str

@@ -18,6 +18,7 @@ from triplemill.operators.maintenance import (
     unsupported,
     withdraw_support,
 )
+from triplemill.operators.modules import model_module
 from triplemill.operators.rules import Rule, apply_rules
 from triplemill.plans.runs import JobFailed, Outcome, new_run
 from triplemill.plans.turtle import TURTLE_FILES, load_strictly
@@ -42,7 +43,7 @@ def build_graph(
         run.notes.update(
             n_triples=reasoned.n_triples,
             steps=[step._asdict() for step in reasoned.steps],
-            ok=all(step.ok for step in reasoned.steps),
+            ok=reasoned.ok,
         )
     return Outcome(reasoned.graph, run)
 
@@ -59,6 +60,22 @@ def reason_over_files(
     return build_graph(load.statements, rules, output, vocabulary)
 
 
+@scratch_scope()
+def extract_module(
+    model: DataFrame,
+    data: DataFrame,
+    ontology: DataFrame,
+    output: str,
+    vocabulary: Vocabulary = REGISTER,
+) -> Outcome:
+    """Write the part of a class model that the data needs, as ``triples`` and as ``turtle``."""
+    with new_run(model.sparkSession, output, "extract_module") as run:
+        module = run.write_table("triples", model_module(model, data, ontology, vocabulary))
+        write_turtle(module, run.path("turtle"), vocabulary.prefixes)
+        run.notes.update(n_model_triples=merge(model).count(), n_module_triples=module.count())
+    return Outcome(module, run)
+
+
 def close_graph(triples: DataFrame, output: str) -> Outcome:
     """Write the graph with all that its axioms imply as ``triples``, and return the new ones."""
     entailed = entailed_triples(triples)

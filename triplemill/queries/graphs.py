@@ -47,6 +47,15 @@ def graph_replace(spark: SparkSession, data_dir: str, output: str | None = None)
     return store.read_all()
 
 
+def graph_extend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The ontology published, then extended by the model and the data, and read back as one."""
+    tables, store = Tables(spark, data_dir), GraphStore(spark, or_scratch(spark, output))
+    store.replace("register", merge(tables[ONTOLOGY]), growing=True)
+    for name in (MODEL, DATA):
+        store.extend("register", merge(tables[name]))
+    return store.read("register")
+
+
 def graph_update(
     spark: SparkSession, data_dir: str, output: str | None = None, today: date = date(2026, 3, 28)
 ) -> DataFrame:

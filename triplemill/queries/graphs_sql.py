@@ -81,3 +81,5 @@ WITH mentions AS (
 SELECT node, count(*) AS approx_mentions, (SELECT count(*) FROM mentions) AS n_total
 FROM mentions GROUP BY node HAVING count(*) * 1000 >= (SELECT count(*) FROM mentions)
 """
+
+GRAPH_EXTEND = graph_of("ontology", "model", "data")

@@ -14,7 +14,8 @@ from triplemill.operators.paths import closure
 from triplemill.operators.patterns import fits, links
 from triplemill.operators.pivot import first_objects
 from triplemill.plans.catalog import export_catalog
-from triplemill.queries.tables import MODEL, ONTOLOGY, Tables, or_scratch
+from triplemill.plans.reasoning import extract_module
+from triplemill.queries.tables import DATA, MODEL, ONTOLOGY, Tables, or_scratch
 from triplemill.vocabulary import OWL, RDFS, REGISTER
 
 
@@ -53,6 +54,15 @@ def hierarchy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_hierarchy(Tables(spark, data_dir).triples(MODEL, ONTOLOGY))
 
 
+def extract_model_module(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The part of the class model that the register's data needs, also written as Turtle."""
+    tables = Tables(spark, data_dir)
+    sources = tables[MODEL], tables[DATA], tables[ONTOLOGY]
+    return extract_module(*sources, or_scratch(spark, output), tables.vocabulary).result
+
+
 def concat_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's distinct further-reading links, sorted and joined in one cell."""
     see_also = _model(spark, data_dir).where(fits(p=RDFS.seeAlso)).groupBy("s")

@@ -141,3 +141,21 @@ SELECT c AS class_iri,
        c IN (SELECT node FROM paths WHERE node = ancestor) AS on_cycle
 FROM classes
 """)
+
+EXTRACT_MODEL_MODULE = sql(f"""
+{_WITH_MODEL}, classes AS (
+    SELECT o AS node FROM data_triples WHERE p = <rdf:type> AND o_kind <> 'literal'
+    UNION
+    SELECT o FROM classes JOIN ({graph_of("model", "ontology")}) ON s = node
+    WHERE p = <rdfs:subClassOf> AND o_kind <> 'literal'
+), described AS (
+    SELECT node FROM classes
+    UNION
+    SELECT o FROM described JOIN g ON s = node WHERE o_kind = 'bnode'
+), needed AS (FROM g WHERE s IN (SELECT node FROM described))
+SELECT *, 'needed' AS reason FROM needed
+UNION ALL
+SELECT *, 'mentioned' FROM g
+WHERE s IN (SELECT o FROM needed WHERE o_kind = 'iri') AND s NOT IN (SELECT node FROM described)
+  AND p IN (<rdf:type>, <rdfs:label>, <schema:name>) AND o_kind <> 'bnode'
+""")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triplemill.functions.iris import in_namespace
+from triplemill.functions.terms import BNODE, kind_is
 from triplemill.operators.descriptions import describe
 from triplemill.operators.hierarchy import instances_per_class
+from triplemill.operators.paths import closure_by_joins
 from triplemill.operators.pivot import pivot_languages
 from triplemill.operators.statistics import language_coverage
 from triplemill.plans.categories import suggest_categories
@@ -104,6 +106,17 @@ def crop_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return uses.crop_coverage(_data(spark, data_dir))
 
 
+def composition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's total percentage, implied densities and substances that are listed twice."""
+    return compositions.audit_compositions(_data(spark, data_dir))
+
+
+def nested_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node with each blank node that it holds, however deeply, and the depth of that."""
+    holding = _data(spark, data_dir).where(kind_is(BNODE)).select("s", "o")
+    return closure_by_joins(holding).toDF("owner", "part", "depth")
+
+
 def predict_product_category(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

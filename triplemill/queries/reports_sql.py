@@ -204,3 +204,34 @@ SELECT crop, pest, count(DISTINCT product) AS n_products, max(deadline) AS cover
 FROM uses JOIN {link(":pest", "i", "pest")} USING (i) LEFT JOIN deadlines USING (product)
 WHERE product IN {ACTIVE_PRODUCTS} GROUP BY crop, pest HAVING bool_and(deadline IS NOT NULL)
 """)
+
+COMPOSITION_AUDIT = sql(f"""
+{_WITH_DATA}, {_INGREDIENTS}, amounts AS (
+    SELECT i, unit, min(amount) AS amount
+    FROM {link(":share", "i", "q")} JOIN {link("schema:unitCode", "q", "unit")} USING (q)
+    JOIN (SELECT s AS q, {number("o", "o_dt")} AS amount FROM g WHERE p = <schema:value>) USING (q)
+    WHERE isfinite(amount) AND amount > 0
+    GROUP BY ALL HAVING count(DISTINCT amount) = 1
+), repeated AS (
+    SELECT product AS repeating FROM ingredients GROUP BY product, substance HAVING count(*) > 1
+)
+SELECT product, count(*) AS n_ingredients, count(*) - count(pc.amount) AS n_without_percent,
+       sum(pc.amount) AS total_percent, coalesce(round(sum(pc.amount), 6) > 100, false) AS over_100,
+       min(gl.amount / (10 * pc.amount)) AS min_density,
+       max(gl.amount / (10 * pc.amount)) AS max_density,
+       (SELECT count(*) FROM repeated WHERE repeating = product) AS n_repeated
+FROM {link(":ingredient", "product", "own")}
+LEFT JOIN amounts pc ON pc.i = own AND pc.unit = <unit:PERCENT>
+LEFT JOIN amounts gl ON gl.i = own AND gl.unit = <unit:GM-PER-L>
+GROUP BY product
+""")
+
+NESTED_PARTS = f"""
+{_WITH_DATA}, holds AS (SELECT DISTINCT s, o FROM g WHERE o_kind = 'bnode'), walk AS (
+    SELECT s AS owner, o AS part, [o] AS seen FROM holds
+    UNION ALL
+    SELECT owner, o, list_append(seen, o) FROM walk JOIN holds ON s = part
+    WHERE NOT list_contains(seen, o)
+)
+SELECT owner, part, min(len(seen))::INT AS depth FROM walk GROUP BY ALL
+"""

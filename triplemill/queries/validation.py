@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplemill.plans import publication
 from triplemill.plans.quality import validate_graph, write_draft_shapes
 from triplemill.plans.runs import store_table
 from triplemill.queries.tables import DATA, MODEL, ONTOLOGY, SHAPES, Tables, or_scratch
+from triplemill.sources.graph_store import GraphStore
 from triplemill.validation import axioms, reports, restrictions
 from triplemill.validation.shapes import Shapes, constraint_table
 from triplemill.validation.validator import Validator
@@ -31,6 +33,14 @@ def quality_summary(spark: SparkSession, data_dir: str, output: str | None = Non
     return store_table(summary, or_scratch(spark, output), "constraints").result
 
 
+def publish_conforming(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each triple as published, rejected or orphaned, when only what conforms is published."""
+    tables, output = Tables(spark, data_dir), or_scratch(spark, output)
+    sources = tables[DATA], tables[ONTOLOGY], tables[SHAPES]
+    store = GraphStore(spark, f"{output}/store")
+    return publication.publish_conforming(*sources, store, "register", output).result
+
+
 def shape_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes graph as a table of constraints."""
     return constraint_table(Tables(spark, data_dir)[SHAPES])

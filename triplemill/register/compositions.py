@@ -118,6 +118,39 @@ def concentration_ranges(graph: DataFrame, vocabulary: Vocabulary = REGISTER) ->
     return quantiles(amounts, ["substance", "unit"], "amount", fractions)
 
 
+def audit_compositions(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> DataFrame:
+    """Per product: the total of its percentages, the densities they imply, and repeated substances.
+
+    An ingredient has an amount in a unit only if its shares state exactly one number above zero.
+    One with both a percentage and grams per litre implies a density, in kilograms per litre.
+    """
+    base, schema, unit = vocabulary.base, vocabulary.schema, vocabulary.unit
+    units = {"percent": unit.PERCENT, "grams": unit["GM-PER-L"]}
+    numbers = values(graph, schema.value, "quantity", "value")
+    numbers = numbers.select("quantity", finite_number(F.col("value")).alias("number"))
+    stated = join(
+        numbers.where("number > 0"),
+        links(graph, schema.unitCode, "quantity", "unit", F.col("o").isin(*units.values())),
+        links(graph, base.share, "ingredient", "quantity"),
+    )
+    in_unit = {name: F.when(F.col("unit") == iri, F.col("number")) for name, iri in units.items()}
+    amounts = stated.groupBy("ingredient").agg(
+        *(F.when(F.min(own) == F.max(own), F.min(own)).alias(name) for name, own in in_unit.items())
+    )
+    measured = attach(links(graph, base.ingredient, "product", "ingredient"), amounts)
+    named = _ingredients(graph, vocabulary).groupBy("product", "substance").count()
+    facts = union_all(measured, named.where("count > 1").drop("count"))
+    return facts.groupBy("product").agg(
+        F.count("ingredient").alias("n_ingredients"),
+        F.expr("count(ingredient) - count(percent) AS n_without_percent"),
+        F.sum("percent").alias("total_percent"),
+        F.expr("coalesce(round(sum(percent), 6) > 100, false) AS over_100"),
+        F.expr("min(grams / (10 * percent)) AS min_density"),
+        F.expr("max(grams / (10 * percent)) AS max_density"),
+        F.count("substance").alias("n_repeated"),
+    )
+
+
 def _ingredients(graph: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return join(
         links(graph, vocabulary.base.ingredient, "product", "ingredient"),
