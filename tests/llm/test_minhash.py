@@ -13,8 +13,6 @@ from tests.llm.texts import ODD_ROWS, prose
 from triplemill.llm import minhash, queries
 from triplemill.llm.bucket_linking import Groups
 from triplemill.llm.hyperminhash import Sketcher, shingle_sets
-from triplemill.scratch import materialize
-from triplemill.sizing import small_frame
 
 
 def plain_set(text, size):
@@ -122,9 +120,9 @@ def test_crowds_lose_no_link_and_are_not_compared_in_all_pairs(corpus, compared)
 
 
 def test_pivots_find_every_link_of_a_sparsely_linked_bucket(spark):
-    members = [(7, i, 1, 1) for i in range(300)]
-    groups = Groups(spark, lambda pairs: materialize(pairs.where("b < 200 AND a = 0 OR b - a = 97")))
-    groups.settle(small_frame(spark, members, "key long, id long, size long, reach long"))
+    members = spark.range(300).selectExpr("7 AS key", "id", "1 AS size", "1 AS reach")
+    groups = Groups(spark, lambda pairs: pairs.where("b < 200 AND a = 0 OR b - a = 97"))
+    groups.settle(groups.open_buckets(members))
     assert groups.label(spark.range(300)).select("group").distinct().count() == 1
 
 

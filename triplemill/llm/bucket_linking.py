@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from triplemill.llm.corpus import join_stored
 from triplemill.operators.components import connected_components
 from triplemill.operators.joins import join_on
-from triplemill.scratch import materialize, release
-from triplemill.sizing import small_frame
+from triplemill.scratch import materialize, release, tables_of_size
+from triplemill.sizing import broadcast_if_small, small_frame
 
 MEMBER = ("key", "id", "size", "reach")
-SMALL_BUCKET = 16  # A bucket of at most so many members is finished in one pass.
+SMALL_BUCKET = 16  # So few members outside a bucket's main group are all tried in one pass.
 
+_LINK_BYTES = 16
 _PIVOT_GROWTH = 16
 _MEMBERS_PER_SLOT = 256
 
@@ -34,27 +35,30 @@ _MEMBERS_PER_SLOT = 256
 class Groups:
     """Ids in groups that grow as links are confirmed.
 
-    ``confirm`` turns a stored table of distinct pairs ``a, b, size`` into a new one of those that
-    link. A pair's ``size`` is that of both members together.
+    ``confirm`` turns a stored table of distinct pairs ``a, b, size`` into those that link. A
+    pair's ``size`` is that of both members together.
     """
 
     def __init__(self, spark: SparkSession, confirm: Callable[[DataFrame], DataFrame]) -> None:
         self._confirm = confirm
-        self.table = materialize(small_frame(spark, [], "id long, group long"))
+        self._table, self._stored = small_frame(spark, [], "id long, group long"), None
 
     def label(self, rows: DataFrame, column: str = "id", name: str = "group") -> DataFrame:
         """Add the group of the ids in a column. An id without links is a group of its own."""
-        joined = join_stored(rows, self.table.toDF(column, name), column, "left")
+        joined = join_on(rows, self._table.toDF(column, name), column, "left")
         return joined.withColumn(name, F.coalesce(name, column))
 
     def try_pairs(self, pairs: DataFrame) -> None:
         """Merge the groups of those pairs that are confirmed."""
         pairs = materialize(pairs)
-        if not pairs.isEmpty():
-            links = self._confirm(pairs)
-            if not links.isEmpty():
-                self._merge(links)
-            release(links)
+        links = self.label(self.label(self._confirm(pairs), "a", "left"), "b", "right")
+        links = materialize(links.selectExpr("string(left)", "string(right)"))
+        if n_links := links.count():
+            with tables_of_size(links.sparkSession, _LINK_BYTES * n_links):
+                merged = connected_components(links)
+                merged = materialize(merged.selectExpr("bigint(node)", "bigint(component)"))
+            self._move(merged)
+        release(links)
         release(pairs)
 
     def open_buckets(self, members: DataFrame) -> DataFrame:
@@ -81,34 +85,42 @@ class Groups:
         return still_open
 
     def settle(self, members: DataFrame) -> None:
-        """Go on until no two members of a bucket that would link are in different groups."""
-        members = self.open_buckets(members)
+        """Use up a table of ``open_buckets``, until none has a link between different groups."""
         for turn in count():
             if members.isEmpty():
                 break
             drawn = members.withColumn("is_pivot", F.expr(_pivot_rule(turn)))
             self.try_pairs(_pairs_with_pivots(drawn))
-            members, before = self.open_buckets(drawn.where("NOT is_pivot")), members
+            going_on = drawn.where(f"NOT (is_pivot OR {_is_last(turn)})")
+            if going_on.isEmpty():
+                break
+            members, before = self.open_buckets(going_on), members
             release(before)
         release(members)
 
-    def _merge(self, links: DataFrame) -> None:
-        between = self.label(self.label(links, "a", "left"), "b", "right")
-        merged = connected_components(between.selectExpr("string(left)", "string(right)"))
-        merged = materialize(merged.selectExpr("bigint(node) group", "bigint(component) larger"))
-        moved = join_stored(self.table.where("id != group"), merged, "group", "left")
-        table = moved.selectExpr("id", "coalesce(larger, group) AS group").union(merged)
-        self.table, before = materialize(table), self.table
-        release(before)
-        release(merged)
+    def _move(self, merged: DataFrame) -> None:
+        """Take over a stored table of groups and the larger ones that they have become part of."""
+        if before := self._stored:
+            followers = before.toDF("id", "group").where("id != group")
+            moved = join_on(followers, merged.toDF("group", "larger"), "group", "left")
+            table = moved.selectExpr("id", "coalesce(larger, group) AS group").union(merged)
+            self._stored = materialize(table)
+            release(before)
+            release(merged)
+        else:
+            self._stored = merged
+        self._table = broadcast_if_small(self._stored)
+
+
+def _is_last(turn: int) -> str:
+    return f"n_outside <= {max(_PIVOT_GROWTH**turn, SMALL_BUCKET)}"
 
 
 def _pivot_rule(turn: int) -> str:
-    """Draws so many pivots that a member meets about ``budget`` of them from other groups."""
-    budget = _PIVOT_GROWTH**turn
-    is_drawn = f"pmod(xxhash64({turn}, id), 1 << 30) / (1 << 30) < {budget} / n_outside"
-    is_last = f"n_outside <= {budget} OR n_members <= {SMALL_BUCKET}"
-    return f"if({is_last}, group != main_group, id = widest OR {is_drawn})"
+    """Draws so many pivots that a member meets a fixed number of them from other groups."""
+    share = f"{_PIVOT_GROWTH**turn} / n_outside"
+    is_drawn = f"pmod(xxhash64({turn}, id), 1 << 30) / (1 << 30) < {share}"
+    return f"if({_is_last(turn)}, group != main_group, id = widest OR {is_drawn})"
 
 
 def _pairs_with_pivots(members: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ second time for those, but only the documents in shared buckets leave the scan.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -27,7 +27,7 @@ from triplemill.llm.hyperminhash import REGISTER, Sketcher, set_digests, shingle
 from triplemill.llm.sparse_join import join_sparse
 from triplemill.llm.vectors import as_lists
 from triplemill.operators.joins import join_on
-from triplemill.scratch import materialize, release
+from triplemill.scratch import materialize, release, tables_of_size
 from triplemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -40,12 +40,11 @@ TILE_BYTES = 32 << 20
 _SKETCHER = Sketcher()
 _ESTIMATE_SIGMAS = 5  # An estimate so many standard errors below the threshold rejects a pair.
 _PAIRS_AT_ONCE = 4096
+_SHINGLE_ROW_BYTES = 32
+_SLICE_BYTES = 512 << 10
 _DOCUMENT = "document struct<doc_id long, digest long>"
 _SET = ["digest_1", "digest_2", "size"]
 
-# Given the rows of a tile and the places of its pairs' ends among them, says which pairs pass.
-PairTest = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
-
 
 def similar_groups(
     docs: DataFrame,
@@ -82,29 +81,43 @@ def _judge(docs: DataFrame, shingle_words: int, percent: int, sketcher: Sketcher
         raise ValueError("A shingle needs at least one word, and a link 1 to 100 percent")
     texts = docs.select(document_key(), whole_text())
     sketched = materialize(_sketch(texts, shingle_words, sketcher))
-    sets = materialize(_distinct_sets(sketched, percent, sketcher))
-    members = _shared_buckets(sets, percent)
-    shingles = _full_sets(texts, sets, members, shingle_words)
+    with tables_of_size(docs.sparkSession, 4 * sketcher.n_buckets * sketched.count()):
+        sets = materialize(_distinct_sets(sketched, percent, sketcher))
+        members = _shared_buckets(sets, percent)
+        ids = members.select("id").distinct()
+        wanted = materialize(sets.select("id", "size", "registers", "document").join(ids, "id"))
+        n_shingles = wanted.select(F.sum("size")).first()[0] or 0
+        with tables_of_size(docs.sparkSession, _SHINGLE_ROW_BYTES * n_shingles):
+            shingles = _full_sets(texts, wanted, shingle_words)
+            groups = _link(members, shingles, percent, sketcher)
+        named = _name_groups(groups.label(sets.select(*_SET, "id", "first_id", "n_rows")))
+    for table in (sets, members, wanted, shingles):
+        release(table)
+    placed = join_stored(sketched.drop("registers"), named, _SET, "left")
+    placed = placed.withColumn("component_id", F.coalesce("component_id", "document.doc_id"))
+    return placed.withColumn("kept", F.expr("document.doc_id <=> component_id"))
+
 
+def _link(members: DataFrame, shingles: DataFrame, percent: int, sketcher: Sketcher) -> Groups:
     confirm = partial(_confirm, shingles=shingles, percent=percent, sketcher=sketcher)
-    groups = Groups(docs.sparkSession, confirm)
+    groups = Groups(members.sparkSession, confirm)
     groups.try_pairs(_with_first_of_any_bucket(members))
     undecided = groups.open_buckets(members)
     is_crowded = F.col("n_members") > SMALL_BUCKET
-    by_rare_shingle = _rare_shingle_buckets(shingles, undecided.where(is_crowded), percent)
-    groups.settle(undecided.where(~is_crowded).select(*MEMBER).union(by_rare_shingle))
-
-    named = _name_groups(groups.label(sets.select(*_SET, "id", "first_id", "n_rows")))
-    for table in (sets, members, shingles, undecided, by_rare_shingle, groups.table):
-        release(table)
-    placed = join_stored(sketched.drop("registers"), named, _SET, "left")
-    placed = placed.withColumn("component_id", F.coalesce("component_id", "document.doc_id"))
-    return placed.withColumn("kept", F.expr("document.doc_id <=> component_id"))
+    if (crowded := undecided.where(is_crowded)).isEmpty():
+        groups.settle(undecided)
+    else:
+        by_rare_shingle = _rare_shingle_buckets(shingles, crowded, percent)
+        small = undecided.where(~is_crowded).select(*MEMBER)
+        groups.settle(groups.open_buckets(small.union(by_rare_shingle)))
+        release(undecided)
+        release(by_rare_shingle)
+    return groups
 
 
 def _sketch(texts: DataFrame, shingle_words: int, sketcher: Sketcher) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, _SLICE_BYTES):
             shingles, bounds = shingle_sets(batch["text"], shingle_words)
             registers = sketcher.registers(shingles, bounds).ravel()
             packed = binary_array(registers, np.arange(len(bounds)) * sketcher.n_buckets)
@@ -147,27 +160,19 @@ def _shared_buckets(sets: DataFrame, percent: int) -> DataFrame:
     return members
 
 
-def _full_sets(
-    texts: DataFrame, sets: DataFrame, members: DataFrame, shingle_words: int
-) -> DataFrame:
-    """A stored table of ``id, size, registers, shingles`` for the sets among the members."""
+def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """A stored table of ``id, size, registers, shingles`` for the wanted sets."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, _SLICE_BYTES):
             shingles, bounds = shingle_sets(batch["text"], shingle_words)
             lists = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
             yield batch.drop_columns("text").append_column("shingles", lists)
 
-    ids = materialize(members.select("id").distinct())
-    wanted = join_sparse(sets.select("id", "size", "registers", "document"), ids, "id", "left_semi")
-    documents = materialize(wanted.select("document", "id"))
-    found = join_sparse(texts, documents, "document").select("id", "text").distinct()
-    both = found.join(wanted, "id").select("id", "size", "registers", "text")
+    found = join_sparse(texts, wanted.select("document", "id"), "document")
+    both = found.select("id", "text").distinct().join(wanted.drop("document"), "id")
     schema = "id long, size long, registers binary, shingles array<long>"
-    shingles = materialize(both.mapInArrow(shingle, schema))
-    release(ids)
-    release(documents)
-    return shingles
+    return materialize(both.mapInArrow(shingle, schema))
 
 
 def _with_first_of_any_bucket(members: DataFrame) -> DataFrame:
@@ -183,8 +188,7 @@ def _rare_shingle_buckets(shingles: DataFrame, members: DataFrame, percent: int)
     than either has from their rarest common one on, so that count limits a partner's size. Past
     the first fifth of a set or so, no partner could be similar enough.
     """
-    ids = materialize(members.select("id").distinct())
-    crowd = join_sparse(shingles, ids, "id", "left_semi")
+    crowd = join_sparse(shingles, members.select("id"), "id", "left_semi")
     held = crowd.select(F.explode("shingles").alias("key"), "id", "size")
     shared = materialize(held.groupBy("key").count().where("count > 1"))
     rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "key"))
@@ -192,54 +196,50 @@ def _rare_shingle_buckets(shingles: DataFrame, members: DataFrame, percent: int)
     reach = F.expr(f"{100 + percent}L * rest div {percent} - size")
     rarest = ranked.where(f"100L * rest >= {percent} * size").withColumn("reach", reach)
     buckets = materialize(rarest.select(*MEMBER))
-    release(ids)
     release(shared)
     return buckets
 
 
 def _confirm(pairs: DataFrame, shingles: DataFrame, percent: int, sketcher: Sketcher) -> DataFrame:
-    def seem_similar(sets: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        registers, sizes, wanted = _registers(sets), sets["size"].to_numpy(), percent / 100
-        estimates, n_filled = sketcher.similarities(registers[a], registers[b], sizes[a], sizes[b])
-        return estimates >= wanted - _ESTIMATE_SIGMAS * np.sqrt(wanted * (1 - wanted) / n_filled)
-
-    def are_similar(sets: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        values, bounds = sets["shingles"].values.to_numpy(), sets["shingles"].offsets.to_numpy()
-        values, sizes, common = values.view(np.uint64), sets["size"].to_numpy(), []
-        for i, j in zip(a, b, strict=True):
-            left, right = values[bounds[i] : bounds[i + 1]], values[bounds[j] : bounds[j + 1]]
-            nearest = left.take(left.searchsorted(right), mode="clip")
-            common.append(np.count_nonzero(nearest == right))
-        return (100 + percent) * np.array(common) >= percent * (sizes[a] + sizes[b])
-
-    sketch_bytes = str(2 * REGISTER.itemsize * sketcher.n_buckets)
-    likely = materialize(_passing(pairs, shingles.drop("shingles"), sketch_bytes, seem_similar))
-    links = materialize(_passing(likely, shingles.drop("registers"), "8 * size + 64", are_similar))
-    release(likely)
-    return links
-
-
-def _passing(pairs: DataFrame, sets: DataFrame, pair_bytes: str, test: PairTest) -> DataFrame:
-    """The stored pairs that pass a test. A set is sent once to each tile that has a pair of it."""
-
-    def test_tile(tile: pa.Table, ends: pa.Table) -> pa.Table:
-        (ends,) = ends.sort_by("id").combine_chunks().to_batches()
-        passes = [
-            test(ends, *(np.searchsorted(ends["id"], batch[end]) for end in "ab"))
-            for batch in tile.to_batches(_PAIRS_AT_ONCE)
-        ]
-        return tile.filter(np.concatenate(passes)).select(["a", "b", "size"])
-
-    total = pairs.selectExpr(f"sum({pair_bytes})").first()[0] or 0
+    """The stored pairs that link. A set is sent once to each tile that has a pair of it."""
+
+    def confirm_tile(tile: pa.Table, ends: pa.Table) -> pa.Table:
+        (sets,) = ends.sort_by("id").combine_chunks().to_batches()
+        ids, links = sets["id"].to_numpy(), []
+        for batch in tile.to_batches(_PAIRS_AT_ONCE):
+            a, b = (ids.searchsorted(batch[end].to_numpy()) for end in "ab")
+            is_link = _seem_similar(sets, a, b, percent / 100, sketcher)
+            is_link[is_link] = _are_similar(sets, a[is_link], b[is_link], percent)
+            links.append(is_link)
+        return tile.filter(np.concatenate(links)).select(["a", "b"])
+
+    total = pairs.selectExpr(f"sum(8 * size + {4 * sketcher.n_buckets})").first()[0] or 0
     cores = pairs.sparkSession.sparkContext.defaultParallelism
-    n_tiles = max(total // TILE_BYTES + 1, min(cores, total >> 20))
+    n_tiles = max(total // TILE_BYTES + 1, min(cores, total >> 22))
     tile = f"int(pmod(xxhash64(a, b), {n_tiles})) AS tile"
     needed = pairs.selectExpr(tile, "explode(array(a, b)) AS id").distinct()
     tiles, ends = (
         side.repartitionById(n_tiles, "tile").groupBy("tile")
-        for side in (pairs.selectExpr("*", tile), join_on(needed, sets, "id"))
+        for side in (pairs.selectExpr("*", tile), join_on(needed, shingles, "id"))
     )
-    return tiles.cogroup(ends).applyInArrow(test_tile, "a long, b long, size long")
+    return tiles.cogroup(ends).applyInArrow(confirm_tile, "a long, b long")
+
+
+def _seem_similar(
+    sets: pa.RecordBatch, a: np.ndarray, b: np.ndarray, wanted: float, sketcher: Sketcher
+) -> np.ndarray:
+    registers, sizes = _registers(sets), sets["size"].to_numpy()
+    estimates, n_filled = sketcher.similarities(registers[a], registers[b], sizes[a], sizes[b])
+    return estimates >= wanted - _ESTIMATE_SIGMAS * np.sqrt(wanted * (1 - wanted) / n_filled)
+
+
+def _are_similar(sets: pa.RecordBatch, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    values = sets["shingles"].values.to_numpy().view(np.uint64)
+    bounds, sizes, common = sets["shingles"].offsets.to_numpy(), sets["size"].to_numpy(), []
+    for i, j in zip(a, b, strict=True):
+        left, right = values[bounds[i] : bounds[i + 1]], values[bounds[j] : bounds[j + 1]]
+        common.append(np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right))
+    return (100 + percent) * np.array(common) >= percent * (sizes[a] + sizes[b])
 
 
 def _name_groups(sets: DataFrame) -> DataFrame:
