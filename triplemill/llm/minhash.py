@@ -12,7 +12,7 @@ second time for those, but only the documents in shared buckets leave the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,7 +26,6 @@ from triplemill.llm.corpus import document_key, join_stored, keyed_rows, whole_t
 from triplemill.llm.hyperminhash import REGISTER, Sketcher, set_digests, shingle_sets
 from triplemill.llm.sparse_join import join_sparse
 from triplemill.llm.vectors import as_lists
-from triplemill.operators.joins import join_on
 from triplemill.scratch import materialize, release, tables_of_size
 from triplemill.session import ship_with_tasks
 
@@ -45,6 +44,9 @@ _SLICE_BYTES = 512 << 10
 _DOCUMENT = "document struct<doc_id long, digest long>"
 _SET = ["digest_1", "digest_2", "size"]
 
+# Given the sets of a tile and the places of some pairs' ends among them, says which pairs pass.
+PairTest = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
+
 
 def similar_groups(
     docs: DataFrame,
@@ -84,22 +86,26 @@ def _judge(docs: DataFrame, shingle_words: int, percent: int, sketcher: Sketcher
     with tables_of_size(docs.sparkSession, 4 * sketcher.n_buckets * sketched.count()):
         sets = materialize(_distinct_sets(sketched, percent, sketcher))
         members = _shared_buckets(sets, percent)
-        ids = members.select("id").distinct()
-        wanted = materialize(sets.select("id", "size", "registers", "document").join(ids, "id"))
+        ids = materialize(members.select("id").distinct())
+        wanted = materialize(join_sparse(sets.drop("keys"), ids, "id", "left_semi"))
         n_shingles = wanted.select(F.sum("size")).first()[0] or 0
         with tables_of_size(docs.sparkSession, _SHINGLE_ROW_BYTES * n_shingles):
             shingles = _full_sets(texts, wanted, shingle_words)
-            groups = _link(members, shingles, percent, sketcher)
+            sketches = wanted.select("id", "size", "registers")
+            groups = _link(members, sketches, shingles, percent, sketcher)
         named = _name_groups(groups.label(sets.select(*_SET, "id", "first_id", "n_rows")))
-    for table in (sets, members, wanted, shingles):
+    for table in (sets, members, ids, wanted, shingles):
         release(table)
     placed = join_stored(sketched.drop("registers"), named, _SET, "left")
     placed = placed.withColumn("component_id", F.coalesce("component_id", "document.doc_id"))
     return placed.withColumn("kept", F.expr("document.doc_id <=> component_id"))
 
 
-def _link(members: DataFrame, shingles: DataFrame, percent: int, sketcher: Sketcher) -> Groups:
-    confirm = partial(_confirm, shingles=shingles, percent=percent, sketcher=sketcher)
+def _link(
+    members: DataFrame, sketches: DataFrame, shingles: DataFrame, percent: int, sketcher: Sketcher
+) -> Groups:
+    tables = {"sketches": sketches, "shingles": shingles}
+    confirm = partial(_confirm, **tables, percent=percent, sketcher=sketcher)
     groups = Groups(members.sparkSession, confirm)
     groups.try_pairs(_with_first_of_any_bucket(members))
     undecided = groups.open_buckets(members)
@@ -161,7 +167,7 @@ def _shared_buckets(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """A stored table of ``id, size, registers, shingles`` for the wanted sets."""
+    """A stored table of ``id, shingles`` for the wanted sets."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
@@ -169,10 +175,8 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataF
             lists = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
             yield batch.drop_columns("text").append_column("shingles", lists)
 
-    found = join_sparse(texts, wanted.select("document", "id"), "document")
-    both = found.select("id", "text").distinct().join(wanted.drop("document"), "id")
-    schema = "id long, size long, registers binary, shingles array<long>"
-    return materialize(both.mapInArrow(shingle, schema))
+    found = join_sparse(texts, wanted.select("document", "id"), "document").select("id", "text")
+    return materialize(found.distinct().mapInArrow(shingle, "id long, shingles array<long>"))
 
 
 def _with_first_of_any_bucket(members: DataFrame) -> DataFrame:
@@ -188,7 +192,7 @@ def _rare_shingle_buckets(shingles: DataFrame, members: DataFrame, percent: int)
     than either has from their rarest common one on, so that count limits a partner's size. Past
     the first fifth of a set or so, no partner could be similar enough.
     """
-    crowd = join_sparse(shingles, members.select("id"), "id", "left_semi")
+    crowd = join_sparse(shingles, members.select("id", "size").distinct(), "id")
     held = crowd.select(F.explode("shingles").alias("key"), "id", "size")
     shared = materialize(held.groupBy("key").count().where("count > 1"))
     rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "key"))
@@ -200,29 +204,37 @@ def _rare_shingle_buckets(shingles: DataFrame, members: DataFrame, percent: int)
     return buckets
 
 
-def _confirm(pairs: DataFrame, shingles: DataFrame, percent: int, sketcher: Sketcher) -> DataFrame:
-    """The stored pairs that link. A set is sent once to each tile that has a pair of it."""
+def _confirm(
+    pairs: DataFrame, sketches: DataFrame, shingles: DataFrame, percent: int, sketcher: Sketcher
+) -> DataFrame:
+    """The stored pairs that link. Full sets move only for those whose sketches seem similar."""
+    seem_similar = partial(_seem_similar, wanted=percent / 100, sketcher=sketcher)
+    likely = materialize(_passing(pairs, sketches, str(4 * sketcher.n_buckets), seem_similar))
+    return _passing(likely, shingles, "8 * size + 64", partial(_are_similar, percent=percent))
+
+
+def _passing(pairs: DataFrame, sets: DataFrame, pair_bytes: str, test: PairTest) -> DataFrame:
+    """The stored pairs that pass a test. A set is sent once to each tile that has a pair of it."""
 
-    def confirm_tile(tile: pa.Table, ends: pa.Table) -> pa.Table:
-        (sets,) = ends.sort_by("id").combine_chunks().to_batches()
-        ids, links = sets["id"].to_numpy(), []
-        for batch in tile.to_batches(_PAIRS_AT_ONCE):
-            a, b = (ids.searchsorted(batch[end].to_numpy()) for end in "ab")
-            is_link = _seem_similar(sets, a, b, percent / 100, sketcher)
-            is_link[is_link] = _are_similar(sets, a[is_link], b[is_link], percent)
-            links.append(is_link)
-        return tile.filter(np.concatenate(links)).select(["a", "b"])
+    def test_tile(tile: pa.Table, ends: pa.Table) -> pa.Table:
+        (held,) = ends.sort_by("id").combine_chunks().to_batches()
+        passes = [
+            test(held, *(np.searchsorted(held["id"], batch[end].to_numpy()) for end in "ab"))
+            for batch in tile.to_batches(_PAIRS_AT_ONCE)
+        ]
+        return tile.filter(np.concatenate(passes)).select(["a", "b", "size"])
 
-    total = pairs.selectExpr(f"sum(8 * size + {4 * sketcher.n_buckets})").first()[0] or 0
+    if not (total := pairs.selectExpr(f"sum({pair_bytes})").first()[0]):
+        return pairs
     cores = pairs.sparkSession.sparkContext.defaultParallelism
     n_tiles = max(total // TILE_BYTES + 1, min(cores, total >> 22))
     tile = f"int(pmod(xxhash64(a, b), {n_tiles})) AS tile"
     needed = pairs.selectExpr(tile, "explode(array(a, b)) AS id").distinct()
     tiles, ends = (
         side.repartitionById(n_tiles, "tile").groupBy("tile")
-        for side in (pairs.selectExpr("*", tile), join_on(needed, shingles, "id"))
+        for side in (pairs.selectExpr("*", tile), join_sparse(sets, needed, "id"))
     )
-    return tiles.cogroup(ends).applyInArrow(confirm_tile, "a long, b long")
+    return tiles.cogroup(ends).applyInArrow(test_tile, "a long, b long, size long")
 
 
 def _seem_similar(
@@ -235,10 +247,11 @@ def _seem_similar(
 
 def _are_similar(sets: pa.RecordBatch, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     values = sets["shingles"].values.to_numpy().view(np.uint64)
-    bounds, sizes, common = sets["shingles"].offsets.to_numpy(), sets["size"].to_numpy(), []
+    bounds, common = sets["shingles"].offsets.to_numpy().astype(np.int64), []
     for i, j in zip(a, b, strict=True):
         left, right = values[bounds[i] : bounds[i + 1]], values[bounds[j] : bounds[j + 1]]
         common.append(np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right))
+    sizes = np.diff(bounds)
     return (100 + percent) * np.array(common) >= percent * (sizes[a] + sizes[b])
 
 
