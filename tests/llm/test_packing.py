@@ -81,3 +81,10 @@ def test_no_documents_give_no_sequences(corpus):
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="length from 1 to 1024"):
         place_pieces(small_frame(spark, [(length,)], "length long"))
+
+
+def test_the_starting_basis_is_inverted_without_a_factorisation(monkeypatch):
+    monkeypatch.delattr(np.linalg, "inv")
+    sizes, wanted = np.arange(1, 61), np.random.default_rng(0).uniform(1, 99, 60)
+    basis, _, inverse = cutting_stock._greedy_basis(sizes, wanted, 64)
+    assert np.allclose(inverse @ basis.T, np.eye(60))

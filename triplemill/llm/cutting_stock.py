@@ -44,8 +44,7 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     capacity, sizes = len(demand), np.flatnonzero(demand) + 1
     # Slightly uneven demands keep the simplex method from circling among tied solutions.
     wanted = demand[sizes - 1] + np.random.default_rng(0).uniform(0, 1e-4, len(sizes))
-    basis, amounts = _greedy_basis(sizes, wanted, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, amounts, inverse = _greedy_basis(sizes, wanted, capacity)
     fewest = wanted @ sizes / capacity
 
     for _ in range(_PRICINGS_PER_SIZE * len(sizes)):
@@ -83,10 +82,13 @@ def best_patterns(sizes: np.ndarray, values: np.ndarray, capacity: int) -> np.nd
 
 def _greedy_basis(
     sizes: np.ndarray, wanted: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Fill a pattern with the largest sizes that fit, use it until one runs out, and repeat."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fill a pattern with the largest sizes that fit, use it until one runs out, and repeat.
+
+    No later pattern has the size that ran out, so the basis's inverse follows by substitution.
+    """
     basis, amounts = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
-    left, is_open = wanted.copy(), np.ones(len(sizes), bool)
+    left, is_open, inverse = wanted.copy(), np.ones(len(sizes), bool), np.zeros_like(basis)
     for number, counts in enumerate(basis):
         while len(fitting := np.flatnonzero(is_open & (sizes <= capacity - counts @ sizes))):
             counts[fitting[-1]] += 1
@@ -94,7 +96,11 @@ def _greedy_basis(
         scarcest = used[(left[used] / counts[used]).argmin()]
         amounts[number], is_open[scarcest] = left[scarcest] / counts[scarcest], False
         left -= amounts[number] * counts
-    return basis, amounts
+        inverse[number, scarcest] = 1
+        for earlier in np.flatnonzero(basis[:number, scarcest]):
+            inverse[number] -= basis[earlier, scarcest] * inverse[earlier]
+        inverse[number] /= counts[scarcest]
+    return basis, amounts, inverse
 
 
 def _pivot(inverse: np.ndarray, amounts: np.ndarray, entering: np.ndarray) -> int:
