@@ -31,7 +31,7 @@ def count_cells(rows: DataFrame, key: str) -> dict[int, int]:
 
 def buckets_for(spark: SparkSession, n_rows: int, rows_per_bucket: int) -> int:
     """One bucket per shuffle partition, or fewer for a small table."""
-    return min(_shuffle_partitions(spark), n_rows // rows_per_bucket + 1)
+    return min(_shuffle_partitions(spark), max(n_rows // rows_per_bucket + 1, 2))
 
 
 class KeyedTable:
@@ -89,7 +89,7 @@ class KeyedTable:
         self._table.release()
 
     def _crowded_by(self, rows: DataFrame, cells: Mapping[int, int] | None = None) -> set[int]:
-        if self.buckets.n == 1:
+        if self.buckets.n <= 2:  # No bucket of two can hold more than twice its share.
             return set()
         cells = count_cells(rows, self._key) if cells is None else cells
         limit = max(MIN_HUB_ROWS, sum(cells.values()) / self.buckets.n)
