@@ -11,7 +11,7 @@ from tests.comparing import assert_rows
 from triplemill.operators import components, hierarchy, paths
 from triplemill.operators.descriptions import describe
 from triplemill.operators.hierarchy import audit_hierarchy
-from triplemill.operators.lists import unroll_lists
+from triplemill.operators.lists import list_members, unroll_lists
 from triplemill.scratch import materialize
 from triplemill.sizing import small_frame
 
@@ -125,6 +125,17 @@ def test_lists_survive_cycles_forks_breaks_and_shared_tails(spark, graph, strate
     )
 
 
+def test_members_are_the_same_wherever_lists_enter_or_leave_runs_of_cells(spark, graph):
+    chance = random.Random(1)
+    rests = {n: n + 1 if chance.random() < 0.8 else chance.randrange(130) for n in range(120)}
+    data = graph(" ".join(f"_:{n} rdf:first {n}; rdf:rest _:{rests[n]} ." for n in rests))
+    heads = range(0, 130, 7)
+    found = list_members(data, small_frame(spark, [(f"_:{n}",) for n in heads], "head string"))
+    visited = ((head, cell) for head in heads for cell in distances(rests.items(), head, 0))
+    expected = [(f"_:{head}", str(cell)) for head, cell in visited if cell in rests]
+    assert_rows(found.select("head", "item.text"), expected)
+
+
 def test_descriptions_follow_blank_nodes_only(graph):
     data = graph("""
         :r1 :p _:a, :other, "_:c" . :r2 :p _:b . :other :p _:c . _:c :p 0 .

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplemill.functions.terms import BLANK_PREFIX, BNODE, LITERAL, Term, node
@@ -22,16 +22,36 @@ def unroll_lists(graph: DataFrame, heads: DataFrame) -> DataFrame:
     cell without a member, at a cell it has already visited, and after a cell without a successor.
     A forked cell takes its smallest member and successor.
     """
-    cells = materialize(
-        first_objects(graph, {"item": RDF.first, "rest": RDF.rest})
-        .where(F.isnotnull("item") & (F.col("s") != RDF.nil))
-        .withColumnRenamed("s", "cell")
-    )
-    steps = cells.where(F.col("rest.kind") != LITERAL).select("cell", "rest.text")
+    cells = materialize(_cells(graph))
+    steps = cells.select("cell", "next").dropna()
     visits = reachable(heads, steps).toDF("head", "cell", "hops")
     return join_on(visits, cells, "cell").selectExpr("head", "hops + 1 AS position", "item")
 
 
+def list_members(graph: DataFrame, heads: DataFrame) -> DataFrame:
+    """``head, item`` as in ``unroll_lists``, found in far fewer passes if lists are long.
+
+    Parsers name the cells of a list in rising order. Sorted by name, the cells thus fall into runs
+    in which each leads to the next, and a walk crosses a whole run in one step. Any other naming
+    just makes the runs short.
+    """
+    order = F.length("cell"), "cell"
+    ranged = _cells(graph).repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    in_order = Window.partitionBy("range").orderBy(*order)
+    follows = F.lag("next").over(in_order).eqNullSafe(F.col("cell"))
+    placed = ranged.withColumns({"place": F.row_number().over(in_order), "starts_run": ~follows})
+    run = F.struct("range", F.count_if("starts_run").over(in_order).alias("number"))
+    cells = materialize(placed.select("cell", "item", "next", "place", run.alias("run")))
+
+    exits = materialize(cells.groupBy("run").agg(F.max_by("next", "place").alias("exit")).dropna())
+    entries = heads.toDF("cell").union(exits.select("exit"))
+    entered = materialize(join_on(cells, entries, "cell", "left_semi"))
+    steps = join_on(entered, exits, "run").select("cell", "exit")
+    visits = join_on(reachable(heads, steps).toDF("head", "cell", "hops"), entered, "cell")
+    firsts = visits.groupBy("head", "run").agg(F.min("place").alias("first"))
+    return join_on(cells, firsts, "run").where("place >= first").select("head", "item")
+
+
 def build_list(items: DataFrame, label: str) -> tuple[Term, DataFrame]:
     """The head and the triples of a list of the distinct terms in a one-column table, in order.
 
@@ -44,3 +64,11 @@ def build_list(items: DataFrame, label: str) -> tuple[Term, DataFrame]:
     rest = F.when(F.col("n") + 1 < length, following).otherwise(RDF.nil)
     cells = fill_templates(numbered, (cell, RDF.first, F.col("item")), (cell, RDF.rest, node(rest)))
     return Term(f"{stem}0", BNODE) if length else Term(RDF.nil), materialize(cells)
+
+
+def _cells(graph: DataFrame) -> DataFrame:
+    """``cell, item, next`` of each cell that has a member."""
+    cells = first_objects(graph, {"item": RDF.first, "rest": RDF.rest})
+    following = F.when(F.col("rest.kind") != LITERAL, F.col("rest.text")).alias("next")
+    is_cell = F.isnotnull("item") & (F.col("s") != RDF.nil)
+    return cells.where(is_cell).select(F.col("s").alias("cell"), "item", following)

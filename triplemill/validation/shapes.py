@@ -15,7 +15,7 @@ from triplemill.functions.terms import BNODE, IRI, LITERAL, OBJECT, TERM_TYPE, T
 from triplemill.functions.text import look_up
 from triplemill.functions.xsd import NUMERIC_DATATYPES
 from triplemill.operators.graph import statements
-from triplemill.operators.lists import unroll_lists
+from triplemill.operators.lists import list_members, unroll_lists
 from triplemill.operators.patterns import attach, join, links, match
 from triplemill.operators.pivot import first_objects
 from triplemill.scratch import materialize
@@ -190,9 +190,9 @@ class Shapes:
     def _unroll_lists(self, graph: DataFrame) -> DataFrame:
         """The same for cells too many to fetch. Only the lists of languages leave the cluster."""
         heads = small_frame(graph.sparkSession, zip(self._heads(*_LIST_PARAMETERS)), "head string")
-        members, of_languages = unroll_lists(graph, heads), self._heads("languageIn")
+        members, of_languages = list_members(graph, heads), self._heads("languageIn")
         self._short_lists = dict.fromkeys(of_languages, ())
-        ranges = members.where(F.col("head").isin(*of_languages)).select("head", "item")
+        ranges = members.where(F.col("head").isin(*of_languages))
         for row in fetch_configuration(ranges, "The set of language ranges"):
             self._short_lists[row["head"]] += (Term(**row["item"]),)
         return members
