@@ -77,7 +77,8 @@ def test_validation_scans_the_values_once_even_with_a_hub(graph, monkeypatch, wr
     assert len(checker._parts) == 2 and "".join(written_plans).count(source) == 1
 
 
-def test_checks_of_a_subject_need_no_shuffle(graph, monkeypatch):
+def test_constraints_on_a_subject_need_no_shuffle(graph, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(validator, "ROWS_PER_BUCKET", 50)
     checks = "sh:maxCount 1; sh:minLength 2; sh:uniqueLang true"
     shape = graph(f":S sh:targetClass :A; sh:path :name; {checks} .")

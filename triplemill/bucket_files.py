@@ -53,6 +53,12 @@ class Buckets(NamedTuple):
             return spark.table(name).select("*")
 
 
+def most_buckets(spark: SparkSession) -> int:
+    """One bucket per shuffle partition, as far as Spark allows."""
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    return min(int(spark.conf.get(limit)) for limit in limits)
+
+
 @contextmanager
 def _catalogue_entry(spark: SparkSession) -> Iterator[str]:
     name = f"triplemill_{uuid4().hex}"

@@ -13,7 +13,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplemill.bucket_files import Buckets
+from triplemill.bucket_files import Buckets, most_buckets
 from triplemill.scratch import BucketedTable
 
 MIN_HUB_ROWS = 100_000
@@ -31,7 +31,7 @@ def count_cells(rows: DataFrame, key: str) -> dict[int, int]:
 
 def buckets_for(spark: SparkSession, n_rows: int, rows_per_bucket: int) -> int:
     """One bucket per shuffle partition, or fewer for a small table."""
-    return min(_shuffle_partitions(spark), max(n_rows // rows_per_bucket + 1, 2))
+    return min(most_buckets(spark), max(n_rows // rows_per_bucket + 1, 2))
 
 
 class KeyedTable:
@@ -106,8 +106,4 @@ class KeyedTable:
 
 
 def _cell(spark: SparkSession, key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(_CELLS_PER_PARTITION * _shuffle_partitions(spark)))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(key), F.lit(_CELLS_PER_PARTITION * most_buckets(spark)))

@@ -34,7 +34,7 @@ MAX_BROADCAST_EDGES = 100_000
 _OUTSIDE = " "  # No node has this name.
 _PLAIN_PASSES = 2
 _HUB_DEGREE = 5
-_EDGES_PER_BUCKET = 100  # Paths can far outnumber the edges.
+_EDGES_PER_BUCKET = 1_000  # Paths can far outnumber the edges.
 _EDGES_PER_SEARCH_TASK = 2_000
 _ROWS_PER_BATCH = 20_000
 _PAIR, _ONWARD = ["source", "target"], ("via", "target", "more")

@@ -12,7 +12,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplemill.bucket_files import Buckets
+from triplemill.bucket_files import Buckets, most_buckets
 from triplemill.filesystem import FileSystem
 from triplemill.functions.terms import TRIPLE, TRIPLE_SCHEMA
 from triplemill.operators.graph import cluster_by_predicate, merge, statements, union_all
@@ -38,8 +38,7 @@ class GraphStore:
 
         A ``growing`` graph is stored in buckets, so that ``extend`` shuffles only what it adds.
         """
-        n_buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions")) if growing else 0
-        self._write(name, graph, [], n_buckets, notes)
+        self._write(name, graph, [], most_buckets(self._spark) if growing else 0, notes)
 
     def extend(self, name: str, graph: DataFrame, **notes: Any) -> None:
         """Add those triples of a duplicate-free graph that are new, as a part of their own.

@@ -194,7 +194,8 @@ class Validator:
 
         of_any_subject = [self._bad_values(*group) for group in family(*VALUE_COMPONENTS)]
         of_any_subject += [self._repeated_tags(*group) for group in family("uniqueLang")]
-        yield from (rows.join(part.nodes.hint("merge"), _FOCUS) for rows in of_any_subject)
+        if of_any_subject:
+            yield union_all(*of_any_subject).join(part.nodes, _FOCUS)
         yield from (self._bad_counts(*group, part.nodes) for group in family(*COUNT_COMPONENTS))
 
     @staticmethod
@@ -253,7 +254,7 @@ class Validator:
                     }
                 )
         return (
-            nodes.join(counts.hint("merge"), _FOCUS, "left")
+            nodes.join(counts, _FOCUS, "left")
             .withColumn("tag", F.explode("tags"))
             .select("*", F.inline(F.try_element_at(constant(bounds, _BOUNDS_TYPE), "tag")))
             .withColumn("n_values", F.expr("coalesce(counts[place], 0)"))
