@@ -201,6 +201,17 @@ def test_the_remaining_commands_reach_their_jobs(run, tmp_path, small_tables):
         assert (status, {name: reported[name] for name in figures}) == (0, figures), command
 
 
+def test_dumps_modules_edits_and_conforming_parts_have_commands(spark, run, tmp_path):
+    root, store = turtle_tree(tmp_path / "rdf", RELEASE), tmp_path / "store"
+    data, ontology = f"{root}/data", ("--ontology", f"{root}/ontology")
+    dump = f"{run('dump', data, '--bzip2')[1]['folder']}/ntriples"
+    assert run("load-ntriples", dump)[1]["n_triples"] == 4
+    assert run("extract-module", data, "--model", root, *ontology)[1]["n_module_triples"] == 3
+    assert run("diff", f"{data}/one.ttl", f"{data}/two.ttl", "--edits")[1]["n_edits"] == 1
+    run("publish-conforming", data, *ontology, "--shapes", f"{root}/shapes", "--store", store)
+    assert_rows(GraphStore(spark, str(store)).read("register").select("s"), [(full(":x"),)] * 3)
+
+
 def test_a_refresh_resumes_with_the_files_that_are_new(spark, run, tmp_path):
     arrivals = str(tmp_path / "arrivals")
     for day, keys in ((3, "ab"), (4, "c")):

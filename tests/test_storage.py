@@ -115,6 +115,14 @@ def test_a_finished_job_leaves_no_scratch_tables(spark, tmp_path, output):
     assert tables() == before and outcome.result.count() == 1
 
 
+def test_small_tables_are_stored_in_few_files(spark):
+    rows = spark.range(100, numPartitions=5).select(F.monotonically_increasing_id().alias("id"))
+    with scratch.tables_of_size(spark, 800):
+        small = scratch.materialize(rows)
+    assert len(small.inputFiles()) == 1 and small.distinct().count() == 100
+    assert len(scratch.materialize(rows).inputFiles()) == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
