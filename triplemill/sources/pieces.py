@@ -148,7 +148,7 @@ def _choose_cuts(chunks: DataFrame, places: DataFrame, syntax: RecordSyntax) ->
 
 def _reopening(quote: Column) -> Column:
     """Text that leaves a quote open. Its letter keeps the quote apart from any that follows."""
-    return F.when(quote == "", "").otherwise(F.concat(quote, F.lit("x")))
+    return F.when(F.length(quote) > 0, F.concat(quote, F.lit("x"))).otherwise("")
 
 
 def _cut(chunks: DataFrame, cuts: DataFrame) -> DataFrame:
