@@ -14,11 +14,10 @@ ship_with_tasks(__name__)
 
 def finite_vector(name: str = "embedding") -> Column:
     """A column's vector in doubles. It is null if empty, or if any entry is null or not finite."""
-    vector = F.col(name).cast("array<double>")
-    # Sorting puts null first and NaN last, so the two ends speak for all entries.
-    in_order = F.sort_array(vector)
-    least, greatest = (F.try_element_at(in_order, F.lit(end)) for end in (1, -1))
-    return F.when((least > -np.inf) & (greatest < np.inf), vector)
+    # A search that finds nothing gives null if the array holds one, so this rules out both.
+    is_complete = ~F.array_contains(name, F.lit(np.nan).cast("float"))
+    is_bounded = (F.array_min(name) > -np.inf) & (F.array_max(name) < np.inf)
+    return F.when(is_complete & is_bounded, F.col(name).cast("array<double>"))
 
 
 def common_dimension(rows: DataFrame) -> int:
