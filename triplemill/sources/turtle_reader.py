@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import islice
+from itertools import chain, islice, takewhile
 from typing import Any
 
 import pyarrow as pa
@@ -121,21 +121,19 @@ def _triples_in_batches(piece: dict[str, Any], shared_labels: bool) -> Iterator[
     decoder = Decoder(_node_namer(piece["file_name"], place_in_file, shared_labels))
     tokens, is_own = tokenize(opening + piece["text"].decode()), False
 
-    def own_tokens() -> Iterator[re.Match]:
+    def replay() -> Iterator[re.Match]:
         nonlocal is_own
         yield from islice(tokens, len(reopening))
         decoder.triples, is_own = [], True
-        if not piece["pauses"]:
-            yield from tokens
-        for token in tokens:
-            if token.lastgroup == "end":
-                break
-            yield token
+
+    def up_to_the_cut() -> Iterator[re.Match]:
+        yield from takewhile(lambda token: token.lastgroup != "end", tokens)
         raise _EndOfPiece
 
+    in_turn = chain(replay(), up_to_the_cut() if piece["pauses"] else tokens)
     first_line = piece["first_line"] - opening.count("\n")
     with suppress(_EndOfPiece):
-        for _ in decoder.read(directives).step_through(own_tokens(), first_line):
+        for _ in decoder.read(directives).step_through(in_turn, first_line):
             if len(decoder.triples) > _ROWS_PER_BATCH and is_own:
                 yield decoder.triples
                 decoder.triples = []
