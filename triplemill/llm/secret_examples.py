@@ -32,6 +32,17 @@ _PLACEHOLDERS = (
     "self.token",
     "required",
 )
+_MESSAGES = (
+    "Enter your password",
+    "your secret key here",
+    "The token has expired",
+    "Password must not be empty",
+    "replace this value",
+    "<insert access token>",
+)
+_PHRASE_WORDS = ("amber", "walrus", "pencil", "orbit", "meadow", "violin", "copper", "tulip", "fog")
+_SITES = ("https://media.", "http://www.shop.", "https://docs.", "www.")
+_PAGES = ("example/v/", "example/share/", "example/d/", "example/photos/album/")
 _NAME_PARTS = ("User", "Request", "Handler", "Service", "Default", "Manager", "Window", "Parser")
 
 
@@ -48,6 +59,11 @@ def starter_findings(spark: SparkSession, per_setting: int = 120) -> DataFrame:
     )
     identifier = F.concat(F.lit("get"), *(_one_of(_NAME_PARTS, draw) for draw in range(4)))
     chosen = F.concat(_one_of(_NAME_PARTS), _random(digits, 2, 4), _random("!#", 0, 1))
+    words = [_one_of(_PHRASE_WORDS, draw) for draw in range(4)]
+    phrase = F.concat(F.concat_ws(" ", *words), _random(digits, 0, 2))
+    quoted = F.concat(prose, _one_of(_NAMES), _one_of(('="', ' = "', '": "', " = '")))
+    site = F.concat(prose, _one_of(_SITES))
+    page = F.concat(site, _one_of(_PAGES))
     settings = [
         (True, anywhere, assigned, _random(hexadecimal, 8, 24)),
         (True, anywhere, assigned, _random(hexadecimal, 24, 64)),
@@ -56,12 +72,19 @@ def starter_findings(spark: SparkSession, per_setting: int = 120) -> DataFrame:
         (True, anywhere, assigned, chosen),
         (True, anywhere, F.lit("postgres://app:"), _random(mixed, 8, 24)),
         (True, anywhere, F.lit("Authorization: Bearer "), _random(mixed + "-_", 24, 80)),
+        (True, anywhere, assigned, _random(mixed + "&;,.", 10, 24)),
+        (True, anywhere, quoted, phrase),
+        (True, anywhere, F.concat(page, _one_of(("?token=", "?api_key="))), _random(mixed, 12, 40)),
         (True, anywhere, prose, key_block),
+        (True, anywhere, prose, F.substring_index(key_block, "\n", 2)),
         (True, _one_of(_PATHS + _SAMPLE_PATHS), prose, cloud_key),
         (True, anywhere, prose, F.translate(cloud_key, "234567", "QWXJKZ")),
         (True, anywhere, prose, F.concat(_one_of(_PROVIDERS), _random(mixed, 20, 40))),
         (False, anywhere, assigned, _one_of(_PLACEHOLDERS)),
         (False, anywhere, assigned, identifier),
+        (False, anywhere, quoted, _one_of(_MESSAGES)),
+        (False, anywhere, site, F.concat(_one_of(_PAGES), _random(mixed + "-_", 10, 44))),
+        (False, anywhere, F.concat(page, _one_of(("?v=", "?ref=", "#"))), _random(mixed, 16, 32)),
         (False, _one_of(_SAMPLE_PATHS), assigned, chosen),
         (False, anywhere, F.lit("postgres://user:"), _one_of(_PLACEHOLDERS)),
         (False, anywhere, prose, F.concat(_one_of((*_PROVIDERS, "AKIA")), _random("X", 16, 36))),

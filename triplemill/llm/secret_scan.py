@@ -49,10 +49,22 @@ _ASSIGNMENT = (
 )
 _URL_USER = r"://[^\s:/@]{1,64}:"
 _KEY_LINE = "-----{} [A-Z ]{{0,24}}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BODY = rf"(?:[^-]++|-(?!----))*+{_KEY_LINE.format('END')}"
+# A key that was cut off goes on for as long as its lines, real or escaped, are headers or base64.
+_OPEN_KEY_BODY = (
+    r"(?:[ \t]*+(?:(?:[\r\n]|\\[rn])[ \t]*+)++"
+    r"(?:(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+"
+    r"""|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?=[ \t]*+(?:[\r\n\\"']|\z))))++"""
+)
+_QUOTED_VALUE = "|".join(rf"(?<={q})(?:[^{q}\\\r\n]|\\.){{6,}}+(?={q})" for q in "\"'")
+# Punctuation inside a bare value belongs to it, unless it leads on to the next setting.
+_PLAIN = r"""[^\s"',;&.)]"""
+_NEXT_SETTING = r"(?:(?<=[,;&])|(?<=;)[A-Za-z]{1,16}+ )[\w.-]{1,32}+=[^=\s]"
+_BARE_VALUE = rf"(?:{_PLAIN}|[,;&.)]++(?={_PLAIN})(?!{_NEXT_SETTING})){{6,}}+"
 _CANDIDATE = "|".join(
     [
-        rf"{_KEY_LINE.format('BEGIN')}(?:[^-]++|-(?!----))*+{_KEY_LINE.format('END')}",
-        rf"""(?=[pstkcbPSTKCB]){_ASSIGNMENT}[^\s"',;&]{{5,}}[^\s"',;&.)]""",
+        rf"{_KEY_LINE.format('BEGIN')}(?:{_KEY_BODY}|{_OPEN_KEY_BODY})",
+        rf"(?=[pstkcbPSTKCB]){_ASSIGNMENT}(?:{_QUOTED_VALUE}|{_BARE_VALUE})",
         rf"{_URL_USER}[^\s/@]{{4,}}+(?=@)",
         r"(?<![\w+/-])(?=[\w+/-]{16})[\w+/-][a-z_+/-]*+[A-Z0-9][\w+/-]*+={0,2}",
     ]
@@ -211,6 +223,8 @@ def _features(candidate: Column, before: Column, after: Column, path: Column) ->
         mentions(before, _SECRET_WORDS),
         mentions(before, _HARMLESS_WORDS),
         mentions(after, _HARMLESS_WORDS),
+        before.rlike(r"""(?:://|www\.)[^\s"'<>]*\z"""),
+        mentions(candidate, _SECRET_WORDS),
     ]
     return F.array(*(feature.cast("double") for feature in features))
 
