@@ -10,10 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.building import read_table
 from tests.comparing import assert_rows
 from tests.llm.texts import ODD_ROWS, prose
 from triplemill.llm.kneser_ney import text_log_probabilities, train_language_model
 from triplemill.llm.quality import COUNTS, count_text, judge_quality
+from triplemill.llm.queries import quality_verdicts
 from triplemill.sizing import small_frame
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,7 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 def plain_counts(text):
     words = re.findall(WORD, text)
     windows = list(zip(words, words[1:], words[2:]))
-    covered = {i + j for i, run in enumerate(windows) if windows.count(run) > 1 for j in range(3)}
+    times = Counter(windows)
+    covered = {i + j for i, run in enumerate(windows) if times[run] > 1 for j in range(3)}
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     n_symbols = len(re.findall("[#*$%&|<>]", text))
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(covered)
@@ -104,3 +107,25 @@ def test_each_language_rejects_what_lies_outside_its_own_band(corpus, either_joi
 
 def test_an_empty_corpus_has_no_verdicts(corpus):
     assert_rows(judge_quality(corpus([])), [])
+
+
+def test_noise_is_rejected_in_a_small_language_and_in_one_without_spaces(corpus):
+    draw = random.Random(1)
+
+    def noise(word_chars):
+        return " ".join("".join(draw.choices("qwxyzjcfh", k=word_chars)) for _ in range(60))
+
+    def unspaced(seed):
+        return " ".join(prose(60, 100 * seed + i).replace(" ", "") for i in range(60))
+
+    rows = [(i, prose(200, seed=i), "small") for i in range(8)] + [(-1, noise(9), "small")]
+    rows += [(i, unspaced(i), "unspaced") for i in range(10, 25)] + [(-2, noise(250), "unspaced")]
+    judged = judge_quality(corpus(rows, "doc_id long, text string, lang string"))
+    expected = [(i, False, i >= 0) for i, _, _ in rows]
+    assert_rows(judged.select("doc_id", "base_failed", "kept"), expected)
+
+
+def test_the_sample_documents_get_the_plain_counts(spark, small_tables):
+    docs = read_table(small_tables, "documents")
+    expected = [(doc["doc_id"], *plain_counts(doc["text"] or "")) for doc in docs]
+    assert_rows(quality_verdicts(spark, small_tables).select("doc_id", *COUNTS), expected)

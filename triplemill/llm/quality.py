@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from triplemill.llm.arrays import flat_bytes, row_numbers, row_sums
 from triplemill.llm.corpus import id_and_text, join_stored
 from triplemill.llm.kneser_ney import LanguageModel, text_log_probabilities, train_language_model
-from triplemill.scratch import materialize
+from triplemill.scratch import materialize, release
 from triplemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,11 +28,12 @@ SYMBOLS = b"#*$%&|<>"
 
 FENCE = 4.0
 MIN_MARGIN = 0.2
-MIN_DOCUMENTS = 10
+PRIOR_DOCUMENTS = 10.0
+TERM_CHARS = 16
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_MAX_LOG_PERPLEXITY = 100
+_BIN_WIDTH = 0.001  # As a share of the value, so a few thousand bins cover any range.
 
 
 def language_texts(docs: DataFrame) -> DataFrame:
@@ -46,17 +47,18 @@ def judge_quality(
     model: LanguageModel | None = None,
     fence: float = FENCE,
     min_margin: float = MIN_MARGIN,
-    min_documents: int = MIN_DOCUMENTS,
+    prior_documents: float = PRIOR_DOCUMENTS,
 ) -> DataFrame:
     """For every row: ``doc_id``, the counts of ``count_text``, ``base_failed``, ``kept`` and why.
 
     ``base_failed`` marks too few words, as in a null or empty text, or too many repeated ones. Any
-    other document is kept if ``lower <= log_perplexity <= upper``. Perplexity is per word that has
-    a letter or digit, under ``model`` or else under one counted from all of ``docs``.
+    other document is kept if ``lower <= log_perplexity <= upper``. Perplexity is per term (see
+    ``count_text``), under ``model`` or else under one counted from all of ``docs``.
 
     A language's band reaches ``fence`` interquartile ranges beyond the quartiles of its documents
     that pass the base rules, and at least ``min_margin`` times their median, since many copies can
-    make the quartiles meet. A language with fewer than ``min_documents`` has no band and keeps all.
+    make the quartiles meet. Few documents say little about a range, so each language's is averaged
+    with that of ``prior_documents`` imagined ones, which spread as all languages do on the whole.
     Repeated rows and null ids are judged like any other, and an empty table gives no rows.
     """
     texts = language_texts(docs)
@@ -71,7 +73,7 @@ def judge_quality(
             "round(-log_p / greatest(n_terms, 1), 6) AS log_perplexity",
         )
     )
-    bands = materialize(_bands(rated.where("NOT base_failed"), fence, min_margin, min_documents))
+    bands = _bands(rated.where("NOT base_failed"), fence, min_margin, prior_documents)
     return join_stored(rated, bands, "lang", "left").selectExpr(
         "doc_id",
         *COUNTS,
@@ -88,18 +90,20 @@ def count_text(texts: pa.Array) -> dict[str, np.ndarray]:
 
     ``word_chars`` are the code points in words, and ``n_symbols`` those of ``SYMBOLS``.
     ``n_dup_lines`` have a word and equal an earlier line. ``n_repeat_words`` lie in a run of three
-    that the text has more than once. ``n_terms`` are the words with a letter or a digit.
+    that the text has more than once. ``n_terms`` are the words with a letter or a digit; one
+    counts again after every ``TERM_CHARS``, since some scripts put no spaces between words.
     """
     split = pc.ascii_split_whitespace(texts)
     encoded, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
     distinct, words = encoded.dictionary, encoded.indices.to_numpy()
     lengths = pc.utf8_length(distinct).to_numpy()
     data, byte_bounds = flat_bytes(distinct)
+    is_term = np.asarray(pc.match_substring_regex(distinct, r"[\pL\pN]"))
     by_word = {
         "n_words": lengths > 0,  # White space at either end of a text splits off an empty word.
         "word_chars": lengths,
         "n_symbols": row_sums(np.isin(data, list(SYMBOLS)), byte_bounds),
-        "n_terms": np.asarray(pc.match_substring_regex(distinct, r"[\pL\pN]")),
+        "n_terms": is_term * -(-lengths // TERM_CHARS),
     }
     counts = {name: row_sums(values[words], bounds) for name, values in by_word.items()}
 
@@ -124,15 +128,22 @@ def _count_duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _bands(rated: DataFrame, fence: float, min_margin: float, min_documents: int) -> DataFrame:
-    """``lang, lower, upper``, from exact quartiles of a histogram with a bounded number of bins."""
-    value = F.round(F.least("log_perplexity", F.lit(_MAX_LOG_PERPLEXITY)), 2).alias("value")
+def _bands(rated: DataFrame, fence: float, min_margin: float, prior_documents: float) -> DataFrame:
+    """A stored table of ``lang, lower, upper``, from the quartiles of a histogram of all rows."""
+    value = F.expm1(F.round(F.log1p("log_perplexity") / _BIN_WIDTH) * _BIN_WIDTH).alias("value")
     quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("q")
     histogram = rated.groupBy("lang", value).count()
-    spread = histogram.groupBy("lang").agg(quartiles, F.sum("count").alias("n_documents"))
-    margin = F.expr(f"greatest({fence} * (q[2] - q[0]), {min_margin} * q[1])")
-    # The last bin is open, so a quartile in it says nothing about where the band should end.
-    upper = F.when(F.col("q")[2] < _MAX_LOG_PERPLEXITY, F.col("q")[2] + margin).otherwise(np.inf)
-    return spread.where(F.col("n_documents") >= min_documents).select(
-        "lang", (F.col("q")[0] - margin).alias("lower"), upper.alias("upper")
+    languages = materialize(
+        histogram.groupBy("lang")
+        .agg(quartiles, (F.sum("count") - 1).alias("weight"))
+        .withColumn("spread", F.expr("coalesce(try_divide(q[2] - q[0], q[1]), 0)"))
     )
+    weighted = F.col("weight") * F.col("spread")
+    pooled = languages.select(F.try_divide(F.sum(weighted), F.sum("weight"))).first()[0] or 0.0
+    spread = F.try_divide(weighted + prior_documents * pooled, F.col("weight") + prior_documents)
+    low, median, high = (F.col("q")[i] for i in range(3))
+    margin = F.greatest(fence * spread, F.lit(min_margin)) * median
+    ends = F.round(low - margin, 6).alias("lower"), F.round(high + margin, 6).alias("upper")
+    bands = materialize(languages.select("lang", *ends))
+    release(languages)
+    return bands
