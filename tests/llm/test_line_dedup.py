@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.texts import ODD_ROWS, levenshtein, prose
+from triplemill.llm import line_dedup
 from triplemill.llm.line_dedup import deduplicate_lines, remove_repeated_lines
 
 
@@ -53,3 +54,18 @@ def test_emptied_documents_go_and_shortened_ones_are_measured_again(corpus):
     assert kept.dtypes == docs.dtypes
     expected = [rows[0], (2, "\nown line", 9), rows[3], (5, "the same line again", 19)]
     assert_rows(kept.select("doc_id", "text", "n_chars"), expected)
+
+
+def test_lines_that_only_share_a_template_emit_no_variants(corpus, monkeypatch):
+    near_repeats, n_suspects = line_dedup._near_repeats, []
+
+    def counting(suspects, max_edits):
+        n_suspects.append(suspects.count())
+        return near_repeats(suspects, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_near_repeats", counting)
+    template = "This page was last changed by an editor who noted that"
+    rows = [(i, f"{template} {prose(20, seed=i)[:45]}") for i in range(3000)]
+    rows.append((3000, f"{rows[5][1][:70]}#{rows[5][1][70:]}"))
+    assert_rows(deduplicate_lines(corpus(rows)).where("text = ''").select("doc_id"), [(3000,)])
+    assert n_suspects == [2]

@@ -7,8 +7,10 @@ variant whose gaps and closed deletions on both sides are no more than the bound
 only be verified against the earliest line of each variant, never against all lines that share it.
 
 A line has about twice as many variants as characters for one edit, and the square of that for two.
-Two exact steps keep that affordable. Equal lines are merged first. And since ``k`` edits leave one
+Exact steps keep that affordable. Equal lines are merged first. And since ``k`` edits leave one
 of ``k + 1`` segments intact, a line that shares no segment has no neighbour and emits no variants.
+Lines filled into one template do share a segment. For one edit they are therefore sifted again, by
+whether any other line equals them everywhere outside one of several short blocks.
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _GAP = 0x110001  # Characters count from 1, so this is none of them.
 _VARIANTS = "line long, variant long, n_closed int, n_edits int"
 _VARIANTS_PER_BATCH = 1 << 17
+_BLOCKS = 8
 
 
 def deduplicate_lines(
@@ -140,6 +143,9 @@ def _removed_lines(texts: DataFrame, max_edits: int, min_near_chars: int) -> Dat
     copied = distinct.where("n_copies > 1").select("low", "high", "first")
     copies = join_sparse(lines.drop("segments"), copied, ["low", "high"]).where("place != first")
     suspects = _lines_sharing_a_segment(placed, distinct)
+    if max_edits == 1:
+        suspects, unsifted = _lines_equal_but_for_a_block(suspects), suspects
+        release(unsifted)
     places = copies.select("place").unionByName(_near_repeats(suspects, max_edits))
     numbers = F.array_sort(F.collect_set("place.number")).alias("removed_lines")
     removed = materialize(places.groupBy("place.document").agg(numbers))
@@ -177,6 +183,26 @@ def _lines_sharing_a_segment(placed: DataFrame, distinct: DataFrame) -> DataFram
     return suspects
 
 
+def _lines_equal_but_for_a_block(suspects: DataFrame) -> DataFrame:
+    """A stored table of the suspects that could be one edit from another.
+
+    The edit lies in one block of the shorter line, and both have the same text before and after it.
+    """
+    keys = []
+    for n in ("n", "(n - 1)"):
+        for block in range(_BLOCKS):
+            start, end = (f"int({n} * {i}L div {_BLOCKS})" for i in (block, block + 1))
+            keys.append(f"xxhash64({n}, {block}, left(text, {start}), right(text, {n} - {end}))")
+    measured = suspects.withColumn("n", F.length("text"))
+    keyed = measured.selectExpr("line", f"explode(array({', '.join(keys)})) AS key")
+    shared = materialize(keyed.groupBy("key").count().where("count > 1").select("key"))
+    lines = materialize(join_sparse(keyed, shared, "key", "left_semi").select("line").distinct())
+    sifted = materialize(join_sparse(suspects, lines, "line", "left_semi"))
+    release(shared)
+    release(lines)
+    return sifted
+
+
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each line that is within the bound of an earlier one."""
 
