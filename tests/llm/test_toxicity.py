@@ -1,6 +1,7 @@
 """The subword classifier, on made-up prose in which a few mild insults stand for toxic words."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -76,3 +77,14 @@ def test_held_out_documents_of_the_sample_tables_are_classified(spark, medium_ta
     judged = scored.join(read_table(spark, medium_tables, "labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.8 and flagged[0] < 0.03
+
+
+def test_held_out_labels_change_no_score(spark, corpus, tmp_path):
+    rows, scores = [(i, *labelled_text(i)) for i in range(60)], []
+    docs = corpus([row[:2] for row in rows])
+    for flip in (0, 1):
+        labels = [(i, toxic ^ flip * (zlib.crc32(b"%d" % i) % 3 == 1)) for i, _, toxic in rows]
+        small_frame(spark, labels, LABELS).write.parquet(f"{tmp_path}/{flip}/labels.parquet")
+        model = queries.toxicity_model(docs, f"{tmp_path}/{flip}")
+        scores.append(rows_of(toxicity.score_toxicity(docs, model)))
+    assert_rows(*scores)
