@@ -6,6 +6,7 @@ items of each size share a bin. The work depends on the number of sizes, not on
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,11 @@ Pattern = tuple[tuple[int, int], ...]  # Pairs of a size and its number of items
 
 _GAP = 1e-4  # The search ends when at most this share of the bins could still be saved.
 _EPSILON = 1e-7
-_PRICINGS_PER_SIZE = 20
+_ROUNDING_LOSS = 0.01  # Bins per size. Rounding the solution would lose a smaller saving again.
+_PIVOT_WORK = 1 << 32  # Entries of the basis's inverse that the search may update in all.
+_ROWS_AT_ONCE = 16
+
+_log = logging.getLogger(__name__)
 
 
 def plan_bins(demand: np.ndarray) -> dict[Pattern, int]:
@@ -35,11 +40,23 @@ def plan_bins(demand: np.ndarray) -> dict[Pattern, int]:
     return dict(plan)
 
 
+def tight_patterns(plan: dict[Pattern, int], capacity: int, max_room: int) -> dict[Pattern, int]:
+    """The part of a plan with at most ``max_room`` free in each bin.
+
+    It is the whole plan if the other items would need as many bins even when cut at will.
+    """
+    room = {pattern: capacity - sum(size * count for size, count in pattern) for pattern in plan}
+    tight = {pattern: n_bins for pattern, n_bins in plan.items() if room[pattern] <= max_room}
+    wasted = sum(room[pattern] * plan[pattern] for pattern in plan.keys() - tight.keys())
+    return tight if wasted >= capacity else plan
+
+
 def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Patterns as rows of counts, and the fractional numbers of bins that need the fewest in all.
 
     This is the revised simplex method, started from a greedy solution. The duals value each size,
-    and a knapsack over those values finds the patterns that are worth more than a bin.
+    and a knapsack over those values finds the patterns that are worth more than a bin. A search that
+    runs out of work returns the valid solution it has, and logs how far that may be from the best.
     """
     capacity, sizes = len(demand), np.flatnonzero(demand) + 1
     # Slightly uneven demands keep the simplex method from circling among tied solutions.
@@ -47,19 +64,24 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     basis, amounts, inverse = _greedy_basis(sizes, wanted, capacity)
     fewest = wanted @ sizes / capacity
 
-    for _ in range(_PRICINGS_PER_SIZE * len(sizes)):
+    work = 0
+    while len(sizes):
         duals = inverse.sum(axis=0)
         columns = best_patterns(sizes, duals, capacity)
         worth = columns @ duals
         fewest = max(fewest, wanted @ duals / worth.max())
-        if wanted @ duals <= fewest * (1 + _GAP):
+        if wanted @ duals <= fewest * (1 + _GAP) + _ROUNDING_LOSS * len(sizes):
+            break
+        if work >= _PIVOT_WORK:
+            _log.warning("The search ended at %.0f bins; %.0f may be enough", amounts.sum(), fewest)
             break
         enough = 1 + (worth.max() - 1) / 4
-        while worth.max() > enough:
+        while worth.max() > enough and work < _PIVOT_WORK:
             entering = columns[worth.argmax()]
-            basis[_pivot(inverse, amounts, entering)] = entering
-            columns = columns[worth > enough]
-            worth = columns @ inverse.sum(axis=0)
+            leaving = _pivot(inverse, amounts, entering)
+            basis[leaving] = entering
+            worth -= (worth.max() - 1) * np.einsum("ij,j", columns, inverse[leaving])
+            work += inverse.size
 
     patterns = np.zeros((len(sizes), capacity), np.int64)
     patterns[:, sizes - 1] = basis
@@ -111,7 +133,9 @@ def _pivot(inverse: np.ndarray, amounts: np.ndarray, entering: np.ndarray) -> in
     leaving = limiting[(amounts[limiting] / direction[limiting]).argmin()]
     row, amount = inverse[leaving] / direction[leaving], amounts[leaving] / direction[leaving]
     changed = np.flatnonzero(np.abs(direction) > _EPSILON**2)
-    inverse[changed] -= np.outer(direction[changed], row)
+    for first in range(0, len(changed), _ROWS_AT_ONCE):
+        rows = changed[first : first + _ROWS_AT_ONCE]
+        inverse[rows] -= np.outer(direction[rows], row)
     np.maximum(amounts - amount * direction, 0, out=amounts)
     inverse[leaving], amounts[leaving] = row, amount
     return leaving

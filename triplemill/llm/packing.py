@@ -2,31 +2,36 @@
 
 ``cut_into_pieces`` tokenizes, and cuts only documents that are longer than a sequence.
 ``place_pieces`` solves a cutting-stock problem on the histogram of the lengths, ranks the pieces of
-each length, and deals them to the solution's slots by rank. ``assemble_sequences`` joins the ids.
+each length, and deals them to the solution's slots by rank. ``pack_documents`` does both, and also
+cuts the pieces that no pattern holds tightly. ``assemble_sequences`` joins the ids.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplemill.llm.arrays import binary_array, bounds_of, row_numbers, slices
 from triplemill.llm.corpus import id_and_text, join_stored, shuffle_partitions
-from triplemill.llm.cutting_stock import Pattern, plan_bins
+from triplemill.llm.cutting_stock import Pattern, plan_bins, tight_patterns
+from triplemill.llm.sparse_join import join_sparse
 from triplemill.llm.tokenizing import ID_TYPE, share_encoder
-from triplemill.scratch import materialize
+from triplemill.operators.joins import join_on
+from triplemill.scratch import materialize, release
 from triplemill.session import ship_with_tasks
 from triplemill.sizing import small_frame
 
 ship_with_tasks(__name__)
 
 SEQUENCE_TOKENS = 1024
-LENGTH_CLASSES = 256
+MAX_PADDING = 0.01
+
+_SLOTS = "size long, first_rank long, end_rank long, first_token long, run long, stride long"
 
 
 def cut_into_pieces(
@@ -38,7 +43,90 @@ def cut_into_pieces(
     ``ids`` holds little-endian unsigned 32-bit integers. A repeated row or one with a null id is a
     document like any other, further columns are ignored, and an empty table gives no pieces.
     """
-    get_encoder = share_encoder(docs.sparkSession, tokenizer_path, end_id)
+    return _cutter(docs.sparkSession, tokenizer_path, end_id, capacity)(docs)
+
+
+def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The pieces, uncut, with ``sequence_id`` and ``offset``, which count from 0 without gaps.
+
+    Pieces need a ``length`` from 1 to ``capacity``. Other columns are carried along and break ties,
+    so the result does not depend on partitioning; repeated rows are each placed.
+    """
+    stored = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece")))
+    return _deal(stored, capacity, max_room=capacity)
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    max_padding: float = MAX_PADDING,
+    payload: Callable[[Column], Column] = lambda ids: ids.alias("ids"),
+) -> DataFrame:
+    """``doc_id, start, length, ids, doc_tokens, sequence_id, offset`` for each piece of each row.
+
+    Some lengths, such as just over half a sequence, fit no pattern well. Patterns with more than
+    the share ``max_padding`` unused are therefore given up, if that saves a sequence. Their pieces
+    are laid end to end and cut where a sequence is full. Odd rows are as in ``cut_into_pieces``.
+
+    ``payload`` turns a piece's ids into the named column that is returned in their place. Only that
+    column is stored and shuffled; the documents with a piece to cut are tokenized a second time.
+    """
+    cut = _cutter(docs.sparkSession, tokenizer_path, end_id, capacity)
+    key = F.struct("doc_id", "start", F.xxhash64("ids").alias("digest")).alias("key")
+    piece = F.struct("doc_id", "start", "length", payload(F.col("ids")), "doc_tokens", key)
+    stored = materialize(cut(docs).select(piece.alias("piece")))
+    placed = materialize(_deal(stored, capacity, max_room=int(max_padding * capacity)))
+    release(stored)
+
+    fits = F.col("offset") + F.col("length") <= capacity
+    whole, crossing = placed.where(fits).drop("key"), placed.where(~fits)
+    owner = F.struct("doc_id").alias("owner")  # As a struct, a null id is a key like any other.
+    owners = materialize(crossing.select(owner).distinct())
+    if owners.isEmpty():
+        return whole
+    again = cut(join_sparse(id_and_text(docs).select("*", owner), owners, "owner", "left_semi"))
+    ids = again.select(key, F.col("ids").alias("all_ids")).dropDuplicates(["key"])
+    halves = join_on(crossing, ids, "key").selectExpr(
+        "doc_id",
+        "start",
+        "doc_tokens",
+        "all_ids",
+        f"stack(2, 0L, {capacity} - offset, sequence_id, offset,"
+        f" {capacity} - offset, offset + length - {capacity}, sequence_id + 1, 0L)"
+        " AS (skipped, length, sequence_id, offset)",
+    )
+    width = ID_TYPE.itemsize
+    own_ids = F.expr(f"substr(all_ids, int(skipped * {width} + 1), int(length * {width}))")
+    halves = halves.withColumn("start", F.expr("start + skipped")).select("*", payload(own_ids))
+    return whole.unionByName(halves.select(*whole.columns))
+
+
+def assemble_sequences(
+    placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """``sequence_id, n_tokens, doc_ids, offsets, ids``, with the ids padded to ``capacity``."""
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    sequences = placed.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), in_order.alias("pieces")
+    )
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, piece: F.concat(head, piece))
+    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+        F.rpad(ids, capacity * ID_TYPE.itemsize, padding).alias("ids"),
+    )
+
+
+def _cutter(
+    spark: SparkSession, tokenizer_path: str, end_id: int, capacity: int
+) -> Callable[[DataFrame], DataFrame]:
+    """``cut_into_pieces`` for any number of tables, with the tokenizer sent out once."""
+    get_encoder = share_encoder(spark, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -59,79 +147,54 @@ def cut_into_pieces(
             )
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return id_and_text(docs).mapInArrow(cut, schema)
+    return lambda docs: id_and_text(docs).mapInArrow(cut, schema)
 
 
-def place_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_classes: int = LENGTH_CLASSES
-) -> DataFrame:
-    """The pieces with ``sequence_id`` and ``offset``, which both count from 0 without gaps.
-
-    Pieces need a ``length`` from 1 to ``capacity``. Other columns are carried along and break ties,
-    so the result does not depend on partitioning; repeated rows are each placed. For planning,
-    lengths are rounded up to one of ``length_classes`` even steps, which bounds the linear program.
-    """
-    n_classes = min(length_classes, capacity)
-    pieces = pieces.drop("sequence_id", "offset")
-    size = F.expr(f"(length * {n_classes}L + {capacity - 1}) div {capacity}").alias("size")
-    stored = materialize(pieces.select(size, F.struct("*").alias("piece")))
+def _deal(stored: DataFrame, capacity: int, max_room: int) -> DataFrame:
+    """The fields of each ``piece`` and where it begins. One without a pattern may overrun."""
     # One length, such as the full one, may be that of most pieces, so each is ranked in parts.
-    salt = F.pmod(F.xxhash64("piece"), F.lit(shuffle_partitions(pieces)))
-    salted = stored.withColumn("salt", salt)
+    salt = F.pmod(F.xxhash64("piece"), F.lit(shuffle_partitions(stored)))
+    salted = stored.withColumns({"size": F.col("piece.length").cast("long"), "salt": salt})
 
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("salt")) - F.col("count")
     parts = materialize(salted.groupBy("size", "salt").count().withColumn("earlier", earlier))
-    demand = np.zeros(n_classes, np.int64)
-    for found, count in parts.groupBy("size").sum("count").collect():
-        if found is None or not 1 <= found <= n_classes:
+    demand = np.zeros(capacity, np.int64)
+    for found, count in parts.groupBy("size").sum("count").take(capacity + 1):
+        if found is None or not 1 <= found <= capacity:
             raise ValueError(f"Every piece needs a length from 1 to {capacity}")
         demand[found - 1] = count
-    slots = small_frame(
-        pieces.sparkSession,
-        _slots(plan_bins(demand)),
-        "size long, first_rank long, end_rank long, per_sequence long, first_sequence long",
-    )
+    plan = tight_patterns(plan_bins(demand), capacity, max_room)
+    slots = small_frame(stored.sparkSession, _slots(plan, demand), _SLOTS)
 
     place = F.row_number().over(Window.partitionBy("size", "salt").orderBy("piece")) - 1
     ranked = join_stored(salted.withColumn("place", place), parts, ["size", "salt"])
-    dealt = (
+    return (
         ranked.withColumn("rank", F.col("earlier") + F.col("place"))
         .join(F.broadcast(slots), "size")
         .where("first_rank <= rank AND rank < end_rank")
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-    )
-    filled = F.sum("piece.length").over(
-        Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+        .withColumn("nth", F.col("rank") - F.col("first_rank"))
+        .withColumn("token", F.expr("first_token + (nth div run) * stride + (nth % run) * size"))
+        .selectExpr("piece.*", f"token div {capacity} sequence_id", f"token % {capacity} AS offset")
     )
-    return dealt.select("piece.*", "sequence_id", (filled - F.col("piece.length")).alias("offset"))
 
 
-def assemble_sequences(
-    placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS
-) -> DataFrame:
-    """``sequence_id, n_tokens, doc_ids, offsets, ids``, with the ids padded to ``capacity``."""
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), in_order.alias("pieces")
-    )
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, piece: F.concat(head, piece))
-    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
-    return sequences.select(
-        "sequence_id",
-        "n_tokens",
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.offset").alias("offsets"),
-        F.rpad(ids, capacity * ID_TYPE.itemsize, padding).alias("ids"),
-    )
-
+def _slots(plan: dict[Pattern, int], demand: np.ndarray) -> Iterator[tuple[int, ...]]:
+    """Where the ranks of each size lie among the tokens of all sequences: a few rows per size.
 
-def _slots(plan: dict[Pattern, int]) -> Iterator[tuple[int, ...]]:
-    """Which ranks of each size go to the sequences of each pattern: a few rows per length class."""
+    From ``first_token`` on, ``run`` pieces follow each other every ``stride`` tokens. What the plan
+    leaves out comes after its sequences, end to end.
+    """
     dealt: Counter[int] = Counter()
-    first_sequence = 0
+    capacity, token = len(demand), 0
     for pattern, n_sequences in sorted(plan.items()):
-        for size, per_sequence in pattern:
+        offset = 0
+        for size, run in reversed(pattern):
             first_rank = dealt[size]
-            dealt[size] += per_sequence * n_sequences
-            yield size, first_rank, dealt[size], per_sequence, first_sequence
-        first_sequence += n_sequences
+            dealt[size] += run * n_sequences
+            yield size, first_rank, dealt[size], token + offset, run, capacity
+            offset += run * size
+        token += n_sequences * capacity
+    for size, n_pieces in enumerate(demand.tolist(), 1):
+        if n_left := n_pieces - dealt[size]:
+            yield size, dealt[size], n_pieces, token, 1, size
+            token += n_left * size
