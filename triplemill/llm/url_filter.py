@@ -21,15 +21,22 @@ from triplemill.llm.corpus import join_stored
 from triplemill.operators.joins import join_on
 from triplemill.scratch import materialize, release
 
-MAX_DEPTH = 8
 MIN_BRANCH_LABELS = 5
 MIN_Z_SCORE = 3.0
 PRIOR_WEIGHT = 5.0
 BLOCK_PURITY = 0.6
+MIN_PAGE_LETTERS = 200
+MIN_LETTER_SHARE = 0.6
 
+_FAMILY = ("host", "above", "level")
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _HEX_ID = "(?<![0-9A-Za-z])(?=[a-fA-F-]{0,64}[0-9])[0-9a-fA-F-]{16,}+"
+# Comments, elements that hold no content, tags and entities. What is left open runs to the end.
+_MARKUP = (
+    r"(?is)<!--.*?(?:-->|\z)|<(title|script|style|nav|footer)\b.*?(?:</\1\s*+>|\z)"
+    r"|<[a-z/!][^>]*+>?|&#?\w{1,10}+;"
+)
 
 
 @dataclass(frozen=True)
@@ -48,37 +55,49 @@ class TemplateTree:
     branches: dict[int, DataFrame]
     templates: DataFrame
     hosts: DataFrame
-    max_depth: int
+
+
+def label_pages(
+    pages: DataFrame,
+    rules: Sequence[Rule] = (),
+    min_letters: int = MIN_PAGE_LETTERS,
+    min_letter_share: float = MIN_LETTER_SHARE,
+) -> DataFrame:
+    """``url, is_bad`` for every row of ``url, html``: labels for a crawl that nobody has reviewed.
+
+    The rule that fits a page labels it. Any other page is bad if its visible text has fewer than
+    ``min_letters`` letters, or if they are under ``min_letter_share`` of what is not white space.
+    Null ``html`` then gives a null label. Repeated rows each count, and other columns are ignored.
+    """
+    visible = F.regexp_replace(F.col("html").cast("string"), rf"{_MARKUP}|\s++", "")
+    parsed = pages.select("url", *_host_and_path(), visible.alias("visible"))
+    letters = F.length(F.regexp_replace("visible", r"[^\p{L}\p{M}]++", ""))
+    is_poor = letters < F.greatest(F.lit(min_letters), min_letter_share * F.length("visible"))
+    is_bad = F.coalesce(_best_rule(rules).verdict == "block", is_poor)
+    return parsed.select("url", is_bad.alias("is_bad"))
 
 
 def learn_templates(
     labelled: DataFrame,
-    max_depth: int = MAX_DEPTH,
     min_branch_labels: int = MIN_BRANCH_LABELS,
     min_z_score: float = MIN_Z_SCORE,
     prior_weight: float = PRIOR_WEIGHT,
 ) -> TemplateTree:
     """Learn from all rows of ``url`` and the boolean ``is_bad``. Repeated rows each count.
 
-    Rows without a label or a host are ignored. What a path has beyond ``max_depth`` stays in its
-    last segment. Purity is the share of bad labels after adding ``prior_weight`` imagined ones: to
-    a template at the purity of the rest of its host, and to a host at that of all labels.
+    Rows without a label or a host are ignored, and paths may have any depth. Purity is the share
+    of bad labels after adding ``prior_weight`` imagined ones: to a template at the purity of the
+    rest of its host, and to a host at that of all labels.
     """
     parsed = labelled.select(*_host_and_path(), F.col("is_bad").cast("boolean"))
     paths = materialize(
-        parsed.where("is_bad IS NOT NULL AND host != ''")
-        .groupBy("host", _segments(max_depth))
-        .agg(F.count("*").alias("n"), F.count_if("is_bad").alias("n_bad"))
+        parsed.where("host != ''")
+        .groupBy("host", _segments())
+        .agg(F.count("is_bad").alias("n"), F.count_if("is_bad").alias("n_bad"))
+        .where("n > 0")
     )
-    depth, n, n_bad = paths.select(F.max(F.size("segments")), *_totals()).first()
-
-    branches: dict[int, DataFrame] = {}
-    for level in range(depth or 0):
-        walked = _walk(paths.where(F.size("segments") > level), branches)
-        counted = walked.groupBy("host", *_branch(level)).agg(*_totals())
-        named = materialize(_distinct_branches(counted, min_branch_labels, min_z_score))
-        if not named.isEmpty():
-            branches[level] = named
+    n, n_bad = paths.select(*_totals()).first()
+    branches = _grow_branches(paths, min_branch_labels, min_z_score)
 
     def smoothed(n_bad: str, n: str, prior: str | float) -> str:
         return f"({n_bad} + {prior_weight}D * {prior}) / ({n} + {prior_weight}D)"
@@ -92,7 +111,7 @@ def learn_templates(
     leaves = _walk(paths, branches).groupBy("host", _template()).agg(*_totals())
     templates = materialize(join_stored(leaves, hosts, "host").select(*leaves.columns, purity))
     release(paths)
-    return TemplateTree(branches, templates, hosts, max_depth)
+    return TemplateTree(branches, templates, hosts)
 
 
 def judge_urls(
@@ -110,7 +129,7 @@ def judge_urls(
     and null ids are judged like any other, further columns are ignored, and no pages give no rows.
     """
     parsed = pages.select("page_id", *_host_and_path())
-    walked = _walk(parsed.select("*", _segments(tree.max_depth)), tree.branches)
+    walked = _walk(parsed.select("*", _segments()), tree.branches)
     placed = walked.select("page_id", "host", "path", _template())
     known = join_stored(placed, tree.templates.drop("n", "n_bad"), ["host", "template"], "left")
     rated = join_stored(known, tree.hosts, "host", "left").withColumn("fit", _best_rule(rules))
@@ -129,9 +148,9 @@ def _host_and_path() -> tuple[Column, Column]:
     return host.alias("host"), F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path")
 
 
-def _segments(max_depth: int) -> Column:
+def _segments() -> Column:
     shape = F.regexp_replace(F.regexp_replace("path", _HEX_ID, "{id}"), "[0-9]+", "{n}")
-    segments = F.split(F.btrim(shape, F.lit("/")), "/+", max_depth)
+    segments = F.split(F.btrim(shape, F.lit("/")), "/+")
     return F.array_remove(segments, "").alias("segments")
 
 
@@ -165,15 +184,40 @@ def _walk(paths: DataFrame, branches: dict[int, DataFrame]) -> DataFrame:
     return paths
 
 
+def _grow_branches(paths: DataFrame, min_labels: int, min_z_score: float) -> dict[int, DataFrame]:
+    """The named branches by level.
+
+    A pass tests all open levels at once, as if only wildcards lay between. That is true down to
+    the first level with a find, so there is one pass for each such level, however deep paths go.
+    """
+    branches: dict[int, DataFrame] = {}
+    settled = 0
+    while True:
+        walked = _walk(paths.where(F.size("segments") > settled), branches)
+        above = F.slice("steps", 1, settled).alias("above")
+        each_level = F.posexplode("segments").alias("level", "segment")
+        levels = walked.select("host", above, "segments", "n", "n_bad").select("*", each_level)
+        counted = levels.where(F.col("level") >= settled).groupBy(*_FAMILY, "segment")
+        found = materialize(_distinct_branches(counted.agg(*_totals()), min_labels, min_z_score))
+        level = found.select(F.min("level")).first()[0]
+        if level is None:
+            release(found)
+            return branches
+        steps = F.concat("above", F.array_repeat(F.lit("*"), level - settled))
+        named = found.where(F.col("level") == level)
+        branches[level] = named.select("host", F.array_join(steps, "/").alias("parent"), "segment")
+        settled = level + 1
+
+
 def _distinct_branches(counted: DataFrame, min_labels: int, min_z_score: float) -> DataFrame:
     """The branches that a two-proportion test tells from all their siblings taken together."""
-    families = counted.groupBy("host", "parent").agg(*_totals())
-    families = families.selectExpr("host", "parent", "n AS n_family", "n_bad / n AS share")
+    families = counted.groupBy(*_FAMILY).agg(*_totals())
+    families = families.selectExpr(*_FAMILY, "n AS n_family", "n_bad / n AS share")
     excess = F.expr("n_bad - n * share")
     variance = F.expr("n * share * (1 - share) * (1 - n / n_family)")
     differs = (variance > 0) & (excess * excess >= min_z_score**2 * variance)
-    tested = join_on(counted.where(F.col("n") >= min_labels), families, ["host", "parent"])
-    return tested.where(differs).select("host", "parent", "segment")
+    tested = join_on(counted.where(F.col("n") >= min_labels), families, _FAMILY)
+    return tested.where(differs).select(*_FAMILY, "segment")
 
 
 def _best_rule(rules: Sequence[Rule]) -> Column:
