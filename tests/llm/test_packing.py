@@ -1,17 +1,20 @@
 """The cutting-stock solver, and sequences packed by it."""
 
 import random
-from collections import Counter
-from itertools import groupby
+import zlib
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import groupby, product
 
 import numpy as np
 import pytest
 
+from tests.building import read_table
 from tests.comparing import assert_rows, rows_of
 from tests.llm.test_tokens import library_tokenizer
 from tests.llm.texts import ODD_ROWS, ids_of, prose
-from triplemill.llm import cutting_stock
-from triplemill.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
+from triplemill.llm import cutting_stock, queries
+from triplemill.llm.packing import assemble_sequences, cut_into_pieces, pack_documents, place_pieces
 from triplemill.llm.tokenizing import vocabulary_file
 from triplemill.sizing import small_frame
 
@@ -88,3 +91,70 @@ def test_the_starting_basis_is_inverted_without_a_factorisation(monkeypatch):
     sizes, wanted = np.arange(1, 61), np.random.default_rng(0).uniform(1, 99, 60)
     basis, _, inverse = cutting_stock._greedy_basis(sizes, wanted, 64)
     assert np.allclose(inverse @ basis.T, np.eye(60))
+
+
+def padding_of(layout, rows):
+    """The share of padding, once each id of each row is found once and no sequence has a gap."""
+    pieces, filled = defaultdict(list), Counter()
+    for piece in sorted(layout.collect(), key=lambda piece: piece.offset):
+        assert piece.length > 0 and piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+        pieces[piece.doc_id, piece.doc_tokens, piece.start].append(piece)
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 1024
+
+    tokenizer = library_tokenizer(TOKENIZER)
+    for doc_id, text in rows:
+        ids, at = np.array([*tokenizer.encode(text or "").ids, 0], "<u4"), 0
+        while at < len(ids):
+            here = pieces[doc_id, len(ids), at]
+            piece = next(p for p in here if p.ids_crc32 == zlib.crc32(ids[at : at + p.length]))
+            here.remove(piece)
+            at += piece.length
+        assert at == len(ids)
+    assert not any(pieces.values())
+    return 1 - filled.total() / (1024 * len(filled))
+
+
+def text_of(n_tokens, seed):
+    """Made-up text of one token a word, which has so many ids with its end id."""
+    words = random.Random(seed).choices([" the", " of", " and", " to"], k=n_tokens - 1)
+    return "".join(words)
+
+
+@pytest.mark.parametrize("n_tokens", [5, 13, 513, 600])
+def test_documents_of_one_awkward_length_get_little_padding(corpus, n_tokens):
+    rows = [(i, text_of(n_tokens, i)) for i in range(110_000 // n_tokens)]
+    assert padding_of(queries.packing_layout(corpus(rows)), rows) < 0.02
+
+
+def test_cut_pieces_of_odd_rows_carry_their_own_ids(corpus, either_join):
+    rows = ODD_ROWS + [([None, 7][i % 2], text_of(600, i % 6)) for i in range(60)]
+    packed = pack_documents(corpus(rows), vocabulary_file(TOKENIZER), 0)
+    assert padding_of(packed.selectExpr("*", "crc32(ids) AS ids_crc32"), rows) < 0.01
+
+
+def test_the_sample_documents_are_packed_whole(spark, small_tables):
+    rows = [(doc["doc_id"], doc["text"]) for doc in read_table(small_tables, "documents")]
+    assert padding_of(queries.packed_pieces(spark, small_tables), rows) < 0.02
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_plan_is_within_one_bin_of_an_exhaustive_search(seed):
+    draw = np.random.default_rng(seed)
+    sizes, demand = draw.choice(np.arange(3, 14), 4, replace=False), np.zeros(20, np.int64)
+    demand[sizes - 1] = draw.integers(1, 6, 4)
+    patterns = [counts for counts in product(range(6), repeat=4) if 0 < sizes @ counts <= 20]
+
+    @cache
+    def fewest(left):
+        rests = (tuple(n - used for n, used in zip(left, counts)) for counts in patterns)
+        return min((1 + fewest(rest) for rest in rests if min(rest) >= 0), default=0)
+
+    n_bins = sum(cutting_stock.plan_bins(demand).values())
+    assert 0 <= n_bins - fewest(tuple(demand[sizes - 1].tolist())) <= 1
+
+
+def test_a_search_that_runs_out_of_work_reports_its_gap(monkeypatch, caplog):
+    monkeypatch.setattr(cutting_stock, "_PIVOT_WORK", 0)
+    cutting_stock.plan_bins(np.array([0, 0, 1200, 600, 0, 0, 0, 0, 0, 0]))
+    assert "ended at 700 bins; 600 may be enough" in caplog.text

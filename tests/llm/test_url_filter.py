@@ -1,9 +1,17 @@
 """URL rules and path templates. All hosts are made up."""
 
+import random
+import re
+from collections import defaultdict
+from statistics import mean
+
 import pytest
 
+from tests.building import read_table
 from tests.comparing import assert_rows
-from triplemill.llm.url_filter import Rule, judge_urls, learn_templates
+from tests.llm.texts import prose
+from triplemill.llm.queries import URL_RULES, url_verdicts
+from triplemill.llm.url_filter import Rule, judge_urls, label_pages, learn_templates
 from triplemill.sizing import small_frame
 
 PAGES, LABELLED = "page_id long, url string", "url string, is_bad boolean"
@@ -36,7 +44,7 @@ def test_templates_generalise_merge_and_are_judged_by_smoothed_purity(corpus, tr
         "http://spam.example/new/template": ("/*/*", "block"),
         "http://once.example/x": ("/*", "allow"),
         "http://unseen.example/tag/x": ("/*/*", "allow"),
-        "http://a.example" + "/deep" * 20_000: ("/*" * 8, "allow"),
+        "http://a.example" + "/deep" * 20_000: ("/*" * 20_000, "allow"),
     }
     judged = judge_urls(corpus(list(enumerate(cases)), PAGES), tree)
     expected = [(i, *outcome) for i, outcome in enumerate(cases.values())]
@@ -72,3 +80,76 @@ def test_without_labels_all_is_allowed_and_without_pages_nothing_is_judged(corpu
     tree = learn_templates(corpus([], LABELLED))
     assert_rows(judge_urls(corpus([(1, "x://a/b")], PAGES), tree).select("verdict"), [("allow",)])
     assert_rows(judge_urls(corpus([], PAGES), tree), [])
+
+
+def plain_templates(pages, steps=()):
+    """Each page's template, by recursion over ``(page_id, segments, is_bad)`` of one host."""
+    level, by_segment, children = len(steps), defaultdict(list), defaultdict(list)
+    yield from ((i, "/" + "/".join(steps)) for i, segments, _ in pages if len(segments) == level)
+    family = [page for page in pages if len(page[1]) > level]
+    for page in family:
+        by_segment[page[1][level]].append(page)
+    for segment, own in by_segment.items():
+        n, share = len(own), mean(page[2] for page in family)
+        deviation = (n * share * (1 - share) * (1 - n / len(family))) ** 0.5
+        differs = n >= 5 and abs(sum(page[2] for page in own) - n * share) >= 3 * deviation > 0
+        children[segment if differs else "*"] += own
+    for step, own in children.items():
+        yield from plain_templates(own, (*steps, step))
+
+
+def test_the_tree_equals_a_plain_one_at_any_depth(corpus):
+    draw, pages = random.Random(0), []
+    for i in range(1500):
+        segments = draw.choices("abc", k=draw.choice([0, 1, 3, 12, 12]))
+        is_marked = segments[1:2] == ["a"] or segments[10:11] == ["b"]
+        pages.append((i, segments, draw.random() < (0.9 if is_marked else 0.1)))
+    rows = [(i, "http://a.example/" + "/".join(segments), bad) for i, segments, bad in pages]
+    labelled, expected = corpus(rows, f"page_id long, {LABELLED}"), list(plain_templates(pages))
+    assert any(template.split("/")[11:12] == ["b"] for _, template in expected)
+    judged = judge_urls(labelled, learn_templates(labelled))
+    assert_rows(judged.select("page_id", "template"), expected)
+
+
+def test_pages_are_labelled_by_their_rule_or_their_visible_text(corpus):
+    words = prose(100, seed=1)
+    cases = [
+        ("x://a.test/1", f"<p>{words}</p>", False),
+        ("x://a.test/2", f"<NAV>{words}</nav><!-- {words} --><p>Thin<script>{words}", True),
+        ("x://a.test/3", words + " #1$" * 200, True),
+        ("x://a.test/4", "<!--" * 50_000, True),
+        ("x://a.test/no/", words, True),
+        (None, None, None),
+    ]
+    pages = corpus([case[:2] for case in cases], "url string, html string")
+    labelled = label_pages(pages, [Rule("block", "test", "/no/")])
+    assert_rows(labelled, [(url, is_bad) for url, _, is_bad in cases])
+
+
+@pytest.mark.parametrize("n_pages", [0, 120])
+def test_learned_templates_decide_held_out_pages(spark, corpus, tmp_path, n_pages):
+    rows = [
+        (i, f"http://a.example/{'tag' if i % 2 else 'story'}/{i}", prose(3 if i % 2 else 99, i))
+        for i in range(n_pages)
+    ]
+    corpus(rows, f"{PAGES}, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    judged = url_verdicts(spark, str(tmp_path)).where("held_out")
+    expected = [(0, "/story/*", "allow"), (1, "/tag/*", "block")] if rows else []
+    assert_rows(judged.selectExpr("page_id % 2", "template", "verdict").distinct(), expected)
+
+
+def test_the_sample_urls_are_parsed_and_the_longest_rule_decides(spark, medium_tables):
+    expected = []
+    for page in read_table(medium_tables, "pages"):
+        host, path = re.match("([^/?#]*)([^?#]*)", (page["url"] or "").partition("://")[2]).groups()
+        host = host.encode().lower().decode()
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        best = max(fitting, key=lambda fit: len(fit[0]), default=(None, None))
+        expected.append((page["page_id"], host, path, *best))
+    judged = url_verdicts(spark, medium_tables).where("verdict IN ('allow', 'block')")
+    ruled = "if(rule IS NULL, NULL, verdict)"
+    assert_rows(judged.selectExpr("page_id", "host", "path", "rule", ruled), expected)

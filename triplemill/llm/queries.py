@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder with the Parquet tables ``documents`` and ``labels``.
+"""Ready-made queries over a folder with the Parquet tables ``documents, labels, pages``.
 
 Each applies one operator to a whole table. Token ids are reported as digests, not in full.
 """
@@ -12,7 +12,7 @@ from triplemill.llm.byte_bpe import decode_ids, encode_documents, load_ranks
 from triplemill.llm.corpus import read_table
 from triplemill.llm.line_dedup import deduplicate_lines
 from triplemill.llm.minhash import similar_groups
-from triplemill.llm.packing import cut_into_pieces, place_pieces
+from triplemill.llm.packing import pack_documents
 from triplemill.llm.quality import judge_quality
 from triplemill.llm.secret_examples import starter_findings
 from triplemill.llm.secret_scan import scan_secrets, train_secret_forest
@@ -20,8 +20,17 @@ from triplemill.llm.simhash import near_duplicate_groups
 from triplemill.llm.token_files import read_token_files, write_token_files
 from triplemill.llm.tokenizing import ID_TYPE, vocabulary_file
 from triplemill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from triplemill.llm.url_filter import Rule, judge_urls, label_pages, learn_templates
 from triplemill.scratch import scratch_path
 
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out from training."""
@@ -41,6 +50,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_table(spark, data_dir, "documents"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict by its URL alone, and whether it was held out from the templates."""
+    pages, is_held_out = read_table(spark, data_dir, "pages"), _is_held_out("page_id")
+    tree = learn_templates(label_pages(pages.where(~is_held_out), URL_RULES))
+    return judge_urls(pages, tree, URL_RULES).withColumn("held_out", is_held_out)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat earlier ones, and the numbers of those."""
     return deduplicate_lines(read_table(spark, data_dir, "documents"))
@@ -69,9 +85,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The pieces of any documents in sequences of 1,024 byte-level tokens, with checksums."""
-    pieces = cut_into_pieces(docs, vocabulary_file("byte_bpe_50k.json"), end_id=0)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    tokenizer = vocabulary_file("byte_bpe_50k.json")
+    return pack_documents(docs, tokenizer, 0, payload=lambda ids: F.crc32(ids).alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +109,5 @@ def token_file_index(spark: SparkSession, data_dir: str, output: str | None = No
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def _is_held_out() -> Column:
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+def _is_held_out(key: str = "doc_id") -> Column:
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
