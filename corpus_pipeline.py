@@ -1,7 +1,8 @@
 """Turns a folder's table of documents into packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
-the last return the columns of the documents.
+the last return the columns of the documents, further ones included, whatever their names. Every
+stage reads whole texts of any length, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -19,12 +20,19 @@ from triplemill.scratch import materialize, release
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents calls toxic. Null texts are empty."""
+    """Drop what a model of the folder's labelled documents calls toxic. Null texts are empty.
+
+    A score that equals the threshold is toxic. Repeated rows stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(read_table(spark, sf_dir, "documents"), sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that had no others. Null and empty texts stay."""
+    """Remove repeated lines, and the documents that had no others. Null and empty texts stay.
+
+    The smallest id keeps a line, nulls first, and a hash of the text breaks ties. Repeated rows
+    are one document and do not remove each other's lines.
+    """
     return remove_repeated_lines(docs)
 
 
@@ -34,12 +42,19 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials. Every row stays, and a text without any is unchanged."""
+    """Redact credentials. Every row stays, and a text without any is unchanged.
+
+    A null text stays null, repeated rows are redacted alike, and a tied vote means a secret.
+    """
     return redact_secrets(docs, train_secret_forest(starter_findings(spark)))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each piece of each row in a sequence. A null or empty text is just the end id."""
+    """Place each piece of each row in a sequence. A null or empty text is just the end id.
+
+    Repeated rows and those with a null id are each packed. Equally long pieces are dealt in an
+    order that depends on their content alone.
+    """
     return packing_layout(docs)
 
 
