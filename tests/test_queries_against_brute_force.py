@@ -9,12 +9,12 @@ from tests.brute_force import reports as plain
 from tests.brute_force.shacl import Checker
 from tests.building import full, read_graph, read_table
 from tests.comparing import assert_rows, rows_of, run_sql
+from triplemill.operators import overlap
 from triplemill.operators.graph import merge
 from triplemill.plans.turtle import read_export
 from triplemill.queries import formats, graphs, inference, reports, validation
 from triplemill.queries import registry as xml
 from triplemill.queries.common_sql import TRIPLE, graph_of, link, number, sql
-from triplemill.register import substitutes
 from triplemill.sources.versions import Versions
 
 HAZARD = ("HazardStatement", "HazardStatement", r"(EUH|H)[0-9]{3}[A-Za-z]{0,3}([+].+)?", False)
@@ -72,9 +72,9 @@ def test_refresh_hazard_vocabulary(spark, medium_tables, dump, output):
     assert_rows(merge(read_export(Versions(spark, output).latest()).statements), new)
 
 
-@pytest.mark.parametrize("n_common", [0, 2, substitutes.COMMON_USES])
-def test_substitute_products(spark, medium_tables, monkeypatch, n_common):
-    monkeypatch.setattr(substitutes, "COMMON_USES", n_common)
+@pytest.mark.parametrize("pairs_per_row", [0.5, overlap.PAIRS_PER_ROW, 10**6])
+def test_substitute_products(spark, medium_tables, monkeypatch, pairs_per_row):
+    monkeypatch.setattr(overlap, "PAIRS_PER_ROW", pairs_per_row)
     expected = plain.substitutes(read_graph(medium_tables, "data"))
     assert_rows(reports.substitute_products(spark, medium_tables), expected)
 

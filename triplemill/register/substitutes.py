@@ -1,26 +1,18 @@
-"""For each product that lost its approval, the active one that covers most of its uses.
-
-Joining products on their uses would pair nearly all of them through the few uses that nearly all
-have. Those commonest uses therefore become bits of a mask. Products are paired only through the
-other uses, with the common ones counted from their masks. Where a pair shares nothing else, only
-the masks matter, and the first product with each mask stands for all that have it.
-"""
+"""For each product that lost its approval, the active one that covers most of its uses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.operators.graph import union_all
-from triplemill.operators.patterns import attach, fits, join
+from triplemill.operators.overlap import best_overlaps
+from triplemill.operators.patterns import fits, join
 from triplemill.register.products import ACTIVE
 from triplemill.register.uses import product_uses
 from triplemill.scratch import materialize
-from triplemill.sizing import small_frame
 from triplemill.vocabulary import REGISTER, XSD, Vocabulary
 
 LAPSED = ("expired", "suspended", "withdrawn")
-COMMON_USES = 32
 
 
 def substitute_products(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> DataFrame:
@@ -32,47 +24,8 @@ def substitute_products(graph: DataFrame, vocabulary: Vocabulary = REGISTER) ->
     is_status = fits(p=vocabulary.base.status) & (F.col("o_dt") == XSD.string)
     states = graph.where(is_status & F.col("o").isin(ACTIVE.text, *LAPSED)).groupBy("s")
     states = states.agg(F.bool_or(F.col("o").isin(*LAPSED))).toDF("product", "is_lapsed")
-    uses = materialize(join(product_uses(graph, vocabulary), states))
-
-    sides = F.count_if("is_lapsed").alias("n_lapsed"), F.expr("count_if(!is_lapsed) AS n_active")
-    spread = materialize(uses.groupBy("crop", "pest").agg(*sides))
-    commonest = spread.orderBy(F.expr("-double(n_lapsed) * n_active"), "crop", "pest")
-    bits = [(use.crop, use.pest, 1 << n) for n, use in enumerate(commonest.take(COMMON_USES))]
-    bits = F.broadcast(small_frame(graph.sparkSession, bits, "crop string, pest string, bit long"))
-    marked = uses.join(bits, ["crop", "pest"], "left")
-    products = materialize(
-        join(marked, spread)
-        .groupBy("product", "is_lapsed")
-        .agg(
-            F.count("*").alias("n_uses"),
-            F.expr("count_if(n_active = 0) AS n_uncovered"),
-            F.expr("coalesce(bit_or(bit), 0) AS mask"),
-        )
+    uses = join(product_uses(graph, vocabulary), states).selectExpr(
+        "product AS name", "is_lapsed AS is_wanted", "struct(crop, pest) AS item"
     )
-    lapsed = products.where("is_lapsed").drop("is_lapsed")
-    active = products.where("NOT is_lapsed").selectExpr("product AS substitute", "mask AS offered")
-
-    rare = marked.where("bit IS NULL")
-    offers = rare.where("NOT is_lapsed").selectExpr("crop", "pest", "product AS substitute")
-    pairs = join(rare.where("is_lapsed"), offers).groupBy("product", "substitute").count()
-    by_rare = join(pairs, lapsed, active).selectExpr(
-        "product", "substitute", "count + bit_count(mask & offered) AS n_shared"
-    )
-    best = _best(union_all(by_rare, join(lapsed, _best_by_mask(lapsed, active))), "product")
-    return attach(lapsed.drop("mask"), best).fillna(0)
-
-
-def _best_by_mask(lapsed: DataFrame, active: DataFrame) -> DataFrame:
-    def by_bit(masks: DataFrame, mask: str) -> DataFrame:
-        places = F.explode(F.sequence(F.lit(0), F.lit(COMMON_USES)))
-        return masks.withColumn("place", places).where(f"getbit({mask}, place) = 1")
-
-    firsts = active.groupBy("offered").agg(F.min("substitute").alias("substitute"))
-    meetings = join(by_bit(lapsed.select("mask").distinct(), "mask"), by_bit(firsts, "offered"))
-    return _best(meetings.withColumn("n_shared", F.expr("bit_count(mask & offered)")), "mask")
-
-
-def _best(options: DataFrame, key: str) -> DataFrame:
-    first = F.min(F.struct((-F.col("n_shared")).alias("lack"), "substitute"))
-    chosen = options.groupBy(key).agg(first.substitute, -first.lack)
-    return chosen.toDF(key, "substitute", "n_shared")
+    best = best_overlaps(materialize(uses))
+    return best.toDF("product", "n_uses", "n_uncovered", "substitute", "n_shared")
