@@ -1,10 +1,17 @@
 """Publishing the part of a graph that passes validation. The faulty data is made up."""
 
+import pytest
+
 from tests.brute_force import conforming as plain
 from tests.building import triples_of
 from tests.comparing import assert_rows
+from tests.measuring import shuffled_rows
+from triplemill import sizing
 from triplemill.plans.publication import publish_conforming
 from triplemill.sources.graph_store import GraphStore
+from triplemill.validation import conforming
+from triplemill.validation.shapes import Shapes
+from triplemill.validation.validator import Validator
 
 SHAPES = """
     :P sh:targetClass :Product; sh:property [ sh:path :substance; sh:minCount 1 ],
@@ -30,3 +37,41 @@ def test_rejection_spreads_to_referrers_and_leaves_no_orphans(spark, graph, tmp_
     assert outcome.figures["n_triples"] == {"published": 6, "rejected": 7, "orphaned": 4}
     assert outcome.figures["n_rejected_by_round"] == {1: 2, 2: 5}
     assert (outcome.figures["n_violations"], outcome.figures["n_withheld_triples"]) == (2, 11)
+
+
+NESTED_SHAPES = """
+    :P sh:targetClass :Product; sh:node [ sh:property [ sh:path :part; sh:node :Part ] ] .
+    :Part sh:property [ sh:path :substance; sh:class :Substance; sh:minCount 1 ] .
+    :K sh:targetClass :Kind; sh:path :name; sh:minCount 1 .
+"""
+
+
+@pytest.mark.parametrize(
+    ("fault", "is_local"),
+    [
+        (":salt a :Mineral, :Kind .", True),
+        (":salt a :Salt . :Salt rdfs:subClassOf [ a :Kind; rdfs:subClassOf :Mineral ] .", False),
+    ],
+)
+def test_later_rounds_validate_only_what_a_removal_can_affect(graph, monkeypatch, fault, is_local):
+    def measuring(triples, *given, **named):
+        sizes.append(triples.count())
+        return Validator(triples, *given, **named)
+
+    sizes, ontology = [], ":Mineral rdfs:subClassOf :Substance ."
+    monkeypatch.setattr(conforming, "Validator", measuring)
+    data = f"{fault} :user a :Product; :part [ :substance :salt ] . :oil a :Substance ."
+    data += "".join(f" :p{n} a :Product; :part [ :substance :oil ] ." for n in range(30))
+    sifted = conforming.sift(graph(data), graph(ontology), Shapes(graph(NESTED_SHAPES)))
+    expected = plain.sift(*(set(triples_of(text)) for text in (data, ontology, NESTED_SHAPES)))
+    assert_rows(sifted.triples, expected)
+    assert [size < 10 for size in sizes] == [False, is_local, True]
+
+
+def test_marking_many_nodes_shuffles_only_the_triples_that_mention_them(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
+    triples = spark.range(5000).selectExpr("string(id) s", "string(id + 1) o", "'iri' o_kind")
+    nodes = spark.range(10, 20).selectExpr("string(id)", "id AS mark")
+    marked = conforming._mark_mentions(triples, nodes, "mark")
+    assert shuffled_rows(marked) < 100
+    assert_rows(marked.dropna().select("s", "mark"), [(str(n), max(n, 10)) for n in range(9, 20)])

@@ -1,24 +1,21 @@
 """Joins many or wide rows to a table that concerns few of them, and moves only those few.
 
-A table too large to broadcast is summed up in a Bloom filter of fixed size, in which each key sets
-three bits of one 64-bit word (Putze, Sanders and Singler, WEA 2007). A row that the filter rules
-out has no partner and is not shuffled. All others are joined exactly, so no result depends on it.
+A table too large to broadcast is summed up in a Bloom filter of fixed size. A row that the filter
+rules out has no partner and is not shuffled. All others are joined exactly, so no result depends on
+the filter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.operators.joins import join_on
-from triplemill.scratch import materialize
+from triplemill.operators.key_filter import FILTER_WORDS, KEEPS_UNMATCHED, split_by_filter
 from triplemill.sizing import is_small
 
-FILTER_WORDS = 1 << 20  # The filter has at most so many rows of two longs, whatever the table.
 MAX_KEYS_PER_WORD = 32  # A fuller filter passes about half of the rows without a partner.
 
-_KEEPS_UNMATCHED = {"inner": False, "left_semi": False, "left": True, "left_anti": True}
-
 
 def join_sparse(
     rows: DataFrame, stored: DataFrame, keys: str | list[str], how: str = "inner"
@@ -29,25 +26,12 @@ def join_sparse(
     read ``rows`` twice. A small table is broadcast, and one that would fill the filter is joined by
     shuffling all rows.
     """
-    keys, keeps_unmatched = [keys] if isinstance(keys, str) else keys, _KEEPS_UNMATCHED[how]
+    keys, keeps_unmatched = [keys] if isinstance(keys, str) else keys, KEEPS_UNMATCHED[how]
     if is_small(stored):
         return rows.join(F.broadcast(stored), keys, how)
     if stored.count() > FILTER_WORDS * MAX_KEYS_PER_WORD:
         return join_on(rows, stored, keys, how)
 
-    word, bits = _word_and_bits(keys)
-    words = materialize(stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    joined = join_on(rows.join(F.broadcast(words), may_match, "left_semi"), stored, keys, how)
-    if not keeps_unmatched:
-        return joined
-    ruled_out = rows.join(F.broadcast(words), may_match, "left_anti")
-    return joined.unionByName(ruled_out, allowMissingColumns=True)
-
-
-def _word_and_bits(keys: list[str]) -> tuple[Column, Column]:
-    """The low bits of a key's hash choose its word, and the high ones its bits in that word."""
-    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
-    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-    return F.pmod(hashed, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+    candidates, ruled_out = split_by_filter(rows, stored, keys, FILTER_WORDS)
+    joined = join_on(candidates, stored, keys, how)
+    return joined.unionByName(ruled_out, allowMissingColumns=True) if keeps_unmatched else joined

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplemill.operators.key_filter import KEEPS_UNMATCHED, split_by_filter
 from triplemill.sizing import is_small
 
 _KEY_HASH = "_key_hash"
@@ -39,3 +40,19 @@ def join_lookup(
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys if isinstance(keys, str) else list(keys), how)
     return join_on(rows.distinct(), lookup, keys, how)
+
+
+def join_rare(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` for a table that concerns a small share of the rows.
+
+    However large the table is, only the rows that pass a filter of its keys are shuffled. A join
+    that keeps the others reads ``rows`` twice for that.
+    """
+    keys, keeps_unmatched = [keys] if isinstance(keys, str) else list(keys), KEEPS_UNMATCHED[how]
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    candidates, ruled_out = split_by_filter(rows, lookup, keys)
+    joined = join_on(candidates.distinct(), lookup, keys, how)
+    return joined.unionByName(ruled_out, allowMissingColumns=True) if keeps_unmatched else joined

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -10,16 +11,21 @@ from pyspark.sql import functions as F
 
 from triplemill.functions.terms import BNODE, TRIPLE, is_link, kind_is
 from triplemill.operators.graph import cluster_by_predicate, merge, statements, union_all
-from triplemill.operators.joins import join_lookup
+from triplemill.operators.hierarchy import ClassHierarchy
+from triplemill.operators.joins import join_rare
+from triplemill.operators.key_filter import split_by_filter
 from triplemill.operators.paths import reached_from
-from triplemill.operators.patterns import exists, fits, not_exists
+from triplemill.operators.patterns import attach, exists, fits, not_exists
 from triplemill.scratch import materialize, release
+from triplemill.validation.constraints import BROKEN, CLASSES, lookups
 from triplemill.validation.shapes import Shapes
 from triplemill.validation.validator import Validator
-from triplemill.vocabulary import REGISTER, SH, Vocabulary
+from triplemill.vocabulary import RDF, RDFS, REGISTER, SH, Vocabulary
 
 PUBLISHED, REJECTED, ORPHANED = "published", "rejected", "orphaned"
 
+_AFTER_ALL_ROUNDS = 2**31 - 1  # When the orphans go.
+
 
 class Sifted(NamedTuple):
     """Every triple with its ``outcome`` and ``round_no``, and the violations that rejected any."""
@@ -37,42 +43,126 @@ def sift(
     the next round. Warnings reject nothing, and the ontology's own nodes always stay. A part is a
     blank node or an indication that something owned. It is orphaned once no chain of owners leads
     from it to a node that is no part.
+
+    After the first round only the nodes that a removal can have affected are validated again. That
+    is all of them only if the class hierarchy has lost a link.
     """
     graph = materialize(cluster_by_predicate(merge(data)))
+    violations = union_all(*_violations_by_round(graph, statements(ontology), shapes))
+    rejected = materialize(violations.select("focus", "round_no").distinct())
+    orphans = _orphans(graph, rejected, vocabulary).withColumn("round_no", F.lit(_AFTER_ALL_ROUNDS))
+    removed = materialize(rejected.union(orphans).groupBy("focus").agg(F.min("round_no")))
+    outcome = (
+        F.when(F.isnull("round_no"), PUBLISHED)
+        .when(F.col("round_no") == _AFTER_ALL_ROUNDS, ORPHANED)
+        .otherwise(REJECTED)
+    )
+    round_no = F.nullif("round_no", F.lit(_AFTER_ALL_ROUNDS)).alias("round_no")
+    judged = _mark_mentions(graph, removed, "round_no")
+    return Sifted(judged.select(*TRIPLE, outcome.alias("outcome"), round_no), violations)
+
+
+def _violations_by_round(
+    graph: DataFrame, ontology: DataFrame, shapes: Shapes
+) -> Iterator[DataFrame]:
+    """A stored table for each round, of the violations that reject nodes in it."""
+    is_read = F.col("p").isin(RDF.type, *sorted({c.path for c in shapes.constraints if c.path}))
+    values, whole = graph.where(is_read), statements(graph, ontology).where(is_read)
     exempt = ontology.selectExpr("s AS focus").distinct()
-    remaining, rejected, found = graph, None, []
+    steps, axioms = _paths_looked_along(shapes), materialize(graph.where(fits(p=RDFS.subClassOf)))
+    hierarchy, n_axioms = ClassHierarchy(statements(axioms, ontology)), axioms.count()
+    checked, suspects, rejections = values, None, []
     for round_no in count(1):
-        validator = Validator(statements(remaining, ontology), shapes)
-        serious = validator.violations.where(F.col("severity") == SH.Violation)
-        serious = not_exists(serious, exempt).withColumn("round_no", F.lit(round_no))
-        found.append(materialize(serious))
+        validator = Validator(statements(checked, ontology), shapes, hierarchy=hierarchy)
+        serious = not_exists(validator.violations.where(F.col("severity") == SH.Violation), exempt)
+        serious = serious if suspects is None else exists(serious, suspects.toDF("focus"))
+        yield (found := materialize(serious.withColumn("round_no", F.lit(round_no))))
         validator.release()
-        if rejected:
-            release(rejected)
-        rejected = materialize(union_all(*found).select("focus", "round_no").distinct())
-        marked = _mark_mentions(graph, rejected, "round_no")
-        remaining = statements(marked.where("round_no IS NULL"))
-        if found[-1].isEmpty():
-            break
+        if checked is not values:
+            release(checked)
+        if found.isEmpty():
+            return
+
+        rejections.append(materialize(found.selectExpr("focus AS s").distinct()))
+        rejected = union_all(*rejections)
+        if n_axioms and (n_left := (left := _without(axioms, rejected)).count()) < n_axioms:
+            hierarchy, n_axioms = ClassHierarchy(statements(left, ontology)), n_left
+            nearby, suspects = values, None
+        else:
+            suspects = _affected_by(rejections[-1], rejected, whole, steps)
+            needed = suspects
+            for paths in steps:
+                needed = _with_neighbours(needed, _links_along(whole, paths).select("s", "o"))
+            nearby = _at_least_those_of(values, needed, "s")
+        checked = materialize(_without(nearby, rejected))
+
+
+def _paths_looked_along(shapes: Shapes) -> list[set[str]]:
+    """For each step away from a focus node, the paths to values whose own triples matter."""
+    level = {constraint for constraint in shapes.constraints if shapes.targets(constraint.shape)}
+    level |= {inner for outer in level if not outer.path for inner in shapes.nested_in(outer)}
+    steps = []
+    while level := {c for c in level if c.path and lookups(c, shapes) & {CLASSES, BROKEN}}:
+        steps.append({constraint.path for constraint in level})
+        level = {inner for outer in level for inner in shapes.nested_in(outer)}
+    return steps
+
+
+def _affected_by(
+    newest: DataFrame, rejected: DataFrame, graph: DataFrame, steps: list[set[str]]
+) -> DataFrame:
+    """The nodes that linked to the newest rejected ones, and those whose shapes look at them."""
+    links = graph.where(is_link()).select("s", "o")
+    referrers = _at_least_those_of(links, newest, "o").select("s").distinct()
+    affected = materialize(not_exists(referrers, rejected))
+    for paths in reversed(steps):
+        affected = _with_neighbours(affected, _links_along(graph, paths).select("o", "s"))
+    return affected
+
+
+def _links_along(graph: DataFrame, paths: set[str]) -> DataFrame:
+    return graph.where(F.col("p").isin(*sorted(paths)) & is_link())
+
 
+def _with_neighbours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """A stored table of the stored nodes ``s`` and all that one edge leads to from them."""
+    reached = _at_least_those_of(edges.toDF("s", "next"), nodes, "s").select("next")
+    return materialize(nodes.union(reached).distinct())
+
+
+def _at_least_those_of(rows: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
+    """All rows of the stored nodes, without a shuffle. Validating a few more nodes does no harm."""
+    return split_by_filter(rows, nodes.toDF(key), [key])[0]
+
+
+def _orphans(graph: DataFrame, rejected: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The parts that nothing holds once the rejected nodes are gone."""
     owns = kind_is(BNODE) | (fits(p=vocabulary.base.indication) & is_link())
-    parts = materialize(graph.where(owns).selectExpr("o AS s").distinct())
-    owning = materialize(remaining.where(owns).select("s", "o"))
-    held = reached_from(not_exists(owning, parts).select("o"), exists(owning, parts))
-    orphans = materialize(not_exists(parts, held.toDF("s")).withColumn("is_orphan", F.lit(True)))
-    outcome = (
-        F.when(F.isnotnull("round_no"), REJECTED)
-        .when(F.col("is_orphan"), ORPHANED)
-        .otherwise(PUBLISHED)
-    )
-    judged = _mark_mentions(marked, orphans, "is_orphan")
-    return Sifted(judged.select(*TRIPLE, outcome.alias("outcome"), "round_no"), union_all(*found))
+    links = graph.where(owns).select("s", "o", "o_kind")
+    parts = materialize(links.selectExpr("o AS s").distinct())
+    remaining = _without(links, rejected.select("focus")).select("s", "o")
+    owning = materialize(attach(remaining, parts.withColumn("is_part", F.lit(True))))
+    outermost = owning.where("is_part IS NULL").select("o")
+    held = reached_from(outermost, owning.where("is_part").select("s", "o"))
+    return not_exists(parts, held.toDF("s"))
+
+
+def _without(triples: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The triples that mention none of the nodes in a stored table."""
+    ends = _with_end(triples)
+    for key in ("s", "end"):
+        ends = join_rare(ends, nodes.toDF(key), key, "left_anti")
+    return ends.select(*triples.columns)
 
 
 def _mark_mentions(triples: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
     """Add the least mark that a stored table of nodes and marks has for either end of a triple."""
-    # A literal is looked up under its subject once more, which changes nothing and is no hot key.
-    ends = triples.withColumn("end", F.when(is_link(), F.col("o")).otherwise(F.col("s")))
+    ends = _with_end(triples)
     for key in ("s", "end"):
-        ends = join_lookup(ends, nodes.toDF(key, f"of_{key}"), key, "left")
+        ends = join_rare(ends, nodes.toDF(key, f"of_{key}"), key, "left")
     return ends.select(*triples.columns, F.least("of_s", "of_end").alias(name))
+
+
+def _with_end(triples: DataFrame) -> DataFrame:
+    # A literal is looked up under its subject once more, which changes nothing and is no hot key.
+    return triples.withColumn("end", F.when(is_link(), F.col("o")).otherwise(F.col("s")))
