@@ -13,6 +13,7 @@ from triplemill.operators.hierarchy import ClassHierarchy
 from triplemill.operators.joins import join_lookup, join_on
 from triplemill.operators.patterns import fits, subjects
 from triplemill.scratch import materialize
+from triplemill.sizing import broadcast_if_small
 from triplemill.vocabulary import OWL, RDF, RDFS, XSD, Namespace
 
 
@@ -28,24 +29,27 @@ def audit_domains_and_ranges(graph: DataFrame) -> DataFrame:
     axioms = materialize(declared.distinct())
     governed = join_lookup(statements(graph), axioms.selectExpr("property AS p"), "p", "left_semi")
 
-    # Each node is judged once, and only the triples of those that fail are looked at again.
+    # Triples are counted per end first, so each end is judged once and none is looked at again.
     object_end = F.when(is_link(), F.col("o")).otherwise("")
-    ends = F.stack(F.lit(2), F.lit("domain"), "s", F.lit(""), F.lit("range"), object_end, "o_dt")
+    as_subject = F.lit("domain"), "s", F.lit(""), F.lit(None).cast("string")
+    as_object = F.lit("range"), object_end, "o_dt", "s"
     end = ["property", "side", "node", "datatype"]
-    uses = governed.select("*", F.col("p").alias("property"), ends.alias(*end[1:]))
-    demands = join_lookup(uses.select(*end), axioms, ["property", "side"]).distinct()
+    ends = F.stack(F.lit(2), *as_subject, *as_object).alias(*end[1:], "referrer")
+    uses = merge(governed).select(F.col("p").alias("property"), ends)
+    counted = uses.groupBy(end).agg(F.count("*").alias("n"), F.min("referrer").alias("referrer"))
+    demands = counted.join(broadcast_if_small(axioms), ["property", "side"])
+
     members = ClassHierarchy(graph).memberships(graph, axioms.select("expected"))
     members = members.withColumnRenamed("class", "expected")
     judged = join_on(demands, members, ["node", "expected"], "left")
     wants_literal = (F.col("side") == "range") & in_namespace("expected", XSD)
     fails = F.when(wants_literal, F.expr("datatype != expected")).otherwise(F.isnull("stated"))
-    failing = join_lookup(uses, materialize(judged.where(fails).drop("stated")), end).distinct()
-
-    sizes = merge(governed).groupBy("p").count().toDF("property", "n_triples")
-    faults = failing.groupBy(*axioms.columns).agg(
-        F.count("*").alias("n_failing"), F.min("s").alias("example")
+    figures = judged.groupBy(*axioms.columns).agg(
+        F.sum("n").alias("n_triples"),
+        F.sum(F.when(fails, F.col("n"))).alias("n_failing"),
+        F.min(F.when(fails, F.coalesce("referrer", "node"))).alias("example"),
     )
-    return axioms.join(sizes, "property", "left").join(faults, axioms.columns, "left").fillna(0)
+    return axioms.join(figures, axioms.columns, "left").fillna(0)
 
 
 def disjointness_conflicts(graph: DataFrame) -> DataFrame:
