@@ -9,7 +9,7 @@ from triplemill.functions.terms import TRIPLE, Term, object_is
 from triplemill.operators.graph import merge
 from triplemill.operators.hierarchy import ClassHierarchy
 from triplemill.operators.inference import inverse_pairs
-from triplemill.operators.joins import join_lookup, join_on
+from triplemill.operators.joins import join_on, join_rare
 from triplemill.operators.patterns import subjects
 from triplemill.scratch import materialize
 from triplemill.sizing import broadcast_if_small
@@ -70,5 +70,5 @@ def withdraw_support(support: DataFrame, withdrawn: Column) -> tuple[DataFrame,
 def unsupported(doubtful: DataFrame, remaining: DataFrame) -> DataFrame:
     """The doubtful triples that nothing supports any more, and whether each ``was_stated``."""
     candidates = materialize(doubtful.groupBy(*TRIPLE).agg(F.bool_or("stated").alias("was_stated")))
-    still_held = join_lookup(remaining.select(*TRIPLE), candidates, TRIPLE, "left_semi")
+    still_held = join_rare(remaining.select(*TRIPLE), candidates, TRIPLE, "left_semi")
     return candidates.join(merge(still_held), list(TRIPLE), "left_anti")
