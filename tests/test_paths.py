@@ -216,3 +216,26 @@ def test_hierarchy_audit_lists_no_pairs_for_a_chain(graph, monkeypatch):
 
 def test_hierarchy_audit_of_a_graph_without_classes_is_empty(graph):
     assert_rows(audit_hierarchy(graph(":a :p :b .")), [])
+
+
+def test_what_any_start_reaches_is_listed_once(spark, strategy):
+    edges, starts = awkward_edges(), ["chain11", "chain12", "leaf1", "leaf1", "self", "nowhere"]
+    found = paths.reached_from(
+        small_frame(spark, zip(starts), "a string"), small_frame(spark, edges, "a string, b string")
+    )
+    assert_rows(found, {(node,) for start in starts for node in distances(edges, start, 0)})
+
+
+def test_a_walk_over_few_edges_has_no_more_buckets_than_cores(spark, monkeypatch, settings):
+    def recording(session, n_buckets):
+        sizes.append(n_buckets)
+        return tables_for(session, n_buckets)
+
+    sizes, tables_for, cores = [], paths._tables_for, spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": str(10 * cores)})
+    monkeypatch.setattr(paths, "MAX_BROADCAST_EDGES", 0)
+    monkeypatch.setattr(paths, "_tables_for", recording)
+    edges = spark.range(3000 * cores).selectExpr("'a' || id", "'b' || id")
+    found = paths.reachable(small_frame(spark, [("a7",)], "a string"), edges, with_self=False)
+    assert_rows(found, [("a7", "b7", 1)])
+    assert sizes == [cores]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from triplemill.functions.terms import BNODE, IRI, TRIPLE, is_link, kind_is
 from triplemill.operators.graph import merge, statements
-from triplemill.operators.joins import join_lookup
+from triplemill.operators.joins import join_rare
 from triplemill.operators.paths import reached_from
 from triplemill.operators.patterns import fits, links, not_exists
 from triplemill.scratch import materialize
@@ -27,12 +27,12 @@ def model_module(
     used = data.where(fits(p=RDF.type) & is_link()).select("o")
     classes = reached_from(used, links(statements(model, ontology), RDFS.subClassOf, "s", "o"))
     described = reached_from(classes, model.where(kind_is(BNODE)).select("s", "o")).toDF("s")
-    needed = materialize(merge(join_lookup(model, described, "s", "left_semi")))
+    needed = materialize(merge(join_rare(model, described, "s", "left_semi")))
 
     referred_to = needed.where(kind_is(IRI)).selectExpr("o AS s").distinct()
     is_stub = F.col("p").isin(RDF.type, RDFS.label, vocabulary.schema.name) & ~kind_is(BNODE)
     others = materialize(not_exists(referred_to, described))
-    mentioned = merge(join_lookup(model.where(is_stub), others, "s", "left_semi"))
+    mentioned = merge(join_rare(model.where(is_stub), others, "s", "left_semi"))
     return needed.selectExpr(*TRIPLE, "'needed' AS reason").union(
         mentioned.selectExpr(*TRIPLE, "'mentioned'")
     )

@@ -16,7 +16,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.bucket_files import Buckets
@@ -35,6 +35,7 @@ _OUTSIDE = " "  # No node has this name.
 _PLAIN_PASSES = 2
 _HUB_DEGREE = 5
 _EDGES_PER_BUCKET = 1_000  # Paths can far outnumber the edges.
+_EDGES_PER_WALK_BUCKET = 25_000  # A pass of a walk has a task and a file for each bucket.
 _EDGES_PER_SEARCH_TASK = 2_000
 _ROWS_PER_BATCH = 20_000
 _PAIR, _ONWARD = ["source", "target"], ("via", "target", "more")
@@ -73,10 +74,23 @@ def reachable(starts: DataFrame, edges: DataFrame, with_self: bool = True) -> Da
 
 
 def reached_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """The start nodes and every ``node`` that any of them reaches, each once."""
-    entries = starts.toDF("target").select(F.lit(_OUTSIDE), "target")
+    """The start nodes and every ``node`` that any of them reaches, each once.
+
+    Among many edges the first steps are plain joins, which drop the edges into what is reached. Of
+    shallow structures that leaves little to be walked.
+    """
+    starts, edges = starts.toDF("target").distinct(), edges.toDF(*_PAIR)
     outside = small_frame(starts.sparkSession, [(_OUTSIDE,)], "source string")
-    return reachable(outside, entries.union(edges), with_self=False).selectExpr("target AS node")
+    reached = []
+    if edges.limit(MAX_BROADCAST_EDGES + 1).count() > MAX_BROADCAST_EDGES:
+        for _ in range(_PLAIN_PASSES):
+            reached.append(materialize(starts))
+            edges = materialize(join_on(edges, reached[-1], "target", "left_anti").select(*_PAIR))
+            leaving = join_on(edges, reached[-1].toDF("source"), "source", "left_semi")
+            starts = leaving.select("target").distinct()
+    entries = starts.select(F.lit(_OUTSIDE), "target")
+    further = reachable(outside, entries.union(edges), with_self=False).select("target")
+    return union_all(*reached, further).toDF("node")
 
 
 def closure_by_joins(edges: DataFrame) -> DataFrame:
@@ -86,7 +100,8 @@ def closure_by_joins(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF(*_PAIR).distinct()
     span, stored = 1, materialize(edges.withColumn("hops", F.lit(1)))
-    known, onward = _tables_for(stored)
+    spark = stored.sparkSession
+    known, onward = _tables_for(spark, buckets_for(spark, stored.count(), _EDGES_PER_BUCKET))
     newest = known.add(stored)
     release(stored)
     while not (longest := newest.where(F.col("hops") == span)).isEmpty():
@@ -100,7 +115,10 @@ def closure_by_joins(edges: DataFrame) -> DataFrame:
 def _walk(first: DataFrame, edges: DataFrame) -> DataFrame:
     """Extend paths until a pass finds none that is new, or shorter than one found by a jump."""
     jumps = materialize(edges.withColumn("hops", F.lit(1)))
-    known, onward = _tables_for(jumps)
+    spark, n_edges = jumps.sparkSession, jumps.count()
+    enough = max(spark.sparkContext.defaultParallelism, n_edges // _EDGES_PER_WALK_BUCKET)
+    n_buckets = min(enough, buckets_for(spark, n_edges, _EDGES_PER_BUCKET))
+    known, onward = _tables_for(spark, n_buckets)
     onward.add(jumps.toDF(*_ONWARD))
     frontier, can_double = known.add(first), True
     while not frontier.isEmpty():
@@ -118,10 +136,8 @@ def _walk(first: DataFrame, edges: DataFrame) -> DataFrame:
     return paths
 
 
-def _tables_for(edges: DataFrame) -> tuple[BucketedTable, KeyedTable]:
-    """Empty tables for the paths over stored edges: by pair, and by the node where they start."""
-    spark = edges.sparkSession
-    n_buckets = buckets_for(spark, edges.count(), _EDGES_PER_BUCKET)
+def _tables_for(spark: SparkSession, n_buckets: int) -> tuple[BucketedTable, KeyedTable]:
+    """Empty tables for paths: by pair, and by the node where they start."""
     return BucketedTable(spark, Buckets(_PAIR, n_buckets)), KeyedTable(spark, "via", n_buckets)
 
 
