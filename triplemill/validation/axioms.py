@@ -10,8 +10,8 @@ from triplemill.functions.terms import BNODE, IRI, is_blank, is_link, kind_is
 from triplemill.functions.text import look_up
 from triplemill.operators.graph import merge, statements
 from triplemill.operators.hierarchy import ClassHierarchy
-from triplemill.operators.joins import join_lookup, join_on
-from triplemill.operators.patterns import fits, subjects
+from triplemill.operators.joins import join_lookup, join_on, join_rare
+from triplemill.operators.patterns import fits, not_exists, subjects
 from triplemill.scratch import materialize
 from triplemill.sizing import broadcast_if_small
 from triplemill.vocabulary import OWL, RDF, RDFS, XSD, Namespace
@@ -96,6 +96,8 @@ def undeclared_terms(data: DataFrame, ontology: DataFrame, own: Namespace) -> Da
     term = F.when(is_typing, F.col("o")).otherwise(F.col("p"))
     role = F.when(is_typing, "class").otherwise("property")
     used = statements(data).where(in_namespace(term, own)).withColumns({"term": term, "role": role})
-    declared = materialize(subjects(ontology, RDF.type, "term"))
-    undeclared = join_lookup(used, declared, "term", "left_anti").distinct()
+    # Most triples use one of a few terms, so the terms are looked up and not their triples.
+    terms = materialize(used.select("term").distinct())
+    missing = materialize(not_exists(terms, subjects(ontology, RDF.type, "term")))
+    undeclared = join_rare(used, missing, "term", "left_semi").distinct()
     return undeclared.groupBy("term", "role").agg(F.count("*").alias("n_triples"))
