@@ -24,13 +24,14 @@ from triplemill.functions.terms import (
     object_term,
     spread,
 )
+from triplemill.operators.fan_out import join_spread
 from triplemill.operators.graph import statements, union_all
 from triplemill.operators.joins import join_lookup, join_on
 from triplemill.operators.paths import closure, reachable
 from triplemill.operators.patterns import fits, links, subjects
 from triplemill.operators.trees import tree_edges
 from triplemill.scratch import materialize
-from triplemill.sizing import small_frame
+from triplemill.sizing import is_small, small_frame
 from triplemill.vocabulary import OWL, RDF, RDFS
 
 
@@ -62,7 +63,7 @@ class ClassHierarchy:
         """For each type statement, one more per ancestor. Other columns are carried along."""
         typed = _type_statements(triples).withColumn("subclass", F.col("o")).drop(*OBJECT)
         ancestors = self._closed or self._ancestors(typed.select("subclass"))
-        return join_lookup(typed, ancestors, "subclass").select(*triples.columns)
+        return _join_classes(typed, ancestors).select(*triples.columns)
 
     def classify(
         self, triples: DataFrame, classes: Collection[str] | DataFrame | None = None
@@ -78,7 +79,7 @@ class ClassHierarchy:
             ways = stated.union(inherited.where(is_link()))
             return ways.selectExpr("s AS node", "o AS class", "stated")
         own = types.selectExpr("s AS node", "o AS subclass")
-        ways = join_lookup(own, self.below(classes), "subclass")
+        ways = _join_classes(own, self.below(classes))
         return ways.selectExpr("node", "class", "hops = 0 AS stated")
 
     def memberships(
@@ -175,5 +176,12 @@ def _reach_of_anchors(paths: DataFrame, weights: DataFrame, roots: DataFrame) ->
     )
 
 
+def _join_classes(typed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Join type statements to a stored table that has any number of rows for a ``subclass``."""
+    if is_small(classes):
+        return typed.join(F.broadcast(classes), "subclass")
+    return join_spread(typed, classes, "subclass")
+
+
 def _type_statements(triples: DataFrame) -> DataFrame:
     return triples.where(fits(p=RDF.type) & is_link())
