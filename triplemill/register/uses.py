@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from triplemill.functions.text import full_match
 from triplemill.functions.xsd import calendar_date
+from triplemill.operators.fan_out import join_spread
 from triplemill.operators.graph import union_all
 from triplemill.operators.paths import reachable
 from triplemill.operators.patterns import (
@@ -21,7 +22,6 @@ from triplemill.operators.patterns import (
 )
 from triplemill.register.products import active_products
 from triplemill.scratch import materialize
-from triplemill.sizing import broadcast_if_small
 from triplemill.vocabulary import REGISTER, XSD, Vocabulary
 
 
@@ -73,15 +73,12 @@ def crop_coverage(graph: DataFrame, vocabulary: Vocabulary = REGISTER) -> DataFr
     base = vocabulary.base
     uses = materialize(join(_indications(graph, vocabulary), _crops(graph, vocabulary)))
     indications = uses.select("crop", "indication").distinct()
-    direct = union_all(
-        uses.select("crop", "product").distinct(),
-        indications,
-        join(indications, _pests(graph, vocabulary)).select("crop", "pest").distinct(),
-    )
+    pests = join(indications, _pests(graph, vocabulary)).select("crop", "pest").distinct()
+    direct = union_all(uses.drop("indication"), uses.drop("product"), materialize(pests))
     parents = links_either_way(graph, base.parentCrop, base.childCrop, "crop", "parent")
     groups = reachable(uses.select("crop"), parents).toDF("crop", "crop_group", "hops")
     rolled_up = (
-        join(direct, broadcast_if_small(groups))
+        join_spread(direct, groups, "crop")
         .groupBy("crop_group", "product", "indication", "pest")
         .agg(F.min("hops").alias("hops"))
     )
