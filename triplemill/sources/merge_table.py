@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.operators.graph import union_all
-from triplemill.operators.joins import join_lookup
+from triplemill.sizing import broadcast_if_small
 from triplemill.sources.versions import Version, Versions
 
 _BUCKET, _BUCKETS = "key_bucket", 4096
@@ -71,7 +71,8 @@ class MergeTable:
         """The current rows whose ``lookup_key`` is in a stored table. No others are combined."""
         buckets = [str(row[0]) for row in keys.select(self._bucket()).distinct().collect()]
         nearby = _rows_of(self._parts(), f"{_BUCKET} IN ({', '.join(buckets) or 'NULL'})")
-        rows = self._combine(join_lookup(nearby, keys, self._lookup_key, "left_semi"))
+        # Parts hold no copies, and a shuffle by the bare key serves the combining as well.
+        rows = self._combine(nearby.join(broadcast_if_small(keys), self._lookup_key, "left_semi"))
         return rows if self._deleted is None else rows.where(~self._deleted)
 
     def _fold_newest(self) -> None:
