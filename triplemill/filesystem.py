@@ -20,6 +20,11 @@ class FileSystem:
     def size_in_bytes(self, path: str) -> int:
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
+    def size_of_matches(self, pattern: str) -> int:
+        """The bytes at or below a path that may hold wildcards, as those of Spark's readers may."""
+        matches = self._hadoop.globStatus(self._path(pattern)) or ()
+        return sum(self._hadoop.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def qualified(self, path: str) -> str:
         """The path with its scheme and host, which means the same on every machine."""
         return self._hadoop.makeQualified(self._path(path)).toString()

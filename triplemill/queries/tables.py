@@ -6,11 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplemill.filesystem import FileSystem
 from triplemill.functions.terms import TRIPLE_SCHEMA
 from triplemill.operators.graph import statements
 from triplemill.register.exports import LOADED_ROW_SCHEMA
 from triplemill.scratch import scratch_path
-from triplemill.session import tune
+from triplemill.session import fit_tasks, tune
 from triplemill.sizing import fetch_configuration
 from triplemill.vocabulary import Vocabulary
 
@@ -40,14 +41,23 @@ SCHEMAS = {
 
 
 class Tables:
-    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
+
+    The session's number of tasks follows the size of the triple tables that are opened.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = tune(spark)
         self._folder = data_dir
+        self._triple_bytes: dict[str, int] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        path = f"{self._folder}/{name}.parquet"
+        table = self._spark.read.schema(SCHEMAS[name]).parquet(path)
+        if name in (DATA, MODEL, ONTOLOGY, SHAPES) and name not in self._triple_bytes:
+            self._triple_bytes[name] = FileSystem(self._spark, path).size_of_matches(path)
+            fit_tasks(self._spark, sum(self._triple_bytes.values()))
+        return table
 
     def triples(self, *names: str) -> DataFrame:
         """The rows of some triple tables together, with their repeats."""

@@ -31,15 +31,45 @@ RUNTIME_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+TRIPLE_BYTES_PER_TASK = 3 << 20  # About half a million triples, or 150 MB in a hash table.
+
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_FITTED = "triplemill.fitted."  # Before a setting's name: the value that ``fit_tasks`` gave it.
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply each of ``RUNTIME_SETTINGS`` that the session's owner has not set."""
     for key, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    fit_tasks(spark, 0)
     return spark
 
 
+def fit_tasks(spark: SparkSession, triple_bytes: int) -> None:
+    """Give the next jobs as many tasks as triple tables of this size in Parquet need.
+
+    Spark aims at one task per core until its limits in compressed bytes are reached, and by then a
+    task holds millions of triples. This lasts until the next call or ``tune``, and leaves alone
+    what the session's owner has set.
+    """
+    n_tasks, wanted = triple_bytes // TRIPLE_BYTES_PER_TASK, {}
+    if n_tasks > spark.sparkContext.defaultParallelism:
+        wanted = {_SCAN_TASKS: str(n_tasks), _SHUFFLE_BYTES: "16m"}
+    if n_tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        wanted[_SHUFFLE_TASKS] = str(n_tasks)
+    for key in (_SCAN_TASKS, _SHUFFLE_TASKS, _SHUFFLE_BYTES):
+        if spark.conf.get(key, None) != spark.conf.get(_FITTED + key, None):
+            continue
+        for name in (key, _FITTED + key):
+            if key in wanted:
+                spark.conf.set(name, wanted[key])
+            else:
+                spark.conf.unset(name)
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. Master and resources come from ``spark-submit``."""
     defaults = {
