@@ -3,12 +3,16 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from tests.comparing import assert_rows, rows_of
-from tests.llm.texts import ODD_ROWS, prose
-from triplemill.llm import edit_duplicates
-from triplemill.llm.edit_distance import bounded_distance
+from tests.llm.texts import ODD_ROWS, levenshtein, prose
+from triplemill.llm import band_pairs, edit_duplicates
+from triplemill.llm.edit_distance import bounded_distance, bounded_distances
 from triplemill.llm.edit_duplicates import edit_duplicate_groups
-from triplemill.llm.edit_fingerprints import MAX_EDITS
+from triplemill.llm.edit_fingerprints import MAX_EDITS, sketch_of
 
 
 def misspelt(text, n_edits, draw):
@@ -59,3 +63,28 @@ def test_crowds_are_not_paired_in_full(corpus, monkeypatch):
     alone = [(i, i if text else 1) for i, text in quoting + ODD_ROWS]
     assert_rows(classes, [(i, 1000) for i, _ in copies] + alone)
     assert sum(n_pairs) < 10 * len(copies + quoting)
+
+
+@pytest.mark.parametrize("members_per_slot", [7, 512])
+def test_no_link_is_lost_in_a_crowded_band(corpus, monkeypatch, settings, members_per_slot):
+    def sharing_one_band(column):
+        bands = F.expr(f"transform(sequence(0, 23), n -> if(n = 5, 77, xxhash64(n, {column})))")
+        return sketch_of(column).withField("bands", bands)
+
+    monkeypatch.setattr(edit_duplicates, "sketch_of", sharing_one_band)
+    monkeypatch.setattr(band_pairs, "MEMBERS_PER_SLOT", members_per_slot)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+    texts = [prose(200, seed)[: 600 + 3 * seed] for seed in range(60)]
+    texts += [text + "#" * MAX_EDITS for text in texts]
+    classes = edit_duplicate_groups(corpus(list(enumerate(texts)))).drop("fingerprint")
+    assert_rows(classes, [(i, i % 60) for i in range(120)])
+
+
+@pytest.mark.parametrize("bound", [0, 1, 4, 7])
+def test_distances_of_many_pairs_at_once_are_the_levenshtein_distances(bound):
+    draw = random.Random(bound)
+    texts = ["".join(draw.choices("a é🙂", k=draw.randrange(12))) for _ in range(50)]
+    texts += ["", *(misspelt(prose(60, seed=1), n_edits, draw) for n_edits in range(5))]
+    left, right = np.indices([len(texts)] * 2).reshape(2, -1)
+    expected = [min(levenshtein(texts[a], texts[b]), bound + 1) for a, b in zip(left, right)]
+    assert bounded_distances(texts, left, right, bound).tolist() == expected

@@ -5,7 +5,9 @@ Spark's ``levenshtein`` is quadratic even with a threshold, which whole document
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ from triplemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_PIECES_PER_EDIT = 4
+_MIN_PIECE = 3
+_GLANCE, _WINDOW = 8, 128  # Most runs of equal characters end within a glance.
+
 
 def bounded_distance(left: str, right: str, bound: int) -> int | None:
     """The Levenshtein distance in code points, or ``None`` if it is above ``bound``.
@@ -20,7 +26,7 @@ def bounded_distance(left: str, right: str, bound: int) -> int | None:
     For each number of edits, this follows every diagonal as far as it matches (Ukkonen, 1985).
     """
     goal = len(right) - len(left)
-    if abs(goal) > bound:
+    if abs(goal) > bound or _lacks_too_many_pieces(left, right, bound):
         return None
     reached = {0: -1}
     for edits in range(bound + 1):
@@ -36,6 +42,38 @@ def bounded_distance(left: str, right: str, bound: int) -> int | None:
     return None
 
 
+def bounded_distances(
+    texts: list[str], left: np.ndarray, right: np.ndarray, bound: int
+) -> np.ndarray:
+    """``bounded_distance`` of many pairs of places in a list, with ``bound + 1`` for ``None``.
+
+    All pairs advance together, each on the ``bound + 1`` diagonals that can lead to its goal.
+    """
+    lengths = np.fromiter(map(len, texts), np.int32)
+    starts = lengths.cumsum(dtype=np.int32) - lengths
+    points = np.frombuffer("".join([*texts, " " * _WINDOW]).encode("utf-32-le"), "<u4")
+    points = points.astype(np.min_scalar_type(points.max()))
+    windows = sliding_window_view(points, _WINDOW)
+
+    goal = lengths[right] - lengths[left]
+    diagonals = np.arange(bound + 1, dtype=np.int32)[:, None] - (bound - goal) // 2
+    shifts = starts[right] - starts[left] + diagonals
+    ends = starts[left] + np.minimum(lengths[left], lengths[right] - diagonals)
+    exists = (-lengths[left] <= diagonals) & (diagonals <= lengths[right])
+    earliest, latest = np.abs(diagonals), np.where(exists, bound - np.abs(diagonals - goal), -1)
+    at_goal = np.clip(goal - diagonals[0], 0, bound) * len(left) + np.arange(len(left))
+
+    padded = np.full((bound + 3, len(left)), -2, np.int32)
+    padded[1:-1] = np.where(diagonals == 0, starts[left] - 1, -2)
+    reached, distances = padded[1:-1].ravel(), np.zeros(len(left), np.int32)
+    for edits in range(bound + 1):
+        cells = np.flatnonzero((earliest <= edits) & (edits <= latest))
+        edited = np.maximum(np.maximum(padded[1:-1], padded[2:]) + 1, padded[:-2]).take(cells)
+        reached[cells] = _slide(points, windows, edited, shifts.take(cells), ends.take(cells))
+        distances += reached[at_goal] != starts[left] + lengths[left]
+    return distances
+
+
 def edit_distance(left: Column | str, right: Column | str, bound: int) -> Column:
     """``bounded_distance`` of two text columns without nulls."""
 
@@ -47,6 +85,33 @@ def edit_distance(left: Column | str, right: Column | str, bound: int) -> Column
     return distance(left, right)
 
 
+def _lacks_too_many_pieces(left: str, right: str, bound: int) -> bool:
+    """An edit spoils at most one of a text's disjoint pieces, and shifts the others by one."""
+    length, n_lacking = max(len(left) // (_PIECES_PER_EDIT * (bound + 1)), _MIN_PIECE), 0
+    for start in range(0, len(left), length):
+        end = start + length
+        n_lacking += right.find(left[start:end], max(start - bound, 0), end + bound) < 0
+        if n_lacking > bound:
+            return True
+    return False
+
+
+def _slide(
+    points: np.ndarray, windows: np.ndarray, start: np.ndarray, shift: np.ndarray, end: np.ndarray
+) -> np.ndarray:
+    """Advance from each start towards its end while the characters equal those ``shift`` ahead."""
+    places = np.minimum(start, end)
+    going, width = np.flatnonzero(points.take(places) == points.take(places + shift)), _GLANCE
+    while len(going):
+        here, last = places[going], end[going]
+        differs = windows[here, :width] != windows[here + shift[going], :width]
+        differs[:, -1] = True
+        runs = differs.argmax(axis=1)
+        places[going] = np.minimum(here + runs, last)
+        going, width = going[(runs == width - 1) & (here + runs < last)], _WINDOW
+    return places
+
+
 def _common_length(left: str, i: int, right: str, j: int) -> int:
     """How far both texts agree from these places on, found with growing and shrinking strides."""
     length, stride, most = 0, 1, min(len(left) - i, len(right) - j)

@@ -1,36 +1,29 @@
 """Groups the texts of a corpus that are few edits apart, through the bands of their embeddings.
 
-A band that only a few texts share pairs them. The texts of a crowded band meet just one of their
-number, and are then split by further bands until few are left together. A crowd of near copies thus
-collapses at once, and texts that merely share a passage part without being paired. Only texts
-that agree in all bands and samples, and still have not linked, are searched exhaustively.
+Any two texts that share a band and are within the bound end up in one class, however crowded the
+band is. The texts of a crowded band first meet just one of their number, so a crowd of near copies
+collapses at once. Whatever then still shares a band with another class is searched exhaustively.
 
 A pair's lengths and character counts must allow the bound before its texts are fetched. Every link
-is verified, so none is false. A link is missed if the texts share no band, which is likely once
-edits are closer together than a band's window, or if they share only crowded ones.
+is verified, so none is false. A link is missed only if the texts share no band, which is likely
+once edits are closer together than a band's window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.llm.arrays import flat_bytes
+from triplemill.llm.band_pairs import SMALL_BAND, fewest_edits, possible_pairs
 from triplemill.llm.bucket_linking import Groups
 from triplemill.llm.corpus import id_and_text, join_stored, shuffle_partitions
-from triplemill.llm.edit_fingerprints import COUNTERS, MAX_EDITS, N_BANDS, sketch_of
+from triplemill.llm.edit_fingerprints import MAX_EDITS, sketch_of
 from triplemill.llm.packed_text import packed, packed_edit_distance
 from triplemill.llm.sparse_join import join_sparse
 from triplemill.scratch import materialize, release, tables_of_size
 
-SMALL_BAND = 8
-
-_SPLITS = (1, 3, 8, N_BANDS)  # How many bands make a key, from one split to the next.
 _SKETCH_BYTES = 1024
 
 
@@ -51,7 +44,7 @@ def edit_duplicate_groups(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFr
         rows = join_sparse(stored, materialize(copied.where("n > 1").drop("n")), "digest", "left")
         distinct = rows.where("first IS NULL OR first = id")
         groups = Groups(docs.sparkSession, lambda some: _verified(some, distinct, texts, max_edits))
-        _link(groups, distinct.withColumn("reach", F.col("size") + max_edits))
+        _link(groups, distinct, max_edits)
 
         rows = rows.selectExpr("doc_id", "fingerprint", "coalesce(first, id) AS id")
         classified = materialize(groups.label(rows))
@@ -62,9 +55,12 @@ def edit_duplicate_groups(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFr
     return named.selectExpr("doc_id", "fingerprint", "coalesce(least, doc_id) AS class_id")
 
 
-def _link(groups: Groups, sketches: DataFrame) -> None:
-    splits = list(_split_bands(sketches))
-    members = reduce(DataFrame.unionByName, splits)
+def _link(groups: Groups, sketches: DataFrame, max_edits: int) -> None:
+    keyed = sketches.withColumn("reach", F.col("size") + max_edits)
+    keyed = keyed.withColumn("key", F.explode(F.array_distinct("bands")))
+    shared = materialize(keyed.groupBy("key").count().where("count > 1"))
+    members = join_sparse(keyed.select("key", "id", "digest", "size", "reach"), shared, "key")
+    members = materialize(members)
     crowded = members.where(f"count > {SMALL_BAND}")
     pivot = F.min_by(F.struct("id", "size", "reach"), "digest").alias("pivot")
     pivots = materialize(crowded.groupBy("key").agg(pivot))
@@ -74,30 +70,15 @@ def _link(groups: Groups, sketches: DataFrame) -> None:
         .selectExpr("id AS a", "pivot.id AS b")
         .distinct()
     )
-    groups.settle(groups.open_buckets(members.where(f"count <= {SMALL_BAND} OR is_last")))
-    for table in (pivots, *splits):
+    still_open = groups.open_buckets(members)
+    bands = materialize(still_open.select("key", "n_members", "main_group").distinct())
+    if not bands.isEmpty():
+        rest = join_sparse(keyed.select("key", "id", "size", "counts", "bands"), bands, "key")
+        groups.try_pairs(possible_pairs(groups.label(rest), max_edits))
+    for table in (shared, members, pivots, still_open, bands):
         release(table)
 
 
-def _split_bands(sketches: DataFrame) -> Iterator[DataFrame]:
-    """For each split, a stored table of the texts that share a ``key``, with their ``count``."""
-    starts = F.explode(F.sequence(F.lit(1), F.lit(N_BANDS))).alias("start")
-    samples = F.xxhash64("fingerprint").alias("samples")
-    members = sketches.select("id", "digest", "size", "reach", "bands", samples, starts)
-    for n_bands in _SPLITS:
-        is_last = n_bands == N_BANDS
-        parts = "bands, samples" if is_last else f"slice(bands || bands, start, {n_bands})"
-        keyed = members.dropDuplicates(["id"]) if is_last else members
-        keyed = keyed.withColumns({"key": F.expr(f"xxhash64({parts})"), "is_last": F.lit(is_last)})
-        shared = materialize(keyed.groupBy("key").count().where("count > 1"))
-        placed = materialize(join_sparse(keyed, shared, "key"))
-        release(shared)
-        yield placed
-        members = placed.where(f"count > {SMALL_BAND}").drop("count")
-        if members.isEmpty():
-            break
-
-
 def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """Those of the stored pairs ``a, b`` that are within the bound."""
     if pairs.isEmpty():
@@ -124,11 +105,8 @@ def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _fewest_edits(left: str, right: str) -> Column:
-    """A lower bound from two texts' counts: an edit raises at most one and lowers at most one."""
-
     @F.arrow_udf("long")
     def fewest(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        changes = (flat_bytes(lefts)[0] - flat_bytes(rights)[0]).view(np.int8).astype(np.int16)
-        return pa.array(np.abs(changes).reshape(-1, COUNTERS).sum(axis=1) // 2)
+        return pa.array(fewest_edits(flat_bytes(lefts)[0], flat_bytes(rights)[0]), pa.int64())
 
     return fewest(left, right)

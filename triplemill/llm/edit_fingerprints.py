@@ -42,7 +42,9 @@ _PERIOD = 1024  # The coins repeat after this many output positions.
 _TILE = 16  # A walk's position is remembered once for this many characters.
 _BAND_STRIDE = 3  # A walk writes each character twice on average.
 _JUMPS = 64
+_PAIR_MIX = 27  # Scatters the pairs of an alphabet over the counters.
 _MIN_ABREAST = 12  # With fewer texts than this, a step in NumPy costs more than one for each.
+_TEXTS_IN_CACHE = 64  # The targets of so many texts are looked up together.
 _SLICE_BYTES = 6 << 20
 _COMPARED = (
     "fingerprint string, comparisons array<struct<fingerprint string, likeness double, edits int>>"
@@ -80,7 +82,8 @@ def compare_texts(rows: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 def sketch_of(column: str) -> Column:
     """A struct of ``fingerprint, bands, counts`` for a text column without nulls.
 
-    The counts are one byte for each class of characters, and wrap around.
+    The counts are one byte for each class of characters and then for each class of neighbouring
+    pairs, and wrap around.
     """
 
     @F.arrow_udf("fingerprint string, bands array<long>, counts binary")
@@ -114,7 +117,10 @@ def embed_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def symbols_of(text: str) -> np.ndarray:
     """Each code point folded into 1 to 255. The symbol 0 pads a text that has ended."""
-    return np.frombuffer(text.encode("utf-32-le"), "<u4") % 255 + 1
+    if text.isascii():
+        return np.frombuffer(text.encode(), np.uint8) + 1
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return points - points // 255 * 255 + 1  # NumPy divides far faster than it takes remainders.
 
 
 def stay_table() -> np.ndarray:
@@ -139,6 +145,8 @@ def sampled_positions(lengths: np.ndarray) -> np.ndarray:
     positions = np.zeros((len(lengths), *jump.shape))
     for shares in uniform.reshape(_JUMPS, *jump.shape):
         jump = np.floor((jump + 1) / shares)
+        if jump.min() >= 2 * lengths.max(initial=0):
+            break
         np.copyto(positions, jump, where=jump < 2 * lengths[:, None, None])
     return positions.astype(np.int64)
 
@@ -150,21 +158,50 @@ def _hash_outputs(texts: list[str], lengths: np.ndarray, targets: np.ndarray) ->
     for text, first in zip(texts, bounds * _TILE, strict=False):
         tiles.ravel()[first : first + len(text)] = symbols_of(text)
 
-    stays = stay_table().ravel()
-    reached = _walk(tiles, bounds, stays)
+    stays = stay_table()
+    steps = _step_table(stays)
+    reached = _walk(tiles, bounds, stays, steps)
     text_of_tile, hashes = row_numbers(bounds) << 40, np.empty(targets.shape, np.int64)
     for walk in range(WALKS):
-        wanted = np.arange(len(texts))[:, None] << 40 | targets[:, walk]
-        rows = np.searchsorted(text_of_tile | reached[walk], wanted, side="right") - 1
-        position, found = reached[walk][rows], 0
-        for symbols in np.moveaxis(tiles[rows], -1, 0):
-            found = np.where(position <= targets[:, walk], symbols, found)
-            position += stays.take(_coin_rows(walk, symbols) + (position & _PERIOD - 1))
-        hashes[:, walk] = hash_longs(targets[:, walk] << 8 | found)
+        entered = text_of_tile | reached[walk]
+        for first in range(0, len(texts), _TEXTS_IN_CACHE):
+            own = targets[first : first + _TEXTS_IN_CACHE, walk]
+            wanted = np.arange(first, first + len(own))[:, None] << 40 | own
+            low, high = bounds[first], bounds[first + len(own)]
+            rows = low + np.searchsorted(entered[low:high], wanted, side="right") - 1
+            found = _written_at(own, walk, reached[walk][rows], tiles.take(rows, axis=0), steps)
+            hashes[first : first + len(own), walk] = hash_longs(own << 8 | found)
     return hashes
 
 
-def _walk(tiles: np.ndarray, bounds: np.ndarray, stays: np.ndarray) -> np.ndarray:
+def _step_table(stays: np.ndarray) -> np.ndarray:
+    """``[symbol, walk, phase]``: the state after a symbol, where a state numbers walk and phase.
+
+    A phase is a position within the period. It may run over for the length of a tile, so that a
+    step is a single look-up.
+    """
+    overrun = _TILE * int(stays.max())
+    longer = np.pad(stays, [(0, 0), (0, 0), (0, overrun)], mode="wrap").transpose(1, 0, 2)
+    states = np.arange(longer[0].size, dtype=np.uint16).reshape(WALKS, -1)
+    return np.add(longer, states, order="C")
+
+
+def _written_at(
+    targets: np.ndarray, walk: int, entries: np.ndarray, tiles: np.ndarray, steps: np.ndarray
+) -> np.ndarray:
+    """The symbol at each target, given its tile and the position at which the walk enters that."""
+    state = (entries & _PERIOD - 1) + walk * steps.shape[2]
+    last = np.minimum(state + targets - entries, steps[0].size).astype(np.uint16)
+    place = np.zeros(targets.shape, np.uint8)
+    for row in _step_rows(np.moveaxis(tiles, -1, 0)[:-1], steps):
+        state = steps.take(row + state)
+        place += state <= last
+    return np.take_along_axis(tiles, place[..., None], axis=-1)[..., 0]
+
+
+def _walk(
+    tiles: np.ndarray, bounds: np.ndarray, stays: np.ndarray, steps: np.ndarray
+) -> np.ndarray:
     """The output position at which each walk enters each tile."""
     n_tiles = np.diff(bounds)
     longest_first = np.argsort(-n_tiles)
@@ -174,13 +211,16 @@ def _walk(tiles: np.ndarray, bounds: np.ndarray, stays: np.ndarray) -> np.ndarra
     reached = np.empty((WALKS, len(tiles)), np.int64)
     position, walks = np.zeros((WALKS, len(n_tiles)), np.int64), np.arange(WALKS)[:, None]
     for tile, n_texts in enumerate(abreast):
-        rows, position = first_rows[:n_texts] + tile, position[:, :n_texts].copy()
-        reached[:, rows] = position
-        for coins in _coin_rows(walks, np.ascontiguousarray(tiles[rows].T)[:, None]):
-            position += stays.take(coins + (position & _PERIOD - 1))
+        rows, position = first_rows[:n_texts] + tile, position[:, :n_texts]
+        for walk in range(WALKS):
+            reached[walk][rows] = position[walk]
+        state = entry = (position & _PERIOD - 1) + walks * steps.shape[2]
+        for row in _step_rows(tiles.take(rows, axis=0).T, steps):
+            state = steps.take(row + state)
+        position = position + (state - entry)
 
     unfinished = longest_first[: np.count_nonzero(n_tiles > len(abreast))]
-    for walk, table in enumerate(stays.reshape(WALKS, 256, _PERIOD)):
+    for walk, table in enumerate(stays):
         by_symbol = [row.tobytes() for row in table]
         for text, start in zip(unfinished, position[walk].tolist(), strict=False):
             rest = slice(bounds[text] + len(abreast), bounds[text + 1])
@@ -197,8 +237,8 @@ def _walk_alone(symbols: bytes, position: int, stays: list[bytes]) -> Iterator[i
             position += stays[symbol][position & last]
 
 
-def _coin_rows(walk: int | np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return symbols.astype(np.int64) * _PERIOD + walk * 256 * _PERIOD
+def _step_rows(symbols: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    return symbols.astype(np.int64, order="C") * steps[0].size
 
 
 def _compare_batch(batch: pa.RecordBatch, max_edits: int) -> pa.RecordBatch:
@@ -210,16 +250,13 @@ def _compare_batch(batch: pa.RecordBatch, max_edits: int) -> pa.RecordBatch:
 
     samples = fingerprint_texts(distinct)
     is_equal = samples[left] == samples[right]
-    lengths = np.fromiter(map(len, distinct), np.int64)
-    shares_band = np.zeros(len(left), bool)
-    # Texts whose lengths differ by more than the bound are beyond it, whatever their bands.
-    if len(close := np.flatnonzero(np.abs(lengths[left] - lengths[right]) <= max_edits)):
+    pairs = zip(left, right, strict=True)
+    edits = [bounded_distance(distinct[a], distinct[b], max_edits) for a, b in pairs]
+    # Bands take another walk. They decide nothing for equal texts or those beyond the bound.
+    if len(close := np.flatnonzero([bool(n_edits) for n_edits in edits])):
         bands = embed_texts([distinct[text] for text in (*left[close], *right[close])])[1]
-        shares_band[close] = np.equal(*np.split(bands, 2)).any(axis=1)
-    edits = [
-        bounded_distance(distinct[a], distinct[b], max_edits) if is_candidate else None
-        for a, b, is_candidate in zip(left, right, shares_band, strict=True)
-    ]
+        for pair in close[~np.equal(*np.split(bands, 2)).any(axis=1)]:
+            edits[pair] = None
     fingerprints = _as_hex(samples)
     fields = fingerprints.take(right), is_equal.mean(axis=1), pa.array(edits, pa.int32())
     comparisons = pa.StructArray.from_arrays(fields, ["fingerprint", "likeness", "edits"])
@@ -234,10 +271,14 @@ def _as_hex(samples: np.ndarray) -> pa.Array:
 
 def _sketches(texts: list[str]) -> pa.Array:
     samples, bands = embed_texts(texts)
-    counts = (np.bincount(symbols_of(text) % COUNTERS, minlength=COUNTERS) for text in texts)
     fields = (
         _as_hex(samples),
         pa.ListArray.from_arrays(np.arange(len(texts) + 1) * N_BANDS, bands.ravel()),
-        pa.array([row.astype(np.uint8).tobytes() for row in counts], pa.binary()),
+        pa.array([_counts(symbols_of(text)) for text in texts], pa.binary()),
     )
     return pa.StructArray.from_arrays(fields, ["fingerprint", "bands", "counts"])
+
+
+def _counts(symbols: np.ndarray) -> bytes:
+    classes = symbols & COUNTERS - 1, (symbols[:-1] * _PAIR_MIX + symbols[1:]) & COUNTERS - 1
+    return np.array([np.bincount(c, minlength=COUNTERS) for c in classes]).astype("u1").tobytes()

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from triplemill.llm.edit_distance import bounded_distance
+from triplemill.llm.arrays import SLICE_BYTES, spans
+from triplemill.llm.edit_distance import bounded_distance, bounded_distances
 from triplemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_LONG_PAIR_BYTES = 16 << 10
+
 
 def packed(text: Column | str) -> Column:
     """The frame of a text that is not null. Equal texts have equal frames."""
@@ -25,13 +29,26 @@ def packed(text: Column | str) -> Column:
 
 
 def packed_edit_distance(left: Column | str, right: Column | str, bound: int) -> Column:
-    """``bounded_distance`` of the texts in two frames, which are unpacked one pair at a time."""
+    """``bounded_distance`` of the texts in two frames.
+
+    Long texts are unpacked one pair at a time, and short ones in slices of bounded size.
+    """
 
     @F.arrow_udf("int")
     def distance(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         unpack = zstandard.ZstdDecompressor().decompress
-        sides = [(unpack(frame.as_buffer()).decode() for frame in side) for side in (lefts, rights)]
-        pairs = zip(*sides, strict=True)
-        return pa.array([bounded_distance(a, b, bound) for a, b in pairs], "int32")
+        encoded = pa.concat_arrays([lefts, rights]).dictionary_encode()
+        frames, pairs = encoded.dictionary.to_pylist(), encoded.indices.to_numpy().reshape(2, -1)
+        sizes = np.fromiter(map(zstandard.frame_content_size, frames), np.int64)[pairs].sum(axis=0)
+        edits, short = np.empty(len(lefts), np.int32), np.flatnonzero(sizes <= _LONG_PAIR_BYTES)
+        for pair in np.flatnonzero(sizes > _LONG_PAIR_BYTES):
+            found = bounded_distance(*(unpack(frames[i]).decode() for i in pairs[:, pair]), bound)
+            edits[pair] = bound + 1 if found is None else found
+        # A pair also takes a few numbers for each of its diagonals.
+        for span in spans(sizes[short] + 16 * bound, SLICE_BYTES):
+            used, places = np.unique(pairs[:, short[span]], return_inverse=True)
+            texts = [unpack(frames[i]).decode() for i in used]
+            edits[short[span]] = bounded_distances(texts, *places.reshape(2, -1), bound)
+        return pa.array(edits, mask=edits > bound)
 
     return distance(left, right)
