@@ -65,6 +65,26 @@ def test_crowds_are_not_paired_in_full(corpus, monkeypatch):
     assert sum(n_pairs) < 10 * len(copies + quoting)
 
 
+def test_a_loose_crowd_gets_its_exact_classes_without_a_row_per_pair(corpus, monkeypatch):
+    def sharing_one_band(column):
+        bands = F.expr(f"transform(sequence(0, 23), n -> if(n = 5, 77, xxhash64(n, {column})))")
+        return sketch_of(column).withField("bands", bands)
+
+    def counting(pairs, *more):
+        n_pairs.append(pairs.count())
+        return verified(pairs, *more)
+
+    verified, n_pairs, draw = edit_duplicates._verified, [], random.Random(0)
+    monkeypatch.setattr(edit_duplicates, "sketch_of", sharing_one_band)
+    monkeypatch.setattr(edit_duplicates, "_verified", counting)
+    # Made up for the test: shuffles of the same letters, which no count of letters tells apart.
+    texts = ["".join(draw.sample("abcdefgh" * 12, 96)) for _ in range(150)]
+    texts += [text[:-3] + "###" for text in texts]
+    classes = edit_duplicate_groups(corpus(list(enumerate(texts)))).drop("fingerprint")
+    assert_rows(classes, [(i, i % 150) for i in range(300)])
+    assert sum(n_pairs) < 2 * len(texts)
+
+
 @pytest.mark.parametrize("members_per_slot", [7, 512])
 def test_no_link_is_lost_in_a_crowded_band(corpus, monkeypatch, settings, members_per_slot):
     def sharing_one_band(column):

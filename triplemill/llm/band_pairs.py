@@ -1,9 +1,12 @@
-"""Every pair of texts that shares a band and that its sketches allow to be within a bound.
+"""The search among texts that share a band, for those that are within a bound of each other.
 
-Sketches are compared in tiles of bounded size, and only the pairs that pass become rows. A small
-band is one tile. A crowded one is cut into ranges of lengths, and each range into slots; any two
-slots make a tile, unless both hold the band's main group. No pair is left out, so comparisons grow
-with the square of the texts that share a band and a length without being linked.
+Texts meet in tiles of bounded size. A small band is one tile, and its few pairs become rows. A
+crowded one is cut into ranges of lengths, and each range into slots; any two slots make a tile,
+unless both hold the band's main group. Its pairs never become rows: a task verifies them in turn,
+skips those that its links have connected by then, and puts out fewer links than it has members.
+
+No link between two groups is left out, so comparisons still grow with the square of the texts that
+share a band and a length and yet stay apart.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from triplemill.llm.arrays import bounds_of, flat_bytes, row_numbers, spans
 from triplemill.llm.corpus import join_stored, shuffle_partitions
 from triplemill.llm.edit_fingerprints import COUNTERS, N_BANDS
+from triplemill.llm.packed_text import packed_distances
 from triplemill.scratch import materialize
 from triplemill.session import ship_with_tasks
 
@@ -25,30 +29,71 @@ ship_with_tasks(__name__)
 
 SMALL_BAND = 8
 MEMBERS_PER_SLOT = 512
+CHARACTERS_PER_SLOT = 8 << 20
 
+_SKETCH = ("id", "group", "size", "counts")
 _PAIRS_AT_ONCE = 1 << 12
 _RANGE_IN_BOUNDS = 4  # The wider a range of lengths, the fewer texts also visit the next.
 
 
 def possible_pairs(members: DataFrame, max_edits: int) -> DataFrame:
-    """The distinct pairs ``a, b`` from different groups that share a band and might link.
+    """The distinct pairs ``a, b`` from different groups that share a small band and might link.
 
-    A member is a text's ``id, group, size, counts, bands`` under one of its bands, the ``key``,
-    with that band's ``n_members`` and ``main_group``.
+    A member is a text's ``id, group, size, counts`` under one of its bands, the ``key``.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
-            yield from _pairs_in(tiles, max_edits)
+            for pairs in _pairs_in(tiles, tiles["group"].to_numpy(), max_edits):
+                found = tiles["id"].to_numpy()[pairs]
+                yield pa.record_batch({"a": found.min(axis=0), "b": found.max(axis=0)})
+
+    rows = members.selectExpr("key AS tile", "id AS side", "false AS is_guest", *_SKETCH)
+    return _by_tile(rows).mapInArrow(compare, "a long, b long").distinct()
+
+
+def suspects_in_tiles(members: DataFrame, max_edits: int) -> DataFrame:
+    """The members of crowded bands, once for each tile in which their sketch allows them a link.
+
+    These members also have all ``bands`` of their text, and the ``main_group`` of their ``key``.
+    """
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in _whole_tiles(batches):
+            is_suspect = np.zeros(len(tiles), bool)
+            for pairs in _pairs_in(tiles, tiles["group"].to_numpy(), max_edits):
+                is_suspect[pairs] = True
+            yield tiles.filter(is_suspect)
 
     # Near copies share many bands. A crowded one leaves a pair to any lesser band that it shares.
-    lesser = f"transform(bands, band -> if(n_members > {SMALL_BAND} AND band < key, band, 0))"
-    rows = _in_tiles(members, max_edits).selectExpr(
-        "tile", "side", "is_guest", "id", "group", "size", "counts", f"{lesser} AS lesser"
-    )
-    in_order = rows.repartition(shuffle_partitions(rows), "tile")
-    in_order = in_order.sortWithinPartitions("tile", "size")
-    return in_order.mapInArrow(compare, "a long, b long").distinct()
+    lesser = "transform(bands, band -> if(band < key, band, 0)) AS lesser"
+    rows = _in_tiles(members, max_edits).selectExpr("tile", "side", "is_guest", *_SKETCH, lesser)
+    return _by_tile(rows).mapInArrow(sift, rows.schema)
+
+
+def spanning_links(suspects: DataFrame, max_edits: int) -> DataFrame:
+    """Verified links ``a, b`` that connect the same groups as all links among the suspects would.
+
+    Each row of ``suspects_in_tiles`` needs its packed text, as ``frame``.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in _whole_tiles(batches):
+            if links := list(links_in_tiles(tiles, max_edits)):
+                yield pa.record_batch(list(zip(*links, strict=True)), names=["a", "b"])
+
+    return _by_tile(suspects).mapInArrow(link, "a long, b long")
+
+
+def links_in_tiles(rows: pa.RecordBatch, max_edits: int) -> Iterator[tuple[int, int]]:
+    """The ids of each pair that joins two groups, in whole tiles that are sorted by size."""
+    ids, frames = rows["id"].to_pylist(), rows["frame"].to_pylist()
+    groups = rows["group"].to_numpy().copy()
+    for pairs in _pairs_in(rows, groups, max_edits):
+        for a, b in pairs.T[packed_distances(frames, pairs, max_edits) <= max_edits].tolist():
+            if groups[a] != groups[b]:
+                groups[groups == groups[b]] = groups[a]
+                yield ids[a], ids[b]
 
 
 def fewest_edits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -63,25 +108,28 @@ def fewest_edits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _in_tiles(members: DataFrame, max_edits: int) -> DataFrame:
     """Two rows of a ``tile`` meet if their ``side`` differs and the longer one is no guest."""
-    is_small, width = F.col("n_members") <= MEMBERS_PER_SLOT, _RANGE_IN_BOUNDS * (max_edits + 1)
-    whole = {"tile": F.col("key"), "side": F.col("id"), "is_guest": F.lit(False)}
+    width = _RANGE_IN_BOUNDS * (max_edits + 1)
     ranges = F.expr(f"sequence(size div {width}, (bigint(size) + {max_edits}) div {width})")
-    ranged = members.where(~is_small).withColumn("range", F.explode(ranges))
+    ranged = members.withColumn("range", F.explode(ranges))
+    room = f"least({MEMBERS_PER_SLOT}, {CHARACTERS_PER_SLOT} div ((range + 1) * {width}) + 1)"
     slots = ranged.groupBy("key", "range").agg(
-        F.expr(f"ceil(count_if(group = main_group) / {MEMBERS_PER_SLOT}) AS n_main"),
-        F.expr(f"ceil(count_if(group != main_group) / {MEMBERS_PER_SLOT}) AS n_outer"),
+        F.expr(f"ceil(count_if(group = main_group) / {room}) AS n_main"),
+        F.expr(f"ceil(count_if(group != main_group) / {room}) AS n_outer"),
+        F.expr("min(group) != max(group) AS is_open"),
     )
     own = "if(group = main_group, pmod(xxhash64(id), n_main) - n_main, pmod(xxhash64(id), n_outer))"
     others = "explode(sequence(if(group = main_group, 0, -n_main), n_outer - 1))"
-    placed = join_stored(ranged, materialize(slots.where("n_outer > 0")), ["key", "range"])
+    placed = join_stored(ranged, materialize(slots.where("is_open")), ["key", "range"])
     cut = {
         "tile": F.expr("xxhash64(key, range, least(own, other), greatest(own, other))"),
         "side": F.expr("if(own = other, id, own)"),
         "is_guest": F.expr(f"range != size div {width}"),
     }
-    tiled = placed.selectExpr("*", f"{own} AS own", f"{others} AS other").withColumns(cut)
-    small = members.where(is_small).withColumns(whole)
-    return small.union(tiled.select(*small.columns))
+    return placed.selectExpr("*", f"{own} AS own", f"{others} AS other").withColumns(cut)
+
+
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows), "tile").sortWithinPartitions("tile", "size")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,15 +145,17 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
-def _pairs_in(rows: pa.RecordBatch, max_edits: int) -> Iterator[pa.RecordBatch]:
-    tiles, sides, is_guest, ids, groups, sizes = (
-        rows[name].to_numpy(zero_copy_only=False)
-        for name in ("tile", "side", "is_guest", "id", "group", "size")
+def _pairs_in(rows: pa.RecordBatch, groups: np.ndarray, max_edits: int) -> Iterator[np.ndarray]:
+    """The places of pairs that might link, some at a time. ``groups`` may merge in between."""
+    tiles, sides, is_guest, sizes = (
+        rows[name].to_numpy(zero_copy_only=False) for name in ("tile", "side", "is_guest", "size")
     )
     counts = flat_bytes(rows["counts"])[0].reshape(-1, 2 * COUNTERS)
-    lesser = rows["lesser"].flatten().to_numpy().reshape(-1, N_BANDS)
+    lesser = np.zeros((len(rows), 0), np.int64)
+    if "lesser" in rows.column_names:
+        lesser = rows["lesser"].flatten().to_numpy().reshape(-1, N_BANDS)
     places = bounds_of(tiles[1:] != tiles[:-1]) << 40 | sizes
-    n_within_reach = np.searchsorted(places, places + max_edits, "right") - np.arange(len(ids)) - 1
+    n_within_reach = np.searchsorted(places, places + max_edits, "right") - np.arange(len(rows)) - 1
     for span in spans(n_within_reach, _PAIRS_AT_ONCE):
         bounds = bounds_of(n_within_reach[span])
         own = row_numbers(bounds)
@@ -114,6 +164,6 @@ def _pairs_in(rows: pa.RecordBatch, max_edits: int) -> Iterator[pa.RecordBatch]:
         pairs = pairs[:, (groups[a] != groups[b]) & (sides[a] != sides[b]) & ~is_guest[b]]
         left, right = lesser.take(pairs, axis=0)
         pairs = pairs[:, ~((left == right) & (left != 0)).any(axis=1)]
-        found = ids[pairs[:, fewest_edits(*counts.take(pairs, axis=0)) <= max_edits]]
-        if found.size:
-            yield pa.record_batch({"a": found.min(axis=0), "b": found.max(axis=0)})
+        pairs = pairs[:, fewest_edits(*counts.take(pairs, axis=0)) <= max_edits]
+        if pairs.size:
+            yield pairs

@@ -48,10 +48,13 @@ class Groups:
         joined = join_on(rows, self._table.toDF(column, name), column, "left")
         return joined.withColumn(name, F.coalesce(name, column))
 
-    def try_pairs(self, pairs: DataFrame) -> None:
-        """Merge the groups of those pairs that are confirmed."""
+    def try_pairs(self, pairs: DataFrame, certain: DataFrame | None = None) -> None:
+        """Merge the groups of those pairs that are confirmed, and of any ``certain`` links."""
         pairs = materialize(pairs)
-        links = self.label(self.label(self._confirm(pairs), "a", "left"), "b", "right")
+        links = self._confirm(pairs)
+        if certain is not None:
+            links = links.select("a", "b").union(certain)
+        links = self.label(self.label(links, "a", "left"), "b", "right")
         links = materialize(links.selectExpr("string(left)", "string(right)"))
         if n_links := links.count():
             with tables_of_size(links.sparkSession, _LINK_BYTES * n_links):

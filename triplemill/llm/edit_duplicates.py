@@ -1,7 +1,7 @@
 """Groups the texts of a corpus that are few edits apart, through the bands of their embeddings.
 
 Any two texts that share a band and are within the bound end up in one class, however crowded the
-band is. The texts of a crowded band first meet just one of their number, so a crowd of near copies
+band is. The texts of a crowded band first meet just the most typical one, so a crowd of near copies
 collapses at once. Whatever then still shares a band with another class is searched exhaustively.
 
 A pair's lengths and character counts must allow the bound before its texts are fetched. Every link
@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.llm.arrays import flat_bytes
-from triplemill.llm.band_pairs import SMALL_BAND, fewest_edits, possible_pairs
+from triplemill.llm.band_pairs import (
+    SMALL_BAND,
+    fewest_edits,
+    possible_pairs,
+    spanning_links,
+    suspects_in_tiles,
+)
 from triplemill.llm.bucket_linking import Groups
 from triplemill.llm.corpus import id_and_text, join_stored, shuffle_partitions
 from triplemill.llm.edit_fingerprints import MAX_EDITS, sketch_of
@@ -44,7 +50,7 @@ def edit_duplicate_groups(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFr
         rows = join_sparse(stored, materialize(copied.where("n > 1").drop("n")), "digest", "left")
         distinct = rows.where("first IS NULL OR first = id")
         groups = Groups(docs.sparkSession, lambda some: _verified(some, distinct, texts, max_edits))
-        _link(groups, distinct, max_edits)
+        _link(groups, distinct, texts, max_edits)
 
         rows = rows.selectExpr("doc_id", "fingerprint", "coalesce(first, id) AS id")
         classified = materialize(groups.label(rows))
@@ -55,15 +61,17 @@ def edit_duplicate_groups(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFr
     return named.selectExpr("doc_id", "fingerprint", "coalesce(least, doc_id) AS class_id")
 
 
-def _link(groups: Groups, sketches: DataFrame, max_edits: int) -> None:
+def _link(groups: Groups, sketches: DataFrame, texts: DataFrame, max_edits: int) -> None:
     keyed = sketches.withColumn("reach", F.col("size") + max_edits)
     keyed = keyed.withColumn("key", F.explode(F.array_distinct("bands")))
     shared = materialize(keyed.groupBy("key").count().where("count > 1"))
     members = join_sparse(keyed.select("key", "id", "digest", "size", "reach"), shared, "key")
     members = materialize(members)
     crowded = members.where(f"count > {SMALL_BAND}")
-    pivot = F.min_by(F.struct("id", "size", "reach"), "digest").alias("pivot")
-    pivots = materialize(crowded.groupBy("key").agg(pivot))
+    # The fewer edits a copy has, the more of its crowd's bands it keeps and the more it links.
+    weights = materialize(crowded.groupBy("id").agg(F.sum("count").alias("weight")))
+    pivot = F.max_by(F.struct("id", "size", "reach"), F.struct("weight", "digest")).alias("pivot")
+    pivots = materialize(join_stored(crowded, weights, "id").groupBy("key").agg(pivot))
     groups.try_pairs(
         join_stored(crowded, pivots, "key")
         .where("id != pivot.id AND size <= pivot.reach AND pivot.size <= reach")
@@ -74,28 +82,47 @@ def _link(groups: Groups, sketches: DataFrame, max_edits: int) -> None:
     bands = materialize(still_open.select("key", "n_members", "main_group").distinct())
     if not bands.isEmpty():
         rest = join_sparse(keyed.select("key", "id", "size", "counts", "bands"), bands, "key")
-        groups.try_pairs(possible_pairs(groups.label(rest), max_edits))
-    for table in (shared, members, pivots, still_open, bands):
+        rest, is_small = groups.label(rest), F.col("n_members") <= SMALL_BAND
+        links = _links_in_crowds(rest.where(~is_small), sketches, texts, max_edits)
+        groups.try_pairs(possible_pairs(rest.where(is_small), max_edits), links)
+    for table in (shared, members, weights, pivots, still_open, bands):
         release(table)
 
 
+def _links_in_crowds(
+    members: DataFrame, sketches: DataFrame, texts: DataFrame, max_edits: int
+) -> DataFrame | None:
+    suspects = materialize(suspects_in_tiles(members, max_edits))
+    if suspects.isEmpty():
+        return None
+    frames = _frames(_among(sketches, suspects), texts)
+    return spanning_links(join_stored(suspects, frames, "id"), max_edits)
+
+
 def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """Those of the stored pairs ``a, b`` that are within the bound."""
     if pairs.isEmpty():
         return pairs
     counted = _with_both(pairs, materialize(_involved(sketches, pairs).select("id", "counts")))
     possible = materialize(counted.where(_fewest_edits("x", "y") <= max_edits).select("a", "b"))
-    wanted = materialize(_involved(sketches, possible).select("id", "digest"))
-    fetched = join_sparse(texts, wanted, "digest").select("id", packed("text").alias("frame"))
     spread = possible.repartition(shuffle_partitions(possible), "a", "b")
-    both = _with_both(spread, materialize(fetched.dropDuplicates(["id"])))
+    both = _with_both(spread, _frames(_involved(sketches, possible), texts))
     edits = packed_edit_distance("x", "y", max_edits)
     return both.where(edits.isNotNull()).select("a", "b")
 
 
+def _frames(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """A stored table of the ``id`` and the packed text, or ``frame``, of each sketch."""
+    fetched = join_sparse(texts, materialize(sketches.select("id", "digest")), "digest")
+    return materialize(fetched.select("id", packed("text").alias("frame")).dropDuplicates(["id"]))
+
+
 def _involved(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
-    ids = materialize(pairs.selectExpr("explode(array(a, b)) AS id").distinct())
-    return join_sparse(sketches, ids, "id", "left_semi")
+    return _among(sketches, pairs.selectExpr("explode(array(a, b)) AS id"))
+
+
+def _among(sketches: DataFrame, rows: DataFrame) -> DataFrame:
+    return join_sparse(sketches, materialize(rows.select("id").distinct()), "id", "left_semi")
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:

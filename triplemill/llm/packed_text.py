@@ -29,26 +29,34 @@ def packed(text: Column | str) -> Column:
 
 
 def packed_edit_distance(left: Column | str, right: Column | str, bound: int) -> Column:
-    """``bounded_distance`` of the texts in two frames.
-
-    Long texts are unpacked one pair at a time, and short ones in slices of bounded size.
-    """
+    """``bounded_distance`` of the texts in two frames."""
 
     @F.arrow_udf("int")
     def distance(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        unpack = zstandard.ZstdDecompressor().decompress
         encoded = pa.concat_arrays([lefts, rights]).dictionary_encode()
         frames, pairs = encoded.dictionary.to_pylist(), encoded.indices.to_numpy().reshape(2, -1)
-        sizes = np.fromiter(map(zstandard.frame_content_size, frames), np.int64)[pairs].sum(axis=0)
-        edits, short = np.empty(len(lefts), np.int32), np.flatnonzero(sizes <= _LONG_PAIR_BYTES)
-        for pair in np.flatnonzero(sizes > _LONG_PAIR_BYTES):
-            found = bounded_distance(*(unpack(frames[i]).decode() for i in pairs[:, pair]), bound)
-            edits[pair] = bound + 1 if found is None else found
-        # A pair also takes a few numbers for each of its diagonals.
-        for span in spans(sizes[short] + 16 * bound, SLICE_BYTES):
-            used, places = np.unique(pairs[:, short[span]], return_inverse=True)
-            texts = [unpack(frames[i]).decode() for i in used]
-            edits[short[span]] = bounded_distances(texts, *places.reshape(2, -1), bound)
+        edits = packed_distances(frames, pairs, bound)
         return pa.array(edits, mask=edits > bound)
 
     return distance(left, right)
+
+
+def packed_distances(frames: list[bytes], pairs: np.ndarray, bound: int) -> np.ndarray:
+    """``bounded_distances`` for two rows of places in a list of frames.
+
+    Long texts are unpacked one pair at a time, and short ones in slices of bounded size.
+    """
+    unpack = zstandard.ZstdDecompressor().decompress
+    used, places = np.unique(pairs, return_inverse=True)
+    sizes = np.fromiter((zstandard.frame_content_size(frames[i]) for i in used), np.int64)
+    sizes = sizes[places.reshape(2, -1)].sum(axis=0)
+    edits, short = np.empty(len(sizes), np.int32), np.flatnonzero(sizes <= _LONG_PAIR_BYTES)
+    for pair in np.flatnonzero(sizes > _LONG_PAIR_BYTES):
+        found = bounded_distance(*(unpack(frames[i]).decode() for i in pairs[:, pair]), bound)
+        edits[pair] = bound + 1 if found is None else found
+    # A pair also takes a few numbers for each of its diagonals.
+    for span in spans(sizes[short] + 16 * bound, SLICE_BYTES):
+        used, places = np.unique(pairs[:, short[span]], return_inverse=True)
+        texts = [unpack(frames[i]).decode() for i in used]
+        edits[short[span]] = bounded_distances(texts, *places.reshape(2, -1), bound)
+    return edits
