@@ -4,7 +4,7 @@ import hypothesis
 from hypothesis import strategies
 
 from tests.building import write_tree
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, plan_of, rows_of
 from triplemill.functions.terms import TRIPLE_SCHEMA
 from triplemill.plans.dumps import ingest_ntriples
 from triplemill.sizing import small_frame
@@ -40,6 +40,14 @@ def test_statements_are_decoded(spark):
     assert_rows(ntriples.valid_statements(parse(spark, cases)), cases.values())
 
 
+def test_a_line_is_matched_once_even_if_statements_are_selected(spark):
+    text = "concat('<n:', id, '> <n:p> <n:o> .') AS line_text"
+    lines = spark.range(3).selectExpr("'f' AS file_name", text)
+    statements = ntriples.valid_statements(ntriples.parse_lines(lines))
+    assert plan_of(statements).count("regexp_replace(") == 1
+    assert_rows(statements, [(f"n:{n}", "n:p", "n:o", "iri", "", "") for n in range(3)])
+
+
 def test_other_lines_are_empty_or_invalid(spark):
     # Deliberately broken lines, made up for this test.
     invalid = [

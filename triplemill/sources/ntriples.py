@@ -52,7 +52,8 @@ def parse_lines(lines: DataFrame, shared_labels: bool = False) -> DataFrame:
     parts = F.split(F.regexp_replace("line_text", rf"\A(?:{_STATEMENT}\z|(?s:.*))", groups), "\n")
     has_escapes = F.col("line_text").contains("\\")
     decoded = F.when(has_escapes, F.transform("parts", _unescape)).otherwise(F.col("parts"))
-    matched = lines.withColumn("parts", parts).withColumn("parts", decoded)
+    # A later filter would be pushed below a plain column, and match every line once more.
+    matched = lines.withColumn("parts", parts).withColumn("parts", F.explode(F.array(decoded)))
     matched = matched.selectExpr("*", *(f"parts[{i}] AS {name}" for i, name in enumerate(_GROUPS)))
 
     scope = F.lit("") if shared_labels else F.concat("file_name", F.lit("_"))
