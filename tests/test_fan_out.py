@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
+from tests.measuring import shuffled_rows
 from triplemill import sizing
 from triplemill.operators import fan_out
 from triplemill.operators.hierarchy import ClassHierarchy
@@ -17,6 +18,14 @@ def test_slices_change_no_result(spark, monkeypatch):
     assert_rows(fan_out.join_spread(rows, lookup, "key"), expected)
 
 
+def test_rows_without_a_partner_are_not_shuffled(spark):
+    rows = spark.range(20_000).selectExpr("id % 1000 AS key", "id AS value")
+    lookup = spark.range(10).selectExpr("id AS key", "-id AS partner")
+    joined = fan_out.join_spread(rows, lookup, "key")
+    assert shuffled_rows(joined) < 1000
+    assert_rows(joined, rows_of(rows.join(lookup, "key")))
+
+
 def test_the_instances_of_one_class_inherit_in_many_tasks(graph, monkeypatch, settings):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 200)
     monkeypatch.setattr(fan_out, "PAIRS_PER_TASK", 500)

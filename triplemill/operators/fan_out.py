@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.operators.joins import join_on
+from triplemill.operators.key_filter import split_by_filter
 from triplemill.scratch import materialize
 from triplemill.sizing import broadcast_if_small
 
@@ -23,7 +24,7 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """The inner join of the distinct rows, which are read twice, with a stored table.
 
     The pairs of each key are counted first. A key with many is cut into slices of its rows, each of
-    which gets a copy of the key's part of the table.
+    which gets a copy of the key's part of the table. Rows without a partner are not shuffled.
     """
     n_rows = rows.groupBy(key).agg(F.count("*").alias("n_rows"))
     n_partners = lookup.groupBy(key).agg(F.count("*").alias("n_partners"))
@@ -36,11 +37,12 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     n_slices = F.coalesce("_n_slices", F.lit(1))
     own = F.pmod(F.xxhash64(*rows.columns), n_slices)
     every = F.explode(F.sequence(F.lit(0).cast("long"), n_slices - 1))
+    candidates, _ = split_by_filter(rows, sizes, [key])
     left, right = (
         side.join(cut, key, "left")
         .withColumn("_slice", slices)
         .select(*side.columns, F.xxhash64(key, "_slice").alias(_PLACE), "_slice")
         .repartition(n_tasks, _PLACE, key, "_slice")
-        for side, slices in ((rows.distinct(), own), (lookup, every))
+        for side, slices in ((candidates.distinct(), own), (lookup, every))
     )
     return left.join(right.hint("merge"), [_PLACE, key, "_slice"]).drop(_PLACE, "_slice")
