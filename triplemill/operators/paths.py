@@ -68,9 +68,10 @@ def reachable(starts: DataFrame, edges: DataFrame, with_self: bool = True) -> Da
     few = fetch_if_small(edges, MAX_BROADCAST_EDGES)
     if few is not None:
         return _search(starts, few, min_hops=0 if with_self else 1)
+    steps = materialize(edges.withColumn("hops", F.lit(1)))
     if with_self:
-        return _walk(starts.selectExpr("source", "source AS target", "0 AS hops"), edges)
-    return _walk(join_on(edges, starts, "source", "left_semi").withColumn("hops", F.lit(1)), edges)
+        return _walk(starts.selectExpr("source", "source AS target", "0 AS hops"), steps)
+    return _walk(join_on(steps, starts, "source", "left_semi"), steps)
 
 
 def reached_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -112,9 +113,11 @@ def closure_by_joins(edges: DataFrame) -> DataFrame:
     return union_all(*known.parts)
 
 
-def _walk(first: DataFrame, edges: DataFrame) -> DataFrame:
-    """Extend paths until a pass finds none that is new, or shorter than one found by a jump."""
-    jumps = materialize(edges.withColumn("hops", F.lit(1)))
+def _walk(first: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Extend paths until a pass finds none that is new, or shorter than one found by a jump.
+
+    The first ``jumps`` are a stored table of the edges, which is used up.
+    """
     spark, n_edges = jumps.sparkSession, jumps.count()
     enough = max(spark.sparkContext.defaultParallelism, n_edges // _EDGES_PER_WALK_BUCKET)
     n_buckets = min(enough, buckets_for(spark, n_edges, _EDGES_PER_BUCKET))
