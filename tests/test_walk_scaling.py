@@ -10,3 +10,21 @@ def test_a_walk_stores_its_edges_once_and_goes_on_from_there(spark, monkeypatch,
     found = paths.reachable(spark.sql("SELECT '7000'"), edges, with_self=False)
     assert_rows(found, [("7000", "7001", 1), ("7000", "7002", 2)])
     assert sum("Range (7000" in plan for plan in written_plans) == 1
+
+
+def test_a_pass_inspects_each_of_its_tables_once(spark, monkeypatch):
+    def recording(action):
+        def record_and_run(frame):
+            inspected.append(frozenset(frame.inputFiles()))
+            return action(frame)
+
+        return record_and_run
+
+    monkeypatch.setattr(paths, "MAX_BROADCAST_EDGES", 0)
+    monkeypatch.setattr(paths, "_EDGES_PER_BUCKET", 1)
+    edges, inspected = spark.range(5).selectExpr("string(id)", "string(id + 1)"), []
+    for name in ("isEmpty", "collect"):
+        monkeypatch.setattr(type(edges), name, recording(getattr(type(edges), name)))
+    found = paths.reachable(spark.sql("SELECT '0'"), edges)
+    assert_rows(found, [("0", str(n), n) for n in range(6)])
+    assert 0 < len(inspected) == len(set(inspected))

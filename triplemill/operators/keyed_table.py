@@ -72,12 +72,13 @@ class KeyedTable:
         """This table's rows, or any with slots, as those of ordinary keys and those of any hubs."""
         return self._split(rows, self._crowded)
 
-    def join(self, probes: DataFrame) -> DataFrame:
+    def join(self, probes: DataFrame, cells: Mapping[int, int] | None = None) -> DataFrame:
         """The inner join with a stored table. Of this table, only the rows of hubs are shuffled.
 
-        A key that is a hub among the probes counts as one, too.
+        A key that is a hub among the probes counts as one, too. Their ``cells`` are counted unless
+        they are given.
         """
-        crowded = self._crowded | self._crowded_by(probes)
+        crowded = self._crowded | self._crowded_by(probes, cells)
         asking, *asking_hubs = self._split(self.with_slot(probes), crowded)
         own, *own_hubs = self._split(self.read(), crowded)
         joined = self.buckets.deal(asking).join(own.hint("merge"), self.buckets.keys)

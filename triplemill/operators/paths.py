@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from triplemill.bucket_files import Buckets
 from triplemill.operators.graph import union_all
 from triplemill.operators.joins import join_on
-from triplemill.operators.keyed_table import KeyedTable, buckets_for
+from triplemill.operators.keyed_table import KeyedTable, buckets_for, count_cells
 from triplemill.scratch import BucketedTable, materialize, release
 from triplemill.session import ship_with_tasks
 from triplemill.sizing import fetch_if_small, small_frame
@@ -124,13 +124,15 @@ def _walk(first: DataFrame, jumps: DataFrame) -> DataFrame:
     known, onward = _tables_for(spark, n_buckets)
     onward.add(jumps.toDF(*_ONWARD))
     frontier, can_double = known.add(first), True
-    while not frontier.isEmpty():
+    # The counts that find hubs also tell whether a table is empty.
+    while ends := count_cells(frontier, "target"):
         if len(known.parts) > _PLAIN_PASSES and can_double:
             jumps, shorter = materialize(_doubled(jumps)), jumps
             release(shorter)
-            if can_double := not jumps.isEmpty():
-                onward.add(jumps.toDF(*_ONWARD))
-        frontier = _add_better(_follow(frontier, onward), known)
+            beginnings = count_cells(jumps, "source")
+            if can_double := bool(beginnings):
+                onward.add(jumps.toDF(*_ONWARD), beginnings)
+        frontier = _add_better(_follow(frontier, onward, ends), known)
 
     paths = materialize(known.read().groupBy(_PAIR).agg(F.min("hops").alias("hops")))
     release(jumps)
@@ -152,8 +154,10 @@ def _add_better(paths: DataFrame, known: BucketedTable) -> DataFrame:
     return known.add(known.buckets.without(shortest, earlier, is_no_better))
 
 
-def _follow(paths: DataFrame, onward: KeyedTable) -> DataFrame:
-    return onward.join(paths.withColumnRenamed("target", "via")).selectExpr(*_JOINED)
+def _follow(
+    paths: DataFrame, onward: KeyedTable, ends: Mapping[int, int] | None = None
+) -> DataFrame:
+    return onward.join(paths.withColumnRenamed("target", "via"), ends).selectExpr(*_JOINED)
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
