@@ -35,22 +35,30 @@ def bracketed(iri: Column | str) -> Column:
     return F.concat(F.lit("<"), iri, F.lit(">"))
 
 
-def prefixed(iri: Column | str, prefixes: Mapping[str, str]) -> Column:
-    """The IRI as ``prefix:local`` under its longest namespace, or null if that is not legal.
+def namespace_bytes(iri: Column | str, prefixes: Mapping[str, str]) -> Column:
+    """How many bytes of the IRI come before the only local name that could be legal.
 
-    Of several prefixes for one namespace the smallest is used. A legal local name holds no ``/`` or
-    ``#``, so the IRI is cut at the last of them, and only namespaces that end otherwise are tried
-    one by one.
+    A legal local name holds no ``/`` or ``#``, so the IRI is cut at the last of them, and only
+    namespaces that end otherwise are tried one by one.
     """
-    names = {space: f"{prefix}:" for prefix, space in sorted(prefixes.items(), reverse=True)}
     tail = F.substring_index(F.substring_index(iri, "/", -1), "#", -1)
     cut = F.octet_length(iri) - F.octet_length(tail)
     other_cuts = [
         F.when(F.startswith(iri, F.lit(space)), len(space.encode()))
-        for space in names
+        for space in sorted(set(prefixes.values()))
         if not space.endswith(("/", "#"))
     ]
-    cut = F.greatest(cut, *other_cuts) if other_cuts else cut
+    return F.greatest(cut, *other_cuts) if other_cuts else cut
+
+
+def prefixed(iri: Column | str, prefixes: Mapping[str, str], cut: Column | None = None) -> Column:
+    """The IRI as ``prefix:local`` under its longest namespace, or null if that is not legal.
+
+    Of several prefixes for one namespace the smallest is used. ``cut`` is a column that already
+    holds the IRI's ``namespace_bytes``.
+    """
+    names = {space: f"{prefix}:" for prefix, space in sorted(prefixes.items(), reverse=True)}
+    cut = namespace_bytes(iri, prefixes) if cut is None else cut
     encoded = as_column(iri).cast("binary")
     namespace = F.substr(encoded, F.lit(1), cut).cast("string")
     local_name = F.substr(encoded, cut + 1).cast("string")

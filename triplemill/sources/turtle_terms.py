@@ -8,7 +8,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.functions.iris import IRI_CHARACTER, bracketed, is_iri_safe, prefixed
+from triplemill.functions.iris import (
+    IRI_CHARACTER,
+    bracketed,
+    is_iri_safe,
+    namespace_bytes,
+    prefixed,
+)
+from triplemill.functions.terms import IRI, is_blank, kind_is
 from triplemill.functions.text import full_match
 from triplemill.sources.rdf_syntax import PN_PREFIX, write_object, write_subject
 from triplemill.vocabulary import RDF, XSD
@@ -28,8 +35,20 @@ class TurtleTerms:
     def __init__(self, prefixes: Mapping[str, str]) -> None:
         legal = [pair for pair in sorted(prefixes.items()) if _BINDING.fullmatch(" ".join(pair))]
         self.header = "".join(f"@prefix {name}: <{iri}> .\n" for name, iri in legal)
+        is_spelt_as_iri = {
+            "s": ~is_blank("s"),
+            "p": F.col("p") != RDF.type,
+            "o": kind_is(IRI),
+            "o_dt": F.col("o_dt") != XSD.string,
+        }
+        # Spark shares no work within a branch, so each cut is made once, in a column of its own.
+        self._cuts = {
+            f"cut_{column}": F.when(is_needed, namespace_bytes(column, dict(legal)))
+            for column, is_needed in is_spelt_as_iri.items()
+        }
         self._short_names = {
-            f"short_{column}": prefixed(column, dict(legal)) for column in ("s", "p", "o", "o_dt")
+            f"short_{column}": prefixed(column, dict(legal), F.col(f"cut_{column}"))
+            for column in is_spelt_as_iri
         }
         is_bare = F.lit(False)
         for datatype, form in _BARE_FORMS.items():
@@ -42,8 +61,8 @@ class TurtleTerms:
 
     def spell(self, triples: DataFrame) -> DataFrame:
         """Add the Turtle of each triple's ``subject``, ``predicate`` and ``object``."""
-        shortened = triples.withColumns(self._short_names)
-        return shortened.withColumns(self._spellings).drop(*self._short_names)
+        shortened = triples.withColumns(self._cuts).withColumns(self._short_names)
+        return shortened.withColumns(self._spellings).drop(*self._cuts, *self._short_names)
 
 
 def _write_iri(column: str) -> Column:
