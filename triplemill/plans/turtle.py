@@ -13,7 +13,7 @@ from triplemill.plans.runs import JobFailed, Outcome, new_run, quarantine
 from triplemill.scratch import materialize, scratch_scope
 from triplemill.sources.files import FileSet
 from triplemill.sources.turtle_reader import TurtleLoad, read_turtle, syntax_errors
-from triplemill.sources.turtle_writer import write_canonical_files, write_turtle
+from triplemill.sources.turtle_writer import write_canonical_files, write_turtle_merged
 from triplemill.sources.versions import Version
 from triplemill.vocabulary import REGISTER, Vocabulary
 
@@ -59,10 +59,9 @@ def load_strictly(files: FileSet, shared_labels: bool = False) -> TurtleLoad:
 
 def export_turtle(triples: DataFrame, output: str, vocabulary: Vocabulary = REGISTER) -> Outcome:
     """Write the distinct triples as sorted Turtle under ``turtle``."""
-    graph = merge(triples)
     with new_run(triples.sparkSession, output, "export_turtle") as run:
-        write_turtle(graph, run.path("turtle"), vocabulary.prefixes)
-    return Outcome(graph, run)
+        write_turtle_merged(triples, run.path("turtle"), vocabulary.prefixes)
+    return Outcome(merge(triples), run)
 
 
 def read_export(run: Version) -> TurtleLoad:

@@ -10,7 +10,7 @@ or read them with ``shared_labels``, to get the graph back.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from triplemill.filesystem import FileSystem
 from triplemill.functions.terms import OBJECT, TRIPLE
 from triplemill.operators.canonical import canonical_labels
-from triplemill.operators.graph import union_all
+from triplemill.operators.graph import merge, union_all
 from triplemill.scratch import materialize
 from triplemill.session import ship_with_tasks
 from triplemill.sources.task_files import write_file
@@ -33,6 +33,9 @@ from triplemill.vocabulary import RDF
 
 ship_with_tasks(__name__)
 
+MAX_SORTED_REPEATS = 100_000
+
+_REPEAT_CELLS = 1 << 12
 _ORDER = ("s", "is_not_type", "p", *OBJECT)
 _SPELT = ("document", "subject", "predicate", "object")
 
@@ -50,6 +53,21 @@ def write_turtle(
     _write(in_order, path, prefixes)
 
 
+def write_turtle_merged(triples: DataFrame, path: str, prefixes: Mapping[str, str]) -> None:
+    """``write_turtle`` of the distinct triples. Sorting brings repeats together, in one shuffle.
+
+    All repeats of a triple go to one task, so they are merged first if any may have very many.
+    """
+    cells = triples.groupBy(F.pmod(F.xxhash64(*TRIPLE), F.lit(_REPEAT_CELLS))).count()
+    excess = cells.agg(F.max("count") - F.sum("count") / _REPEAT_CELLS).first()[0] or 0
+    rows = merge(triples) if excess > MAX_SORTED_REPEATS else triples
+    in_order = _sortable(rows, F.lit("")).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    terms = TurtleTerms(prefixes)
+    spelt = terms.spell(in_order).select(*_SPELT, F.xxhash64(*OBJECT).alias("term"))
+    lay_out = partial(_lay_out, header=terms.header)
+    write_parts(spelt, path, ".ttl", lambda batches: lay_out(_without_repeats(batches)))
+
+
 def write_turtle_unordered(graph: DataFrame, path: str, prefixes: Mapping[str, str]) -> None:
     """Write each partition as it is, without a shuffle. Grouping holds within a file only."""
     _write(_sortable(graph, F.lit("")), path, prefixes)
@@ -104,6 +122,17 @@ def _write(
     write_parts(spelt, path, ".ttl", partial(_lay_out, header=terms.header), documents)
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spelling of each row that differs from the one before it."""
+    last = None
+    for batch in filter(len, batches):
+        if last is None:
+            last = batch.take(pa.nulls(1, pa.int32()))
+        before, last = pa.concat_batches([last, batch[:-1]]), batch[-1:]
+        is_repeat = reduce(pc.and_, map(pc.equal, batch.columns, before.columns)).fill_null(False)
+        yield batch.select(_SPELT).filter(pc.invert(is_repeat))
+
+
 def _lay_out(batches: Iterator[pa.RecordBatch], header: str) -> Iterator[tuple[str, pa.Array]]:
     """Slide over the sorted rows with one row of context on either side."""
     edge = pa.record_batch({name: pa.nulls(1, pa.string()) for name in _SPELT})
