@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,8 @@ _PAIR, _ONWARD = ["source", "target"], ("via", "target", "more")
 _JOINED = (*_PAIR, "hops + more AS hops")
 _PATHS = pa.schema([("source", pa.string()), ("target", pa.string()), ("hops", pa.int32())])
 
+_counted_ends: WeakKeyDictionary[DataFrame, dict[int, int]] = WeakKeyDictionary()
+
 
 def closure(edges: DataFrame) -> DataFrame:
     """All pairs joined by one or more edges, as a stored table of ``source, target, hops``.
@@ -125,14 +128,14 @@ def _walk(first: DataFrame, jumps: DataFrame) -> DataFrame:
     onward.add(jumps.toDF(*_ONWARD))
     frontier, can_double = known.add(first), True
     # The counts that find hubs also tell whether a table is empty.
-    while ends := count_cells(frontier, "target"):
+    while _count_ends(frontier):
         if len(known.parts) > _PLAIN_PASSES and can_double:
             jumps, shorter = materialize(_doubled(jumps)), jumps
             release(shorter)
             beginnings = count_cells(jumps, "source")
             if can_double := bool(beginnings):
                 onward.add(jumps.toDF(*_ONWARD), beginnings)
-        frontier = _add_better(_follow(frontier, onward, ends), known)
+        frontier = _add_better(_follow(frontier, onward), known)
 
     paths = materialize(known.read().groupBy(_PAIR).agg(F.min("hops").alias("hops")))
     release(jumps)
@@ -154,10 +157,15 @@ def _add_better(paths: DataFrame, known: BucketedTable) -> DataFrame:
     return known.add(known.buckets.without(shortest, earlier, is_no_better))
 
 
-def _follow(
-    paths: DataFrame, onward: KeyedTable, ends: Mapping[int, int] | None = None
-) -> DataFrame:
-    return onward.join(paths.withColumnRenamed("target", "via"), ends).selectExpr(*_JOINED)
+def _count_ends(paths: DataFrame) -> dict[int, int]:
+    """The cells of the nodes where paths end, which ``_follow`` then need not count again."""
+    _counted_ends[paths] = count_cells(paths, "target")
+    return _counted_ends[paths]
+
+
+def _follow(paths: DataFrame, onward: KeyedTable) -> DataFrame:
+    probes = paths.withColumnRenamed("target", "via")
+    return onward.join(probes, _counted_ends.get(paths)).selectExpr(*_JOINED)
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
