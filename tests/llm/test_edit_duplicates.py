@@ -100,6 +100,21 @@ def test_no_link_is_lost_in_a_crowded_band(corpus, monkeypatch, settings, member
     assert_rows(classes, [(i, i % 60) for i in range(120)])
 
 
+def test_a_task_that_verifies_many_partitions_keeps_memory_free(corpus, monkeypatch, settings):
+    def banded_by_first_word(column):
+        band = f"if(n = 5, xxhash64(substring_index({column}, ' ', 1)), xxhash64(n, {column}))"
+        bands = F.expr(f"transform(sequence(0, 23), n -> {band})")
+        return sketch_of(column).withField("bands", bands)
+
+    monkeypatch.setattr(edit_duplicates, "sketch_of", banded_by_first_word)
+    settings({"spark.sql.shuffle.partitions": "200"})
+    # Pairs with a band of their own fill all partitions. The same task then sorts a crowded band.
+    texts = [f"{max(seed, 20)} {prose(60, seed)}" for seed in range(700)]
+    texts += [text + "#" for text in texts]
+    classes = edit_duplicate_groups(corpus(list(enumerate(texts)))).drop("fingerprint")
+    assert_rows(classes, [(i, i % 700) for i in range(1400)])
+
+
 @pytest.mark.parametrize("bound", [0, 1, 4, 7])
 def test_distances_of_many_pairs_at_once_are_the_levenshtein_distances(bound):
     draw = random.Random(bound)

@@ -11,8 +11,11 @@ once edits are closer together than a band's window.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.llm.arrays import flat_bytes
@@ -26,7 +29,7 @@ from triplemill.llm.band_pairs import (
 from triplemill.llm.bucket_linking import Groups
 from triplemill.llm.corpus import id_and_text, join_stored, shuffle_partitions
 from triplemill.llm.edit_fingerprints import MAX_EDITS, sketch_of
-from triplemill.llm.packed_text import packed, packed_edit_distance
+from triplemill.llm.packed_text import distances_between, packed
 from triplemill.llm.sparse_join import join_sparse
 from triplemill.scratch import materialize, release, tables_of_size
 
@@ -101,14 +104,19 @@ def _links_in_crowds(
 
 def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """Those of the stored pairs ``a, b`` that are within the bound."""
+
+    def by_counts(lefts: pa.Array, rights: pa.Array) -> np.ndarray:
+        return fewest_edits(flat_bytes(lefts)[0], flat_bytes(rights)[0]) <= max_edits
+
+    def by_texts(lefts: pa.Array, rights: pa.Array) -> np.ndarray:
+        return distances_between(lefts, rights, max_edits) <= max_edits
+
     if pairs.isEmpty():
         return pairs
-    counted = _with_both(pairs, materialize(_involved(sketches, pairs).select("id", "counts")))
-    possible = materialize(counted.where(_fewest_edits("x", "y") <= max_edits).select("a", "b"))
+    counts = materialize(_involved(sketches, pairs).select("id", "counts"))
+    possible = materialize(_passing(pairs, counts, by_counts))
     spread = possible.repartition(shuffle_partitions(possible), "a", "b")
-    both = _with_both(spread, _frames(_involved(sketches, possible), texts))
-    edits = packed_edit_distance("x", "y", max_edits)
-    return both.where(edits.isNotNull()).select("a", "b")
+    return _passing(spread, _frames(_involved(sketches, possible), texts), by_texts)
 
 
 def _frames(sketches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -125,15 +133,18 @@ def _among(sketches: DataFrame, rows: DataFrame) -> DataFrame:
     return join_sparse(sketches, materialize(rows.select("id").distinct()), "id", "left_semi")
 
 
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the values ``x`` of ``a`` and ``y`` of ``b`` from a stored table of ids and values."""
-    with_left = join_stored(pairs.select("a", "b"), values.toDF("a", "x"), "a")
-    return join_stored(with_left, values.toDF("b", "y"), "b")
+def _passing(
+    pairs: DataFrame, values: DataFrame, test: Callable[[pa.Array, pa.Array], np.ndarray]
+) -> DataFrame:
+    """The pairs ``a, b`` whose values, from a stored table of ids and values, pass a test.
 
+    One task may run many partitions of this. A UDF in a filter would keep a page of memory for each
+    of them until the task ends, and Spark cannot spill those pages.
+    """
 
-def _fewest_edits(left: str, right: str) -> Column:
-    @F.arrow_udf("long")
-    def fewest(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.array(fewest_edits(flat_bytes(lefts)[0], flat_bytes(rights)[0]), pa.int64())
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["a", "b"]).filter(test(batch["x"], batch["y"]))
 
-    return fewest(left, right)
+    with_left = join_stored(pairs.select("a", "b"), values.toDF("a", "x"), "a")
+    return join_stored(with_left, values.toDF("b", "y"), "b").mapInArrow(sift, "a long, b long")

@@ -28,17 +28,11 @@ def packed(text: Column | str) -> Column:
     return pack(text)
 
 
-def packed_edit_distance(left: Column | str, right: Column | str, bound: int) -> Column:
-    """``bounded_distance`` of the texts in two frames."""
-
-    @F.arrow_udf("int")
-    def distance(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        encoded = pa.concat_arrays([lefts, rights]).dictionary_encode()
-        frames, pairs = encoded.dictionary.to_pylist(), encoded.indices.to_numpy().reshape(2, -1)
-        edits = packed_distances(frames, pairs, bound)
-        return pa.array(edits, mask=edits > bound)
-
-    return distance(left, right)
+def distances_between(lefts: pa.Array, rights: pa.Array, bound: int) -> np.ndarray:
+    """``bounded_distances`` of the texts in two arrays of frames, row by row."""
+    encoded = pa.concat_arrays([lefts, rights]).dictionary_encode()
+    frames, pairs = encoded.dictionary.to_pylist(), encoded.indices.to_numpy().reshape(2, -1)
+    return packed_distances(frames, pairs, bound)
 
 
 def packed_distances(frames: list[bytes], pairs: np.ndarray, bound: int) -> np.ndarray:
