@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shuffled_rows(frame: DataFrame) -> int:
@@ -15,3 +17,15 @@ def shuffled_rows(frame: DataFrame) -> int:
     counts = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", plan)
     assert counts or "ShuffleQueryStage" not in plan
     return round(sum(map(float, counts)))
+
+
+def jobs_run(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Call a function, and count the Spark jobs that it starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

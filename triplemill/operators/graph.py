Count tables while they are written in rule_chain

Symptom: rule_chain read the merged graph, each rule's changes and the final graph back from storage only to count them.
Evidence: On 5.9 million input triples, those six counts took 12 of 47 stages and 16.5 million of the 78,196,647 rows read.
Fix: apply_rules, count_changes and store_table observe their counts during the write; count_changes now takes the function that stores the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2526 -> 2424 s, shuffle 6.62 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 18.80 -> 8.78 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8758 -> 9132 s, shuffle 43.78 -> 43.78 GB, spill 0.00 -> 0.00 GB, read 111.25 -> 46.80 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 261 -> 261 MB; with hot keys, at 1 GB of input CPU 2121 -> 2130 s, shuffle 6.16 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 16.47 -> 9.19 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -6,11 +6,11 @@ always grouped by all six columns, so no subject or predicate, however common, m
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from triplemill.functions.terms import TRIPLE
@@ -126,21 +126,26 @@ def apply_update(graph: DataFrame, update: Update, has_repeats: bool = False) ->
     """
     parts = {_HELD: _within(graph, update.scope), _INSERTED: update.insert}
     if update.delete is None and not has_repeats:
-        kept, changes = graph, materialize(_changes(parts))
+        kept = graph
+        changes, counts = count_changes(_changes(parts), store=materialize)
     else:
-        fates = materialize(_fates(parts | {_DELETED: update.delete or graph.limit(0)}))
+        parts[_DELETED] = update.delete or graph.limit(0)
+        fates, counts = count_changes(_fates(parts), store=materialize)
         kept, changes = statements(fates.where(F.isnull("change"))), fates.dropna(subset="change")
         if update.scope is not None:
             outside = graph.where(~update.scope)
             kept = statements(merge(outside) if has_repeats else outside, kept)
-    counts = count_changes(changes)
     return Updated(kept, changes, counts[ADDED], counts[REMOVED])
 
 
-def count_changes(changes: DataFrame) -> dict[str, int]:
-    """How many rows of a difference are added and how many removed."""
+def count_changes(
+    changes: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, dict[str, int]]:
+    """A difference as stored, and how many rows are added and removed, counted during the write."""
     counts = [F.count_if(F.col("change") == kind).alias(kind) for kind in (ADDED, REMOVED)]
-    return changes.agg(*counts).first().asDict()
+    written = Observation()
+    stored = store(changes.observe(written, *counts))
+    return stored, written.get
 
 
 def _within(graph: DataFrame, scope: Column | None) -> DataFrame:

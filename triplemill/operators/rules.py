@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from triplemill.operators.graph import Update, apply_update, cluster_by_predicate, merge
 from triplemill.operators.inference import (
@@ -82,8 +83,9 @@ def apply_rules(
     A rule that is unknown or fails is recorded and leaves the graph as it was. The graph is stored
     once; each step stores only its changes, which also makes its failure surface in that step.
     """
-    graph = materialize(cluster_by_predicate(merge(triples)))
-    return reason_over_stored(graph, graph.count(), rules, vocabulary)
+    merged, written = cluster_by_predicate(merge(triples)), Observation()
+    graph = materialize(merged.observe(written, F.count("*").alias("n_rows")))
+    return reason_over_stored(graph, written.get["n_rows"], rules, vocabulary)
 
 
 def reason_over_stored(

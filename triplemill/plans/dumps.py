@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,10 +97,11 @@ def refresh_vocabulary(
         quarantine(run, "invalid_lines", invalid_lines(parsed))
         graph = run.write_table("triples", codes)
         write_turtle(graph, run.path("turtle"), vocabulary.prefixes)
-        changes = run.write_table("changes", reconcile_codes(graph, ontology, products, vocabulary))
+        reconciled = reconcile_codes(graph, ontology, products, vocabulary)
+        changes, counts = count_changes(reconciled, store=partial(run.write_table, "changes"))
         orphans = changes.where("orphaned").selectExpr("s AS code", "n_products").distinct()
         quarantine(run, "orphaned_codes", orphans)
-        run.notes.update(count_changes(changes))
+        run.notes.update(counts)
     return Outcome(changes, run)
 
 

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from triplemill.operators.graph import preview
 from triplemill.sources.versions import Version, Versions
@@ -55,8 +56,9 @@ def new_run(spark: SparkSession, output: str, job: str) -> Iterator[Version]:
 def store_table(table: DataFrame, output: str, name: str, **figures: Any) -> Outcome:
     """Write one table as a run of its own, and report its row count."""
     with new_run(table.sparkSession, output, "store_table") as run:
-        stored = run.write_table(name, table)
-        run.notes.update(figures, **{f"n_{name}": stored.count()})
+        written = Observation()
+        stored = run.write_table(name, table.observe(written, F.count("*").alias(f"n_{name}")))
+        run.notes.update(figures, **written.get)
     return Outcome(stored, run)
 
 
