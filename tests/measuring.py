@@ -19,6 +19,13 @@ def shuffled_rows(frame: DataFrame) -> int:
     return round(sum(map(float, counts)))
 
 
+def scanned_rows(frame: DataFrame) -> int:
+    """Run a filter of one stored table, and report how many rows its scan did not skip."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def jobs_run(spark: SparkSession, action: Callable[[], object]) -> int:
     """Call a function, and count the Spark jobs that it starts."""
     context, group = spark.sparkContext, uuid4().hex

@@ -65,12 +65,13 @@ def merge_each(rows: DataFrame, selections: Sequence[Column]) -> list[tuple[Data
     return [(graph, sum(map(sizes.get, own))) for graph, own in zip(graphs, masks, strict=True)]
 
 
-def cluster_by_predicate(graph: DataFrame) -> DataFrame:
+def cluster_by_predicate(graph: DataFrame, by_text: bool = False) -> DataFrame:
     """Put each predicate's rows together within a partition, so that stored pages can be skipped.
 
-    Sorting by the hash is as good for that as sorting by the text, and much faster.
+    Sorting by the hash is faster, but a page that holds several predicates then spans a wide range
+    of texts and is seldom skipped. Sorting ``by_text`` pays for a table that is filtered often.
     """
-    return graph.sortWithinPartitions(F.hash("p"))
+    return graph.sortWithinPartitions("p" if by_text else F.hash("p"))
 
 
 def preview(frame: DataFrame, rows: int) -> DataFrame:

@@ -19,6 +19,7 @@ from triplemill.operators.inference import (
     subproperty_rule,
 )
 from triplemill.scratch import materialize
+from triplemill.session import setting
 from triplemill.sizing import small_frame
 from triplemill.vocabulary import REGISTER, Vocabulary
 
@@ -32,6 +33,13 @@ Rule = Callable[[DataFrame], Update | DataFrame]
 ONTOLOGY_VIEW_RULES = ("inverse", "annotations", "subclass")
 FULL_GRAPH_RULES = ("inverse", "subclass")
 
+# A filter reads whole pages, and most predicates fill only a fraction of a default one.
+_ROWS_PER_PAGE = 2_000
+
+# For a longer list Parquet reads every page between its least and greatest value. Spark's default
+# is 10; the limit has to stay moderate because each value nests the filter one level deeper.
+_MAX_PUSHED_PREDICATES = 200
+
 
 class Step(NamedTuple):
     """What one rule did: its net changes and the size of the graph after it."""
@@ -81,10 +89,12 @@ def apply_rules(
     """Apply built-in rules, given by name, and the caller's own, each to the result of the last.
 
     A rule that is unknown or fails is recorded and leaves the graph as it was. The graph is stored
-    once; each step stores only its changes, which also makes its failure surface in that step.
+    once, laid out so that a rule reads only the pages of its predicates. Each step stores only its
+    changes, which also makes its failure surface in that step.
     """
-    merged, written = cluster_by_predicate(merge(triples)), Observation()
-    graph = materialize(merged.observe(written, F.count("*").alias("n_rows")))
+    merged, written = cluster_by_predicate(merge(triples), by_text=True), Observation()
+    with setting(triples.sparkSession, "parquet.page.row.count.limit", str(_ROWS_PER_PAGE)):
+        graph = materialize(merged.observe(written, F.count("*").alias("n_rows")))
     return reason_over_stored(graph, written.get["n_rows"], rules, vocabulary)
 
 
@@ -93,10 +103,12 @@ def reason_over_stored(
 ) -> Reasoned:
     """``apply_rules`` for a graph that is already duplicate-free, stored and counted."""
     known, steps = standard_rules(vocabulary), []
+    spark, list_limit = graph.sparkSession, str(_MAX_PUSHED_PREDICATES)
     for number, rule in enumerate(rules, start=1):
         name = rule if isinstance(rule, str) else getattr(rule, "__name__", repr(rule))
         try:
-            updated = apply_update(graph, _run(rule, known, graph))
+            with setting(spark, "spark.sql.parquet.pushdown.inFilterThreshold", list_limit):
+                updated = apply_update(graph, _run(rule, known, graph))
         except Exception as error:
             log.warning("Rule %s was skipped: %s", name, _headline(error))
             steps.append(Step(number, name, 0, 0, size, False, _headline(error)))
