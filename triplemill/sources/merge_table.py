Read each batch once in stream_shape_cardinality

Symptom: stream_shape_cardinality read each batch twice, then joined, de-duplicated and stored again the facts that it had just written.
Evidence: On 5.4 million triples in two batches, the second reads took 5.4 million rows, the look-ups shuffled 128 MB to find 19 thousand earlier facts, and the same subjects were measured anew for each look-up.
Fix: The job validates the part that it just stored, looks only in earlier parts for more facts about its subjects, and measures those subjects once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1740 -> 1404 s, shuffle 4.87 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.05 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 262 -> 235 MB; at 6 GB of input CPU 7685 -> 5385 s, shuffle 32.00 -> 28.52 GB, spill 0.00 -> 0.00 GB, read 29.94 -> 28.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1692 -> 1306 s, shuffle 4.57 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.11 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 1193 -> 639 MB.

@@ -14,6 +14,15 @@ from triplemill.sources.versions import Version, Versions
 _BUCKET, _BUCKETS = "key_bucket", 4096
 
 
+class Keys:
+    """A stored table of one key column, measured once for any number of look-ups."""
+
+    def __init__(self, table: DataFrame) -> None:
+        (key,) = table.columns
+        self.buckets = [row[0] for row in table.select(_bucket(key)).distinct().collect()]
+        self.rows = broadcast_if_small(table)
+
+
 class MergeTable:
     """Each batch is stored as a small Parquet part, and the parts are combined on reading.
 
@@ -42,17 +51,21 @@ class MergeTable:
         self._max_parts = max_parts
         self._lookup_key = lookup_key
 
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Add a batch. If batches have ascending ids, one that is offered again is ignored."""
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add a batch, and return its own combined rows, as a scan of the part written for them.
+
+        If batches have ascending ids, one that is offered again is combined but not stored.
+        """
         parts = self._versions.current()
         last_id = parts[0].notes["batch_id"] if parts else None
         if batch_id is None:
             batch_id = last_id
         elif last_id is not None and batch_id <= last_id:
-            return
-        self._write(self._combine(batch), batch_id, builds_on=parts)
+            return self._combine(batch)
+        stored = self._write(self._combine(batch), batch_id, builds_on=parts)
         if len(parts) >= self._max_parts:
             self._fold_newest()
+        return stored
 
     def compact(self) -> None:
         """Rewrite the whole table as one part, which is then read without a shuffle."""
@@ -67,12 +80,20 @@ class MergeTable:
         rows = _rows_of(parts) if len(parts) == 1 else self._combine(_rows_of(parts))
         return rows if self._deleted is None else rows.where(~self._deleted)
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose ``lookup_key`` is in a stored table. No others are combined."""
-        buckets = [str(row[0]) for row in keys.select(self._bucket()).distinct().collect()]
-        nearby = _rows_of(self._parts(), f"{_BUCKET} IN ({', '.join(buckets) or 'NULL'})")
+    def snapshot(self) -> list[Version]:
+        """The parts that the table has now, if any. Later merges do not change them."""
+        return self._versions.current()
+
+    def look_up(self, keys: DataFrame | Keys, snapshot: list[Version] | None = None) -> DataFrame:
+        """The rows whose ``lookup_key`` is in a stored table. No others are combined.
+
+        They come from the current table, or from a ``snapshot`` that has at least one part.
+        """
+        key, parts = self._lookup_key, self._parts() if snapshot is None else snapshot
+        keys = keys if isinstance(keys, Keys) else Keys(keys.select(key))
+        nearby = _rows_of(parts, f"{_BUCKET} IN ({', '.join(map(str, keys.buckets)) or 'NULL'})")
         # Parts hold no copies, and a shuffle by the bare key serves the combining as well.
-        rows = self._combine(nearby.join(broadcast_if_small(keys), self._lookup_key, "left_semi"))
+        rows = self._combine(nearby.join(keys.rows.toDF(key), key, "left_semi"))
         return rows if self._deleted is None else rows.where(~self._deleted)
 
     def _fold_newest(self) -> None:
@@ -91,14 +112,18 @@ class MergeTable:
             return parts
         raise FileNotFoundError(f"Nothing has been merged into {self._root}")
 
-    def _write(self, rows: DataFrame, batch_id: int | None, builds_on: Sequence[Version]) -> None:
+    def _write(
+        self, rows: DataFrame, batch_id: int | None, builds_on: Sequence[Version]
+    ) -> DataFrame:
         with self._versions.create(builds_on, batch_id=batch_id) as version:
             if self._lookup_key:
-                rows = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
-            version.write_table("rows", rows)
+                bucket = _bucket(self._lookup_key)
+                rows = rows.withColumn(_BUCKET, bucket).sortWithinPartitions(_BUCKET)
+            return version.write_table("rows", rows).drop(_BUCKET)
+
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self._lookup_key), F.lit(_BUCKETS))
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
 
 
 def _rows_of(parts: Sequence[Version], where: Column | str = "true") -> DataFrame:

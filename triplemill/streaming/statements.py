@@ -15,7 +15,7 @@ from triplemill.operators.hierarchy import ClassHierarchy
 from triplemill.operators.inference import inverse_pairs
 from triplemill.scratch import materialize, release
 from triplemill.session import ship_with_tasks
-from triplemill.sources.merge_table import MergeTable
+from triplemill.sources.merge_table import Keys, MergeTable
 from triplemill.streaming.jobs import BatchwiseJob, StreamingJob
 from triplemill.validation.shapes import Shapes
 from triplemill.validation.validator import Validator
@@ -93,25 +93,34 @@ class OpenCountViolations(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         relevant = statements(batch).where(F.col("p").isin(RDF.type, *self._paths))
-        self._facts.merge(relevant, batch_id)
-        touched = materialize(relevant.select("s").distinct())
-        known = materialize(self._facts.look_up(touched))
+        before = self._facts.snapshot()
+        arrived = self._facts.merge(relevant, batch_id).dropna(subset="s")
+        if not before:
+            self._judge(arrived, batch_id)
+            return
+        subjects = materialize(arrived.select("s").distinct())
+        touched = Keys(subjects)
+        earlier = materialize(self._facts.look_up(touched, before))
+        self._judge(statements(arrived, earlier), batch_id, replaced=touched)
+        release(subjects)
+        release(earlier)
+
+    def result(self) -> DataFrame:
+        return self._verdicts.read().select("focus", F.inline("violations"))
+
+    def _judge(self, known: DataFrame, batch_id: int, replaced: Keys | None = None) -> None:
+        """Store the verdicts on some subjects' facts, which may repeat, over those ``replaced``."""
         validator = Validator(known, self._shapes, self.COMPONENTS, self._hierarchy)
         violation = F.struct("shape", "component", "path", "n_values").alias("violation")
         found = validator.violations.select("focus", violation)
-        if self._verdicts.exists():
-            found = union_all(found, self._verdicts.look_up(touched.toDF("focus")).select("focus"))
+        if replaced and self._verdicts.exists():
+            found = union_all(found, self._verdicts.look_up(replaced).select("focus"))
         verdicts = found.groupBy("focus").agg(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.collect_list("violation").alias("violations"),
         )
         self._verdicts.merge(verdicts, batch_id)
         validator.release()
-        release(touched)
-        release(known)
-
-    def result(self) -> DataFrame:
-        return self._verdicts.read().select("focus", F.inline("violations"))
 
     @staticmethod
     def _newest_verdicts(verdicts: DataFrame) -> DataFrame:
